@@ -1,0 +1,194 @@
+"""Ledgers cut into blocks of points of bounded size, one block per DataFrame row.
+
+A regular ledger is one block. An oversized ledger is hashed into as many blocks as it needs.
+Equal points are counted first, so no number of copies can swell a block.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import pennytrail
+from pennytrail.functions.vectors import collect_sorted, is_complete
+from pennytrail.operators.clustering.points import Points
+from pennytrail.operators.features import varies
+from pennytrail.operators.ledgers import Ledgers, named, task_row_limit
+
+# Tasks receive the few functions they run with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(pennytrail)
+
+# How many block summaries one task merges.
+FAN_IN = 24
+
+CELLS_TYPE = "array<struct<values:array<double>,label:int,weight:double,spread:double>>"
+
+# The key of the only ledger when a whole table is clustered as one.
+POOLED_KEY = "_ledger"
+
+BlockFunction = Callable[..., Iterable[tuple]]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows of keys, `block`, `cells`, and the ledger's `n_rows` and `scale`.
+
+    `whole` holds the ledgers that are one block and `split` the others.
+    """
+
+    keys: list[str]
+    whole: DataFrame | None
+    split: DataFrame | None
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Blocks:
+        """Apply a step to all blocks."""
+        whole, split = (None if part is None else step(part) for part in (self.whole, self.split))
+        return Blocks(self.keys, whole, split)
+
+
+def pack(
+    ledgers: Ledgers,
+    features: Sequence[str],
+    standardize: bool = True,
+    label: Column | None = None,
+    carry: Sequence[str] = (),
+) -> Blocks:
+    """Pack each ledger's complete rows. Rows whose `label` is null shape the scale only.
+
+    `carry` names columns that are the same throughout a ledger and that its blocks keep.
+    """
+    complete = is_complete(features)
+    label = F.lit(0) if label is None else label.cast("int")
+    point = F.struct(F.array(*features).cast("array<double>").alias("values"), label.alias("label"))
+    figures = {
+        "n_rows": F.count("_point"),
+        "scale": F.array(*(_factor(F.when(complete, F.col(f)), standardize) for f in features)),
+    }
+    point = F.when(complete & label.isNotNull(), point).alias("_point")
+    ledgers = ledgers.select(*dict.fromkeys([*carry, *features]), point)
+
+    def cells(weight: Column) -> Column:
+        cell = F.struct(
+            "_point.values", "_point.label", weight.alias("weight"), F.lit(0.0).alias("spread")
+        )
+        return F.collect_list(F.when(F.isnotnull("_point"), cell)).alias("cells")
+
+    def pack_whole(rows: DataFrame) -> DataFrame:
+        packed = rows.groupBy(*ledgers.keys, *carry).agg(*named(figures), cells(F.lit(1.0)))
+        return packed.withColumn("block", F.lit(0).cast("bigint"))
+
+    def pack_split(rows: DataFrame) -> DataFrame:
+        block_rows = max(task_row_limit(rows.sparkSession) // 3, 1)
+        block = F.pmod(F.xxhash64("_point"), F.floor(F.col("n_rows") / block_rows) + 1)
+        packed = (
+            Ledgers(ledgers.keys, None, rows, ledgers.few_oversized)
+            .annotate([], **figures)
+            .with_columns(block=block)
+            .aggregate([*carry, *figures, "block", "_point"], F.count("*").alias("_copies"))
+            .aggregate([*carry, *figures, "block"], cells(F.col("_copies").cast("double")))
+            .rows
+        )
+        return packed if ledgers.keys else packed.withColumn(POOLED_KEY, F.lit(0))
+
+    packed = ledgers.branch(pack_whole, pack_split)
+    return Blocks(list(ledgers.keys) or [POOLED_KEY], packed.regular, packed.oversized)
+
+
+def map_blocks(
+    blocks: DataFrame,
+    keep: Sequence[str],
+    function: BlockFunction,
+    schema: str,
+    arguments: Sequence[str] = (),
+) -> DataFrame:
+    """Call `function(points, *arguments)` on each block; each tuple that it yields is a row.
+
+    The result has the `keep` columns of the block, then those of `schema`.
+    """
+    produced = StructType.fromDDL(schema)
+    result = StructType([*blocks.select(*keep).schema, *produced])
+    produced_types = to_arrow_schema(produced).types
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = [batch[name].to_pylist() for name in arguments]
+            found = [
+                (index, *values)
+                for index, points in enumerate(_decode(batch))
+                for values in function(points, *(column[index] for column in given))
+            ]
+            if found:
+                origins, *columns = zip(*found, strict=True)
+                kept = batch.select(list(keep)).take(list(origins)).columns
+                made = map(pa.array, columns, produced_types)
+                yield pa.RecordBatch.from_arrays([*kept, *made], names=result.names)
+
+    return blocks.select(*dict.fromkeys([*keep, *arguments, "scale", "cells"])).mapInArrow(run, result)
+
+
+def condense(
+    blocks: DataFrame, group: Sequence[str], most_blocks: int, centres: str | None = None
+) -> DataFrame:
+    """Reduce the blocks of each group to one, by summarizing and merging `FAN_IN` at a time.
+
+    With `centres`, points are first labelled by the nearest of that column's centres.
+    """
+    group = [*group, "scale"]
+    while True:
+        summaries = map_blocks(
+            blocks, [*group, "block"], _summarize, f"cells {CELLS_TYPE}", [centres] if centres else []
+        )
+        blocks = summaries.groupBy(*group, F.floor(F.col("block") / FAN_IN).alias("block")).agg(
+            F.flatten(collect_sorted("block", "cells")["cells"]).alias("cells")
+        )
+        most_blocks, centres = math.ceil(most_blocks / FAN_IN), None
+        if most_blocks <= 1:
+            return blocks
+
+
+def count_blocks(blocks: DataFrame) -> int:
+    """The most blocks that any one ledger has."""
+    return (blocks.agg(F.max("block")).first()[0] or 0) + 1
+
+
+def _factor(value: Column, standardize: bool) -> Column:
+    """Aggregate a feature to its factor in `scale`; 0 if it is constant."""
+    # Sums depend on their order in the last bits. Dropping those makes reruns agree.
+    inverse_deviation = F.format_string("%.10e", F.try_divide(F.lit(1), F.stddev_pop(value)))
+    factor = inverse_deviation.try_cast("double") if standardize else F.lit(1.0)
+    return F.coalesce(F.when(varies(F.min(value), F.max(value)), factor), F.lit(0.0))
+
+
+def _summarize(points: Points, centres: list | None = None) -> Iterator[tuple]:
+    labels = points.nearest(np.array(centres)) if centres and len(points) else None
+    cells = points.summary(labels)
+    columns = (cells.values, cells.labels, cells.weights, cells.spreads)
+    yield (list(zip(*(column.tolist() for column in columns), strict=True)),)
+
+
+def _decode(batch: pa.RecordBatch) -> Iterator[Points]:
+    """Each block's distinct points in sorted order, whatever order its rows arrived in."""
+    cells = batch["cells"].flatten()
+    values, *others = cells.flatten()
+    values, others = values.flatten().to_numpy(), [column.to_numpy() for column in others]
+    start = offset = 0
+    for size, scale in zip(batch["cells"].value_lengths().to_pylist(), batch["scale"].to_pylist()):
+        width = len(scale)
+        labels, weights, spreads = (column[start : start + size] for column in others)
+        table = np.column_stack([values[offset : offset + size * width].reshape(size, width), labels, spreads])
+        start, offset = start + size, offset + size * width
+        order = np.lexsort(table.T[::-1])
+        table = table[order]
+        is_first = np.ones(size, dtype=bool)
+        is_first[1:] = (table[1:] != table[:-1]).any(axis=1)
+        table, weights = table[is_first], np.bincount(is_first.cumsum() - 1, weights[order])
+        yield Points(table[:, :width], weights, table[:, -1], table[:, width].astype(int), np.array(scale))
