@@ -1,18 +1,24 @@
-"""Feature vectors and centroids held as arrays, so that comparing them needs no shuffle."""
+"""Feature vectors and centroids held as arrays, so that comparing them needs no shuffle.
+
+Spark interprets lambda functions, at many times the cost of generated code. The functions that run
+once per expense therefore take column names and spell their loops out for arrays of usual length.
+Longer arrays fall back to a lambda that gives the same result.
+"""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Models have up to five features and five clusters unless a caller asks for more.
+_UNROLLED = 5
+
 
 def is_complete(features: Sequence[str]) -> Column:
     """Whether a row has a value for every feature."""
-    return reduce(operator.and_, (F.isnotnull(name) for name in features))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features))
 
 
 def pick(values: Column, slots: Column) -> Column:
@@ -20,6 +26,12 @@ def pick(values: Column, slots: Column) -> Column:
     return F.transform(slots, lambda slot: F.get(values, slot))
 
 
+def pick_columns(columns: Sequence[str], slots: str) -> Column:
+    """The values of `columns` at the zero-based positions in the array `slots`."""
+    cases = " ".join(f"WHEN {slot} THEN `{name}`" for slot, name in enumerate(columns))
+    return F.expr(_each(slots, lambda slot: f"CASE {slot} {cases} END"))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles, from left to right."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -30,9 +42,20 @@ def euclidean(left: Column, right: Column) -> Column:
     return F.sqrt(array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
 
 
-def distances_to(vector: Column, centroids: Column) -> Column:
-    """The distance from a vector to each centroid, in cluster order."""
-    return F.transform(centroids, lambda centroid: euclidean(vector, centroid))
+def distances_to(vector: str, centroids: str, scale: str | None = None) -> Column:
+    """The distance from a vector without nulls to each centroid of the same length.
+
+    `scale` names an array with a factor for each feature's difference.
+    """
+
+    def distance(centroid: str) -> str:
+        def square(value: str, index: str) -> str:
+            factor = f" * get({scale}, {index})" if scale else ""
+            return f"pow(({value} - get({centroid}, {index})){factor}, 2D)"
+
+        return f"sqrt({_sum(vector, square)})"
+
+    return F.expr(_each(centroids, distance))
 
 
 def nearest(distances: Column) -> Column:
@@ -47,19 +70,30 @@ def ranked(distances: Column) -> Column:
     )
 
 
-def zscore_among(value: Column, values: Column) -> Column:
-    """The population z-score of `value` among `values`; 0 where these are all equal."""
-    size = F.array_size(values)
-
-    def standardize(total: Column) -> Column:
-        mean = total / size
-        squares = F.transform(values, lambda other: (other - mean) * (other - mean))
-        return F.try_divide(value - mean, F.sqrt(array_sum(squares) / size))
-
-    zscore = F.aggregate(values, F.lit(0.0), lambda total, other: total + other, standardize)
-    return F.when(F.array_min(values) == F.array_max(values), 0.0).otherwise(zscore)
+def zscore_among(value: str, values: str) -> Column:
+    """The population z-score of one of `values` among them all; 0 where they are all equal."""
+    # Sums of differences from the value itself lose no precision when the values lie close.
+    gaps = _sum(values, lambda other, _: f"{value} - {other}")
+    squares = _sum(values, lambda other, _: f"pow({value} - {other}, 2D)")
+    zscore = f"try_divide({gaps}, sqrt(array_size({values}) * {squares} - pow({gaps}, 2D)))"
+    return F.expr(f"IF({value} IS NULL, NULL, coalesce({zscore}, 0D))")
 
 
 def collect_sorted(*fields: Column | str) -> Column:
     """Aggregate a small group into an array of structs, ordered by the fields in turn."""
     return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
+def _each(array: str, body: Callable[[str], str]) -> str:
+    """SQL for `body(element)` of every element."""
+    spelled = ", ".join(body(f"get({array}, {index})") for index in range(_UNROLLED))
+    short = f"slice(array({spelled}), 1, array_size({array}))"
+    return f"IF(array_size({array}) <= {_UNROLLED}, {short}, transform({array}, _e -> {body('_e')}))"
+
+
+def _sum(array: str, term: Callable[[str, str], str]) -> str:
+    """SQL for the sum of `term(element, index)`, from left to right."""
+    terms = (term(f"get({array}, {index})", str(index)) for index in range(_UNROLLED))
+    short = " + ".join(f"coalesce({value}, 0D)" for value in terms)
+    long = f"aggregate(transform({array}, (_x, _i) -> {term('_x', '_i')}), 0D, (_a, _b) -> _a + _b)"
+    return f"IF(array_size({array}) <= {_UNROLLED}, {short}, {long})"

@@ -18,9 +18,7 @@ FINDINGS = ("cluster", "cluster_name", "distance", "zscore", "centroid")
 
 def with_zscore(assigned: DataFrame) -> DataFrame:
     """Add `zscore`: how a row's own `distance` stands among its `distances` to all centroids."""
-    return assigned.withColumn(
-        "zscore", vectors.zscore_among(F.col("distance"), F.col("distances"))
-    )
+    return assigned.withColumn("zscore", vectors.zscore_among("distance", "distances"))
 
 
 def with_cluster_name(rows: Ledgers) -> Ledgers:
@@ -64,10 +62,11 @@ def under_budget(clustered: Ledgers, centroids: DataFrame, budget: float) -> Dat
     """
     distances = F.col("distances")
     reclassified = patterns.classify(features.with_impact(clustered, budget))
-    measured = vectors.distances_to(F.array(*FEATURES), F.col("centroids"))
+    measured = vectors.distances_to("vector", "centroids")
     return (
         with_cluster_name(reclassified)
         .lookup(centroids.select(*clustered.keys, "centroids"))
+        .with_columns(vector=F.array(*FEATURES))
         .with_columns(distances=F.when(F.isnotnull("cluster"), measured))
         .with_columns(
             distance=F.get(distances, F.col("cluster")), nearest_cluster=vectors.nearest(distances)

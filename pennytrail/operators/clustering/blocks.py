@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,91 +22,85 @@ import pennytrail
 from pennytrail.functions.vectors import collect_sorted, is_complete
 from pennytrail.operators.clustering.points import Points
 from pennytrail.operators.features import varies
-from pennytrail.operators.ledgers import Ledgers, named, task_row_limit
+from pennytrail.operators.ledgers import Ledgers, Step, task_row_limit
+from pennytrail.sources.scratch import materialize
 
 # Tasks receive the few functions they run with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(pennytrail)
 
-# How many block summaries one task merges.
-FAN_IN = 24
+# A block of an oversized ledger has this fraction of the rows that a task may hold.
+BLOCKS_PER_TASK = 4
 
-CELLS_TYPE = "array<struct<values:array<double>,label:int,weight:double,spread:double>>"
+# How many block summaries one task merges.
+FAN_IN = 32
 
 # The key of the only ledger when a whole table is clustered as one.
 POOLED_KEY = "_ledger"
 
-BlockFunction = Callable[..., Iterable[tuple]]
-
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows of keys, `block`, `cells`, and the ledger's `n_rows` and `scale`.
+    """Rows of keys, `points`, and the ledger's `n_rows` and `scale`.
 
-    `whole` holds the ledgers that are one block and `split` the others.
+    `whole` holds the ledgers that are one block. `split` holds the others, numbered by `block`,
+    and is stored, because every iteration reads it.
     """
 
     keys: list[str]
     whole: DataFrame | None
     split: DataFrame | None
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Blocks:
-        """Apply a step to all blocks."""
-        whole, split = (None if part is None else step(part) for part in (self.whole, self.split))
-        return Blocks(self.keys, whole, split)
-
 
 def pack(
     ledgers: Ledgers,
     features: Sequence[str],
     standardize: bool = True,
-    label: Column | None = None,
+    label: Column | int = 0,
     carry: Sequence[str] = (),
+    then: Step = lambda blocks: blocks,
 ) -> Blocks:
     """Pack each ledger's complete rows. Rows whose `label` is null shape the scale only.
 
-    `carry` names columns that are the same throughout a ledger and that its blocks keep.
+    `carry` names columns that are the same throughout a ledger and that its blocks keep. `then`
+    adjusts the blocks while `points` is still an array of (values, label, weight).
     """
     complete = is_complete(features)
-    label = F.lit(0) if label is None else label.cast("int")
-    point = F.struct(F.array(*features).cast("array<double>").alias("values"), label.alias("label"))
-    figures = {
-        "n_rows": F.count("_point"),
-        "scale": F.array(*(_factor(F.when(complete, F.col(f)), standardize) for f in features)),
-    }
-    point = F.when(complete & label.isNotNull(), point).alias("_point")
-    ledgers = ledgers.select(*dict.fromkeys([*carry, *features]), point)
-
-    def cells(weight: Column) -> Column:
-        cell = F.struct(
-            "_point.values", "_point.label", weight.alias("weight"), F.lit(0.0).alias("spread")
-        )
-        return F.collect_list(F.when(F.isnotnull("_point"), cell)).alias("cells")
-
-    def pack_whole(rows: DataFrame) -> DataFrame:
-        packed = rows.groupBy(*ledgers.keys, *carry).agg(*named(figures), cells(F.lit(1.0)))
-        return packed.withColumn("block", F.lit(0).cast("bigint"))
-
-    def pack_split(rows: DataFrame) -> DataFrame:
-        block_rows = max(task_row_limit(rows.sparkSession) // 3, 1)
-        block = F.pmod(F.xxhash64("_point"), F.floor(F.col("n_rows") / block_rows) + 1)
-        packed = (
-            Ledgers(ledgers.keys, None, rows, ledgers.few_oversized)
-            .annotate([], **figures)
+    is_point = complete & F.isnotnull("_label")
+    columns = list(dict.fromkeys([*carry, *features]))
+    rows = ledgers.select(*columns, F.lit(label).cast("int").alias("_label"))
+    factors = (_factor(F.when(complete, F.col(name)), standardize) for name in features)
+    figures = (F.count_if(is_point).alias("n_rows"), F.array(*factors).alias("scale"))
+
+    def points(weight: Column) -> Column:
+        values = F.array(*features).cast("array<double>").alias("values")
+        point = F.struct(values, "_label", weight.cast("double").alias("weight"))
+        return F.collect_list(F.when(is_point, point)).alias("points")
+
+    whole = split = None
+    if rows.regular is not None:
+        grouped = _spread(rows.regular, rows.keys).groupBy(*rows.keys, *carry)
+        whole = then(grouped.agg(*figures, points(F.lit(1))))
+    if rows.oversized is not None:
+        large = replace(rows, regular=None)
+        block_rows = max(task_row_limit(rows.oversized.sparkSession) // BLOCKS_PER_TASK, 1)
+        block = F.pmod(F.xxhash64(*features), F.floor(F.col("n_rows") / block_rows) + 1)
+        ledger_figures = (F.first(name).alias(name) for name in ("n_rows", "scale"))
+        split = then(
+            large.aggregate([*columns, "_label"], F.count("*").alias("_copies"))
+            .lookup(large.aggregate([], *figures).stored().rows)
             .with_columns(block=block)
-            .aggregate([*carry, *figures, "block", "_point"], F.count("*").alias("_copies"))
-            .aggregate([*carry, *figures, "block"], cells(F.col("_copies").cast("double")))
+            .transform(_spread, [*rows.keys, "block"])
+            .aggregate([*carry, "block"], *ledger_figures, points(F.col("_copies")))
             .rows
         )
-        return packed if ledgers.keys else packed.withColumn(POOLED_KEY, F.lit(0))
-
-    packed = ledgers.branch(pack_whole, pack_split)
-    return Blocks(list(ledgers.keys) or [POOLED_KEY], packed.regular, packed.oversized)
+        split = _store(split if rows.keys else split.withColumn(POOLED_KEY, F.lit(0)))
+    return Blocks(list(rows.keys) or [POOLED_KEY], whole, split)
 
 
 def map_blocks(
     blocks: DataFrame,
     keep: Sequence[str],
-    function: BlockFunction,
+    function: Callable[..., Iterable[tuple]],
     schema: str,
     arguments: Sequence[str] = (),
 ) -> DataFrame:
@@ -115,8 +109,8 @@ def map_blocks(
     The result has the `keep` columns of the block, then those of `schema`.
     """
     produced = StructType.fromDDL(schema)
-    result = StructType([*blocks.select(*keep).schema, *produced])
-    produced_types = to_arrow_schema(produced).types
+    result = StructType([*(blocks.schema[name] for name in keep), *produced])
+    produced_types, names = to_arrow_schema(produced).types, result.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,33 +124,34 @@ def map_blocks(
                 origins, *columns = zip(*found, strict=True)
                 kept = batch.select(list(keep)).take(list(origins)).columns
                 made = map(pa.array, columns, produced_types)
-                yield pa.RecordBatch.from_arrays([*kept, *made], names=result.names)
+                yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
 
-    return blocks.select(*dict.fromkeys([*keep, *arguments, "scale", "cells"])).mapInArrow(run, result)
+    needed = dict.fromkeys([*keep, *arguments, "scale", "points"])
+    return blocks.select(*needed).mapInArrow(run, result)
 
 
 def condense(
     blocks: DataFrame, group: Sequence[str], most_blocks: int, centres: str | None = None
 ) -> DataFrame:
-    """Reduce the blocks of each group to one, by summarizing and merging `FAN_IN` at a time.
+    """Reduce the split blocks of each group to one, by summarizing and merging `FAN_IN` at a time.
 
     With `centres`, points are first labelled by the nearest of that column's centres.
     """
-    group = [*group, "scale"]
+    group, arguments = [*group, "scale"], [centres] if centres else []
+    merged = F.flatten(collect_sorted("block", "points")["points"]).alias("points")
     while True:
-        summaries = map_blocks(
-            blocks, [*group, "block"], _summarize, f"cells {CELLS_TYPE}", [centres] if centres else []
-        )
-        blocks = summaries.groupBy(*group, F.floor(F.col("block") / FAN_IN).alias("block")).agg(
-            F.flatten(collect_sorted("block", "cells")["cells"]).alias("cells")
+        blocks = (
+            map_blocks(blocks, [*group, "block"], _summarize, "points array<binary>", arguments)
+            .groupBy(*group, F.floor(F.col("block") / FAN_IN).alias("block"))
+            .agg(merged)
         )
-        most_blocks, centres = math.ceil(most_blocks / FAN_IN), None
+        most_blocks, arguments = math.ceil(most_blocks / FAN_IN), []
         if most_blocks <= 1:
             return blocks
 
 
 def count_blocks(blocks: DataFrame) -> int:
-    """The most blocks that any one ledger has."""
+    """The most blocks that any one ledger is split into."""
     return (blocks.agg(F.max("block")).first()[0] or 0) + 1
 
 
@@ -168,27 +163,45 @@ def _factor(value: Column, standardize: bool) -> Column:
     return F.coalesce(F.when(varies(F.min(value), F.max(value)), factor), F.lit(0.0))
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle into a fixed number of partitions: fitting costs more than its bytes suggest."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _store(blocks: DataFrame) -> DataFrame:
+    """Store blocks with their points as raw bytes, which later passes read without conversion."""
+    keep = [name for name in blocks.columns if name != "points"]
+    return materialize(map_blocks(blocks, keep, _encode, "points array<binary>"), "blocks")
+
+
 def _summarize(points: Points, centres: list | None = None) -> Iterator[tuple]:
     labels = points.nearest(np.array(centres)) if centres and len(points) else None
-    cells = points.summary(labels)
-    columns = (cells.values, cells.labels, cells.weights, cells.spreads)
-    yield (list(zip(*(column.tolist() for column in columns), strict=True)),)
+    return _encode(points.summary(labels))
+
+
+def _encode(points: Points) -> Iterator[tuple]:
+    table = np.column_stack([points.values, points.labels, points.weights, points.spreads])
+    yield ([table.tobytes()],)
 
 
 def _decode(batch: pa.RecordBatch) -> Iterator[Points]:
-    """Each block's distinct points in sorted order, whatever order its rows arrived in."""
-    cells = batch["cells"].flatten()
-    values, *others = cells.flatten()
-    values, others = values.flatten().to_numpy(), [column.to_numpy() for column in others]
-    start = offset = 0
-    for size, scale in zip(batch["cells"].value_lengths().to_pylist(), batch["scale"].to_pylist()):
-        width = len(scale)
-        labels, weights, spreads = (column[start : start + size] for column in others)
-        table = np.column_stack([values[offset : offset + size * width].reshape(size, width), labels, spreads])
-        start, offset = start + size, offset + size * width
-        order = np.lexsort(table.T[::-1])
-        table = table[order]
-        is_first = np.ones(size, dtype=bool)
-        is_first[1:] = (table[1:] != table[:-1]).any(axis=1)
-        table, weights = table[is_first], np.bincount(is_first.cumsum() - 1, weights[order])
-        yield Points(table[:, :width], weights, table[:, -1], table[:, width].astype(int), np.array(scale))
+    is_encoded = not pa.types.is_struct(batch["points"].type.value_type)
+    for block, scale in zip(batch["points"], batch["scale"].to_pylist(), strict=True):
+        if is_encoded:
+            table = np.frombuffer(b"".join(block.as_py())).reshape(-1, len(scale) + 3)
+        else:
+            table = _distinct_points(block.values, len(scale))
+        labels, weights, spreads = table[:, -3:].T.copy()
+        yield Points(table[:, :-3], weights, spreads, labels.astype(int), np.array(scale))
+
+
+def _distinct_points(points: pa.StructArray, width: int) -> np.ndarray:
+    """The table of `_encode`, sorted, so that the order in which rows arrived has no effect."""
+    values, labels, weights = points.flatten()
+    table = np.column_stack([values.flatten().to_numpy().reshape(-1, width), labels.to_numpy()])
+    order = np.lexsort(table.T[::-1])
+    table = table[order]
+    is_first = np.ones(len(table), dtype=bool)
+    is_first[1:] = (table[1:] != table[:-1]).any(axis=1)
+    copies = np.bincount(is_first.cumsum() - 1, weights.to_numpy()[order])
+    return np.column_stack([table[is_first], copies, np.zeros(len(copies))])

@@ -122,26 +122,21 @@ class Segmentation:
         needed = ("centres", "centroids", "scale")
         return (
             ledgers.lookup(self.best().select(*self.keys, "k", "silhouette", *needed))
-            .with_columns(cluster=self.cluster())
+            .transform(self.with_cluster)
             .with_columns(centroid=F.get("centroids", F.col("cluster")))
             .drop(*needed)
         )
 
-    def cluster(self) -> Column:
-        """The cluster of a row that carries a fit's `centres` and `scale`; null if incomplete."""
-
-        def squared_distance(centre: Column) -> Column:
-            gaps = (
-                (F.col(name) - centre[index]) * F.col("scale")[index]
-                for index, name in enumerate(self.features)
-            )
-            return sum(F.pow(gap, 2) for gap in gaps)
-
-        def candidate(centre: Column, cluster: Column) -> Column:
-            return F.struct(squared_distance(centre).alias("distance"), cluster.alias("cluster"))
-
-        nearest = F.array_min(F.transform("centres", candidate))["cluster"]
-        return F.when(vectors.is_complete(self.features), nearest)
+    def with_cluster(self, rows: DataFrame) -> DataFrame:
+        """Add `cluster` to rows that carry a fit's `centres` and `scale`; null if incomplete."""
+        vector = F.when(vectors.is_complete(self.features), F.array(*self.features))
+        distances = F.when(F.isnotnull("_vector"), vectors.distances_to("_vector", "centres", "scale"))
+        return (
+            rows.withColumn("_vector", vector.cast("array<double>"))
+            .withColumn("_distances", distances)
+            .withColumn("cluster", vectors.nearest(F.col("_distances")))
+            .drop("_vector", "_distances")
+        )
 
     def feature_columns(self, centroid: Column) -> list[Column]:
         """A centroid's values under the names of their features."""
@@ -184,9 +179,13 @@ class KMeans:
         """
         ledgers.require(*self.features)
         choose = k_column is None and isinstance(self.k, range)
-        carried = [k_column] if k_column else []
-        blocks = pack(ledgers, self.features, self.standardize, carry=carried).transform(
-            lambda part: part.withColumns(self._task(k_column))
+        task = self._task(k_column)
+        blocks = pack(
+            ledgers,
+            self.features,
+            self.standardize,
+            carry=[k_column] if k_column else [],
+            then=lambda packed: packed.withColumns(task),
         )
         ledger = [*blocks.keys, "n_rows", "scale", "message"]
         parts = []
@@ -194,10 +193,9 @@ class KMeans:
             fit = partial(_fit_whole, starts=self.starts, seed=self.seed, score=choose)
             parts.append(map_blocks(blocks.whole, ledger, fit, f"fits {_FITS_TYPE}", ["ks"]))
         if blocks.split is not None:
-            split = materialize(blocks.split, "blocks")
-            fits = self._fit_split(split, blocks.keys, choose)
+            fits = self._fit_split(blocks.split, blocks.keys, choose)
             parts.append(
-                split.select(*ledger)
+                blocks.split.select(*ledger)
                 .distinct()
                 .join(fits, blocks.keys, "left")
                 .withColumn("fits", F.coalesce("fits", F.array()))

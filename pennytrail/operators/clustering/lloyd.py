@@ -68,25 +68,24 @@ def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20)
 
     def in_model_order(blocks: DataFrame) -> DataFrame:
         slots = F.col("slots")
-        cells = F.transform("cells", lambda c: c.withField("values", pick(c["values"], slots)))
+        points = F.transform("points", lambda p: p.withField("values", pick(p["values"], slots)))
         return splittable_join(blocks, starts, keys, "inner").withColumns(
-            {"cells": cells, "scale": pick(F.col("scale"), slots)}
+            {"points": points, "scale": pick(F.col("scale"), slots)}
         )
 
     def refine_whole(points: Points, centres: list) -> Iterator[tuple]:
         means, sizes, _ = points.lloyd(np.array(centres), iterations, REFINE_TIE)
         yield means.tolist(), sizes.astype(int).tolist()
 
-    blocks = pack(rows, FEATURES).transform(in_model_order)
+    blocks = pack(rows, FEATURES, then=in_model_order)
     fits = []
     if blocks.whole is not None:
         schema = "centroids array<array<double>>, sizes array<bigint>"
         fits.append(map_blocks(blocks.whole, keys, refine_whole, schema, ["centres"]))
     if blocks.split is not None:
-        split = materialize(blocks.split, "blocks")
-        first = split.groupBy(*keys).agg(F.first("centres").alias("centres"))
+        first = blocks.split.groupBy(*keys).agg(F.first("centres").alias("centres"))
         first = first.withColumn("k", F.array_size("centres"))
-        fit = iterate(split.drop("centres"), keys, first, iterations, tie=REFINE_TIE)
+        fit = iterate(blocks.split.drop("centres"), keys, first, iterations, tie=REFINE_TIE)
         fits.append(fit.select(*keys, "centroids", "sizes"))
     return (
         reduce(DataFrame.unionByName, fits)

@@ -18,7 +18,6 @@ from pennytrail.operators.clustering.blocks import (
 from pennytrail.operators.clustering.points import Points
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
-from pennytrail.sources.scratch import materialize
 
 
 def silhouette_by_label(
@@ -33,8 +32,7 @@ def silhouette_by_label(
     blocks = pack(ledgers, features, label=label)
     parts = [] if blocks.whole is None else [blocks.whole]
     if blocks.split is not None:
-        split = materialize(blocks.split, "blocks")
-        parts.append(condense(split, blocks.keys, count_blocks(split)))
+        parts.append(condense(blocks.split, blocks.keys, count_blocks(blocks.split)))
     schema = "label int, n_rows bigint, score_sum double"
     scores = (map_blocks(part, blocks.keys, _score, schema) for part in parts)
     return reduce(DataFrame.unionByName, scores).drop(POOLED_KEY)

@@ -15,8 +15,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pennytrail.operators import ranking
 from pennytrail.schema import ACCOUNT, require_columns
@@ -25,8 +26,8 @@ from pennytrail.sources.scratch import materialize
 TASK_ROWS_SETTING = "spark.pennytrail.taskRows"
 DEFAULT_TASK_ROWS = 50_000
 
-BROADCAST_LEDGERS_SETTING = "spark.pennytrail.broadcastLedgers"
-DEFAULT_BROADCAST_LEDGERS = 20_000
+LISTED_LEDGERS_SETTING = "spark.pennytrail.listedLedgers"
+DEFAULT_LISTED_LEDGERS = 1000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -62,8 +63,8 @@ class Ledgers:
     keys: tuple[str, ...]
     regular: DataFrame | None
     oversized: DataFrame | None = None
-    # The keys of the oversized ledgers, if they were counted and found few enough to broadcast.
-    few_oversized: DataFrame | None = None
+    # Which ledgers are oversized: a test that lists their keys if they are few, else a table.
+    oversized_keys: Column | DataFrame | None = None
 
     @classmethod
     def of(
@@ -75,21 +76,27 @@ class Ledgers:
         """
         require_columns(rows, keys)
         if not keys:
-            return cls((), None, rows)
+            return cls.scattered(rows, keys)
         spark = rows.sparkSession
         limit = task_rows or task_row_limit(spark)
-        most = int(spark.conf.get(BROADCAST_LEDGERS_SETTING, str(DEFAULT_BROADCAST_LEDGERS)))
+        most = int(spark.conf.get(LISTED_LEDGERS_SETTING, str(DEFAULT_LISTED_LEDGERS)))
         large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-        listed = large.limit(most + 1).toArrow()
-        if listed.num_rows == 0:
+        listed = large.limit(most + 1).collect()
+        if not listed:
             return cls(tuple(keys), rows.repartition(*keys))
-        few = F.broadcast(spark.createDataFrame(listed)) if listed.num_rows <= most else None
-        if few is None:
-            large = materialize(large, "oversized-keys")
-            regular, oversized = (splittable_join(rows, large, keys, how) for how in ("anti", "semi"))
+        if len(listed) <= most:
+            large = _is_among(listed, large.schema)
+            regular, oversized = rows.where(~large), rows.where(large)
         else:
-            regular, oversized = (rows.join(few, list(keys), how) for how in ("anti", "semi"))
-        return cls(tuple(keys), regular.repartition(*keys), oversized, few)
+            large = materialize(large, "oversized-keys")
+            regular = splittable_join(rows, large, keys, "anti")
+            oversized = splittable_join(rows, large, keys, "semi")
+        return cls(tuple(keys), regular.repartition(*keys), oversized, large)
+
+    @classmethod
+    def scattered(cls, rows: DataFrame, keys: Sequence[str] = ACCOUNT) -> Ledgers:
+        """Treat every ledger as oversized, which spares the sizing pass before mere aggregates."""
+        return cls(tuple(keys), None, rows)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str]) -> Ledgers:
@@ -151,6 +158,14 @@ class Ledgers:
         """One row per ledger and value of the `within` columns."""
         return self.transform(lambda rows: rows.groupBy(*self.keys, *within).agg(*aggregates))
 
+    def stored(self, oversized_only: bool = False) -> Ledgers:
+        """Compute the rows now, so that the passes to come do not each derive them again."""
+
+        def store(rows: DataFrame) -> DataFrame:
+            return materialize(rows, "ledgers")
+
+        return self.branch((lambda rows: rows) if oversized_only else store, store)
+
     def lookup(self, table: DataFrame) -> Ledgers:
         """Give each row the other columns of `table`, which has at most one row per ledger."""
         return self.branch(
@@ -201,6 +216,7 @@ class Ledgers:
         """Give each row its ledger's `percentiles`; with `estimate`, oversized ones use sketches."""
 
         def join_back(rows: DataFrame) -> DataFrame:
+            rows = materialize(rows, "ledgers")
             if estimate:
                 sketched = named(ranking.estimated_percentile_aggregates(fractions))
                 figures = rows.groupBy(*self.keys).agg(*sketched)
@@ -215,10 +231,21 @@ class Ledgers:
         if not self.keys:
             found = table.select(F.struct("*")).scalar()
             return rows.withColumn("_found", found).select("*", "_found.*").drop("_found")
-        if self.few_oversized is None:
-            return splittable_join(rows, table, self.keys, "left")
-        keys = list(self.keys)
-        return rows.join(F.broadcast(table.join(self.few_oversized, keys, "semi")), keys, "left")
+        if isinstance(self.oversized_keys, Column):
+            # At most one row for each of the listed keys.
+            few = F.broadcast(table.where(self.oversized_keys))
+            return rows.join(few, list(self.keys), "left")
+        if self.oversized_keys is not None:
+            # Spark broadcasts the stored table if its size allows, and otherwise splits the join.
+            table = materialize(table.join(self.oversized_keys, list(self.keys), "semi"), "lookup")
+        return splittable_join(rows, table, self.keys, "left")
+
+
+def _is_among(keys: Sequence[Row], schema: StructType) -> Column:
+    """Whether a row has one of these keys. On a single column, the test reaches the file scan."""
+    if len(schema) == 1:
+        return F.col(schema.names[0]).isin([key[0] for key in keys])
+    return F.struct(*schema.names).isin([F.struct(*map(F.lit, key)).cast(schema) for key in keys])
 
 
 def _over(rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

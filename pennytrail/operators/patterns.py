@@ -45,21 +45,35 @@ THRESHOLDS: Thresholds = {
 
 RULE_INPUTS = ("amount", "frequency", "monthly_impact", "budget_pct")
 
-# The category that each of rules 1 to 7 gives.
-RULE_CATEGORIES = (
-    EXTRAORDINARY,
-    PRIMARY,
-    MICRO_RECURRING,
-    MICRO_OCCASIONAL,
-    MICRO_RECURRING,
-    PRIMARY,
-    MICRO_OCCASIONAL,
-)
-
 # Values often sit exactly on a threshold, where the last bit of an interpolation must not decide.
 TOLERANCE = 1e-9
 
 
+def _at_least(threshold: str) -> str:
+    feature = THRESHOLDS[threshold].feature
+    return f"coalesce({feature}, 0D) >= {threshold} - abs({threshold}) * {TOLERANCE}"
+
+
+def _at_most(threshold: str) -> str:
+    feature = THRESHOLDS[threshold].feature
+    return f"coalesce({feature}, 0D) <= {threshold} + abs({threshold}) * {TOLERANCE}"
+
+
+_RARE, _REPEATED, _FREQUENT = _at_most("freq_low"), _at_least("freq_repeat"), _at_least("freq_high")
+_SIZEABLE, _WEIGHTY = _at_least("amount_primary"), _at_least("impact_primary")
+
+# Rules 1 to 7 as category and SQL condition. The first that holds decides.
+RULES = (
+    (EXTRAORDINARY, f"{_RARE} AND {_at_least('amount_extra')}"),
+    (PRIMARY, f"{_REPEATED} AND {_SIZEABLE} AND ({_WEIGHTY} OR {_at_least('pct_primary')})"),
+    (MICRO_RECURRING, f"{_FREQUENT} AND NOT {_SIZEABLE} AND {_at_least('impact_recurring')}"),
+    (MICRO_OCCASIONAL, f"{_RARE} AND {_at_most('amount_low')} AND {_at_most('impact_recurring')}"),
+    (MICRO_RECURRING, _FREQUENT),
+    (PRIMARY, f"{_SIZEABLE} AND {_WEIGHTY}"),
+    (MICRO_OCCASIONAL, "true"),
+)
+
+
 def fractions_of(thresholds: Thresholds = THRESHOLDS) -> dict[str, list[float]]:
     """The percentiles that the thresholds need, by feature."""
     fractions: dict[str, list[float]] = {}
@@ -98,30 +112,11 @@ def with_thresholds(
 
 def apply_rules(rows: DataFrame) -> DataFrame:
     """Add `rule_no` and `category` to rows that carry their features and thresholds."""
-    amount, frequency, impact, share = (F.coalesce(name, F.lit(0.0)) for name in RULE_INPUTS)
-
-    def at_least(value: Column, threshold: str) -> Column:
-        return value >= F.col(threshold) - F.abs(threshold) * TOLERANCE
-
-    def at_most(value: Column, threshold: str) -> Column:
-        return value <= F.col(threshold) + F.abs(threshold) * TOLERANCE
-
-    rare = at_most(frequency, "freq_low")
-    frequent = at_least(frequency, "freq_high")
-    sizeable = at_least(amount, "amount_primary")
-    weighty = at_least(impact, "impact_primary")
-    strains_budget = weighty | at_least(share, "pct_primary")
-    rule_no = (
-        F.when(rare & at_least(amount, "amount_extra"), 1)
-        .when(sizeable & at_least(frequency, "freq_repeat") & strains_budget, 2)
-        .when(~sizeable & frequent & at_least(impact, "impact_recurring"), 3)
-        .when(rare & at_most(amount, "amount_low") & at_most(impact, "impact_recurring"), 4)
-        .when(frequent, 5)
-        .when(sizeable & weighty, 6)
-        .otherwise(7)
+    cases = " ".join(f"WHEN {test} THEN {number}" for number, (_, test) in enumerate(RULES, 1))
+    categories = ", ".join(f"'{category}'" for category, _ in RULES)
+    return rows.withColumn("rule_no", F.expr(f"CASE {cases} END")).withColumn(
+        "category", F.expr(f"elt(rule_no, {categories})")
     )
-    category = F.element_at(F.lit(list(RULE_CATEGORIES)), F.col("rule_no"))
-    return rows.withColumn("rule_no", rule_no).withColumn("category", category)
 
 
 def classify(features: Ledgers, thresholds: Thresholds = THRESHOLDS) -> Ledgers:

@@ -61,7 +61,7 @@ def running_total(
 def exact_percentile_aggregates(fractions: Fractions) -> dict[str, Column]:
     """Interpolated percentiles, nulls as 0. One task holds all of a group's distinct values."""
     return {
-        percentile_column(column): F.percentile(_or_zero(column), list(wanted))
+        percentile_column(column): F.expr(f"percentile({_or_zero(column)}, {_array(wanted)})")
         for column, wanted in fractions.items()
     }
 
@@ -69,8 +69,8 @@ def exact_percentile_aggregates(fractions: Fractions) -> dict[str, Column]:
 def estimated_percentile_aggregates(fractions: Fractions) -> dict[str, Column]:
     """Percentiles from fixed-size sketches that merge across tasks, nulls as 0."""
     return {
-        percentile_column(column): F.percentile_approx(
-            _or_zero(column), list(wanted), SKETCH_ACCURACY
+        percentile_column(column): F.expr(
+            f"percentile_approx({_or_zero(column)}, {_array(wanted)}, {SKETCH_ACCURACY})"
         )
         for column, wanted in fractions.items()
     }
@@ -84,19 +84,21 @@ def distributed_percentiles(
     Equal values are counted before the shuffle, and a running total of the counts then tells
     which two values each percentile lies between.
     """
-    values = F.posexplode(F.array(*map(_or_zero, fractions))).alias("_column", "_value")
-    counts = rows.select(*keys, values).groupBy(*keys, "_column", "_value").count()
+    values = F.expr(f"array({', '.join(map(_or_zero, fractions))})")
+    counts = (
+        rows.select(*keys, F.posexplode(values).alias("_column", "_value"))
+        .groupBy(*keys, "_column", "_value")
+        .count()
+    )
     ranks = running_total(counts, [*keys, "_column"], ["_value"], F.col("count"))
-    column, value = F.col("_column"), F.col("_value")
-    first_rank, last_rank = F.col("running") - F.col("count"), F.col("total") - 1
 
     def percentile(index: int, fraction: float) -> Column:
-        position = last_rank * fraction
+        position = f"(total - 1) * {fraction!r}D"
         below, above = (
-            F.max(F.when((column == index) & (first_rank <= rank), value))
-            for rank in (F.floor(position), F.ceil(position))
+            f"max(IF(_column = {index} AND running - count <= {rank}({position}), _value, NULL))"
+            for rank in ("floor", "ceil")
         )
-        return below + (above - below) * F.max(position - F.floor(position))
+        return F.expr(f"{below} + ({above} - {below}) * max({position} % 1D)")
 
     return ranks.groupBy(*keys).agg(
         *(
@@ -106,5 +108,9 @@ def distributed_percentiles(
     )
 
 
-def _or_zero(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+def _or_zero(column: str) -> str:
+    return f"coalesce(double(`{column}`), 0D)"
+
+
+def _array(fractions: Sequence[float]) -> str:
+    return f"array({', '.join(f'{fraction!r}D' for fraction in fractions)})"

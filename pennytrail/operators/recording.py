@@ -100,6 +100,7 @@ def append(
     next_id = F.coalesce("_last_id", F.lit(0)) + F.col("_place")
     numbered = (
         Ledgers.of(rows, keys)
+        .stored(oversized_only=True)
         .annotate([], _last_id=F.max("expense_id"))
         .numbered("_place", order, only=is_new)
         .with_columns(expense_id=F.when(is_new, next_id).otherwise(F.col("expense_id")))

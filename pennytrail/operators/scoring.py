@@ -87,10 +87,11 @@ def assign(rows: DataFrame) -> DataFrame:
     `assigned` is true if the model is usable and the row has every feature that it lists. Only
     then are `distances`, `cluster`, `distance`, `centroid` and `model_category` filled.
     """
-    vector, distances, cluster = F.col("vector"), F.col("distances"), F.col("cluster")
-    listed = vectors.pick(F.array(*FEATURES), F.col("model_slots"))
-    is_filled = F.coalesce(F.forall(vector, lambda value: value.isNotNull()), F.lit(False))
-    measured = vectors.distances_to(vector, F.col("model_centroids"))
+    distances, cluster = F.col("distances"), F.col("cluster")
+    listed = vectors.pick_columns(FEATURES, "model_slots")
+    # Nulls sort first.
+    is_filled = F.get(F.sort_array("vector"), 0).isNotNull()
+    measured = vectors.distances_to("vector", "model_centroids")
     return (
         rows.withColumn("vector", F.when(F.col("model_usable"), listed))
         .withColumns({"assigned": is_filled, "distances": F.when(is_filled, measured)})

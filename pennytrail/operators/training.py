@@ -33,7 +33,7 @@ def train(
     `expected`, a table of distinct keys, that has no history.
     """
     rows = features.from_conformed(history.transform(cleaning.conform), budget)
-    rows = patterns.classify(rows).select("budget", "category", *FEATURES)
+    rows = patterns.classify(rows).select("budget", "category", *FEATURES).stored()
     segmentation = kmeans.fit(rows)
     figures = _figures(segmentation.assign(rows).aggregate(["budget", "cluster", "category"], *_tally()))
     models = _describe(figures.lookup(_fit_columns(segmentation)).rows, kmeans.features)
@@ -58,7 +58,7 @@ class PooledTraining:
         tallies = (
             pooled.lookup(self.segmentation.table.select("scale", "fits"))
             .select("category", *FEATURES, "scale", F.inline("fits"))
-            .with_columns(cluster=self.segmentation.cluster())
+            .transform(self.segmentation.with_cluster)
             .aggregate(["k", "cluster", "category"], *_tally())
         )
         self._tallies = materialize(tallies.rows, "tallies")

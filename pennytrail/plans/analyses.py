@@ -33,31 +33,29 @@ class Analysis:
     def run(cls, stage: Stage, current: DataFrame, identity: Sequence[str]) -> Analysis:
         """Publish `fits` and `rows` for the accounts in `current`, unless that is done already."""
         workspace = stage.workspace
+        columns = ["source", "line_id", *identity, *summaries.REPORT_COLUMNS, *FEATURES, "budget"]
+        columns = [name for name in dict.fromkeys(columns) if name not in ACCOUNT]
 
         @cache
         def classified() -> Ledgers:
             stacked = cleaning.stack(workspace.table("history_expenses"), current)
-            return analysis.with_open_rows(analysis.classify_jointly(stacked, workspace.table("accounts")))
+            rows = analysis.classify_jointly(stacked, workspace.table("accounts"))
+            return analysis.with_open_rows(rows).select(*columns).stored()
 
         def clustered() -> DataFrame:
-            columns = ["source", "line_id", *identity, *summaries.REPORT_COLUMNS, *FEATURES, "budget"]
-            return segmentation.assign(classified()).rows.withColumn(
-                "category", F.when(F.isnotnull("k"), F.col("category"))
-            ).select(
-                *dict.fromkeys(columns),
-                F.isnotnull("k").alias("analyzed"),
-                "cluster",
-                F.col("k").alias("best_k"),
-                "silhouette",
+            analyzed = F.isnotnull("k")
+            rows = segmentation.assign(classified()).with_columns(
+                analyzed=analyzed, category=F.when(analyzed, F.col("category")), best_k=F.col("k")
             )
+            return rows.select(*columns, "analyzed", "cluster", "best_k", "silhouette").rows
 
-        segmentation = Segmentation(stage.publish("fits", lambda: KMeans().fits(classified())), ACCOUNT)
+        fits = stage.publish("fits", lambda: KMeans().fits(classified()))
+        segmentation = Segmentation(fits, ACCOUNT)
         return cls(stage.publish("rows", clustered), segmentation)
 
     def publish_findings(self, stage: Stage, identity: Sequence[str]) -> dict[str, DataFrame]:
         """Publish the `report` and `totals` of the analyzed accounts, and the models' details."""
-        # Filters and map-side aggregates need no particular layout of the rows.
-        analyzed = Ledgers(ACCOUNT, None, self.rows.where("analyzed"))
+        analyzed = Ledgers.scattered(self.rows.where("analyzed"))
         return stage.publish_all(
             report=lambda: summaries.report(analysis.open_rows(analyzed).rows, identity),
             totals=lambda: analysis.open_totals(analyzed),

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions.vectors import is_complete
-from pennytrail.operators import cleaning, features, patterns, profiles, scoring
+from pennytrail.operators import cleaning, features, profiles, scoring
 from pennytrail.operators.clustering import (
     KMeans,
     fit_with_chosen_k,
     refine_centroids,
     silhouette_by_label,
 )
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
 from pennytrail.plans.workspace import Stage, Workspace
-from pennytrail.schema import ACCOUNT, BASIC_FEATURES, FEATURES, LINE
+from pennytrail.schema import ACCOUNT, BASIC_FEATURES, CATEGORIES, FEATURES, LINE
 
 __all__ = [
     "approx_pooled_silhouette",
@@ -41,7 +42,7 @@ def basic_segmentation(
 
     Stores `centroids`, `totals` and `unfitted` under `basic_segmentation/`.
     """
-    rows = inputs.history_features(spark, data_dir)
+    rows = _stored_features(spark, data_dir)
     segmentation = KMeans(BASIC_FEATURES, k=2, standardize=False).fit(rows)
     clustered = segmentation.assign(rows)
     stored = _stage(spark, data_dir, output_dir, "basic_segmentation").publish_all(
@@ -64,7 +65,7 @@ def auto_segment(
 
     Stores `centroids`, `scores` and `unfitted` under `auto_segment/`.
     """
-    rows = inputs.history_features(spark, data_dir)
+    rows = _stored_features(spark, data_dir)
     segmentation = kmeans.fit(rows)
     _stage(spark, data_dir, output_dir, "auto_segment", kmeans).publish_all(
         centroids=segmentation.centroid_table,
@@ -92,7 +93,7 @@ def select_k(
 
 def kmeans_auto_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each account on the basic features in their own units, with k from `select_k`."""
-    rows = inputs.history_features(spark, data_dir)
+    rows = _stored_features(spark, data_dir)
     segmentation = fit_with_chosen_k(rows, KMeans(), KMeans(BASIC_FEATURES, standardize=False))
     return segmentation.assign(rows).rows.select(
         *LINE, F.isnotnull("k").alias("fitted"), "k", "cluster"
@@ -111,6 +112,7 @@ def kmeans_chosen_features(
     rows = cleaning.prepare(inputs.history(spark, data_dir))
     if raw := [name for name in columns if name not in BASIC_FEATURES]:
         rows = rows.transform(features.coerce_features, raw)
+    rows = rows.select("line_id", *columns).stored()
     return (
         kmeans.fit(rows)
         .assign(rows)
@@ -165,7 +167,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pooled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how well the categories separate over all accounts, each and as `all`."""
     rows = inputs.pooled(inputs.classified_history(spark, data_dir), "category", *FEATURES)
-    categories = F.lit(sorted(set(patterns.RULE_CATEGORIES)))
+    categories = F.lit(list(CATEGORIES))
     groups = F.explode(F.array(F.element_at(categories, F.col("label")), F.lit("all")))
     return (
         silhouette_by_label(rows, F.array_position(categories, F.col("category")))
@@ -178,6 +180,11 @@ def approx_pooled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> Ledgers:
+    """The history's features, computed once for both fitting and assigning."""
+    return inputs.history_features(spark, data_dir).select("line_id", "budget", *FEATURES).stored()
+
+
 def _stage(
     spark: SparkSession, data_dir: str, output_dir: str | None, job: str, kmeans: KMeans | None = None
 ) -> Stage:

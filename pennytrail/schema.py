@@ -25,6 +25,8 @@ EXTRAORDINARY = "extraordinary"
 MICRO_OCCASIONAL = "micro_occasional"
 MICRO_RECURRING = "micro_recurring"
 PRIMARY = "primary"
+CATEGORIES = (EXTRAORDINARY, MICRO_OCCASIONAL, MICRO_RECURRING, PRIMARY)
+
 MICRO = "micro"
 UNDEFINED = "undefined"
 

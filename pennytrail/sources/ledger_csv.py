@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennytrail.schema import ensure_columns
 from pennytrail.sources import files, tables
 
 # Header names in ledger files, and the columns they fill.
@@ -48,14 +47,11 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """
     if files.exists(spark, tables.table_path(folder, "ledger_files")):
         return tables.read_table(spark, folder, "ledger_files")
-    if not files.exists(spark, folder):
-        return tables.empty_table(spark, tables.SCHEMAS["ledger_files"])
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
-    return ensure_columns(found, ["account_id"]).select(
+    return tables.read_text_files(spark, folder, "*.csv").select(
         F.xxhash64("path").alias("file_id"),
-        F.col("account_id").cast("bigint"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        "account_id",
+        F.col("modified_at").alias("uploaded_at"),
+        F.col("text").alias("csv_text"),
     )
 
 

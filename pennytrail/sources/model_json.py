@@ -1,17 +1,17 @@
 """Models as JSON text, one object per ledger.
 
 Model files get edited by hand and cut off in transit. Each key is therefore checked for its JSON
-type on its own, and falls back to its default without affecting the others.
+type on its own, and falls back to its default without affecting the others. Only the keys that a
+query uses are extracted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.schema import FEATURES, UNDEFINED
-
-SCORES_TYPE = "array<struct<k:int,silhouette:double>>"
+from pennytrail.sources import tables
 
 # The figures under a model's `summary` key, and the columns that hold them.
 SUMMARY_KEYS = {
@@ -22,44 +22,82 @@ SUMMARY_KEYS = {
     "micro_pct": "micro_pct",
 }
 
+# Keys, feature names and labels of Spanish-language model files, and their English forms.
+SPANISH_TERMS = {
+    "entrenado": "trained",
+    "fecha_entrenamiento": "trained_at",
+    "cantidad_registros": "n_rows",
+    "presupuesto_total": "budget",
+    "columnas_features": "features",
+    "mejor_k": "best_k",
+    "scores_silhouette": "scores",
+    "silhouette_score": "silhouette",
+    "centroides": "centroids",
+    "categorias_por_cluster": "cluster_categories",
+    "resumen_entrenamiento": "summary",
+    "total_gastado": "total",
+    "gastos_hormiga": "micro",
+    "gastos_primarios": "primary",
+    "gastos_extraordinarios": "extraordinary",
+    "porcentaje_hormiga": "micro_pct",
+    "resumen_categorias": "category_counts",
+    "categoria": "category",
+    "cantidad": "n",
+    "mensaje": "message",
+    "monto": "amount",
+    "horaDecimal": "hour_decimal",
+    "frecuencia": "frequency",
+    "impactoMensual": "monthly_impact",
+    "porcentajePresupuesto": "budget_pct",
+    "Gasto Extraordinario": "extraordinary",
+    "Gasto Hormiga Ocasional": "micro_occasional",
+    "Gasto Hormiga Recurrente": "micro_recurring",
+    "Gasto Primario": "primary",
+}
+
 # Patterns over the type names that `schema_of_variant` gives. VOID is null or an empty list.
 _WHOLE = r"(BIGINT|DECIMAL\(\d+,0\))"
 _NUMBER = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
-_OBJECT = r"OBJECT<.*>"
+
+# The variant parser stops after the first value; wrapping the text in a list exposes any more.
+_JSON_OBJECT = r"""IF(
+    model_json RLIKE r'\A\s*\{' AND json_array_length('[' || model_json || ',0]') = 2,
+    try_parse_json(model_json), NULL)"""
+
+_FLAW = """CASE
+    WHEN array_size(centroids) = 0 THEN 'no_model'
+    WHEN array_size(features) = 0 THEN 'no_features'
+    WHEN array_contains(slots, -1) THEN 'unknown_feature'
+    WHEN exists(centroids, c -> array_size(c) <> array_size(features)) THEN 'bad_centroids' END"""
 
 
 def parse_models(saved: DataFrame) -> DataFrame:
-    """Add the keys of `model_json` as typed columns; text that is no JSON object is an untrained model.
+    """Add the keys of `model_json` as typed columns; other text than one object is untrained.
 
     `cluster_categories` gets one label per centroid. `slots` gives each listed feature's place
-    among the five features, or -1. `usable` says whether the model can score an expense.
+    among the five features, or -1. `usable` says whether the model can score an expense, and
+    `flaw` why it cannot.
     """
-    model = F.col("_json")
-    centroids = _typed(
-        _at(model, "centroids"), f"ARRAY<ARRAY<({_NUMBER}|VOID)>>", "array<array<double>>"
-    )
-    features = _typed(_at(model, "features"), "ARRAY<STRING>", "array<string>")
-    values = F.struct(
-        model.isNotNull().alias("readable"),
-        _typed(_at(model, "trained"), "BOOLEAN", "boolean").alias("trained"),
-        _typed(_at(model, "trained_at"), "STRING", "string").alias("trained_at"),
-        _typed(_at(model, "n_rows"), _WHOLE, "bigint").alias("n_rows"),
-        _typed(_at(model, "budget"), _NUMBER, "double").alias("budget"),
-        features.alias("features"),
-        _typed(_at(model, "best_k"), _WHOLE, "int").alias("best_k"),
-        _scores(_at(model, "scores")).alias("scores"),
-        centroids.alias("centroids"),
-        _labels(_at(model, "cluster_categories")).alias("_labels"),
-        *(
-            _typed(_at(model, f"summary.{key}"), _NUMBER, "double").alias(column)
-            for key, column in SUMMARY_KEYS.items()
-        ),
-    )
-    # A filter cannot move below a generator, so the text is parsed once whatever follows.
-    parsed = saved.withColumn("_json", _json_object(F.col("model_json"))).select(
-        *saved.columns, F.inline(F.array(values))
+    label = _typed("try_element_at(_labels, string(i))", "STRING", "string")
+    known = ", ".join(f"'{name}'" for name in FEATURES)
+    steps = (
+        # A filter cannot move below a generator, so the text is parsed once whatever follows.
+        {"_json": f"explode(array({_JSON_OBJECT}))"},
+        _typed_keys(),
+        {
+            "features": "IF(forall(features, f -> f IS NOT NULL), features, array())",
+            "centroids": "IF(forall(flatten(centroids), x -> x IS NOT NULL), centroids, array())",
+        },
+        {
+            "cluster_categories": f"transform(centroids, (c, i) -> nvl({label}, '{UNDEFINED}'))",
+            "slots": f"transform(features, f -> int(array_position(array({known}), f)) - 1)",
+        },
+        {"flaw": _FLAW},
+        {"usable": "flaw IS NULL"},
     )
-    return _with_usability(_with_defaults(parsed))
+    for step in steps:
+        saved = saved.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    return saved.drop("_json", "_labels")
 
 
 def model_json() -> Column:
@@ -86,82 +124,56 @@ def model_json() -> Column:
     return F.to_json(model, {"ignoreNullFields": "false"}).alias("model_json")
 
 
-def _json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object."""
-    # The variant parser stops after the first value; wrapping in a list exposes trailing text.
-    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(text.rlike(r"\A\s*\{") & is_single, F.try_parse_json(text))
-
-
-def _at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "variant")
-
-
-def _has_type(value: Column, pattern: str) -> Column:
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID")).rlike(rf"(?s)\A({pattern})\z")
-
+def read_model_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's `*.json` files as a `saved_models` table, with Spanish terms put into English.
 
-def _typed(value: Column, pattern: str, spark_type: str) -> Column:
-    return F.when(_has_type(value, pattern), F.try_variant_get(value, "$", spark_type))
+    A file's account is null unless the files lie in subfolders named `account_id=<id>`.
+    """
+    text = F.col("text")
+    for spanish, english in SPANISH_TERMS.items():
+        text = F.replace(text, F.lit(f'"{spanish}"'), F.lit(f'"{english}"'))
+    return tables.read_text_files(spark, folder, "*.json").select(
+        "account_id", text.alias("model_json")
+    )
 
 
-def _scores(value: Column) -> Column:
-    def is_score(entry: Column) -> Column:
-        return (
-            _has_type(entry, _OBJECT)
-            & _has_type(_at(entry, "k"), f"{_WHOLE}|VOID")
-            & _has_type(_at(entry, "silhouette"), f"{_NUMBER}|VOID")
+def _typed_keys() -> dict[str, str]:
+    """SQL for each key's value if it has the right type."""
+    is_score = " AND ".join(
+        (
+            _has_type("s", "OBJECT<.*>"),
+            _has_type(_at("k", "s"), f"{_WHOLE}|VOID"),
+            _has_type(_at("silhouette", "s"), f"{_NUMBER}|VOID"),
         )
+    )
+    scores = f"""IF(forall(try_cast({_at("scores")} AS array<variant>), s -> {is_score}),
+        try_cast({_at("scores")} AS array<struct<k: int, silhouette: double>>), array())"""
+    matrix = f"ARRAY<ARRAY<({_NUMBER}|VOID)>>"
+    return {
+        "readable": "_json IS NOT NULL",
+        "trained": f"nvl({_typed(_at('trained'), 'BOOLEAN', 'boolean')}, false)",
+        "trained_at": _typed(_at("trained_at"), "STRING", "string"),
+        "n_rows": f"nvl({_typed(_at('n_rows'), _WHOLE, 'bigint')}, 0)",
+        "budget": _typed(_at("budget"), _NUMBER, "double"),
+        "features": _typed(_at("features"), "ARRAY<STRING>", "array<string>"),
+        "best_k": _typed(_at("best_k"), _WHOLE, "int"),
+        "scores": scores,
+        "centroids": _typed(_at("centroids"), matrix, "array<array<double>>"),
+        "_labels": f"try_cast({_at('cluster_categories')} AS map<string, variant>)",
+        **{
+            column: _typed(_at(f"summary.{key}"), _NUMBER, "double")
+            for key, column in SUMMARY_KEYS.items()
+        },
+    }
 
-    entries = F.try_variant_get(value, "$", "array<variant>")
-    return F.when(F.forall(entries, is_score), F.try_variant_get(value, "$", SCORES_TYPE))
-
-
-def _labels(value: Column) -> Column:
-    entries = F.try_variant_get(value, "$", "map<string,variant>")
-    return F.transform_values(entries, lambda _, label: _typed(label, "STRING", "string"))
-
-
-def _with_defaults(models: DataFrame) -> DataFrame:
-    def is_filled(values: Column | str) -> Column:
-        return F.forall(values, lambda value: value.isNotNull())
-
-    def list_if(valid: Column, name: str) -> Column:
-        return F.when(valid, F.col(name)).otherwise(F.array())
 
-    return models.withColumns(
-        {
-            "trained": F.coalesce("trained", F.lit(False)),
-            "n_rows": F.coalesce("n_rows", F.lit(0)),
-            "features": list_if(is_filled("features"), "features"),
-            "scores": F.coalesce("scores", F.array()),
-            "centroids": list_if(F.forall("centroids", is_filled), "centroids"),
-        }
-    )
+def _at(path: str, variant: str = "_json") -> str:
+    return f"try_variant_get({variant}, '$.{path}')"
 
 
-def _with_usability(models: DataFrame) -> DataFrame:
-    def label(_: Column, cluster: Column) -> Column:
-        return F.coalesce(F.try_element_at("_labels", cluster.cast("string")), F.lit(UNDEFINED))
+def _has_type(variant: str, pattern: str) -> str:
+    return rf"coalesce(schema_of_variant({variant}), 'VOID') RLIKE r'(?s)\A({pattern})\z'"
 
-    def slot(feature: Column) -> Column:
-        return F.array_position(F.lit(list(FEATURES)), feature).cast("int") - 1
 
-    width = F.array_size("features")
-    flaw = (
-        F.when(F.array_size("centroids") == 0, "no_model")
-        .when(width == 0, "no_features")
-        .when(F.array_contains("slots", -1), "unknown_feature")
-        .when(F.exists("centroids", lambda values: F.array_size(values) != width), "bad_centroids")
-    )
-    return (
-        models.withColumns(
-            {
-                "cluster_categories": F.transform("centroids", label),
-                "slots": F.transform("features", slot),
-            }
-        )
-        .withColumn("flaw", flaw)
-        .withColumn("usable", F.isnull("flaw"))
-        .drop("_labels")
-    )
+def _typed(variant: str, pattern: str, spark_type: str) -> str:
+    return f"IF({_has_type(variant, pattern)}, try_cast({variant} AS {spark_type}), NULL)"

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from pennytrail.sources.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,11 +41,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` now, and return them with their lineage cut."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    """Compute `rows` now, unless they came from here, and return them with their lineage cut."""
+    if rows in _materialized:
+        return rows
+    path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennytrail.schema import require_columns
+from pennytrail.schema import ensure_columns, require_columns
 from pennytrail.sources import files
 
 logger = logging.getLogger(__name__)
@@ -50,11 +50,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that has the given DDL schema."""
-    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select(
-        "row.*"
-    )
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows."""
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(0).select(row.alias("row")).select("row.*")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,6 +65,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """One row per matching UTF-8 file: its `path`, `account_id`, `modified_at` and `text`.
+
+    The account comes from subfolders named `account_id=<id>`. A missing folder holds no files.
+    """
+    if not files.exists(spark, folder):
+        return empty_table(spark, "path STRING, account_id BIGINT, modified_at TIMESTAMP_NTZ, text STRING")
+    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
+    return ensure_columns(found, ["account_id"]).select(
+        "path",
+        F.col("account_id").cast("bigint"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+    )
+
+
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise ValueError unless each named table exists and has all its declared columns."""
     for name in names:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pennytrail.operators.ledgers import BROADCAST_LEDGERS_SETTING, TASK_ROWS_SETTING
+from pennytrail.operators.ledgers import LISTED_LEDGERS_SETTING, TASK_ROWS_SETTING
+from pennytrail.sources.store import Store
 from pennytrail.sources.tables import SCHEMAS, table_path
 
 LAYOUTS = {
@@ -25,7 +26,7 @@ LAYOUTS = {
     "oversized": {TASK_ROWS_SETTING: 2},
     # The largest sample accounts are split, and their figures are broadcast or shuffled.
     "few_split": {TASK_ROWS_SETTING: 900},
-    "many_split": {TASK_ROWS_SETTING: 100, BROADCAST_LEDGERS_SETTING: 2},
+    "many_split": {TASK_ROWS_SETTING: 100, LISTED_LEDGERS_SETTING: 2},
 }
 
 
@@ -88,6 +89,16 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
+def pandas_rows(rows: DataFrame) -> pd.DataFrame:
+    """All rows in pandas."""
+    return rows.toArrow().to_pandas()
+
+
+def stored(spark: SparkSession, output_dir: Path, name: str, key: tuple[str, ...] = ()) -> DataFrame:
+    """What a job left in one of its stores."""
+    return Store(spark, f"{output_dir}/{name}", key).read()
+
+
 def values(rows: DataFrame, column: str, order: str = "line_id") -> list:
     """One column's values, in the order of another."""
     return [row[column] for row in sorted(records(rows), key=lambda row: row[order])]
