@@ -8,11 +8,13 @@ import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -128,6 +130,33 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not differing, f"{len(differing)} rows differ, first {differing[0]}"
 
 
+def sample_table(data_dir: str, name: str) -> pa.Table:
+    """One of the sample tables."""
+    return pq.read_table(table_path(data_dir, name))
+
+
+@contextmanager
+def stop_before_writing(store_name: str):
+    """Make the job in the block fail while it writes one store, leaving a partial folder."""
+    write = Store._write
+
+    def write_or_fail(store: Store, *arguments):
+        if not store.path.endswith(f"/{store_name}"):
+            return write(store, *arguments)
+        with mock.patch.object(arguments[0], "save", _leave_partial_folder):
+            return write(store, *arguments)
+
+    with mock.patch.object(Store, "_write", write_or_fail), pytest.raises(Exception, match="stopped"):
+        yield
+
+
+def _leave_partial_folder(path: str) -> None:
+    Path(path).mkdir(parents=True)
+    # Deliberately corrupt, made up for the test.
+    (Path(path) / "part-00000.parquet").write_text("cut off")
+    raise RuntimeError("stopped")
+
+
 def job_definitions(jobs: Mapping) -> dict[str, str]:
     """The SQL definition of each job that has one."""
     found = {}
