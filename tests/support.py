@@ -26,9 +26,14 @@ from pennytrail.sources.tables import SCHEMAS, table_path
 LAYOUTS = {
     "regular": {},
     "oversized": {TASK_ROWS_SETTING: 2},
-    # The largest sample accounts are split, and their figures are broadcast or shuffled.
+    # Only the largest accounts are split: of the sample tables, and of the odd ones.
     "few_split": {TASK_ROWS_SETTING: 900},
-    "many_split": {TASK_ROWS_SETTING: 100, LISTED_LEDGERS_SETTING: 2},
+    "hot_split": {TASK_ROWS_SETTING: 60},
+    "many_split": {
+        TASK_ROWS_SETTING: 10,
+        LISTED_LEDGERS_SETTING: 2,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    },
 }
 
 

@@ -3,22 +3,75 @@
 import pytest
 
 from pennytrail.cli import JOBS
-from tests.support import LAYOUTS, assert_same_rows, job_definitions, run_sql, settings
+from pennytrail.sources.tables import SCHEMAS
+from tests.odd_tables import odd_tables
+from tests.support import LAYOUTS, assert_same_rows, deliver, job_definitions, run_sql, settings
 
 DEFINITIONS = job_definitions(JOBS)
 
+# Between them, these use every operation that has a form of its own for oversized ledgers.
+LAYOUT_JOBS = (
+    "budget_sensitivity",
+    "export_ledger_csv",
+    "first_per_name",
+    "ledger_quality_report",
+    "pattern_thresholds",
+    "replay_ledger_log",
+    "score_transactions",
+    "standardize_features",
+    "top_micro_expenses",
+    "two_way_summary",
+)
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, sample_dir, name):
-    expected = run_sql(sample_dir, DEFINITIONS[name])
+
+def always_and_exhaustively(always, everything):
+    rest = (name for name in everything if name not in always)
+    return [*always, *(pytest.param(name, marks=pytest.mark.exhaustive) for name in rest)]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+def assert_matches_definition(spark, data_dir, name):
+    expected = run_sql(data_dir, DEFINITIONS[name])
     assert expected.num_rows > 0
-    with settings(spark, LAYOUTS["few_split"]):
-        assert_same_rows(JOBS[name](spark, sample_dir), expected)
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_on_the_sample_tables(spark, sample_dir, name):
+    assert_matches_definition(spark, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", always_and_exhaustively(LAYOUT_JOBS, DEFINITIONS))
+def test_on_odd_tables_with_an_oversized_account(spark, odd_dir, name):
+    with settings(spark, LAYOUTS["hot_split"]):
+        assert_matches_definition(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", always_and_exhaustively(["first_per_name"], LAYOUT_JOBS))
+def test_with_too_many_oversized_accounts_to_list_or_broadcast(spark, odd_dir, name):
+    with settings(spark, LAYOUTS["many_split"]):
+        assert_matches_definition(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    always_and_exhaustively(["run_end_to_end", "single_ledger_summary", "train_pooled_model"], JOBS),
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
 
 
 @pytest.mark.parametrize(
-    "name", ["classify_patterns", "standardize_features", "first_per_name", "replay_ledger_log"]
+    "name", always_and_exhaustively(["load_ledger"], [n for n in JOBS if n.startswith("stream_")])
 )
-def test_result_holds_when_too_many_ledgers_are_oversized_to_broadcast(spark, small_dir, name):
-    with settings(spark, {**LAYOUTS["many_split"], "spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_same_rows(JOBS[name](spark, small_dir), run_sql(small_dir, DEFINITIONS[name]))
+def test_missing_tables_read_as_empty(spark, tmp_path, name):
+    assert JOBS[name](spark, str(tmp_path)).collect() == []
