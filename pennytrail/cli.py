@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from pennytrail.plans import analyses, audits, categories, ingest, ledgers, models, segments, upkeep
-from pennytrail.plans.workspace import Workspace
 from pennytrail.session import build_session
+from pennytrail.sources.store import Store
 from pennytrail.streaming import ledgers as ledger_streams
 from pennytrail.streaming import models as model_streams
 
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.master)
     result = job(spark, arguments.input, **options)
     if arguments.output:
-        store = Workspace(spark, arguments.input, arguments.output).store(f"results/{arguments.job}")
+        store = Store(spark, f"{arguments.output}/results/{arguments.job}")
         print(store.replace_with(result.write.format("parquet")))
     else:
         result.show(truncate=60)

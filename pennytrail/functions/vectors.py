@@ -88,7 +88,8 @@ def _each(array: str, body: Callable[[str], str]) -> str:
     """SQL for `body(element)` of every element."""
     spelled = ", ".join(body(f"get({array}, {index})") for index in range(_UNROLLED))
     short = f"slice(array({spelled}), 1, array_size({array}))"
-    return f"IF(array_size({array}) <= {_UNROLLED}, {short}, transform({array}, _e -> {body('_e')}))"
+    long = f"transform({array}, _e -> {body('_e')})"
+    return f"IF(array_size({array}) <= {_UNROLLED}, {short}, {long})"
 
 
 def _sum(array: str, term: Callable[[str, str], str]) -> str:

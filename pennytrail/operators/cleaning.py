@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import decimal_hour, month_start
+from pennytrail.functions.relational import named
 from pennytrail.functions.text import as_text, clean_name, number, or_empty, whole_number
-from pennytrail.operators.ledgers import Ledgers, named
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, CURRENT, HISTORY, LEDGER_COLUMNS, ensure_columns
 
 # Purchases of the same thing in the same month; their number is the monthly frequency.
@@ -96,7 +97,7 @@ def stack(history: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def monthly_counts(rows: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """The `frequency` of each name and month, over the named and dated rows of a batch or stream."""
+    """The `frequency` per name and month of the named and dated rows of a batch or stream."""
     return (
         rows.select(*keys, *named(habit_columns()))
         .groupBy(*keys, *HABIT)

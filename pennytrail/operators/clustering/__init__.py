@@ -4,8 +4,15 @@ MLlib fits one model per job and scores silhouettes on squared distances, which
 millions of small models nor the plain Euclidean score used here.
 """
 
-from pennytrail.operators.clustering.kmeans import KMeans, Segmentation, fit_with_chosen_k
+from pennytrail.operators.clustering.kmeans import AUTO_K, KMeans, Segmentation, fit_with_chosen_k
 from pennytrail.operators.clustering.lloyd import refine_centroids
 from pennytrail.operators.clustering.silhouette import silhouette_by_label
 
-__all__ = ["KMeans", "Segmentation", "fit_with_chosen_k", "refine_centroids", "silhouette_by_label"]
+__all__ = [
+    "AUTO_K",
+    "KMeans",
+    "Segmentation",
+    "fit_with_chosen_k",
+    "refine_centroids",
+    "silhouette_by_label",
+]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions import vectors
+from pennytrail.functions.relational import splittable_join
 from pennytrail.operators.clustering import lloyd
 from pennytrail.operators.clustering.blocks import (
     POOLED_KEY,
@@ -20,7 +21,7 @@ from pennytrail.operators.clustering.blocks import (
     pack,
 )
 from pennytrail.operators.clustering.points import EXACT_POINTS, MAX_ITERATIONS, Points
-from pennytrail.operators.ledgers import Ledgers, splittable_join
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
 from pennytrail.sources.scratch import materialize
 
@@ -130,10 +131,10 @@ class Segmentation:
     def with_cluster(self, rows: DataFrame) -> DataFrame:
         """Add `cluster` to rows that carry a fit's `centres` and `scale`; null if incomplete."""
         vector = F.when(vectors.is_complete(self.features), F.array(*self.features))
-        distances = F.when(F.isnotnull("_vector"), vectors.distances_to("_vector", "centres", "scale"))
+        distances = vectors.distances_to("_vector", "centres", "scale")
         return (
             rows.withColumn("_vector", vector.cast("array<double>"))
-            .withColumn("_distances", distances)
+            .withColumn("_distances", F.when(F.isnotnull("_vector"), distances))
             .withColumn("cluster", vectors.nearest(F.col("_distances")))
             .drop("_vector", "_distances")
         )
@@ -232,6 +233,10 @@ class KMeans:
         return fits.groupBy(*keys).agg(vectors.collect_sorted(*_FIT_FIELDS).alias("fits"))
 
 
+# The five standardized features, with 2 to 5 clusters chosen by silhouette.
+AUTO_K = KMeans()
+
+
 def fit_with_chosen_k(ledgers: Ledgers, choice: KMeans, final: KMeans) -> Segmentation:
     """Choose each ledger's k as `choice` does, then fit `final`'s features with that k."""
     chosen = choice.fit(ledgers).best().select(*ledgers.keys, F.col("k").alias("_chosen_k"))

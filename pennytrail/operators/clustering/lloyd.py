@@ -9,17 +9,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennytrail.functions.relational import splittable_join, where_derived
 from pennytrail.functions.vectors import collect_sorted, pick
 from pennytrail.operators.clustering.blocks import map_blocks, pack
 from pennytrail.operators.clustering.points import Points
-from pennytrail.operators.ledgers import Ledgers, splittable_join
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
 from pennytrail.sources.scratch import materialize
 
 # When refining saved centroids, distances this close to the smallest tie with it.
 REFINE_TIE = 1e-9
 
-_TALLY = "cluster int, feature int, centre double, size double, total double, inertia double, moved double"
+_TALLY = (
+    "cluster int, feature int, centre double, size double, total double, inertia double, "
+    "moved double"
+)
 
 
 def iterate(
@@ -63,7 +67,11 @@ def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20)
     """
     keys = list(assigned.keys)
     # A feature that the model does not list may be missing; it is cut from the blocks below.
-    rows = assigned.where(F.col("assigned")).transform(lambda part: part.fillna(0.0, list(FEATURES)))
+    rows = (
+        assigned.transform(where_derived, F.col("assigned"))
+        .select(*(F.coalesce(name, F.lit(0.0)).alias(name) for name in FEATURES))
+        .stored(oversized_only=True)
+    )
     starts = models.select(*keys, "slots", F.col("centroids").alias("centres"))
 
     def in_model_order(blocks: DataFrame) -> DataFrame:

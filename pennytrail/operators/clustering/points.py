@@ -19,6 +19,9 @@ SUMMARY_CELLS = 1024
 
 MAX_ITERATIONS = 300
 
+# Runs with fewer clusters are padded with centres this far from everything.
+_FAR = 1e300
+
 # Scatter inside two cells lengthens the mean distance between them only as far as it lies across
 # the line that joins them. This is about that share, in a handful of dimensions.
 _SCATTER_ACROSS = 0.75
@@ -37,16 +40,19 @@ class Points:
     def __len__(self) -> int:
         return len(self.weights)
 
+    @cached_property
+    def origin(self) -> np.ndarray:
+        """Each feature's median. Measuring from there keeps precision in spite of outliers."""
+        return np.sort(self.values, axis=0)[len(self) // 2]
+
     @cached_property
     def scaled(self) -> np.ndarray:
-        """The values in fitting space, one row per feature, relative to a middle point."""
-        middle = len(self) // 2
-        return np.ascontiguousarray(((self.values - self.values[middle : middle + 1]) * self.scale).T)
+        """The values in fitting space, one row per feature."""
+        return np.ascontiguousarray(((self.values - self.origin) * self.scale).T)
 
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
         """Centres by points."""
-        middle = len(self) // 2
-        gaps = self.scaled - ((centres - self.values[middle]) * self.scale)[:, :, None]
+        gaps = self.scaled - ((centres - self.origin) * self.scale)[:, :, None]
         return np.einsum("kfn,kfn->kn", gaps, gaps)
 
     def nearest(self, centres: np.ndarray, tie: float = 0.0) -> np.ndarray:
@@ -84,18 +90,20 @@ class Points:
         sizes = np.repeat(np.minimum(ks, len(self)), starts)
         seeds = self._spread_seeds(sizes.max(), starts, np.random.default_rng(seed))
         centres = np.tile(self.scaled.T[seeds], (len(ks), 1, 1))
-        unused = np.where(np.arange(sizes.max()) < sizes[:, None], 0.0, np.inf)
-        weighted = np.vstack([self.scaled * self.weights, self.weights]).T
+        unused = np.where(np.arange(sizes.max()) < sizes[:, None], 0.0, _FAR)
+        extended = np.vstack([self.scaled, np.ones(len(self))])
+        weighted = np.ascontiguousarray((extended * self.weights).T)
         costs, running = np.empty(len(sizes)), np.arange(len(sizes))
         for _ in range(MAX_ITERATIONS):
             current = centres[running]
-            scores = (-2 * current.reshape(-1, len(self.scale))) @ self.scaled
-            scores += ((current * current).sum(axis=2) + unused[running]).reshape(-1, 1)
-            scores = scores.reshape(len(running), -1, len(self))
+            # Squared distances, less each point's own squared length, which decides nothing.
+            lengths = (current * current).sum(axis=2) + unused[running]
+            terms = np.concatenate([-2 * current, lengths[:, :, None]], axis=2)
+            scores = (terms.reshape(-1, len(extended)) @ extended).reshape(*lengths.shape, -1)
             least = scores.min(axis=1)
             costs[running] = least @ self.weights
             members = np.equal(scores, least[:, None, :], out=scores).reshape(-1, len(self))
-            sums = (members @ weighted).reshape(len(running), -1, weighted.shape[1])
+            sums = (members @ weighted).reshape(*lengths.shape, -1)
             mass = sums[:, :, -1:]
             moved = np.divide(sums[:, :, :-1], mass, out=current.copy(), where=mass > 0)
             centres[running] = moved
@@ -104,7 +112,7 @@ class Points:
                 break
         winners = costs.reshape(len(ks), starts).argmin(axis=1) + starts * np.arange(len(ks))
         unscale = np.divide(1, self.scale, out=np.zeros_like(self.scale), where=self.scale > 0)
-        found = centres[winners] * unscale + self.values[len(self) // 2]
+        found = centres[winners] * unscale + self.origin
         found = [best[:size] for best, size in zip(found, sizes[winners], strict=True)]
         return [best[np.lexsort(best.T[::-1])] for best in found]
 
@@ -137,7 +145,8 @@ class Points:
         every = np.arange(len(self))
         while True:
             mass = np.bincount(cell, self.weights)
-            gaps = np.stack([z - (np.bincount(cell, self.weights * z) / mass)[cell] for z in self.scaled])
+            middles = np.stack([np.bincount(cell, self.weights * z) for z in self.scaled]) / mass
+            gaps = self.scaled - middles.take(cell, axis=1)
             scatter = np.stack([np.bincount(cell, self.weights * gap * gap) for gap in gaps])
             urgency = mass * scatter.sum(axis=0)
             urgent = np.argsort(-urgency, kind="stable")[: max(SUMMARY_CELLS - len(mass), 0)]
@@ -161,7 +170,9 @@ class Points:
         NaN if there is only one label.
         """
         points = self if len(self) <= EXACT_POINTS else self.summary(labels)
-        names, own = np.unique(labels if points is self else points.labels, return_inverse=True)
+        labels = labels if points is self else points.labels
+        names = np.unique(labels)
+        own = names.searchsorted(labels)
         sizes = np.bincount(own, points.weights)
         if len(names) < 2:
             return names, sizes, np.full(len(names), np.nan)

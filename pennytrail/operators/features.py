@@ -13,7 +13,7 @@ from pennytrail.functions.text import number
 from pennytrail.functions.vectors import is_complete
 from pennytrail.operators import cleaning
 from pennytrail.operators.ledgers import Ledgers
-from pennytrail.schema import DEFAULT_BUDGET, FEATURES, require_columns
+from pennytrail.schema import BASIC_FEATURES, DEFAULT_BUDGET, FEATURES, require_columns
 
 # The column names under which files supply each basic feature, in order of preference.
 FEATURE_ALIASES = {
@@ -67,6 +67,11 @@ def from_conformed(ledgers: Ledgers, budget: Budget = DEFAULT_BUDGET) -> Ledgers
     return from_counted(cleaning.recount(ledgers), budget)
 
 
+def available_features(columns: Sequence[str]) -> tuple[str, ...]:
+    """The five features if a table has them all, else the basic three."""
+    return FEATURES if set(FEATURES) <= set(columns) else BASIC_FEATURES
+
+
 def read_feature(name: str, value: Column) -> Column:
     """A raw value as a number; under the name of an hour column, `H:M` is understood too."""
     hour_names = ("hour_decimal", "txn_time", *FEATURE_ALIASES["hour_decimal"])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pennytrail.functions.relational import named, splittable_join
 from pennytrail.operators import ranking
 from pennytrail.schema import ACCOUNT, require_columns
 from pennytrail.sources.scratch import materialize
@@ -37,25 +38,6 @@ def task_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Each column under its name."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join in a form whose hot keys adaptive execution can always split. Null keys match.
-
-    Spark splits a skewed join only if both sides are shuffled for it and nothing later relies on
-    its partitioning. Joining on a key that exists for this join alone guarantees both.
-    """
-    key = F.struct(*keys)
-    return (
-        rows.withColumn("_join_key", key)
-        .join(table.withColumn("_join_key", key).drop(*keys), "_join_key", how)
-        .drop("_join_key")
-    )
-
-
 @dataclass(frozen=True)
 class Ledgers:
     """A table whose rows belong to ledgers named by the non-null `keys`. Build it with `of`."""
@@ -166,6 +148,10 @@ class Ledgers:
 
         return self.branch((lambda rows: rows) if oversized_only else store, store)
 
+    def pooled(self, *columns: str) -> Ledgers:
+        """Some columns of all ledgers' rows as one single ledger, stored for the passes to come."""
+        return Ledgers.of(self.rows.select(*columns), keys=()).stored()
+
     def lookup(self, table: DataFrame) -> Ledgers:
         """Give each row the other columns of `table`, which has at most one row per ledger."""
         return self.branch(
@@ -213,7 +199,7 @@ class Ledgers:
         ).rows
 
     def with_percentiles(self, fractions: ranking.Fractions, estimate: bool = False) -> Ledgers:
-        """Give each row its ledger's `percentiles`; with `estimate`, oversized ones use sketches."""
+        """Give each row its ledger's `percentiles`; `estimate` sketches the oversized ones."""
 
         def join_back(rows: DataFrame) -> DataFrame:
             rows = materialize(rows, "ledgers")

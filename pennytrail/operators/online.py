@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions import vectors
+from pennytrail.functions.relational import where_derived
 from pennytrail.operators import scoring
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, FEATURES
 
-_MODEL_PARTS = ("usable", "flaw", "features", "slots", "budget", "cluster_categories", "centroids")
-
 
 def start(models: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """The first state of each usable model.
@@ -25,9 +24,8 @@ def start(models: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     Models do not record their clusters' sizes, so the training rows are shared out evenly.
     """
     k = F.array_size("centroids")
-    return models.where("usable").select(
-        *keys,
-        *_MODEL_PARTS,
+    return where_derived(models, F.col("usable")).select(
+        *scoring.model_parts(models, keys).columns,
         F.col("centroids").alias("saved_centroids"),
         F.array_repeat(F.greatest(F.try_divide("n_rows", k), F.lit(1.0)), k).alias("weights"),
         F.array_repeat(F.lit(0).cast("bigint"), k).alias("n_new"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions.money import budget_share
-from pennytrail.operators.ledgers import Ledgers, named
+from pennytrail.functions.relational import named
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.ranking import percentile_column
 from pennytrail.schema import EXTRAORDINARY, MICRO_OCCASIONAL, MICRO_RECURRING, PRIMARY
 
@@ -125,7 +126,7 @@ def classify(features: Ledgers, thresholds: Thresholds = THRESHOLDS) -> Ledgers:
 
 
 def classify_under_budgets(
-    features: Ledgers, budgets: list[float], thresholds: Thresholds = THRESHOLDS
+    features: Ledgers, budgets: Sequence[float], thresholds: Thresholds = THRESHOLDS
 ) -> Ledgers:
     """One row per expense and `trial_budget`: its `category` there, beside its `own_category`.
 
@@ -138,7 +139,7 @@ def classify_under_budgets(
     return (
         with_thresholds(features, {**thresholds, "_impact_at_share": unbounded})
         .transform(apply_rules)
-        .with_columns(own_category=F.col("category"), trial_budget=F.explode(F.lit(budgets)))
+        .with_columns(own_category=F.col("category"), trial_budget=F.explode(F.lit(list(budgets))))
         .with_columns(
             budget=trial,
             budget_pct=budget_share(F.col("monthly_impact"), trial),

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import canonical_date, canonical_time
+from pennytrail.functions.relational import splittable_join, where_derived
 from pennytrail.functions.text import clean_name, number
 from pennytrail.operators import cleaning
-from pennytrail.operators.ledgers import Ledgers, splittable_join
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, LEDGER_COLUMNS, ensure_columns
 
 ROW_KEY = ("account_id", "origin", "origin_id")
@@ -55,9 +56,14 @@ def validate(submissions: DataFrame, now: Column | str = "submitted_at") -> Data
     )
 
 
+def validate_distinct(submissions: DataFrame) -> DataFrame:
+    """`validate` with redeliveries removed."""
+    return validate(submissions.dropDuplicates(["submission_id"]))
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The accepted submissions as ledger rows that still lack an id and a frequency."""
-    return validated.where(F.isnull("reject_reason")).select(
+    return where_derived(validated, F.isnull("reject_reason")).select(
         "account_id",
         F.lit(SUBMISSION).alias("origin"),
         F.col("submission_id").alias("origin_id"),
@@ -68,7 +74,7 @@ def accepted(validated: DataFrame) -> DataFrame:
 
 def rejected(validated: DataFrame) -> DataFrame:
     """The rejected submissions as they were typed, with the reason."""
-    return validated.where(F.isnotnull("reject_reason")).select(
+    return where_derived(validated, F.isnotnull("reject_reason")).select(
         "submission_id", "account_id", "submitted_at", "reject_reason", "submitted.*"
     )
 
@@ -146,8 +152,3 @@ def sent_since(new: DataFrame, wipes: DataFrame) -> DataFrame:
         .where(F.isnull("issued_at") | (F.col("submitted_at") >= F.col("issued_at")))
         .drop("issued_at")
     )
-
-
-def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose account occurs in `others`."""
-    return splittable_join(rows, others.select(*ACCOUNT).distinct(), ACCOUNT, "semi")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pennytrail.functions import vectors
 from pennytrail.functions.clock import decimal_hour, time_of_day
 from pennytrail.functions.money import budget_share, usable_budget
+from pennytrail.functions.relational import where_derived
 from pennytrail.functions.text import as_text, clean_name, number
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, FEATURES, ensure_columns
@@ -33,20 +34,31 @@ RESULT_COLUMNS = (
     "model_budget",
 )
 
+_MODEL_COLUMNS = {
+    "usable": "model_usable",
+    "flaw": "model_flaw",
+    "features": "model_features",
+    "slots": "model_slots",
+    "centroids": "model_centroids",
+    "cluster_categories": "model_labels",
+    "budget": "model_budget",
+}
+
+
+def model_parts(models: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Parsed models cut down to what scoring needs."""
+    return models.select(*keys, *_MODEL_COLUMNS)
+
 
 def model_columns(models: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """What scoring needs of parsed models, under names that do not collide with an expense's."""
-    parts = ("usable", "flaw", "features", "slots", "centroids", "budget")
-    return models.select(
-        *keys,
-        *(F.col(name).alias(f"model_{name}") for name in parts),
-        F.col("cluster_categories").alias("model_labels"),
-    )
+    """`model_parts` under names that do not collide with an expense's."""
+    return model_parts(models, keys).withColumnsRenamed(_MODEL_COLUMNS)
 
 
 def distinct_requests(requests: DataFrame) -> Ledgers:
     """Requests by account, with redeliveries removed."""
-    return Ledgers.of(requests).transform(lambda rows: rows.dropDuplicates([*ACCOUNT, "request_id"]))
+    identity = [*ACCOUNT, "request_id"]
+    return Ledgers.of(requests).transform(lambda rows: rows.dropDuplicates(identity))
 
 
 def request_features(requests: DataFrame, now: Column | str = "requested_at") -> DataFrame:
@@ -131,12 +143,14 @@ def score(rows: DataFrame, now: Column | str = "requested_at") -> DataFrame:
     )
 
 
-def score_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """`score` each distinct request with its account's parsed model."""
-    return distinct_requests(requests).lookup(model_columns(models)).transform(score).rows
+def score_requests(
+    requests: Ledgers, models: DataFrame, now: Column | str = "requested_at"
+) -> DataFrame:
+    """`score` each request with its own ledger's parsed model."""
+    return score(requests.lookup(model_columns(models, requests.keys)).rows, now)
 
 
-def score_with_fallback(requests: DataFrame, models: DataFrame, shared: DataFrame) -> DataFrame:
+def score_with_fallback(requests: Ledgers, models: DataFrame, shared: DataFrame) -> DataFrame:
     """Assign each valid request with its own parsed model if usable, else with the `shared` one."""
     fallback = model_columns(shared, keys=())
     has_own = F.coalesce("model_usable", F.lit(False))
@@ -145,8 +159,8 @@ def score_with_fallback(requests: DataFrame, models: DataFrame, shared: DataFram
         for name in fallback.columns
     }
     rows = (
-        request_features(distinct_requests(requests).lookup(model_columns(models)).rows)
-        .where(F.isnull("reject_reason"))
+        request_features(requests.lookup(model_columns(models, requests.keys)).rows)
+        .transform(where_derived, F.isnull("reject_reason"))
         .withColumn("_shared", fallback.select(F.struct("*")).scalar())
         .withColumns({**chosen, "model_used": F.when(has_own, "own").otherwise("pooled")})
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.money import spend_totals
 from pennytrail.operators import cleaning, features, patterns
-from pennytrail.operators.clustering import KMeans, Segmentation
+from pennytrail.operators.clustering import AUTO_K, KMeans, Segmentation
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.summaries import with_micro_share
 from pennytrail.schema import DEFAULT_BUDGET, FEATURES, SPEND_COLUMNS, UNDEFINED
 from pennytrail.sources.model_json import model_json
-from pennytrail.sources.scratch import materialize
 
 TRAINED = "Training succeeded."
 NO_HISTORY = "There is no history to train on."
@@ -25,52 +25,50 @@ def train(
     history: Ledgers,
     budget: features.Budget = DEFAULT_BUDGET,
     expected: DataFrame | None = None,
-    kmeans: KMeans = KMeans(),
+    kmeans: KMeans = AUTO_K,
 ) -> DataFrame:
     """Train one model per ledger of raw rows, and return the keys with `model_json`.
 
     A ledger with too little data gets an untrained model that says why. So does each row of
     `expected`, a table of distinct keys, that has no history.
     """
-    rows = features.from_conformed(history.transform(cleaning.conform), budget)
-    rows = patterns.classify(rows).select("budget", "category", *FEATURES).stored()
+    rows = _classified(history, budget).select("budget", "category", *FEATURES).stored()
     segmentation = kmeans.fit(rows)
-    figures = _figures(segmentation.assign(rows).aggregate(["budget", "cluster", "category"], *_tally()))
-    models = _describe(figures.lookup(_fit_columns(segmentation)).rows, kmeans.features)
+    tallies = _tally(segmentation.assign(rows), "budget")
+    models = _describe(_figures(tallies), segmentation)
     if expected is not None:
         models = models.join(expected.select(*history.keys), list(history.keys), "full")
     return _as_json(models, history.keys)
 
 
+@dataclass(frozen=True)
 class PooledTraining:
-    """One shared segmentation of all accounts' raw history, with every candidate k labelled.
-
-    Frequencies, budgets and categories remain each account's own.
-    """
-
-    def __init__(
-        self, history: Ledgers, budget: features.Budget = DEFAULT_BUDGET, kmeans: KMeans = KMeans()
-    ) -> None:
-        rows = features.from_conformed(history.transform(cleaning.conform), budget)
-        rows = patterns.classify(rows).rows.select("category", *FEATURES)
-        pooled = Ledgers.of(materialize(rows, "pooled"), keys=())
-        self.segmentation = kmeans.fit(pooled)
-        tallies = (
-            pooled.lookup(self.segmentation.table.select("scale", "fits"))
+    """One segmentation shared by all accounts, with `tallies` by k, cluster and category."""
+
+    rows: Ledgers
+    segmentation: Segmentation
+    tallies: Ledgers
+
+    @classmethod
+    def run(
+        cls, history: Ledgers, budget: features.Budget = DEFAULT_BUDGET, kmeans: KMeans = AUTO_K
+    ) -> PooledTraining:
+        """Fit the raw history. Frequencies, budgets and categories remain each account's own."""
+        rows = _classified(history, budget).pooled("category", *FEATURES)
+        segmentation = kmeans.fit(rows)
+        under_each_k = (
+            rows.lookup(segmentation.table.select("scale", "fits"))
             .select("category", *FEATURES, "scale", F.inline("fits"))
-            .transform(self.segmentation.with_cluster)
-            .aggregate(["k", "cluster", "category"], *_tally())
+            .transform(segmentation.with_cluster)
         )
-        self._tallies = materialize(tallies.rows, "tallies")
-        self._n_rows = pooled.rows.agg(F.count("*"))
+        return cls(rows, segmentation, _tally(under_each_k, "k").stored())
 
     def clusters(self) -> DataFrame:
         """One row per k and cluster: its features, `n_rows`, `category` and that k's score."""
-        members = F.collect_list(F.struct("cluster", "category", "n_rows")).alias("_members")
         cluster = F.col("cluster")
         return (
             self.segmentation.candidates()
-            .join(self._tallies.groupBy("k").agg(members), "k")
+            .join(self.tallies.aggregate(["k"], _members()).rows, "k")
             .select("*", F.posexplode("centroids").alias("cluster", "centroid"))
             .select(
                 "k",
@@ -85,38 +83,32 @@ class PooledTraining:
 
     def model(self) -> DataFrame:
         """The best fit as one row of `model_json`. It has no budget of its own."""
-        tallies = (
-            Ledgers.of(self._tallies, keys=())
-            .lookup(self.segmentation.best().select(F.col("k").alias("_best_k")))
-            .where(F.col("k") == F.col("_best_k"))
-            .with_columns(budget=F.lit(None).cast("double"))
-        )
-        figures = _figures(tallies).with_columns(n_rows=self._n_rows.scalar())
-        described = _describe(
-            figures.lookup(_fit_columns(self.segmentation)).rows, self.segmentation.features
-        )
-        return _as_json(described, keys=())
+        best_k = self.segmentation.best().select("k").scalar()
+        tallies = self.tallies.where(F.col("k") == best_k)
+        figures = _figures(tallies.with_columns(budget=F.lit(None).cast("double")))
+        figures = figures.with_columns(n_rows=self.rows.rows.agg(F.count("*")).scalar())
+        return _as_json(_describe(figures, self.segmentation), keys=())
 
 
-def _tally() -> list[Column]:
-    return [F.count("*").alias("n_rows"), F.sum("amount").alias("amount")]
+def _classified(history: Ledgers, budget: features.Budget) -> Ledgers:
+    return patterns.classify(features.from_conformed(history.transform(cleaning.conform), budget))
 
 
-def _figures(tallies: Ledgers) -> Ledgers:
-    """Fold each ledger's tallies by cluster and category into one row."""
-    return tallies.aggregate(
-        [],
-        F.sum("n_rows").alias("n_rows"),
-        F.max("budget").alias("budget"),
-        F.collect_list(F.struct("cluster", "category", "n_rows")).alias("_members"),
-        *spend_totals(),
-    )
+def _tally(clustered: Ledgers, also_by: str) -> Ledgers:
+    """`n_rows` and the summed `amount` by cluster and category."""
+    totals = F.count("*").alias("n_rows"), F.sum("amount").alias("amount")
+    return clustered.aggregate([also_by, "cluster", "category"], *totals)
 
 
-def _fit_columns(segmentation: Segmentation) -> DataFrame:
-    return segmentation.best().select(
-        *segmentation.keys, "message", "scores", "centroids", F.col("k").alias("best_k")
-    )
+def _members() -> Column:
+    """Aggregate one fit's tallies, at most four per cluster, into `_members`."""
+    return F.collect_list(F.struct("cluster", "category", "n_rows")).alias("_members")
+
+
+def _figures(tallies: Ledgers) -> Ledgers:
+    """Fold each ledger's tallies into one row."""
+    n_rows, budget = F.sum("n_rows").alias("n_rows"), F.max("budget").alias("budget")
+    return tallies.aggregate([], n_rows, budget, _members(), *spend_totals())
 
 
 def _label(cluster: Column) -> Column:
@@ -131,21 +123,23 @@ def _category_counts() -> Column:
 
     def entry(category: Column) -> Column:
         own = F.filter("_members", lambda member: member["category"] == category)
-        n = F.aggregate(own, F.lit(0).cast("bigint"), lambda total, member: total + member["n_rows"])
+        n = F.aggregate(own["n_rows"], F.lit(0).cast("bigint"), lambda total, rows: total + rows)
         return F.struct((-n).alias("_order"), category.alias("category"), n.alias("n"))
 
     ranking = F.sort_array(F.transform(F.array_distinct("_members.category"), entry))
     return F.transform(ranking, lambda counted: counted.dropFields("_order"))
 
 
-def _describe(figures: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+def _describe(figures: Ledgers, segmentation: Segmentation) -> DataFrame:
     """The fields of a model, from a ledger's figures and its best fit."""
+    fits = segmentation.best().select(
+        *figures.keys, "message", "scores", "centroids", F.col("k").alias("best_k")
+    )
     trained = F.isnotnull("best_k")
-    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")
-    return with_micro_share(figures).withColumns(
+    return with_micro_share(figures.lookup(fits).rows).withColumns(
         {
-            "trained_at": F.lit(now),
-            "features": F.lit(list(feature_names)),
+            "trained_at": F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")),
+            "features": F.lit(list(segmentation.features)),
             "cluster_categories": F.transform("centroids", lambda _, cluster: _label(cluster)),
             "category_counts": F.when(trained, _category_counts()),
             "message": F.when(trained, TRAINED).otherwise(F.col("message")),

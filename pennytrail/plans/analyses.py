@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.operators import analysis, audit, cleaning, recording, scoring, summaries
-from pennytrail.operators.clustering import KMeans, Segmentation
+from pennytrail.operators.clustering import AUTO_K, Segmentation
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import models, upkeep
 from pennytrail.plans.workspace import Stage, Workspace
@@ -49,7 +49,7 @@ class Analysis:
             )
             return rows.select(*columns, "analyzed", "cluster", "best_k", "silhouette").rows
 
-        fits = stage.publish("fits", lambda: KMeans().fits(classified()))
+        fits = stage.publish("fits", lambda: AUTO_K.fits(classified()))
         segmentation = Segmentation(fits, ACCOUNT)
         return cls(stage.publish("rows", clustered), segmentation)
 
@@ -123,7 +123,8 @@ def run_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None =
     recorded, trained = workspace.together(
         lambda: _record_and_analyze(workspace), lambda: _train_and_score(workspace)
     )
-    overview = reduce(lambda left, right: left.join(right, list(ACCOUNT), "full"), recorded + trained)
+    figures = [*recorded, *trained]
+    overview = reduce(lambda left, right: left.join(right, list(ACCOUNT), "full"), figures)
     counts = dict.fromkeys(("n_recorded", "n_rejected", "n_expenses", "n_scored", "n_refused"), 0)
     return overview.fillna({**counts, "analyzed": False, "trained": False}).select(
         *ACCOUNT,
@@ -143,8 +144,9 @@ def run_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _record_and_analyze(workspace: Workspace) -> list[DataFrame]:
     """Run both stages, and return their figures as tables of one row per account."""
     tag = workspace.stage(*upkeep.RECORDING_INPUTS).tag
-    upkeep.record(workspace, upkeep.validated_submissions(workspace), tag)
-    ledger, rejected = upkeep.stored_ledger(workspace), workspace.store("rejected_submissions").read()
+    upkeep.record(workspace, workspace.table("expense_submissions"), tag)
+    ledger = upkeep.stored_ledger(workspace)
+    rejected = workspace.store("rejected_submissions").read()
     stage = workspace.stage(*ANALYSIS_INPUTS, "expense_submissions").under("analysis")
     result = Analysis.run(stage, ledger, recording.ROW_KEY)
     totals = result.publish_findings(stage, recording.ROW_KEY)["totals"]
@@ -161,7 +163,8 @@ def _record_and_analyze(workspace: Workspace) -> list[DataFrame]:
 def _train_and_score(workspace: Workspace) -> list[DataFrame]:
     """Run both stages, and return their figures as tables of one row per account."""
     loaded = models.trained_models(workspace)
-    scores = models.publish_scores(workspace.stage(*models.TRAINING_INPUTS, "score_requests"), loaded)
+    stage = workspace.stage(*models.TRAINING_INPUTS, "score_requests")
+    scores = models.publish_scores(stage, loaded)
     is_scored = F.col("status") == scoring.SCORED
     return [
         loaded.select(*ACCOUNT, "trained", "best_k"),

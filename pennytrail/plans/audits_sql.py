@@ -61,7 +61,8 @@ dearest AS (
     QUALIFY cluster = min(cluster) OVER (PARTITION BY account_id))
 SELECT account_id, c.cluster AS micro_cluster, d.cluster AS primary_cluster,
     c.spend AS micro_spend, d.spend AS primary_spend, c.spend + d.spend AS total_spend,
-    c.n_rows AS n_micro, CASE WHEN c.budget > 0 THEN c.spend / c.budget * 100 ELSE 0 END AS micro_pct
+    c.n_rows AS n_micro,
+    CASE WHEN c.budget > 0 THEN c.spend / c.budget * 100 ELSE 0 END AS micro_pct
 FROM cheapest c JOIN dearest d USING (account_id)"""
 
 CLUSTER_NAMES = f"""

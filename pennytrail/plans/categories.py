@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import month_label
 from pennytrail.functions.money import budget_share
+from pennytrail.functions.relational import named
 from pennytrail.operators import analysis, features, patterns, ranking, summaries
-from pennytrail.operators.ledgers import Ledgers, named
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
 from pennytrail.schema import ACCOUNT, DEFAULT_BUDGET, LINE, SPEND_COLUMNS
 from pennytrail.sources.tables import read_table
@@ -28,6 +29,7 @@ __all__ = [
     "history_effect",
     "monthly_spend_summary",
     "pattern_thresholds",
+    "single_ledger_report",
     "single_ledger_summary",
     "spend_summary",
     "top_micro_expenses",
@@ -75,7 +77,7 @@ def budget_sensitivity(
     spark: SparkSession, data_dir: str, budgets: Sequence[float] = TRIAL_BUDGETS
 ) -> DataFrame:
     """How each account's categories and totals would change under other budgets."""
-    trials = patterns.classify_under_budgets(inputs.history_features(spark, data_dir), list(budgets))
+    trials = patterns.classify_under_budgets(inputs.history_features(spark, data_dir), budgets)
     n_changed = F.count_if(F.col("category") != F.col("own_category")).alias("n_changed")
     return summaries.spend_by_category(trials, ["trial_budget"], [n_changed]).select(
         *ACCOUNT, "trial_budget", "n_changed", *SPEND_COLUMNS, "micro_pct"
@@ -91,7 +93,7 @@ def top_micro_expenses(spark: SparkSession, data_dir: str, top: int = 5) -> Data
 
 def classify_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label all accounts' expenses against one shared set of exact thresholds."""
-    pooled = inputs.pooled(inputs.history_features(spark, data_dir), *LINE, *patterns.RULE_INPUTS)
+    pooled = inputs.history_features(spark, data_dir).pooled(*LINE, *patterns.RULE_INPUTS)
     return patterns.classify(pooled).rows.select(*LINE, "rule_no", "category")
 
 
@@ -102,7 +104,7 @@ def single_ledger_summary(
     ledger = Ledgers.of(read_table(spark, data_dir, "history_expenses"), keys=())
     spend = F.coalesce(F.sum("amount"), F.lit(0.0))
     return (
-        patterns.classify(features.from_raw(ledger, budget))
+        patterns.classify(features.from_raw(ledger, budget).select("budget", *patterns.RULE_INPUTS))
         .aggregate(
             ["category"],
             F.count("*").alias("n_rows"),
@@ -115,7 +117,16 @@ def single_ledger_summary(
 
 def classified_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open expense with its category, judged against the account's history too."""
-    return summaries.report(analysis.open_rows(inputs.classified_ledgers(spark, data_dir)).rows, LINE)
+    open_rows = analysis.open_rows(inputs.classified_ledgers(spark, data_dir))
+    return summaries.report(open_rows.rows, LINE)
+
+
+def single_ledger_report(
+    spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET
+) -> DataFrame:
+    """`classified_report` for an organization without accounts: one ledger and one budget."""
+    rows = analysis.classify_jointly(inputs.both_ledgers(spark, data_dir), budget, keys=())
+    return summaries.report(analysis.open_rows(rows).rows, ["line_id"])
 
 
 def current_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,19 +50,30 @@ CLASSIFY_POOLED = f"""
 SELECT line_id, account_id, rule_no, category
 FROM {sql.classified(f"(SELECT *, 0 AS pool FROM {sql.HISTORY_FEATURES})", "pool")}"""
 
-_ONE_LEDGER = "(SELECT * REPLACE (0 AS account_id), 500::DOUBLE AS budget FROM history_expenses)"
+
+def _as_one_ledger(rows: str) -> str:
+    return f"(SELECT * REPLACE (0 AS account_id), 500::DOUBLE AS budget FROM {rows})"
+
 
 SINGLE_LEDGER_SUMMARY = f"""
 SELECT category, count(*) AS n_rows, sum(coalesce(amount, 0)) AS spend,
     spend / 500 * 100 AS spend_pct
-FROM {sql.classified(sql.with_impact(sql.prepared(_ONE_LEDGER)))} GROUP BY category"""
+FROM {sql.classified(sql.with_impact(sql.prepared(_as_one_ledger("history_expenses"))))}
+GROUP BY category"""
 
-CLASSIFIED_REPORT = f"""
-SELECT line_id, account_id, expense_name, category, round_even(amount * 100, 0) / 100 AS amount,
+_REPORT_COLUMNS = """expense_name, category, round_even(amount * 100, 0) / 100 AS amount,
     txn_date, txn_time, round_even(frequency * 100, 0) / 100 AS frequency,
     round_even(monthly_impact * 100, 0) / 100 AS monthly_impact,
-    round_even(budget_pct * 100, 0) / 100 AS budget_pct
-FROM {sql.CLASSIFIED_LEDGERS} WHERE source = 1"""
+    round_even(budget_pct * 100, 0) / 100 AS budget_pct"""
+
+CLASSIFIED_REPORT = f"""
+SELECT line_id, account_id, {_REPORT_COLUMNS} FROM {sql.CLASSIFIED_LEDGERS} WHERE source = 1"""
+
+_BOTH_AS_ONE = sql.recounted(sql.conformed(_as_one_ledger(sql.BOTH_LEDGERS)))
+
+SINGLE_LEDGER_REPORT = f"""
+SELECT line_id, {_REPORT_COLUMNS}
+FROM {sql.classified(sql.with_impact(_BOTH_AS_ONE))} WHERE source = 1"""
 
 CURRENT_SPEND_SUMMARY = f"""
 SELECT account_id, budget, {sql.SPEND_TOTALS}

@@ -16,8 +16,15 @@ from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import BASIC_FEATURES, LEDGER_COLUMNS
 from pennytrail.sources import ledger_csv
 from pennytrail.sources.store import Store
+from pennytrail.sources.tables import read_uploads
 
-__all__ = ["import_ledger_files", "prepare_csv_job", "resolve_features", "scan_csv"]
+__all__ = [
+    "import_ledger_files",
+    "malformed_records",
+    "prepare_csv_job",
+    "resolve_features",
+    "scan_csv",
+]
 
 FILE = ("file_id",)
 PREPARED_COLUMNS = ("expense_name", "amount", "txn_date", "txn_time", "hour_decimal", "frequency")
@@ -29,14 +36,19 @@ MAX_EXTRA_COLUMNS = 100
 def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read ledger files by header name into one table of raw text.
 
-    Records that cannot be read are set aside in `malformed_records`.
+    Records that cannot be read are set aside in `unscanned_records`.
     """
-    records = ledger_csv.split_records(ledger_csv.read_uploads(spark, data_dir))
-    store = Workspace(spark, data_dir, output_dir).store("malformed_records")
+    records = ledger_csv.split_records(read_uploads(spark, data_dir))
+    store = Workspace(spark, data_dir, output_dir).store("unscanned_records")
     store.replace(ledger_csv.malformed(records))
     return ledger_csv.ledger_rows(records)
 
 
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that an import would set aside, with the reason and their text."""
+    return ledger_csv.malformed(ledger_csv.split_records(read_uploads(spark, data_dir)))
+
+
 def import_ledger_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,7 +58,7 @@ def import_ledger_files(
     A rerun adds only the files that these tables do not hold yet.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    uploads = ledger_csv.read_uploads(spark, data_dir)
+    uploads = read_uploads(spark, data_dir)
     ledgers, set_aside = workspace.store("imported_ledgers"), workspace.store("malformed_records")
 
     def new_records(store: Store) -> DataFrame:
@@ -69,7 +81,7 @@ def prepare_csv_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     column of their own, such as one that differs from another only in case, are kept as JSON in
     `other_fields`.
     """
-    uploads = ledger_csv.read_uploads(spark, data_dir)
+    uploads = read_uploads(spark, data_dir)
     fixed = [*ledger_csv.RECORD_KEY, "expense_id", *PREPARED_COLUMNS]
     extras = _extra_headers(uploads, taken=[*fixed, "other_fields"])
     raw = ledger_csv.well_formed(ledger_csv.split_records(uploads)).select(
@@ -90,12 +102,14 @@ def prepare_csv_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def resolve_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resolve_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the three basic features under their aliases in each file, and flag complete rows.
 
     Files without a column for some feature are listed in `refused_files` with what they lack.
     """
-    uploads = ledger_csv.read_uploads(spark, data_dir)
+    uploads = read_uploads(spark, data_dir)
     headers = {
         feature: F.get(F.array_intersect(F.lit(list(aliases)), "header"), 0)
         for feature, aliases in FEATURE_ALIASES.items()

@@ -2,7 +2,7 @@
 
 from pennytrail.plans import inputs_sql as sql
 
-_RECORDS = r"""(
+_ALL_RECORDS = r"""(
 WITH files AS (
     SELECT file_id, account_id, list_filter(
         list_transform(
@@ -11,15 +11,23 @@ WITH files AS (
         lambda line: line <> '') AS lines
     FROM ledger_files),
 records AS MATERIALIZED (
-    SELECT file_id, account_id, record_no,
+    SELECT file_id, account_id, record_no, line,
         (length(line) - length(replace(line, '"', ''))) % 2 = 1 AS unclosed,
         list_transform(regexp_extract_all(',' || line, ',((?:"[^"]*"|[^,"])*)', 1),
             lambda f: CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
     FROM (SELECT file_id, account_id, unnest(range(len(lines))) AS record_no, unnest(lines) AS line
           FROM files))
-SELECT r.*, h.fields AS header
+SELECT r.*, h.fields AS header,
+    CASE WHEN r.unclosed THEN 'unclosed_quote'
+         WHEN len(r.fields) > len(h.fields) THEN 'too_many_fields' END AS problem
 FROM records r JOIN records h ON h.file_id = r.file_id AND h.record_no = 0
-WHERE r.record_no > 0 AND NOT r.unclosed AND len(r.fields) <= len(h.fields))"""
+WHERE r.record_no > 0)"""
+
+_RECORDS = f"(FROM {_ALL_RECORDS} WHERE problem IS NULL)"
+
+MALFORMED_RECORDS = f"""
+SELECT file_id, record_no, account_id, problem, line AS record
+FROM {_ALL_RECORDS} WHERE problem IS NOT NULL"""
 
 
 def _place(*names: str) -> str:
@@ -43,10 +51,12 @@ IMPORT_LEDGER_FILES = f"""
 SELECT file_id, record_no, account_id, {sql.LEDGER_COLUMNS}
 FROM {sql.recounted(sql.conformed(f"({SCAN_CSV})"), "file_id")}"""
 
+_SCANNED = f"(SELECT * RENAME (hour_decimal AS given_hour) FROM ({SCAN_CSV}))"
+
 PREPARE_CSV_JOB = f"""
 SELECT file_id, record_no, expense_name, amount, txn_date, txn_time,
     coalesce({sql.number("given_hour")}, hour_decimal) AS hour_decimal, frequency
-FROM {sql.prepared(f"(SELECT * RENAME (hour_decimal AS given_hour) FROM ({SCAN_CSV}))", "file_id")}"""
+FROM {sql.prepared(_SCANNED, "file_id")}"""
 
 _AMOUNT = ("monto", "Monto")
 _HOUR = ("horaDecimal", "hora_decimal", "hora", "Hora")

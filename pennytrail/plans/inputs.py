@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pennytrail.operators import analysis, cleaning, features, patterns
 from pennytrail.operators.ledgers import Ledgers
+from pennytrail.schema import ACCOUNT
 from pennytrail.sources.model_json import parse_models
-from pennytrail.sources.scratch import materialize
 from pennytrail.sources.tables import read_table
 
 
@@ -41,10 +41,5 @@ def classified_ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's saved model in typed columns."""
-    return parse_models(read_table(spark, data_dir, "saved_models"))
-
-
-def pooled(ledgers: Ledgers, *columns: str) -> Ledgers:
-    """Some columns of all accounts' rows as a single ledger, stored for the passes to come."""
-    return Ledgers.of(materialize(ledgers.rows.select(*columns), "pooled"), keys=())
+    """Each account's saved model in typed columns, partitioned like the regular ledgers."""
+    return parse_models(read_table(spark, data_dir, "saved_models").repartition(*ACCOUNT))

@@ -68,7 +68,7 @@ def monthly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each submitted expense, and put accepted ones into canonical form."""
     submissions = read_table(spark, data_dir, "expense_submissions")
-    return recording.validate(submissions.dropDuplicates(["submission_id"])).select(
+    return recording.validate_distinct(submissions).select(
         "submission_id", *ACCOUNT, "reject_reason", *recording.SUBMITTED_FIELDS
     )
 

@@ -82,7 +82,8 @@ FROM {sql.HISTORY_FEATURES}"""
 _ZSCORES = ",".join(
     f"""
     CASE WHEN max({name}) OVER own - min({name}) OVER own > 1e-12 * max(abs({name})) OVER own
-         THEN ({name} - avg({name}) OVER own) / stddev_pop({name}) OVER own ELSE 0 END AS z_{name}"""
+         THEN ({name} - avg({name}) OVER own) / stddev_pop({name}) OVER own
+         ELSE 0 END AS z_{name}"""
     for name in sql.FEATURES.split(", ")
 )
 

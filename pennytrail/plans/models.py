@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions import vectors
+from pennytrail.functions.relational import of_accounts, splittable_join, where_derived
 from pennytrail.operators import profiles, recording, scoring, training
-from pennytrail.operators.ledgers import Ledgers, splittable_join
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
 from pennytrail.plans.workspace import Stage, Workspace
-from pennytrail.schema import ACCOUNT, FEATURES, SPEND_COLUMNS
+from pennytrail.schema import ACCOUNT, DEFAULT_BUDGET, FEATURES, SPEND_COLUMNS
 from pennytrail.sources.model_json import parse_models
 from pennytrail.sources.scratch import materialize
 from pennytrail.sources.tables import read_table
@@ -27,10 +28,23 @@ __all__ = [
     "train_and_score",
     "train_model",
     "train_pooled_model",
+    "train_single_ledger_model",
 ]
 
 TRAINING_INPUTS = ("history_expenses", "accounts")
 
+_TRAINING_RESULT = (
+    "trained",
+    "n_rows",
+    "budget",
+    "best_k",
+    "scores",
+    "centroids",
+    "cluster_categories",
+    *SPEND_COLUMNS,
+    "micro_pct",
+)
+
 
 def trained_models(workspace: Workspace) -> DataFrame:
     """Train every account into `models` unless that is done already, and load the models back."""
@@ -44,7 +58,7 @@ def trained_models(workspace: Workspace) -> DataFrame:
 
 def retrained_models(workspace: Workspace, requested: DataFrame) -> DataFrame:
     """A fresh `model_json` for each of the distinct `requested` accounts."""
-    history = recording.of_accounts(workspace.table("history_expenses"), requested)
+    history = of_accounts(workspace.table("history_expenses"), requested)
     return training.train(Ledgers.of(history), workspace.table("accounts"), requested)
 
 
@@ -52,7 +66,8 @@ def publish_scores(stage: Stage, models: DataFrame) -> DataFrame:
     """Score all requests into `scores`, which has a partition for each value of `refused`."""
 
     def score() -> DataFrame:
-        scored = scoring.score_requests(stage.workspace.table("score_requests"), models)
+        requests = scoring.distinct_requests(stage.workspace.table("score_requests"))
+        scored = scoring.score_requests(requests, models)
         return scoring.with_evidence(scored).select(
             *scoring.RESULT_COLUMNS,
             "feature_vector",
@@ -65,7 +80,7 @@ def publish_scores(stage: Stage, models: DataFrame) -> DataFrame:
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every account's saved model into typed columns; a missing or corrupt one is untrained."""
+    """Read each account's saved model into typed columns; a missing or corrupt one is untrained."""
     accounts = read_table(spark, data_dir, "accounts").select(*ACCOUNT)
     saved = read_table(spark, data_dir, "saved_models").join(accounts, list(ACCOUNT), "full")
     return parse_models(saved).select(
@@ -92,18 +107,22 @@ def centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one model per account on its history, save it as JSON in `models`, and load it back."""
-    return trained_models(Workspace(spark, data_dir, output_dir)).select(
-        *ACCOUNT,
-        "trained",
-        "n_rows",
-        "budget",
-        "best_k",
-        "scores",
-        "centroids",
-        "cluster_categories",
-        *SPEND_COLUMNS,
-        "micro_pct",
-    )
+    models = trained_models(Workspace(spark, data_dir, output_dir))
+    return models.select(*ACCOUNT, *_TRAINING_RESULT)
+
+
+def train_single_ledger_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: float = DEFAULT_BUDGET,
+) -> DataFrame:
+    """`train_model` for an organization without accounts, saved in `single_ledger_model`."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    history = Ledgers.of(workspace.table("history_expenses"), keys=())
+    stage = workspace.stage("history_expenses", budget=budget)
+    saved = stage.publish("single_ledger_model", lambda: training.train(history, budget))
+    return parse_models(saved).select(*_TRAINING_RESULT)
 
 
 def retrain_requested_models(
@@ -118,16 +137,17 @@ def retrain_requested_models(
         store.replace(saved)
     if not store.holds(tag):
         store.add(retrained_models(workspace, requested), tag)
-    outcome = (
-        F.when(F.isnull("command_id"), "kept").when(F.col("_saved"), "replaced").otherwise("inserted")
-    )
+    retrained = F.when(F.col("_saved"), "replaced").otherwise("inserted")
+    outcome = F.when(F.isnull("command_id"), "kept").otherwise(retrained)
     models = (
         store.read()
         .join(requested.select(*ACCOUNT, "command_id"), list(ACCOUNT), "left")
         .join(saved.select(*ACCOUNT, F.lit(True).alias("_saved")), list(ACCOUNT), "left")
         .select(*ACCOUNT, outcome.alias("outcome"), "model_json")
     )
-    return parse_models(models).select(*ACCOUNT, "outcome", "trained", "n_rows", "budget", "model_json")
+    return parse_models(models).select(
+        *ACCOUNT, "outcome", "trained", "n_rows", "budget", "model_json"
+    )
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,16 +173,17 @@ def score_transactions(
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all centroids of the saved model by their distance from each new expense."""
     ranking = F.posexplode(vectors.ranked(F.col("distances"))).alias("_place", "_entry")
+    rank_no = (F.col("_place") + 1).alias("rank_no")
     return (
         _scored_with_saved_models(spark, data_dir)
         .select("request_id", ranking)
-        .select("request_id", "_entry.cluster", "_entry.distance", (F.col("_place") + 1).alias("rank_no"))
+        .select("request_id", "_entry.cluster", "_entry.distance", rank_no)
     )
 
 
 def explain_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say in words why each new expense got its cluster and category."""
-    scored = _scored_with_saved_models(spark, data_dir).where("assigned")
+    scored = where_derived(_scored_with_saved_models(spark, data_dir), F.col("assigned"))
     return scoring.with_evidence(scored).select(
         "request_id", *ACCOUNT, "expense_name", "cluster", "category", "explanation"
     )
@@ -174,35 +195,41 @@ def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     models = trained_models(workspace)
     scores = publish_scores(workspace.stage(*TRAINING_INPUTS, "score_requests"), models)
     centroids = F.when(F.col("status") == scoring.SCORED, F.col("centroids")).alias("centroids")
+    outcome = ("cluster", "distance", "category", "model_budget")
     return splittable_join(scores, models.select(*ACCOUNT, "centroids"), ACCOUNT, "left").select(
-        "request_id", *ACCOUNT, "status", centroids, "cluster", "distance", "category", "model_budget"
+        "request_id", *ACCOUNT, "status", centroids, *outcome
     )
 
 
 def train_pooled_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit all accounts' history together for each k, and save the best as JSON in `pooled_model`."""
+    """Fit all accounts' history together for each k; save the best as JSON in `pooled_model`."""
     workspace = Workspace(spark, data_dir, output_dir)
-    pooled = training.PooledTraining(inputs.history(spark, data_dir), workspace.table("accounts"))
+    pooled = _pooled_training(spark, data_dir)
     workspace.store("pooled_model").replace_with(pooled.model().write.format("text"))
     return pooled.clusters()
 
 
 def score_with_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every valid new expense, with a shared model where the account has no usable one."""
-    accounts = read_table(spark, data_dir, "accounts")
-    pooled = training.PooledTraining(inputs.history(spark, data_dir), accounts)
+    shared = materialize(_pooled_training(spark, data_dir).model(), "pooled-model")
     scored = scoring.score_with_fallback(
-        read_table(spark, data_dir, "score_requests"),
-        inputs.saved_models(spark, data_dir),
-        parse_models(materialize(pooled.model(), "pooled-model")),
+        _requests(spark, data_dir), inputs.saved_models(spark, data_dir), parse_models(shared)
     )
     return scored.select(
         "request_id", *ACCOUNT, "model_used", "cluster", "distance", "category", "centroid"
     )
 
 
+def _pooled_training(spark: SparkSession, data_dir: str) -> training.PooledTraining:
+    accounts = read_table(spark, data_dir, "accounts")
+    return training.PooledTraining.run(inputs.history(spark, data_dir), accounts)
+
+
+def _requests(spark: SparkSession, data_dir: str) -> Ledgers:
+    return scoring.distinct_requests(read_table(spark, data_dir, "score_requests"))
+
+
 def _scored_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "score_requests")
-    return scoring.score_requests(requests, inputs.saved_models(spark, data_dir))
+    return scoring.score_requests(_requests(spark, data_dir), inputs.saved_models(spark, data_dir))

@@ -51,5 +51,6 @@ FROM {SCORED_REQUESTS}"""
 
 CENTROID_DISTANCES = f"""
 SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, cluster)::INT AS rank_no
-FROM (SELECT request_id, unnest(range(len(distances)))::INT AS cluster, unnest(distances) AS distance
+FROM (SELECT request_id, unnest(range(len(distances)))::INT AS cluster,
+          unnest(distances) AS distance
       FROM {SCORED_REQUESTS} WHERE status = 'scored')"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pennytrail.functions.vectors import is_complete
 from pennytrail.operators import cleaning, features, profiles, scoring
 from pennytrail.operators.clustering import (
+    AUTO_K,
     KMeans,
     fit_with_chosen_k,
     refine_centroids,
@@ -19,6 +20,7 @@ from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
 from pennytrail.plans.workspace import Stage, Workspace
 from pennytrail.schema import ACCOUNT, BASIC_FEATURES, CATEGORIES, FEATURES, LINE
+from pennytrail.sources.scratch import materialize
 
 __all__ = [
     "approx_pooled_silhouette",
@@ -45,7 +47,7 @@ def basic_segmentation(
     rows = _stored_features(spark, data_dir)
     segmentation = KMeans(BASIC_FEATURES, k=2, standardize=False).fit(rows)
     clustered = segmentation.assign(rows)
-    stored = _stage(spark, data_dir, output_dir, "basic_segmentation").publish_all(
+    stored = _stage(Workspace(spark, data_dir, output_dir), "basic_segmentation").publish_all(
         centroids=segmentation.centroid_table,
         totals=lambda: profiles.two_way_summary(clustered),
         unfitted=segmentation.unfitted,
@@ -59,7 +61,7 @@ def basic_segmentation(
 
 
 def auto_segment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, kmeans: KMeans = KMeans()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kmeans: KMeans = AUTO_K
 ) -> DataFrame:
     """Segment each account's history on standardized features, choosing k by silhouette.
 
@@ -67,7 +69,7 @@ def auto_segment(
     """
     rows = _stored_features(spark, data_dir)
     segmentation = kmeans.fit(rows)
-    _stage(spark, data_dir, output_dir, "auto_segment", kmeans).publish_all(
+    _stage(Workspace(spark, data_dir, output_dir), "auto_segment", kmeans).publish_all(
         centroids=segmentation.centroid_table,
         scores=segmentation.scores,
         unfitted=segmentation.unfitted,
@@ -78,14 +80,15 @@ def auto_segment(
 
 
 def select_k(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, kmeans: KMeans = KMeans()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kmeans: KMeans = AUTO_K
 ) -> DataFrame:
     """Justify each account's number of clusters: one standardized fit and score per candidate.
 
     Stores `unfitted` under `select_k/`.
     """
     segmentation = kmeans.fit(inputs.history_features(spark, data_dir))
-    _stage(spark, data_dir, output_dir, "select_k", kmeans).publish("unfitted", segmentation.unfitted)
+    stage = _stage(Workspace(spark, data_dir, output_dir), "select_k", kmeans)
+    stage.publish("unfitted", segmentation.unfitted)
     return segmentation.standardized_candidates().select(
         *ACCOUNT, "k", "n_rows", "centroids", "inertia", "silhouette", "is_best"
     )
@@ -94,7 +97,7 @@ def select_k(
 def kmeans_auto_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each account on the basic features in their own units, with k from `select_k`."""
     rows = _stored_features(spark, data_dir)
-    segmentation = fit_with_chosen_k(rows, KMeans(), KMeans(BASIC_FEATURES, standardize=False))
+    segmentation = fit_with_chosen_k(rows, AUTO_K, KMeans(BASIC_FEATURES, standardize=False))
     return segmentation.assign(rows).rows.select(
         *LINE, F.isnotnull("k").alias("fitted"), "k", "cluster"
     )
@@ -133,9 +136,9 @@ def kmeans_pooled(
     Stores `centroids` under `kmeans_pooled/`.
     """
     kmeans = KMeans(k=k)
-    rows = inputs.pooled(inputs.history_features(spark, data_dir), *LINE, *FEATURES)
+    rows = inputs.history_features(spark, data_dir).pooled(*LINE, *FEATURES)
     segmentation = kmeans.fit(rows)
-    stage = _stage(spark, data_dir, output_dir, "kmeans_pooled", kmeans)
+    stage = _stage(Workspace(spark, data_dir, output_dir), "kmeans_pooled", kmeans)
     stage.publish("centroids", segmentation.centroid_table)
     complete = is_complete(FEATURES).alias("complete")
     return segmentation.assign(rows).rows.select(*LINE, complete, "cluster")
@@ -143,7 +146,7 @@ def kmeans_pooled(
 
 def refine_saved_centroids(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Refresh each saved model on its account's history, keeping the meaning of its clusters."""
-    models = inputs.saved_models(spark, data_dir)
+    models = materialize(scoring.model_parts(inputs.saved_models(spark, data_dir)), "models")
     assigned = scoring.assign_to_models(inputs.history_features(spark, data_dir), models)
     return refine_centroids(assigned, models, iterations)
 
@@ -153,8 +156,9 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = scoring.assign_to_models(
         inputs.history_features(spark, data_dir), inputs.saved_models(spark, data_dir)
     )
+    rows = assigned.select("cluster", *FEATURES).stored(oversized_only=True)
     return (
-        silhouette_by_label(assigned, F.col("cluster"))
+        silhouette_by_label(rows, F.col("cluster"))
         .groupBy(*ACCOUNT)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -166,7 +170,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pooled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how well the categories separate over all accounts, each and as `all`."""
-    rows = inputs.pooled(inputs.classified_history(spark, data_dir), "category", *FEATURES)
+    rows = inputs.classified_history(spark, data_dir).pooled("category", *FEATURES)
     categories = F.lit(list(CATEGORIES))
     groups = F.explode(F.array(F.element_at(categories, F.col("label")), F.lit("all")))
     return (
@@ -185,7 +189,5 @@ def _stored_features(spark: SparkSession, data_dir: str) -> Ledgers:
     return inputs.history_features(spark, data_dir).select("line_id", "budget", *FEATURES).stored()
 
 
-def _stage(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, kmeans: KMeans | None = None
-) -> Stage:
-    return Workspace(spark, data_dir, output_dir).stage(*HISTORY_INPUTS, kmeans=kmeans).under(job)
+def _stage(workspace: Workspace, job: str, kmeans: KMeans | None = None) -> Stage:
+    return workspace.stage(*HISTORY_INPUTS, kmeans=kmeans).under(job)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import valid_date
 from pennytrail.functions.money import usable_budget
+from pennytrail.functions.relational import of_accounts
 from pennytrail.operators import analysis, cleaning, recording, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
@@ -35,9 +36,9 @@ __all__ = [
 
 RECORDING_INPUTS = ("current_expenses", "expense_submissions")
 
-_LEDGER_TYPES = (
-    "expense_id BIGINT, expense_name STRING, amount DOUBLE, txn_date STRING, txn_time STRING, "
-    "frequency BIGINT"
+_HISTORY_CSV = (
+    "line_id BIGINT, account_id BIGINT, expense_id BIGINT, expense_name STRING, amount DOUBLE, "
+    "txn_date STRING, txn_time STRING, frequency BIGINT"
 )
 
 
@@ -49,41 +50,39 @@ def stored_ledger(workspace: Workspace) -> DataFrame:
     return recording.as_stored(workspace.table("current_expenses")).select(*STORED_COLUMNS)
 
 
-def record(workspace: Workspace, validated: DataFrame, tag: str) -> None:
-    """Merge validated submissions into `ledger` and `rejected_submissions`, each at most once.
+def record(workspace: Workspace, submissions: DataFrame, tag: str) -> DataFrame:
+    """Merge raw submissions into `ledger` and `rejected_submissions`, each at most once.
 
     Once the ledger is stored, only the accounts with new expenses are recounted, and only their
-    new and changed rows are written.
+    new and changed rows are written. Returns the accepted submissions, whether new or not.
     """
     ledger, rejects = workspace.store("ledger", ROW_KEY), workspace.store("rejected_submissions")
-
-    def keep_rejected() -> None:
-        rejected = recording.rejected(validated)
-        if rejects.exists():
-            rejected = rejected.join(rejects.read(), "submission_id", "anti")
-        rejects.add(rejected, tag)
+    validated = recording.validate_distinct(submissions)
+    if ledger.holds(tag) and rejects.holds(tag):
+        return recording.accepted(validated)
+    validated = materialize(validated, "submissions")
+    accepted, rejected = recording.accepted(validated), recording.rejected(validated)
+    if rejects.exists():
+        rejected = rejected.join(rejects.read(), "submission_id", "anti")
 
     def append_accepted() -> None:
-        new, stored = recording.accepted(validated), stored_ledger(workspace)
+        stored = stored_ledger(workspace)
         if not ledger.exists():
-            ledger.replace(recording.append(stored, new).drop("changed"), tag)
+            ledger.replace(recording.append(stored, accepted).drop("changed"), tag)
         elif not ledger.holds(tag):
-            stored = materialize(recording.of_accounts(stored, new), "touched-ledgers")
-            merged = recording.append(stored, new.join(stored, list(ROW_KEY), "anti"))
+            stored = materialize(of_accounts(stored, accepted), "touched-ledgers")
+            merged = recording.append(stored, accepted.join(stored, list(ROW_KEY), "anti"))
             ledger.add(merged.where("changed").drop("changed"), tag)
 
-    workspace.together(keep_rejected, append_accepted)
-
-
-def validated_submissions(workspace: Workspace) -> DataFrame:
-    """Each distinct submission with its verdict."""
-    return recording.validate(workspace.table("expense_submissions").dropDuplicates(["submission_id"]))
+    workspace.together(lambda: rejects.add(rejected, tag), append_accepted)
+    return accepted
 
 
 def record_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate new expenses, number them, append them to `ledger` and refresh its frequencies."""
     workspace = Workspace(spark, data_dir, output_dir)
-    record(workspace, validated_submissions(workspace), workspace.stage(*RECORDING_INPUTS).tag)
+    tag = workspace.stage(*RECORDING_INPUTS).tag
+    record(workspace, workspace.table("expense_submissions"), tag)
     return stored_ledger(workspace).select("origin", "origin_id", *ACCOUNT, *LEDGER_COLUMNS)
 
 
@@ -91,7 +90,8 @@ def replace_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Apply each account's last `reset` or `load_starter` command to `ledger`."""
     workspace = Workspace(spark, data_dir, output_dir)
     wipes = recording.last_wipes(workspace.table("account_commands"))
-    rows = recording.apply_wipes(stored_ledger(workspace), wipes, workspace.table("starter_expenses"))
+    starter = workspace.table("starter_expenses")
+    rows = recording.apply_wipes(stored_ledger(workspace), wipes, starter)
     recounted = cleaning.recount(Ledgers.of(rows)).rows
     return workspace.store("ledger", ROW_KEY).replace(recounted.select(*STORED_COLUMNS))
 
@@ -107,7 +107,8 @@ def replay_ledger_log(
     wipes = recording.last_wipes(workspace.table("account_commands"))
     snapshot = recording.as_stored(workspace.table("current_expenses"))
     start = recording.apply_wipes(snapshot, wipes, workspace.table("starter_expenses"))
-    new = recording.sent_since(recording.accepted(validated_submissions(workspace)), wipes)
+    validated = recording.validate_distinct(workspace.table("expense_submissions"))
+    new = materialize(recording.sent_since(recording.accepted(validated), wipes), "submissions")
     rebuilt = recording.append(start, new, order=("submitted_at", "origin_id"))
     return workspace.store("ledger", ROW_KEY).replace(rebuilt.drop("changed"))
 
@@ -130,10 +131,9 @@ def reclassify_after_append(
     def changed_rows() -> DataFrame:
         if not report.exists():
             report.replace(classify(history, stored_ledger(workspace)))
-        validated = materialize(validated_submissions(workspace), "submissions")
-        record(workspace, validated, stage.tag)
-        new = recording.accepted(validated)
-        after = classify(*(recording.of_accounts(r, new) for r in (history, stored_ledger(workspace))))
+        accepted = record(workspace, workspace.table("expense_submissions"), stage.tag)
+        ledger = stored_ledger(workspace)
+        after = classify(of_accounts(history, accepted), of_accounts(ledger, accepted))
         before = report.read().select(*ROW_KEY, F.struct("frequency", "category").alias("before"))
         return after.join(before, list(ROW_KEY), "left").where(
             ~F.col("before").eqNullSafe(F.struct("frequency", "category"))
@@ -160,8 +160,7 @@ def save_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
     workspace = Workspace(spark, data_dir, output_dir)
 
     def read(folder: str) -> DataFrame:
-        schema = f"line_id BIGINT, account_id BIGINT, {_LEDGER_TYPES}"
-        return ledger_csv.read_written_csv(spark, folder, schema).fillna("")
+        return ledger_csv.read_written_csv(spark, folder, _HISTORY_CSV).fillna("")
 
     earlier = Workspace(spark, data_dir, data_dir).store("history").folders()
     history = read(earlier[-1]) if earlier else workspace.table("history_expenses")
@@ -185,8 +184,10 @@ def export_ledger_csv(
     )
     folder = workspace.store("ledger_export").replace_with(ledger_csv.csv_writer(export))
     # One task reads each file from start to end, so the increasing id is the order in the file.
-    records = ledger_csv.read_written_csv(spark, folder, f"account_id BIGINT, {_LEDGER_TYPES}").select(
-        "*", "_metadata.file_name", F.monotonically_increasing_id().alias("position")
+    records = (
+        ledger_csv.read_written_csv(spark, folder, export.schema)
+        .select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("position"))
+        .withColumnsRenamed(ledger_csv.HEADER_NAMES)
     )
     numbered = Ledgers.of(records).numbered("record_no", ["file_name", "position"])
     return numbered.rows.select(*ACCOUNT, "record_no", *LEDGER_COLUMNS).fillna("")

@@ -11,8 +11,8 @@ FROM {sql.conformed("current_expenses")})"""
 
 
 def _last_command(kinds: str) -> str:
-    return f"""(FROM account_commands WHERE command IN ({kinds})
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY issued_at DESC, command_id DESC) = 1)"""
+    return f"""(FROM account_commands WHERE command IN ({kinds}) QUALIFY row_number()
+    OVER (PARTITION BY account_id ORDER BY issued_at DESC, command_id DESC) = 1)"""
 
 
 def _appended(ledgers: str, submissions: str, order: str) -> str:
@@ -35,7 +35,8 @@ FROM {_OPEN_LEDGERS} WHERE account_id NOT IN (SELECT account_id FROM {_WIPES})
 UNION ALL
 SELECT account_id, 'starter', line_id, {sql.LEDGER_COLUMNS}
 FROM {_WIPES}
-JOIN (SELECT *, 'load_starter' AS command FROM {sql.conformed("starter_expenses")}) USING (command))"""
+JOIN (SELECT *, 'load_starter' AS command FROM {sql.conformed("starter_expenses")})
+    USING (command))"""
 
 RECORD_EXPENSES = f"""
 SELECT origin, origin_id, account_id, {sql.LEDGER_COLUMNS}

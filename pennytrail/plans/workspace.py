@@ -38,8 +38,8 @@ class Workspace:
 
     def stage(self, *inputs: str, **settings: object) -> Stage:
         """The stage whose results depend on exactly these input tables and settings."""
-        paths = (tables.table_path(self.data_dir, name) for name in sorted(inputs))
-        state = [(path, files.signature(self.spark, path)) for path in paths]
+        paths = (tables.locate(self.spark, self.data_dir, name) for name in sorted(inputs))
+        state = [(path, files.signature(self.spark, path)) for path in paths if path]
         return Stage(self, "").then(state=state, **settings)
 
     def together(self, *actions: Callable[[], object]) -> list:
@@ -69,12 +69,13 @@ class Stage:
     def under(self, folder: str) -> Stage:
         """The same stage, publishing to a subfolder of the output folder."""
         outer = self.workspace
-        return Stage(Workspace(outer.spark, outer.data_dir, f"{outer.output_dir}/{folder}"), self.tag)
+        inner = Workspace(outer.spark, outer.data_dir, f"{outer.output_dir}/{folder}")
+        return Stage(inner, self.tag)
 
     def publish(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace an output by `build()` unless that is done already, and return it as read back."""
+        """Replace an output by `build()` unless that is done, and return it as read back."""
         store = self.workspace.store(name)
         if store.newest_tag() == self.tag:
             return store.read()

@@ -1,11 +1,12 @@
-"""Column names, labels and defaults that the whole library shares."""
+"""Column names, labels and defaults that the whole library shares, and checks on schemas."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ACCOUNT = ("account_id",)
 LINE = ("line_id", "account_id")
@@ -46,3 +47,9 @@ def ensure_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     present = set(rows.columns)
     absent = {name: F.lit(None).cast("string") for name in names if name not in present}
     return rows.withColumns(absent) if absent else rows
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows."""
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(0).select(row.alias("row")).select("row.*")

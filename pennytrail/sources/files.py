@@ -1,8 +1,13 @@
-"""Path lookups through Hadoop, so that any file system Spark can read works here too."""
+"""Files and folders, reached through Hadoop so that any file system Spark can read will do."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pennytrail.schema import empty_table, ensure_columns
+
+_TEXT_FILES = "path STRING, account_id BIGINT, modified_at TIMESTAMP_NTZ, text STRING"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,13 +38,27 @@ def children(spark: SparkSession, path: str) -> list[str]:
 def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
     """Size, file count and modification time: enough to notice that an input has changed."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return ()
     content = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
     return content.getLength(), content.getFileCount(), modified
 
 
+def read_text_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """One row per matching UTF-8 file: its `path`, `account_id`, `modified_at` and `text`.
+
+    The account is null unless the files lie in subfolders named `account_id=<id>`.
+    """
+    if not exists(spark, path):
+        return empty_table(spark, _TEXT_FILES)
+    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(path))
+    return ensure_columns(found, ["account_id"]).select(
+        "path",
+        F.col("account_id").cast("bigint"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+    )
+
+
 class OwnFolder:
     """A new folder that this process creates, and removes when it ends at the latest."""
 

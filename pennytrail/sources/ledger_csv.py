@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennytrail.sources import files, tables
+from pennytrail.functions.relational import where_derived
+from pennytrail.schema import empty_table
+from pennytrail.sources import files
 
 # Header names in ledger files, and the columns they fill.
 HEADER_NAMES = {
@@ -39,22 +41,6 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per uploaded file: the folder's `ledger_files` table, or else its CSV files.
-
-    A CSV file's id is a hash of its path. Its account is null unless the files lie in subfolders
-    named `account_id=<id>`. A missing folder holds no files.
-    """
-    if files.exists(spark, tables.table_path(folder, "ledger_files")):
-        return tables.read_table(spark, folder, "ledger_files")
-    return tables.read_text_files(spark, folder, "*.csv").select(
-        F.xxhash64("path").alias("file_id"),
-        "account_id",
-        F.col("modified_at").alias("uploaded_at"),
-        F.col("text").alias("csv_text"),
-    )
-
-
 def split_header(uploads: DataFrame) -> DataFrame:
     """Spread the files over the cluster, and add each one's `header` names."""
     first_record = F.regexp_extract("csv_text", rf"\A(?:\r?\n)*+{_RECORD}", 1)
@@ -75,8 +61,7 @@ def explode_records(headed: DataFrame) -> DataFrame:
         .drop("csv_text")
         .where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("bigint"))
-        # A filter cannot move below a generator, so each record is split once whatever follows.
-        .withColumn("fields", F.explode(F.array(_split_fields(F.col("record")))))
+        .withColumn("fields", _split_fields(F.col("record")))
         .withColumn("problem", F.when(unclosed, "unclosed_quote").when(overlong, "too_many_fields"))
     )
 
@@ -88,12 +73,12 @@ def split_records(uploads: DataFrame) -> DataFrame:
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The records that can be read."""
-    return records.where(F.isnull("problem"))
+    return where_derived(records, F.isnull("problem"))
 
 
 def malformed(records: DataFrame) -> DataFrame:
     """The records that cannot be read, with their place, problem and text."""
-    return records.where(F.isnotnull("problem")).select(*RECORD_KEY, "problem", "record")
+    return where_derived(records, F.isnotnull("problem")).select(*RECORD_KEY, "problem", "record")
 
 
 def field(header_name: Column | str) -> Column:
@@ -113,6 +98,34 @@ def ledger_rows(records: DataFrame, header_names: Mapping[str, str] = HEADER_NAM
     return well_formed(records).select(*RECORD_KEY, *ledger_fields(header_names))
 
 
+def read_ledger_csv(
+    spark: SparkSession,
+    path: str,
+    header_names: Mapping[str, str] = HEADER_NAMES,
+    multi_line: bool = True,
+    strict: bool = False,
+) -> DataFrame:
+    """Read one ledger of any size from files that share a header, as raw text by header name.
+
+    Records with values beyond the header are skipped, or with `strict` fail the job. Turn off
+    `multi_line` if no field holds a line break, so that Spark can split large files. A missing or
+    empty file gives no rows.
+    """
+    reader = spark.read.options(escape='"', multiLine=multi_line)
+    header = reader.csv(str(path)).first() if files.exists(spark, path) else None
+    if header is None:
+        return empty_table(spark, ", ".join(f"{c} STRING" for c in header_names.values()))
+    # Spark ignores case in column names, so fields are read by position, with one to spare.
+    header, spare = list(header), F.col(f"_{len(header)}")
+    positions = ", ".join(f"_{index} STRING" for index in range(len(header) + 1))
+    rows = reader.schema(positions).csv(str(path), header=True).replace(list(NULL_TEXTS), None)
+    overlong = F.raise_error("A record has more fields than the header") if strict else F.lit(False)
+    found = {name: rows[header.index(name)] for name in header_names if name in header}
+    return rows.where(F.when(spare.isNull(), True).otherwise(overlong)).select(
+        *(F.lit(found.get(name)).cast("string").alias(as_) for name, as_ in header_names.items())
+    )
+
+
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of RFC 4180 header CSV that keeps padding, quotes and line breaks."""
     return rows.write.format("csv").options(

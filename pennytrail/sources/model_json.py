@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.schema import FEATURES, UNDEFINED
-from pennytrail.sources import tables
+from pennytrail.sources import files
 
 # The figures under a model's `summary` key, and the columns that hold them.
 SUMMARY_KEYS = {
@@ -124,15 +124,12 @@ def model_json() -> Column:
     return F.to_json(model, {"ignoreNullFields": "false"}).alias("model_json")
 
 
-def read_model_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's `*.json` files as a `saved_models` table, with Spanish terms put into English.
-
-    A file's account is null unless the files lie in subfolders named `account_id=<id>`.
-    """
+def read_model_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `*.json` files at a path as a `saved_models` table, with Spanish terms translated."""
     text = F.col("text")
     for spanish, english in SPANISH_TERMS.items():
         text = F.replace(text, F.lit(f'"{spanish}"'), F.lit(f'"{english}"'))
-    return tables.read_text_files(spark, folder, "*.json").select(
+    return files.read_text_files(spark, path, "*.json").select(
         "account_id", text.alias("model_json")
     )
 

@@ -40,13 +40,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` now, unless they came from here, and return them with their lineage cut."""
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now, unless they came from here, and return them with their lineage cut.
+
+    The result belongs to the session `spark`, by default that of the rows.
+    """
     if rows in _materialized:
         return rows
-    path = scratch_path(rows.sparkSession, label)
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(stored)
     return stored
 

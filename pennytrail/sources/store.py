@@ -85,7 +85,10 @@ class Store:
         self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        self.replace_with(rows.write.format("parquet").partitionBy(*partition_by), tag)
+        folder = self.replace_with(rows.write.format("parquet").partitionBy(*partition_by), tag)
+        if partition_by and not any("=" in name for name in files.children(self.spark, folder)):
+            # Without rows there is no partition, and so no file that would keep the schema.
+            return self.replace(rows.limit(0), tag)
         self._schema = rows.schema
         return self.read()
 

@@ -1,6 +1,8 @@
 """The input tables: their declared schemas, and readers for batches and streams.
 
-A table called NAME lies at `<data_dir>/NAME.parquet`, as one file or as a folder of files.
+A table called NAME lies at `<data_dir>/NAME.parquet`, as one file or as a folder of files. One
+person's data needs no conversion: a ledger may also be the file `NAME.csv` and the model the file
+`saved_models.json`. These belong to account 0.
 """
 
 from __future__ import annotations
@@ -12,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennytrail.schema import ensure_columns, require_columns
-from pennytrail.sources import files
+from pennytrail.schema import LEDGER_COLUMNS, empty_table, require_columns
+from pennytrail.sources import files, ledger_csv, model_json
 
 logger = logging.getLogger(__name__)
 
 BATCH_BYTES_SETTING = "spark.pennytrail.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 1 << 30
 
+SINGLE_ACCOUNT = 0
+
 _EXPENSE = "expense_name STRING, amount STRING, txn_date STRING, txn_time STRING"
 _LEDGER = f"expense_id STRING, {_EXPENSE}, frequency STRING"
 
@@ -44,51 +48,69 @@ SCHEMAS = {
     "ledger_files": "file_id BIGINT, account_id BIGINT, uploaded_at TIMESTAMP_NTZ, csv_text STRING",
 }
 
+_TEXT_FORMATS = {
+    "history_expenses": "csv",
+    "current_expenses": "csv",
+    "starter_expenses": "csv",
+    "saved_models": "json",
+}
+
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
+    """Where a table lies in a given format."""
+    return f"{data_dir}/{name}.{extension}"
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows."""
-    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return spark.range(0).select(row.alias("row")).select("row.*")
+def locate(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a table in the first of its formats that exists."""
+    formats = filter(None, ("parquet", _TEXT_FORMATS.get(name)))
+    paths = (table_path(data_dir, name, extension) for extension in formats)
+    return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. A missing table is empty, a missing column null."""
-    path = table_path(data_dir, name)
-    if not files.exists(spark, path):
-        logger.warning("%s does not exist; reading it as an empty table", path)
+    path = locate(spark, data_dir, name)
+    if path is None:
+        logger.warning("%s has no table %s; reading it as empty", data_dir, name)
         return empty_table(spark, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per matching UTF-8 file: its `path`, `account_id`, `modified_at` and `text`.
-
-    The account comes from subfolders named `account_id=<id>`. A missing folder holds no files.
+    if path.endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if path.endswith(".json"):
+        rows = model_json.read_model_files(spark, path).fillna(SINGLE_ACCOUNT)
+    else:
+        rows = ledger_csv.read_ledger_csv(spark, path).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.lit(SINGLE_ACCOUNT).cast("bigint").alias("account_id"),
+            *LEDGER_COLUMNS,
+        )
+    return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per uploaded file: the folder's `ledger_files` table, or else its CSV files.
+
+    A CSV file's id is a hash of its path. A missing folder holds no files.
     """
-    if not files.exists(spark, folder):
-        return empty_table(spark, "path STRING, account_id BIGINT, modified_at TIMESTAMP_NTZ, text STRING")
-    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    return ensure_columns(found, ["account_id"]).select(
-        "path",
-        F.col("account_id").cast("bigint"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+    if locate(spark, data_dir, "ledger_files"):
+        return read_table(spark, data_dir, "ledger_files")
+    return files.read_text_files(spark, data_dir, "*.csv").select(
+        F.xxhash64("path").alias("file_id"),
+        "account_id",
+        F.col("modified_at").alias("uploaded_at"),
+        F.col("text").alias("csv_text"),
     )
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Raise ValueError unless each named table exists and has all its declared columns."""
+    """Raise ValueError unless each table exists and, if it is Parquet, has its declared columns."""
     for name in names:
-        path = table_path(data_dir, name)
-        if not files.exists(spark, path):
-            raise ValueError(f"Input table {name} does not exist at {path}")
-        declared = StructType.fromDDL(SCHEMAS[name]).names
-        require_columns(spark.read.parquet(path), declared, f"Input table {name}")
+        path = locate(spark, data_dir, name)
+        if path is None:
+            raise ValueError(f"Input table {name} does not exist in {data_dir}")
+        if path.endswith(".parquet"):
+            declared = StructType.fromDDL(SCHEMAS[name]).names
+            require_columns(spark.read.parquet(path), declared, f"Input table {name}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

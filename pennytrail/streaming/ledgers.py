@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennytrail.functions.relational import of_accounts
 from pennytrail.operators import analysis, cleaning, recording, summaries
 from pennytrail.plans import ingest, upkeep
 from pennytrail.plans.ledgers import ledger_summary
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import ACCOUNT, LEDGER_COLUMNS
 from pennytrail.sources import ledger_csv
+from pennytrail.sources.store import Store
 from pennytrail.streaming.runner import run_stream
 
 __all__ = [
@@ -31,10 +35,7 @@ def stream_record_expenses(
     recorded submissions.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        upkeep.record(workspace, _validated(batch), tag)
-
+    handle = partial(upkeep.record, workspace)
     run_stream(workspace, "record", workspace.stream("expense_submissions"), handle, interval)
     return (
         upkeep.stored_ledger(workspace)
@@ -50,20 +51,19 @@ def stream_spend_summary(
     workspace = Workspace(spark, data_dir, output_dir)
     store = workspace.store("spend_summaries", ACCOUNT)
 
-    def totals(touched: DataFrame | None = None) -> DataFrame:
+    def totals(touched: DataFrame | None) -> DataFrame:
         rows = cleaning.stack(workspace.table("history_expenses"), upkeep.stored_ledger(workspace))
         if touched is not None:
-            rows = recording.of_accounts(rows, touched)
+            rows = of_accounts(rows, touched)
         return analysis.open_totals(analysis.classify_jointly(rows, workspace.table("accounts")))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        validated = _validated(batch)
-        upkeep.record(workspace, validated, tag)
+        accepted = upkeep.record(workspace, batch, tag)
         # The first batch also summarizes the accounts that have sent nothing.
-        store.add(totals(recording.accepted(validated) if store.exists() else None), tag)
+        store.add(totals(accepted if store.exists() else None), tag)
 
     run_stream(workspace, "spend", workspace.stream("expense_submissions"), handle, interval)
-    return store.read() if store.exists() else store.replace(totals())
+    return store.read()
 
 
 def stream_monthly_frequency(
@@ -82,7 +82,7 @@ def stream_monthly_frequency(
         total = (F.coalesce("_at_start", F.lit(0)) + F.col("n_new")).alias("frequency")
         store.add(counts.join(before, list(key), "left").select(*key, total, "n_new"), tag)
 
-    new = recording.accepted(_validated(workspace.stream("expense_submissions")))
+    new = recording.accepted(recording.validate_distinct(workspace.stream("expense_submissions")))
     counts = cleaning.monthly_counts(new).withColumnRenamed("frequency", "n_new")
     run_stream(workspace, "frequency", counts, handle, interval)
     return store.read()
@@ -103,9 +103,9 @@ def stream_ledger_summary(
 
     def handle(batch: DataFrame, tag: str) -> None:
         log.add(batch, tag)
-        events = recording.of_accounts(log.read(), batch)
+        events = of_accounts(log.read(), batch)
         wipes = recording.last_wipes(events)
-        stored = recording.as_stored(recording.of_accounts(workspace.table("current_expenses"), batch))
+        stored = recording.as_stored(of_accounts(workspace.table("current_expenses"), batch))
         parts = (
             recording.apply_wipes(stored, wipes, workspace.table("starter_expenses")),
             recording.sent_since(events.select(*ACCOUNT, "submitted_at", "amount"), wipes),
@@ -114,7 +114,7 @@ def stream_ledger_summary(
         kept, submitted, touched = (part.select(*ACCOUNT, "amount") for part in parts)
         store.add(summaries.ledger_totals(kept.union(submitted).union(touched)), tag)
 
-    submissions = _validated(workspace.stream("expense_submissions"))
+    submissions = recording.validate_distinct(workspace.stream("expense_submissions"))
     # A repeated command changes nothing, so only submissions need deduplicating.
     messages = submissions.select(*ACCOUNT, "submitted_at", "amount").unionByName(
         workspace.stream("account_commands").drop("received_at"), allowMissingColumns=True
@@ -132,29 +132,30 @@ def stream_import_ledger_files(
     came from. That lets an empty file clear the account, and a late older file be ignored.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    store, set_aside = workspace.store("uploaded_ledgers", ACCOUNT), workspace.store("malformed_uploads")
-
-    def replacements(uploads: DataFrame) -> DataFrame:
-        newest = uploads.groupBy(*ACCOUNT).agg(F.max(F.struct("uploaded_at", "file_id")).alias("upload"))
-        if store.exists():
-            held = store.read().where(F.isnull("record_no")).select(*ACCOUNT, F.col("upload").alias("_held"))
-            newest = newest.join(held, list(ACCOUNT), "left").where(
-                F.isnull("_held") | (F.col("upload") > F.col("_held"))
-            )
-        markers = newest.select(*ACCOUNT, "upload", "upload.file_id")
-        records = ledger_csv.split_records(uploads.join(markers, "file_id", "semi"))
-        return ingest.typed_ledgers(records).unionByName(markers, allowMissingColumns=True)
+    store = workspace.store("uploaded_ledgers", ACCOUNT)
+    set_aside = workspace.store("malformed_uploads")
 
     def handle(uploads: DataFrame, tag: str) -> None:
+        markers = _newer_uploads(uploads, store)
+        records = ledger_csv.split_records(uploads.join(markers, "file_id", "semi"))
+        rows = ingest.typed_ledgers(records).unionByName(markers, allowMissingColumns=True)
         workspace.together(
             lambda: set_aside.add(ledger_csv.malformed(ledger_csv.split_records(uploads)), tag),
-            lambda: store.add(replacements(uploads), tag),
+            lambda: store.add(rows, tag),
         )
 
     run_stream(workspace, "import", workspace.stream("ledger_files"), handle, interval)
-    rows = store.read() if store.exists() else replacements(workspace.table("ledger_files").limit(0))
-    return rows.where(F.isnotnull("record_no")).select(*ACCOUNT, "record_no", "file_id", *LEDGER_COLUMNS)
-
-
-def _validated(submissions: DataFrame) -> DataFrame:
-    return recording.validate(submissions.dropDuplicates(["submission_id"]))
+    records = store.read().where(F.isnotnull("record_no"))
+    return records.select(*ACCOUNT, "record_no", "file_id", *LEDGER_COLUMNS)
+
+
+def _newer_uploads(uploads: DataFrame, store: Store) -> DataFrame:
+    """Each account's newest `upload` of a batch, unless the store holds a newer one."""
+    upload = F.max(F.struct("uploaded_at", "file_id")).alias("upload")
+    newest = uploads.groupBy(*ACCOUNT).agg(upload)
+    if store.exists():
+        markers = store.read().where(F.isnull("record_no"))
+        held = markers.select(*ACCOUNT, F.col("upload").alias("_held"))
+        is_newer = F.isnull("_held") | (F.col("upload") > F.col("_held"))
+        newest = newest.join(held, list(ACCOUNT), "left").where(is_newer)
+    return newest.select(*ACCOUNT, "upload", "upload.file_id")

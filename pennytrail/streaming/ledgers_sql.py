@@ -28,7 +28,8 @@ STREAM_LEDGER_SUMMARY = f"""
 SELECT account_id, count(origin) AS n_expenses, coalesce(sum(amount), 0) AS total_spend,
     coalesce(avg(amount), 0) AS mean_spend
 FROM (SELECT account_id FROM accounts UNION SELECT account_id FROM current_expenses
-      UNION SELECT account_id FROM expense_submissions UNION SELECT account_id FROM account_commands)
+      UNION SELECT account_id FROM expense_submissions
+      UNION SELECT account_id FROM account_commands)
 LEFT JOIN ({REPLAY_LEDGER_LOG}) USING (account_id)
 GROUP BY account_id"""
 
@@ -36,5 +37,5 @@ STREAM_IMPORT_LEDGER_FILES = f"""
 SELECT account_id, record_no, file_id, {sql.LEDGER_COLUMNS}
 FROM ({IMPORT_LEDGER_FILES})
 WHERE file_id IN (
-    SELECT file_id FROM ledger_files
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY uploaded_at DESC, file_id DESC) = 1)"""
+    SELECT file_id FROM ledger_files QUALIFY row_number()
+        OVER (PARTITION BY account_id ORDER BY uploaded_at DESC, file_id DESC) = 1)"""

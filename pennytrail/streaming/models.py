@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions.money import spend_totals
+from pennytrail.functions.relational import of_accounts, splittable_join, where_derived
 from pennytrail.operators import features, online, recording, scoring
-from pennytrail.operators.ledgers import Ledgers, splittable_join
+from pennytrail.operators.ledgers import Ledgers, Step
 from pennytrail.plans import inputs, upkeep
 from pennytrail.plans.models import retrained_models
 from pennytrail.plans.workspace import Workspace
-from pennytrail.schema import ACCOUNT
+from pennytrail.schema import ACCOUNT, SPEND_COLUMNS, empty_table
 from pennytrail.sources.model_json import parse_models
 from pennytrail.sources.scratch import materialize
 from pennytrail.sources.store import Store
@@ -24,16 +25,19 @@ __all__ = [
     "stream_score_transactions",
 ]
 
+_FRESH_MODELS = "account_id BIGINT, model_json STRING, trained_by BIGINT, since TIMESTAMP_NTZ"
+
 
 def stream_score_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Score each arriving request once with its account's saved model, into `live_scores`."""
     workspace = Workspace(spark, data_dir, output_dir)
-    store = workspace.store("live_scores")
-    results = _scored_stream(workspace).select(*scoring.RESULT_COLUMNS)
-    run_stream(workspace, "score", results, store.add, interval)
-    return _contents(store, like=results)
+
+    def results(scored: DataFrame) -> DataFrame:
+        return scored.select(*scoring.RESULT_COLUMNS)
+
+    return _score_into(workspace, "score", workspace.store("live_scores"), results, interval)
 
 
 def stream_daily_category_spend(
@@ -41,15 +45,25 @@ def stream_daily_category_spend(
 ) -> DataFrame:
     """Keep `daily_spend`, each account's scored requests totalled by category and day sent."""
     workspace = Workspace(spark, data_dir, output_dir)
-    store = workspace.store("daily_spend", (*ACCOUNT, "request_day"))
-    days = (
-        _scored_stream(workspace)
-        .where("assigned")
-        .groupBy(*ACCOUNT, F.col("requested_at").cast("date").alias("request_day"))
-        .agg(F.count("*").alias("n_scored"), *spend_totals())
-    )
-    run_stream(workspace, "daily", days, store.add, interval)
-    return _contents(store, like=days)
+    day = (*ACCOUNT, "request_day")
+    store = workspace.store("daily_spend", day)
+
+    def changed_days(scored: DataFrame) -> DataFrame:
+        days = (
+            where_derived(scored, F.col("assigned"))
+            .groupBy(*ACCOUNT, F.col("requested_at").cast("date").alias("request_day"))
+            .agg(F.count("*").alias("n_scored"), *spend_totals())
+        )
+        if not store.exists():
+            return days
+        before = store.read().select(*day, F.struct("*").alias("_before"))
+        totals = (
+            (F.col(name) + F.coalesce(f"_before.{name}", F.lit(0))).alias(name)
+            for name in ("n_scored", *SPEND_COLUMNS)
+        )
+        return days.join(before, list(day), "left").select(*day, *totals)
+
+    return _score_into(workspace, "daily", store, changed_days, interval)
 
 
 def stream_retrain_and_score(
@@ -64,48 +78,25 @@ def stream_retrain_and_score(
     workspace = Workspace(spark, data_dir, output_dir)
     models, results = workspace.store("live_models", ACCOUNT), workspace.store("retrained_scores")
     if not models.exists():
-        models.replace(
-            workspace.table("saved_models").withColumn("trained_by", F.lit(None).cast("bigint"))
-        )
-
-    def score(requests: DataFrame, model_rows: DataFrame) -> DataFrame:
-        """Score requests with the model of the same account and `is_fresh` flag."""
-        key = (*ACCOUNT, "is_fresh")
-        lookup = scoring.model_columns(parse_models(model_rows), (*key, "trained_by"))
-        scored = scoring.score(splittable_join(requests, lookup, key, "left"))
-        return scored.select(*scoring.RESULT_COLUMNS, "trained_by")
+        no_command = F.lit(None).cast("bigint")
+        models.replace(workspace.table("saved_models").withColumn("trained_by", no_command))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        # The history does not change, so an account's first command in a batch stands for all.
-        orders = (
-            batch.where(F.isnotnull("command_id"))
-            .groupBy(*ACCOUNT)
-            .agg(F.min(F.struct("received_at", "command_id")).alias("order"))
-        )
-        requests = splittable_join(batch.where(F.isnotnull("request_id")), orders, ACCOUNT, "left")
-        is_fresh = F.coalesce(F.col("received_at") >= F.col("order.received_at"), F.lit(False))
-        in_force = recording.of_accounts(models.read(), batch).withColumn("is_fresh", F.lit(False))
-        if orders.isEmpty():
-            results.add(score(requests.withColumn("is_fresh", is_fresh), in_force), tag)
-            return
-        trained_by = orders.select(*ACCOUNT, F.col("order.command_id").alias("trained_by"))
-        fresh = materialize(retrained_models(workspace, orders).join(trained_by, list(ACCOUNT)), "models")
-        in_force = in_force.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+        fresh = _fresh_models(workspace, batch.where(F.isnotnull("command_id")))
+        requests = batch.where(F.isnotnull("request_id"))
         # Scores go first: until they are stored, a replay must still find the older models.
-        results.add(score(requests.withColumn("is_fresh", is_fresh), in_force), tag)
-        models.add(fresh, tag)
-
-    commands = workspace.stream("account_commands").where(F.col("command") == recording.TRAIN)
-    messages = (
-        workspace.stream("score_requests")
-        .unionByName(commands.select(*ACCOUNT, "command_id", "received_at"), allowMissingColumns=True)
-        .dropDuplicates(["request_id", "command_id"])
+        results.add(_score_in_turn(requests, models.read(), fresh), tag)
+        models.add(fresh.drop("since"), tag)
+
+    commands = (
+        workspace.stream("account_commands")
+        .where(F.col("command") == recording.TRAIN)
+        .select(*ACCOUNT, "command_id", "received_at")
     )
-    run_stream(workspace, "retrain", messages, handle, interval)
-    if results.exists():
-        return results.read()
-    nothing = (workspace.table("score_requests").limit(0), models.read())
-    return score(*(rows.withColumn("is_fresh", F.lit(False)) for rows in nothing))
+    messages = workspace.stream("score_requests").unionByName(commands, allowMissingColumns=True)
+    distinct = messages.dropDuplicates(["request_id", "command_id"])
+    run_stream(workspace, "retrain", distinct, handle, interval)
+    return results.read()
 
 
 def stream_online_centroids(
@@ -122,26 +113,58 @@ def stream_online_centroids(
     if not store.exists():
         store.replace(online.start(inputs.saved_models(spark, data_dir)))
 
-    def handle(validated: DataFrame, tag: str) -> None:
-        upkeep.record(workspace, validated, tag)
-        new = upkeep.stored_ledger(workspace).join(
-            recording.accepted(validated), list(recording.ROW_KEY), "semi"
-        )
+    def handle(submissions: DataFrame, tag: str) -> None:
+        accepted = upkeep.record(workspace, submissions, tag)
+        new = upkeep.stored_ledger(workspace).join(accepted, list(recording.ROW_KEY), "semi")
         rows = features.from_counted(Ledgers.of(new), workspace.table("accounts"))
         store.add(online.absorb(store.read(), rows), tag)
 
-    submissions = workspace.stream("expense_submissions").dropDuplicates(["submission_id"])
-    run_stream(workspace, "online", recording.validate(submissions), handle, interval)
+    distinct = workspace.stream("expense_submissions").dropDuplicates(["submission_id"])
+    run_stream(workspace, "online", distinct, handle, interval)
     return online.centroid_rows(store.read())
 
 
-def _scored_stream(workspace: Workspace) -> DataFrame:
-    """Each distinct request, scored by a stream-static join with models that are parsed once."""
-    models = scoring.model_columns(parse_models(workspace.table("saved_models")))
-    requests = workspace.stream("score_requests").dropDuplicates(["request_id"])
-    return scoring.score(requests.join(materialize(models, "models"), list(ACCOUNT), "left"))
+def _score_into(
+    workspace: Workspace, name: str, store: Store, shape: Step, interval: str | None
+) -> DataFrame:
+    """Add `shape` of each batch of distinct scored requests to a store, and return its contents."""
+
+    def handle(requests: DataFrame, tag: str) -> None:
+        saved = of_accounts(workspace.table("saved_models"), requests).repartition(*ACCOUNT)
+        scored = scoring.score_requests(Ledgers.of(requests), parse_models(saved))
+        store.add(shape(scored), tag)
+
+    # Requests are deduplicated by their own id, which spreads a busy account over all the state.
+    distinct = workspace.stream("score_requests").dropDuplicates(["request_id"])
+    run_stream(workspace, name, distinct, handle, interval)
+    return store.read()
 
 
-def _contents(store: Store, like: DataFrame) -> DataFrame:
-    """What a store holds, or no rows if nothing has arrived yet."""
-    return store.read() if store.exists() else store.spark.createDataFrame([], like.schema)
+def _fresh_models(workspace: Workspace, commands: DataFrame) -> DataFrame:
+    """A new model for each account in `commands`, in force `since` its first one was received.
+
+    The history is the same for all commands of a batch, so the first stands for them all.
+    """
+    if commands.isEmpty():
+        return empty_table(workspace.spark, _FRESH_MODELS)
+    first = F.min(F.struct("received_at", "command_id"))
+    orders = commands.groupBy(*ACCOUNT).agg(
+        first["command_id"].alias("trained_by"), first["received_at"].alias("since")
+    )
+    return materialize(retrained_models(workspace, orders).join(orders, list(ACCOUNT)), "models")
+
+
+def _score_in_turn(requests: DataFrame, older: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Score each request with its account's fresh model if that was in force, else the older."""
+    choice = (*ACCOUNT, "_is_fresh")
+    models = of_accounts(older, requests).unionByName(fresh, allowMissingColumns=True)
+    models = parse_models(models.withColumn("_is_fresh", F.isnotnull("since")))
+    requests = splittable_join(requests, fresh.select(*ACCOUNT, "since"), ACCOUNT, "left")
+    is_fresh = F.coalesce(F.col("received_at") >= F.col("since"), F.lit(False))
+    paired = splittable_join(
+        requests.withColumn("_is_fresh", is_fresh),
+        scoring.model_columns(models, (*choice, "trained_by")),
+        choice,
+        "left",
+    )
+    return scoring.score(paired).select(*scoring.RESULT_COLUMNS, "trained_by")

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pennytrail.plans.workspace import Workspace
-from pennytrail.sources.scratch import scratch_path, scratch_scope
+from pennytrail.schema import empty_table
+from pennytrail.sources import files
+from pennytrail.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,27 +20,26 @@ def run_stream(
     workspace: Workspace,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, str], object],
     interval: str | None = None,
 ) -> None:
     """Call `handle(batch, tag)` with each batch of new or updated rows.
 
     The tag is the same when Spark replays a batch after a stop. Passing it to every store write
-    is what makes those writes happen exactly once.
+    is what makes those writes happen exactly once. If nothing has ever arrived, `handle` gets one
+    empty batch, so that its stores exist.
     """
-    spark = workspace.spark
+    spark, checkpoint = workspace.spark, f"{workspace.output_dir}/checkpoints/{name}"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int | str) -> None:
         with scratch_scope(spark):
             # Storing the batch commits the stream's state once, however often `handle` reads it.
             # It also moves the work to the main session, where adaptive execution splits hot keys.
-            path = scratch_path(spark, "batch")
-            batch.write.parquet(path)
-            handle(spark.read.schema(batch.schema).parquet(path), f"{name}.{batch_id}")
+            handle(materialize(batch, "batch", spark), f"{name}.{batch_id}")
 
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{workspace.output_dir}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(process)
     )
@@ -48,6 +49,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.children(spark, f"{checkpoint}/commits"):
+        process(empty_table(spark, stream.schema), "empty")
 
 
 @contextmanager

@@ -4,6 +4,7 @@ import pytest
 
 from pennytrail.operators import cleaning, features
 from pennytrail.operators.ledgers import Ledgers
+from pennytrail.schema import BASIC_FEATURES, FEATURES
 from pennytrail.sources.tables import SCHEMAS
 from tests.examples import expense, numbered
 from tests.support import assert_same_rows, frame, records, values
@@ -84,3 +85,8 @@ def test_named_features_become_numbers_and_only_hours_read_times(spark):
 def test_missing_features_are_an_error(spark, names):
     with pytest.raises(ValueError, match="frequency|empty|size"):
         features.coerce_features(frame(spark, "amount DOUBLE, hora STRING", []), names)
+
+
+def test_all_five_features_are_used_only_if_all_are_there():
+    assert features.available_features(["note", *FEATURES]) == FEATURES
+    assert features.available_features(FEATURES[:4]) == BASIC_FEATURES

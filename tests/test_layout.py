@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pennytrail.functions.relational import splittable_join
 from pennytrail.operators import features, patterns
 from pennytrail.operators.clustering import blocks
-from pennytrail.operators.ledgers import TASK_ROWS_SETTING, Ledgers, splittable_join
+from pennytrail.operators.ledgers import TASK_ROWS_SETTING, Ledgers
 from pennytrail.plans import audits, categories, ledgers
 from pennytrail.sources.scratch import materialize
 from tests.support import pandas_rows, settings

@@ -6,7 +6,9 @@ import json
 import random
 from datetime import datetime
 
-from pennytrail.plans import ingest
+import pytest
+
+from pennytrail.plans import audits, ingest
 from pennytrail.sources import ledger_csv
 from pennytrail.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, deliver, frame, records, stored, values
@@ -100,3 +102,33 @@ def test_refused_files_are_reported_with_what_they_lack(spark, tmp_path):
     assert records(stored(spark, tmp_path, "refused_files")) == [
         {"file_id": 1, "account_id": 1, "missing_features": ["amount", "frequency"]}
     ]
+
+
+def test_one_large_file_is_read_by_header_name(spark, tmp_path):
+    path = tmp_path / "ledger.csv"
+    path.write_bytes('\ufeffMonto,nombre,monto\r\n9,"a\nb",2\r\n9,NA\r\n9,x,3,4\r\n'.encode())
+    rows = ledger_csv.read_ledger_csv(spark, path).select("expense_name", "amount", "txn_date")
+    assert list(map(tuple, rows.collect())) == [("a\nb", "2", None), (None, None, None)]
+    with pytest.raises(Exception, match="more fields than the header"):
+        ledger_csv.read_ledger_csv(spark, path, strict=True).collect()
+
+
+@pytest.mark.parametrize("text", [None, "", "id,nombre\n"])
+def test_a_missing_or_empty_file_has_no_rows(spark, tmp_path, text):
+    if text is not None:
+        (tmp_path / "ledger.csv").write_text(text)
+    rows = ledger_csv.read_ledger_csv(spark, tmp_path / "ledger.csv")
+    assert (rows.collect(), rows.columns) == ([], list(ledger_csv.HEADER_NAMES.values()))
+
+
+def test_one_persons_files_can_stand_in_for_the_tables(spark, tmp_path):
+    header = "id,nombre,monto,fecha,hora,frecuencia\n"
+    (tmp_path / "history_expenses.csv").write_text(f"{header}1,tea,2,2025-03-01,8:00,1\n")
+    (tmp_path / "current_expenses.csv").write_text(
+        f"{header}2,bus,3,2025-03-09,9:00,1\n1,tea,2,2025-03-02,8:00,1\n"
+    )
+    model = {"columnas_features": ["monto", "frecuencia"], "centroides": [[9, 9], [2, 3]]}
+    (tmp_path / "saved_models.json").write_text(json.dumps(model))
+    (latest,) = audits.latest_transaction(spark, tmp_path).collect()
+    found = [latest[name] for name in ("account_id", "expense_name", "frequency", "distance")]
+    assert found == [0, "tea", 2, 1]
