@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 
@@ -33,12 +35,19 @@ def misplaced(points: np.ndarray, labels: np.ndarray) -> int:
     return int((squares[np.arange(len(points)), labels] > squares.min(axis=1) + 1e-9).sum())
 
 
-def best_of_ten(points: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
+def best_of_ten(points: np.ndarray, k: int) -> np.ndarray:
     """The labels of the best of ten greedy k-means++ runs."""
-    random, runs = np.random.default_rng(seed), []
+    return _best_of_ten(points.tobytes(), points.shape, k)
+
+
+@cache
+def _best_of_ten(content: bytes, shape: tuple[int, int], k: int) -> np.ndarray:
+    points = np.frombuffer(content).reshape(shape)
+    random, runs, distinct = np.random.default_rng(7), [], len(np.unique(points, axis=0))
     for _ in range(10):
         centres = points[[random.integers(len(points))]]
-        while len(centres) < k and (closest := squared_distances(points, centres).min(axis=1)).any():
+        while len(centres) < min(k, distinct):
+            closest = squared_distances(points, centres).min(axis=1)
             trials = points[random.choice(len(points), 3, p=closest / closest.sum())]
             costs = np.minimum(squared_distances(points, trials), closest[:, None]).sum(axis=0)
             centres = np.vstack([centres, trials[costs.argmin()]])

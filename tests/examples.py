@@ -18,7 +18,9 @@ ONE_MONTH = (
 )
 
 
-def expense(name="tea", amount=2, date="2025-03-01", time="10:00", frequency=None, **others) -> dict:
+def expense(
+    name="tea", amount=2, date="2025-03-01", time="10:00", frequency=None, **others
+) -> dict:
     """A raw ledger row of account 1."""
     fields = {"expense_name": name, "amount": amount, "txn_date": date, "txn_time": time}
     fields["frequency"] = frequency
@@ -43,13 +45,13 @@ def one_month() -> list[dict]:
 def submission(submission_id: int, day: int = 1, **fields) -> dict:
     """An expense of account 1, sent and received on a day of March 2025."""
     sent = datetime(2025, 3, day, 12)
-    return {"submission_id": submission_id, "submitted_at": sent, "received_at": sent} | expense(**fields)
+    return expense(submission_id=submission_id, submitted_at=sent, received_at=sent, **fields)
 
 
 def request(request_id: int, day: int = 1, **fields) -> dict:
     """A request of account 1 to score an expense."""
     sent = datetime(2025, 3, day, 12)
-    return {"request_id": request_id, "requested_at": sent, "received_at": sent} | expense(**fields)
+    return expense(request_id=request_id, requested_at=sent, received_at=sent, **fields)
 
 
 def command(command_id: int, kind: str, day: int = 1, account_id: int = 1, budget=None) -> tuple:

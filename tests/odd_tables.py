@@ -9,8 +9,12 @@ from datetime import datetime, timedelta
 from pennytrail.schema import FEATURES
 from tests.examples import saved_model
 
-NAMES = ["tea", "tea", " tea\n", "Tea", "bus", "é", "é", "🧾", "￮", 'a,"b"\r\n\\', "NA", "", None]
-NUMBERS = ["2", "2", "3.5", "12", "25", "25.", "40", "+1e3", "-2.5", "0", " 7 ", "1e-3", "NaN", "", None]
+NAMES = [
+    "tea", "tea", " tea\n", "Tea", "bus", "é", "é", "🧾", "\uffee", 'a,"b"\r\n\\', "NA", "", None
+]
+NUMBERS = [
+    "2", "2", "3.5", "12", "25", "25.", "40", "+1e3", "-2.5", "0", " 7 ", "1e-3", "NaN", "", None
+]
 DATES = ["2025-02-28", "2025-2-3", "2025-03-01", "2025-03-09", "0001-01-01", "9999-12-31"]
 DATES += ["1582-10-10", "2025-02-30", " 2025-03-01", "", None]
 TIMES = ["08:15", "8:5", "12:00", "23:59", " 09:50", "37", "-1.5", "24:00", "", None]
@@ -18,7 +22,7 @@ COMMANDS = ["reset", "load_starter", "set_budget", "set_budget", "train", "Reset
 
 FILES = [
     "id,nombre,monto,fecha,hora,frecuencia\n1,tea,2,2025-03-01,8:5,9\n1,tea,2,2025-03-01,8:5,9",
-    '﻿hora,Monto,nombre,Frecuencia\r\n\r\n37,"1e2","a\r\nb",NA\r\n,,,\r\n1,2,3,4,5\r\n',
+    '\ufeffhora,Monto,nombre,Frecuencia\r\n\r\n37,"1e2","a\r\nb",NA\r\n,,,\r\n1,2,3,4,5\r\n',
     'nombre,horaDecimal,hora,monto,frecuencia\ntea,7:30,9:00,2,1\ntea\n"cut,',
     "nombre\n",
     "",
@@ -26,7 +30,9 @@ FILES = [
 ]
 
 MODELS = [
-    saved_model(0, list(FEATURES), [[k * 5, 12, k, k * 20, k] for k in range(7)], ["primary"], budget=90),
+    saved_model(
+        0, list(FEATURES), [[k * 5, 12, k, k * 20, k] for k in range(7)], ["primary"], budget=90
+    ),
     saved_model(1, ["frequency", "amount", "frequency"], [[1, 2, 3], [3, 25, 1]], ["MICRO", ""]),
     saved_model(2, ["hour_decimal"], [[12], [12], [1e9]], trained=False),
     saved_model(3, ["amount"], [[1]], budget="500"),

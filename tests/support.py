@@ -101,7 +101,9 @@ def pandas_rows(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def stored(spark: SparkSession, output_dir: Path, name: str, key: tuple[str, ...] = ()) -> DataFrame:
+def stored(
+    spark: SparkSession, output_dir: Path, name: str, key: tuple[str, ...] = ()
+) -> DataFrame:
     """What a job left in one of its stores."""
     return Store(spark, f"{output_dir}/{name}", key).read()
 
@@ -151,7 +153,10 @@ def stop_before_writing(store_name: str):
         with mock.patch.object(arguments[0], "save", _leave_partial_folder):
             return write(store, *arguments)
 
-    with mock.patch.object(Store, "_write", write_or_fail), pytest.raises(Exception, match="stopped"):
+    with (
+        mock.patch.object(Store, "_write", write_or_fail),
+        pytest.raises(Exception, match="stopped"),
+    ):
         yield
 
 

@@ -33,10 +33,14 @@ def analysis(spark, small_dir, tmp_path_factory):
 
 
 def test_features_and_categories_cover_both_ledgers(small_dir, analysis):
-    expected = f"""SELECT source, line_id, account_id, {inputs_sql.FEATURES}, {ANALYZED} AS analyzed,
-        CASE WHEN {ANALYZED} THEN category END AS category FROM {inputs_sql.CLASSIFIED_LEDGERS}
-        WHERE account_id IN (SELECT account_id FROM current_expenses)"""
-    assert_same_rows(analysis[0].drop("cluster", "best_k", "silhouette"), run_sql(small_dir, expected))
+    expected = f"""
+    SELECT source, line_id, account_id, {inputs_sql.FEATURES}, {ANALYZED} AS analyzed,
+        CASE WHEN {ANALYZED} THEN category END AS category
+    FROM {inputs_sql.CLASSIFIED_LEDGERS}
+    WHERE account_id IN (SELECT account_id FROM current_expenses)"""
+    assert_same_rows(
+        analysis[0].drop("cluster", "best_k", "silhouette"), run_sql(small_dir, expected)
+    )
 
 
 def test_clusters_are_converged_and_truly_scored(analysis):
@@ -50,13 +54,17 @@ def test_clusters_are_converged_and_truly_scored(analysis):
 
 
 def test_report_and_totals_are_published_for_analyzed_accounts(spark, small_dir, analysis):
-    published = {"report": categories_sql.CLASSIFIED_REPORT, "totals": categories_sql.CURRENT_SPEND_SUMMARY}
+    published = {
+        "report": categories_sql.CLASSIFIED_REPORT, "totals": categories_sql.CURRENT_SPEND_SUMMARY
+    }
     for name, query in published.items():
         found = stored(spark, analysis[1], f"analysis/{name}").drop("n_expenses")
         assert_same_rows(found, run_sql(small_dir, f"FROM ({query}) WHERE {ANALYZED}"))
 
 
-def test_the_audit_changes_the_budget_without_fitting_again(spark, small_dir, analysis, monkeypatch):
+def test_the_audit_changes_the_budget_without_fitting_again(
+    spark, small_dir, analysis, monkeypatch
+):
     monkeypatch.delattr(KMeans, "fits")
     audited = analyses.audit_analysis(spark, small_dir, analysis[1])
     rebudgeted = f"""(SELECT source, line_id, account_id, amount, frequency, 250 AS budget
@@ -77,7 +85,9 @@ def test_the_audit_changes_the_budget_without_fitting_again(spark, small_dir, an
         own = distances[np.arange(len(labels)), labels]
         assert np.allclose(account["distance"], own)
         assert list(account["nearest_cluster"]) == list(distances.argmin(axis=1))
-        assert np.allclose(account["zscore"], (own - distances.mean(axis=1)) / distances.std(axis=1))
+        assert np.allclose(
+            account["zscore"], (own - distances.mean(axis=1)) / distances.std(axis=1)
+        )
         names = account.groupby("cluster")["category"].transform(lambda c: c.mode().min())
         assert list(account["cluster_name"]) == list(names)
 
@@ -91,7 +101,9 @@ def test_the_whole_flow_resumes_after_stops_and_counts_everything_once(spark, sm
         assert len(list(tmp_path.glob(f"{store}/*/_SUCCESS"))) == 1
 
     history = inputs_sql.conformed("history_expenses")
-    both = inputs_sql.stored_features(f"({upkeep_sql.RECORD_EXPENSES} UNION ALL BY NAME FROM {history})")
+    both = inputs_sql.stored_features(
+        f"({upkeep_sql.RECORD_EXPENSES} UNION ALL BY NAME FROM {history})"
+    )
     expected = f"""
     SELECT account_id, coalesce(n_recorded, 0) AS n_recorded, coalesce(n_rejected, 0) AS n_rejected,
         coalesce(n_expenses, 0) AS n_expenses, total_spend IS NOT NULL AS analyzed, total_spend,

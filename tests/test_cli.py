@@ -7,7 +7,9 @@ from tests.support import stored
 
 
 def test_a_job_runs_with_options_and_stores_its_result(spark, small_dir, tmp_path):
-    cli.main(["top_micro_expenses", "--input", small_dir, "--output", str(tmp_path), "--option", "top=2"])
+    cli.main(
+        ["top_micro_expenses", "--input", small_dir, "--output", str(tmp_path), "--option", "top=2"]
+    )
     ranks = stored(spark, tmp_path, "results/top_micro_expenses").select("rank_no").distinct()
     assert sorted(row["rank_no"] for row in ranks.collect()) == [1, 2]
 

@@ -64,7 +64,9 @@ def test_with_too_many_oversized_accounts_to_list_or_broadcast(spark, odd_dir, n
 
 @pytest.mark.parametrize(
     "name",
-    always_and_exhaustively(["run_end_to_end", "single_ledger_summary", "train_pooled_model"], JOBS),
+    always_and_exhaustively(
+        ["run_end_to_end", "single_ledger_summary", "train_pooled_model"], JOBS
+    ),
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

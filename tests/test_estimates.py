@@ -20,14 +20,18 @@ def assert_within_a_thousandth_in_rank(found, rows):
     for value, threshold in zip(found, THRESHOLDS.values(), strict=True):
         ordered = np.sort(rows[threshold.feature])
         position, error = threshold.fraction * (len(rows) - 1), 0.001 * len(rows) + 1
-        ends = ordered.take([math.floor(position - error), math.ceil(position + error)], mode="clip")
+        ends = ordered.take(
+            [math.floor(position - error), math.ceil(position + error)], mode="clip"
+        )
         low, high = ends.clip(threshold.floor, threshold.ceiling)
         assert low <= value <= high
 
 
 def test_pooled_thresholds_per_month_and_overall(spark, sample_dir, history):
     found = pandas_rows(categories.approx_pooled_thresholds(spark, sample_dir)).set_index("period")
-    periods = {"all": history} | {f"{month:%Y-%m}": rows for month, rows in history.groupby("txn_month")}
+    periods = {"all": history} | {
+        f"{month:%Y-%m}": rows for month, rows in history.groupby("txn_month")
+    }
     assert dict(found["n_rows"]) == {period: len(rows) for period, rows in periods.items()}
     for period, rows in periods.items():
         assert_within_a_thousandth_in_rank(found.loc[period, list(THRESHOLDS)], rows)
@@ -46,11 +50,13 @@ def test_only_large_ledgers_are_classified_by_estimate(spark, sample_dir, histor
 
 
 def test_reach_and_median_of_each_small_habit(spark, sample_dir, history):
-    found = pandas_rows(categories.approx_micro_name_reach(spark, sample_dir)).set_index("expense_name")
+    found = pandas_rows(categories.approx_micro_name_reach(spark, sample_dir))
+    found = found.set_index("expense_name")
     micro = history[history["category"].str.startswith("micro") & (history["expense_name"] != "")]
     assert set(found.index) == set(micro["expense_name"])
     for name, rows in micro.groupby("expense_name"):
         n_rows, spend, n_accounts, median = found.loc[name]
         assert (n_rows, spend) == pytest.approx((len(rows), rows["amount"].sum()))
         assert abs(n_accounts - rows["account_id"].nunique()) <= 0.05 * n_accounts + 1
-        assert max((rows["amount"] < median).sum(), (rows["amount"] > median).sum()) <= 0.51 * n_rows
+        below, above = (rows["amount"] < median).sum(), (rows["amount"] > median).sum()
+        assert max(below, above) <= 0.51 * n_rows

@@ -54,7 +54,9 @@ def test_a_given_decimal_hour_wins_and_missing_columns_are_added(spark):
     assert values(cleaning.prepare(Ledgers.of(rows, ())).rows, "hour_decimal") == [10.5, 16, 8.5]
 
 
-@pytest.mark.parametrize(("budget", "shares"), [(200, [2.5, 4, 0]), (0, [0, 0, 0]), (-1, [0, 0, 0])])
+@pytest.mark.parametrize(
+    ("budget", "shares"), [(200, [2.5, 4, 0]), (0, [0, 0, 0]), (-1, [0, 0, 0])]
+)
 def test_impact_uses_the_recounted_frequency(spark, budget, shares):
     raw = [expense("a", 5, frequency=2), expense("b", 8, frequency=3), expense("c", None)]
     rows = features.from_raw(ledgers(spark, raw), budget).rows
@@ -70,7 +72,9 @@ def test_standardize_skips_incomplete_rows_and_zeroes_constants(spark, layout):
 
 
 def test_features_are_found_by_the_first_alias_present(spark):
-    rows = frame(spark, "a STRING, b STRING, c STRING, d INT, e STRING", [("9", "2.5", "7:30", 4, "x")])
+    rows = frame(
+        spark, "a STRING, b STRING, c STRING, d INT, e STRING", [("9", "2.5", "7:30", 4, "x")]
+    )
     found = features.coerce_features(rows.toDF("Monto", "monto", "Hora", "Frecuencia", "note"))
     assert records(found) == [{"note": "x", "amount": 2.5, "hour_decimal": 7.5, "frequency": 4}]
 

@@ -37,7 +37,9 @@ def test_whole_number_truncates_toward_zero(spark):
 
 
 def test_clean_name_strips_white_space_and_nothing_else(spark):
-    cases = {None: "", " \t": "", "　Café  au lait\r\n": "Café  au lait", "​tea": "​tea"}
+    cases = {
+        None: "", " \t": "", "\u3000Café  au lait\r\n": "Café  au lait", "\u200btea": "\u200btea"
+    }
     assert_maps(spark, text.clean_name, cases)
 
 
@@ -86,7 +88,9 @@ def test_round_cents_sends_halves_to_even(spark):
 def test_distances_and_zscores_hold_for_short_and_long_arrays(spark):
     random = np.random.default_rng(1)
     shapes = [(1, 1), (2, 3), (5, 5), (6, 5), (5, 7), (9, 8)]
-    cases = [(random.normal(size=d).tolist(), random.normal(size=(k, d)).tolist()) for k, d in shapes]
+    cases = [
+        (random.normal(size=d).tolist(), random.normal(size=(k, d)).tolist()) for k, d in shapes
+    ]
     cases.append(([0.0], [[2.0], [-2.0], [2.0]]))
     rows = (
         frame(spark, "vector ARRAY<DOUBLE>, centroids ARRAY<ARRAY<DOUBLE>>", cases)
@@ -99,4 +103,6 @@ def test_distances_and_zscores_hold_for_short_and_long_arrays(spark):
         expected = np.linalg.norm(np.array(row["centroids"]) - row["vector"], axis=1)
         assert row["distances"] == pytest.approx(expected)
         assert row["cluster"] == expected.argmin()
-        assert row["zscore"] == pytest.approx((expected[0] - expected.mean()) / (expected.std() or 1))
+        assert row["zscore"] == pytest.approx(
+            (expected[0] - expected.mean()) / (expected.std() or 1)
+        )

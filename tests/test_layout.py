@@ -46,7 +46,8 @@ def plan_of(rows):
 
 
 def largest_partition(rows):
-    return pandas_rows(rows.select("*", F.spark_partition_id().alias("task")))["task"].value_counts().max()
+    tasks = pandas_rows(rows.withColumn("task", F.spark_partition_id()))["task"]
+    return tasks.value_counts().max()
 
 
 @pytest.mark.parametrize(
@@ -83,15 +84,18 @@ def test_no_task_gets_a_hot_ledger_whole(spark, skewed):
 
 def test_a_join_with_an_aggregate_of_the_same_keys_is_split(spark, skewed):
     with settings(spark, SMALL_CLUSTER):
-        joined = splittable_join(skewed, skewed.groupBy("account_id").count(), ["account_id"], "left")
+        joined = splittable_join(
+            skewed, skewed.groupBy("account_id").count(), ["account_id"], "left"
+        )
         assert joined.toArrow().num_rows == ROWS
         assert "skew=true" in plan_of(joined)
 
 
 def test_a_hot_ledger_is_numbered_in_ranges(spark, skewed):
     with settings(spark, SMALL_CLUSTER):
-        rows = Ledgers.of(skewed).numbered("place", ["amount", "line_id"], only=F.col("amount") > 0).rows
-        found = pandas_rows(rows).sort_values(["amount", "line_id"])
+        order = ["amount", "line_id"]
+        rows = Ledgers.of(skewed).numbered("place", order, only=F.col("amount") > 0).rows
+        found = pandas_rows(rows).sort_values(order)
         assert largest_partition(rows) < ROWS / 5
     positive = found[found["amount"] > 0]
     assert list(positive["place"]) == list(positive.groupby("account_id").cumcount() + 1)

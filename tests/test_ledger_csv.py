@@ -23,20 +23,24 @@ def split(spark, *texts):
 
 
 def random_text(generator):
-    pieces = ["a", "é", "麦", " ", ",", '"', "\n", "\r\n", "\r", "\\", "NA", "#", "\t", " "]
+    pieces = ["a", "é", "麦", " ", ",", '"', "\n", "\r\n", "\r", "\\", "NA", "#", "\t", "\u2028"]
     return "".join(generator.choices(pieces, k=generator.randrange(5)))
 
 
 def test_random_files_read_as_the_csv_module_wrote_them(spark):
     generator, texts, expected = random.Random(3), [], []
     for file_id in range(150):
-        header = generator.sample([*ledger_csv.HEADER_NAMES, "nota", "Monto"], generator.randint(2, 9))
+        header = generator.sample(
+            [*ledger_csv.HEADER_NAMES, "nota", "Monto"], generator.randint(2, 9)
+        )
         rows = [[random_text(generator) for _ in header] for _ in range(generator.randrange(6))]
         text = io.StringIO()
         quoting = generator.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
-        writer = csv.writer(text, quoting=quoting, lineterminator=generator.choice(["\n", "\r\n\r\n"]))
+        writer = csv.writer(
+            text, quoting=quoting, lineterminator=generator.choice(["\n", "\r\n\r\n"])
+        )
         writer.writerows([header, *rows])
-        texts.append(generator.choice(["", "﻿", "\n"]) + text.getvalue())
+        texts.append(generator.choice(["", "\ufeff", "\n"]) + text.getvalue())
         for record_no, row in enumerate(rows, 1):
             given = {name: value for name, value in zip(header, row) if value not in ("", "NA")}
             expected.append((file_id, record_no, 1, *map(given.get, ledger_csv.HEADER_NAMES)))
@@ -44,7 +48,9 @@ def test_random_files_read_as_the_csv_module_wrote_them(spark):
 
 
 def test_malformed_records_take_a_number_and_are_set_aside(spark):
-    found = split(spark, 'nombre,monto,nombre\nshort\na,1,b,extra\n\n5" nail,2\n"cut,3\nlost,4', None, "")
+    found = split(
+        spark, 'nombre,monto,nombre\nshort\na,1,b,extra\n\n5" nail,2\n"cut,3\nlost,4', None, ""
+    )
     rows = ledger_csv.ledger_rows(found).select("record_no", "expense_name", "amount")
     assert sorted(map(tuple, rows.collect())) == [(1, "short", None), (3, '5" nail', "2")]
     problems = ledger_csv.malformed(found).select("record_no", "problem")
@@ -54,7 +60,9 @@ def test_malformed_records_take_a_number_and_are_set_aside(spark):
 def test_very_long_fields_and_records_are_read_whole(spark):
     note = 'a ""quoted"" word,\n' * 50_000
     found = split(spark, f'nombre,monto\n"{note}",1\n' + "x," * 100_000)
-    assert values(ledger_csv.ledger_rows(found), "expense_name", "record_no") == [note.replace('""', '"')]
+    assert values(ledger_csv.ledger_rows(found), "expense_name", "record_no") == [
+        note.replace('""', '"')
+    ]
     assert ledger_csv.malformed(found).count() == 1
 
 
@@ -63,7 +71,9 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     texts = [(i, random_text(generator), random_text(generator)) for i in range(3000)]
     rows = frame(spark, "line_id INT, a STRING, b STRING", [*texts, (-1, "long " * 5000, "\x00")])
     ledger_csv.csv_writer(rows).save(f"{tmp_path}/out")
-    assert_same_rows(ledger_csv.read_written_csv(spark, f"{tmp_path}/out", rows.schema).fillna(""), rows)
+    assert_same_rows(
+        ledger_csv.read_written_csv(spark, f"{tmp_path}/out", rows.schema).fillna(""), rows
+    )
 
 
 def test_a_folder_of_files_is_imported_once(spark, tmp_path):
@@ -97,7 +107,9 @@ def test_a_missing_folder_is_an_empty_ledger(spark, tmp_path):
 
 def test_refused_files_are_reported_with_what_they_lack(spark, tmp_path):
     files = uploads("Monto,hora,frecuencia\n1,2,3\n", "hora\n7:30\n")
-    resolved = ingest.resolve_features(spark, deliver(tmp_path / "in", ledger_files=files), tmp_path)
+    resolved = ingest.resolve_features(
+        spark, deliver(tmp_path / "in", ledger_files=files), tmp_path
+    )
     assert values(resolved, "status", "file_id") == ["complete", "missing_column"]
     assert records(stored(spark, tmp_path, "refused_files")) == [
         {"file_id": 1, "account_id": 1, "missing_features": ["amount", "frequency"]}

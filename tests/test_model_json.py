@@ -49,7 +49,9 @@ def test_a_good_model_loads_exactly(spark):
 
 def test_anything_but_one_object_is_unreadable(spark):
     text = json.dumps(GOOD)
-    for model in load(spark, [None, "", "null", "17", f"[{text}]", text[:-1], text + "x", text * 2]):
+    for model in load(
+        spark, [None, "", "null", "17", f"[{text}]", text[:-1], text + "x", text * 2]
+    ):
         assert (model["readable"], model["usable"], keys_of(model)) == (False, False, DEFAULTS)
 
 

@@ -28,7 +28,9 @@ from tests.support import (
 )
 
 FIVE = list(FEATURES)
-TRAINING_ROWS = inputs_sql.classified(inputs_sql.stored_features(inputs_sql.conformed("history_expenses")))
+TRAINING_ROWS = inputs_sql.classified(
+    inputs_sql.stored_features(inputs_sql.conformed("history_expenses"))
+)
 
 MODEL_KEYS = [
     *("trained", "trained_at", "n_rows", "budget", "features", "best_k", "scores", "centroids"),
@@ -55,12 +57,21 @@ def commonest(categories, labels):
     return [categories[labels == label].mode().min() for label in np.unique(labels)]
 
 
-@pytest.mark.parametrize("keys", [("account_id",), ()], ids=["in one task", "in blocks"])
-def test_a_known_month_gives_its_known_model(spark, keys):
-    history = Ledgers.of(frame(spark, SCHEMAS["history_expenses"], one_month()), keys)
-    model = json.loads(training.train(history).first()["model_json"])
+@pytest.mark.parametrize(
+    ("job", "store"),
+    [(models.train_model, "models"), (models.train_single_ledger_model, "single_ledger_model")],
+    ids=["in one task", "in blocks"],
+)
+def test_a_known_month_gives_its_known_model(spark, tmp_path, job, store):
+    (loaded,) = records(
+        job(spark, deliver(tmp_path / "in", history_expenses=one_month()), tmp_path)
+    )
+    model = json.loads(stored(spark, tmp_path, store).first()["model_json"])
+    assert (loaded["centroids"], loaded["scores"]) == (model["centroids"], model["scores"])
     assert list(model) == MODEL_KEYS
-    assert (model["trained"], model["n_rows"], model["budget"], model["best_k"]) == (True, 34, 500, 5)
+    assert (model["trained"], model["n_rows"], model["budget"], model["best_k"]) == (
+        True, 34, 500, 5
+    )
     assert [score["silhouette"] for score in model["scores"]] == pytest.approx(
         [0.5256625496, 0.5156216269, 0.5776288759, 0.6626688457]
     )
@@ -76,7 +87,9 @@ def test_too_little_data_gives_a_message_instead_of_a_fit(spark, layout):
     rows += [expense(account_id=2)] * 4
     rows += [expense(account_id=3, time=None)] * 3
     rows += [expense(account_id=4), expense(account_id=4, amount=9)] * 3
-    ledgers = features.from_raw(Ledgers.of(frame(spark, SCHEMAS["history_expenses"], numbered(rows))))
+    ledgers = features.from_raw(
+        Ledgers.of(frame(spark, SCHEMAS["history_expenses"], numbered(rows)))
+    )
     best = KMeans().fit(ledgers).best()
     messages = [kmeans.TOO_FEW_ROWS, kmeans.ALL_ALIKE, kmeans.TOO_FEW_ROWS, None]
     assert values(best, "message", "account_id") == messages
@@ -112,14 +125,16 @@ def test_trained_models_describe_their_history(spark, small_dir):
         assert model["trained"] == (len(raw) >= 3 and len(np.unique(raw, axis=0)) > 1)
         if not model["trained"]:
             assert model[["best_k", "micro_pct", *SPEND_COLUMNS]].isna().all()
-            assert [len(model[name]) for name in ("scores", "centroids", "cluster_categories")] == [0] * 3
+            assert not any(map(len, model[["scores", "centroids", "cluster_categories"]]))
             continue
         labels = members(raw, model["centroids"])
         assert np.allclose(np.stack(model["centroids"]), brute_force.cluster_means(raw, labels))
         assert list(model["cluster_categories"]) == commonest(complete["category"], labels)
         assert model["best_k"] == max(model["scores"], key=lambda score: score["silhouette"])["k"]
         micro = rows["amount"][rows["category"].str.startswith("micro")].sum()
-        assert [model["total_spend"], model["micro_spend"]] == pytest.approx([rows["amount"].sum(), micro])
+        assert [model["total_spend"], model["micro_spend"]] == pytest.approx(
+            [rows["amount"].sum(), micro]
+        )
 
 
 def test_retraining_touches_requested_accounts_only_and_resumes(spark, tmp_path):
@@ -159,7 +174,9 @@ def test_scoring_uses_the_callers_frequency_and_budget(spark, tmp_path):
     assert values(scores, "category", "request_id") == [*labels, "micro_recurring", None]
     assert values(scores, "distance", "request_id")[:3] == pytest.approx([0, 0, 0])
     evidence = {row["request_id"]: row for row in records(stored(spark, tmp_path, "scores"))}
-    assert [entry["value"] for entry in evidence[4]["feature_vector"]] == pytest.approx([18, 12, 1, 18, 1.8])
+    assert [entry["value"] for entry in evidence[4]["feature_vector"]] == pytest.approx(
+        [18, 12, 1, 18, 1.8]
+    )
     assert [entry["cluster"] for entry in evidence[4]["ranked_distances"]] == [2, 1, 0]
     assert (evidence[5]["status"], evidence[5]["explanation"]) == ("bad_amount", None)
 
@@ -168,8 +185,12 @@ def test_explanations_quote_names_and_figures_plainly(spark, tmp_path):
     name = "100% 'real'\ncafé %s"
     data_dir = deliver(
         tmp_path,
-        saved_models=[saved_model(1, ["amount"], [[0]], ["x"], budget=1e9), saved_model(2, ["amount"], [[0]])],
-        score_requests=[request(1, name=name, amount=12345678.9), request(2, name=" ", account_id=2)],
+        saved_models=[
+            saved_model(1, ["amount"], [[0]], ["x"], budget=1e9), saved_model(2, ["amount"], [[0]])
+        ],
+        score_requests=[
+            request(1, name=name, amount=12345678.9), request(2, name=" ", account_id=2)
+        ],
     )
     first, second = values(models.explain_assignment(spark, data_dir), "explanation", "request_id")
     figures = r"\D*0\D*12345678\.9000\D*x\D*500\.00\D*1000000000\.00\D*"
@@ -177,23 +198,28 @@ def test_explanations_quote_names_and_figures_plainly(spark, tmp_path):
     assert re.fullmatch(r"\D*'New expense'\D*0\D*2\.0000\D*undefined\D*500\.00\.", second)
 
 
-def test_a_restart_after_training_scores_without_training_again(spark, small_dir, tmp_path, monkeypatch):
+def test_a_restart_after_training_scores_without_training_again(
+    spark, small_dir, tmp_path, monkeypatch
+):
     with stop_before_writing("scores"):
         models.train_and_score(spark, small_dir, tmp_path)
     monkeypatch.delattr(training, "train")
     scores = pandas_rows(models.train_and_score(spark, small_dir, tmp_path))
     scores = scores.merge(sql_frame(small_dir, f"({models_sql.SCORING_FEATURES})"), how="outer")
     scored, refused = scores[scores["status"] == "scored"], scores[scores["status"] != "scored"]
-    assert refused[["centroids", "cluster", "distance", "category", "model_budget"]].isna().all(axis=None)
-    assert ((refused["status"] == "no_model") | (refused["status"] == refused["reject_reason"])).all()
+    outcome = ["centroids", "cluster", "distance", "category", "model_budget"]
+    assert refused[outcome].isna().all(axis=None)
+    assert refused.query("status != 'no_model' and status != reject_reason").empty
     assert len(scored) > len(refused) > 0
     for _, row in scored.iterrows():
         distances = np.linalg.norm(np.stack(row["centroids"]) - row[FIVE].to_numpy(float), axis=1)
-        assert (row["cluster"], row["distance"]) == pytest.approx((distances.argmin(), distances.min()))
+        assert (row["cluster"], row["distance"]) == pytest.approx(
+            (distances.argmin(), distances.min())
+        )
 
 
 def test_the_pooled_model_is_sound_and_stands_in_for_missing_ones(spark, small_dir, tmp_path):
-    clusters = pandas_rows(models.train_pooled_model(spark, small_dir, tmp_path)).sort_values("cluster")
+    clusters = pandas_rows(models.train_pooled_model(spark, small_dir, tmp_path).sort("cluster"))
     rows = sql_frame(small_dir, TRAINING_ROWS)
     complete = rows.dropna(subset=FIVE)
     raw = complete[FIVE].to_numpy()
@@ -204,7 +230,9 @@ def test_the_pooled_model_is_sound_and_stands_in_for_missing_ones(spark, small_d
         assert fit["n_rows"].sum() == len(raw)
         assert np.abs(np.bincount(labels) - fit["n_rows"]).sum() < 0.01 * len(raw)
         assert list(fit["category"]) == commonest(complete["category"], labels)
-        assert np.allclose(fit["silhouette"], brute_force.silhouettes(points, labels).mean(), atol=0.005)
+        assert np.allclose(
+            fit["silhouette"], brute_force.silhouettes(points, labels).mean(), atol=0.005
+        )
         best = brute_force.inertia(points, brute_force.best_of_ten(points, k))
         assert brute_force.inertia(points, labels) <= 1.02 * best
 
@@ -218,12 +246,17 @@ def test_the_pooled_model_is_sound_and_stands_in_for_missing_ones(spark, small_d
     own = "request_id, cluster, distance, category"
     assert_same_rows(
         scores.where("model_used = 'own'").selectExpr(own.split(",")),
-        run_sql(small_dir, f"SELECT {own} FROM {models_sql.SCORED_REQUESTS} WHERE status = 'scored'"),
+        run_sql(
+            small_dir, f"SELECT {own} FROM {models_sql.SCORED_REQUESTS} WHERE status = 'scored'"
+        ),
     )
     requests = sql_frame(small_dir, models_sql.SCORED_REQUESTS).set_index("request_id")
     pooled = pandas_rows(scores.where("model_used = 'pooled'"))
-    assert len(pooled) == (requests["reject_reason"].isna() & (requests["status"] != "scored")).sum() > 0
+    lack_a_model = requests["reject_reason"].isna() & (requests["status"] != "scored")
+    assert len(pooled) == lack_a_model.sum() > 0
     for row in pooled.itertuples():
-        distances = np.linalg.norm(best[FIVE] - requests.loc[row.request_id, FIVE].astype(float), axis=1)
+        distances = np.linalg.norm(
+            best[FIVE] - requests.loc[row.request_id, FIVE].astype(float), axis=1
+        )
         assert (row.cluster, row.distance) == pytest.approx((distances.argmin(), distances.min()))
         assert row.category == best["category"].iloc[row.cluster]

@@ -26,7 +26,9 @@ def history(data_dir):
 
 
 def with_features(result, data_dir):
-    rows = pandas_rows(result).merge(history(data_dir), on=["line_id", "account_id"], validate="1:1")
+    rows = pandas_rows(result).merge(
+        history(data_dir), on=["line_id", "account_id"], validate="1:1"
+    )
     assert len(rows) == len(history(data_dir))
     return rows
 
@@ -37,7 +39,8 @@ def fitted_accounts(rows, features, enough):
         complete = account.dropna(subset=features)
         should_fit = bool(len(complete)) and enough(complete[features].to_numpy())
         assert set(account["fitted"]) == {should_fit}
-        assert account["cluster"].count() == complete["cluster"].count() == should_fit * len(complete)
+        n_clustered = len(complete) if should_fit else 0
+        assert account["cluster"].count() == complete["cluster"].count() == n_clustered
         if should_fit:
             assert complete.groupby(features)["cluster"].nunique().max() == 1
             yield complete, complete[features].to_numpy(), complete["cluster"].to_numpy(int)
@@ -63,7 +66,8 @@ def test_basic_segmentation_splits_in_two_and_marks_the_cheaper_half(
     spark, sample_dir, any_layout, tmp_path
 ):
     rows = with_features(segments.basic_segmentation(spark, sample_dir, tmp_path), sample_dir)
-    totals = pandas_rows(stored(spark, tmp_path, "basic_segmentation/totals")).set_index("account_id")
+    totals = pandas_rows(stored(spark, tmp_path, "basic_segmentation/totals"))
+    totals = totals.set_index("account_id")
     accounts = list(fitted_accounts(rows, THREE, lambda points: len(points) >= 2))
     assert_good_fits([(points, labels, 2) for _, points, labels in accounts], 1.05, 0.95)
     for account, _, labels in accounts:
@@ -80,11 +84,12 @@ def test_auto_segment_reports_true_and_competitive_silhouettes(
     spark, sample_dir, any_layout, tmp_path
 ):
     rows = with_features(segments.auto_segment(spark, sample_dir, tmp_path), sample_dir)
-    centroids = pandas_rows(stored(spark, tmp_path, "auto_segment/centroids")).sort_values("cluster")
+    centroids = pandas_rows(stored(spark, tmp_path, "auto_segment/centroids").sort("cluster"))
     shortfalls = []
     for account, raw, labels in fitted_accounts(rows, FIVE, can_choose_k):
         points = brute_force.standardized(raw)
-        ((account_id, k, score),) = account[["account_id", "best_k", "silhouette"]].value_counts().index
+        per_account = account[["account_id", "best_k", "silhouette"]].drop_duplicates()
+        ((account_id, k, score),) = per_account.itertuples(index=False)
         assert set(labels) == set(range(int(k)))
         assert brute_force.misplaced(points, labels) <= 0.01 * len(points)
         assert score == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.005)
@@ -109,7 +114,8 @@ def test_select_k_lists_a_consistent_fit_for_every_candidate(spark, sample_dir,
             centres = np.stack(fit.centroids)
             squares = brute_force.squared_distances(points, centres)
             labels = squares.argmin(axis=1)
-            assert (fit.n_rows, len(centres)) == (len(points), min(fit.k, len(np.unique(points, axis=0))))
+            assert fit.n_rows == len(points)
+            assert len(centres) == min(fit.k, len(np.unique(points, axis=0)))
             assert np.allclose(centres, brute_force.cluster_means(points, labels), atol=0.01)
             assert fit.inertia == pytest.approx(squares.min(axis=1).sum(), rel=1e-9, abs=1e-9)
             exact = brute_force.silhouettes(points, labels).mean()
@@ -123,7 +129,8 @@ def test_select_k_lists_a_consistent_fit_for_every_candidate(spark, sample_dir,
 def test_kmeans_auto_k_fits_unscaled_features_with_the_chosen_k(spark, sample_dir, any_layout):
     rows = with_features(segments.kmeans_auto_k(spark, sample_dir), sample_dir)
     chosen = pandas_rows(segments.select_k(spark, sample_dir).where("is_best"))
-    assert dict(rows.groupby("account_id")["k"].max().dropna()) == dict(chosen.set_index("account_id")["k"])
+    used = rows.groupby("account_id")["k"].max().dropna()
+    assert dict(used) == dict(chosen.set_index("account_id")["k"])
     accounts = fitted_accounts(rows, THREE, can_choose_k)
     assert_good_fits([(p, labels, int(a["k"].iloc[0])) for a, p, labels in accounts], 1.1, 0.9)
 
@@ -131,7 +138,9 @@ def test_kmeans_auto_k_fits_unscaled_features_with_the_chosen_k(spark, sample_di
 def test_kmeans_chosen_features_reports_centroids_in_original_units(spark, sample_dir, any_layout):
     rows = with_features(segments.kmeans_chosen_features(spark, sample_dir), sample_dir)
     accounts = list(fitted_accounts(rows, ["amount", "frequency"], lambda points: len(points) >= 3))
-    assert_good_fits([(brute_force.standardized(p), labels, 3) for _, p, labels in accounts], 1.1, 0.9)
+    assert_good_fits(
+        [(brute_force.standardized(p), labels, 3) for _, p, labels in accounts], 1.1, 0.9
+    )
     for account, points, labels in accounts:
         reported = account[["centroid_amount", "centroid_frequency"]]
         assert np.allclose(reported, brute_force.cluster_means(points, labels)[labels], rtol=1e-9)
@@ -150,7 +159,7 @@ def test_kmeans_pooled_fits_one_model_over_all_accounts(spark, sample_dir, tmp_p
     complete = rows[rows["complete"]]
     raw, labels = complete[FIVE].to_numpy(), complete["cluster"].to_numpy(int)
     assert_good_fits([(brute_force.standardized(raw), labels, 5)], 1.02, 1)
-    centroids = pandas_rows(stored(spark, tmp_path, "kmeans_pooled/centroids")).sort_values("cluster")
+    centroids = pandas_rows(stored(spark, tmp_path, "kmeans_pooled/centroids").sort("cluster"))
     assert np.allclose(centroids[FIVE], brute_force.cluster_means(raw, labels))
 
 

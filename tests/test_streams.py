@@ -53,9 +53,8 @@ def test_batching_and_stops_do_not_change_the_result(
 
 
 def test_recorded_expenses_get_consecutive_ids_that_never_change(spark, small_dir, tmp_path):
-    halfway, final = run_in_batches(
-        spark, small_dir, tmp_path, ledgers.stream_record_expenses, ["expense_submissions"], "ledger"
-    )
+    job, streams = ledgers.stream_record_expenses, ["expense_submissions"]
+    halfway, final = run_in_batches(spark, small_dir, tmp_path, job, streams, "ledger")
     expected = run_sql(small_dir, ledgers_sql.STREAM_RECORD_EXPENSES)
     assert_same_rows(final.drop("expense_id"), expected.drop("expense_id"))
     assert_same_rows(*(rows.select(["account_id", "expense_id"]) for rows in (final, expected)))
@@ -69,7 +68,9 @@ def test_a_reset_discards_what_was_sent_before_it_whenever_that_arrives(spark, t
         current_expenses=numbered([expense(amount=1000)]),
         expense_submissions=[submission(1, day=5, amount=1)],
     )
-    assert tuple(ledgers.stream_ledger_summary(spark, data_dir, tmp_path).first()) == (1, 2, 1001, 500.5)
+    assert tuple(ledgers.stream_ledger_summary(spark, data_dir, tmp_path).first()) == (
+        1, 2, 1001, 500.5
+    )
     late = [submission(2, day=4, amount=10), submission(3, day=6, amount=3)]
     deliver(data_dir, account_commands=[command(1, "reset", day=5)], expense_submissions=late)
     assert tuple(ledgers.stream_ledger_summary(spark, data_dir, tmp_path).first()) == (1, 2, 4, 2)
@@ -92,12 +93,16 @@ def test_each_request_meets_the_model_in_force_when_it_was_received(spark, tmp_p
 
 
 def test_online_centroids_are_running_means_of_what_they_attract(spark, tmp_path):
-    model = saved_model(1, ["frequency", "amount"], [[1, 0], [1, 10], [1, 99]], ["a", "b"], n_rows=6)
+    model = saved_model(
+        1, ["frequency", "amount"], [[1, 0], [1, 10], [1, 99]], ["a", "b"], n_rows=6
+    )
     data_dir = deliver(
         tmp_path / "in",
         saved_models=[model, (2, None)],
         current_expenses=numbered([expense()]),
-        expense_submissions=[submission(1, amount=4), submission(2, amount=4), submission(3, account_id=2)],
+        expense_submissions=[
+            submission(1, amount=4), submission(2, amount=4), submission(3, account_id=2)
+        ],
     )
     first = models.stream_online_centroids(spark, data_dir, tmp_path)
     assert values(first, "centroid", "cluster") == [[2, 2], [1, 10], [1, 99]]

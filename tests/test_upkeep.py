@@ -82,7 +82,9 @@ def test_the_merged_report_equals_a_full_recomputation(spark, small_dir, tmp_pat
     columns = [*upkeep.ROW_KEY, "category", "frequency"]
     assert_same_rows(
         stored(spark, tmp_path, "ledger_report", upkeep.ROW_KEY).select(columns),
-        run_sql(small_dir, f"SELECT {', '.join(columns)} FROM {upkeep_sql.CLASSIFIED_AFTER_RECORDING}"),
+        run_sql(
+            small_dir, f"SELECT {', '.join(columns)} FROM {upkeep_sql.CLASSIFIED_AFTER_RECORDING}"
+        ),
     )
 
 
@@ -91,7 +93,9 @@ def test_a_late_budget_command_does_not_override_a_newer_one(spark, tmp_path):
     data_dir = deliver(tmp_path / "in", accounts=[(1, "100"), (3, "-4")], account_commands=commands)
     upkeep.apply_budget_changes(spark, data_dir, tmp_path)
     later = [command(3, "set_budget", 4, budget="60"), command(4, "set_budget", 6, 2, "0")]
-    budgets = upkeep.apply_budget_changes(spark, deliver(data_dir, account_commands=later), tmp_path)
+    budgets = upkeep.apply_budget_changes(
+        spark, deliver(data_dir, account_commands=later), tmp_path
+    )
     assert sorted(map(tuple, budgets.collect())) == [
         (1, 70, 1, "updated"),
         (2, 0, 4, "inserted"),
