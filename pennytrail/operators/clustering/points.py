@@ -22,6 +22,9 @@ MAX_ITERATIONS = 300
 # Runs with fewer clusters are padded with centres this far from everything.
 _FAR = 1e300
 
+# Each step halves the cells whose urgency is above this share of the highest.
+_URGENT_SHARE = 1 / 16
+
 # Scatter inside two cells lengthens the mean distance between them only as far as it lies across
 # the line that joins them. This is about that share, in a handful of dimensions.
 _SCATTER_ACROSS = 0.75
@@ -136,32 +139,43 @@ class Points:
     def summary(self, labels: np.ndarray | None = None) -> Points:
         """The points themselves if they are few, else `SUMMARY_CELLS` cells of one label each.
 
-        The cells with the most weight times radius are halved across their widest feature.
+        Half the cells are shared out by weight and half evenly, so that small and dense clusters
+        are drawn as finely as the others.
         """
         labels = self.labels if labels is None else labels
         if len(self) <= EXACT_POINTS:
             return self if labels is self.labels else replace(self, labels=labels)
-        cell = np.unique(labels, return_inverse=True)[1]
-        every = np.arange(len(self))
+        names, parts = np.unique(labels), []
+        for own in labels == names[:, None]:
+            columns = (self.values, self.weights, self.spreads, labels)
+            cluster = Points(*(column[own] for column in columns), self.scale)
+            share = (cluster.weights.sum() / self.weights.sum() + 1 / len(names)) / 2
+            parts.append(cluster._cells(int(share * SUMMARY_CELLS)))
+        return Points(*map(np.concatenate, zip(*parts, strict=True)), self.scale)
+
+    def _cells(self, most: int) -> tuple[np.ndarray, ...]:
+        """Values, weights, spreads and labels of up to `most` cells over points of one label.
+
+        The cells with the most weight times radius are halved across their widest feature.
+        """
+        cell, every = np.zeros(len(self), dtype=np.intp), np.arange(len(self))
         while True:
             mass = np.bincount(cell, self.weights)
             middles = np.stack([np.bincount(cell, self.weights * z) for z in self.scaled]) / mass
             gaps = self.scaled - middles.take(cell, axis=1)
             scatter = np.stack([np.bincount(cell, self.weights * gap * gap) for gap in gaps])
             urgency = mass * scatter.sum(axis=0)
-            urgent = np.argsort(-urgency, kind="stable")[: max(SUMMARY_CELLS - len(mass), 0)]
+            urgent = np.argsort(-urgency, kind="stable")[: max(most - len(mass), 0)]
             halve = np.zeros(len(mass), dtype=bool)
-            halve[urgent] = urgency[urgent] * 16 > urgency.max()
+            halve[urgent] = urgency[urgent] > _URGENT_SHARE * urgency.max()
             halves = 2 * cell + (halve[cell] & (gaps[scatter.argmax(axis=0)[cell], every] > 0))
             numbering = np.cumsum(np.bincount(halves) > 0)
             if numbering[-1] == len(mass):
                 break
             cell = numbering[halves] - 1
-        cell_labels = np.empty(len(mass), dtype=labels.dtype)
-        cell_labels[cell] = labels
         spreads = (scatter.sum(axis=0) + np.bincount(cell, self.weights * self.spreads)) / mass
         means = self.totals(cell, len(mass))[1] / mass[:, None]
-        return Points(means, mass, spreads, cell_labels, self.scale)
+        return means, mass, spreads, self.labels[: len(mass)]
 
     def silhouettes(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per label: the label, its weight and the sum of its rows' scores (Rousseeuw, 1987).

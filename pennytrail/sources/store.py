@@ -103,7 +103,11 @@ class Store:
         self._write(rows.write.format("parquet"), "delta", tag)
         self._schema = rows.schema
         if self.key and len(self.folders()) > COMPACT_AFTER:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, after which all earlier ones may be retired."""
+        self.replace(self.read(), self.newest_tag())
 
     def _write(self, writer: DataFrameWriter, kind: str, tag: str | None) -> str:
         number = 1 + max((version.number for version in self._versions()), default=0)

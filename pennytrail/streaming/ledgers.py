@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import of_accounts
@@ -14,6 +14,7 @@ from pennytrail.plans.ledgers import ledger_summary
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import ACCOUNT, LEDGER_COLUMNS
 from pennytrail.sources import ledger_csv
+from pennytrail.sources.scratch import materialize
 from pennytrail.sources.store import Store
 from pennytrail.streaming.runner import run_stream
 
@@ -93,34 +94,45 @@ def stream_ledger_summary(
 ) -> DataFrame:
     """Keep `ledger_summaries` up to date while expenses and commands arrive on two streams.
 
-    A wipe can arrive before or after the expenses that it discards, so messages are logged in
-    `ledger_events` and each batch refolds the log of the accounts that it touches.
+    A batch normally just adds to the stored totals. But a `reset` or `load_starter` can arrive
+    after expenses that it spares, so amounts are also logged in `submitted_amounts`, from which
+    the totals of a freshly wiped account are rebuilt.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    log, store = workspace.store("ledger_events"), workspace.store("ledger_summaries", ACCOUNT)
+    log, store = workspace.store("submitted_amounts"), workspace.store("ledger_summaries", ACCOUNT)
+    submissions = recording.validate_distinct(workspace.stream("expense_submissions"))
+    # A repeated command changes nothing, so only submissions need deduplicating.
+    is_wipe = F.col("command").isin(recording.RESET, recording.LOAD_STARTER)
+    wipe = F.when(is_wipe, F.struct("issued_at", "command_id", "command")).alias("wipe")
+    messages = submissions.select(*ACCOUNT, "submitted_at", "amount").unionByName(
+        workspace.stream("account_commands").select(*ACCOUNT, wipe), allowMissingColumns=True
+    )
     if not store.exists():
-        store.replace(ledger_summary(spark, data_dir))
+        never = F.lit(None).cast(messages.schema["wipe"].dataType)
+        store.replace(ledger_summary(spark, data_dir).withColumn("wipe", never))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        log.add(batch, tag)
-        events = of_accounts(log.read(), batch)
-        wipes = recording.last_wipes(events)
-        stored = recording.as_stored(of_accounts(workspace.table("current_expenses"), batch))
-        parts = (
-            recording.apply_wipes(stored, wipes, workspace.table("starter_expenses")),
-            recording.sent_since(events.select(*ACCOUNT, "submitted_at", "amount"), wipes),
-            batch.withColumn("amount", F.lit(None).cast("double")),
+        start = _starting_totals(batch, store.read(), workspace.table("starter_expenses"))
+        amounts = arrived = batch.where(F.isnotnull("amount")).drop("wipe")
+        if log.exists():
+            amounts = arrived.unionByName(of_accounts(log.read(), start.where("is_wiped")))
+        spared = recording.sent_since(amounts, start.select(*ACCOUNT, "wipe.issued_at"))
+        added = spared.select(*ACCOUNT, F.lit(1).alias("n"), "amount")
+        totals = (
+            start.unionByName(added, allowMissingColumns=True)
+            .groupBy(*ACCOUNT)
+            .agg(
+                F.sum("n").alias("n_expenses"),
+                F.sum("amount").alias("total_spend"),
+                F.max("wipe").alias("wipe"),
+            )
         )
-        kept, submitted, touched = (part.select(*ACCOUNT, "amount") for part in parts)
-        store.add(summaries.ledger_totals(kept.union(submitted).union(touched)), tag)
+        # The totals go first: until they are stored, the log must not hold this batch.
+        store.add(summaries.with_mean_spend(totals), tag)
+        log.add(arrived, tag)
 
-    submissions = recording.validate_distinct(workspace.stream("expense_submissions"))
-    # A repeated command changes nothing, so only submissions need deduplicating.
-    messages = submissions.select(*ACCOUNT, "submitted_at", "amount").unionByName(
-        workspace.stream("account_commands").drop("received_at"), allowMissingColumns=True
-    )
     run_stream(workspace, "summary", messages, handle, interval)
-    return store.read()
+    return store.read().drop("wipe")
 
 
 def stream_import_ledger_files(
@@ -149,6 +161,31 @@ def stream_import_ledger_files(
     return records.select(*ACCOUNT, "record_no", "file_id", *LEDGER_COLUMNS)
 
 
+def _starting_totals(batch: DataFrame, stored: DataFrame, starter: DataFrame) -> DataFrame:
+    """Per account in a batch: the `wipe` in force, and the `n` and `amount` that expenses add to.
+
+    `is_wiped` tells that the wipe is new, so that the stored totals no longer count.
+    """
+    example = summaries.ledger_totals(cleaning.conform(starter), keys=())
+    example = example.select(F.struct("*")).scalar()
+    sent, wipe = F.col("_sent"), F.col("wipe")
+    is_wiped = sent.isNotNull() & (wipe.isNull() | (sent > wipe))
+
+    def starting(total: str) -> Column:
+        is_loaded = sent["command"] == recording.LOAD_STARTER
+        return F.when(~is_wiped, F.col(total)).when(is_loaded, example[total])
+
+    accounts = batch.groupBy(*ACCOUNT).agg(F.max("wipe").alias("_sent"))
+    totals = accounts.join(stored, list(ACCOUNT), "left").select(
+        *ACCOUNT,
+        F.greatest(sent, wipe).alias("wipe"),
+        is_wiped.alias("is_wiped"),
+        starting("n_expenses").alias("n"),
+        starting("total_spend").alias("amount"),
+    )
+    return materialize(totals, "starting-totals")
+
+
 def _newer_uploads(uploads: DataFrame, store: Store) -> DataFrame:
     """Each account's newest `upload` of a batch, unless the store holds a newer one."""
     upload = F.max(F.struct("uploaded_at", "file_id")).alias("upload")

@@ -107,7 +107,8 @@ def test_online_centroids_are_running_means_of_what_they_attract(spark, tmp_path
     first = models.stream_online_centroids(spark, data_dir, tmp_path)
     assert values(first, "centroid", "cluster") == [[2, 2], [1, 10], [1, 99]]
     # 5.5 is nearer to the second centroid as saved, but to the first as it has moved.
-    deliver(data_dir, expense_submissions=[submission(1, amount=4), submission(4, name="bus", amount=5.5)])
+    later = [submission(1, amount=4), submission(4, name="bus", amount=5.5)]
+    deliver(data_dir, expense_submissions=later)
     with stop_before_writing("online_models"):
         models.stream_online_centroids(spark, data_dir, tmp_path)
     final = models.stream_online_centroids(spark, data_dir, tmp_path)
