@@ -17,8 +17,9 @@ _UNROLLED = 5
 
 
 def is_complete(features: Sequence[str]) -> Column:
-    """Whether a row has a value for every feature."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features))
+    """Whether a row has a finite value for every feature."""
+    finite = " AND ".join(f"abs(`{name}`) < double('inf')" for name in features)
+    return F.expr(f"coalesce({finite}, false)")
 
 
 def pick(values: Column, slots: Column) -> Column:

@@ -159,13 +159,18 @@ def _factor(value: Column, standardize: bool) -> Column:
     """Aggregate a feature to its factor in `scale`; 0 if it is constant."""
     # Sums depend on their order in the last bits. Dropping those makes reruns agree.
     inverse_deviation = F.format_string("%.10e", F.try_divide(F.lit(1), F.stddev_pop(value)))
-    factor = inverse_deviation.try_cast("double") if standardize else F.lit(1.0)
+    factor = F.nanvl(inverse_deviation.try_cast("double"), F.lit(0.0)) if standardize else 1.0
     return F.coalesce(F.when(varies(F.min(value), F.max(value)), factor), F.lit(0.0))
 
 
 def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle into a fixed number of partitions: fitting costs more than its bytes suggest."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Shuffle by key onto all cores, since fitting costs more than the size in bytes suggests."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions <= spark.sparkContext.defaultParallelism:
+        # An explicit number keeps adaptive execution from merging partitions and idling cores.
+        return rows.repartition(partitions, *keys)
+    return rows.repartition(*keys)
 
 
 def _store(blocks: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -59,6 +59,11 @@ class Segmentation:
     keys: tuple[str, ...]
     features: tuple[str, ...] = FEATURES
 
+    def without_short_fits(self) -> Segmentation:
+        """Leave out the fits that have fewer clusters than their k, for lack of distinct rows."""
+        full = F.filter("fits", lambda fit: F.array_size(fit["centres"]) == fit["k"])
+        return replace(self, table=self.table.withColumn("fits", full))
+
     def best(self) -> DataFrame:
         """One row per ledger: all its `scores`, and the fields of its best fit if it has one."""
         scores = F.transform(

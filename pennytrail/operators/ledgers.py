@@ -67,13 +67,12 @@ class Ledgers:
         if not listed:
             return cls(tuple(keys), rows.repartition(*keys))
         if len(listed) <= most:
-            large = _is_among(listed, large.schema)
-            regular, oversized = rows.where(~large), rows.where(large)
-        else:
-            large = materialize(large, "oversized-keys")
-            regular = splittable_join(rows, large, keys, "anti")
-            oversized = splittable_join(rows, large, keys, "semi")
-        return cls(tuple(keys), regular.repartition(*keys), oversized, large)
+            is_large = _is_among(listed, large.schema)
+            regular = rows.where(~F.coalesce(is_large, F.lit(False))).repartition(*keys)
+            return cls(tuple(keys), regular, rows.where(is_large), is_large)
+        large = materialize(large, "oversized-keys")
+        regular = splittable_join(rows, large, keys, "anti").repartition(*keys)
+        return cls(tuple(keys), regular, splittable_join(rows, large, keys, "semi"), large)
 
     @classmethod
     def scattered(cls, rows: DataFrame, keys: Sequence[str] = ACCOUNT) -> Ledgers:
@@ -95,11 +94,6 @@ class Ledgers:
         """All rows as one DataFrame."""
         return reduce(DataFrame.unionByName, self.parts)
 
-    @property
-    def columns(self) -> list[str]:
-        """The column names."""
-        return self.parts[0].columns
-
     def require(self, *names: str) -> None:
         """Raise ValueError unless every named column is there."""
         require_columns(self.parts[0], names)

@@ -126,6 +126,16 @@ def last_command(commands: DataFrame, *kinds: str) -> DataFrame:
     )
 
 
+def issued_after(commands: DataFrame, applied: DataFrame) -> DataFrame:
+    """The commands that are later than their account's applied one. Both have one per account."""
+    place = F.struct("issued_at", "command_id")
+    return (
+        commands.join(applied.select(*ACCOUNT, place.alias("_applied")), list(ACCOUNT), "left")
+        .where(F.isnull("_applied.command_id") | (place > F.col("_applied")))
+        .drop("_applied")
+    )
+
+
 def last_wipes(commands: DataFrame) -> DataFrame:
     """Each account's last command that discards its ledger."""
     return last_command(commands, RESET, LOAD_STARTER)

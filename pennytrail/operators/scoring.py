@@ -170,15 +170,15 @@ def score_with_fallback(requests: Ledgers, models: DataFrame, shared: DataFrame)
 def explanation() -> Column:
     """Why a scored request got its cluster and category, in words."""
     outcome = F.format_string(
-        "The expense '%s' belongs to cluster %d, whose centroid is the nearest at a distance of "
-        "%.4f. That makes it %s, judged with a budget of %.2f.",
+        "The expense '%s' belongs to cluster %d because that centroid, %.4f away, is the nearest. "
+        "This makes it %s under the budget of %.2f given for scoring.",
         "expense_name",
         "cluster",
         "distance",
         "category",
         "budget",
     )
-    training = F.format_string("The model was trained with a budget of %.2f.", "model_budget")
+    training = F.format_string("The model had a budget of %.2f in training.", "model_budget")
     return F.concat_ws(" ", outcome, F.when(F.isnotnull("model_budget"), training))
 
 

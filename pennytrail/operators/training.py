@@ -55,7 +55,7 @@ class PooledTraining:
     ) -> PooledTraining:
         """Fit the raw history. Frequencies, budgets and categories remain each account's own."""
         rows = _classified(history, budget).pooled("category", *FEATURES)
-        segmentation = kmeans.fit(rows)
+        segmentation = kmeans.fit(rows).without_short_fits()
         under_each_k = (
             rows.lookup(segmentation.table.select("scale", "fits"))
             .select("category", *FEATURES, "scale", F.inline("fits"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import valid_date
 from pennytrail.functions.money import usable_budget
-from pennytrail.functions.relational import of_accounts
+from pennytrail.functions.relational import named, of_accounts
 from pennytrail.operators import analysis, cleaning, recording, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
@@ -54,7 +54,8 @@ def record(workspace: Workspace, submissions: DataFrame, tag: str) -> DataFrame:
     """Merge raw submissions into `ledger` and `rejected_submissions`, each at most once.
 
     Once the ledger is stored, only the accounts with new expenses are recounted, and only their
-    new and changed rows are written. Returns the accepted submissions, whether new or not.
+    new and changed rows are written. Expenses sent before an applied wipe stay out. Returns the
+    accepted submissions, whether new or not.
     """
     ledger, rejects = workspace.store("ledger", ROW_KEY), workspace.store("rejected_submissions")
     validated = recording.validate_distinct(submissions)
@@ -62,6 +63,8 @@ def record(workspace: Workspace, submissions: DataFrame, tag: str) -> DataFrame:
         return recording.accepted(validated)
     validated = materialize(validated, "submissions")
     accepted, rejected = recording.accepted(validated), recording.rejected(validated)
+    if (wipes := workspace.store("applied_wipes", ACCOUNT)).exists():
+        accepted = recording.sent_since(accepted, wipes.read())
     if rejects.exists():
         rejected = rejected.join(rejects.read(), "submission_id", "anti")
 
@@ -87,13 +90,22 @@ def record_expenses(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def replace_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply each account's last `reset` or `load_starter` command to `ledger`."""
+    """Apply each account's last `reset` or `load_starter` command to `ledger`.
+
+    `applied_wipes` remembers the commands, so that none of them strikes a second time.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
+    ledger, applied = workspace.store("ledger", ROW_KEY), workspace.store("applied_wipes", ACCOUNT)
+    tag = workspace.stage("account_commands").tag
     wipes = recording.last_wipes(workspace.table("account_commands"))
-    starter = workspace.table("starter_expenses")
-    rows = recording.apply_wipes(stored_ledger(workspace), wipes, starter)
-    recounted = cleaning.recount(Ledgers.of(rows)).rows
-    return workspace.store("ledger", ROW_KEY).replace(recounted.select(*STORED_COLUMNS))
+    if applied.exists():
+        wipes = recording.issued_after(wipes, applied.read())
+    if not ledger.holds(tag):
+        starter = workspace.table("starter_expenses")
+        rows = recording.apply_wipes(stored_ledger(workspace), wipes, starter)
+        ledger.replace(cleaning.recount(Ledgers.of(rows)).rows.select(*STORED_COLUMNS), tag)
+    applied.add(wipes, tag)
+    return ledger.read()
 
 
 def replay_ledger_log(
@@ -110,7 +122,9 @@ def replay_ledger_log(
     validated = recording.validate_distinct(workspace.table("expense_submissions"))
     new = materialize(recording.sent_since(recording.accepted(validated), wipes), "submissions")
     rebuilt = recording.append(start, new, order=("submitted_at", "origin_id"))
-    return workspace.store("ledger", ROW_KEY).replace(rebuilt.drop("changed"))
+    ledger = workspace.store("ledger", ROW_KEY).replace(rebuilt.drop("changed"))
+    workspace.store("applied_wipes", ACCOUNT).replace(wipes)
+    return ledger
 
 
 def reclassify_after_append(
@@ -224,20 +238,19 @@ def apply_budget_changes(
     store = workspace.store("budgets", ACCOUNT)
     budget = usable_budget("budget").alias("budget")
     if not store.exists():
-        never = F.lit(None).cast("struct<issued_at:timestamp_ntz,command_id:bigint>")
-        store.replace(
-            workspace.table("accounts").select(
-                *ACCOUNT, budget, never.alias("set_by"), F.lit("kept").alias("outcome")
-            )
-        )
-    stored = store.read().select(*ACCOUNT, F.col("set_by").alias("_set_before"), "outcome")
+        never_set = {
+            "issued_at": F.lit(None).cast("timestamp_ntz"),
+            "command_id": F.lit(None).cast("bigint"),
+            "outcome": F.lit("kept"),
+        }
+        store.replace(workspace.table("accounts").select(*ACCOUNT, budget, *named(never_set)))
+    stored = store.read()
+    commands = recording.last_command(workspace.table("account_commands"), recording.SET_BUDGET)
     outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
-    store.add(
-        recording.last_command(workspace.table("account_commands"), recording.SET_BUDGET)
-        .withColumn("set_by", F.struct("issued_at", "command_id"))
-        .join(stored, list(ACCOUNT), "left")
-        .where(F.isnull("_set_before") | (F.col("set_by") > F.col("_set_before")))
-        .select(*ACCOUNT, budget, "set_by", outcome.alias("outcome")),
-        workspace.stage("account_commands").tag,
+    changes = (
+        recording.issued_after(commands, stored)
+        .join(stored.select(*ACCOUNT, "outcome"), list(ACCOUNT), "left")
+        .select(*ACCOUNT, budget, "issued_at", "command_id", outcome.alias("outcome"))
     )
-    return store.read().select(*ACCOUNT, "budget", "set_by.command_id", "outcome")
+    store.add(changes, workspace.stage("account_commands").tag)
+    return store.read().drop("issued_at")

@@ -105,6 +105,19 @@ def test_a_wild_outlier_does_not_blur_the_other_clusters(spark):
     assert values(segmentation.assign(ledgers).rows, "cluster") == [0, 0, 0, 1, 1, 2]
 
 
+@pytest.mark.parametrize(("budget", "clusters"), [(1e-200, [0, 0, 1, 1]), (1e-320, [None] * 4)])
+def test_a_budget_that_overflows_the_share_does_not_fail_the_fit(spark, budget, clusters):
+    rows = numbered(expense(amount=amount) for amount in (1, 2, 30, 31))
+    ledgers = features.from_raw(Ledgers.of(frame(spark, SCHEMAS["history_expenses"], rows)), budget)
+    assert values(KMeans().fit(ledgers).assign(ledgers).rows, "cluster") == clusters
+
+
+def test_the_pooled_model_skips_a_k_above_the_number_of_distinct_rows(spark, tmp_path):
+    rows = numbered(expense(amount=amount) for amount in (1, 5, 30) * 3)
+    clusters = models.train_pooled_model(spark, deliver(tmp_path, history_expenses=rows))
+    assert values(clusters, "is_best", "k") == [False] * 2 + [True] * 3
+
+
 @pytest.mark.parametrize("keys", [("account_id",), ()])
 def test_fits_do_not_depend_on_row_order_or_partitioning(spark, small_dir, keys):
     rows = spark.createDataFrame(run_sql(small_dir, f"FROM {TRAINING_ROWS}"))
@@ -195,7 +208,8 @@ def test_explanations_quote_names_and_figures_plainly(spark, tmp_path):
     first, second = values(models.explain_assignment(spark, data_dir), "explanation", "request_id")
     figures = r"\D*0\D*12345678\.9000\D*x\D*500\.00\D*1000000000\.00\D*"
     assert re.fullmatch(rf"\D*'{re.escape(name)}'{figures}", first)
-    assert re.fullmatch(r"\D*'New expense'\D*0\D*2\.0000\D*undefined\D*500\.00\.", second)
+    assert re.fullmatch(r"\D*'New expense'\D*0\D*2\.0000\D*undefined\D*500\.00\D*", second)
+    assert ["training" in text for text in (first, second)] == [True, False]
 
 
 def test_a_restart_after_training_scores_without_training_again(

@@ -77,6 +77,24 @@ def test_a_restart_and_a_rerun_change_nothing(spark, small_dir, tmp_path, job, s
         assert_same_rows(job(spark, small_dir, tmp_path), expected)
 
 
+def test_a_reset_strikes_once_and_what_it_discarded_stays_out(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path / "in",
+        expense_submissions=[submission(1, day=1)],
+        account_commands=[command(1, "reset", day=2)],
+    )
+    upkeep.record_expenses(spark, data_dir, tmp_path)
+    assert upkeep.replace_ledger(spark, data_dir, tmp_path).isEmpty()
+    deliver(
+        data_dir,
+        expense_submissions=[submission(2, day=3)],
+        account_commands=[command(2, "reset", day=4, account_id=2)],
+    )
+    upkeep.record_expenses(spark, data_dir, tmp_path)
+    ledger = upkeep.replace_ledger(spark, data_dir, tmp_path)
+    assert values(ledger, "origin_id", "origin_id") == [2]
+
+
 def test_the_merged_report_equals_a_full_recomputation(spark, small_dir, tmp_path):
     upkeep.reclassify_after_append(spark, small_dir, tmp_path)
     columns = [*upkeep.ROW_KEY, "category", "frequency"]
