@@ -1,4 +1,4 @@
-"""Filters and joins in the forms that keep their plans cheap and their hot keys splittable."""
+"""Shuffles, filters and joins in the forms that keep plans cheap and hot keys splittable."""
 
 from __future__ import annotations
 
@@ -15,6 +15,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by key onto all cores, ahead of work that costs more than its bytes suggest."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions <= spark.sparkContext.defaultParallelism:
+        # An explicit number keeps adaptive execution from merging partitions and idling cores.
+        return rows.repartition(partitions, *keys)
+    return rows.repartition(*keys)
+
+
 def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to derive, without deriving them again.
 

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import pennytrail
+from pennytrail.functions.relational import spread
 from pennytrail.functions.vectors import collect_sorted, is_complete
 from pennytrail.operators.clustering.points import Points
 from pennytrail.operators.features import varies
@@ -78,7 +79,7 @@ def pack(
 
     whole = split = None
     if rows.regular is not None:
-        grouped = _spread(rows.regular, rows.keys).groupBy(*rows.keys, *carry)
+        grouped = spread(rows.regular, rows.keys).groupBy(*rows.keys, *carry)
         whole = then(grouped.agg(*figures, points(F.lit(1))))
     if rows.oversized is not None:
         large = replace(rows, regular=None)
@@ -89,7 +90,7 @@ def pack(
             large.aggregate([*columns, "_label"], F.count("*").alias("_copies"))
             .lookup(large.aggregate([], *figures).stored().rows)
             .with_columns(block=block)
-            .transform(_spread, [*rows.keys, "block"])
+            .transform(spread, [*rows.keys, "block"])
             .aggregate([*carry, "block"], *ledger_figures, points(F.col("_copies")))
             .rows
         )
@@ -163,16 +164,6 @@ def _factor(value: Column, standardize: bool) -> Column:
     return F.coalesce(F.when(varies(F.min(value), F.max(value)), factor), F.lit(0.0))
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by key onto all cores, since fitting costs more than the size in bytes suggests."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if partitions <= spark.sparkContext.defaultParallelism:
-        # An explicit number keeps adaptive execution from merging partitions and idling cores.
-        return rows.repartition(partitions, *keys)
-    return rows.repartition(*keys)
-
-
 def _store(blocks: DataFrame) -> DataFrame:
     """Store blocks with their points as raw bytes, which later passes read without conversion."""
     keep = [name for name in blocks.columns if name != "points"]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennytrail.functions.relational import named, splittable_join
+from pennytrail.functions.relational import named, splittable_join, spread
 from pennytrail.operators import ranking
 from pennytrail.schema import ACCOUNT, require_columns
 from pennytrail.sources.scratch import materialize
@@ -65,13 +65,13 @@ class Ledgers:
         large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
         listed = large.limit(most + 1).collect()
         if not listed:
-            return cls(tuple(keys), rows.repartition(*keys))
+            return cls(tuple(keys), spread(rows, keys))
         if len(listed) <= most:
             is_large = _is_among(listed, large.schema)
-            regular = rows.where(~F.coalesce(is_large, F.lit(False))).repartition(*keys)
+            regular = spread(rows.where(~F.coalesce(is_large, F.lit(False))), keys)
             return cls(tuple(keys), regular, rows.where(is_large), is_large)
         large = materialize(large, "oversized-keys")
-        regular = splittable_join(rows, large, keys, "anti").repartition(*keys)
+        regular = spread(splittable_join(rows, large, keys, "anti"), keys)
         return cls(tuple(keys), regular, splittable_join(rows, large, keys, "semi"), large)
 
     @classmethod

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pennytrail.functions import vectors
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.summaries import with_micro_share
-from pennytrail.schema import ACCOUNT, FEATURES, MICRO, PRIMARY
+from pennytrail.schema import ACCOUNT, FEATURES, MICRO, NO_CLUSTER, PRIMARY
 
 # Mean amounts within this relative tolerance tie for a role.
 TIE_TOLERANCE = 1e-9
@@ -124,6 +124,8 @@ def cluster_names(rows: Ledgers, clusters: DataFrame) -> DataFrame:
 def centroid_drift(assigned: Ledgers, models: DataFrame) -> DataFrame:
     """Per saved centroid: its `n_rows`, their `mean_distance`, and its `drift` from their mean."""
     keys = [*assigned.keys, "cluster"]
+    # Joining on a nullable cluster would make Spark derive it once more, just to filter out nulls.
+    assigned = assigned.with_columns(cluster=F.coalesce("cluster", F.lit(NO_CLUSTER)))
     members = assigned.aggregate(
         ["cluster"],
         F.count("*").alias("n_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennytrail.functions.money import budget_share, round_cents, spend_totals
+from pennytrail.functions.relational import where_derived
 from pennytrail.functions.vectors import collect_sorted
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, MICRO_OCCASIONAL, MICRO_RECURRING
@@ -88,9 +89,8 @@ def report(classified: DataFrame, identity: Sequence[str]) -> DataFrame:
 def named_micro_expenses(classified: Ledgers) -> Ledgers:
     """The small expenses that have a name, with a missing amount as 0."""
     is_micro = F.col("category").isin(MICRO_OCCASIONAL, MICRO_RECURRING)
-    return classified.where(is_micro & (F.col("expense_name") != "")).with_columns(
-        amount=F.coalesce("amount", F.lit(0.0))
-    )
+    micro = classified.transform(where_derived, is_micro & (F.col("expense_name") != ""))
+    return micro.with_columns(amount=F.coalesce("amount", F.lit(0.0)))
 
 
 def top_micro_expenses(classified: Ledgers, top: int = 5) -> DataFrame:

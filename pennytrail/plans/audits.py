@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pennytrail.operators import audit, profiles, scoring, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
-from pennytrail.schema import ACCOUNT, FEATURES, LINE
+from pennytrail.schema import ACCOUNT, FEATURES, LINE, NO_CLUSTER
 from pennytrail.sources.scratch import materialize
 
 __all__ = [
@@ -27,8 +27,6 @@ __all__ = [
     "two_way_summary",
 ]
 
-NO_CLUSTER = -1
-
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every past expense to the nearest cluster of its account's saved model."""

@@ -84,12 +84,11 @@ def prepare_csv_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     uploads = read_uploads(spark, data_dir)
     fixed = [*ledger_csv.RECORD_KEY, "expense_id", *PREPARED_COLUMNS]
     extras = _extra_headers(uploads, taken=[*fixed, "other_fields"])
-    raw = ledger_csv.well_formed(ledger_csv.split_records(uploads)).select(
-        *ledger_csv.RECORD_KEY,
-        *ledger_csv.ledger_fields(),
+    others = (
         F.array(*map(ledger_csv.field, extras)).alias("_extras"),
         _other_fields([*ledger_csv.HEADER_NAMES, *extras]).alias("other_fields"),
     )
+    raw = ledger_csv.ledger_rows(ledger_csv.split_records(uploads), extra=others)
     prepared = cleaning.prepare(Ledgers.bounded(raw, FILE)).rows.select(
         *fixed, *(F.get("_extras", i).alias(name) for i, name in enumerate(extras)), "other_fields"
     )
@@ -132,7 +131,7 @@ def resolve_features(
     )
     return (
         ledger_csv.well_formed(ledger_csv.explode_records(files))
-        .withColumns({name: ledger_csv.field(F.col(f"_{name}")) for name in BASIC_FEATURES})
+        .transform(ledger_csv.with_fields, {name: F.col(f"_{name}") for name in BASIC_FEATURES})
         .withColumns(values)
         .select("file_id", "record_no", *BASIC_FEATURES, status.alias("status"))
     )

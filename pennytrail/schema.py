@@ -31,6 +31,9 @@ CATEGORIES = (EXTRAORDINARY, MICRO_OCCASIONAL, MICRO_RECURRING, PRIMARY)
 MICRO = "micro"
 UNDEFINED = "undefined"
 
+# Stands for a null cluster where rows are grouped or joined by it.
+NO_CLUSTER = -1
+
 DEFAULT_BUDGET = 500.0
 
 

@@ -7,13 +7,13 @@ Ledgers of one known layout, of any size, go through Spark's own reader and writ
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennytrail.functions.relational import where_derived
+from pennytrail.functions.relational import spread, where_derived
 from pennytrail.schema import empty_table
 from pennytrail.sources import files
 
@@ -45,7 +45,7 @@ def split_header(uploads: DataFrame) -> DataFrame:
     """Spread the files over the cluster, and add each one's `header` names."""
     first_record = F.regexp_extract("csv_text", rf"\A(?:\r?\n)*+{_RECORD}", 1)
     return (
-        uploads.repartition("file_id")
+        spread(uploads, ["file_id"])
         .withColumn("csv_text", F.regexp_replace("csv_text", "\\A\ufeff", ""))
         .withColumn("header", F.transform(_split_fields(first_record), _unquote))
     )
@@ -83,19 +83,24 @@ def malformed(records: DataFrame) -> DataFrame:
 
 def field(header_name: Column | str) -> Column:
     """A record's text under the first header of exactly that name, else null."""
-    position = F.array_position("header", F.lit(header_name)).cast("int") - 1
-    text = _unquote(F.get("fields", position))
-    return F.when(~text.isin(*NULL_TEXTS), text)
+    return _unless_missing(_unquote(_raw_field(header_name)))
 
 
-def ledger_fields(header_names: Mapping[str, str] = HEADER_NAMES) -> list[Column]:
-    """A record's fields as raw text, under their column names."""
-    return [field(name).alias(column) for name, column in header_names.items()]
+def with_fields(records: DataFrame, headers: Mapping[str, Column | str]) -> DataFrame:
+    """Add the `field` under each header as a column, step by step so that nothing is repeated."""
+    return (
+        records.withColumns({column: _raw_field(header) for column, header in headers.items()})
+        .withColumns({column: _unquote(F.col(column)) for column in headers})
+        .withColumns({column: _unless_missing(F.col(column)) for column in headers})
+    )
 
 
-def ledger_rows(records: DataFrame, header_names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
+def ledger_rows(
+    records: DataFrame, header_names: Mapping[str, str] = HEADER_NAMES, extra: Sequence[Column] = ()
+) -> DataFrame:
     """The well-formed records as rows of raw text, matched to columns by header name."""
-    return well_formed(records).select(*RECORD_KEY, *ledger_fields(header_names))
+    headers = {column: name for name, column in header_names.items()}
+    return with_fields(well_formed(records), headers).select(*RECORD_KEY, *headers, *extra)
 
 
 def read_ledger_csv(
@@ -142,6 +147,14 @@ def _split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
 
 
+def _raw_field(header_name: Column | str) -> Column:
+    return F.get("fields", F.array_position("header", F.lit(header_name)).cast("int") - 1)
+
+
+def _unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*NULL_TEXTS), text)
+
+
 def _unquote(raw: Column) -> Column:
     inner = F.regexp_replace(raw, rf'\A"({_QUOTED_TEXT})"', "$1")
     return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)

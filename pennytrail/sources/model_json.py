@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennytrail.schema import FEATURES, UNDEFINED
+from pennytrail.functions.relational import spread
+from pennytrail.schema import ACCOUNT, FEATURES, UNDEFINED
 from pennytrail.sources import files
 
 # The figures under a model's `summary` key, and the columns that hold them.
@@ -76,7 +77,7 @@ def parse_models(saved: DataFrame) -> DataFrame:
 
     `cluster_categories` gets one label per centroid. `slots` gives each listed feature's place
     among the five features, or -1. `usable` says whether the model can score an expense, and
-    `flaw` why it cannot.
+    `flaw` why it cannot. Accounts' models come out partitioned like the regular ledgers.
     """
     label = _typed("try_element_at(_labels, string(i))", "STRING", "string")
     known = ", ".join(f"'{name}'" for name in FEATURES)
@@ -95,6 +96,8 @@ def parse_models(saved: DataFrame) -> DataFrame:
         {"flaw": _FLAW},
         {"usable": "flaw IS NULL"},
     )
+    if set(ACCOUNT) <= set(saved.columns):
+        saved = spread(saved, ACCOUNT)
     for step in steps:
         saved = saved.withColumns({name: F.expr(sql) for name, sql in step.items()})
     return saved.drop("_json", "_labels")

@@ -130,7 +130,7 @@ def _score_into(
     """Add `shape` of each batch of distinct scored requests to a store, and return its contents."""
 
     def handle(requests: DataFrame, tag: str) -> None:
-        saved = of_accounts(workspace.table("saved_models"), requests).repartition(*ACCOUNT)
+        saved = of_accounts(workspace.table("saved_models"), requests)
         scored = scoring.score_requests(Ledgers.of(requests), parse_models(saved))
         store.add(shape(scored), tag)
 

@@ -64,7 +64,8 @@ def largest_partition(rows):
 )
 def test_regular_ledgers_are_shuffled_once_and_stay_in_the_jvm(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
-    assert len(re.findall(r"\bExchange ", plan)) == 1
+    # The saved models have a shuffle of their own, which brings them to the rows.
+    assert len(re.findall(r"\bExchange ", plan)) == 1 + ("saved_models" in plan)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
