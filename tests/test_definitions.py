@@ -23,6 +23,8 @@ LAYOUT_JOBS = (
     "two_way_summary",
 )
 
+FITTING_JOBS = ("train_model", "analyze_with_history", "run_end_to_end")
+
 
 def always_and_exhaustively(always, everything):
     rest = (name for name in everything if name not in always)
@@ -62,16 +64,30 @@ def test_with_too_many_oversized_accounts_to_list_or_broadcast(spark, odd_dir, n
         assert_matches_definition(spark, odd_dir, name)
 
 
+@pytest.mark.parametrize("name", always_and_exhaustively(["train_model"], FITTING_JOBS))
+def test_all_but_the_fit_itself_is_the_same_in_any_layout(spark, odd_dir, name):
+    fitted = ("best_k", "scores", "centroids", "cluster_categories", "cluster", "silhouette")
+    regular = JOBS[name](spark, odd_dir).drop(*fitted).toArrow()
+    with settings(spark, LAYOUTS["hot_split"]):
+        assert_same_rows(JOBS[name](spark, odd_dir).drop(*fitted), regular)
+
+
 @pytest.mark.parametrize(
     "name",
     always_and_exhaustively(
-        ["run_end_to_end", "single_ledger_summary", "train_pooled_model"], JOBS
+        ["run_end_to_end", "single_ledger_summary", "train_pooled_model"],
+        [name for name in JOBS if name != "train_single_ledger_model"],
     ),
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 
 
+def test_an_empty_single_ledger_gets_an_untrained_model(spark, empty_dir):
+    (model,) = JOBS["train_single_ledger_model"](spark, empty_dir).collect()
+    assert (model["trained"], model["n_rows"], model["centroids"]) == (False, 0, [])
+
+
 @pytest.mark.parametrize(
     "name", always_and_exhaustively(["load_ledger"], [n for n in JOBS if n.startswith("stream_")])
 )
