@@ -71,7 +71,9 @@ def deliver(data_dir: Path, **tables: Iterable[tuple | dict] | pa.Table) -> str:
         folder = Path(table_path(str(data_dir), name))
         folder.mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
-        pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+        # Spark skips names that start with an underscore, so a running stream sees whole files.
+        pq.write_table(table, folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

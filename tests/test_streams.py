@@ -1,9 +1,13 @@
 """Streams fed in shuffled batches, with redeliveries and a stop in the middle."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
 from pennytrail.cli import JOBS
+from pennytrail.sources.store import Store
 from pennytrail.sources.tables import SCHEMAS
 from pennytrail.streaming import ledgers, ledgers_sql, models
 from tests.examples import command, expense, numbered, one_month, request, saved_model, submission
@@ -62,6 +66,30 @@ def test_recorded_expenses_get_consecutive_ids_that_never_change(spark, small_di
     assert all(ids[row["submission_id"]] == row["expense_id"] for row in records(halfway))
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):
+    data_dir = deliver(tmp_path / "in", score_requests=[request(1)])
+    store = Store(spark, f"{tmp_path}/live_scores")
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 180
+        while not store.holds(f"score.{batch}"):
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = models.stream_score_transactions
+        running = pool.submit(job, spark, data_dir, tmp_path, interval="1 second")
+        try:
+            wait_for(0)
+            deliver(data_dir, score_requests=[request(1), request(2)])
+            wait_for(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert values(running.result(), "request_id", "request_id") == [1, 2]
+
+
 def test_a_reset_discards_what_was_sent_before_it_whenever_that_arrives(spark, tmp_path):
     data_dir = deliver(
         tmp_path / "in",
