@@ -35,12 +35,24 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, as Spark would resolve it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
-    """Size, file count and modification time: enough to notice that an input has changed."""
+    """A digest of the path, length and modification time of each data file under `path`.
+
+    A folder's files are listed and hashed by Spark, which reads none of their contents.
+    """
     system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return content.getLength(), content.getFileCount(), modified
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return status.getLen(), status.getModificationTime()
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return tuple(listing.agg(F.count("*"), digest).first())
 
 
 def read_text_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
@@ -70,6 +82,10 @@ class OwnFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def remove(self) -> None:
         """Remove the folder and what was put in it."""
         self._system.cancelDeleteOnExit(self._location)

@@ -6,13 +6,12 @@ executor, is read column by column, and has a known size that Spark checks befor
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +20,13 @@ from pennytrail.sources.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, or else the session's warehouse."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -40,19 +35,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, **options: str
+) -> DataFrame:
     """Compute `rows` now, unless they came from here, and return them with their lineage cut.
 
-    The result belongs to the session `spark`, by default that of the rows.
+    The result belongs to the session `spark`, by default that of the rows. `options` go to the
+    Parquet writer.
     """
     if rows in _materialized:
         return rows
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(stored)
-    return stored
+    return _write(rows, spark, OwnFolder(spark, scratch_path(spark, label)), options)
+
+
+def distil(
+    spark: SparkSession, label: str, build: Callable[[], DataFrame], **options: str
+) -> DataFrame:
+    """`materialize` what `build` returns, and discard the tables that were made on the way."""
+    folder = OwnFolder(spark, scratch_path(spark, label))
+    with scratch_scope(spark):
+        return _write(build(), spark, folder, options)
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size on disk of a materialized table."""
+    return _materialized[table].size()
+
+
+def release(*tables: DataFrame) -> None:
+    """Discard materialized tables that nothing will read again."""
+    for table in tables:
+        _materialized.pop(table).remove()
 
 
 @contextmanager
@@ -67,6 +81,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _write(
+    rows: DataFrame, spark: SparkSession, folder: OwnFolder, options: dict[str, str]
+) -> DataFrame:
+    rows.write.options(**options).mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized[stored] = folder
+    return stored
+
+
 @cache
 def _session_folder(spark: SparkSession, root: str) -> OwnFolder:
     return OwnFolder(spark, f"{root}/pennytrail-{uuid.uuid4().hex}")
