@@ -88,6 +88,8 @@ class ChunkedEncoder:
         """The ids of all texts, and the offsets of the texts among them."""
         data, offsets = bytes_of(texts)
         is_cut = _safe_cuts(np.frombuffer(data.tobytes().translate(self._classes), np.uint8))
+        # What follows the last byte of a text belongs to the next one, and justifies no cut.
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
