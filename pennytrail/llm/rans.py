@@ -76,9 +76,10 @@ class RansCoder:
         parts = [np.zeros(0, "<u4")]
         for number in range(count) if stretches is None else stretches:
             remaining, checksum, states = checkpoints[number]
-            words = stream[len(stream) - int(remaining) :]
+            words, states = stream[len(stream) - int(remaining) :], states.astype(np.int64)
             parts.append(self._decode_stretch(states, words, min(stretch, size - number * stretch)))
-            if _checksum(parts[-1]) != checksum:
+            following = checkpoints["states"][number + 1] if number + 1 < count else _LOWEST_STATE
+            if _checksum(parts[-1]) != checksum or (states != following).any():
                 raise CorruptDataError(f"The symbols after checkpoint {number} are damaged")
         return np.concatenate(parts)
 
@@ -88,7 +89,8 @@ class RansCoder:
         return np.repeat(symbols, self.frequencies)
 
     def _decode_stretch(self, states: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
-        states, symbols, read = states.astype(np.int64), np.empty(size, "<u4"), 0
+        """The next `size` symbols. The `states` advance in place."""
+        symbols, read = np.empty(size, "<u4"), 0
         for start in range(0, size, len(states)):
             state = states[: size - start]
             slot = state & ((1 << self.precision) - 1)
