@@ -78,7 +78,7 @@ class PermutationIndex:
         self,
         queries: DataFrame,
         k: int = 20,
-        amplification: int = 20,
+        amplification: int = 30,
         block_rows: int = 1024,
     ) -> DataFrame:
         """The `k` largest inner products found per query: `query_id`, `rank`, `vec_id`, `score`.
