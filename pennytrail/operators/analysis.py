@@ -16,11 +16,18 @@ from pennytrail.schema import ACCOUNT, CURRENT, DEFAULT_BUDGET, SPEND_COLUMNS
 
 
 def classify_jointly(
-    stacked: DataFrame, budget: features.Budget = DEFAULT_BUDGET, keys: Sequence[str] = ACCOUNT
+    stacked: DataFrame,
+    budget: features.Budget = DEFAULT_BUDGET,
+    keys: Sequence[str] = ACCOUNT,
+    only_open: bool = False,
 ) -> Ledgers:
-    """Conform the rows of `cleaning.stack`, and add their features and category."""
-    conformed = Ledgers.of(stacked, keys).transform(cleaning.conform)
-    return patterns.classify(features.from_conformed(conformed, budget))
+    """Conform the rows of `cleaning.stack`, and add their features and category.
+
+    With `only_open`, accounts without open rows are dropped before any of that work.
+    """
+    ledgers = Ledgers.of(stacked, keys)
+    ledgers = _with_open_rows(ledgers) if only_open else ledgers
+    return patterns.classify(features.from_conformed(ledgers.transform(cleaning.conform), budget))
 
 
 def open_rows(rows: Ledgers) -> Ledgers:
@@ -28,7 +35,7 @@ def open_rows(rows: Ledgers) -> Ledgers:
     return rows.where(F.col("source") == CURRENT)
 
 
-def with_open_rows(rows: Ledgers) -> Ledgers:
+def _with_open_rows(rows: Ledgers) -> Ledgers:
     """All rows of the accounts whose open ledger is not empty."""
     return (
         rows.annotate([], _last_source=F.max("source"))

@@ -6,8 +6,7 @@ Equal points are counted first, so no number of copies can swell a block.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import pennytrail
-from pennytrail.functions.relational import spread
-from pennytrail.functions.vectors import collect_sorted, is_complete
+from pennytrail.functions.relational import named, spread
+from pennytrail.functions.vectors import is_complete
 from pennytrail.operators.clustering.points import Points
 from pennytrail.operators.features import varies
 from pennytrail.operators.ledgers import Ledgers, Step, task_row_limit
@@ -32,16 +31,13 @@ cloudpickle.register_pickle_by_value(pennytrail)
 # A block of an oversized ledger has this fraction of the rows that a task may hold.
 BLOCKS_PER_TASK = 4
 
-# How many block summaries one task merges.
-FAN_IN = 32
-
 # The key of the only ledger when a whole table is clustered as one.
 POOLED_KEY = "_ledger"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows of keys, `points`, and the ledger's `n_rows` and `scale`.
+    """Rows of keys, `points`, and the ledger's `n_rows`, `mean` and `scale`.
 
     `whole` holds the ledgers that are one block. `split` holds the others, numbered by `block`,
     and is stored, because every iteration reads it.
@@ -58,19 +54,26 @@ def pack(
     standardize: bool = True,
     label: Column | int = 0,
     carry: Sequence[str] = (),
+    figures: Mapping[str, Column] | None = None,
     then: Step = lambda blocks: blocks,
 ) -> Blocks:
     """Pack each ledger's complete rows. Rows whose `label` is null shape the scale only.
 
-    `carry` names columns that are the same throughout a ledger and that its blocks keep. `then`
-    adjusts the blocks while `points` is still an array of (values, label, weight).
+    `carry` names columns that are the same throughout a ledger, and `figures` are aggregates over
+    all its rows; its blocks keep both. `then` adjusts the blocks while `points` is still an array
+    of (values, label, weight).
     """
     complete = is_complete(features)
     is_point = complete & F.isnotnull("_label")
     columns = list(dict.fromkeys([*carry, *features]))
-    rows = ledgers.select(*columns, F.lit(label).cast("int").alias("_label"))
-    factors = (_factor(F.when(complete, F.col(name)), standardize) for name in features)
-    figures = (F.count_if(is_point).alias("n_rows"), F.array(*factors).alias("scale"))
+    rows = ledgers.with_columns(_label=F.lit(label).cast("int"))
+    present = [F.when(complete, F.col(name)) for name in features]
+    figures = {
+        "n_rows": F.count_if(is_point),
+        "mean": F.array(*(F.avg(value).cast("double") for value in present)),
+        "scale": F.array(*(_factor(value, standardize) for value in present)),
+        **(figures or {}),
+    }
 
     def points(weight: Column) -> Column:
         values = F.array(*features).cast("array<double>").alias("values")
@@ -80,15 +83,15 @@ def pack(
     whole = split = None
     if rows.regular is not None:
         grouped = spread(rows.regular, rows.keys).groupBy(*rows.keys, *carry)
-        whole = then(grouped.agg(*figures, points(F.lit(1))))
+        whole = then(grouped.agg(*named(figures), points(F.lit(1))))
     if rows.oversized is not None:
         large = replace(rows, regular=None)
         block_rows = max(task_row_limit(rows.oversized.sparkSession) // BLOCKS_PER_TASK, 1)
         block = F.pmod(F.xxhash64(*features), F.floor(F.col("n_rows") / block_rows) + 1)
-        ledger_figures = (F.first(name).alias(name) for name in ("n_rows", "scale"))
+        ledger_figures = (F.first(name).alias(name) for name in figures)
         split = then(
             large.aggregate([*columns, "_label"], F.count("*").alias("_copies"))
-            .lookup(large.aggregate([], *figures).stored().rows)
+            .lookup(large.aggregate([], *named(figures)).stored().rows)
             .with_columns(block=block)
             .transform(spread, [*rows.keys, "block"])
             .aggregate([*carry, "block"], *ledger_figures, points(F.col("_copies")))
@@ -127,35 +130,10 @@ def map_blocks(
                 made = map(pa.array, columns, produced_types)
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
 
-    needed = dict.fromkeys([*keep, *arguments, "scale", "points"])
+    needed = dict.fromkeys([*keep, *arguments, "mean", "scale", "points"])
     return blocks.select(*needed).mapInArrow(run, result)
 
 
-def condense(
-    blocks: DataFrame, group: Sequence[str], most_blocks: int, centres: str | None = None
-) -> DataFrame:
-    """Reduce the split blocks of each group to one, by summarizing and merging `FAN_IN` at a time.
-
-    With `centres`, points are first labelled by the nearest of that column's centres.
-    """
-    group, arguments = [*group, "scale"], [centres] if centres else []
-    merged = F.flatten(collect_sorted("block", "points")["points"]).alias("points")
-    while True:
-        blocks = (
-            map_blocks(blocks, [*group, "block"], _summarize, "points array<binary>", arguments)
-            .groupBy(*group, F.floor(F.col("block") / FAN_IN).alias("block"))
-            .agg(merged)
-        )
-        most_blocks, arguments = math.ceil(most_blocks / FAN_IN), []
-        if most_blocks <= 1:
-            return blocks
-
-
-def count_blocks(blocks: DataFrame) -> int:
-    """The most blocks that any one ledger is split into."""
-    return (blocks.agg(F.max("block")).first()[0] or 0) + 1
-
-
 def _factor(value: Column, standardize: bool) -> Column:
     """Aggregate a feature to its factor in `scale`; 0 if it is constant."""
     # Sums depend on their order in the last bits. Dropping those makes reruns agree.
@@ -167,28 +145,24 @@ def _factor(value: Column, standardize: bool) -> Column:
 def _store(blocks: DataFrame) -> DataFrame:
     """Store blocks with their points as raw bytes, which later passes read without conversion."""
     keep = [name for name in blocks.columns if name != "points"]
-    return materialize(map_blocks(blocks, keep, _encode, "points array<binary>"), "blocks")
-
-
-def _summarize(points: Points, centres: list | None = None) -> Iterator[tuple]:
-    labels = points.nearest(np.array(centres)) if centres and len(points) else None
-    return _encode(points.summary(labels))
+    return materialize(map_blocks(blocks, keep, _encode, "points binary"), "blocks")
 
 
 def _encode(points: Points) -> Iterator[tuple]:
-    table = np.column_stack([points.values, points.labels, points.weights, points.spreads])
-    yield ([table.tobytes()],)
+    yield (np.column_stack([points.values, points.labels, points.weights]).tobytes(),)
 
 
 def _decode(batch: pa.RecordBatch) -> Iterator[Points]:
-    is_encoded = not pa.types.is_struct(batch["points"].type.value_type)
-    for block, scale in zip(batch["points"], batch["scale"].to_pylist(), strict=True):
+    is_encoded = not pa.types.is_nested(batch["points"].type)
+    figures = (batch[name].to_pylist() for name in ("mean", "scale"))
+    for block, mean, scale in zip(batch["points"], *figures, strict=True):
         if is_encoded:
-            table = np.frombuffer(b"".join(block.as_py())).reshape(-1, len(scale) + 3)
+            table = np.frombuffer(block.as_py()).reshape(-1, len(scale) + 2)
         else:
             table = _distinct_points(block.values, len(scale))
-        labels, weights, spreads = table[:, -3:].T.copy()
-        yield Points(table[:, :-3], weights, spreads, labels.astype(int), np.array(scale))
+        table = np.asfortranarray(table)
+        own = table[:, :-2], table[:, -1], table[:, -2].astype(int)
+        yield Points(*own, np.array(mean, dtype=float), np.array(scale))
 
 
 def _distinct_points(points: pa.StructArray, width: int) -> np.ndarray:
@@ -200,4 +174,4 @@ def _distinct_points(points: pa.StructArray, width: int) -> np.ndarray:
     is_first = np.ones(len(table), dtype=bool)
     is_first[1:] = (table[1:] != table[:-1]).any(axis=1)
     copies = np.bincount(is_first.cumsum() - 1, weights.to_numpy()[order])
-    return np.column_stack([table[is_first], copies, np.zeros(len(copies))])
+    return np.column_stack([table[is_first], copies])

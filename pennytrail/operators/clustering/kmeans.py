@@ -2,47 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions import vectors
-from pennytrail.functions.relational import splittable_join
-from pennytrail.operators.clustering import lloyd
-from pennytrail.operators.clustering.blocks import (
-    POOLED_KEY,
-    condense,
-    count_blocks,
-    map_blocks,
-    pack,
-)
-from pennytrail.operators.clustering.points import EXACT_POINTS, MAX_ITERATIONS, Points
+from pennytrail.operators.clustering.blocks import pack
+from pennytrail.operators.clustering.cells import Cells
+from pennytrail.operators.clustering.lloyd import Fit, Iteration
+from pennytrail.operators.clustering.passes import Pass, run_passes
+from pennytrail.operators.clustering.points import Points
+from pennytrail.operators.clustering.silhouette import SILHOUETTE_ERROR, Scores, Scoring
+from pennytrail.operators.clustering.starts import search_starts
+from pennytrail.operators.features import available_features
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
-from pennytrail.sources.scratch import materialize
+from pennytrail.sources.scratch import distil
 
 TOO_FEW_ROWS = "Too few complete rows to cluster."
+EMPTY_K_RANGE = "No k in the range is at least 2 and below the number of complete rows."
 ALL_ALIKE = "All complete rows have the same features."
 
-# A fit over many blocks is done once an iteration moves no more than this share of its rows.
-SETTLED_SHARE = 0.003
-
-# A summary is cheap to search compared with its ledger, so it gets this many times the starts.
-SUMMARY_STARTS_FACTOR = 3
-
-_FIT_FIELDS = {
-    "k": "int",
-    "centres": "array<array<double>>",
-    "centroids": "array<array<double>>",
-    "sizes": "array<bigint>",
-    "inertia": "double",
-    "silhouette": "double",
-}
-_FITS_TYPE = f"array<struct<{','.join(f'{name}:{kind}' for name, kind in _FIT_FIELDS.items())}>>"
+_FIT_FIELDS = (
+    "k: int, centres: array<array<double>>, centroids: array<array<double>>, sizes: array<bigint>, "
+    "label_sizes: array<array<bigint>>, inertia: double, converged: boolean, silhouette: double"
+)
 
 
 @dataclass(frozen=True)
@@ -51,8 +38,9 @@ class Segmentation:
 
     Its columns are the keys, `n_rows` (complete rows), `scale`, `message` (why nothing was
     fitted) and `fits`. Each fit has its `k`, the `centres` whose nearness decides a row's cluster,
-    the clusters' means as `centroids` and their `sizes`, `inertia` and `silhouette`. Centres and
-    centroids are in original units, and equal once a fit has converged.
+    the clusters' means as `centroids`, their `sizes` (and `label_sizes`, the same by label), its
+    `inertia` and `silhouette`, and whether it `converged`. Centres and centroids are in original
+    units, and equal once no row changes cluster.
     """
 
     table: DataFrame
@@ -69,9 +57,8 @@ class Segmentation:
         scores = F.transform(
             "fits", lambda fit: F.struct(fit["k"].alias("k"), fit["silhouette"].alias("silhouette"))
         )
-        return self.table.withColumn("_best", _best_fit()).select(
-            *self.keys, "n_rows", "scale", "message", scores.alias("scores"), "_best.*"
-        )
+        chosen = self.table.withColumns({"scores": scores, "_best": _best_fit()})
+        return chosen.select("*", "_best.*").drop("fits", "_best")
 
     def candidates(self) -> DataFrame:
         """One row per ledger and fit, with `is_best`."""
@@ -102,8 +89,8 @@ class Segmentation:
         )
 
     def scores(self) -> DataFrame:
-        """The silhouette of each ledger and k."""
-        return self.candidates().select(*self.keys, "k", "silhouette", "is_best")
+        """The silhouette of each ledger and k, and whether that fit converged."""
+        return self.candidates().select(*self.keys, "k", "silhouette", "is_best", "converged")
 
     def centroid_table(self) -> DataFrame:
         """One row per cluster of each best fit: `n_rows`, and one column per feature."""
@@ -153,100 +140,151 @@ class Segmentation:
 class KMeans:
     """How to cluster each ledger.
 
-    `k` is a number of clusters, or a range to choose from by the mean Euclidean silhouette. Each
-    fit is the best of `starts` k-means++ runs. Clusters are numbered roughly by their first
-    feature, none is empty, and the result does not depend on row order or partitioning.
+    `k` is a number of clusters, or a range to choose from by the mean Euclidean silhouette, which
+    is computed to within `silhouette_error`. Without `features`, a table is clustered on the five
+    if it has them all, and else on the basic three.
+
+    One procedure serves ledgers of every size. For each k, `starts` k-means++ runs are made on a
+    summary of all rows in up to `summary_cells` cells. That with the least inertia over the rows
+    themselves goes on with Lloyd's iterations over them, moving a centre that loses all its rows to
+    the worst-served one. It has converged once no more than the share `tolerance` of the rows
+    changes cluster, and stops unconverged after `max_iterations`. Clusters are numbered roughly by
+    their first feature. The result does not depend on row order, partitioning or task size.
     """
 
-    features: tuple[str, ...] = FEATURES
+    features: tuple[str, ...] | None = None
     k: int | range = range(2, 6)
     standardize: bool = True
     starts: int = 10
     seed: int = 42
+    tolerance: float = 0.003
+    max_iterations: int = 300
+    summary_cells: int = 2048
+    silhouette_error: float = SILHOUETTE_ERROR
 
     def __post_init__(self) -> None:
-        if not self.features:
+        if self.features is not None and not self.features:
             raise ValueError("The feature list is empty")
-        if isinstance(self.k, range) and max(self.k, default=0) < 2:
-            raise ValueError("Choosing k needs a range that reaches 2 or more")
         if isinstance(self.k, int) and self.k < 1:
             raise ValueError("k must be at least 1")
-        if self.starts < 1:
-            raise ValueError("starts must be at least 1")
-
-    def fit(self, ledgers: Ledgers) -> Segmentation:
-        """Fit every ledger now, on its rows that have all the features."""
-        return Segmentation(materialize(self.fits(ledgers), "fits"), ledgers.keys, self.features)
-
-    def fits(self, ledgers: Ledgers, k_column: str | None = None) -> DataFrame:
-        """The table of a `Segmentation`, for callers that store it themselves.
+        if min(self.starts, self.max_iterations) < 1:
+            raise ValueError("starts and max_iterations must be at least 1")
+
+    def fit(self, ledgers: Ledgers, **options) -> Segmentation:
+        """`plan` with the models computed and stored now."""
+        spark = ledgers.rows.sparkSession
+        table = distil(spark, "fits", lambda: self.plan(ledgers, **options).table)
+        return Segmentation(table, ledgers.keys, self._features_of(ledgers))
+
+    def plan(
+        self,
+        ledgers: Ledgers,
+        k_column: str | None = None,
+        labels: Sequence[Column] = (),
+        figures: Mapping[str, Column] | None = None,
+    ) -> Segmentation:
+        """Fit every ledger on its rows that have all the features, for a caller that reads it once.
 
         `k_column` overrides `k` with a column that holds each ledger's own number of clusters.
+        `labels` are conditions of which each row meets one; `label_sizes` counts them per cluster.
+        `figures` are aggregates over all rows of a ledger, which become columns of the table.
         """
-        ledgers.require(*self.features)
-        choose = k_column is None and isinstance(self.k, range)
+        features = self._features_of(ledgers)
+        ledgers.require(*features)
         task = self._task(k_column)
         blocks = pack(
             ledgers,
-            self.features,
+            features,
             self.standardize,
+            label=F.array_position(F.array(*labels), True) - 1 if labels else 0,
             carry=[k_column] if k_column else [],
+            figures=figures,
             then=lambda packed: packed.withColumns(task),
         )
-        ledger = [*blocks.keys, "n_rows", "scale", "message"]
-        parts = []
-        if blocks.whole is not None:
-            fit = partial(_fit_whole, starts=self.starts, seed=self.seed, score=choose)
-            parts.append(map_blocks(blocks.whole, ledger, fit, f"fits {_FITS_TYPE}", ["ks"]))
-        if blocks.split is not None:
-            fits = self._fit_split(blocks.split, blocks.keys, choose)
-            parts.append(
-                blocks.split.select(*ledger)
-                .distinct()
-                .join(fits, blocks.keys, "left")
-                .withColumn("fits", F.coalesce("fits", F.array()))
-            )
-        return reduce(DataFrame.unionByName, parts).drop(POOLED_KEY)
+        choose = k_column is None and isinstance(self.k, range)
+        search = _Search(
+            self.starts,
+            self.seed,
+            self.tolerance,
+            self.max_iterations,
+            self.summary_cells,
+            self.silhouette_error if choose else None,
+            len(labels) or 1,
+        )
+        keep = ["n_rows", "scale", "message", *(figures or ())]
+        table = run_passes(blocks, search.start, ["ks", "n_rows"], _FIT_FIELDS, keep)
+        return Segmentation(table.withColumnRenamed("result", "fits"), ledgers.keys, features)
+
+    def _features_of(self, ledgers: Ledgers) -> tuple[str, ...]:
+        return self.features or available_features(ledgers.rows.columns)
 
     def _task(self, k_column: str | None) -> dict[str, Column]:
         """Per ledger: the values of k to fit as `ks`, or a `message` if there are none."""
         n_rows = F.col("n_rows")
         if k_column is None and isinstance(self.k, range):
-            ks = F.filter(F.lit(sorted(k for k in self.k if k >= 2)), lambda k: k < n_rows)
-            too_few, alike = F.array_size(ks) == 0, F.array_max("scale") == 0
+            wanted = F.lit(sorted(k for k in self.k if k >= 2)).cast("array<int>")
+            ks = F.filter(wanted, lambda k: k < n_rows)
+            message = (
+                F.when(n_rows < 3, TOO_FEW_ROWS)
+                .when(F.array_size(ks) == 0, EMPTY_K_RANGE)
+                .when(F.array_max("scale") == 0, ALL_ALIKE)
+            )
         else:
             k = F.col(k_column) if k_column else F.lit(self.k)
-            ks, too_few, alike = F.array(k), k.isNull() | (n_rows < k), F.lit(False)
-        message = F.when(too_few, TOO_FEW_ROWS).when(alike, ALL_ALIKE)
+            ks, message = F.array(k), F.when(k.isNull() | (n_rows < k), TOO_FEW_ROWS)
         return {"ks": F.when(message.isNull(), ks), "message": message}
 
-    def _fit_split(self, blocks: DataFrame, keys: list[str], score: bool) -> DataFrame:
-        """Search a summary of each ledger, then iterate and score over all its blocks."""
-        fit = [*keys, "k"]
-        blocks = blocks.where(F.isnotnull("ks"))
-        most_blocks = count_blocks(blocks)
-        search = partial(_search, starts=self.starts * SUMMARY_STARTS_FACTOR, seed=self.seed)
-        summaries = condense(blocks, [*keys, "ks"], most_blocks)
-        starts = map_blocks(summaries, keys, search, "k int, centres array<array<double>>", ["ks"])
-        fits = lloyd.iterate(blocks, keys, starts, MAX_ITERATIONS, SETTLED_SHARE)
-        if score:
-            paired = splittable_join(blocks, fits.select(*fit, "centres"), keys, "inner")
-            labelled = condense(paired, fit, most_blocks, centres="centres")
-            fits = fits.join(map_blocks(labelled, fit, _score, "silhouette double"), fit)
-        else:
-            fits = fits.withColumn("silhouette", F.lit(None).cast("double"))
-        return fits.groupBy(*keys).agg(vectors.collect_sorted(*_FIT_FIELDS).alias("fits"))
+
+@dataclass(frozen=True)
+class _Search:
+    """The first pass of a fit, which finds the starts, and what follows the iterations."""
+
+    starts: int
+    seed: int
+    tolerance: float
+    iterations: int
+    summary_cells: int
+    silhouette_error: float | None
+    label_count: int
+    ks: Sequence[int] = ()
+    n_rows: int = 0
+
+    def start(self, ks: Sequence[int] | None, n_rows: int) -> Pass | list[tuple]:
+        return replace(self, ks=ks, n_rows=n_rows) if ks else []
+
+    def measure(self, points: Points) -> dict:
+        # A summary has over half its budget of cells, or all points, and so enough for every k.
+        return {"summary": Cells.of(points, max(self.summary_cells, 2 * max(self.ks)))}
+
+    def conclude(self, measured: dict) -> Pass:
+        summary = measured["summary"].points
+        return Iteration(
+            np.repeat(self.ks, self.starts),
+            search_starts(summary, self.ks, self.starts, self.seed, self.iterations),
+            self._score,
+            self.iterations,
+            self.tolerance,
+            label_count=self.label_count,
+        )
+
+    def _score(self, fits: list[Fit]) -> Pass | list[tuple]:
+        def describe(scores: dict[int, Scores]) -> list[tuple]:
+            return [_fit_row(fit, scores[fit.k].mean if scores else None) for fit in fits]
+
+        if self.silhouette_error is None:
+            return describe({})
+        clusterings = {fit.k: fit.centres for fit in fits}
+        return Scoring.start(clusterings, self.n_rows, self.silhouette_error, describe)
 
 
 # The five standardized features, with 2 to 5 clusters chosen by silhouette.
-AUTO_K = KMeans()
+AUTO_K = KMeans(FEATURES)
 
 
 def fit_with_chosen_k(ledgers: Ledgers, choice: KMeans, final: KMeans) -> Segmentation:
     """Choose each ledger's k as `choice` does, then fit `final`'s features with that k."""
     chosen = choice.fit(ledgers).best().select(*ledgers.keys, F.col("k").alias("_chosen_k"))
-    fits = final.fits(ledgers.lookup(chosen), k_column="_chosen_k")
-    return Segmentation(materialize(fits, "fits"), ledgers.keys, final.features)
+    return final.fit(ledgers.lookup(chosen), k_column="_chosen_k")
 
 
 def _best_fit() -> Column:
@@ -255,41 +293,6 @@ def _best_fit() -> Column:
     return F.get(F.filter("fits", lambda fit: fit["silhouette"].eqNullSafe(top)), 0)
 
 
-def _search(points: Points, ks: Sequence[int], starts: int, seed: int) -> Iterator[tuple]:
-    for k, centres in zip(ks, points.summary().search(ks, starts, seed), strict=True):
-        yield k, centres.tolist()
-
-
-def _score(points: Points) -> Iterator[tuple]:
-    yield (_mean_silhouette(points, points.labels),)
-
-
-def _fit_whole(
-    points: Points, ks: Sequence[int] | None, starts: int, seed: int, score: bool
-) -> Iterator[tuple]:
-    fits = []
-    if len(points) > EXACT_POINTS:
-        starts *= SUMMARY_STARTS_FACTOR
-    for k, found in _search(points, ks, starts, seed) if ks else ():
-        centres, sizes, labels = _converge(points, np.array(found))
-        inertia = points.squared_distances(centres).min(axis=0) @ points.weights
-        silhouette = _mean_silhouette(points, labels) if score else None
-        centres = centres.tolist()
-        fits.append((k, centres, centres, sizes.astype(int).tolist(), inertia, silhouette))
-    yield (fits,)
-
-
-def _converge(points: Points, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Iterate to the end, moving any centre that loses all its points to the worst-served one."""
-    for _ in centres:
-        centres, sizes, labels = points.lloyd(centres)
-        if sizes.all():
-            return centres, sizes, labels
-        worst = points.squared_distances(centres).min(axis=0).argmax()
-        centres[sizes.argmin()] = points.values[worst]
-    return points.lloyd(centres[sizes > 0])
-
-
-def _mean_silhouette(points: Points, labels: np.ndarray) -> float | None:
-    _, sizes, sums = points.silhouettes(labels)
-    return sums.sum() / sizes.sum() if len(sizes) > 1 else None
+def _fit_row(fit: Fit, silhouette: float | None) -> tuple:
+    arrays = fit.centres, fit.centroids, fit.sizes.sum(axis=1).astype(int), fit.sizes.astype(int)
+    return fit.k, *(array.tolist() for array in arrays), fit.inertia, fit.converged, silhouette

@@ -2,62 +2,132 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import splittable_join, where_derived
-from pennytrail.functions.vectors import collect_sorted, pick
-from pennytrail.operators.clustering.blocks import map_blocks, pack
+from pennytrail.functions.vectors import pick
+from pennytrail.operators.clustering.blocks import pack
+from pennytrail.operators.clustering.passes import Pass, run_passes
 from pennytrail.operators.clustering.points import Points
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
-from pennytrail.sources.scratch import materialize
 
 # When refining saved centroids, distances this close to the smallest tie with it.
 REFINE_TIE = 1e-9
 
-_TALLY = (
-    "cluster int, feature int, centre double, size double, total double, inertia double, "
-    "moved double"
-)
-
-
-def iterate(
-    blocks: DataFrame,
-    keys: Sequence[str],
-    starts: DataFrame,
-    iterations: int,
-    settled_share: float = 0.0,
-    tie: float = 0.0,
-) -> DataFrame:
-    """Improve `starts`, rows of keys, `k` and `centres`, on materialized split blocks.
-
-    All ledgers and values of k advance in the same Spark job. Each block adds up its own points,
-    and only those sums are shuffled. A fit leaves the loop once no more than `settled_share` of
-    its rows change cluster. The result has the last `centres` that rows were assigned to, the
-    `inertia` of that assignment, and the `sizes` and means (`centroids`) of its clusters.
+# Squared distances that differ by less than this share are equal but for the order of summing.
+_NOISE = 1e-9
+
+
+class Fit(NamedTuple):
+    """The last `centres` that rows were assigned to, and what that assignment gave."""
+
+    k: int
+    centres: np.ndarray
+    centroids: np.ndarray
+    # The rows of each cluster, by label.
+    sizes: np.ndarray
+    inertia: float
+    converged: bool
+
+
+@dataclass(frozen=True)
+class Tally:
+    """For each run: the sums of one assignment, and the point that it serves worst."""
+
+    sizes: np.ndarray
+    sums: np.ndarray
+    inertia: np.ndarray
+    moved: np.ndarray
+    # The negated squared distance and then the values, so that the least is the worst served.
+    worst: list[tuple]
+
+    def __add__(self, other: Tally) -> Tally:
+        return Tally(
+            self.sizes + other.sizes,
+            self.sums + other.sums,
+            self.inertia + other.inertia,
+            self.moved + other.moved,
+            list(map(min, self.worst, other.worst)),
+        )
+
+
+@dataclass(frozen=True)
+class Iteration:
+    """A pass that assigns all rows in several runs at once, each with its k and its `centres`.
+
+    Of the runs with the same k, only that with the least inertia goes on. A run has converged when
+    no more than the share `tolerance` of the rows has changed cluster; after `remaining` passes it
+    ends regardless. With `reseed`, a centre without rows moves to the worst-served point, and is
+    dropped if all points are served exactly. `then` takes over the finished fits.
     """
-    fit = [*keys, "k"]
-    active = materialize(starts, "centres").withColumn(
-        "previous", F.lit(None).cast("array<array<double>>")
-    )
-    finished = []
-    for remaining in reversed(range(iterations)):
-        paired = splittable_join(blocks, active, keys, "inner")
-        tallies = map_blocks(paired, fit, partial(_tally, tie=tie), _TALLY, ["centres", "previous"])
-        fits = materialize(_combine(tallies, fit), "centres")
-        is_settled = (F.col("moved_share") <= settled_share) | F.lit(remaining == 0)
-        finished.append(fits.where(is_settled).drop("moved_share"))
-        active = fits.where(~is_settled).select(
-            *fit, F.col("centroids").alias("centres"), F.col("centres").alias("previous")
+
+    ks: np.ndarray
+    centres: np.ndarray
+    then: Callable[[list[Fit]], Pass | list[tuple]]
+    remaining: int
+    tolerance: float = 0.0
+    reseed: bool = True
+    tie: float = 0.0
+    label_count: int = 1
+    previous: np.ndarray | None = None
+    finished: tuple[Fit, ...] = ()
+
+    def measure(self, points: Points) -> dict:
+        chunks = points.chunks(self.centres[..., 0].size)
+        return {"tally": reduce(add, map(self._tally, chunks))}
+
+    def conclude(self, measured: dict) -> Pass | list[tuple]:
+        tally, finished, going_on = measured["tally"], list(self.finished), []
+        sizes = tally.sizes.sum(axis=2, keepdims=True)
+        means = np.divide(tally.sums, sizes, out=self.centres.copy(), where=sizes > 0)
+        for k in np.unique(self.ks).tolist():
+            costs = np.where(self.ks == k, tally.inertia, np.inf)
+            run = (costs <= costs.min() * (1 + _NOISE) + _NOISE**2).argmax()
+            is_used, is_filled = np.isfinite(self.centres[run, :, 0]), sizes[run, :, 0] > 0
+            (empty,), (gap, *worst) = (is_used & ~is_filled).nonzero(), tally.worst[run]
+            needs_repair = self.reseed and len(empty) > 0 and -gap > _NOISE**2
+            converged = not needs_repair and tally.moved[run] <= self.tolerance * sizes[run].sum()
+            if converged or self.remaining == 1:
+                own = run, is_filled if self.reseed else is_used
+                outcome = self.centres[own], means[own], tally.sizes[own], tally.inertia[run]
+                finished.append(Fit(k, *outcome, bool(converged)))
+                continue
+            if needs_repair:
+                means[run, empty[0]] = worst
+            going_on.append(run)
+        if not going_on:
+            return self.then(sorted(finished, key=lambda fit: fit.k))
+        return replace(
+            self,
+            ks=self.ks[going_on],
+            centres=means[going_on],
+            previous=self.centres[going_on],
+            remaining=self.remaining - 1,
+            finished=tuple(finished),
+        )
+
+    def _tally(self, points: Points) -> Tally:
+        clusters, squares = points.nearest(self.centres, self.tie)
+        before = -1 if self.previous is None else points.nearest(self.previous, self.tie)[0]
+        members = (clusters[:, None] == np.arange(self.centres.shape[1])[:, None]) * points.weights
+        rounded = -squares.astype(np.float32)
+        worst = np.column_stack([rounded.min(axis=1), points.values[rounded.argmin(axis=1)]])
+        return Tally(
+            members @ np.eye(self.label_count)[points.labels],
+            members @ points.values,
+            squares @ points.weights,
+            (clusters != before) @ points.weights,
+            worst.tolist(),
         )
-        if active.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, finished)
 
 
 def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20) -> DataFrame:
@@ -77,74 +147,20 @@ def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20)
     def in_model_order(blocks: DataFrame) -> DataFrame:
         slots = F.col("slots")
         points = F.transform("points", lambda p: p.withField("values", pick(p["values"], slots)))
+        per_feature = {name: pick(F.col(name), slots) for name in ("mean", "scale")}
         return splittable_join(blocks, starts, keys, "inner").withColumns(
-            {"points": points, "scale": pick(F.col("scale"), slots)}
+            {"points": points, **per_feature}
         )
 
-    def refine_whole(points: Points, centres: list) -> Iterator[tuple]:
-        means, sizes, _ = points.lloyd(np.array(centres), iterations, REFINE_TIE)
-        yield means.tolist(), sizes.astype(int).tolist()
+    def clusters(fits: list[Fit]) -> list[tuple]:
+        sizes, centroids = fits[0].sizes[:, 0].astype(int).tolist(), fits[0].centroids.tolist()
+        return [(n, centroid if n else None) for n, centroid in zip(sizes, centroids, strict=True)]
 
-    blocks = pack(rows, FEATURES, then=in_model_order)
-    fits = []
-    if blocks.whole is not None:
-        schema = "centroids array<array<double>>, sizes array<bigint>"
-        fits.append(map_blocks(blocks.whole, keys, refine_whole, schema, ["centres"]))
-    if blocks.split is not None:
-        first = blocks.split.groupBy(*keys).agg(F.first("centres").alias("centres"))
-        first = first.withColumn("k", F.array_size("centres"))
-        fit = iterate(blocks.split.drop("centres"), keys, first, iterations, tie=REFINE_TIE)
-        fits.append(fit.select(*keys, "centroids", "sizes"))
-    return (
-        reduce(DataFrame.unionByName, fits)
-        .select(*keys, "centroids", F.posexplode("sizes").alias("cluster", "n_rows"))
-        .select(
-            *keys,
-            "cluster",
-            "n_rows",
-            F.when(F.col("n_rows") > 0, F.get("centroids", F.col("cluster"))).alias("centroid"),
-        )
-    )
+    def start(centres: list) -> Iteration:
+        runs = np.array([len(centres)]), np.array([centres])
+        return Iteration(*runs, clusters, iterations, reseed=False, tie=REFINE_TIE)
 
-
-def _tally(points: Points, centres: list, previous: list | None, tie: float) -> Iterator[tuple]:
-    """One block's sums per cluster and feature under `centres`."""
-    if not len(points):
-        return
-    centres = np.array(centres)
-    labels = points.nearest(centres, tie)
-    sizes, totals = points.totals(labels, len(centres))
-    squares = (((points.values - centres[labels]) * points.scale) ** 2).sum(axis=1)
-    inertia = np.bincount(labels, squares * points.weights, len(centres))
-    has_moved = labels != (points.nearest(np.array(previous), tie) if previous else -1)
-    moved = np.bincount(labels, has_moved * points.weights, len(centres))
-    for (cluster, feature), centre in np.ndenumerate(centres):
-        total = totals[cluster, feature]
-        yield cluster, feature, centre, sizes[cluster], total, inertia[cluster], moved[cluster]
-
-
-def _combine(tallies: DataFrame, fit: Sequence[str]) -> DataFrame:
-    """The blocks' sums as one row per fit."""
-    per_cluster = ("size", "inertia", "moved")
-    mean = F.coalesce(F.try_divide("total", "size"), "centre").alias("mean")
-    by_feature = collect_sorted("feature", "centre", mean)
-    by_cluster = collect_sorted("cluster", "centre", "mean", "size")
-    return (
-        tallies.groupBy(*fit, "cluster", "feature", "centre")
-        .agg(*(F.sum(name).alias(name) for name in ("total", *per_cluster)))
-        .repartition(*fit)
-        .groupBy(*fit, "cluster")
-        .agg(
-            by_feature["centre"].alias("centre"),
-            by_feature["mean"].alias("mean"),
-            *(F.max(name).alias(name) for name in per_cluster),
-        )
-        .groupBy(*fit)
-        .agg(
-            by_cluster["centre"].alias("centres"),
-            by_cluster["mean"].alias("centroids"),
-            by_cluster["size"].cast("array<bigint>").alias("sizes"),
-            F.sum("inertia").alias("inertia"),
-            (F.sum("moved") / F.sum("size")).alias("moved_share"),
-        )
-    )
+    blocks = pack(rows, FEATURES, then=in_model_order)
+    refined = run_passes(blocks, start, ["centres"], "n_rows: bigint, centroid: array<double>")
+    refined = refined.select(*keys, F.posexplode("result").alias("cluster", "_cluster"))
+    return refined.select(*keys, "cluster", "_cluster.*")

@@ -1,0 +1,152 @@
+"""Running a computation that takes several passes over each ledger's points.
+
+A pass measures something that adds up over blocks, and decides from the sum what comes next. A
+ledger of one block takes all its passes in one task. The others take one Spark job per pass, all
+together, and only their measurements are shuffled. The code is the same, and so is the result.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from pennytrail.functions.relational import splittable_join
+from pennytrail.functions.vectors import collect_sorted
+from pennytrail.operators.clustering.blocks import POOLED_KEY, Blocks, map_blocks
+from pennytrail.operators.clustering.points import Points
+from pennytrail.sources.scratch import materialize, release
+
+# How many blocks' measurements one task adds up.
+FAN_IN = 32
+
+
+class Pass(Protocol):
+    """One look at all points of a ledger."""
+
+    def measure(self, points: Points) -> dict:
+        """What a block contributes. Values under the same key are added with `+`."""
+
+    def conclude(self, measured: dict) -> Pass | list[tuple]:
+        """The next pass, or the result as a list of rows."""
+
+
+def run_passes(
+    blocks: Blocks,
+    start: Callable[..., Pass | list[tuple]],
+    arguments: Sequence[str],
+    row_type: str,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Per ledger: its keys, the `keep` columns, and the `result` that `start(*arguments)` leads to.
+
+    That is an array of structs with the fields `row_type`. The stored blocks are used up.
+    """
+    result, parts = f"result array<struct<{row_type}>>", []
+
+    def in_one_task(points: Points, *given: object) -> Iterator[tuple]:
+        step = start(*given)
+        while not isinstance(step, list):
+            step = step.conclude(step.measure(points))
+        yield (step,)
+
+    if blocks.whole is not None:
+        parts.append(
+            map_blocks(blocks.whole, [*blocks.keys, *keep], in_one_task, result, arguments)
+        )
+    if blocks.split is not None:
+        parts.append(_across_tasks(blocks.split, blocks.keys, start, arguments, result, keep))
+        release(blocks.split)
+    return reduce(DataFrame.unionByName, parts).drop(POOLED_KEY)
+
+
+def add_up(measurements: Sequence[dict]) -> dict:
+    """The sum under each key."""
+    total = {}
+    for measured in measurements:
+        total |= {
+            key: total[key] + part if key in total else part for key, part in measured.items()
+        }
+    return total
+
+
+def _across_tasks(
+    blocks: DataFrame,
+    keys: list[str],
+    start: Callable[..., Pass | list[tuple]],
+    arguments: Sequence[str],
+    result: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """Carry each ledger's next `step`, or its `result` once it has one, in one small table."""
+    progress = StructType.fromDDL(f"step binary, {result}")
+    arrow_type = to_arrow_type(progress)
+
+    def stepping(function: Callable[..., Pass | list[tuple]], *columns: str) -> Column:
+        def run(rows: pa.Array) -> pa.Array:
+            steps = (function(*row.values()) for row in rows.to_pylist())
+            states = [
+                (None, s) if isinstance(s, list) else (cloudpickle.dumps(s), None) for s in steps
+            ]
+            return pa.array(states, arrow_type)
+
+        return F.arrow_udf(run, progress).asNondeterministic()(F.struct(*columns)).alias("_next")
+
+    def advance(rows: DataFrame, step: Column) -> tuple[DataFrame, int | None]:
+        """The stored next states, and the most blocks that an unfinished ledger has."""
+        seen = Observation()
+        ledger = (*keys, *keep, "_blocks")
+        pending = F.max(F.when(F.isnotnull("step"), F.col("_blocks"))).alias("blocks")
+        stepped = rows.select(*ledger, step).select(*ledger, "_next.*").observe(seen, pending)
+        return materialize(stepped, "passes"), seen.get["blocks"]
+
+    ledgers = blocks.groupBy(*dict.fromkeys([*keys, *keep, *arguments]))
+    ledgers = ledgers.agg((F.max("block") + 1).alias("_blocks"))
+    states, most_blocks = advance(ledgers, stepping(start, *arguments))
+    while most_blocks:
+        pending = states.where(F.isnotnull("step")).select(*keys, "step")
+        parts = _gather(splittable_join(blocks, pending, keys, "inner"), keys, most_blocks)
+        conclusion, before = stepping(_conclude, "step", "parts", "result"), states
+        states, most_blocks = advance(states.join(parts, keys, "left"), conclusion)
+        release(before)
+    return states.drop("step", "_blocks")
+
+
+def _gather(blocks: DataFrame, keys: list[str], most_blocks: int) -> DataFrame:
+    """Per ledger, at most `FAN_IN` `parts` that add up to what its blocks' `step` measures."""
+
+    def add(groups: pa.Array) -> pa.Array:
+        return pa.array(
+            [cloudpickle.dumps(_sum(parts)) for parts in groups.to_pylist()], pa.binary()
+        )
+
+    measured = map_blocks(blocks, [*keys, "block"], _measure, "part binary", ["step"])
+    parts = collect_sorted("block", "part")["part"].alias("parts")
+    while True:
+        groups = measured.groupBy(*keys, F.floor(F.col("block") / FAN_IN).alias("block")).agg(parts)
+        most_blocks = math.ceil(most_blocks / FAN_IN)
+        if most_blocks == 1:
+            return groups.drop("block")
+        measured = groups.withColumn("part", F.arrow_udf(add, "binary")("parts"))
+
+
+def _measure(points: Points, step: bytes) -> Iterator[tuple]:
+    if len(points):
+        yield (cloudpickle.dumps(pickle.loads(step).measure(points)),)
+
+
+def _conclude(step: bytes | None, parts: list[bytes] | None, result: list | None) -> Pass | list:
+    return result if step is None else pickle.loads(step).conclude(_sum(parts))
+
+
+def _sum(parts: list[bytes]) -> dict:
+    return add_up(list(map(pickle.loads, parts)))

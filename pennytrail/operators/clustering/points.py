@@ -1,4 +1,4 @@
-"""The array arithmetic that a task does on one block of points.
+"""One block of points, and the distances that a task measures on it.
 
 Points and centres stay in their original units. Standardizing is expressed by `scale`, a factor
 per feature on every difference, so no result has to be transformed back.
@@ -6,206 +6,52 @@ per feature on every difference, so no result has to be transformed back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-# Up to this many distinct points are searched and scored as they are.
-EXACT_POINTS = 2048
-# More are represented by this many weighted cells, to which every point contributes.
-SUMMARY_CELLS = 1024
-
-MAX_ITERATIONS = 300
-
-# Runs with fewer clusters are padded with centres this far from everything.
-_FAR = 1e300
-
-# Each step halves the cells whose urgency is above this share of the highest.
-_URGENT_SHARE = 1 / 16
-
-# Scatter inside two cells lengthens the mean distance between them only as far as it lies across
-# the line that joins them. This is about that share, in a handful of dimensions.
-_SCATTER_ACROSS = 0.75
+# How many distances a task holds at a time.
+PAIRS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
 class Points:
-    """Weighted points. A point that stands for a cell has that cell's variance as its spread."""
+    """Distinct points in sorted order, with their ledger's `mean` and `scale`."""
 
     values: np.ndarray
     weights: np.ndarray
-    spreads: np.ndarray
     labels: np.ndarray
+    mean: np.ndarray
     scale: np.ndarray
 
     def __len__(self) -> int:
         return len(self.weights)
 
-    @cached_property
-    def origin(self) -> np.ndarray:
-        """Each feature's median. Measuring from there keeps precision in spite of outliers."""
-        return np.sort(self.values, axis=0)[len(self) // 2]
+    def __getitem__(self, which: slice | np.ndarray) -> Points:
+        own = self.values[which], self.weights[which], self.labels[which]
+        return Points(*own, self.mean, self.scale)
 
-    @cached_property
-    def scaled(self) -> np.ndarray:
-        """The values in fitting space, one row per feature."""
-        return np.ascontiguousarray(((self.values - self.origin) * self.scale).T)
+    def chunks(self, partners: int) -> Iterator[Points]:
+        """The points in parts that are small enough to be paired with so many partners."""
+        step = max(PAIRS_AT_ONCE // partners, 1)
+        return (self[start : start + step] for start in range(0, len(self), step))
 
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
-        """Centres by points."""
-        gaps = self.scaled - ((centres - self.origin) * self.scale)[:, :, None]
-        return np.einsum("kfn,kfn->kn", gaps, gaps)
-
-    def nearest(self, centres: np.ndarray, tie: float = 0.0) -> np.ndarray:
-        """Each point's lowest centre among those within `tie` of its smallest distance."""
-        squares = self.squared_distances(centres)
-        if not tie:
-            return squares.argmin(axis=0)
-        return (squares <= (np.sqrt(squares.min(axis=0)) + tie) ** 2).argmax(axis=0)
-
-    def totals(self, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The weight and the weighted sum of values under each label."""
-        width = len(self.scale)
-        slots = (labels[:, None] * width + np.arange(width)).ravel()
-        sums = np.bincount(slots, (self.values * self.weights[:, None]).ravel(), count * width)
-        return np.bincount(labels, self.weights, count), sums.reshape(count, width)
-
-    def lloyd(
-        self, centres: np.ndarray, iterations: int = MAX_ITERATIONS, tie: float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Lloyd's iterations: the last assignment's means, sizes and labels. Empty centres stay."""
-        labels = sizes = None
-        for _ in range(iterations):
-            previous, labels = labels, self.nearest(centres, tie)
-            if previous is not None and (previous == labels).all():
-                break
-            sizes, sums = self.totals(labels, len(centres))
-            centres = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-        return centres, sizes, labels
-
-    def search(self, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
-        """For each k, the centres of the best of `starts` k-means runs, sorted by their values.
-
-        All runs advance together as one matrix product. There are never more centres than points.
-        """
-        sizes = np.repeat(np.minimum(ks, len(self)), starts)
-        seeds = self._spread_seeds(sizes.max(), starts, np.random.default_rng(seed))
-        centres = np.tile(self.scaled.T[seeds], (len(ks), 1, 1))
-        unused = np.where(np.arange(sizes.max()) < sizes[:, None], 0.0, _FAR)
-        extended = np.vstack([self.scaled, np.ones(len(self))])
-        weighted = np.ascontiguousarray((extended * self.weights).T)
-        costs, running = np.empty(len(sizes)), np.arange(len(sizes))
-        for _ in range(MAX_ITERATIONS):
-            current = centres[running]
-            # Squared distances, less each point's own squared length, which decides nothing.
-            lengths = (current * current).sum(axis=2) + unused[running]
-            terms = np.concatenate([-2 * current, lengths[:, :, None]], axis=2)
-            scores = (terms.reshape(-1, len(extended)) @ extended).reshape(*lengths.shape, -1)
-            least = scores.min(axis=1)
-            costs[running] = least @ self.weights
-            members = np.equal(scores, least[:, None, :], out=scores).reshape(-1, len(self))
-            sums = (members @ weighted).reshape(*lengths.shape, -1)
-            mass = sums[:, :, -1:]
-            moved = np.divide(sums[:, :, :-1], mass, out=current.copy(), where=mass > 0)
-            centres[running] = moved
-            running = running[np.abs(moved - current).max(axis=(1, 2)) > 1e-9]
-            if not len(running):
-                break
-        winners = costs.reshape(len(ks), starts).argmin(axis=1) + starts * np.arange(len(ks))
-        unscale = np.divide(1, self.scale, out=np.zeros_like(self.scale), where=self.scale > 0)
-        found = centres[winners] * unscale + self.origin
-        found = [best[:size] for best, size in zip(found, sizes[winners], strict=True)]
-        return [best[np.lexsort(best.T[::-1])] for best in found]
-
-    def _spread_seeds(self, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++ (Arthur and Vassilvitskii, 2007): point indexes, starts by k."""
-        trials, start = 2 + int(np.log(k)), np.arange(starts)
-        seeds = np.empty((starts, k), dtype=np.intp)
-        closest = np.full((starts, len(self)), np.inf)
-        chances = np.broadcast_to(self.weights, closest.shape)
-        for step in range(k):
-            cumulative = chances.cumsum(axis=1)
-            draws = random.random((starts, trials if step else 1)) * cumulative[:, -1:]
-            drawn = (cumulative[:, None, :] > draws[:, :, None]).argmax(axis=2)
-            squares = self.squared_distances(self.values[drawn.ravel()]).reshape(*drawn.shape, -1)
-            squares = np.minimum(squares, closest[:, None, :])
-            best = (squares @ self.weights).argmin(axis=1)
-            seeds[:, step], closest = drawn[start, best], squares[start, best]
-            chances = closest * self.weights
-        return seeds
-
-    def summary(self, labels: np.ndarray | None = None) -> Points:
-        """The points themselves if they are few, else `SUMMARY_CELLS` cells of one label each.
-
-        Half the cells are shared out by weight and half evenly, so that small and dense clusters
-        are drawn as finely as the others.
-        """
-        labels = self.labels if labels is None else labels
-        if len(self) <= EXACT_POINTS:
-            return self if labels is self.labels else replace(self, labels=labels)
-        names, parts = np.unique(labels), []
-        for own in labels == names[:, None]:
-            columns = (self.values, self.weights, self.spreads, labels)
-            cluster = Points(*(column[own] for column in columns), self.scale)
-            share = (cluster.weights.sum() / self.weights.sum() + 1 / len(names)) / 2
-            parts.append(cluster._cells(int(share * SUMMARY_CELLS)))
-        return Points(*map(np.concatenate, zip(*parts, strict=True)), self.scale)
-
-    def _cells(self, most: int) -> tuple[np.ndarray, ...]:
-        """Values, weights, spreads and labels of up to `most` cells over points of one label.
-
-        The cells with the most weight times radius are halved across their widest feature.
-        """
-        cell, every = np.zeros(len(self), dtype=np.intp), np.arange(len(self))
-        while True:
-            mass = np.bincount(cell, self.weights)
-            middles = np.stack([np.bincount(cell, self.weights * z) for z in self.scaled]) / mass
-            gaps = self.scaled - middles.take(cell, axis=1)
-            scatter = np.stack([np.bincount(cell, self.weights * gap * gap) for gap in gaps])
-            urgency = mass * scatter.sum(axis=0)
-            urgent = np.argsort(-urgency, kind="stable")[: max(most - len(mass), 0)]
-            halve = np.zeros(len(mass), dtype=bool)
-            halve[urgent] = urgency[urgent] > _URGENT_SHARE * urgency.max()
-            halves = 2 * cell + (halve[cell] & (gaps[scatter.argmax(axis=0)[cell], every] > 0))
-            numbering = np.cumsum(np.bincount(halves) > 0)
-            if numbering[-1] == len(mass):
-                break
-            cell = numbering[halves] - 1
-        spreads = (scatter.sum(axis=0) + np.bincount(cell, self.weights * self.spreads)) / mass
-        means = self.totals(cell, len(mass))[1] / mass[:, None]
-        return means, mass, spreads, self.labels[: len(mass)]
+        """Centres by points. The centres may have further leading axes."""
+        squares = np.zeros((*centres.shape[:-1], len(self)))
+        for feature in np.flatnonzero(self.scale):
+            gaps = self.values[:, feature] - centres[..., feature, None]
+            gaps *= self.scale[feature]
+            squares += np.square(gaps, out=gaps)
+        return squares
 
-    def silhouettes(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per label: the label, its weight and the sum of its rows' scores (Rousseeuw, 1987).
+    def nearest(self, centres: np.ndarray, tie: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's lowest centre within `tie` of its smallest distance, and the square of that.
 
-        Exact for up to `EXACT_POINTS` points, and taken over their summary beyond. The sums are
-        NaN if there is only one label.
+        An infinite centre is a placeholder that attracts nothing.
         """
-        points = self if len(self) <= EXACT_POINTS else self.summary(labels)
-        labels = labels if points is self else points.labels
-        names = np.unique(labels)
-        own = names.searchsorted(labels)
-        sizes = np.bincount(own, points.weights)
-        if len(names) < 2:
-            return names, sizes, np.full(len(names), np.nan)
-        is_own = own == np.arange(len(names))[:, None]
-        sums = (is_own * points.weights) @ points._distances
-        others = sizes[own] - 1
-        inside = (sums * is_own).sum(axis=0) / np.maximum(others, 1)
-        outside = np.where(is_own, np.inf, sums / sizes[:, None]).min(axis=0)
-        larger = np.maximum(inside, outside)
-        scores = np.divide(
-            outside - inside, larger, out=np.zeros(len(points)), where=(others > 0) & (larger > 0)
-        )
-        return names, sizes, np.bincount(own, scores * points.weights)
-
-    @cached_property
-    def _distances(self) -> np.ndarray:
-        squares = np.add.outer(_SCATTER_ACROSS * self.spreads, _SCATTER_ACROSS * self.spreads)
-        gaps = np.empty_like(squares)
-        for z in self.scaled:
-            np.subtract.outer(z, z, out=gaps)
-            squares += np.square(gaps, out=gaps)
-        return np.sqrt(squares, out=squares)
+        squares = self.squared_distances(centres)
+        least = squares.min(axis=-2)
+        reach = (np.sqrt(least) + tie) ** 2 if tie else least
+        return (squares <= reach[..., None, :]).argmax(axis=-2), least

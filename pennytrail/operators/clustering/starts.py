@@ -1,0 +1,67 @@
+"""Candidate centres for k-means: seeded runs on a summary of a ledger."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from pennytrail.operators.clustering.points import Points
+
+# Keeps the spare centres of a run with fewer clusters from attracting anything.
+_FAR = 1e300
+
+
+def search_starts(
+    points: Points, ks: Sequence[int], starts: int, seed: int, iterations: int
+) -> np.ndarray:
+    """The centres of `starts` runs for each k in turn, sorted by their values.
+
+    All runs advance together as one matrix product. There are never more centres than points, and
+    a run with fewer than the others is padded with infinite ones.
+    """
+    origin = np.sort(points.values, axis=0)[len(points) // 2]
+    scaled = (points.values - origin) * points.scale
+    sizes = np.repeat(np.minimum(ks, len(points)), starts)
+    seeds = _spread_seeds(points, sizes.max(), starts, np.random.default_rng(seed))
+    centres = np.tile(scaled[seeds], (len(ks), 1, 1))
+    unused = np.where(np.arange(sizes.max()) < sizes[:, None], 0.0, _FAR)
+    extended = np.vstack([scaled.T, np.ones(len(points))])
+    weighted = np.ascontiguousarray((extended * points.weights).T)
+    running = np.arange(len(sizes))
+    for _ in range(iterations):
+        current = centres[running]
+        # Squared distances, less each point's own squared length, which decides nothing.
+        lengths = (current * current).sum(axis=2) + unused[running]
+        terms = np.concatenate([-2 * current, lengths[:, :, None]], axis=2)
+        scores = (terms.reshape(-1, len(extended)) @ extended).reshape(*lengths.shape, -1)
+        members = np.equal(scores, scores.min(axis=1, keepdims=True), out=scores)
+        sums = (members.reshape(-1, len(points)) @ weighted).reshape(*lengths.shape, -1)
+        mass = sums[:, :, -1:]
+        moved = np.divide(sums[:, :, :-1], mass, out=current.copy(), where=mass > 0)
+        centres[running] = moved
+        running = running[np.abs(moved - current).max(axis=(1, 2)) > 1e-9]
+        if not len(running):
+            break
+    unscale = np.divide(1, points.scale, out=np.zeros_like(points.scale), where=points.scale > 0)
+    # Rounding keeps noise in the last bits from deciding the order.
+    order = np.lexsort([*centres.round(9).transpose(2, 0, 1)[::-1], unused])
+    found = np.take_along_axis(centres, order[:, :, None], axis=1) * unscale + origin
+    return np.where(unused[:, :, None], np.inf, found)
+
+
+def _spread_seeds(points: Points, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): point indexes, starts by k."""
+    trials, start = 2 + int(np.log(k)), np.arange(starts)
+    seeds = np.empty((starts, k), dtype=np.intp)
+    closest = np.full((starts, len(points)), np.inf)
+    chances = np.broadcast_to(points.weights, closest.shape)
+    for step in range(k):
+        cumulative = chances.cumsum(axis=1)
+        draws = random.random((starts, trials if step else 1)) * cumulative[:, -1:]
+        drawn = (cumulative[:, None, :] > draws[:, :, None]).argmax(axis=2)
+        squares = np.minimum(points.squared_distances(points.values[drawn]), closest[:, None, :])
+        best = (squares @ points.weights).argmin(axis=1)
+        seeds[:, step], closest = drawn[start, best], squares[start, best]
+        chances = closest * points.weights
+    return seeds

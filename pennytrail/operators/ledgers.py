@@ -30,6 +30,8 @@ DEFAULT_TASK_ROWS = 50_000
 LISTED_LEDGERS_SETTING = "spark.pennytrail.listedLedgers"
 DEFAULT_LISTED_LEDGERS = 1000
 
+_SIDES = ("anti", "semi")
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -142,6 +144,17 @@ class Ledgers:
 
         return self.branch((lambda rows: rows) if oversized_only else store, store)
 
+    def regrouped(self, rows: DataFrame) -> Ledgers:
+        """The same ledgers as read back from a store, without sizing or shuffling them again."""
+        if self.regular is None or self.oversized is None:
+            return self.branch(lambda _: rows, lambda _: rows)
+        if isinstance(self.oversized_keys, Column):
+            is_large = F.coalesce(self.oversized_keys, F.lit(False))
+            parts = rows.where(~is_large), rows.where(self.oversized_keys)
+        else:
+            parts = (splittable_join(rows, self.oversized_keys, self.keys, how) for how in _SIDES)
+        return Ledgers(self.keys, *parts, self.oversized_keys)
+
     def pooled(self, *columns: str) -> Ledgers:
         """Some columns of all ledgers' rows as one single ledger, stored for the passes to come."""
         return Ledgers.of(self.rows.select(*columns), keys=()).stored()
@@ -159,9 +172,7 @@ class Ledgers:
 
         def join_back(rows: DataFrame) -> DataFrame:
             figures = materialize(rows.groupBy(*group).agg(*named(aggregates)), "figures")
-            if within:
-                return splittable_join(rows, figures, group, "left")
-            return self._lookup_oversized(rows, figures)
+            return _join_stored(rows, figures, group)
 
         return self.branch(lambda rows: _over(rows, group, aggregates), join_back)
 
@@ -202,23 +213,25 @@ class Ledgers:
                 figures = rows.groupBy(*self.keys).agg(*sketched)
             else:
                 figures = ranking.distributed_percentiles(rows, self.keys, fractions)
-            return self._lookup_oversized(rows, materialize(figures, "percentiles"))
+            return _join_stored(rows, materialize(figures, "percentiles"), self.keys)
 
         exact = ranking.exact_percentile_aggregates(fractions)
         return self.branch(lambda rows: _over(rows, self.keys, exact), join_back)
 
     def _lookup_oversized(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        if not self.keys:
-            found = table.select(F.struct("*")).scalar()
-            return rows.withColumn("_found", found).select("*", "_found.*").drop("_found")
         if isinstance(self.oversized_keys, Column):
-            # At most one row for each of the listed keys.
-            few = F.broadcast(table.where(self.oversized_keys))
-            return rows.join(few, list(self.keys), "left")
-        if self.oversized_keys is not None:
-            # Spark broadcasts the stored table if its size allows, and otherwise splits the join.
+            table = materialize(table.where(self.oversized_keys), "lookup")
+        elif self.oversized_keys is not None:
             table = materialize(table.join(self.oversized_keys, list(self.keys), "semi"), "lookup")
-        return splittable_join(rows, table, self.keys, "left")
+        return _join_stored(rows, table, self.keys)
+
+
+def _join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark broadcasts a stored table if its size allows, and otherwise splits the join."""
+    if keys:
+        return splittable_join(rows, table, keys, "left")
+    found = table.select(F.struct("*")).scalar()
+    return rows.withColumn("_found", found).select("*", "_found.*").drop("_found")
 
 
 def _is_among(keys: Sequence[Row], schema: StructType) -> Column:

@@ -14,8 +14,9 @@ from pennytrail.operators import cleaning, features, patterns
 from pennytrail.operators.clustering import AUTO_K, KMeans, Segmentation
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.summaries import with_micro_share
-from pennytrail.schema import DEFAULT_BUDGET, FEATURES, SPEND_COLUMNS, UNDEFINED
+from pennytrail.schema import CATEGORIES, DEFAULT_BUDGET, FEATURES, SPEND_COLUMNS
 from pennytrail.sources.model_json import model_json
+from pennytrail.sources.scratch import release
 
 TRAINED = "Training succeeded."
 NO_HISTORY = "There is no history to train on."
@@ -32,10 +33,8 @@ def train(
     A ledger with too little data gets an untrained model that says why. So does each row of
     `expected`, a table of distinct keys, that has no history.
     """
-    rows = _classified(history, budget).select("budget", "category", *FEATURES).stored()
-    segmentation = kmeans.fit(rows)
-    tallies = _tally(segmentation.assign(rows), "budget")
-    models = _describe(_figures(tallies), segmentation)
+    rows = _classified(history, budget).select("budget", "category", *FEATURES)
+    models = _describe(kmeans.plan(rows.stored(oversized_only=True), **_tallies(F.max("budget"))))
     if expected is not None:
         models = models.join(expected.select(*history.keys), list(history.keys), "full")
     return _as_json(models, history.keys)
@@ -43,11 +42,9 @@ def train(
 
 @dataclass(frozen=True)
 class PooledTraining:
-    """One segmentation shared by all accounts, with `tallies` by k, cluster and category."""
+    """One segmentation shared by all accounts."""
 
-    rows: Ledgers
     segmentation: Segmentation
-    tallies: Ledgers
 
     @classmethod
     def run(
@@ -55,27 +52,23 @@ class PooledTraining:
     ) -> PooledTraining:
         """Fit the raw history. Frequencies, budgets and categories remain each account's own."""
         rows = _classified(history, budget).pooled("category", *FEATURES)
-        segmentation = kmeans.fit(rows).without_short_fits()
-        under_each_k = (
-            rows.lookup(segmentation.table.select("scale", "fits"))
-            .select("category", *FEATURES, "scale", F.inline("fits"))
-            .transform(segmentation.with_cluster)
-        )
-        return cls(rows, segmentation, _tally(under_each_k, "k").stored())
+        no_budget = F.max(F.lit(None).cast("double"))
+        segmentation = kmeans.fit(rows, **_tallies(no_budget))
+        release(rows.rows)
+        return cls(segmentation.without_short_fits())
 
     def clusters(self) -> DataFrame:
         """One row per k and cluster: its features, `n_rows`, `category` and that k's score."""
         cluster = F.col("cluster")
         return (
             self.segmentation.candidates()
-            .join(self.tallies.aggregate(["k"], _members()).rows, "k")
             .select("*", F.posexplode("centroids").alias("cluster", "centroid"))
             .select(
                 "k",
                 cluster,
                 *self.segmentation.feature_columns(F.col("centroid")),
                 F.get("sizes", cluster).alias("n_rows"),
-                _label(cluster).alias("category"),
+                _commonest(F.get("label_sizes", cluster)).alias("category"),
                 "silhouette",
                 "is_best",
             )
@@ -83,64 +76,53 @@ class PooledTraining:
 
     def model(self) -> DataFrame:
         """The best fit as one row of `model_json`. It has no budget of its own."""
-        best_k = self.segmentation.best().select("k").scalar()
-        tallies = self.tallies.where(F.col("k") == best_k)
-        figures = _figures(tallies.with_columns(budget=F.lit(None).cast("double")))
-        figures = figures.with_columns(n_rows=self.rows.rows.agg(F.count("*")).scalar())
-        return _as_json(_describe(figures, self.segmentation), keys=())
+        return _as_json(_describe(self.segmentation), keys=())
 
 
 def _classified(history: Ledgers, budget: features.Budget) -> Ledgers:
     return patterns.classify(features.from_conformed(history.transform(cleaning.conform), budget))
 
 
-def _tally(clustered: Ledgers, also_by: str) -> Ledgers:
-    """`n_rows` and the summed `amount` by cluster and category."""
-    totals = F.count("*").alias("n_rows"), F.sum("amount").alias("amount")
-    return clustered.aggregate([also_by, "cluster", "category"], *totals)
-
-
-def _members() -> Column:
-    """Aggregate one fit's tallies, at most four per cluster, into `_members`."""
-    return F.collect_list(F.struct("cluster", "category", "n_rows")).alias("_members")
+def _tallies(budget: Column) -> dict:
+    """What a fit counts on the side, so that describing a model takes no second pass."""
+    labels = [F.col("category") == category for category in CATEGORIES]
+    figures = {"all_rows": F.count("*"), "budget": budget}
+    figures["by_category"] = F.array(*map(F.count_if, labels))
+    return {"labels": labels, "figures": figures | dict(zip(SPEND_COLUMNS, spend_totals()))}
 
 
-def _figures(tallies: Ledgers) -> Ledgers:
-    """Fold each ledger's tallies into one row."""
-    n_rows, budget = F.sum("n_rows").alias("n_rows"), F.max("budget").alias("budget")
-    return tallies.aggregate([], n_rows, budget, _members(), *spend_totals())
-
-
-def _label(cluster: Column) -> Column:
-    """The commonest category among a cluster's `_members`; ties alphabetically."""
-    own = F.filter("_members", lambda member: member["cluster"] == cluster)
-    ranking = F.transform(own, lambda m: F.struct(-m["n_rows"], m["category"].alias("category")))
-    return F.coalesce(F.array_min(ranking)["category"], F.lit(UNDEFINED))
+def _commonest(by_category: Column) -> Column:
+    """The category with the largest count; ties alphabetically."""
+    place = F.array_position(by_category, F.array_max(by_category))
+    return F.element_at(F.lit(list(CATEGORIES)), place.cast("int"))
 
 
 def _category_counts() -> Column:
-    """The rows per category among `_members`, largest first."""
+    """The rows of each category that has any, largest first."""
 
-    def entry(category: Column) -> Column:
-        own = F.filter("_members", lambda member: member["category"] == category)
-        n = F.aggregate(own["n_rows"], F.lit(0).cast("bigint"), lambda total, rows: total + rows)
+    def entry(category: Column, n: Column) -> Column:
         return F.struct((-n).alias("_order"), category.alias("category"), n.alias("n"))
 
-    ranking = F.sort_array(F.transform(F.array_distinct("_members.category"), entry))
-    return F.transform(ranking, lambda counted: counted.dropFields("_order"))
+    ranking = F.sort_array(F.zip_with(F.lit(list(CATEGORIES)), "by_category", entry))
+    present = F.filter(ranking, lambda counted: counted["n"] > 0)
+    return F.transform(present, lambda counted: counted.dropFields("_order"))
 
 
-def _describe(figures: Ledgers, segmentation: Segmentation) -> DataFrame:
-    """The fields of a model, from a ledger's figures and its best fit."""
-    fits = segmentation.best().select(
-        *figures.keys, "message", "scores", "centroids", F.col("k").alias("best_k")
-    )
-    trained = F.isnotnull("best_k")
-    return with_micro_share(figures.lookup(fits).rows).withColumns(
+def _describe(segmentation: Segmentation) -> DataFrame:
+    """The fields of a model, from a ledger's `_tallies` and its best fit."""
+    fits = segmentation.best()
+    if not segmentation.keys:
+        # A table taken as one ledger has a model even if it has no rows.
+        only = fits.select(F.struct("*")).scalar().alias("_only")
+        fits = fits.sparkSession.range(1).select(F.inline(F.array(only)))
+    trained = F.isnotnull("k")
+    return with_micro_share(fits).withColumns(
         {
+            "n_rows": F.col("all_rows"),
+            "best_k": F.col("k"),
             "trained_at": F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")),
             "features": F.lit(list(segmentation.features)),
-            "cluster_categories": F.transform("centroids", lambda _, cluster: _label(cluster)),
+            "cluster_categories": F.transform("label_sizes", _commonest),
             "category_counts": F.when(trained, _category_counts()),
             "message": F.when(trained, TRAINED).otherwise(F.col("message")),
             **{name: F.when(trained, F.col(name)) for name in (*SPEND_COLUMNS, "micro_pct")},

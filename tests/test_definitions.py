@@ -23,7 +23,7 @@ LAYOUT_JOBS = (
     "two_way_summary",
 )
 
-FITTING_JOBS = ("train_model", "analyze_with_history", "run_end_to_end")
+FITTING_JOBS = ("train_model", "auto_segment", "analyze_with_history", "run_end_to_end")
 
 
 def always_and_exhaustively(always, everything):
@@ -64,12 +64,11 @@ def test_with_too_many_oversized_accounts_to_list_or_broadcast(spark, odd_dir, n
         assert_matches_definition(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", always_and_exhaustively(["train_model"], FITTING_JOBS))
-def test_all_but_the_fit_itself_is_the_same_in_any_layout(spark, odd_dir, name):
-    fitted = ("best_k", "scores", "centroids", "cluster_categories", "cluster", "silhouette")
-    regular = JOBS[name](spark, odd_dir).drop(*fitted).toArrow()
+@pytest.mark.parametrize("name", always_and_exhaustively(FITTING_JOBS[:2], FITTING_JOBS))
+def test_fits_are_the_same_in_any_layout(spark, odd_dir, name):
+    regular = JOBS[name](spark, odd_dir).toArrow()
     with settings(spark, LAYOUTS["hot_split"]):
-        assert_same_rows(JOBS[name](spark, odd_dir).drop(*fitted), regular)
+        assert_same_rows(JOBS[name](spark, odd_dir), regular)
 
 
 @pytest.mark.parametrize(

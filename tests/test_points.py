@@ -1,12 +1,25 @@
-"""Summaries of large blocks keep their weight, their mean and their silhouette."""
+"""Summaries, iterations and silhouettes give the same result in one block as in many."""
+
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering.points import EXACT_POINTS, SUMMARY_CELLS, Points
+from pennytrail.operators.clustering import KMeans, kmeans, silhouette_by_label
+from pennytrail.operators.clustering.blocks import pack
+from pennytrail.operators.clustering.cells import Cells
+from pennytrail.operators.clustering.lloyd import Iteration
+from pennytrail.operators.clustering.passes import FAN_IN, add_up, run_passes
+from pennytrail.operators.clustering.points import Points
+from pennytrail.operators.clustering.silhouette import Scoring
+from pennytrail.operators.ledgers import TASK_ROWS_SETTING, Ledgers
+from pennytrail.schema import BASIC_FEATURES, FEATURES
 from tests import brute_force
+from tests.support import assert_same_rows, frame, settings
 
-SIZE = 3 * (EXACT_POINTS + 100)
+SIZE = 6444
 
 
 def shapes():
@@ -21,34 +34,98 @@ def shapes():
         "one wild outlier": (np.vstack([noise[1:] + third[1:, None], np.full(5, 1e12)]), third),
         "dense specks in a cloud": (specks, third),
         "tiny clusters": (noise, np.minimum(np.arange(1, SIZE + 1) // 2, 3)),
+        "400 clusters": (noise, brute_force.squared_distances(noise, noise[:400]).argmin(axis=1)),
     }
 
 
 def as_points(values, labels):
-    return Points(values, np.ones(len(values)), np.zeros(len(values)), labels, np.ones(5))
+    return Points(values, np.ones(len(values)), labels, values.mean(axis=0), np.ones(5))
+
+
+def as_ledger(spark, values, labels):
+    schema = ", ".join(["account_id BIGINT", "label INT", *(f"{name} DOUBLE" for name in FEATURES)])
+    rows = ((1, label, *point) for label, point in zip(labels, values.tolist(), strict=True))
+    return Ledgers.of(frame(spark, schema, rows))
+
+
+def finish(step, blocks):
+    while not isinstance(step, list):
+        step = step.conclude(add_up([step.measure(block) for block in blocks]))
+    return step
 
 
-def merged(summaries):
-    fields = ("values", "weights", "spreads", "labels")
-    joined = (np.concatenate([getattr(part, field) for part in summaries]) for field in fields)
-    return Points(*joined, np.ones(5))
+@pytest.mark.parametrize("shape", shapes())
+def test_summaries_of_parts_add_up_to_the_summary_of_all_points(shape):
+    points = as_points(*shapes()[shape])
+    whole = Cells.of(points, 500)
+    merged = reduce(add, (Cells.of(points[start::7], 500) for start in range(7)))
+    assert len(whole.points) <= 500
+    assert list(merged.points.weights) == list(whole.points.weights)
+    assert np.allclose(merged.points.values, whole.points.values)
+    assert np.allclose(merged.spreads, whole.spreads)
+    assert np.allclose(whole.points.weights @ whole.points.values, points.values.sum(axis=0))
 
 
 @pytest.mark.parametrize("shape", shapes())
-def test_a_summary_of_summaries_stands_for_all_points(shape):
+def test_the_silhouette_keeps_within_the_error_asked_for(shape):
     values, labels = shapes()[shape]
-    blocks = zip(np.split(values, 3), np.split(labels, 3), strict=True)
-    summary = merged([as_points(*block).summary() for block in blocks]).summary()
-    assert len(summary) <= SUMMARY_CELLS
-    assert np.allclose(summary.weights @ summary.values, values.sum(axis=0))
-    _, sizes, sums = summary.silhouettes(summary.labels)
-    assert list(sizes) == list(np.bincount(labels))
+    blocks = [as_points(values, labels)[start::3] for start in range(3)]
     exact = brute_force.silhouettes(values, labels).mean()
-    assert sums.sum() / SIZE == pytest.approx(exact, abs=0.01)
+    for error in (0.01, 0.0001):
+        scoring = Scoring({0: None}, SIZE, error, lambda found: [found[0].mean], 2)
+        assert finish(scoring, blocks) == [pytest.approx(exact, abs=error)]
+
+
+@pytest.mark.parametrize("shape", ["400 clusters", "heavy tails"])
+def test_the_silhouette_across_two_levels_of_merging(spark, shape):
+    values, labels = shapes()[shape]
+    with settings(spark, {TASK_ROWS_SETTING: 2 * SIZE // FAN_IN}):
+        scores = silhouette_by_label(as_ledger(spark, values, labels), F.col("label")).collect()
+    exact = brute_force.silhouettes(brute_force.standardized(values), labels)
+    assert sum(row["score_sum"] for row in scores) / SIZE == pytest.approx(exact.mean(), abs=0.01)
+    for row in scores:
+        own = exact[labels == row["label"]]
+        assert row["score_sum"] / row["n_rows"] == pytest.approx(own.mean(), abs=0.02)
+
+
+def test_a_large_ledger_gets_the_same_fits_in_one_task_as_in_many(spark):
+    values, labels = shapes()["overlapping"]
+    in_one_task = KMeans().fit(as_ledger(spark, values, labels))
+    assert all(row["converged"] for row in in_one_task.scores().collect())
+    with settings(spark, {TASK_ROWS_SETTING: 5000}):
+        assert_same_rows(KMeans().fit(as_ledger(spark, values, labels)).table, in_one_task.table)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, layout):
+    ledger = as_ledger(spark, np.eye(5), [0] * 5)
+    assert KMeans(k=2, max_iterations=1).fit(ledger).best().first()["converged"] is False
+
+
+def test_a_centre_without_rows_moves_to_the_worst_served_point(spark, layout):
+    def start(n_rows):
+        centres = np.outer([1.0, 10.0, 1000.0], np.ones(5))[None]
+        return Iteration(np.array([3]), centres, lambda fits: [*zip(fits[0].centres[:, 0])], 9)
+
+    ledger = as_ledger(spark, np.outer([0.0, 2.0, 9.0, 11.0, 30.0], np.ones(5)), [0] * 5)
+    (found,) = run_passes(pack(ledger, FEATURES), start, ["n_rows"], "amount: double").collect()
+    assert [centre["amount"] for centre in found["result"]] == [1, 10, 30]
 
 
 def test_twin_centres_go_to_the_lowest_and_the_empty_one_stays():
     points = as_points(np.outer([0.0, 1.0, 2.0], np.ones(5)), np.zeros(3, dtype=int))
-    centres, sizes, _ = points.lloyd(np.outer([1.0 + 1e-12, 1.0, 50.0], np.ones(5)), tie=1e-9)
-    assert list(sizes) == [3, 0, 0]
-    assert list(centres[:, 0]) == [1, 1, 50]
+    centres = np.outer([1.0 + 1e-12, 1.0, 50.0], np.ones(5))[None]
+    (fit,) = finish(Iteration(np.array([3]), centres, list, 20, reseed=False, tie=1e-9), [points])
+    assert list(fit.sizes[:, 0]) == [3, 0, 0]
+    assert list(fit.centroids[:, 0]) == [1, 1, 50]
+
+
+def test_k_is_chosen_on_the_basic_features_if_a_table_has_no_others(spark):
+    values = np.outer([0.0, 0.1, 5.0, 5.1, 20.0, 20.1], np.ones(5))
+    segmentation = KMeans().fit(as_ledger(spark, values, [0] * 6).drop("budget_pct"))
+    assert (segmentation.features, segmentation.best().first()["k"]) == (BASIC_FEATURES, 3)
+
+
+@pytest.mark.parametrize("ks", [range(4, 3), range(0, 2), range(5, 9)])
+def test_an_empty_range_of_k_has_a_message_of_its_own(spark, ks):
+    unfitted = KMeans(k=ks).fit(as_ledger(spark, np.eye(5), [0] * 5)).unfitted()
+    assert unfitted.first()["message"] == kmeans.EMPTY_K_RANGE
