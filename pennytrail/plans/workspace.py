@@ -11,18 +11,29 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pennytrail.schema import ACCOUNT
 from pennytrail.sources import files, tables
-from pennytrail.sources.scratch import scratch_path
+from pennytrail.sources.scratch import scratch_path, scratch_scope
 from pennytrail.sources.store import Store
 
 
 class Workspace:
-    """A folder of input tables and a folder of output stores."""
+    """A folder of input tables and a folder of output stores.
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
+    With `by_account`, the stores that are keyed by account are laid out for small batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        by_account: bool = False,
+    ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or scratch_path(spark, "output"))
+        self.by_account = by_account
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -34,7 +45,12 @@ class Workspace:
 
     def store(self, name: str, key: tuple[str, ...] = ()) -> Store:
         """An output table."""
-        return Store(self.spark, f"{self.output_dir}/{name}", key)
+        by_account = self.by_account and key[:1] == ACCOUNT
+        return Store(self.spark, f"{self.output_dir}/{name}", key, by_account)
+
+    def log(self, name: str) -> Store:
+        """An output table that is only appended to, and looked up by account."""
+        return Store(self.spark, f"{self.output_dir}/{name}", by_account=self.by_account)
 
     def stage(self, *inputs: str, **settings: object) -> Stage:
         """The stage whose results depend on exactly these input tables and settings."""
@@ -75,11 +91,15 @@ class Stage:
     def publish(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace an output by `build()` unless that is done, and return it as read back."""
+        """Replace an output by `build()` unless that is done, and return it as read back.
+
+        The intermediate tables that `build` makes are discarded.
+        """
         store = self.workspace.store(name)
         if store.newest_tag() == self.tag:
             return store.read()
-        return store.replace(build(), self.tag, partition_by)
+        with scratch_scope(self.workspace.spark):
+            return store.replace(build(), self.tag, partition_by=partition_by)
 
     def publish_all(self, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """`publish` independent outputs side by side."""

@@ -1,0 +1,63 @@
+"""A layout by account, and reading only the accounts that a batch touches.
+
+Rows lie in one subfolder per bucket of accounts, and in account order within each file. A reader
+that wants a few accounts opens only their buckets, and Parquet's statistics skip the rest of these.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from pennytrail.functions.relational import of_accounts
+from pennytrail.schema import ACCOUNT
+
+BUCKETS_SETTING = "spark.pennytrail.accountBuckets"
+DEFAULT_BUCKETS = 16
+
+# More accounts than this touch nearly every file, and are picked by a join instead of by name.
+LISTED_ACCOUNTS = 500
+
+_BUCKET = re.compile(r"bucket_of_(\d+)=(\d+)")
+
+
+def bucketed_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer of the layout. Spark splits a bucket that a large account has swollen."""
+    count = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    bucket = f"bucket_of_{count}"
+    rows = rows.withColumn(bucket, F.pmod(F.xxhash64(*ACCOUNT), F.lit(count)))
+    ordered = rows.hint("rebalance", bucket).sortWithinPartitions(bucket, *ACCOUNT)
+    return ordered.write.format("parquet").partitionBy(bucket)
+
+
+def is_bucket(name: str) -> bool:
+    """Whether a subfolder belongs to the layout."""
+    return bool(_BUCKET.fullmatch(name))
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The accounts that occur in `rows`, and if they are few, the hash of each as `listed`."""
+
+    rows: DataFrame
+    listed: dict[int, int] | None
+
+    @classmethod
+    def by(cls, rows: DataFrame) -> Touched:
+        """Look which accounts the rows belong to."""
+        accounts = rows.select(*ACCOUNT, F.xxhash64(*ACCOUNT)).distinct().take(LISTED_ACCOUNTS + 1)
+        return cls(rows, dict(accounts) if len(accounts) <= LISTED_ACCOUNTS else None)
+
+    def reaches(self, bucket: str) -> bool:
+        """Whether the subfolder of this name can hold any of the accounts."""
+        count, number = map(int, _BUCKET.fullmatch(bucket).groups())
+        return self.listed is None or any(h % count == number for h in self.listed.values())
+
+    def among(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that belong to the accounts."""
+        if self.listed is None:
+            return of_accounts(table, self.rows)
+        return table.where(f"account_id IN ({', '.join(map(str, self.listed)) or 'NULL'})")

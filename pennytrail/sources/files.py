@@ -35,6 +35,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, as Spark would resolve it."""
     system, location = _locate(spark, path)
@@ -82,10 +88,6 @@ class OwnFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._system.getContentSummary(self._location).getLength()
-
     def remove(self) -> None:
         """Remove the folder and what was put in it."""
         self._system.cancelDeleteOnExit(self._location)

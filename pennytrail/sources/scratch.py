@@ -58,11 +58,6 @@ def distil(
         return _write(build(), spark, folder, options)
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size on disk of a materialized table."""
-    return _materialized[table].size()
-
-
 def release(*tables: DataFrame) -> None:
     """Discard materialized tables that nothing will read again."""
     for table in tables:

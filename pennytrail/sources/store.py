@@ -7,26 +7,30 @@ may rewrite the table it is reading. Nothing is overwritten or deleted. One writ
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennytrail.sources import files
+from pennytrail.sources.buckets import Touched, bucketed_writer, is_bucket
 
-# A keyed table is rewritten in full after this many upserts, which keeps reads cheap.
-COMPACT_AFTER = 32
+# Beyond this many folders the newest are folded into one, which keeps reads cheap.
+COMPACT_AFTER = 16
 
-_FOLDER = re.compile(r"(\d{10})-(full|delta)(?:-(.+))?")
+# A folder's number, the number of the oldest write that it stands for, and its tags.
+_FOLDER = re.compile(r"(\d{10})-(full|delta|since\d+)(?:-(.+))?")
 
 
 class _Version(NamedTuple):
     number: int
-    is_full: bool
-    tag: str | None
+    kind: str
+    since: int
+    tags: list[str]
     path: str
 
 
@@ -34,102 +38,127 @@ class Store:
     """A table kept under `path` as its last full write plus the additions since.
 
     With a `key`, added rows replace all stored rows of the same key; without one they are
-    appended. A `tag` names the batch or run behind a write, so that repeating it is harmless.
+    appended. `tags` name the batch or inputs behind a write, so that repeating it is harmless.
+    With `by_account`, all but the additions are written in the layout of `sources.buckets`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), by_account: bool = False
+    ) -> None:
+        self.spark, self.path, self.key, self.by_account = spark, path, list(key), by_account
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._newest() is not None
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return next((version.number for version in self._live()), 0)
 
     def holds(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(version.tag == tag and self._finished(version) for version in self._versions())
+        return any(tag in version.tags and self._finished(version) for version in self._versions())
 
-    def newest_tag(self) -> str | None:
-        """The tag of the last finished write."""
-        newest = self._newest()
-        return newest.tag if newest else None
+    def newest_tag(self, prefix: str = "") -> str | None:
+        """The last tag that starts with `prefix`, back to when the table was last replaced."""
+        for version in self._versions():
+            tags = [tag for tag in version.tags if tag.startswith(prefix)]
+            if (tags or version.kind == "full") and self._finished(version):
+                return next(iter(tags), None)
+        return None
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first. Any other may be retired."""
-        live = []
-        for version in filter(self._finished, self._versions()):
-            live.append(version.path)
-            if version.is_full:
-                break
-        return live[::-1]
-
-    def read(self) -> DataFrame:
-        """The current contents of a Parquet table."""
-        folders = self.folders()
-        if not folders:
+        return [version.path for version in self._live()][::-1]
+
+    def read(self, accounts: Touched | None = None) -> DataFrame:
+        """The current contents of a Parquet table, or its rows of some accounts."""
+        if not (folders := self.folders()):
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        if not self.key or len(folders) == 1:
-            return self._scan(folders)
-        folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        changes = self._scan(folders[1:]).withColumn("_version", folder_name)
-        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        if len(folders) > 2:
-            changes = changes.join(newest, [*self.key, "_version"], "semi")
-        base = self._scan(folders[:1])
-        kept = base.join(newest, self.key, "anti").select(base.columns)
-        return kept.unionByName(changes.drop("_version"))
+        return self._merge(folders, accounts)
 
-    def replace(
-        self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, *tags: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        folder = self.replace_with(rows.write.format("parquet").partitionBy(*partition_by), tag)
-        if partition_by and not any("=" in name for name in files.children(self.spark, folder)):
-            # Without rows there is no partition, and so no file that would keep the schema.
-            return self.replace(rows.limit(0), tag)
-        self._schema = rows.schema
+        self._rewrite(rows, "full", tags, partition_by)
         return self.read()
 
-    def replace_with(self, writer: DataFrameWriter, tag: str | None = None) -> str:
+    def replace_with(self, writer: DataFrameWriter, *tags: str) -> str:
         """Replace the table through a writer of any format, and return the new folder."""
-        return self._write(writer, "full", tag)
+        return self._write(writer, "full", tags)
 
-    def add(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Upsert or append `rows`, unless a write with this tag has already finished."""
-        if tag and self.holds(tag):
+    def add(self, rows: DataFrame, *tags: str) -> None:
+        """Upsert or append `rows`, unless a write with one of these tags has already finished."""
+        if any(map(self.holds, tags)):
             return
-        self._write(rows.write.format("parquet"), "delta", tag)
+        if self.exists():
+            self._write(rows.write.format("parquet"), "delta", tags)
+        else:
+            self._rewrite(rows, "full", tags)
+        if len(live := list(self._live())) > COMPACT_AFTER:
+            # Stopping at a folder larger than all newer ones, a row is rewritten log n times.
+            sizes = [files.size(self.spark, version.path) for version in live]
+            self.compact(next((n for n in range(2, len(live)) if sizes[n] > sum(sizes[:n])), None))
+
+    def compact(self, newest: int | None = None) -> None:
+        """Fold so many of the newest folders into one, or all. Those may then be retired."""
+        folded = list(self._live())[:newest][::-1]
+        rows = self._merge([version.path for version in folded], None)
+        self._rewrite(rows, f"since{folded[0].since}", ())
+
+    def _rewrite(
+        self, rows: DataFrame, kind: str, tags: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        plain = rows.write.format("parquet").partitionBy(*partition_by)
+        folder = self._write(bucketed_writer(rows) if self.by_account else plain, kind, tags)
+        if all(name[0] in "._" for name in files.children(self.spark, folder)):
+            # Without rows there is no subfolder, and so no file that would keep the schema.
+            self._write(rows.limit(0).write.format("parquet"), kind, tags)
         self._schema = rows.schema
-        if self.key and len(self.folders()) > COMPACT_AFTER:
-            self.compact()
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, after which all earlier ones may be retired."""
-        self.replace(self.read(), self.newest_tag())
-
-    def _write(self, writer: DataFrameWriter, kind: str, tag: str | None) -> str:
+    def _write(self, writer: DataFrameWriter, kind: str, tags: Sequence[str]) -> str:
         number = 1 + max((version.number for version in self._versions()), default=0)
-        folder = f"{self.path}/{number:010d}-{kind}" + (f"-{tag}" if tag else "")
+        folder = f"{self.path}/{number:010d}-{kind}" + (f"-{'+'.join(tags)}" if tags else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
         return folder
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _merge(self, folders: Sequence[str], accounts: Touched | None) -> DataFrame:
+        if not self.key or len(folders) == 1:
+            return self._scan(folders, accounts)
+        number = F.regexp_extract("_metadata.file_path", rf".*/{_FOLDER.pattern}/", 1)
+        changes = self._scan(folders[1:], accounts, number.alias("_version"))
+        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
+        if len(folders) > 2:
+            changes = changes.join(newest, [*self.key, "_version"], "semi")
+        base = self._scan(folders[:1], accounts)
+        kept = base.join(newest, self.key, "anti").select(base.columns)
+        return kept.unionByName(changes.drop("_version"))
+
+    def _scan(self, folders: Sequence[str], accounts: Touched | None, *extra: Column) -> DataFrame:
+        paths = []
+        for folder in folders:
+            buckets = list(filter(is_bucket, files.children(self.spark, folder)))
+            needed = list(filter(accounts.reaches, buckets)) if accounts else buckets
+            paths += [f"{folder}/{name}" for name in needed or buckets[:1]] or [folder]
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        rows = reader.parquet(*paths).select("*", *extra)
+        return accounts.among(rows) if accounts else rows
 
-    def _versions(self) -> list[_Version]:
+    def _versions(self) -> Iterator[_Version]:
         """Every write that was started, newest first."""
-        matches = map(_FOLDER.fullmatch, reversed(files.children(self.spark, self.path)))
-        return [
-            _Version(int(match[1]), match[2] == "full", match[3], f"{self.path}/{match[0]}")
-            for match in matches
-            if match
-        ]
-
-    def _newest(self) -> _Version | None:
-        return next(filter(self._finished, self._versions()), None)
+        for name in reversed(files.children(self.spark, self.path)):
+            if match := _FOLDER.fullmatch(name):
+                since = {"full": 0, "delta": match[1]}.get(match[2], match[2].removeprefix("since"))
+                tags = match[3].split("+") if match[3] else []
+                yield _Version(int(match[1]), match[2], int(since), tags, f"{self.path}/{name}")
+
+    def _live(self) -> Iterator[_Version]:
+        """The finished writes that no later one stands for, newest first."""
+        below = math.inf
+        for version in self._versions():
+            if version.number < below and self._finished(version):
+                yield version
+                below = version.since
 
     def _finished(self, version: _Version) -> bool:
         return files.exists(self.spark, f"{version.path}/_SUCCESS")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from pennytrail.sources import scratch, tables
+from pennytrail.sources.buckets import Touched
 from pennytrail.sources.store import Store
 from tests.support import deliver, frame, settings, stop_before_writing
 
@@ -41,6 +42,21 @@ def test_compaction_keeps_rows_and_tags(spark, tmp_path, monkeypatch):
     assert (len(store.folders()), contents(store)) == (1, [(0, "2"), (1, "1")])
 
 
+@pytest.mark.parametrize("key", [(), ["account_id"]])
+def test_small_additions_are_folded_without_rewriting_the_rest(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr("pennytrail.sources.store.COMPACT_AFTER", 2)
+    store = Store(spark, f"{tmp_path}/table", key, by_account=True)
+    store.add(spark.range(5000).selectExpr("id AS account_id", "'old' AS value"))
+    (base,) = store.folders()
+    for account, value in ((7, "a"), (8, "b"), (7, "c")):
+        store.add(change := frame(spark, "account_id BIGINT, value STRING", [(account, value)]))
+    assert (store.folders()[0], len(store.folders())) == (base, 2)
+    assert store.read().count() == (5000 if key else 5003)
+    own = store.read(Touched.by(change))
+    assert sorted(row["value"] for row in own.collect()) == (["c"] if key else ["a", "c", "old"])
+    assert len(own.inputFiles()) == 2
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     store = Store(spark, f"{tmp_path}/table")
     store.replace(pairs(spark, (1, "old")))
@@ -68,10 +84,18 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["keep.txt"]
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
+    session.sparkContext = SimpleNamespace(getCheckpointDir=lambda: None)
+    assert scratch.shared_root(session) == "hdfs:///warehouse"
+
+
+def test_missing_accounts_are_an_error_unless_default_budgets_are_asked_for(spark, tmp_path):
+    with settings(spark, {tables.DEFAULT_BUDGETS_SETTING: "true"}):
+        assert tables.read_table(spark, tmp_path, "accounts").isEmpty()
+        spark.conf.unset(tables.DEFAULT_BUDGETS_SETTING)
+        with pytest.raises(FileNotFoundError, match="accounts"):
+            tables.read_table(spark, tmp_path, "accounts")
 
 
 def test_checking_inputs_names_what_is_missing(spark, tmp_path):
