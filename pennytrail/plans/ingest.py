@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions.vectors import is_complete
@@ -15,7 +15,7 @@ from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import BASIC_FEATURES, LEDGER_COLUMNS
 from pennytrail.sources import ledger_csv
-from pennytrail.sources.store import Store
+from pennytrail.sources.scratch import materialize
 from pennytrail.sources.tables import read_uploads
 
 __all__ = [
@@ -29,9 +29,6 @@ __all__ = [
 FILE = ("file_id",)
 PREPARED_COLUMNS = ("expense_name", "amount", "txn_date", "txn_time", "hour_decimal", "frequency")
 
-# Prepared files give this many extra input columns a column of their own.
-MAX_EXTRA_COLUMNS = 100
-
 
 def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read ledger files by header name into one table of raw text.
@@ -39,9 +36,10 @@ def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     Records that cannot be read are set aside in `unscanned_records`.
     """
     records = ledger_csv.split_records(read_uploads(spark, data_dir))
+    scanned = materialize(ledger_csv.scanned(records), "records")
     store = Workspace(spark, data_dir, output_dir).store("unscanned_records")
-    store.replace(ledger_csv.malformed(records))
-    return ledger_csv.ledger_rows(records)
+    store.replace(ledger_csv.malformed(scanned))
+    return scanned.where(F.isnull("problem")).drop("problem", "record")
 
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,42 +53,49 @@ def import_ledger_files(
     """Load ledger files of any column layout into the typed table `imported_ledgers`.
 
     Frequencies are recounted within each file, and unreadable records go to `malformed_records`.
-    A rerun adds only the files that these tables do not hold yet.
+    A rerun parses only the files that are new or whose text has changed.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    uploads = read_uploads(spark, data_dir)
-    ledgers, set_aside = workspace.store("imported_ledgers"), workspace.store("malformed_records")
-
-    def new_records(store: Store) -> DataFrame:
-        if not store.exists():
-            return ledger_csv.split_records(uploads)
-        known = store.read().select(*FILE).distinct()
-        return ledger_csv.split_records(uploads.join(known, list(FILE), "anti"))
-
-    workspace.together(
-        lambda: set_aside.add(ledger_csv.malformed(new_records(set_aside))),
-        lambda: ledgers.add(typed_ledgers(new_records(ledgers))),
-    )
-    return ledgers.read()
+    return imported_rows(import_uploads(Workspace(spark, data_dir, output_dir)))
+
+
+def import_uploads(workspace: Workspace) -> DataFrame:
+    """Bring `imported_ledgers` and `malformed_records` up to date, and return the former.
+
+    It has a row for every record, with its `problem` if any, and one without `record_no` for every
+    file, with the time it was `uploaded_at` and the `digest` by which a change is noticed.
+    """
+    store = workspace.store("imported_ledgers", FILE)
+    uploads = read_uploads(workspace.spark, workspace.data_dir)
+    uploads = uploads.withColumn("digest", F.xxhash64(*uploads.columns))
+    if store.exists():
+        known = store.read().where(F.isnull("record_no"))
+        uploads = uploads.join(known, [*FILE, "digest"], "anti")
+    if not (store.exists() and uploads.isEmpty()):
+        records = typed_records(ledger_csv.split_records(uploads))
+        store.add(records.unionByName(uploads.drop("csv_text"), allowMissingColumns=True))
+    imported = store.read()
+    set_aside = ledger_csv.malformed(imported.where(F.isnotnull("problem")))
+    workspace.stage(imported=store.version()).publish("malformed_records", lambda: set_aside)
+    return imported
+
+
+def imported_rows(imported: DataFrame) -> DataFrame:
+    """The well-formed records among the rows of `import_uploads`."""
+    rows = imported.where(F.isnotnull("record_no") & F.isnull("problem"))
+    return rows.select(*ledger_csv.RECORD_KEY, *LEDGER_COLUMNS)
 
 
 def prepare_csv_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw ledger files into prepared CSV with numeric amount, decimal hour and frequency.
 
-    The files in `prepared_ledgers` also keep every other input column. Those that cannot have a
-    column of their own, such as one that differs from another only in case, are kept as JSON in
-    `other_fields`.
+    The files in `prepared_ledgers` have the same columns whatever was uploaded. All further input
+    columns, however many, are kept as a JSON object in `other_fields`. There a header name that is
+    repeated, or holds a `#`, gets its zero-based position appended, as in `note#7`.
     """
-    uploads = read_uploads(spark, data_dir)
-    fixed = [*ledger_csv.RECORD_KEY, "expense_id", *PREPARED_COLUMNS]
-    extras = _extra_headers(uploads, taken=[*fixed, "other_fields"])
-    others = (
-        F.array(*map(ledger_csv.field, extras)).alias("_extras"),
-        _other_fields([*ledger_csv.HEADER_NAMES, *extras]).alias("other_fields"),
-    )
-    raw = ledger_csv.ledger_rows(ledger_csv.split_records(uploads), extra=others)
+    records = ledger_csv.split_records(read_uploads(spark, data_dir))
+    raw = ledger_csv.ledger_rows(records, extra=[ledger_csv.other_fields().alias("other_fields")])
     prepared = cleaning.prepare(Ledgers.bounded(raw, FILE)).rows.select(
-        *fixed, *(F.get("_extras", i).alias(name) for i, name in enumerate(extras)), "other_fields"
+        *ledger_csv.RECORD_KEY, "expense_id", *PREPARED_COLUMNS, "other_fields"
     )
     store = Workspace(spark, data_dir, output_dir).store("prepared_ledgers")
     folder = store.replace_with(ledger_csv.csv_writer(prepared))
@@ -108,7 +113,15 @@ def resolve_features(
 
     Files without a column for some feature are listed in `refused_files` with what they lack.
     """
-    uploads = read_uploads(spark, data_dir)
+    files = with_feature_headers(read_uploads(spark, data_dir))
+    Workspace(spark, data_dir, output_dir).store("refused_files").replace(
+        files.where("is_refused").select("file_id", "account_id", "missing_features")
+    )
+    return feature_records(files)
+
+
+def with_feature_headers(uploads: DataFrame) -> DataFrame:
+    """Find each basic feature's column. A file `is_refused` if it has `missing_features`."""
     headers = {
         feature: F.get(F.array_intersect(F.lit(list(aliases)), "header"), 0)
         for feature, aliases in FEATURE_ALIASES.items()
@@ -117,10 +130,12 @@ def resolve_features(
     files = ledger_csv.split_header(uploads).withColumns(
         {"missing_features": lacking, **{f"_{name}": header for name, header in headers.items()}}
     )
-    is_refused = F.array_size("missing_features") > 0
-    Workspace(spark, data_dir, output_dir).store("refused_files").replace(
-        files.where(is_refused).select("file_id", "account_id", "missing_features")
-    )
+    return files.withColumn("is_refused", F.array_size("missing_features") > 0)
+
+
+def feature_records(files: DataFrame) -> DataFrame:
+    """The well-formed records of `with_feature_headers`, as the basic features and a `status`."""
+    is_refused = F.col("is_refused")
     values = {
         name: F.when(~is_refused, read_feature(name, F.col(name))) for name in BASIC_FEATURES
     }
@@ -137,28 +152,10 @@ def resolve_features(
     )
 
 
-def typed_ledgers(records: DataFrame) -> DataFrame:
-    """The well-formed records, conformed, with frequencies recounted within each file."""
-    refreshed = cleaning.refresh(Ledgers.bounded(ledger_csv.ledger_rows(records), FILE))
-    return refreshed.rows.select(*ledger_csv.RECORD_KEY, *LEDGER_COLUMNS)
+def typed_records(records: DataFrame) -> DataFrame:
+    """All records, parsed once: the well-formed ones conformed and recounted within their file.
 
-
-def _extra_headers(uploads: DataFrame, taken: list[str]) -> list[str]:
-    """The commonest further header names that can stand beside the `taken` ones."""
-    name = F.col("name")
-    commonest = (
-        ledger_csv.split_header(uploads)
-        .select(F.explode_outer("header").alias("name"))
-        .where(~name.isin("", *ledger_csv.HEADER_NAMES) & ~F.lower(name).isin(taken))
-        .groupBy(F.lower(name))
-        .agg(F.mode(name, deterministic=True).alias("name"), F.count("*").alias("n_files"))
-        .orderBy(F.desc("n_files"), name)
-        .limit(MAX_EXTRA_COLUMNS)
-    )
-    return [row["name"] for row in commonest.collect()]
-
-
-def _other_fields(known: list[str]) -> Column:
-    others = F.array_except("header", F.lit(known))
-    values = F.map_from_arrays(others, F.transform(others, ledger_csv.field))
-    return F.when(F.array_size(others) > 0, F.to_json(values))
+    The others have their `problem` and `record` text. They are nameless, so add to no frequency.
+    """
+    refreshed = cleaning.refresh(Ledgers.bounded(ledger_csv.scanned(records), FILE))
+    return refreshed.rows.select(*ledger_csv.RECORD_KEY, *LEDGER_COLUMNS, "problem", "record")

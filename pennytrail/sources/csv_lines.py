@@ -1,0 +1,44 @@
+"""Cutting one large CSV file into records on many tasks, although quoted fields may span lines."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pennytrail.functions.vectors import collect_sorted
+from pennytrail.operators.ranking import running_total
+
+
+def join_lines(
+    spark: SparkSession, path: str, ends_in_quotes: Callable[[Column], Column]
+) -> DataFrame:
+    """Each `record` that is not empty, with its `record_no` from 0.
+
+    `ends_in_quotes` tells that of a line that starts a record. Some lines end the same way whether
+    they start inside quotes or not, and each of the others keeps or flips that state, so running
+    totals tell where every record ends.
+    """
+
+    def running(rows: DataFrame, name: str, weight: Column, *within: str) -> DataFrame:
+        totals = running_total(rows, within, ["place"], weight.cast("bigint"))
+        return totals.withColumnRenamed("running", name).drop("total")
+
+    split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    lines = spark.read.option("lineSep", "\n").text(str(path))
+    lines = lines.select(
+        F.struct(split, row).alias("place"), F.make_valid_utf8("value").alias("line")
+    )
+    lines = lines.withColumn("opens", ends_in_quotes(F.col("line")))
+    lines = lines.withColumn("stays", ends_in_quotes(F.concat(F.lit('"'), "line")))
+    opens, stays = F.col("opens"), F.col("stays")
+    lines = running(running(lines, "stretch", opens == stays), "flips", opens, "stretch")
+    closes = F.col("flips") % 2 == 0
+    lines = running(lines, "closed", closes)
+    text = F.array_join(collect_sorted("place", "line")["line"], "\n")
+    records = lines.groupBy((F.col("closed") - closes.cast("int")).alias("place")).agg(
+        F.regexp_replace(text, r"\r\z", "").alias("record")
+    )
+    numbered = running(records.where(F.col("record") != ""), "count", F.lit(1))
+    return numbered.select((F.col("count") - 1).alias("record_no"), "record")

@@ -2,7 +2,7 @@
 
 Uploaded files each bring their own header, while Spark's CSV reader applies one header to all
 files. Uploads are therefore held one per row and cut into records with string expressions.
-Ledgers of one known layout, of any size, go through Spark's own reader and writer.
+Our own output, whose layout is known, goes through Spark's reader and writer.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennytrail.functions.relational import spread, where_derived
-from pennytrail.schema import empty_table
 from pennytrail.sources import files
+from pennytrail.sources.csv_lines import join_lines
 
 # Header names in ledger files, and the columns they fill.
 HEADER_NAMES = {
@@ -33,6 +33,9 @@ NULL_TEXTS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 RECORD_KEY = ("file_id", "record_no", "account_id")
 
+# The most text of one ledger file that a single task is given.
+TASK_BYTES = 16 << 20
+
 # RFC 4180. The quantifiers are possessive, so matching is linear in the length of the text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
@@ -54,16 +57,7 @@ def split_header(uploads: DataFrame) -> DataFrame:
 def explode_records(headed: DataFrame) -> DataFrame:
     """One row per data `record` of `split_header`'s files: its `fields`, and any `problem`."""
     lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
-    unclosed = F.element_at("fields", -1).rlike(rf'\A"{_QUOTED_TEXT}\z')
-    overlong = F.array_size("fields") > F.array_size("header")
-    return (
-        headed.select("*", F.posexplode(lines).alias("record_no", "record"))
-        .drop("csv_text")
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .withColumn("fields", _split_fields(F.col("record")))
-        .withColumn("problem", F.when(unclosed, "unclosed_quote").when(overlong, "too_many_fields"))
-    )
+    return _examine(headed.select("*", F.posexplode(lines).alias("record_no", "record")))
 
 
 def split_records(uploads: DataFrame) -> DataFrame:
@@ -81,13 +75,21 @@ def malformed(records: DataFrame) -> DataFrame:
     return where_derived(records, F.isnotnull("problem")).select(*RECORD_KEY, "problem", "record")
 
 
-def field(header_name: Column | str) -> Column:
-    """A record's text under the first header of exactly that name, else null."""
-    return _unless_missing(_unquote(_raw_field(header_name)))
+def other_fields() -> Column:
+    """A record's fields that fill no ledger column, as a JSON object by header name; else null."""
+
+    def entry(name: Column, position: Column) -> Column:
+        is_first = F.array_position("header", name) == position + 1
+        key = F.when(is_first & ~name.contains("#"), name)
+        key = F.coalesce(key, F.concat_ws("#", name, position))
+        return F.struct(key.alias("key"), _unless_missing(_unquote(F.get("fields", position))))
+
+    others = F.filter(F.transform("header", entry), lambda pair: ~pair["key"].isin(*HEADER_NAMES))
+    return F.nullif(F.to_json(F.map_from_entries(others)), F.lit("{}"))
 
 
 def with_fields(records: DataFrame, headers: Mapping[str, Column | str]) -> DataFrame:
-    """Add the `field` under each header as a column, step by step so that nothing is repeated."""
+    """Add the text under the first header of each exact name, in steps that repeat no work."""
     return (
         records.withColumns({column: _raw_field(header) for column, header in headers.items()})
         .withColumns({column: _unquote(F.col(column)) for column in headers})
@@ -103,32 +105,45 @@ def ledger_rows(
     return with_fields(well_formed(records), headers).select(*RECORD_KEY, *headers, *extra)
 
 
+def scanned(records: DataFrame) -> DataFrame:
+    """Every record: as in `ledger_rows` if it is well-formed, and otherwise as in `malformed`."""
+    headers, is_good = {column: name for name, column in HEADER_NAMES.items()}, F.isnull("problem")
+    told_apart = records.withColumns(
+        {"fields": F.when(is_good, F.col("fields")), "record": F.when(~is_good, F.col("record"))}
+    )
+    return with_fields(told_apart, headers).select(*RECORD_KEY, *headers, "problem", "record")
+
+
+def read_records(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """`split_records` of one file of any size; a missing one has none.
+
+    A file above `task_bytes` is read line by line by many tasks, with the same result.
+    """
+    identity = (F.lit(0).cast("bigint").alias(name) for name in ("file_id", "account_id"))
+    if not files.exists(spark, path) or files.size(spark, path) <= task_bytes:
+        whole = files.read_text_files(spark, path, "*")
+        return split_records(whole.select(*identity, F.col("text").alias("csv_text")))
+    records = join_lines(spark, path, _ends_in_quotes)
+    header = F.transform(_split_fields(F.col("record")), _unquote)
+    header = records.where(F.col("record_no") == 0).select(header).scalar()
+    return _examine(records.select(*identity, header.alias("header"), "record_no", "record"))
+
+
 def read_ledger_csv(
     spark: SparkSession,
     path: str,
     header_names: Mapping[str, str] = HEADER_NAMES,
-    multi_line: bool = True,
     strict: bool = False,
 ) -> DataFrame:
-    """Read one ledger of any size from files that share a header, as raw text by header name.
+    """One file's well-formed records: `record_no`, and raw text by header name.
 
-    Records with values beyond the header are skipped, or with `strict` fail the job. Turn off
-    `multi_line` if no field holds a line break, so that Spark can split large files. A missing or
-    empty file gives no rows.
+    With `strict` a malformed record fails the job. `malformed(read_records(...))` lists them.
     """
-    reader = spark.read.options(escape='"', multiLine=multi_line)
-    header = reader.csv(str(path)).first() if files.exists(spark, path) else None
-    if header is None:
-        return empty_table(spark, ", ".join(f"{c} STRING" for c in header_names.values()))
-    # Spark ignores case in column names, so fields are read by position, with one to spare.
-    header, spare = list(header), F.col(f"_{len(header)}")
-    positions = ", ".join(f"_{index} STRING" for index in range(len(header) + 1))
-    rows = reader.schema(positions).csv(str(path), header=True).replace(list(NULL_TEXTS), None)
-    overlong = F.raise_error("A record has more fields than the header") if strict else F.lit(False)
-    found = {name: rows[header.index(name)] for name in header_names if name in header}
-    return rows.where(F.when(spare.isNull(), True).otherwise(overlong)).select(
-        *(F.lit(found.get(name)).cast("string").alias(as_) for name, as_ in header_names.items())
-    )
+    records = read_records(spark, path)
+    if strict:
+        failure = F.raise_error(F.format_string("Record %d has %s", "record_no", "problem"))
+        records = records.withColumn("problem", F.when(F.isnotnull("problem"), failure))
+    return ledger_rows(records, header_names).drop("file_id", "account_id")
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -143,6 +158,27 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str)
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
 
 
+def _examine(records: DataFrame) -> DataFrame:
+    """The data records with their `fields` and `problem`. This is the one rule of all readers."""
+    overlong = F.array_size("fields") > F.array_size("header")
+    problem = F.when(_is_unclosed(F.col("fields")), "unclosed_quote")
+    return (
+        records.drop("csv_text")
+        .where(F.col("record_no") > 0)
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .withColumn("fields", _split_fields(F.col("record")))
+        .withColumn("problem", problem.when(overlong, "too_many_fields"))
+    )
+
+
+def _is_unclosed(fields: Column) -> Column:
+    return F.element_at(fields, -1).rlike(rf'\A"{_QUOTED_TEXT}\z')
+
+
+def _ends_in_quotes(line: Column) -> Column:
+    return line.contains('"') & _is_unclosed(_split_fields(line))
+
+
 def _split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
 

@@ -60,6 +60,9 @@ SPANISH_TERMS = {
 _WHOLE = r"(BIGINT|DECIMAL\(\d+,0\))"
 _NUMBER = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
+# Makes the last of a repeated key win. Spark offers this only as a setting of the session.
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 # The variant parser stops after the first value; wrapping the text in a list exposes any more.
 _JSON_OBJECT = r"""IF(
     model_json RLIKE r'\A\s*\{' AND json_array_length('[' || model_json || ',0]') = 2,
@@ -78,7 +81,10 @@ def parse_models(saved: DataFrame) -> DataFrame:
     `cluster_categories` gets one label per centroid. `slots` gives each listed feature's place
     among the five features, or -1. `usable` says whether the model can score an expense, and
     `flaw` why it cannot. Accounts' models come out partitioned like the regular ledgers.
+
+    Of a repeated key the last value counts, to which end the session's JSON parser is made lenient.
     """
+    saved.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     label = _typed("try_element_at(_labels, string(i))", "STRING", "string")
     known = ", ".join(f"'{name}'" for name in FEATURES)
     steps = (

@@ -22,6 +22,9 @@ logger = logging.getLogger(__name__)
 BATCH_BYTES_SETTING = "spark.pennytrail.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 1 << 30
 
+# Set to true to run without an `accounts` table, with the default budget for everyone.
+DEFAULT_BUDGETS_SETTING = "spark.pennytrail.defaultBudgets"
+
 SINGLE_ACCOUNT = 0
 
 _EXPENSE = "expense_name STRING, amount STRING, txn_date STRING, txn_time STRING"
@@ -45,6 +48,7 @@ SCHEMAS = {
         "received_at TIMESTAMP_NTZ, command STRING, budget STRING"
     ),
     "saved_models": "account_id BIGINT, model_json STRING",
+    "saved_cluster_sizes": "account_id BIGINT, sizes ARRAY<BIGINT>",
     "ledger_files": "file_id BIGINT, account_id BIGINT, uploaded_at TIMESTAMP_NTZ, csv_text STRING",
 }
 
@@ -69,9 +73,17 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> str | None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. A missing table is empty, a missing column null."""
+    """Read a table with its declared schema. A missing column is null.
+
+    A missing table is empty, since nothing may have been entered yet. Missing `accounts` would
+    change everyone's budget, and raise FileNotFoundError unless `DEFAULT_BUDGETS_SETTING` is on.
+    """
     path = locate(spark, data_dir, name)
     if path is None:
+        if name == "accounts" and spark.conf.get(DEFAULT_BUDGETS_SETTING, "").lower() != "true":
+            raise FileNotFoundError(
+                f"{data_dir} has no table accounts; set {DEFAULT_BUDGETS_SETTING} to do without"
+            )
         logger.warning("%s has no table %s; reading it as empty", data_dir, name)
         return empty_table(spark, SCHEMAS[name])
     if path.endswith(".parquet"):
@@ -80,7 +92,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         rows = model_json.read_model_files(spark, path).fillna(SINGLE_ACCOUNT)
     else:
         rows = ledger_csv.read_ledger_csv(spark, path).select(
-            F.monotonically_increasing_id().alias("line_id"),
+            F.col("record_no").alias("line_id"),
             F.lit(SINGLE_ACCOUNT).cast("bigint").alias("account_id"),
             *LEDGER_COLUMNS,
         )
@@ -90,12 +102,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per uploaded file: the folder's `ledger_files` table, or else its CSV files.
 
-    A CSV file's id is a hash of its path. A missing folder holds no files.
+    A CSV file's id is a hash of its path and text, so a replaced file is a new upload. A missing
+    folder holds no files.
     """
     if locate(spark, data_dir, "ledger_files"):
         return read_table(spark, data_dir, "ledger_files")
     return files.read_text_files(spark, data_dir, "*.csv").select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "text").alias("file_id"),
         "account_id",
         F.col("modified_at").alias("uploaded_at"),
         F.col("text").alias("csv_text"),

@@ -7,11 +7,13 @@ import os
 import pytest
 
 from pennytrail.session import build_session
+from pennytrail.sources.scratch import CHECKPOINT_SETTING
+from pennytrail.sources.tables import DEFAULT_BUDGETS_SETTING
 from tests.support import LAYOUTS, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -19,6 +21,9 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
+            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+            # Most hand-made inputs have no table of accounts.
+            DEFAULT_BUDGETS_SETTING: "true",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

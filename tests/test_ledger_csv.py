@@ -11,7 +11,7 @@ import pytest
 from pennytrail.plans import audits, ingest
 from pennytrail.sources import ledger_csv
 from pennytrail.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, deliver, frame, records, stored, values
+from tests.support import assert_same_rows, deliver, frame, records, settings, stored, values
 
 
 def uploads(*texts):
@@ -90,14 +90,17 @@ def test_a_folder_of_files_is_imported_once(spark, tmp_path):
     assert values(stored(spark, output, "malformed_records"), "record", "record_no") == ["1,2,3,4"]
 
 
-def test_prepared_files_keep_extra_columns(spark, tmp_path):
-    text = "nombre,monto,a.note,Amount,hora,horaDecimal\ntea,2,hot,9,junk,10.5\n"
+def test_prepared_files_keep_any_number_of_extra_columns(spark, tmp_path):
+    many = {f"extra{number}": str(number) for number in range(150)}
+    text = f"nombre,monto,a.note,Amount,hora,horaDecimal,monto,{','.join(many)}\n"
+    text += f"tea,2,hot,9,junk,10.5,again,{','.join(many.values())}\n"
     data_dir = deliver(tmp_path / "in", ledger_files=uploads(text))
     ingest.prepare_csv_job(spark, data_dir, tmp_path / "new" / "out")
     files = (tmp_path / "new").rglob("*.csv")
     (row,) = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert (row["amount"], row["hour_decimal"], row["frequency"]) == ("2.0", "10.5", "1.0")
-    assert (row["a.note"], json.loads(row["other_fields"])) == ("hot", {"Amount": "9"})
+    others = {"a.note": "hot", "Amount": "9", "monto#6": "again"}
+    assert json.loads(row["other_fields"]) == others | many
 
 
 def test_a_missing_folder_is_an_empty_ledger(spark, tmp_path):
@@ -121,16 +124,31 @@ def test_one_large_file_is_read_by_header_name(spark, tmp_path):
     path.write_bytes('\ufeffMonto,nombre,monto\r\n9,"a\nb",2\r\n9,NA\r\n9,x,3,4\r\n'.encode())
     rows = ledger_csv.read_ledger_csv(spark, path).select("expense_name", "amount", "txn_date")
     assert list(map(tuple, rows.collect())) == [("a\nb", "2", None), (None, None, None)]
-    with pytest.raises(Exception, match="more fields than the header"):
+    with pytest.raises(Exception, match="Record 3 has too_many_fields"):
         ledger_csv.read_ledger_csv(spark, path, strict=True).collect()
 
 
+@pytest.mark.parametrize("ending", ["", '\n"open,5\r\nlost,6'])
+def test_a_file_read_by_many_tasks_has_the_same_good_and_bad_records(spark, tmp_path, ending):
+    generator, path = random.Random(8), tmp_path / "ledger.csv"
+    debris = "".join(
+        generator.choices(["a", "é", ",", '"', '""', "\n", "\r\n", ',"', '",'], k=9000)
+    )
+    text = f'\ufeff\n"nombre",monto,id\ntea,2,,,x\n{debris}x"\n{ending}'
+    path.write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        by_lines = ledger_csv.scanned(ledger_csv.read_records(spark, path, task_bytes=0))
+    as_upload = ledger_csv.scanned(split(spark, text))
+    assert_same_rows(by_lines.drop("account_id"), as_upload.drop("account_id"))
+    assert len(set(values(by_lines, "problem", "record_no"))) == (3 if ending else 2)
+
+
 @pytest.mark.parametrize("text", [None, "", "id,nombre\n"])
 def test_a_missing_or_empty_file_has_no_rows(spark, tmp_path, text):
     if text is not None:
         (tmp_path / "ledger.csv").write_text(text)
     rows = ledger_csv.read_ledger_csv(spark, tmp_path / "ledger.csv")
-    assert (rows.collect(), rows.columns) == ([], list(ledger_csv.HEADER_NAMES.values()))
+    assert (rows.collect(), rows.columns) == ([], ["record_no", *ledger_csv.HEADER_NAMES.values()])
 
 
 def test_one_persons_files_can_stand_in_for_the_tables(spark, tmp_path):

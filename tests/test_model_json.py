@@ -2,9 +2,11 @@
 
 import json
 
+from pennytrail.plans.models import score_transactions
 from pennytrail.sources.model_json import parse_models, read_model_files
 from pennytrail.sources.tables import SCHEMAS
-from tests.support import frame, records
+from tests.examples import request
+from tests.support import deliver, frame, records
 
 GOOD = {
     "trained": True,
@@ -47,6 +49,19 @@ def test_a_good_model_loads_exactly(spark):
     assert (model["usable"], model["slots"], model["micro_pct"]) == (True, [2, 0], 18.6)
 
 
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    text = json.dumps(GOOD).replace('"1":', '"1": "stale", "1":')
+    (model,) = load(spark, ['{"budget": 1, "centroids": [], "x": {"a": 1, "a": 2},' + text[1:]])
+    assert (model["usable"], keys_of(model)) == (True, keys_of(GOOD))
+    assert model["cluster_categories"] == ["undefined", "Ménage"]
+
+
+def test_a_model_with_a_repeated_key_scores(spark, tmp_path):
+    saved = [(1, '{"x": {"a": 1, "a": 2},' + json.dumps(GOOD)[1:])]
+    data_dir = deliver(tmp_path, saved_models=saved, score_requests=[request(1, amount=19)])
+    assert score_transactions(spark, data_dir).first()["category"] == "Ménage"
+
+
 def test_anything_but_one_object_is_unreadable(spark):
     text = json.dumps(GOOD)
     for model in load(
