@@ -25,9 +25,6 @@ SUBMITTED_FIELDS = ("expense_name", "amount", "txn_date", "txn_time")
 LEDGER, STARTER, SUBMISSION = "ledger", "starter", "submission"
 RESET, LOAD_STARTER, SET_BUDGET, TRAIN = "reset", "load_starter", "set_budget", "train"
 
-# The example ledger is handed out in this many shares, so that it need not fit one task.
-STARTER_SHARES = 8
-
 
 def validate(submissions: DataFrame, now: Column | str = "submitted_at") -> DataFrame:
     """Add `reject_reason`, and put the fields of accepted expenses into canonical form.
@@ -143,13 +140,15 @@ def last_wipes(commands: DataFrame) -> DataFrame:
 
 def apply_wipes(stored: DataFrame, wipes: DataFrame, starter: DataFrame) -> DataFrame:
     """Drop the wiped accounts' rows, and copy the raw `starter` rows to those that loaded them."""
-    shares = as_stored(starter, STARTER).withColumn(
-        "_share", F.pmod(F.hash("origin_id"), F.lit(STARTER_SHARES))
+    # Every lane of accounts gets its own copy of the example, so all tasks share the work.
+    lanes = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = as_stored(starter, STARTER).withColumn(
+        "_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     )
     loaded = (
         wipes.where(F.col("command") == LOAD_STARTER)
-        .select(*ACCOUNT, F.explode(F.lit(list(range(STARTER_SHARES)))).alias("_share"))
-        .join(shares, "_share")
+        .select(*ACCOUNT, F.pmod(F.hash(*ACCOUNT), F.lit(lanes)).alias("_lane"))
+        .join(copies, "_lane")
     )
     kept = splittable_join(stored, wipes.select(*ACCOUNT), ACCOUNT, "anti")
     return kept.select(*STORED_COLUMNS).unionByName(loaded.select(*STORED_COLUMNS))

@@ -1,68 +1,78 @@
-"""The main analysis, its audit, and the whole flow from new expenses to scored requests."""
+"""The main analysis of open ledgers with their history, and its audit."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennytrail.operators import analysis, audit, cleaning, recording, scoring, summaries
+from pennytrail.operators import analysis, audit, cleaning, summaries
 from pennytrail.operators.clustering import AUTO_K, Segmentation
 from pennytrail.operators.ledgers import Ledgers
-from pennytrail.plans import models, upkeep
-from pennytrail.plans.workspace import Stage, Workspace
-from pennytrail.schema import ACCOUNT, FEATURES, LINE, SPEND_COLUMNS
-from pennytrail.sources.tables import check_tables
+from pennytrail.plans.books import Books, identity_of
+from pennytrail.plans.workspace import Stage
+from pennytrail.schema import ACCOUNT, FEATURES, LINE
+from pennytrail.sources.scratch import scratch_scope
 
-__all__ = ["analyze_with_history", "audit_analysis", "run_end_to_end"]
+__all__ = ["analyze_with_history", "audit_analysis"]
 
 ANALYSIS_INPUTS = ("history_expenses", "current_expenses", "accounts")
 
 
 @dataclass(frozen=True)
 class Analysis:
-    """The stored outcome of segmenting and classifying open ledgers with their history."""
+    """The stored outcome of classifying and segmenting open ledgers with their history."""
 
-    rows: DataFrame
+    stage: Stage
+    identity: Sequence[str]
+    classified: Ledgers
     segmentation: Segmentation
 
     @classmethod
-    def run(cls, stage: Stage, current: DataFrame, identity: Sequence[str]) -> Analysis:
-        """Publish `fits` and `rows` for the accounts in `current`, unless that is done already."""
-        workspace = stage.workspace
+    def run(
+        cls, books: Books, stage: Stage, current: DataFrame, identity: Sequence[str]
+    ) -> Analysis:
+        """Publish `classified` and `fits` for the accounts in `current`, unless that is done."""
         columns = ["source", "line_id", *identity, *summaries.REPORT_COLUMNS, *FEATURES, "budget"]
         columns = [name for name in dict.fromkeys(columns) if name not in ACCOUNT]
 
         @cache
-        def classified() -> Ledgers:
-            stacked = cleaning.stack(workspace.table("history_expenses"), current)
-            rows = analysis.classify_jointly(stacked, workspace.table("accounts"))
-            return analysis.with_open_rows(rows).select(*columns).stored()
-
-        def clustered() -> DataFrame:
-            analyzed = F.isnotnull("k")
-            rows = segmentation.assign(classified()).with_columns(
-                analyzed=analyzed, category=F.when(analyzed, F.col("category")), best_k=F.col("k")
-            )
-            return rows.select(*columns, "analyzed", "cluster", "best_k", "silhouette").rows
-
-        fits = stage.publish("fits", lambda: AUTO_K.fits(classified()))
-        segmentation = Segmentation(fits, ACCOUNT)
-        return cls(stage.publish("rows", clustered), segmentation)
-
-    def publish_findings(self, stage: Stage, identity: Sequence[str]) -> dict[str, DataFrame]:
-        """Publish the `report` and `totals` of the analyzed accounts, and the models' details."""
-        analyzed = Ledgers.scattered(self.rows.where("analyzed"))
-        return stage.publish_all(
-            report=lambda: summaries.report(analysis.open_rows(analyzed).rows, identity),
-            totals=lambda: analysis.open_totals(analyzed),
-            centroids=self.segmentation.centroid_table,
-            scores=self.segmentation.scores,
-            unfitted=self.segmentation.unfitted,
+        def classify() -> Ledgers:
+            stacked = cleaning.stack(books.history(), current)
+            return analysis.classify_jointly(stacked, books.budgets(), only_open=True)
+
+        rows = stage.publish("classified", lambda: classify().select(*columns).rows)
+        was_sized = classify.cache_info().currsize > 0
+        classified = classify().regrouped(rows) if was_sized else Ledgers.of(rows)
+        fits = stage.publish("fits", lambda: AUTO_K.plan(classified).table)
+        return cls(stage, identity, classified, Segmentation(fits, ACCOUNT))
+
+    def clustered(self) -> Ledgers:
+        """The rows with `cluster`, `best_k` and `silhouette`; no category unless `analyzed`."""
+        analyzed = F.isnotnull("k")
+        rows = self.segmentation.assign(self.classified).with_columns(
+            analyzed=analyzed, category=F.when(analyzed, F.col("category")), best_k=F.col("k")
         )
+        return rows.drop("k", "centroid")
+
+    def publish_findings(self) -> dict[str, DataFrame]:
+        """Publish the clustered `rows`, the `report` and `totals`, and the models' details."""
+        identity = dict.fromkeys(["source", *LINE, *self.identity])
+        findings = (*FEATURES, "analyzed", "category", "cluster", "best_k", "silhouette")
+        with scratch_scope(self.stage.workspace.spark):
+            clustered = self.clustered().rows
+            analyzed = Ledgers.scattered(clustered.where("analyzed"))
+            return self.stage.publish_all(
+                rows=lambda: clustered.select(*identity, *findings),
+                report=lambda: summaries.report(analysis.open_rows(analyzed).rows, self.identity),
+                totals=lambda: analysis.open_totals(analyzed),
+                centroids=self.segmentation.centroid_table,
+                scores=self.segmentation.scores,
+                unfitted=self.segmentation.unfitted,
+            )
 
 
 def analyze_with_history(
@@ -70,15 +80,10 @@ def analyze_with_history(
 ) -> DataFrame:
     """Segment and categorize each account's open ledger together with its history.
 
-    Stores `rows`, `report`, `totals`, `centroids`, `scores` and `unfitted` under `analysis/`.
+    Stores `classified`, `fits`, `rows`, `report`, `totals`, `centroids`, `scores` and `unfitted`
+    under `analysis/`.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    stage = workspace.stage(*ANALYSIS_INPUTS).under("analysis")
-    result = Analysis.run(stage, workspace.table("current_expenses"), LINE)
-    result.publish_findings(stage, LINE)
-    return result.rows.select(
-        "source", *LINE, *FEATURES, "analyzed", "category", "cluster", "best_k", "silhouette"
-    )
+    return analyze_open_ledgers(Books.at(spark, data_dir, output_dir)).publish_findings()["rows"]
 
 
 def audit_analysis(
@@ -89,13 +94,12 @@ def audit_analysis(
     Takes over what `analyze_with_history` left in `output_dir`, or else runs it. Stores `rows`,
     `centroids` and `scores` under `audit/`.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    stage = workspace.stage(*ANALYSIS_INPUTS)
-    result = Analysis.run(stage.under("analysis"), workspace.table("current_expenses"), LINE)
+    books = Books.at(spark, data_dir, output_dir)
+    stage, result = books.stage(*ANALYSIS_INPUTS), analyze_open_ledgers(books)
     findings = ("category", "cluster", "cluster_name", "distance", "nearest_cluster", "zscore")
 
     def audited() -> DataFrame:
-        clustered = Ledgers.of(result.rows.where("analyzed"))
+        clustered = Ledgers.of(result.clustered().rows.where("analyzed"))
         rows = audit.under_budget(clustered, result.segmentation.best(), budget)
         return rows.select("source", *LINE, "expense_name", "txn_time", *FEATURES, *findings)
 
@@ -111,64 +115,8 @@ def audit_analysis(
     return stored["rows"].select("source", *LINE, *findings)
 
 
-def run_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Record expenses and analyze them with the history; train models and score the requests.
-
-    Returns one row per account. Every stage stores its result in `output_dir`, and a restart
-    resumes after the last one that finished.
-    """
-    check_tables(spark, data_dir, (*ANALYSIS_INPUTS, "expense_submissions", "score_requests"))
-    workspace = Workspace(spark, data_dir, output_dir)
-    # Training reads only the history, which recording leaves alone, so the two halves overlap.
-    recorded, trained = workspace.together(
-        lambda: _record_and_analyze(workspace), lambda: _train_and_score(workspace)
-    )
-    figures = [*recorded, *trained]
-    overview = reduce(lambda left, right: left.join(right, list(ACCOUNT), "full"), figures)
-    counts = dict.fromkeys(("n_recorded", "n_rejected", "n_expenses", "n_scored", "n_refused"), 0)
-    return overview.fillna({**counts, "analyzed": False, "trained": False}).select(
-        *ACCOUNT,
-        "n_recorded",
-        "n_rejected",
-        "n_expenses",
-        "analyzed",
-        *SPEND_COLUMNS,
-        "micro_pct",
-        "trained",
-        "best_k",
-        "n_scored",
-        "n_refused",
-    )
-
-
-def _record_and_analyze(workspace: Workspace) -> list[DataFrame]:
-    """Run both stages, and return their figures as tables of one row per account."""
-    tag = workspace.stage(*upkeep.RECORDING_INPUTS).tag
-    upkeep.record(workspace, workspace.table("expense_submissions"), tag)
-    ledger = upkeep.stored_ledger(workspace)
-    rejected = workspace.store("rejected_submissions").read()
-    stage = workspace.stage(*ANALYSIS_INPUTS, "expense_submissions").under("analysis")
-    result = Analysis.run(stage, ledger, recording.ROW_KEY)
-    totals = result.publish_findings(stage, recording.ROW_KEY)["totals"]
-    return [
-        ledger.groupBy(*ACCOUNT).agg(
-            F.count_if(F.col("origin") == recording.SUBMISSION).alias("n_recorded"),
-            F.count("*").alias("n_expenses"),
-        ),
-        rejected.groupBy(*ACCOUNT).agg(F.count("*").alias("n_rejected")),
-        totals.select(*ACCOUNT, F.lit(True).alias("analyzed"), *SPEND_COLUMNS, "micro_pct"),
-    ]
-
-
-def _train_and_score(workspace: Workspace) -> list[DataFrame]:
-    """Run both stages, and return their figures as tables of one row per account."""
-    loaded = models.trained_models(workspace)
-    stage = workspace.stage(*models.TRAINING_INPUTS, "score_requests")
-    scores = models.publish_scores(stage, loaded)
-    is_scored = F.col("status") == scoring.SCORED
-    return [
-        loaded.select(*ACCOUNT, "trained", "best_k"),
-        scores.groupBy(*ACCOUNT).agg(
-            F.count_if(is_scored).alias("n_scored"), F.count_if(~is_scored).alias("n_refused")
-        ),
-    ]
+def analyze_open_ledgers(books: Books) -> Analysis:
+    """The analysis under `analysis/`."""
+    current = books.open_rows()
+    stage = books.stage(*ANALYSIS_INPUTS).under("analysis")
+    return Analysis.run(books, stage, current, identity_of(current))

@@ -11,6 +11,7 @@ from pennytrail.functions.vectors import is_complete
 from pennytrail.operators import cleaning, features, recording, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
+from pennytrail.plans.books import Books, identity_of
 from pennytrail.schema import ACCOUNT, BASIC_FEATURES, FEATURES, LEDGER_COLUMNS, LINE
 from pennytrail.sources.tables import read_table
 
@@ -35,10 +36,16 @@ def conform_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.conform(history).select(*LINE, *LEDGER_COLUMNS)
 
 
-def load_ledger(spark: SparkSession, data_dir: str, table: str = "current_expenses") -> DataFrame:
-    """Read each account's ledger as typed rows, with frequencies recounted by name and month."""
-    ledgers = Ledgers.of(read_table(spark, data_dir, table))
-    return cleaning.refresh(ledgers).rows.select(*LINE, *LEDGER_COLUMNS)
+def load_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, history: bool = False
+) -> DataFrame:
+    """Read each account's open ledger or `history` as typed rows, with frequencies recounted.
+
+    Where jobs in `output_dir` have added rows to it, `origin` tells them apart.
+    """
+    books = Books.at(spark, data_dir, output_dir)
+    rows = books.history() if history else books.open_rows()
+    return cleaning.refresh(Ledgers.of(rows)).rows.select(*identity_of(rows), *LEDGER_COLUMNS)
 
 
 def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +54,10 @@ def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.refresh(ledgers).rows.select("source", *LINE, *LEDGER_COLUMNS)
 
 
-def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, total and mean of each account's open ledger; zeros where it is empty."""
-    amounts = cleaning.conform(read_table(spark, data_dir, "current_expenses"))
-    accounts = read_table(spark, data_dir, "accounts")
+    books = Books.at(spark, data_dir, output_dir)
+    amounts, accounts = cleaning.conform(books.open_rows()), books.budgets()
     return summaries.ledger_totals(amounts.unionByName(accounts, allowMissingColumns=True))
 
 

@@ -9,12 +9,11 @@ from pennytrail.functions import vectors
 from pennytrail.functions.relational import of_accounts, splittable_join, where_derived
 from pennytrail.operators import profiles, recording, scoring, training
 from pennytrail.operators.ledgers import Ledgers
-from pennytrail.plans import inputs
-from pennytrail.plans.workspace import Stage, Workspace
+from pennytrail.plans.books import Books
+from pennytrail.plans.workspace import Stage
 from pennytrail.schema import ACCOUNT, DEFAULT_BUDGET, FEATURES, SPEND_COLUMNS
 from pennytrail.sources.model_json import parse_models
-from pennytrail.sources.scratch import materialize
-from pennytrail.sources.tables import read_table
+from pennytrail.sources.scratch import distil, scratch_scope
 
 __all__ = [
     "centroid_distances",
@@ -46,20 +45,19 @@ _TRAINING_RESULT = (
 )
 
 
-def trained_models(workspace: Workspace) -> DataFrame:
+def trained_models(books: Books) -> DataFrame:
     """Train every account into `models` unless that is done already, and load the models back."""
 
     def train() -> DataFrame:
-        accounts = workspace.table("accounts")
-        return training.train(Ledgers.of(workspace.table("history_expenses")), accounts, accounts)
+        return fresh_models(books.history(), books.budgets(), books.budgets())
 
-    return parse_models(workspace.stage(*TRAINING_INPUTS).publish("models", train))
+    return parse_models(books.stage(*TRAINING_INPUTS).publish("models", train))
 
 
-def retrained_models(workspace: Workspace, requested: DataFrame) -> DataFrame:
-    """A fresh `model_json` for each of the distinct `requested` accounts."""
-    history = of_accounts(workspace.table("history_expenses"), requested)
-    return training.train(Ledgers.of(history), workspace.table("accounts"), requested)
+def fresh_models(history: DataFrame, budgets: DataFrame, expected: DataFrame) -> DataFrame:
+    """Rows of `models` for the accounts in `history`, and for the distinct `expected` ones."""
+    trained = training.train(Ledgers.of(history), budgets, expected)
+    return trained.withColumn("trained_here", F.lit(True))
 
 
 def publish_scores(stage: Stage, models: DataFrame) -> DataFrame:
@@ -79,10 +77,10 @@ def publish_scores(stage: Stage, models: DataFrame) -> DataFrame:
     return stage.publish("scores", score, partition_by=["refused"])
 
 
-def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each account's saved model into typed columns; a missing or corrupt one is untrained."""
-    accounts = read_table(spark, data_dir, "accounts").select(*ACCOUNT)
-    saved = read_table(spark, data_dir, "saved_models").join(accounts, list(ACCOUNT), "full")
+    books = Books.at(spark, data_dir, output_dir)
+    saved = books.models().join(books.budgets().select(*ACCOUNT), list(ACCOUNT), "full")
     return parse_models(saved).select(
         *ACCOUNT,
         "readable",
@@ -100,14 +98,14 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The usable saved models' centroids, one row per cluster and one column per feature."""
-    return profiles.centroid_table(inputs.saved_models(spark, data_dir))
+    return profiles.centroid_table(parse_models(Books.at(spark, data_dir, output_dir).models()))
 
 
 def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one model per account on its history, save it as JSON in `models`, and load it back."""
-    models = trained_models(Workspace(spark, data_dir, output_dir))
+    models = trained_models(Books.at(spark, data_dir, output_dir))
     return models.select(*ACCOUNT, *_TRAINING_RESULT)
 
 
@@ -118,9 +116,9 @@ def train_single_ledger_model(
     budget: float = DEFAULT_BUDGET,
 ) -> DataFrame:
     """`train_model` for an organization without accounts, saved in `single_ledger_model`."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    history = Ledgers.of(workspace.table("history_expenses"), keys=())
-    stage = workspace.stage("history_expenses", budget=budget)
+    books = Books.at(spark, data_dir, output_dir)
+    history = Ledgers.of(books.history(), keys=())
+    stage = books.stage("history_expenses", budget=budget)
     saved = stage.publish("single_ledger_model", lambda: training.train(history, budget))
     return parse_models(saved).select(*_TRAINING_RESULT)
 
@@ -129,14 +127,17 @@ def retrain_requested_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Retrain only the accounts that sent a `train` command, and upsert them into `models`."""
-    workspace = Workspace(spark, data_dir, output_dir)
+    books = Books.at(spark, data_dir, output_dir)
+    workspace = books.workspace
     saved, store = workspace.table("saved_models"), workspace.store("models", ACCOUNT)
     requested = recording.last_command(workspace.table("account_commands"), recording.TRAIN)
-    tag = workspace.stage(*TRAINING_INPUTS, "account_commands").tag
-    if not store.exists():
-        store.replace(saved)
+    if not books.is_in_step(store, "saved_models"):
+        store.replace(books.models(), books.source_tag("saved_models"))
+    tag = books.stage(*TRAINING_INPUTS, "account_commands", into=store.folders()[0]).tag
     if not store.holds(tag):
-        store.add(retrained_models(workspace, requested), tag)
+        with scratch_scope(spark):
+            history = of_accounts(books.history(), requested)
+            store.add(fresh_models(history, books.budgets(), requested), tag)
     retrained = F.when(F.col("_saved"), "replaced").otherwise("inserted")
     outcome = F.when(F.isnull("command_id"), "kept").otherwise(retrained)
     models = (
@@ -165,25 +166,30 @@ def score_transactions(
 
     `scores` keeps the refused requests, and the scored ones with their evidence.
     """
-    stage = Workspace(spark, data_dir, output_dir).stage("score_requests", "saved_models")
-    scores = publish_scores(stage, inputs.saved_models(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    stage = books.stage("score_requests", "saved_models")
+    scores = publish_scores(stage, parse_models(books.models()))
     return scores.select(*scoring.RESULT_COLUMNS)
 
 
-def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_distances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank all centroids of the saved model by their distance from each new expense."""
     ranking = F.posexplode(vectors.ranked(F.col("distances"))).alias("_place", "_entry")
     rank_no = (F.col("_place") + 1).alias("rank_no")
     return (
-        _scored_with_saved_models(spark, data_dir)
+        _scored(Books.at(spark, data_dir, output_dir))
         .select("request_id", ranking)
         .select("request_id", "_entry.cluster", "_entry.distance", rank_no)
     )
 
 
-def explain_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_assignment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Say in words why each new expense got its cluster and category."""
-    scored = where_derived(_scored_with_saved_models(spark, data_dir), F.col("assigned"))
+    scored = where_derived(_scored(Books.at(spark, data_dir, output_dir)), F.col("assigned"))
     return scoring.with_evidence(scored).select(
         "request_id", *ACCOUNT, "expense_name", "cluster", "category", "explanation"
     )
@@ -191,9 +197,9 @@ def explain_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save `models`, then classify new expenses with the models as loaded back."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    models = trained_models(workspace)
-    scores = publish_scores(workspace.stage(*TRAINING_INPUTS, "score_requests"), models)
+    books = Books.at(spark, data_dir, output_dir)
+    models = trained_models(books)
+    scores = publish_scores(books.stage(*TRAINING_INPUTS, "score_requests"), models)
     centroids = F.when(F.col("status") == scoring.SCORED, F.col("centroids")).alias("centroids")
     outcome = ("cluster", "distance", "category", "model_budget")
     return splittable_join(scores, models.select(*ACCOUNT, "centroids"), ACCOUNT, "left").select(
@@ -205,31 +211,33 @@ def train_pooled_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit all accounts' history together for each k; save the best as JSON in `pooled_model`."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    pooled = _pooled_training(spark, data_dir)
-    workspace.store("pooled_model").replace_with(pooled.model().write.format("text"))
+    books = Books.at(spark, data_dir, output_dir)
+    pooled = _pooled_training(books)
+    books.workspace.store("pooled_model").replace_with(pooled.model().write.format("text"))
     return pooled.clusters()
 
 
-def score_with_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_pooled_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Classify every valid new expense, with a shared model where the account has no usable one."""
-    shared = materialize(_pooled_training(spark, data_dir).model(), "pooled-model")
+    books = Books.at(spark, data_dir, output_dir)
+    shared = distil(spark, "pooled-model", lambda: _pooled_training(books).model())
     scored = scoring.score_with_fallback(
-        _requests(spark, data_dir), inputs.saved_models(spark, data_dir), parse_models(shared)
+        _requests(books), parse_models(books.models()), parse_models(shared)
     )
     return scored.select(
         "request_id", *ACCOUNT, "model_used", "cluster", "distance", "category", "centroid"
     )
 
 
-def _pooled_training(spark: SparkSession, data_dir: str) -> training.PooledTraining:
-    accounts = read_table(spark, data_dir, "accounts")
-    return training.PooledTraining.run(inputs.history(spark, data_dir), accounts)
+def _pooled_training(books: Books) -> training.PooledTraining:
+    return training.PooledTraining.run(Ledgers.of(books.history()), books.budgets())
 
 
-def _requests(spark: SparkSession, data_dir: str) -> Ledgers:
-    return scoring.distinct_requests(read_table(spark, data_dir, "score_requests"))
+def _requests(books: Books) -> Ledgers:
+    return scoring.distinct_requests(books.workspace.table("score_requests"))
 
 
-def _scored_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_requests(_requests(spark, data_dir), inputs.saved_models(spark, data_dir))
+def _scored(books: Books) -> DataFrame:
+    return scoring.score_requests(_requests(books), parse_models(books.models()))

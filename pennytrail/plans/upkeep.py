@@ -1,7 +1,7 @@
 """Jobs that change stored ledgers and budgets.
 
-Each starts from what its `output_dir` already stores, or else from the input tables, and may be
-stopped and run again without losing or repeating a change.
+Each starts from the `Books` of its folders, and may be stopped and run again without losing or
+repeating a change.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import valid_date
 from pennytrail.functions.money import usable_budget
-from pennytrail.functions.relational import named, of_accounts
+from pennytrail.functions.relational import of_accounts
 from pennytrail.operators import analysis, cleaning, recording, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
-from pennytrail.plans import inputs
+from pennytrail.plans.books import Books, overlay, read_history_csv
 from pennytrail.plans.workspace import Workspace
-from pennytrail.schema import ACCOUNT, HISTORY, LEDGER_COLUMNS
+from pennytrail.schema import ACCOUNT, CURRENT, HISTORY, LEDGER_COLUMNS, ensure_columns
 from pennytrail.sources import ledger_csv
-from pennytrail.sources.scratch import materialize
+from pennytrail.sources.buckets import Touched
+from pennytrail.sources.scratch import materialize, scratch_scope
+from pennytrail.sources.tables import locate
 
 __all__ = [
     "apply_budget_changes",
@@ -34,46 +36,32 @@ __all__ = [
     "save_history",
 ]
 
-RECORDING_INPUTS = ("current_expenses", "expense_submissions")
 
-_HISTORY_CSV = (
-    "line_id BIGINT, account_id BIGINT, expense_id BIGINT, expense_name STRING, amount DOUBLE, "
-    "txn_date STRING, txn_time STRING, frequency BIGINT"
-)
-
-
-def stored_ledger(workspace: Workspace) -> DataFrame:
-    """The open ledgers as stored, or the conformed input rows if nothing is stored yet."""
-    store = workspace.store("ledger", ROW_KEY)
-    if store.exists():
-        return store.read()
-    return recording.as_stored(workspace.table("current_expenses")).select(*STORED_COLUMNS)
-
-
-def record(workspace: Workspace, submissions: DataFrame, tag: str) -> DataFrame:
+def record(books: Books, submissions: DataFrame, tag: str) -> DataFrame:
     """Merge raw submissions into `ledger` and `rejected_submissions`, each at most once.
 
-    Once the ledger is stored, only the accounts with new expenses are recounted, and only their
-    new and changed rows are written. Expenses sent before an applied wipe stay out. Returns the
-    accepted submissions, whether new or not.
+    While the stored ledger is in step with its inputs, only the accounts with new expenses are read
+    and recounted, and only their new and changed rows are written. Expenses that were archived, or
+    sent before an applied wipe, stay out. Returns the other accepted ones, whether new or not.
     """
-    ledger, rejects = workspace.store("ledger", ROW_KEY), workspace.store("rejected_submissions")
-    validated = recording.validate_distinct(submissions)
-    if ledger.holds(tag) and rejects.holds(tag):
-        return recording.accepted(validated)
-    validated = materialize(validated, "submissions")
+    workspace, ledger, is_in_step = books.workspace, books.ledger, books.is_ledger_in_step()
+    rejects = workspace.log("rejected_submissions")
+    validated = materialize(recording.validate_distinct(submissions), "submissions")
+    touched = Touched.by(validated) if ledger.exists() else None
     accepted, rejected = recording.accepted(validated), recording.rejected(validated)
+    accepted = books.without_retired(accepted, touched)
     if (wipes := workspace.store("applied_wipes", ACCOUNT)).exists():
-        accepted = recording.sent_since(accepted, wipes.read())
+        accepted = recording.sent_since(accepted, wipes.read(touched))
     if rejects.exists():
-        rejected = rejected.join(rejects.read(), "submission_id", "anti")
+        rejected = rejected.join(rejects.read(touched), "submission_id", "anti")
 
     def append_accepted() -> None:
-        stored = stored_ledger(workspace)
-        if not ledger.exists():
-            ledger.replace(recording.append(stored, accepted).drop("changed"), tag)
+        if not is_in_step:
+            stored = books.open_ledger()
+            new = accepted.join(stored, list(ROW_KEY), "anti") if ledger.exists() else accepted
+            ledger.replace(recording.append(stored, new).drop("changed"), tag, books.ledger_tag())
         elif not ledger.holds(tag):
-            stored = materialize(of_accounts(stored, accepted), "touched-ledgers")
+            stored = materialize(ledger.read(touched), "touched-ledgers")
             merged = recording.append(stored, accepted.join(stored, list(ROW_KEY), "anti"))
             ledger.add(merged.where("changed").drop("changed"), tag)
 
@@ -83,29 +71,34 @@ def record(workspace: Workspace, submissions: DataFrame, tag: str) -> DataFrame:
 
 def record_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate new expenses, number them, append them to `ledger` and refresh its frequencies."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    tag = workspace.stage(*RECORDING_INPUTS).tag
-    record(workspace, workspace.table("expense_submissions"), tag)
-    return stored_ledger(workspace).select("origin", "origin_id", *ACCOUNT, *LEDGER_COLUMNS)
+    books = Books.at(spark, data_dir, output_dir)
+    with scratch_scope(spark):
+        _record_submitted(books)
+    return books.ledger.read().select("origin", "origin_id", *ACCOUNT, *LEDGER_COLUMNS)
 
 
 def replace_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply each account's last `reset` or `load_starter` command to `ledger`.
 
-    `applied_wipes` remembers the commands, so that none of them strikes a second time.
+    `applied_wipes` remembers the commands, so that none of them strikes a second time, and
+    `wiped_rows` the input rows they discarded, so that none of those comes back.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    ledger, applied = workspace.store("ledger", ROW_KEY), workspace.store("applied_wipes", ACCOUNT)
-    tag = workspace.stage("account_commands").tag
+    books = Books.at(spark, data_dir, output_dir)
+    workspace = books.workspace
+    applied, tag = workspace.store(
+        "applied_wipes", ACCOUNT
+    ), workspace.stage("account_commands").tag
     wipes = recording.last_wipes(workspace.table("account_commands"))
     if applied.exists():
         wipes = recording.issued_after(wipes, applied.read())
-    if not ledger.holds(tag):
-        starter = workspace.table("starter_expenses")
-        rows = recording.apply_wipes(stored_ledger(workspace), wipes, starter)
-        ledger.replace(cleaning.recount(Ledgers.of(rows)).rows.select(*STORED_COLUMNS), tag)
+    if not (books.ledger.holds(tag) and books.is_ledger_in_step()):
+        rows = books.open_ledger()
+        if not books.ledger.holds(tag):
+            workspace.store("wiped_rows").add(_entries_of(books, wipes), tag)
+            rows = recording.apply_wipes(rows, wipes, workspace.table("starter_expenses"))
+        _replace_open_ledger(books, rows, tag)
     applied.add(wipes, tag)
-    return ledger.read()
+    return books.ledger.read()
 
 
 def replay_ledger_log(
@@ -115,16 +108,20 @@ def replay_ledger_log(
 
     Only an account's last wipe matters, so the log is folded by a join instead of step by step.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
+    books = Books.at(spark, data_dir, output_dir)
+    workspace = books.workspace
     wipes = recording.last_wipes(workspace.table("account_commands"))
-    snapshot = recording.as_stored(workspace.table("current_expenses"))
-    start = recording.apply_wipes(snapshot, wipes, workspace.table("starter_expenses"))
+    start = recording.apply_wipes(books.entered(), wipes, workspace.table("starter_expenses"))
     validated = recording.validate_distinct(workspace.table("expense_submissions"))
-    new = materialize(recording.sent_since(recording.accepted(validated), wipes), "submissions")
-    rebuilt = recording.append(start, new, order=("submitted_at", "origin_id"))
-    ledger = workspace.store("ledger", ROW_KEY).replace(rebuilt.drop("changed"))
+    new = recording.sent_since(recording.accepted(validated), wipes)
+    with scratch_scope(spark):
+        start, new = books.without_retired(start), books.without_retired(new)
+        order = ("submitted_at", "origin_id")
+        rebuilt = recording.append(start, materialize(new, "submissions"), order)
+        workspace.store("wiped_rows").add(_entries_of(books, wipes))
+        books.ledger.replace(rebuilt.drop("changed"), books.ledger_tag())
     workspace.store("applied_wipes", ACCOUNT).replace(wipes)
-    return ledger
+    return books.ledger.read()
 
 
 def reclassify_after_append(
@@ -132,29 +129,35 @@ def reclassify_after_append(
 ) -> DataFrame:
     """Record new expenses, bring `ledger_report` up to date, and list the rows that changed.
 
-    Only the accounts with new expenses are classified again.
+    The comparison is with the ledger without any of `expense_submissions`, even if another job has
+    recorded them already. Only the accounts with such expenses are classified a second time.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    stage = workspace.stage(*RECORDING_INPUTS)
-    history, report = workspace.table("history_expenses"), workspace.store("ledger_report", ROW_KEY)
-
-    def classify(past: DataFrame, current: DataFrame) -> DataFrame:
-        rows = analysis.classify_jointly(cleaning.stack(past, current), workspace.table("accounts"))
-        return summaries.report(analysis.open_rows(rows).rows, ROW_KEY)
-
-    def changed_rows() -> DataFrame:
-        if not report.exists():
-            report.replace(classify(history, stored_ledger(workspace)))
-        accepted = record(workspace, workspace.table("expense_submissions"), stage.tag)
-        ledger = stored_ledger(workspace)
-        after = classify(of_accounts(history, accepted), of_accounts(ledger, accepted))
-        before = report.read().select(*ROW_KEY, F.struct("frequency", "category").alias("before"))
-        return after.join(before, list(ROW_KEY), "left").where(
-            ~F.col("before").eqNullSafe(F.struct("frequency", "category"))
+    books = Books.at(spark, data_dir, output_dir)
+    with scratch_scope(spark):
+        accepted = _record_submitted(books)
+        stage = books.stage(
+            "history_expenses", "current_expenses", "accounts", "expense_submissions"
         )
-
-    changes = stage.publish("report_changes", changed_rows)
-    report.add(changes.drop("before"), stage.tag)
+        history, ledger = books.history(), books.open_ledger()
+
+        def classify(past: DataFrame, current: DataFrame) -> DataFrame:
+            rows = analysis.classify_jointly(cleaning.stack(past, current), books.budgets())
+            return summaries.report(analysis.open_rows(rows).rows, ROW_KEY)
+
+        def changed_rows() -> DataFrame:
+            figures = F.struct("frequency", "category")
+            without = report.replace(
+                classify(history, ledger.join(accepted, list(ROW_KEY), "anti"))
+            )
+            after = classify(of_accounts(history, accepted), of_accounts(ledger, accepted))
+            paired = after.join(
+                without.select(*ROW_KEY, figures.alias("before")), list(ROW_KEY), "left"
+            )
+            return paired.where(~F.col("before").eqNullSafe(figures))
+
+        report = books.workspace.store("ledger_report", ROW_KEY)
+        changes = stage.publish("report_changes", changed_rows)
+        report.add(changes.drop("before"), stage.tag)
     return changes.select(
         "origin",
         "origin_id",
@@ -167,19 +170,22 @@ def reclassify_after_append(
 
 
 def save_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the history as the header CSV store `history`, conformed and recounted.
+    """Rewrite `history_expenses` as the header CSV store `history`, conformed and recounted.
 
-    If `data_dir` holds such a store, that is the input, and it may be rewritten in place.
+    If `data_dir` holds such a store instead, that is the input, and it may be rewritten in place.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-
-    def read(folder: str) -> DataFrame:
-        return ledger_csv.read_written_csv(spark, folder, _HISTORY_CSV).fillna("")
-
+    books = Books.at(spark, data_dir, output_dir)
     earlier = Workspace(spark, data_dir, data_dir).store("history").folders()
-    history = read(earlier[-1]) if earlier else workspace.table("history_expenses")
-    rows = cleaning.refresh(Ledgers.of(history)).rows.select("line_id", *ACCOUNT, *LEDGER_COLUMNS)
-    return read(workspace.store("history").replace_with(ledger_csv.csv_writer(rows)))
+    if earlier and not locate(spark, data_dir, "history_expenses"):
+        history = read_history_csv(spark, earlier[-1])
+    else:
+        history = books.workspace.table("history_expenses")
+    with scratch_scope(spark):
+        rows = cleaning.refresh(Ledgers.of(history)).rows.select(
+            "line_id", *ACCOUNT, *LEDGER_COLUMNS
+        )
+        writer, tag = ledger_csv.csv_writer(rows), books.source_tag("history_expenses")
+        return read_history_csv(spark, books.workspace.store("history").replace_with(writer, tag))
 
 
 def export_ledger_csv(
@@ -187,16 +193,17 @@ def export_ledger_csv(
 ) -> DataFrame:
     """Export the open ledgers to `ledger_export` as header CSV, and return what the files hold.
 
-    Taken in name order, the files list each account's rows as they were entered. A large account
-    runs on over several files.
+    Taken in name order, the files list each account's rows as they were entered, recorded expenses
+    last. A large account runs on over several files.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
+    books = Books.at(spark, data_dir, output_dir)
     headers = {column: name for name, column in ledger_csv.HEADER_NAMES.items()}
-    ordered = workspace.table("current_expenses").orderBy(*ACCOUNT, "line_id")
-    export = cleaning.conform(ordered).select(
+    rows = ensure_columns(books.open_rows(), ["origin"])
+    recorded_as = F.when(F.col("origin") == recording.SUBMISSION, F.col("expense_id"))
+    export = cleaning.conform(rows.orderBy(*ACCOUNT, recorded_as, "line_id")).select(
         *ACCOUNT, *(F.col(column).alias(headers[column]) for column in LEDGER_COLUMNS)
     )
-    folder = workspace.store("ledger_export").replace_with(ledger_csv.csv_writer(export))
+    folder = books.workspace.store("ledger_export").replace_with(ledger_csv.csv_writer(export))
     # One task reads each file from start to end, so the increasing id is the order in the file.
     records = (
         ledger_csv.read_written_csv(spark, folder, export.schema)
@@ -210,21 +217,26 @@ def export_ledger_csv(
 def archive_closed_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2025-03-01"
 ) -> DataFrame:
-    """Move open rows dated before `cutoff` into the history, and recount both ledgers.
+    """Move open rows dated before `cutoff` from `ledger` to `archived_history`; recount both.
 
-    The two ledgers are the partitions `target=0` and `target=1` of the store `archived_ledgers`.
-    One write replaces both, so no row is ever in neither or in both.
+    The history is written first. From then on `Books` leaves its rows out of the open ledger, so
+    even after a stop no row is in neither or in both.
     """
-    store = Workspace(spark, data_dir, output_dir).store("archived_ledgers")
-    if store.exists():
-        rows = store.read()
-    else:
-        rows = inputs.both_ledgers(spark, data_dir).withColumn("target", F.col("source"))
-    is_closed = valid_date("txn_date") < date.fromisoformat(cutoff)
-    moved = rows.withColumn("target", F.when(is_closed, HISTORY).otherwise(F.col("target")))
-    columns = ("source", "line_id", "target", *ACCOUNT, *LEDGER_COLUMNS)
-    recounted = cleaning.refresh(Ledgers.of(moved, (*ACCOUNT, "target"))).rows.select(*columns)
-    return store.replace(recounted, partition_by=["target"]).select(*columns)
+    books = Books.at(spark, data_dir, output_dir)
+    archive, rows = books.workspace.store("archived_history"), books.open_ledger()
+    is_closed = F.coalesce(valid_date("txn_date") < date.fromisoformat(cutoff), F.lit(False))
+    inputs = books.workspace.stage("history_expenses", "current_expenses").tag
+    if not (archive.holds(inputs) and rows.where(is_closed).isEmpty()):
+        with scratch_scope(spark):
+            enlarged = books.enlarged_history(rows.where(is_closed))
+            archive.replace(enlarged, inputs, books.source_tag("history_expenses"))
+    if not books.is_ledger_in_step():
+        _replace_open_ledger(books, rows.where(~is_closed))
+    past = archive.read().withColumn("target", F.lit(HISTORY))
+    current = books.open_rows().withColumns(dict.fromkeys(("source", "target"), F.lit(CURRENT)))
+    return past.unionByName(current).select(
+        "source", "line_id", "target", *ACCOUNT, *LEDGER_COLUMNS
+    )
 
 
 def apply_budget_changes(
@@ -232,25 +244,42 @@ def apply_budget_changes(
 ) -> DataFrame:
     """Upsert each account's latest `set_budget` command into `budgets`.
 
-    The store remembers which command set a budget, so one that arrives late cannot undo it.
+    The store remembers which command set a budget, so one that arrives late cannot undo it. The
+    other budgets follow `accounts`.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    store = workspace.store("budgets", ACCOUNT)
-    budget = usable_budget("budget").alias("budget")
-    if not store.exists():
-        never_set = {
-            "issued_at": F.lit(None).cast("timestamp_ntz"),
-            "command_id": F.lit(None).cast("bigint"),
-            "outcome": F.lit("kept"),
-        }
-        store.replace(workspace.table("accounts").select(*ACCOUNT, budget, *named(never_set)))
-    stored = store.read()
+    books = Books.at(spark, data_dir, output_dir)
+    workspace, store = books.workspace, books.workspace.store("budgets", ACCOUNT)
+    accounts, budget = workspace.table("accounts"), usable_budget("budget").alias("budget")
     commands = recording.last_command(workspace.table("account_commands"), recording.SET_BUDGET)
-    outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
-    changes = (
-        recording.issued_after(commands, stored)
-        .join(stored.select(*ACCOUNT, "outcome"), list(ACCOUNT), "left")
-        .select(*ACCOUNT, budget, "issued_at", "command_id", outcome.alias("outcome"))
-    )
+    commands = commands.select(*ACCOUNT, budget, "issued_at", "command_id")
+
+    def with_outcome(commanded: DataFrame) -> DataFrame:
+        known = accounts.select(*ACCOUNT, F.lit("updated").alias("outcome"))
+        return commanded.join(known, list(ACCOUNT), "left").fillna("inserted", ["outcome"])
+
+    if not books.is_in_step(store, "accounts"):
+        earlier = store.read().drop("outcome") if store.exists() else commands.limit(0)
+        earlier = with_outcome(earlier.where(F.isnotnull("command_id")))
+        kept = accounts.select(*ACCOUNT, budget, F.lit("kept").alias("outcome"))
+        kept = earlier.limit(0).unionByName(kept, allowMissingColumns=True)
+        store.replace(overlay(kept, earlier), books.source_tag("accounts"))
+    changes = with_outcome(recording.issued_after(commands, store.read()))
     store.add(changes, workspace.stage("account_commands").tag)
     return store.read().drop("issued_at")
+
+
+def _record_submitted(books: Books) -> DataFrame:
+    workspace = books.workspace
+    tag = workspace.stage("expense_submissions").tag
+    return record(books, workspace.table("expense_submissions"), tag)
+
+
+def _replace_open_ledger(books: Books, rows: DataFrame, *tags: str) -> None:
+    with scratch_scope(rows.sparkSession):
+        recounted = cleaning.recount(Ledgers.of(rows)).rows.select(*STORED_COLUMNS)
+        books.ledger.replace(recounted, *tags, books.ledger_tag())
+
+
+def _entries_of(books: Books, accounts: DataFrame) -> DataFrame:
+    """The keys of these accounts' input rows that are still open."""
+    return books.without_retired(of_accounts(books.entered().select(*ROW_KEY), accounts))

@@ -64,7 +64,8 @@ def test_recording_in_two_runs_with_a_stop_equals_one_run(spark, small_dir, tmp_
     [
         (upkeep.replace_ledger, "ledger"),
         (upkeep.replay_ledger_log, "ledger"),
-        (upkeep.archive_closed_months, "archived_ledgers"),
+        (upkeep.archive_closed_months, "archived_history"),
+        (upkeep.archive_closed_months, "ledger"),
         (upkeep.apply_budget_changes, "budgets"),
         (upkeep.reclassify_after_append, "report_changes"),
     ],
