@@ -9,7 +9,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pennytrail.plans import analyses, audits, categories, ingest, ledgers, models, segments, upkeep
+from pennytrail.plans import (
+    analyses,
+    audits,
+    categories,
+    flows,
+    ingest,
+    ledgers,
+    models,
+    segments,
+    upkeep,
+)
 from pennytrail.session import build_session
 from pennytrail.sources.store import Store
 from pennytrail.streaming import ledgers as ledger_streams
@@ -24,20 +34,21 @@ _MODULES = (
     models,
     audits,
     analyses,
+    flows,
     ledger_streams,
     model_streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _MODULES for name in module.__all__
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job, then store its result under `<output>/results/<job>` or show its first rows."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job, options = JOBS[arguments.job], dict(arguments.option)
+    job, options = jobs[arguments.job], dict(arguments.option)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(options) - set(accepted)):
         parser.error(f"{arguments.job} has no option {', '.join(unknown)}")
@@ -53,15 +64,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = (f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    listing = (f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="pennytrail",
-        description="Find spending patterns in expense ledgers.",
+        description="Run a job over a folder of tables.",
         epilog="jobs:\n" + "\n".join(listing),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("--input", required=True, help="folder of input tables")
     parser.add_argument("--output", help="folder for the result and the job's stores")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")

@@ -16,11 +16,13 @@ from pennytrail.operators.clustering import (
     refine_centroids,
     silhouette_by_label,
 )
+from pennytrail.operators.clustering.kmeans import ALL_ALIKE, EMPTY_K_RANGE
 from pennytrail.operators.ledgers import Ledgers
-from pennytrail.plans import inputs
+from pennytrail.plans import ingest, inputs
 from pennytrail.plans.workspace import Stage, Workspace
 from pennytrail.schema import ACCOUNT, BASIC_FEATURES, CATEGORIES, FEATURES, LINE
-from pennytrail.sources.scratch import materialize
+from pennytrail.sources.scratch import distil, materialize, scratch_scope
+from pennytrail.sources.tables import read_uploads
 
 __all__ = [
     "approx_pooled_silhouette",
@@ -31,6 +33,7 @@ __all__ = [
     "kmeans_chosen_features",
     "kmeans_pooled",
     "refine_saved_centroids",
+    "segment_ledger_files",
     "select_k",
 ]
 
@@ -94,6 +97,45 @@ def select_k(
     )
 
 
+def segment_ledger_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k_min: int = 2,
+    k_max: int = 5,
+) -> DataFrame:
+    """Segment each uploaded file on the basic features, or say why it cannot be segmented.
+
+    Stores this result as `files`, and every well-formed record with its cluster as `records`, under
+    `file_segments/`.
+    """
+    workspace, key = Workspace(spark, data_dir, output_dir), list(ingest.FILE)
+    files = ingest.with_feature_headers(read_uploads(spark, data_dir))
+    status = (
+        F.when(F.col("is_refused"), "missing_column")
+        .when(F.isnotnull("k"), "fitted")
+        .when(F.col("message") == EMPTY_K_RANGE, "empty_k_range")
+        .when(F.col("message") == ALL_ALIKE, "no_valid_k")
+        .otherwise("too_few_rows")
+    )
+    with scratch_scope(spark):
+        records = Ledgers.of(materialize(ingest.feature_records(files), "records"), key)
+        segmentation = KMeans(k=range(k_min, k_max + 1)).fit(records)
+        clustered = segmentation.assign(records).select("record_no", *BASIC_FEATURES, "cluster")
+        described = files.select(*key, "is_refused").join(segmentation.best(), key, "left")
+        described = described.select(
+            *key,
+            status.alias("status"),
+            F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+            F.col("k").alias("best_k"),
+            *(F.coalesce(name, F.array()).alias(name) for name in ("scores", "centroids")),
+        )
+        return workspace.together(
+            lambda: workspace.store("file_segments/files").replace(described),
+            lambda: workspace.store("file_segments/records").replace(clustered.rows),
+        )[0]
+
+
 def kmeans_auto_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each account on the basic features in their own units, with k from `select_k`."""
     rows = _stored_features(spark, data_dir)
@@ -146,9 +188,13 @@ def kmeans_pooled(
 
 def refine_saved_centroids(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Refresh each saved model on its account's history, keeping the meaning of its clusters."""
-    models = materialize(scoring.model_parts(inputs.saved_models(spark, data_dir)), "models")
-    assigned = scoring.assign_to_models(inputs.history_features(spark, data_dir), models)
-    return refine_centroids(assigned, models, iterations)
+
+    def refine() -> DataFrame:
+        models = materialize(scoring.model_parts(inputs.saved_models(spark, data_dir)), "models")
+        assigned = scoring.assign_to_models(inputs.history_features(spark, data_dir), models)
+        return refine_centroids(assigned, models, iterations)
+
+    return distil(spark, "refined", refine)
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

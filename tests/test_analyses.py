@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from pennytrail.operators.clustering import KMeans
-from pennytrail.plans import analyses, categories_sql, inputs_sql, models_sql, upkeep_sql
+from pennytrail.plans import analyses, categories_sql, flows, inputs_sql, models_sql, upkeep_sql
 from pennytrail.schema import FEATURES
 from tests import brute_force
 from tests.support import (
@@ -65,7 +65,7 @@ def test_report_and_totals_are_published_for_analyzed_accounts(spark, small_dir,
 def test_the_audit_changes_the_budget_without_fitting_again(
     spark, small_dir, analysis, monkeypatch
 ):
-    monkeypatch.delattr(KMeans, "fits")
+    monkeypatch.delattr(KMeans, "plan")
     audited = analyses.audit_analysis(spark, small_dir, analysis[1])
     rebudgeted = f"""(SELECT source, line_id, account_id, amount, frequency, 250 AS budget
         FROM {inputs_sql.CLASSIFIED_LEDGERS} WHERE {ANALYZED})"""
@@ -95,8 +95,8 @@ def test_the_audit_changes_the_budget_without_fitting_again(
 def test_the_whole_flow_resumes_after_stops_and_counts_everything_once(spark, small_dir, tmp_path):
     for store in ("ledger", "rows", "totals"):
         with stop_before_writing(store):
-            analyses.run_end_to_end(spark, small_dir, tmp_path)
-    overview = analyses.run_end_to_end(spark, small_dir, tmp_path)
+            flows.run_end_to_end(spark, small_dir, tmp_path)
+    overview = flows.run_end_to_end(spark, small_dir, tmp_path)
     for store in ("ledger", "models", "scores", "analysis/fits", "analysis/rows"):
         assert len(list(tmp_path.glob(f"{store}/*/_SUCCESS"))) == 1
 
@@ -130,5 +130,5 @@ def test_the_whole_flow_resumes_after_stops_and_counts_everything_once(spark, sm
 def test_the_whole_flow_checks_its_inputs_before_writing(spark, tmp_path):
     data_dir = deliver(tmp_path / "in", history_expenses=pa.table({"line_id": [1]}))
     with pytest.raises(ValueError, match="history_expenses lacks required columns: account_id"):
-        analyses.run_end_to_end(spark, data_dir, tmp_path / "out")
+        flows.run_end_to_end(spark, data_dir, tmp_path / "out")
     assert not (tmp_path / "out").exists()
