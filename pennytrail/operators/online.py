@@ -18,16 +18,19 @@ from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, FEATURES
 
 
-def start(models: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """The first state of each usable model.
+def start(models: DataFrame, sizes: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """The first state of each usable model, weighted by the `sizes` of its clusters at training.
 
-    Models do not record their clusters' sizes, so the training rows are shared out evenly.
+    Without one positive size for each cluster, the training rows are shared out evenly.
     """
     k = F.array_size("centroids")
-    return where_derived(models, F.col("usable")).select(
+    fits = (F.array_size("sizes") == k) & F.forall("sizes", lambda size: size > 0)
+    even = F.array_repeat(F.greatest(F.try_divide("n_rows", k), F.lit(1.0)), k)
+    usable = where_derived(models, F.col("usable")).join(sizes, list(keys), "left")
+    return usable.select(
         *scoring.model_parts(models, keys).columns,
         F.col("centroids").alias("saved_centroids"),
-        F.array_repeat(F.greatest(F.try_divide("n_rows", k), F.lit(1.0)), k).alias("weights"),
+        F.when(fits, F.col("sizes").cast("array<double>")).otherwise(even).alias("weights"),
         F.array_repeat(F.lit(0).cast("bigint"), k).alias("n_new"),
     )
 

@@ -7,16 +7,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennytrail.functions.relational import of_accounts
 from pennytrail.operators import analysis, cleaning, recording, summaries
 from pennytrail.plans import ingest, upkeep
 from pennytrail.plans.ledgers import ledger_summary
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import ACCOUNT, LEDGER_COLUMNS
 from pennytrail.sources import ledger_csv
+from pennytrail.sources.buckets import Touched
 from pennytrail.sources.scratch import materialize
 from pennytrail.sources.store import Store
-from pennytrail.streaming.runner import run_stream
+from pennytrail.streaming.runner import by_account, history_by_account, run_stream, stream_books
 
 __all__ = [
     "stream_import_ledger_files",
@@ -35,11 +35,11 @@ def stream_record_expenses(
     The ledger itself tells which submissions were seen, so the stream holds no state. Returns the
     recorded submissions.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    handle = partial(upkeep.record, workspace)
+    books = stream_books(spark, data_dir, output_dir)
+    workspace, handle = books.workspace, partial(upkeep.record, books)
     run_stream(workspace, "record", workspace.stream("expense_submissions"), handle, interval)
     return (
-        upkeep.stored_ledger(workspace)
+        books.open_ledger()
         .where(F.col("origin") == recording.SUBMISSION)
         .select(F.col("origin_id").alias("submission_id"), *ACCOUNT, *LEDGER_COLUMNS)
     )
@@ -49,19 +49,25 @@ def stream_spend_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Record arriving expenses, and redo the categories and `spend_summaries` of their accounts."""
-    workspace = Workspace(spark, data_dir, output_dir)
+    books = stream_books(spark, data_dir, output_dir)
+    workspace = books.workspace
     store = workspace.store("spend_summaries", ACCOUNT)
+    history, budgets = workspace.together(
+        lambda: history_by_account(books), lambda: by_account(books, "accounts", books.budgets)
+    )
+    basis = books.stage("history_expenses", "accounts", ledger=books.ledger_tag()).tag
 
-    def totals(touched: DataFrame | None) -> DataFrame:
-        rows = cleaning.stack(workspace.table("history_expenses"), upkeep.stored_ledger(workspace))
-        if touched is not None:
-            rows = of_accounts(rows, touched)
-        return analysis.open_totals(analysis.classify_jointly(rows, workspace.table("accounts")))
+    def totals(accounts: Touched | None) -> DataFrame:
+        rows = cleaning.stack(history.read(accounts), books.ledger.read(accounts))
+        return analysis.open_totals(analysis.classify_jointly(rows, budgets.read(accounts)))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        accepted = upkeep.record(workspace, batch, tag)
-        # The first batch also summarizes the accounts that have sent nothing.
-        store.add(totals(accepted if store.exists() else None), tag)
+        upkeep.record(books, batch, tag)
+        if store.holds(basis):
+            store.add(totals(Touched.by(batch)), tag)
+        else:
+            # The first batch on new inputs also summarizes the accounts that have sent nothing.
+            store.replace(totals(None), tag, basis)
 
     run_stream(workspace, "spend", workspace.stream("expense_submissions"), handle, interval)
     return store.read()
@@ -71,7 +77,7 @@ def stream_monthly_frequency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep `monthly_frequencies`, each account's purchases per name and month, up to date."""
-    workspace = Workspace(spark, data_dir, output_dir)
+    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
     key = (*ACCOUNT, *cleaning.HABIT)
     store = workspace.store("monthly_frequencies", key)
     if not store.exists():
@@ -79,7 +85,8 @@ def stream_monthly_frequency(
         store.replace(at_start.withColumn("n_new", F.lit(0).cast("bigint")))
 
     def handle(counts: DataFrame, tag: str) -> None:
-        before = store.read().select(*key, (F.col("frequency") - F.col("n_new")).alias("_at_start"))
+        at_start = (F.col("frequency") - F.col("n_new")).alias("_at_start")
+        before = store.read(Touched.by(counts)).select(*key, at_start)
         total = (F.coalesce("_at_start", F.lit(0)) + F.col("n_new")).alias("frequency")
         store.add(counts.join(before, list(key), "left").select(*key, total, "n_new"), tag)
 
@@ -98,8 +105,8 @@ def stream_ledger_summary(
     after expenses that it spares, so amounts are also logged in `submitted_amounts`, from which
     the totals of a freshly wiped account are rebuilt.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    log, store = workspace.store("submitted_amounts"), workspace.store("ledger_summaries", ACCOUNT)
+    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
+    log, store = workspace.log("submitted_amounts"), workspace.store("ledger_summaries", ACCOUNT)
     submissions = recording.validate_distinct(workspace.stream("expense_submissions"))
     # A repeated command changes nothing, so only submissions need deduplicating.
     is_wipe = F.col("command").isin(recording.RESET, recording.LOAD_STARTER)
@@ -112,10 +119,11 @@ def stream_ledger_summary(
         store.replace(ledger_summary(spark, data_dir).withColumn("wipe", never))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        start = _starting_totals(batch, store.read(), workspace.table("starter_expenses"))
+        stored = store.read(Touched.by(batch))
+        start = _starting_totals(batch, stored, workspace.table("starter_expenses"))
         amounts = arrived = batch.where(F.isnotnull("amount")).drop("wipe")
         if log.exists():
-            amounts = arrived.unionByName(of_accounts(log.read(), start.where("is_wiped")))
+            amounts = arrived.unionByName(log.read(Touched.by(start.where("is_wiped"))))
         spared = recording.sent_since(amounts, start.select(*ACCOUNT, "wipe.issued_at"))
         added = spared.select(*ACCOUNT, F.lit(1).alias("n"), "amount")
         totals = (
@@ -143,16 +151,17 @@ def stream_import_ledger_files(
     Beside its records, an account has one row without `record_no` that tells which upload they
     came from. That lets an empty file clear the account, and a late older file be ignored.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
+    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
     store = workspace.store("uploaded_ledgers", ACCOUNT)
     set_aside = workspace.store("malformed_uploads")
 
     def handle(uploads: DataFrame, tag: str) -> None:
         markers = _newer_uploads(uploads, store)
-        records = ledger_csv.split_records(uploads.join(markers, "file_id", "semi"))
-        rows = ingest.typed_ledgers(records).unionByName(markers, allowMissingColumns=True)
+        records = materialize(ingest.typed_records(ledger_csv.split_records(uploads)), "records")
+        rows = ingest.imported_rows(records).join(markers, "file_id", "semi")
+        rows = rows.unionByName(markers, allowMissingColumns=True)
         workspace.together(
-            lambda: set_aside.add(ledger_csv.malformed(ledger_csv.split_records(uploads)), tag),
+            lambda: set_aside.add(ledger_csv.malformed(records), tag),
             lambda: store.add(rows, tag),
         )
 
@@ -191,7 +200,7 @@ def _newer_uploads(uploads: DataFrame, store: Store) -> DataFrame:
     upload = F.max(F.struct("uploaded_at", "file_id")).alias("upload")
     newest = uploads.groupBy(*ACCOUNT).agg(upload)
     if store.exists():
-        markers = store.read().where(F.isnull("record_no"))
+        markers = store.read(Touched.by(uploads)).where(F.isnull("record_no"))
         held = markers.select(*ACCOUNT, F.col("upload").alias("_held"))
         is_newer = F.isnull("_held") | (F.col("upload") > F.col("_held"))
         newest = newest.join(held, list(ACCOUNT), "left").where(is_newer)

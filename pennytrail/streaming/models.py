@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions.money import spend_totals
-from pennytrail.functions.relational import of_accounts, splittable_join, where_derived
+from pennytrail.functions.relational import splittable_join, where_derived
 from pennytrail.operators import features, online, recording, scoring
-from pennytrail.operators.ledgers import Ledgers, Step
+from pennytrail.operators.ledgers import Ledgers
+from pennytrail.operators.ranking import running_total
 from pennytrail.plans import inputs, upkeep
-from pennytrail.plans.models import retrained_models
+from pennytrail.plans.books import Books
+from pennytrail.plans.models import fresh_models
 from pennytrail.plans.workspace import Workspace
-from pennytrail.schema import ACCOUNT, SPEND_COLUMNS, empty_table
+from pennytrail.schema import ACCOUNT, SPEND_COLUMNS
+from pennytrail.sources.buckets import Touched
 from pennytrail.sources.model_json import parse_models
 from pennytrail.sources.scratch import materialize
 from pennytrail.sources.store import Store
-from pennytrail.streaming.runner import run_stream
+from pennytrail.streaming.runner import by_account, history_by_account, run_stream, stream_books
 
 __all__ = [
     "stream_daily_category_spend",
@@ -25,8 +30,6 @@ __all__ = [
     "stream_score_transactions",
 ]
 
-_FRESH_MODELS = "account_id BIGINT, model_json STRING, trained_by BIGINT, since TIMESTAMP_NTZ"
-
 
 def stream_score_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
@@ -34,7 +37,7 @@ def stream_score_transactions(
     """Score each arriving request once with its account's saved model, into `live_scores`."""
     workspace = Workspace(spark, data_dir, output_dir)
 
-    def results(scored: DataFrame) -> DataFrame:
+    def results(scored: DataFrame, _: Touched) -> DataFrame:
         return scored.select(*scoring.RESULT_COLUMNS)
 
     return _score_into(workspace, "score", workspace.store("live_scores"), results, interval)
@@ -44,11 +47,11 @@ def stream_daily_category_spend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep `daily_spend`, each account's scored requests totalled by category and day sent."""
-    workspace = Workspace(spark, data_dir, output_dir)
+    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
     day = (*ACCOUNT, "request_day")
     store = workspace.store("daily_spend", day)
 
-    def changed_days(scored: DataFrame) -> DataFrame:
+    def changed_days(scored: DataFrame, accounts: Touched) -> DataFrame:
         days = (
             where_derived(scored, F.col("assigned"))
             .groupBy(*ACCOUNT, F.col("requested_at").cast("date").alias("request_day"))
@@ -56,7 +59,7 @@ def stream_daily_category_spend(
         )
         if not store.exists():
             return days
-        before = store.read().select(*day, F.struct("*").alias("_before"))
+        before = store.read(accounts).select(*day, F.struct("*").alias("_before"))
         totals = (
             (F.col(name) + F.coalesce(f"_before.{name}", F.lit(0))).alias(name)
             for name in ("n_scored", *SPEND_COLUMNS)
@@ -71,22 +74,31 @@ def stream_retrain_and_score(
 ) -> DataFrame:
     """Score arriving requests into `retrained_scores` while `train` commands replace models.
 
-    A request meets the model that its account had when the request was received. `trained_by` is
-    the command behind that model, or null for the one from `saved_models`. The models in force
-    are kept in `live_models`.
+    A request meets the model of the last command that its account had received by then, however the
+    messages are batched. `trained_by` is that command, or null for the saved model. `live_models`
+    keeps every version with the time `since` which it is in force.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    models, results = workspace.store("live_models", ACCOUNT), workspace.store("retrained_scores")
-    if not models.exists():
-        no_command = F.lit(None).cast("bigint")
-        models.replace(workspace.table("saved_models").withColumn("trained_by", no_command))
+    books = stream_books(spark, data_dir, output_dir)
+    workspace = books.workspace
+    versions, results = workspace.log("live_models"), workspace.store("retrained_scores")
+    history, budgets, saved = workspace.together(
+        lambda: history_by_account(books),
+        lambda: by_account(books, "accounts", books.budgets),
+        lambda: by_account(books, "saved_models", books.models),
+    )
 
     def handle(batch: DataFrame, tag: str) -> None:
-        fresh = _fresh_models(workspace, batch.where(F.isnotnull("command_id")))
+        orders = batch.where(F.isnotnull("command_id")).select(
+            *ACCOUNT, F.col("command_id").alias("trained_by"), F.col("received_at").alias("since")
+        )
+        if not (versions.holds(tag) or versions.exists() and orders.isEmpty()):
+            asking = Touched.by(orders)
+            expected = orders.select(*ACCOUNT).distinct()
+            fresh = fresh_models(history.read(asking), budgets.read(asking), expected)
+            versions.add(splittable_join(orders, fresh, ACCOUNT, "inner"), tag)
         requests = batch.where(F.isnotnull("request_id"))
-        # Scores go first: until they are stored, a replay must still find the older models.
-        results.add(_score_in_turn(requests, models.read(), fresh), tag)
-        models.add(fresh.drop("since"), tag)
+        touched = Touched.by(requests)
+        results.add(_score_in_turn(requests, saved.read(touched), versions.read(touched)), tag)
 
     commands = (
         workspace.stream("account_commands")
@@ -108,16 +120,18 @@ def stream_online_centroids(
     pulls on the centroids in `online_models`. Returns one row per centroid with its `n_new`
     expenses and its `shift` from where it was saved.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
+    books = stream_books(spark, data_dir, output_dir)
+    workspace, budgets = books.workspace, by_account(books, "accounts", books.budgets)
     store = workspace.store("online_models", ACCOUNT)
     if not store.exists():
-        store.replace(online.start(inputs.saved_models(spark, data_dir)))
+        sizes = workspace.table("saved_cluster_sizes")
+        store.replace(online.start(inputs.saved_models(spark, data_dir), sizes))
 
     def handle(submissions: DataFrame, tag: str) -> None:
-        accepted = upkeep.record(workspace, submissions, tag)
-        new = upkeep.stored_ledger(workspace).join(accepted, list(recording.ROW_KEY), "semi")
-        rows = features.from_counted(Ledgers.of(new), workspace.table("accounts"))
-        store.add(online.absorb(store.read(), rows), tag)
+        accepted, touched = upkeep.record(books, submissions, tag), Touched.by(submissions)
+        new = books.ledger.read(touched).join(accepted, list(recording.ROW_KEY), "semi")
+        rows = features.from_counted(Ledgers.of(new), budgets.read(touched))
+        store.add(online.absorb(store.read(touched), rows), tag)
 
     distinct = workspace.stream("expense_submissions").dropDuplicates(["submission_id"])
     run_stream(workspace, "online", distinct, handle, interval)
@@ -125,14 +139,19 @@ def stream_online_centroids(
 
 
 def _score_into(
-    workspace: Workspace, name: str, store: Store, shape: Step, interval: str | None
+    workspace: Workspace,
+    name: str,
+    store: Store,
+    shape: Callable[[DataFrame, Touched], DataFrame],
+    interval: str | None,
 ) -> DataFrame:
     """Add `shape` of each batch of distinct scored requests to a store, and return its contents."""
 
     def handle(requests: DataFrame, tag: str) -> None:
-        saved = of_accounts(workspace.table("saved_models"), requests)
+        touched = Touched.by(requests)
+        saved = touched.among(Books(workspace).models())
         scored = scoring.score_requests(Ledgers.of(requests), parse_models(saved))
-        store.add(shape(scored), tag)
+        store.add(shape(scored, touched), tag)
 
     # Requests are deduplicated by their own id, which spreads a busy account over all the state.
     distinct = workspace.stream("score_requests").dropDuplicates(["request_id"])
@@ -140,31 +159,25 @@ def _score_into(
     return store.read()
 
 
-def _fresh_models(workspace: Workspace, commands: DataFrame) -> DataFrame:
-    """A new model for each account in `commands`, in force `since` its first one was received.
+def _score_in_turn(requests: DataFrame, saved: DataFrame, versions: DataFrame) -> DataFrame:
+    """Score each request with the last version in force when it was received, else the saved model.
 
-    The history is the same for all commands of a batch, so the first stands for them all.
+    Counting the versions along each account's timeline gives both sides the same `_turn`, without
+    pairing an account's every request with its every version.
     """
-    if commands.isEmpty():
-        return empty_table(workspace.spark, _FRESH_MODELS)
-    first = F.min(F.struct("received_at", "command_id"))
-    orders = commands.groupBy(*ACCOUNT).agg(
-        first["command_id"].alias("trained_by"), first["received_at"].alias("since")
+    timeline = requests.withColumn("since", F.col("received_at")).unionByName(
+        versions.select(*ACCOUNT, "since", "trained_by"), allowMissingColumns=True
     )
-    return materialize(retrained_models(workspace, orders).join(orders, list(ACCOUNT)), "models")
-
-
-def _score_in_turn(requests: DataFrame, older: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Score each request with its account's fresh model if that was in force, else the older."""
-    choice = (*ACCOUNT, "_is_fresh")
-    models = of_accounts(older, requests).unionByName(fresh, allowMissingColumns=True)
-    models = parse_models(models.withColumn("_is_fresh", F.isnotnull("since")))
-    requests = splittable_join(requests, fresh.select(*ACCOUNT, "since"), ACCOUNT, "left")
-    is_fresh = F.coalesce(F.col("received_at") >= F.col("since"), F.lit(False))
-    paired = splittable_join(
-        requests.withColumn("_is_fresh", is_fresh),
-        scoring.model_columns(models, (*choice, "trained_by")),
-        choice,
-        "left",
+    is_version = F.isnotnull("trained_by")
+    order = ["since", "request_id", "trained_by"]
+    timeline = running_total(timeline, ACCOUNT, order, is_version.cast("bigint"))
+    timeline = materialize(timeline.withColumnRenamed("running", "_turn"), "timeline")
+    turn, requests = [*ACCOUNT, "_turn"], timeline.where(~is_version).drop("trained_by")
+    trained = timeline.where(is_version).select(*turn, "trained_by")
+    models = saved.withColumn("_turn", F.lit(0)).unionByName(
+        trained.join(versions, [*ACCOUNT, "trained_by"]), allowMissingColumns=True
     )
-    return scoring.score(paired).select(*scoring.RESULT_COLUMNS, "trained_by")
+    models = parse_models(models.join(requests.select(*turn).distinct(), turn))
+    models = scoring.model_columns(models, (*turn, "trained_by"))
+    scored = scoring.score(splittable_join(requests, models, turn, "left"))
+    return scored.select(*scoring.RESULT_COLUMNS, "trained_by")

@@ -7,15 +7,40 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pennytrail.operators import cleaning
+from pennytrail.plans.books import Books
 from pennytrail.plans.workspace import Workspace
-from pennytrail.schema import empty_table
+from pennytrail.schema import ACCOUNT, empty_table
 from pennytrail.sources import files
+from pennytrail.sources.buckets import is_bucket
 from pennytrail.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def stream_books(spark: SparkSession, data_dir: str, output_dir: str | None) -> Books:
+    """Books whose stores are laid out so that a batch reads only the accounts that it touches."""
+    books = Books(Workspace(spark, data_dir, output_dir, by_account=True))
+    base = books.ledger.folders()[:1]
+    if base and not any(map(is_bucket, files.children(spark, *base))):
+        books.ledger.compact()
+    return books
+
+
+def by_account(books: Books, table: str, rows: Callable[[], DataFrame]) -> Store:
+    """A copy of `rows()` in that layout, made again at a stream's start if `table` has changed."""
+    store, tag = books.workspace.store(f"by_account/{table}", ACCOUNT), books.stage(table).tag
+    if store.newest_tag() != tag:
+        store.replace(rows(), tag)
+    return store
+
+
+def history_by_account(books: Books) -> Store:
+    """The conformed history, `by_account`."""
+    return by_account(books, "history_expenses", lambda: cleaning.conform(books.history()))
+
+
 def run_stream(
     workspace: Workspace,
     name: str,

@@ -7,17 +7,21 @@ import numpy as np
 import pytest
 
 from pennytrail.cli import JOBS
+from pennytrail.sources.buckets import Touched
 from pennytrail.sources.store import Store
 from pennytrail.sources.tables import SCHEMAS
 from pennytrail.streaming import ledgers, ledgers_sql, models
 from tests.examples import command, expense, numbered, one_month, request, saved_model, submission
 from tests.support import (
+    LAYOUTS,
     assert_same_rows,
     deliver,
+    frame,
     job_definitions,
     records,
     run_sql,
     sample_table,
+    settings,
     stop_before_writing,
     values,
 )
@@ -120,6 +124,48 @@ def test_each_request_meets_the_model_in_force_when_it_was_received(spark, tmp_p
     assert values(scores, "category", "request_id") == ["old", "micro_occasional"] * 2
 
 
+@pytest.mark.parametrize("batches", [[range(1, 7)], [[2, 3], [4, 1], [5, 6]]], ids=["one", "three"])
+def test_two_train_commands_give_the_same_scores_in_any_batches(spark, tmp_path, batches):
+    saved = [saved_model(1, ["amount"], [[0]], ["old"])]
+    data_dir = deliver(tmp_path / "in", history_expenses=one_month(), saved_models=saved)
+    for days in batches:
+        commands = [command(70 + day, "train", day) for day in days if day in (2, 4)]
+        deliver(data_dir, account_commands=commands, score_requests=[request(d, d) for d in days])
+        scores = models.stream_retrain_and_score(spark, data_dir, tmp_path)
+    assert values(scores, "trained_by", "request_id") == [None, 72, 72, 74, 74, 74]
+    assert values(scores, "category", "request_id") == ["old", *["micro_occasional"] * 5]
+
+
+def test_a_batch_for_one_account_opens_few_files_and_still_splits_it(spark, sample_dir, tmp_path):
+    tables = {name: sample_table(sample_dir, name) for name in SCHEMAS}
+    data_dir = deliver(tmp_path / "in", **tables)
+    ledgers.stream_spend_summary(spark, data_dir, tmp_path)
+    largest = tables["history_expenses"]["account_id"].to_pandas().mode()[0]
+    deliver(data_dir, expense_submissions=[submission(10**9, account_id=largest)])
+    touched = Touched.by(frame(spark, "account_id BIGINT", [(largest,)]))
+    for store in ("by_account/history_expenses", "ledger"):
+        paths = list(tmp_path.glob(f"{store}/*/*/*.parquet"))
+        others = [path for path in paths if not touched.reaches(path.parent.name)]
+        assert len(others) >= 0.9 * len(paths) > 0
+        for path in others:
+            # Deliberately corrupt, made up for the test: the batch fails if it opens one of these.
+            path.write_text("unreadable")
+    with settings(spark, LAYOUTS["few_split"]):
+        summaries = ledgers.stream_spend_summary(spark, data_dir, tmp_path)
+    assert_same_rows(summaries, run_sql(data_dir, ledgers_sql.STREAM_SPEND_SUMMARY))
+
+
+def test_online_centroids_start_from_the_saved_cluster_sizes_if_these_fit(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        saved_models=[saved_model(n, ["amount"], [[0], [99]], n_rows=8) for n in (1, 2, 3)],
+        saved_cluster_sizes=[(1, [1, 7]), (2, [1, None]), (3, [1])],
+        expense_submissions=[submission(n, amount=10, account_id=n) for n in (1, 2, 3)],
+    )
+    moved = models.stream_online_centroids(spark, data_dir).where("cluster = 0")
+    assert values(moved, "centroid", "account_id") == [[5], [2], [2]]
+
+
 def test_online_centroids_are_running_means_of_what_they_attract(spark, tmp_path):
     model = saved_model(
         1, ["frequency", "amount"], [[1, 0], [1, 10], [1, 99]], ["a", "b"], n_rows=6
