@@ -15,6 +15,10 @@ Fractions = Mapping[str, Sequence[float]]
 # An estimated percentile is off by at most 1 / SKETCH_ACCURACY of the rows, in rank.
 SKETCH_ACCURACY = 4000
 
+# A KLL sketch of this size is off by under 0.04% of the rows, with a confidence of 99%.
+KLL_SIZE = 8192
+MERGE_LANES = 256
+
 
 def percentile_column(column: str) -> str:
     """The name of the array that holds a column's percentiles."""
@@ -76,6 +80,22 @@ def estimated_percentile_aggregates(fractions: Fractions) -> dict[str, Column]:
     }
 
 
+def sketched_percentiles(rows: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
+    """Per group: `n_rows`, and percentiles from sketches, nulls as 0. A group may span all tasks.
+
+    The tasks' sketches are merged in `MERGE_LANES` lanes first, so no one task merges them all.
+    """
+    sketches = (F.kll_sketch_agg_double(F.expr(_or_zero(c)), KLL_SIZE).alias(c) for c in fractions)
+    lanes = rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*keys, "_lane")
+
+    def percentiles(column: str) -> Column:
+        merged, wanted = F.kll_merge_agg_double(column, KLL_SIZE), F.expr(_array(fractions[column]))
+        return F.kll_sketch_get_quantile_double(merged, wanted).alias(percentile_column(column))
+
+    groups = lanes.agg(F.count("*").alias("n_rows"), *sketches).groupBy(*keys)
+    return groups.agg(F.sum("n_rows").alias("n_rows"), *map(percentiles, fractions))
+
+
 def distributed_percentiles(
     rows: DataFrame, keys: Sequence[str], fractions: Fractions
 ) -> DataFrame:

@@ -156,15 +156,10 @@ def approx_classify_patterns(
 def approx_pooled_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the nine thresholds over all accounts, per month and for the period `all`."""
     periods = F.explode(F.array(F.lit("all"), month_label("txn_month")))
-    sketches = named(ranking.estimated_percentile_aggregates(patterns.fractions_of()))
-    return (
-        inputs.history_features(spark, data_dir)
-        .rows.withColumn("period", periods)
-        .where(F.isnotnull("period"))
-        .groupBy("period")
-        .agg(F.count("*").alias("n_rows"), *sketches)
-        .select("period", "n_rows", *named(patterns.threshold_columns()))
-    )
+    rows = inputs.history_features(spark, data_dir).rows.withColumn("period", periods)
+    rows = rows.where(F.isnotnull("period"))
+    sketched = ranking.sketched_percentiles(rows, ["period"], patterns.fractions_of())
+    return sketched.select("period", "n_rows", *named(patterns.threshold_columns()))
 
 
 def approx_micro_name_reach(spark: SparkSession, data_dir: str) -> DataFrame:
