@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +19,11 @@ from tokenizers import Tokenizer
 
 from pennytrail.llm.arrays import binary_array, list_array, offsets_of, runs
 from pennytrail.llm.automaton import TokenAutomaton
-from pennytrail.llm.chunks import ChunkedEncoder, per_worker, read_tokenizer
+from pennytrail.llm.chunks import ChunkedEncoder, byte_alphabet, per_worker, read_tokenizer
 from pennytrail.llm.frames import over_texts, unused_name
 
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
-# Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
-_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -49,19 +45,16 @@ class Codec:
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         self._labels, self._separator = _arc_labels(model["vocab"], self._added, config["decoder"])
-        self.encode = ChunkedEncoder(config, self._encode_chunks).encode
+        self.encode = ChunkedEncoder(config, self._encode_chunk).encode
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The labels of each sequence's arcs, joined, as bytes. Unknown ids give a null."""
         labels = self._labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._labels))))
         return pc.binary_join(list_array(labels, offsets), pa.scalar(self._separator))
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        return [array("I", self._encode_chunk(chunk)).tobytes() for chunk in chunks]
-
-    def _encode_chunk(self, chunk: str) -> list[int]:
+    def _encode_chunk(self, chunk: bytes) -> list[int]:
         ids = []
-        for part in self._around_added(chunk):
+        for part in self._around_added(chunk.decode()):
             if part in self._added:
                 ids.append(self._added[part])
             else:
@@ -123,8 +116,7 @@ def _arc_labels(
     if decoder is None:
         labels, separator = {number: token.encode() for token, number in vocabulary.items()}, b" "
     elif decoder["type"] == "ByteLevel":
-        hidden = sorted({*range(256)} - {*_VISIBLE_BYTES})
-        restore = dict(enumerate(hidden, start=0x100))
+        restore = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
         labels = {n: token.translate(restore).encode("latin-1") for token, n in vocabulary.items()}
         separator = b""
     else:

@@ -6,8 +6,10 @@ tenths of its work and changes none of its results.
 
 from __future__ import annotations
 
+import itertools
 import os
 import string
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -24,7 +26,7 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 CACHED_CHUNKS = 1_000_000
 CACHED_CHUNK_BYTES = 48
 
-# Pre-tokenizers that never let a word continue across the cuts of `ChunkedEncoder`.
+# Normalizers and pre-tokenizers that never let a word continue across our cuts.
 _PLAIN_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORDS_ONLY = {
     "type": "Split",
@@ -37,8 +39,9 @@ _FOLDING = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+BYTE_LEVEL = (None, _PLAIN_BYTES | {"use_regex": True})
 _CUTTABLE = (
-    (None, _PLAIN_BYTES | {"use_regex": True}),
+    BYTE_LEVEL,
     (
         {"type": "Sequence", "normalizers": _FOLDING},
         {"type": "Sequence", "pretokenizers": [_WORDS_ONLY, _PLAIN_BYTES | {"use_regex": False}]},
@@ -49,6 +52,9 @@ _CUTTABLE = (
 # surely neither white space nor an added token, a letter, and a punctuation mark.
 _BLANK, _BREAK, _SOLID, _LETTER, _MARK = 1, 2, 4, 8, 16
 
+# Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 # The UTF-8 lead bytes under which there is white space.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -59,6 +65,12 @@ def read_tokenizer(path: str) -> str:
     return Path(folder, path).read_text(encoding="utf-8")
 
 
+def byte_alphabet() -> str:
+    """The character that byte-level vocabularies write for each byte."""
+    substitutes = map(chr, itertools.count(0x100))
+    return "".join(chr(b) if b in _VISIBLE_BYTES else next(substitutes) for b in range(256))
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[str], T], source: str) -> Callable[[], T]:
     """A getter for `build(source)`, which a Python worker makes once and keeps between tasks."""
     shared = spark.sparkContext.broadcast({"source": source})
@@ -73,15 +85,15 @@ def per_worker[T](spark: SparkSession, build: Callable[[str], T], source: str) -
 
 
 class ChunkedEncoder:
-    """Encodes texts with `encode_chunks`, which gives each chunk's ids as little-endian uint32.
+    """Encodes texts with `encode_chunk`, which gives the ids of a chunk of UTF-8.
 
     `config` is the parsed tokenizer file. If it is not of a kind known to allow cuts, each text
     is one chunk.
     """
 
-    def __init__(self, config: dict, encode_chunks: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, config: dict, encode_chunk: Callable[[bytes], list[int]]) -> None:
         self._classes = _byte_classes(config)
-        self._encode_chunks = encode_chunks
+        self._encode_chunk = encode_chunk
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +111,12 @@ class ChunkedEncoder:
     def _lookup(self, distinct: pa.Array) -> pa.Array:
         chunks = python_values(distinct)
         found = list(map(self._cache.get, chunks))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        encoded = self._encode_chunks([chunks[index].decode() for index in missing])
-        for index, ids in zip(missing, encoded, strict=True):
-            found[index] = ids
-        if len(self._cache) < CACHED_CHUNKS:
-            short = (index for index in missing if len(chunks[index]) <= CACHED_CHUNK_BYTES)
-            self._cache.update((chunks[index], found[index]) for index in short)
+        has_room = len(self._cache) < CACHED_CHUNKS
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            chunk = chunks[index]
+            found[index] = ids = array("I", self._encode_chunk(chunk)).tobytes()
+            if has_room and len(chunk) <= CACHED_CHUNK_BYTES:
+                self._cache[chunk] = ids
         return pa.array(found, pa.binary())
 
 

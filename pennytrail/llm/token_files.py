@@ -10,15 +10,16 @@ record for each document, the coded ids (see `rans`), and the CRC-32 of all that
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from pennytrail.llm.arrays import binary_array, offsets_of, text_slices
-from pennytrail.llm.chunks import ChunkedEncoder, per_worker, read_tokenizer
+from pennytrail.llm.chunks import (
+    BYTE_LEVEL,
+    ChunkedEncoder,
+    byte_alphabet,
+    per_worker,
+    read_tokenizer,
+)
 from pennytrail.llm.frames import checkpoint, document_id, partition_offsets, task_count, whole_text
 from pennytrail.llm.rans import CorruptDataError, RansCoder
 from pennytrail.sources import files
@@ -45,6 +52,9 @@ _HEADER = "<4sIQI"
 _HEADER_SIZE = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
+# The letters of ASCII and Latin-1 in UTF-8, perhaps after a space.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+
 _PLAIN_BLOCKS = (
     "run int, start bigint, n_tokens bigint, documents binary, ids binary, counts array<bigint>"
 )
@@ -129,20 +139,21 @@ def unpack_block(coder: RansCoder, block: bytes) -> pa.RecordBatch:
 
 
 def _library_encoder(source: str) -> ChunkedEncoder:
-    tokenizer = Tokenizer.from_str(source)
+    # A task has one core, while the library would start a thread for each core of the machine.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    config, tokenizer = json.loads(source), Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    is_byte_level = (config["normalizer"], config["pre_tokenizer"]) == BYTE_LEVEL
+    merge, alphabet = tokenizer.model.tokenize, byte_alphabet()
 
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for batch in batched(chunks, 1024)
-            for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
+    def encode(chunk: bytes) -> list[int]:
+        # A single word needs no splitting, which would cost twice as much as its merges.
+        if is_byte_level and _LATIN_WORD.fullmatch(chunk):
+            return [token.id for token in merge(codecs.charmap_decode(chunk, None, alphabet)[0])]
+        return tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
 
-    # A task has one core, while the library would start a thread for each core of the machine.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkedEncoder(json.loads(source), encode_chunks)
+    return ChunkedEncoder(config, encode)
 
 
 def _id_type(vocabulary: int) -> np.dtype:
