@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pennytrail.operators import audit, profiles, scoring, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
+from pennytrail.plans.books import Books
 from pennytrail.schema import ACCOUNT, FEATURES, LINE, NO_CLUSTER
 from pennytrail.sources.scratch import materialize
 
@@ -28,45 +29,60 @@ __all__ = [
 ]
 
 
-def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_centroid(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Assign every past expense to the nearest cluster of its account's saved model."""
-    return _assigned(spark, data_dir).rows.select(*LINE, "cluster", "distance", "model_category")
+    books = Books.at(spark, data_dir, output_dir)
+    return _assigned(books).rows.select(*LINE, "cluster", "distance", "model_category")
 
 
-def assignment_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_zscore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How clear each assignment is: the z-score of its distance among those to all centroids."""
-    rows = audit.with_zscore(_assigned(spark, data_dir).rows)
+    books = Books.at(spark, data_dir, output_dir)
+    rows = audit.with_zscore(_assigned(books).rows)
     return rows.select(*LINE, "cluster", "distance", "zscore")
 
 
-def feature_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_trace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set each past expense's feature values beside those of its centroid."""
-    return audit.feature_trace(_assigned(spark, data_dir).rows, LINE).select(
+    books = Books.at(spark, data_dir, output_dir)
+    return audit.feature_trace(_assigned(books).rows, LINE).select(
         "line_id", "feature_no", *ACCOUNT, "cluster", "feature", "row_value", "centroid_value"
     )
 
 
-def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find stale models: how far each saved centroid lies from the expenses it now attracts."""
-    return profiles.centroid_drift(_assigned(spark, data_dir), inputs.saved_models(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    return profiles.centroid_drift(_assigned(books), inputs.saved_models(books))
 
 
-def two_way_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_way_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total each account's cheapest cluster as small spending and its dearest as primary."""
-    return profiles.two_way_summary(_assigned(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    return profiles.two_way_summary(_assigned(books))
 
 
-def cluster_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_category_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cross-tabulate each account's clusters and categories; unassigned rows are cluster -1."""
-    rows = _assigned_and_classified(spark, data_dir).with_columns(
+    books = Books.at(spark, data_dir, output_dir)
+    rows = _assigned_and_classified(books).with_columns(
         cluster=F.coalesce("cluster", F.lit(NO_CLUSTER))
     )
     return summaries.category_counts(rows, ["cluster"])
 
 
-def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_category(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Relabel each cluster with its commonest category, and say if the saved label differs."""
-    rows = _assigned_and_classified(spark, data_dir)
+    books = Books.at(spark, data_dir, output_dir)
+    rows = _assigned_and_classified(books)
     return (
         profiles.dominant_categories(rows, carry=["model_category"])
         .withColumn("label_changed", F.col("category") != F.col("model_category"))
@@ -74,16 +90,20 @@ def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Name every saved cluster after its role, its commonest category or its number."""
-    clusters = profiles.saved_centroids(inputs.saved_models(spark, data_dir))
-    return profiles.cluster_names(_assigned_and_classified(spark, data_dir), clusters)
+    books = Books.at(spark, data_dir, output_dir)
+    clusters = profiles.saved_centroids(inputs.saved_models(books))
+    return profiles.cluster_names(_assigned_and_classified(books), clusters)
 
 
-def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_rule_agreement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare the saved models' labels with the rules' categories over the whole history."""
+    books = Books.at(spark, data_dir, output_dir)
     pairs = (
-        _assigned_and_classified(spark, data_dir)
+        _assigned_and_classified(books)
         .rows.groupBy(F.col("category").alias("rule_category"), "model_category")
         .agg(
             F.count("model_category").alias("n_rows"),
@@ -102,32 +122,39 @@ def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_transaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Audit each account's most recently entered expense against its saved model."""
-    return audit.latest_entries(_both_ledgers_assigned(spark, data_dir)).select(
+    books = Books.at(spark, data_dir, output_dir)
+    return audit.latest_entries(_both_ledgers_assigned(books)).select(
         *ACCOUNT, *audit.POSITION, "expense_name", *FEATURES, *audit.FINDINGS
     )
 
 
 def first_per_name(
-    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """List each account's expense names (or only `names`), each audited by its first entry."""
-    return audit.first_entries_by_name(_both_ledgers_assigned(spark, data_dir), names).select(
+    books = Books.at(spark, data_dir, output_dir)
+    return audit.first_entries_by_name(_both_ledgers_assigned(books), names).select(
         *ACCOUNT, "expense_name", *audit.POSITION, *FEATURES, *audit.FINDINGS
     )
 
 
-def _assigned(spark: SparkSession, data_dir: str) -> Ledgers:
-    rows = inputs.history_features(spark, data_dir)
-    return scoring.assign_to_models(rows, inputs.saved_models(spark, data_dir))
+def _assigned(books: Books) -> Ledgers:
+    rows = inputs.history_features(books)
+    return scoring.assign_to_models(rows, inputs.saved_models(books))
 
 
-def _assigned_and_classified(spark: SparkSession, data_dir: str) -> Ledgers:
-    rows = inputs.classified_history(spark, data_dir)
-    return scoring.assign_to_models(rows, inputs.saved_models(spark, data_dir))
+def _assigned_and_classified(books: Books) -> Ledgers:
+    rows = inputs.classified_history(books)
+    return scoring.assign_to_models(rows, inputs.saved_models(books))
 
 
-def _both_ledgers_assigned(spark: SparkSession, data_dir: str) -> Ledgers:
-    rows = inputs.classified_ledgers(spark, data_dir)
-    return scoring.assign_to_models(rows, inputs.saved_models(spark, data_dir))
+def _both_ledgers_assigned(books: Books) -> Ledgers:
+    rows = inputs.classified_ledgers(books)
+    return scoring.assign_to_models(rows, inputs.saved_models(books))

@@ -10,14 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.operators import cleaning, recording
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
 from pennytrail.plans.workspace import Stage, Workspace
-from pennytrail.schema import ACCOUNT, CURRENT, LEDGER_COLUMNS, LINE
+from pennytrail.schema import ACCOUNT, CURRENT, LINE
 from pennytrail.sources import ledger_csv
 from pennytrail.sources.buckets import Touched
 from pennytrail.sources.store import Store
@@ -35,6 +35,9 @@ HISTORY_CSV = (
     "txn_date STRING, txn_time STRING, frequency BIGINT"
 )
 
+# Rows that jobs add to a ledger are numbered in ranges of this size, after those it had.
+_LINE_RANGE = 1 << 60
+
 # Starts the tag that says which state of its input table a store has taken in.
 _SOURCE = "from."
 
@@ -79,15 +82,17 @@ class Books:
         return overlay(saved, store.read().where("trained_here")) if store.exists() else saved
 
     def history(self) -> DataFrame:
-        """The rows of `history_expenses`, and those archived since, which have an `origin`."""
+        """The rows of `history_expenses`, and after them those that were archived since."""
         archive, saved = self.workspace.store("archived_history"), self.workspace.store("history")
-        if self.is_in_step(archive, "history_expenses"):
-            return archive.read().drop("source")
         if self.is_in_step(saved, "history_expenses"):
-            past = read_history_csv(self.workspace.spark, saved.folders()[-1])
+            rows = read_history_csv(self.workspace.spark, saved.folders()[-1])
         else:
-            past = self.workspace.table("history_expenses")
-        return cleaning.stack(past, self._archived()).drop("source") if archive.exists() else past
+            rows = self.workspace.table("history_expenses")
+        if not archive.exists():
+            return rows
+        is_whole = self.is_in_step(archive, "history_expenses")
+        rows = archive.read() if is_whole else cleaning.stack(rows, self._archived())
+        return rows.withColumn("line_id", _shifted("line_id", F.col("source"))).drop("source")
 
     @cached_property
     def ledger(self) -> Store:
@@ -117,12 +122,12 @@ class Books:
         return self.without_retired(rows)
 
     def open_rows(self) -> DataFrame:
-        """`open_ledger` with a `line_id`, which counts within each `origin`.
+        """`open_ledger` with a `line_id`, by which added rows follow the entered ones.
 
         As long as no job has changed the ledgers, these are the raw input rows, without `origin`.
         """
         if any(self.workspace.store(name).exists() for name in AMENDED_BY["current_expenses"]):
-            return self.open_ledger().withColumnRenamed("origin_id", "line_id")
+            return _with_line_id(self.open_ledger())
         return self.workspace.table("current_expenses")
 
     def entered(self) -> DataFrame:
@@ -133,7 +138,7 @@ class Books:
         """The rows that have not left the open ledger before, by archiving or by a wipe."""
         gone = []
         if self.workspace.store("archived_history").exists():
-            gone.append(self._archived(accounts).withColumnRenamed("line_id", "origin_id"))
+            gone.append(self._archived(accounts))
         if (wiped := self.workspace.store("wiped_rows")).exists():
             gone.append(wiped.read(accounts))
         return reduce(lambda left, right: left.join(right, list(ROW_KEY), "anti"), gone, rows)
@@ -142,14 +147,11 @@ class Books:
         """What `archived_history` holds once the open rows `closing` have joined it."""
         moved = closing
         if self.workspace.store("archived_history").exists():
-            before = self._archived().withColumnRenamed("line_id", "origin_id").drop("source")
+            before = self._archived().select(*STORED_COLUMNS)
             corrected = self.entered().join(before, list(ROW_KEY), "semi")
             moved = moved.unionByName(overlay(before, corrected, ROW_KEY))
-        past = self.workspace.table("history_expenses")
-        rows = cleaning.stack(past, moved.withColumnRenamed("origin_id", "line_id"))
-        return cleaning.refresh(Ledgers.of(rows)).rows.select(
-            "source", "origin", *LINE, *LEDGER_COLUMNS
-        )
+        rows = cleaning.stack(self.workspace.table("history_expenses"), _with_line_id(moved))
+        return cleaning.refresh(Ledgers.of(rows)).rows.select("source", "line_id", *STORED_COLUMNS)
 
     @cached_property
     def _entries(self) -> Stage:
@@ -162,7 +164,7 @@ class Books:
 
 def identity_of(rows: DataFrame) -> tuple[str, ...]:
     """The columns that identify a row of `Books.history` or `Books.open_rows`."""
-    return (*LINE, "origin") if "origin" in rows.columns else LINE
+    return (*LINE, "origin", "origin_id") if "origin" in rows.columns else LINE
 
 
 def overlay(rows: DataFrame, newer: DataFrame, key: tuple[str, ...] = ACCOUNT) -> DataFrame:
@@ -173,3 +175,13 @@ def overlay(rows: DataFrame, newer: DataFrame, key: tuple[str, ...] = ACCOUNT) -
 def read_history_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A history as `save_history` writes it."""
     return ledger_csv.read_written_csv(spark, folder, HISTORY_CSV).fillna("")
+
+
+def _with_line_id(stored: DataFrame) -> DataFrame:
+    origins = F.lit([recording.LEDGER, recording.STARTER, recording.SUBMISSION])
+    ranges = 2 * (F.array_position(origins, F.col("origin")) - 1)
+    return stored.withColumn("line_id", _shifted("origin_id", ranges))
+
+
+def _shifted(number: str, ranges: Column) -> Column:
+    return F.coalesce(F.try_add(number, ranges * _LINE_RANGE), number)

@@ -13,8 +13,8 @@ from pennytrail.functions.relational import named
 from pennytrail.operators import analysis, features, patterns, ranking, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import inputs
+from pennytrail.plans.books import Books
 from pennytrail.schema import ACCOUNT, DEFAULT_BUDGET, LINE, SPEND_COLUMNS
-from pennytrail.sources.tables import read_table
 
 __all__ = [
     "approx_classify_patterns",
@@ -41,67 +41,90 @@ TRIAL_BUDGETS = (50, 350, 400, 450, 500, 1000)
 DISTINCT_SKETCH_BITS = 13
 
 
-def pattern_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def pattern_thresholds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each account's nine exact thresholds between small, primary and extraordinary spending."""
-    return patterns.threshold_table(inputs.history_features(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    return patterns.threshold_table(inputs.history_features(books))
 
 
-def classify_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_patterns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label every past expense, and show the rule and the values that decided it."""
-    rows = inputs.classified_history(spark, data_dir).rows
+    books = Books.at(spark, data_dir, output_dir)
+    rows = inputs.classified_history(books).rows
     return rows.select(*LINE, *patterns.RULE_INPUTS, "rule_no", "category").fillna(
         0.0, list(patterns.RULE_INPUTS)
     )
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many past expenses each account has in each category, largest first."""
-    return summaries.category_counts(inputs.classified_history(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    return summaries.category_counts(inputs.classified_history(books))
 
 
-def spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's past spending by category, and the budget share of its small expenses."""
-    totals = summaries.spend_by_category(inputs.classified_history(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    totals = summaries.spend_by_category(inputs.classified_history(books))
     return totals.select(*ACCOUNT, "budget", *SPEND_COLUMNS, "micro_pct")
 
 
-def monthly_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spend_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """`spend_summary` month by month; rows without a date form the month `undated`."""
-    by_month = inputs.classified_history(spark, data_dir).with_columns(
+    books = Books.at(spark, data_dir, output_dir)
+    by_month = inputs.classified_history(books).with_columns(
         txn_month=F.coalesce(month_label("txn_month"), F.lit("undated"))
     )
     return summaries.spend_by_category(by_month, ["txn_month"]).drop("budget")
 
 
 def budget_sensitivity(
-    spark: SparkSession, data_dir: str, budgets: Sequence[float] = TRIAL_BUDGETS
+    spark: SparkSession,
+    data_dir: str,
+    budgets: Sequence[float] = TRIAL_BUDGETS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """How each account's categories and totals would change under other budgets."""
-    trials = patterns.classify_under_budgets(inputs.history_features(spark, data_dir), budgets)
+    books = Books.at(spark, data_dir, output_dir)
+    trials = patterns.classify_under_budgets(inputs.history_features(books), budgets)
     n_changed = F.count_if(F.col("category") != F.col("own_category")).alias("n_changed")
     return summaries.spend_by_category(trials, ["trial_budget"], [n_changed]).select(
         *ACCOUNT, "trial_budget", "n_changed", *SPEND_COLUMNS, "micro_pct"
     )
 
 
-def top_micro_expenses(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def top_micro_expenses(
+    spark: SparkSession, data_dir: str, top: int = 5, output_dir: str | None = None
+) -> DataFrame:
     """The small purchases that add up to the most for each account."""
-    return summaries.top_micro_expenses(inputs.classified_history(spark, data_dir), top).select(
+    books = Books.at(spark, data_dir, output_dir)
+    return summaries.top_micro_expenses(inputs.classified_history(books), top).select(
         *ACCOUNT, "rank_no", "expense_name", "n_rows", "n_months", "micro_spend"
     )
 
 
-def classify_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_pooled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label all accounts' expenses against one shared set of exact thresholds."""
-    pooled = inputs.history_features(spark, data_dir).pooled(*LINE, *patterns.RULE_INPUTS)
+    books = Books.at(spark, data_dir, output_dir)
+    pooled = inputs.history_features(books).pooled(*LINE, *patterns.RULE_INPUTS)
     return patterns.classify(pooled).rows.select(*LINE, "rule_no", "category")
 
 
 def single_ledger_summary(
-    spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    budget: float = DEFAULT_BUDGET,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rows and spending per category when the whole history is one ledger with one budget."""
-    ledger = Ledgers.of(read_table(spark, data_dir, "history_expenses"), keys=())
+    books = Books.at(spark, data_dir, output_dir)
+    ledger = Ledgers.of(books.history(), keys=())
     spend = F.coalesce(F.sum("amount"), F.lit(0.0))
     return (
         patterns.classify(features.from_raw(ledger, budget).select("budget", *patterns.RULE_INPUTS))
@@ -115,36 +138,48 @@ def single_ledger_summary(
     )
 
 
-def classified_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classified_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each open expense with its category, judged against the account's history too."""
-    open_rows = analysis.open_rows(inputs.classified_ledgers(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    open_rows = analysis.open_rows(inputs.classified_ledgers(books))
     return summaries.report(open_rows.rows, LINE)
 
 
 def single_ledger_report(
-    spark: SparkSession, data_dir: str, budget: float = DEFAULT_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    budget: float = DEFAULT_BUDGET,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """`classified_report` for an organization without accounts: one ledger and one budget."""
-    rows = analysis.classify_jointly(inputs.both_ledgers(spark, data_dir), budget, keys=())
+    books = Books.at(spark, data_dir, output_dir)
+    rows = analysis.classify_jointly(inputs.both_ledgers(books), budget, keys=())
     return summaries.report(analysis.open_rows(rows).rows, ["line_id"])
 
 
-def current_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_spend_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How much of each account's budget its open ledger spends on small expenses."""
-    return analysis.open_totals(inputs.classified_ledgers(spark, data_dir)).drop("n_expenses")
+    books = Books.at(spark, data_dir, output_dir)
+    return analysis.open_totals(inputs.classified_ledgers(books)).drop("n_expenses")
 
 
-def history_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_effect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How the categories of each account's open expenses change when its history is added."""
-    return analysis.history_effect(inputs.classified_ledgers(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    return analysis.history_effect(inputs.classified_ledgers(books))
 
 
 def approx_classify_patterns(
-    spark: SparkSession, data_dir: str, exact_rows: int = 2000
+    spark: SparkSession, data_dir: str, exact_rows: int = 2000, output_dir: str | None = None
 ) -> DataFrame:
     """Label every past expense, with sketched thresholds for ledgers of over `exact_rows` rows."""
-    history = Ledgers.of(read_table(spark, data_dir, "history_expenses"), task_rows=exact_rows)
-    rows = features.from_raw(history, read_table(spark, data_dir, "accounts")).branch(
+    books = Books.at(spark, data_dir, output_dir)
+    history = Ledgers.of(books.history(), task_rows=exact_rows)
+    rows = features.from_raw(history, books.budgets()).branch(
         lambda regular: regular.withColumn("large_ledger", F.lit(False)),
         lambda oversized: oversized.withColumn("large_ledger", F.lit(True)),
     )
@@ -153,20 +188,26 @@ def approx_classify_patterns(
     return classified.select(*LINE, "large_ledger", thresholds, "rule_no", "category")
 
 
-def approx_pooled_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pooled_thresholds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Sketch the nine thresholds over all accounts, per month and for the period `all`."""
+    books = Books.at(spark, data_dir, output_dir)
     periods = F.explode(F.array(F.lit("all"), month_label("txn_month")))
-    rows = inputs.history_features(spark, data_dir).rows.withColumn("period", periods)
+    rows = inputs.history_features(books).rows.withColumn("period", periods)
     rows = rows.where(F.isnotnull("period"))
     sketched = ranking.sketched_percentiles(rows, ["period"], patterns.fractions_of())
     return sketched.select("period", "n_rows", *named(patterns.threshold_columns()))
 
 
-def approx_micro_name_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_micro_name_reach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Sketch how many accounts have each small-spending habit, and what it typically costs."""
+    books = Books.at(spark, data_dir, output_dir)
     accounts = F.hll_sketch_agg("account_id", DISTINCT_SKETCH_BITS)
     return (
-        summaries.named_micro_expenses(inputs.classified_history(spark, data_dir))
+        summaries.named_micro_expenses(inputs.classified_history(books))
         .rows.groupBy("expense_name")
         .agg(
             F.count("*").alias("n_rows"),

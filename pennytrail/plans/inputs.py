@@ -2,43 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pennytrail.operators import analysis, cleaning, features, patterns
 from pennytrail.operators.ledgers import Ledgers
+from pennytrail.plans.books import Books
 from pennytrail.sources.model_json import parse_models
-from pennytrail.sources.tables import read_table
 
 
-def history(spark: SparkSession, data_dir: str) -> Ledgers:
+def history(books: Books) -> Ledgers:
     """The raw history, by account."""
-    return Ledgers.of(read_table(spark, data_dir, "history_expenses"))
+    return Ledgers.of(books.history())
 
 
-def both_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+def both_ledgers(books: Books) -> DataFrame:
     """The raw history and open ledgers, told apart by `source`."""
-    return cleaning.stack(
-        read_table(spark, data_dir, "history_expenses"),
-        read_table(spark, data_dir, "current_expenses"),
-    )
+    return cleaning.stack(books.history(), books.open_rows())
 
 
-def history_features(spark: SparkSession, data_dir: str) -> Ledgers:
+def history_features(books: Books) -> Ledgers:
     """The five features of the raw history, under each account's budget."""
-    return features.from_raw(history(spark, data_dir), read_table(spark, data_dir, "accounts"))
+    return features.from_raw(history(books), books.budgets())
 
 
-def classified_history(spark: SparkSession, data_dir: str) -> Ledgers:
+def classified_history(books: Books) -> Ledgers:
     """`history_features` with each row's category."""
-    return patterns.classify(history_features(spark, data_dir))
+    return patterns.classify(history_features(books))
 
 
-def classified_ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
+def classified_ledgers(books: Books) -> Ledgers:
     """`both_ledgers`, conformed, with features and categories over the two together."""
-    accounts = read_table(spark, data_dir, "accounts")
-    return analysis.classify_jointly(both_ledgers(spark, data_dir), accounts)
+    return analysis.classify_jointly(both_ledgers(books), books.budgets())
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_models(books: Books) -> DataFrame:
     """Each account's saved model in typed columns."""
-    return parse_models(read_table(spark, data_dir, "saved_models"))
+    return parse_models(books.models())

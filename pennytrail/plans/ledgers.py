@@ -30,9 +30,10 @@ __all__ = [
 ]
 
 
-def conform_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Force every history row into the typed six-column storage schema."""
-    history = read_table(spark, data_dir, "history_expenses")
+    books = Books.at(spark, data_dir, output_dir)
+    history = books.history()
     return cleaning.conform(history).select(*LINE, *LEDGER_COLUMNS)
 
 
@@ -41,16 +42,17 @@ def load_ledger(
 ) -> DataFrame:
     """Read each account's open ledger or `history` as typed rows, with frequencies recounted.
 
-    Where jobs in `output_dir` have added rows to it, `origin` tells them apart.
+    Where jobs in `output_dir` have added rows to it, `origin` and `origin_id` tell their source.
     """
     books = Books.at(spark, data_dir, output_dir)
     rows = books.history() if history else books.open_rows()
     return cleaning.refresh(Ledgers.of(rows)).rows.select(*identity_of(rows), *LEDGER_COLUMNS)
 
 
-def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put each account's history and open ledger together, and recount over both."""
-    ledgers = Ledgers.of(inputs.both_ledgers(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    ledgers = Ledgers.of(inputs.both_ledgers(books))
     return cleaning.refresh(ledgers).rows.select("source", *LINE, *LEDGER_COLUMNS)
 
 
@@ -61,15 +63,21 @@ def ledger_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     return summaries.ledger_totals(amounts.unionByName(accounts, allowMissingColumns=True))
 
 
-def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the blank, unreadable, stale and repeated values in each ledger."""
-    ledgers = Ledgers.of(inputs.both_ledgers(spark, data_dir), ("source", *ACCOUNT))
+    books = Books.at(spark, data_dir, output_dir)
+    ledgers = Ledgers.of(inputs.both_ledgers(books), ("source", *ACCOUNT))
     return cleaning.quality_counts(ledgers)
 
 
-def monthly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_frequency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How often each account bought each named thing in each calendar month."""
-    return cleaning.monthly_counts(read_table(spark, data_dir, "history_expenses"))
+    books = Books.at(spark, data_dir, output_dir)
+    return cleaning.monthly_counts(books.history())
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +88,12 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_budgets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every known account a usable budget, and say where the default stepped in."""
-    owners = inputs.both_ledgers(spark, data_dir).select(*ACCOUNT)
+    books = Books.at(spark, data_dir, output_dir)
+    owners = inputs.both_ledgers(books).select(*ACCOUNT)
     typed = (
-        read_table(spark, data_dir, "accounts")
+        books.budgets()
         .withColumn("budget", number("budget"))
         .unionByName(owners, allowMissingColumns=True)
         .groupBy(*ACCOUNT)
@@ -98,19 +107,26 @@ def resolve_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean the history into the basic features: amount, decimal hour and monthly frequency."""
-    prepared = cleaning.prepare(inputs.history(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    prepared = cleaning.prepare(inputs.history(books))
     return prepared.rows.select(*LINE, *cleaning.HABIT, *BASIC_FEATURES)
 
 
-def spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five features of every past expense, and whether it has them all."""
-    rows = inputs.history_features(spark, data_dir).rows
+    books = Books.at(spark, data_dir, output_dir)
+    rows = inputs.history_features(books).rows
     return rows.select(*LINE, "budget", *FEATURES, is_complete(FEATURES).alias("complete"))
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Scale the complete history rows to zero mean and unit deviation within each account."""
-    scaled = features.standardize(inputs.history_features(spark, data_dir))
+    books = Books.at(spark, data_dir, output_dir)
+    scaled = features.standardize(inputs.history_features(books))
     return scaled.rows.select(*LINE, *(f"z_{feature}" for feature in FEATURES))

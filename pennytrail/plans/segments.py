@@ -19,6 +19,7 @@ from pennytrail.operators.clustering import (
 from pennytrail.operators.clustering.kmeans import ALL_ALIKE, EMPTY_K_RANGE
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import ingest, inputs
+from pennytrail.plans.books import Books
 from pennytrail.plans.workspace import Stage, Workspace
 from pennytrail.schema import ACCOUNT, BASIC_FEATURES, CATEGORIES, FEATURES, LINE
 from pennytrail.sources.scratch import distil, materialize, scratch_scope
@@ -47,10 +48,11 @@ def basic_segmentation(
 
     Stores `centroids`, `totals` and `unfitted` under `basic_segmentation/`.
     """
-    rows = _stored_features(spark, data_dir)
+    books = Books.at(spark, data_dir, output_dir)
+    rows = _stored_features(books)
     segmentation = KMeans(BASIC_FEATURES, k=2, standardize=False).fit(rows)
     clustered = segmentation.assign(rows)
-    stored = _stage(Workspace(spark, data_dir, output_dir), "basic_segmentation").publish_all(
+    stored = _stage(books, "basic_segmentation").publish_all(
         centroids=segmentation.centroid_table,
         totals=lambda: profiles.two_way_summary(clustered),
         unfitted=segmentation.unfitted,
@@ -70,9 +72,10 @@ def auto_segment(
 
     Stores `centroids`, `scores` and `unfitted` under `auto_segment/`.
     """
-    rows = _stored_features(spark, data_dir)
+    books = Books.at(spark, data_dir, output_dir)
+    rows = _stored_features(books)
     segmentation = kmeans.fit(rows)
-    _stage(Workspace(spark, data_dir, output_dir), "auto_segment", kmeans).publish_all(
+    _stage(books, "auto_segment", kmeans).publish_all(
         centroids=segmentation.centroid_table,
         scores=segmentation.scores,
         unfitted=segmentation.unfitted,
@@ -89,8 +92,9 @@ def select_k(
 
     Stores `unfitted` under `select_k/`.
     """
-    segmentation = kmeans.fit(inputs.history_features(spark, data_dir))
-    stage = _stage(Workspace(spark, data_dir, output_dir), "select_k", kmeans)
+    books = Books.at(spark, data_dir, output_dir)
+    segmentation = kmeans.fit(inputs.history_features(books))
+    stage = _stage(books, "select_k", kmeans)
     stage.publish("unfitted", segmentation.unfitted)
     return segmentation.standardized_candidates().select(
         *ACCOUNT, "k", "n_rows", "centroids", "inertia", "silhouette", "is_best"
@@ -136,9 +140,10 @@ def segment_ledger_files(
         )[0]
 
 
-def kmeans_auto_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_auto_k(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster each account on the basic features in their own units, with k from `select_k`."""
-    rows = _stored_features(spark, data_dir)
+    books = Books.at(spark, data_dir, output_dir)
+    rows = _stored_features(books)
     segmentation = fit_with_chosen_k(rows, AUTO_K, KMeans(BASIC_FEATURES, standardize=False))
     return segmentation.assign(rows).rows.select(
         *LINE, F.isnotnull("k").alias("fitted"), "k", "cluster"
@@ -151,10 +156,12 @@ def kmeans_chosen_features(
     columns: Sequence[str] = ("amount", "frequency"),
     k: int = 3,
     standardize: bool = True,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Cluster each account's prepared history on the caller's columns, and show each centroid."""
+    books = Books.at(spark, data_dir, output_dir)
     kmeans = KMeans(tuple(columns), k, standardize)
-    rows = cleaning.prepare(inputs.history(spark, data_dir))
+    rows = cleaning.prepare(inputs.history(books))
     if raw := [name for name in columns if name not in BASIC_FEATURES]:
         rows = rows.transform(features.coerce_features, raw)
     rows = rows.select("line_id", *columns).stored()
@@ -177,30 +184,37 @@ def kmeans_pooled(
 
     Stores `centroids` under `kmeans_pooled/`.
     """
+    books = Books.at(spark, data_dir, output_dir)
     kmeans = KMeans(k=k)
-    rows = inputs.history_features(spark, data_dir).pooled(*LINE, *FEATURES)
+    rows = inputs.history_features(books).pooled(*LINE, *FEATURES)
     segmentation = kmeans.fit(rows)
-    stage = _stage(Workspace(spark, data_dir, output_dir), "kmeans_pooled", kmeans)
+    stage = _stage(books, "kmeans_pooled", kmeans)
     stage.publish("centroids", segmentation.centroid_table)
     complete = is_complete(FEATURES).alias("complete")
     return segmentation.assign(rows).rows.select(*LINE, complete, "cluster")
 
 
-def refine_saved_centroids(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+def refine_saved_centroids(
+    spark: SparkSession, data_dir: str, iterations: int = 20, output_dir: str | None = None
+) -> DataFrame:
     """Refresh each saved model on its account's history, keeping the meaning of its clusters."""
+    books = Books.at(spark, data_dir, output_dir)
 
     def refine() -> DataFrame:
-        models = materialize(scoring.model_parts(inputs.saved_models(spark, data_dir)), "models")
-        assigned = scoring.assign_to_models(inputs.history_features(spark, data_dir), models)
+        models = materialize(scoring.model_parts(inputs.saved_models(books)), "models")
+        assigned = scoring.assign_to_models(inputs.history_features(books), models)
         return refine_centroids(assigned, models, iterations)
 
     return distil(spark, "refined", refine)
 
 
-def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_silhouette(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score how well each account's saved clusters separate its history."""
+    books = Books.at(spark, data_dir, output_dir)
     assigned = scoring.assign_to_models(
-        inputs.history_features(spark, data_dir), inputs.saved_models(spark, data_dir)
+        inputs.history_features(books), inputs.saved_models(books)
     )
     rows = assigned.select("cluster", *FEATURES).stored(oversized_only=True)
     return (
@@ -214,9 +228,12 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_pooled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pooled_silhouette(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate how well the categories separate over all accounts, each and as `all`."""
-    rows = inputs.classified_history(spark, data_dir).pooled("category", *FEATURES)
+    books = Books.at(spark, data_dir, output_dir)
+    rows = inputs.classified_history(books).pooled("category", *FEATURES)
     categories = F.lit(list(CATEGORIES))
     groups = F.explode(F.array(F.element_at(categories, F.col("label")), F.lit("all")))
     return (
@@ -230,10 +247,10 @@ def approx_pooled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> Ledgers:
+def _stored_features(books: Books) -> Ledgers:
     """The history's features, computed once for both fitting and assigning."""
-    return inputs.history_features(spark, data_dir).select("line_id", "budget", *FEATURES).stored()
+    return inputs.history_features(books).select("line_id", "budget", *FEATURES).stored()
 
 
-def _stage(workspace: Workspace, job: str, kmeans: KMeans | None = None) -> Stage:
-    return workspace.stage(*HISTORY_INPUTS, kmeans=kmeans).under(job)
+def _stage(books: Books, job: str, kmeans: KMeans | None = None) -> Stage:
+    return books.stage(*HISTORY_INPUTS, kmeans=kmeans).under(job)

@@ -104,7 +104,7 @@ class Store:
         """Fold so many of the newest folders into one, or all. Those may then be retired."""
         folded = list(self._live())[:newest][::-1]
         rows = self._merge([version.path for version in folded], None)
-        self._rewrite(rows, f"since{folded[0].since}", ())
+        self._rewrite(rows, f"since{folded[0].since}", folded[-1].tags)
 
     def _rewrite(
         self, rows: DataFrame, kind: str, tags: Sequence[str], partition_by: Sequence[str] = ()

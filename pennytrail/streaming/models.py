@@ -125,7 +125,7 @@ def stream_online_centroids(
     store = workspace.store("online_models", ACCOUNT)
     if not store.exists():
         sizes = workspace.table("saved_cluster_sizes")
-        store.replace(online.start(inputs.saved_models(spark, data_dir), sizes))
+        store.replace(online.start(inputs.saved_models(books), sizes))
 
     def handle(submissions: DataFrame, tag: str) -> None:
         accepted, touched = upkeep.record(books, submissions, tag), Touched.by(submissions)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from pennytrail.plans import analyses, ingest, ledgers, models, upkeep
+from pennytrail.plans import analyses, audits, categories, ingest, ledgers, models, upkeep
 from pennytrail.sources import scratch
 from pennytrail.sources.tables import SCHEMAS
 from tests.examples import command, expense, numbered, one_month, request, saved_model, submission
@@ -46,9 +46,9 @@ def test_each_step_of_a_month_sees_the_one_before(spark, tmp_path):
     assert picked(models.train_model(*folders), "trained", "n_rows", "budget") == [(True, 3, 70)]
     scores = models.score_transactions(*folders)
     assert picked(scores, "category", "model_budget") == [("extraordinary", 70)]
-    assert picked(
-        ledgers.load_ledger(*folders), "origin", "line_id"
-    ) == [("ledger", 2), ("submission", 2)]
+    assert values(ledgers.load_ledger(*folders), "expense_name") == ["bus", "gum"]
+    assert picked(audits.latest_transaction(*folders), "expense_name", "cluster") == [("gum", 0)]
+    assert picked(categories.spend_summary(*folders), "budget", "total_spend") == [(70, 45)]
     assert values(upkeep.export_ledger_csv(*folders), "expense_name", "record_no") == ["bus", "gum"]
     analyzed = analyses.analyze_with_history(*folders)
     assert picked(analyzed, "source", "amount") == [(0, 2), (0, 3), (0, 40), (1, 2), (1, 5)]
