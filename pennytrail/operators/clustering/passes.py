@@ -145,7 +145,9 @@ def _measure(points: Points, step: bytes) -> Iterator[tuple]:
 
 
 def _conclude(step: bytes | None, parts: list[bytes] | None, result: list | None) -> Pass | list:
-    return result if step is None else pickle.loads(step).conclude(_sum(parts))
+    if step is None:
+        return [tuple(row.values()) for row in result]
+    return pickle.loads(step).conclude(_sum(parts))
 
 
 def _sum(parts: list[bytes]) -> dict:
