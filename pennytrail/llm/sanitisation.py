@@ -125,11 +125,9 @@ class Sanitiser:
             .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
             .where(F.col("support") >= self.min_support)
         )
-        together = checkpoint(together, "together")
         with_term = (
             docs.select(whole_text().alias("text"))
             .mapInArrow(self.reader.count_terms, "term bigint, documents bigint")
-            .join(broadcast_if_small(together.select("term").distinct()), "term", "semi")
             .groupBy("term")
             .agg(F.sum("documents").alias("with_term"))
         )
