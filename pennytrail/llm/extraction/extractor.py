@@ -15,7 +15,7 @@ from pennytrail.llm.extraction.boosting import Tree, fit_trees, log_odds
 from pennytrail.llm.extraction.dom import BIT, SHAPE, Dom
 from pennytrail.llm.extraction.features import CLUTTER, inherited_roles, node_features, subtree_sums
 from pennytrail.llm.extraction.layouts import PageMaker
-from pennytrail.llm.frames import over_texts
+from pennytrail.llm.frames import hash_sample, over_texts
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -67,14 +67,9 @@ class ExtractorTrainer:
         Otherwise the pages that have an article or main landmark label themselves: main text is
         what lies inside it and outside all named clutter. Without pages, the layouts alone teach.
         """
-        sample = (
-            pages.select("html", F.col(main_text) if main_text else F.lit(""))
-            .toDF("html", "main")
-            .where((F.octet_length("html") <= self.sample_page_bytes) & F.isnotnull("main"))
-            .withColumn("draw", F.xxhash64("html", "main"))
-            .orderBy("draw")
-            .take(self.sample_pages)
-        )
+        pages = pages.select("html", (F.col(main_text) if main_text else F.lit("")).alias("main"))
+        is_usable = (F.octet_length("html") <= self.sample_page_bytes) & F.isnotnull("main")
+        sample = hash_sample(pages.where(is_usable), self.sample_pages).collect()
         examples = [_by_main_text([PageMaker(seed).page() for seed in range(self.made_pages)])]
         if sample and main_text:
             examples.append(_by_main_text([(row.html, row.main) for row in sample]))

@@ -127,6 +127,16 @@ def attach(
     return joined.withColumn(name, F.col(value)).drop(lookup, value)
 
 
+def hash_sample(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` distinct rows with the smallest hashes, whatever the partitioning.
+
+    An estimate of their share filters the rows first, so that not every task sends `count` of them.
+    """
+    draw = F.xxhash64(*rows.columns)
+    share = (2 * count + 100) / (rows.agg(F.approx_count_distinct(draw)).first()[0] or 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(count)
+
+
 def partition_offsets(rows: DataFrame, partition: str, /, **weights: Column) -> DataFrame:
     """Per value of `partition`, each weight summed over all lower values.
 
