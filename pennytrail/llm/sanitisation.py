@@ -44,12 +44,13 @@ class Sanitiser:
 
     A term near a mention that `reader` finds is risky if it discloses `IC / alpha` or more, and is
     near that entity in at least `min_support` different texts. With `alpha` 1 only terms that never
-    occur apart from the entity are risky; larger values are stricter. A text that mentions no
-    entity is never changed.
+    occur apart from the entity are risky; larger values are stricter. By default one text is
+    support enough, so a rare surname beside an address goes with it. A text that mentions no entity
+    is never changed.
     """
 
-    alpha: float = 1.5
-    min_support: int = 2
+    alpha: float = 1.25
+    min_support: int = 1
     reader: MentionReader = field(default_factory=MentionReader)
 
     def find(self, docs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The corpus pipeline from end to end. The insult and the address here are made up."""
+"""The corpus pipeline from end to end. The insult, the name and the address here are made up."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,17 +22,19 @@ def corpus_folder(spark, folder, rows, labels=(), items=()):
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
-    clean = [(n, prose(n, 80)) for n in range(100)]
+    clean = [(n, f"{prose(n, 80)} write to us") for n in range(100)]
     clean += [(100, None), (None, prose(-1000, 30_000)), (3, "another text under a used id")]
     toxic = [(n, f"grobblewart {prose(n, 80)} grobblewart") for n in range(200, 240)]
     copies = [clean[0], (300, f"{clean[1][1]} and more"), (301, "")]
-    leaked, private = (400, f"{prose(400, 80)} {prose(999, 20)}"), (500, "Write to ann@example.org")
+    leaked = 400, f"{prose(400, 80)} {prose(999, 20)}"
+    private = 500, "Write to Zyxwell, ann@example.org"
     labels = [(n, 0) for n in range(80)] + [(n, 1) for n in range(200, 230)]
     rows = [*clean, *toxic, *copies, leaked, private]
     folder = corpus_folder(spark, tmp_path, rows, labels, [(1, prose(999, 20))])
     found = records(corpus_pipeline.run(spark, folder))
     kept = [(row["doc_id"], row["text"]) for row in found]
-    assert sorted(kept, key=repr) == sorted([*clean, (500, "Write to [EMAIL]")], key=repr)
+    expected = [*clean, (500, "Write to [REMOVED], [EMAIL]")]
+    assert sorted(kept, key=repr) == sorted(expected, key=repr)
     assert_clashes_survive(found)
     library = library_tokenizer(WORD_TOKENIZER)
     for row in found:

@@ -54,6 +54,8 @@ def test_the_job_counts_and_fingerprints_the_identifiers(spark, sample_dir):
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert sum(row[f"n_{kind}"] for kind in KINDS[:4]) == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
+        assert spans or not row["spans"]
+    assert any("term:" in row["spans"] for row in found)
 
 
 def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, no_broadcasts):
@@ -67,14 +69,14 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, no_b
     ]
     reader = MentionReader(names=("Bob Roe",), taxonomy={"lupus": "illness", "flu": "illness"})
     docs = documents(spark, enumerate([*texts, *["an oboist"] * 30]))
-    assert values(Sanitiser(reader=reader).sanitise(docs), "text", "doc_id")[:6] == [
+    assert values(Sanitiser(1.5, 2, reader).sanitise(docs), "text", "doc_id")[:6] == [
         "[EMAIL] has illness, and a [REMOVED] at home",
         "😀 the [REMOVED] and the illness of [EMAIL] at home",
         "[NAME] is at home with his obo*",
         "an obo* for [NAME]",
         *texts[4:6],
     ]
-    lenient = values(Sanitiser(alpha=1, reader=reader).find(docs), "spans", "doc_id")
+    lenient = values(Sanitiser(1, 2, reader).find(docs), "spans", "doc_id")
     assert [(s["kind"], s["start"], s["end"]) for s in lenient[1]] == [("term", 6, 15), ("email", 33, 48)]
 
 
@@ -83,11 +85,11 @@ def test_odd_rows(spark):
     both = "call +378 282246310005 now"
     rows = [*enumerate(AWKWARD_TEXTS), (None, long), (20, both), (20, both), (20, "1.2.3.4")]
     docs = documents(spark, rows)
-    found = records(Sanitiser().sanitise(docs))
+    found = records(Sanitiser(min_support=2).sanitise(docs))
     masked = [long.replace("x@example.org", "[EMAIL]"), *["call [PHONE] now"] * 2, "[IP]"]
     assert sorted(repr(row["text"]) for row in found) == sorted(map(repr, AWKWARD_TEXTS + masked))
     assert_clashes_survive(found)
-    counts = sorted(len(row["spans"]) for row in Sanitiser().find(docs).collect())
+    counts = sorted(len(row["spans"]) for row in Sanitiser(min_support=2).find(docs).collect())
     assert counts == [0] * len(AWKWARD_TEXTS) + [1, 1, 2, 2]
 
 
