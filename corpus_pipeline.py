@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is stored as Parquet and read by the next."""
+    """Apply all stages to `documents`. Each result is stored as Parquet and read by the next."""
     docs = source = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         previous, docs = docs, distil(spark, name, partial(stage, spark, docs, sf_dir))
