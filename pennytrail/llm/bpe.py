@@ -63,7 +63,9 @@ class Codec:
         return ids
 
 
-def encode(docs: DataFrame, tokenizer: str, packed: bool = False, decoded: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: str, packed: bool = False, decoded: bool = False
+) -> DataFrame:
     """Add the `token_ids` of each whole text under the file `tokenizer`, and their `n_tokens`.
 
     No special tokens are added, but those written in a text are recognized. Null and empty texts
@@ -85,7 +87,8 @@ def encode(docs: DataFrame, tokenizer: str, packed: bool = False, decoded: bool
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     columns = {name: F.col(result)[name] for name in fields}
     columns |= {"decoded": _as_text(columns["decoded"])} if decoded else {}
-    return docs.withColumn(result, over_texts(run, schema, "text")).withColumns(columns).drop(result)
+    encoded = docs.withColumn(result, over_texts(run, schema, "text"))
+    return encoded.withColumns(columns).drop(result)
 
 
 def decode(spark: SparkSession, token_ids: Column | str, tokenizer: str) -> Column:

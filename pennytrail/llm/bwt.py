@@ -130,7 +130,7 @@ def _locate(
         has_last = slots > bounds[symbol]
         is_fresh = at >= len(order) - len(chunk)
         changed = is_fresh & (symbol != MARKER) & (has_last | (origins[at] >= 0))
-        slots, at, symbol, has_last = slots[changed], at[changed], symbol[changed], has_last[changed]
+        slots, at, symbol, has_last = (values[changed] for values in (slots, at, symbol, has_last))
         shared = np.zeros(len(slots), dtype=np.uint16)
         shared[has_last] = 1 + _minima(lcps, order[slots[has_last] - 1] + 1, at[has_last] + 1)
         found.append((symbol, uncarried[symbol] + slots - bounds[symbol], shared, origins[at]))
@@ -150,7 +150,8 @@ def _minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nda
     """The least value in each range. Taking the ranges from the right leaves no gaps to reduce."""
     order = np.argsort(-starts)
     minima = np.empty(len(starts), dtype=values.dtype)
-    minima[order] = np.minimum.reduceat(values, np.column_stack([starts, stops])[order].ravel())[::2]
+    bounds = np.column_stack([starts, stops])[order].ravel()
+    minima[order] = np.minimum.reduceat(values, bounds)[::2]
     return minima
 
 

@@ -104,7 +104,9 @@ def _by_main_text(pages: Sequence[tuple[str, str]]) -> tuple[np.ndarray, np.ndar
     """Features and labels of pages whose main text is known."""
     dom = Dom.of(html for html, _ in pages)
     blocks = [{*main.split(BLOCK_SEPARATOR)} - {""} for _, main in pages]
-    is_main = np.array([text in blocks[page] for page, text in zip(dom.page, dom.text, strict=True)])
+    is_main = np.array(
+        [text in blocks[page] for page, text in zip(dom.page, dom.text, strict=True)]
+    )
     return node_features(dom), subtree_sums(dom, is_main) > 0
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from pennytrail.llm.extraction.dom import BIT, SHAPE, Dom
@@ -78,7 +80,7 @@ def node_features(dom: Dom) -> np.ndarray:
     return np.array([*subtree, *attributes, *ancestry, *siblings], dtype=np.float32)
 
 
-def _from_above(dom: Dom, values: np.ndarray, combine) -> np.ndarray:
+def _from_above(dom: Dom, values: np.ndarray, combine: Callable) -> np.ndarray:
     """Fold values down from the root: `combine(own, parent's result)`."""
     result = values.copy()
     for level in dom.levels():

@@ -54,10 +54,14 @@ class PageMaker:
         body = _wrap(self._named("content"), body) if self._maybe(0.25) else body
         body += self._some(("footer", "comment"), 0.15) if self._style != "anonymous" else ""
         semantic = self._random.choice(["article", "article", "main", 'div role="main"'])
-        return _wrap(semantic if self._style == "semantic" else self._named("content"), title + body)
+        return _wrap(
+            semantic if self._style == "semantic" else self._named("content"), title + body
+        )
 
     def _passage(self) -> str:
-        kind = self._random.choice([*["p"] * 9, "h2", "list", "table", "quote", "section", "clutter"])
+        kind = self._random.choice(
+            [*["p"] * 9, "h2", "list", "table", "quote", "section", "clutter"]
+        )
         count = range(self._random.randint(1, 4))
         if kind == "list":
             return _wrap("ul", "".join(self._kept("li", 14) for _ in count))
@@ -67,9 +71,13 @@ class PageMaker:
         if kind == "quote":
             return self._kept(self._random.choice(["blockquote", "pre", "div", "figcaption"]), 40)
         if kind == "section":
-            return _wrap("section", self._kept("h2", 6) + "".join(self._kept("p", 80) for _ in count))
+            return _wrap(
+                "section", self._kept("h2", 6) + "".join(self._kept("p", 80) for _ in count)
+            )
         if kind == "clutter":
-            return self._clutter("menu" if self._style == "anonymous" else self._random.choice(_INSIDE))
+            return self._clutter(
+                "menu" if self._style == "anonymous" else self._random.choice(_INSIDE)
+            )
         return self._kept(kind, 6 if kind == "h2" else self._random.choice([3, 40, 150]))
 
     def _clutter(self, role: str) -> str:
@@ -96,7 +104,9 @@ class PageMaker:
     def _prose(self, most_words: int) -> str:
         if self._maybe(0.5):
             return self._words(most_words)
-        return "".join(_wrap("p", self._words(most_words)) for _ in range(self._random.randint(1, 2)))
+        return "".join(
+            _wrap("p", self._words(most_words)) for _ in range(self._random.randint(1, 2))
+        )
 
     def _links(self, most: int) -> str:
         links = [_wrap('a href="#"', self._words(5)) for _ in range(self._random.randint(1, most))]

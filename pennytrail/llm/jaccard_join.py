@@ -79,8 +79,12 @@ class JaccardJoin:
         verdicts = distil(docs.sparkSession, "linked", linked)
         is_listed = document_key() == F.col(key)
         unlinked = docs.join(broadcast_if_small(verdicts.select(key)), is_listed, "anti")
-        firsts = docs.join(broadcast_if_small(verdicts.where("stays").select(key)), is_listed, "semi")
-        return unlinked.union(firsts.withColumn(key, document_key()).dropDuplicates([key]).drop(key))
+        firsts = docs.join(
+            broadcast_if_small(verdicts.where("stays").select(key)), is_listed, "semi"
+        )
+        return unlinked.union(
+            firsts.withColumn(key, document_key()).dropDuplicates([key]).drop(key)
+        )
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Each link between different sets: `left_id`, `right_id` and `similarity`.
@@ -118,15 +122,19 @@ class JaccardJoin:
         sets = checkpoint(sets.select("fingerprint", "first", "root", "n_links"), "rooted")
         firsts = sets.groupBy("root").agg(_first_of("first"))
         sets = splittable_join(sets.drop("first"), firsts, ["root"], "inner")
-        return splittable_join(signed.select("document", "fingerprint"), sets, ["fingerprint"], "inner")
+        return splittable_join(
+            signed.select("document", "fingerprint"), sets, ["fingerprint"], "inner"
+        )
 
     def _sign(self, docs: DataFrame) -> DataFrame:
-        """Per row: the `document` key, its size, and its set's `fingerprint` and forest `labels`."""
+        """Per row: the `document` key, its size, and its set's `fingerprint` and `labels`."""
         trees, width = self._forest.trees, self.shingle_words
 
         def sign(texts: pa.Array) -> pa.Array:
             sets = shingle_sets(texts, width)
-            labels = list_array(forest_labels(sets, trees).ravel(), trees * np.arange(len(sets) + 1))
+            labels = list_array(
+                forest_labels(sets, trees).ravel(), trees * np.arange(len(sets) + 1)
+            )
             fingerprints = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
             return pa.StructArray.from_arrays([fingerprints, labels], ["fingerprint", "labels"])
 

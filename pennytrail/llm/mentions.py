@@ -37,7 +37,8 @@ FINDINGS = pa.struct({"mentions": pa.list_(_MENTION), "neighbours": pa.list_(_NE
 class MentionReader:
     """The entities are all direct identifiers, and the `names`, words or phrases in any case.
 
-    A term is near a mention within `window` words. `taxonomy` maps lower-case terms to broader ones.
+    A term is near a mention within `window` words. `taxonomy` maps terms, in lower case, to
+    broader ones.
     """
 
     names: tuple[str, ...] = ()

@@ -12,7 +12,7 @@ side, its *flanks*, and that symbol. Copies of a text or of a piece are counted
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -135,7 +135,9 @@ def _shared_pieces(long: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     wanted = checkpoint(wanted.join(texts.select("text_id", "key", "copies"), "text_id"), "wanted")
     holders = long.join(broadcast_if_small(wanted.select("key")), "key", "semi").distinct()
     pieces = holders.join(wanted, "key").mapInArrow(partial(_cut_pieces, length=length), _PIECES)
-    identity = digest(F.concat("anchor", F.encode(F.format_string("%d:", "lead"), "UTF-8"), "flanks"))
+    identity = digest(
+        F.concat("anchor", F.encode(F.format_string("%d:", "lead"), "UTF-8"), "flanks")
+    )
     pieces = checkpoint(pieces.withColumn("piece", identity), "pieces")
     release(shared, wanted)
     return pieces
@@ -210,7 +212,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             digests = _anchor_digests(data, anchors, length)
             wanted = np.flatnonzero(np.isin(digests[:, 0], rows["shared"].flatten().to_numpy()))
             for some in np.array_split(wanted, len(wanted) // PIECES_PER_COLLECTION + 1):
-                start, size, lead = starts[some], windows[some] + flank - 1, (anchors - starts)[some]
+                start, size = starts[some], windows[some] + flank - 1
+                lead = anchors[some] - start
                 sides = np.column_stack([start, start + lead + length - flank]).ravel()
                 flanks = data[ranges(sides, np.column_stack([lead, size - lead]).ravel())]
                 text = offsets.searchsorted(start, side="right") - 1
@@ -260,7 +263,7 @@ def _choose_anchors(data: np.ndarray, length: int) -> np.ndarray:
     return _over_windows(np.minimum, ranked, length // 4 + 1).astype(np.uint32)
 
 
-def _over_windows(combine, values: np.ndarray, width: int) -> np.ndarray:
+def _over_windows(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
     """Fold every `width` consecutive values, by doubling the stretch that each entry covers."""
     covered = 1
     while covered < width:

@@ -54,7 +54,7 @@ class Sanitiser:
     reader: MentionReader = field(default_factory=MentionReader)
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Per row, repeated or not: `doc_id`, and its `spans` by start and then by order of `KINDS`.
+        """Per row, repeated or not: `doc_id`, and its `spans` by start, then in order of `KINDS`.
 
         A span has a `kind`, a `start` and an exclusive `end` in code points, and a `replacement`.
         Spans of different identifiers may overlap. Null and empty texts have none.
@@ -82,8 +82,9 @@ class Sanitiser:
 
     def _scan(self, docs: DataFrame) -> DataFrame:
         """Per row: the digest of its text as `key`, its `mentions`, and their `neighbours`."""
-        findings = over_texts(self.reader.findings, from_arrow_type(FINDINGS), "text").alias("found")
-        scanned = docs.select(document_id(), digest(whole_text()).alias("key"), findings)
+        findings = over_texts(self.reader.findings, from_arrow_type(FINDINGS), "text")
+        key = digest(whole_text()).alias("key")
+        scanned = docs.select(document_id(), key, findings.alias("found"))
         return checkpoint(scanned.select("doc_id", "key", "found.*"), "findings")
 
     def _spans(self, docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -101,7 +102,9 @@ class Sanitiser:
         )
         risky = self._risky_pairs(docs, findings.count(), mentions, neighbours)
         risky = broadcast_if_small(checkpoint(risky, "risky"))
-        too_narrow = risky.select("entity", F.col("term").alias("broader"), F.lit(True).alias("drop"))
+        too_narrow = risky.select(
+            "entity", F.col("term").alias("broader"), F.lit(True).alias("drop")
+        )
         disclosing = splittable_join(neighbours, risky, ["entity", "term"], "semi")
         disclosing = splittable_join(disclosing, too_narrow, ["entity", "broader"], "left")
         replacement = F.when(F.bool_or("drop"), REMOVED).otherwise(F.col("as")).alias("replacement")

@@ -64,7 +64,8 @@ def write_shards(
     weight = F.lit(1).cast("bigint") if balance == "rows" else row_size()
     with scratch_scope(docs.sparkSession):
         place = F.struct(curve_index(docs, dimensions, bits), document_key())
-        ordered = docs.withColumn(order, place).repartitionByRange(order).sortWithinPartitions(order)
+        ordered = docs.withColumn(order, place).repartitionByRange(order)
+        ordered = ordered.sortWithinPartitions(order)
         ordered = ordered.withColumn(order, F.monotonically_increasing_id())
         within_run = _row_in_run(order) if balance == "rows" else _sum_so_far(weight)
         ordered = ordered.withColumns({run: F.shiftright(order, _ROW_BITS), before: within_run})

@@ -221,7 +221,9 @@ def _write_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
                 documents = np.frombuffer(block.pop("documents"), _DOCUMENT)
                 ids = np.frombuffer(block.pop("ids"), _id_type(len(coder.frequencies)))
                 known = documents["doc_id"][documents["has_id"]].tolist() or [None]
-                block |= {"offset": stream.tell(), "first_doc_id": known[0], "last_doc_id": known[-1]}
+                block |= {
+                    "offset": stream.tell(), "first_doc_id": known[0], "last_doc_id": known[-1]
+                }
                 block["size"] = stream.write(pack_block(coder, block["start"], documents, ids))
                 entries.append(block)
         system.move(unfinished, f"{root}/{name}")

@@ -12,7 +12,13 @@ from pennytrail.llm import bpe, jobs, token_files
 from pennytrail.llm.automaton import TokenAutomaton
 from pennytrail.llm.chunks import read_tokenizer
 from pennytrail.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from tests.llm.corpus import AWKWARD_TEXTS, assert_clashes_survive, documents, library_tokenizer, prose
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    assert_clashes_survive,
+    documents,
+    library_tokenizer,
+    prose,
+)
 from tests.support import frame, records, sample_table
 
 
@@ -75,7 +81,9 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, name):
 
 
 def test_decoding_null_unknown_and_incomplete_ids(spark):
-    rows = frame(spark, "ids ARRAY<INT>", [(ids,) for ids in (None, [], [None], [-1], [10**6], [127])])
+    rows = frame(
+        spark, "ids ARRAY<INT>", [(ids,) for ids in (None, [], [None], [-1], [10**6], [127])]
+    )
     decoded = rows.select(bpe.decode(spark, "ids", BYTE_TOKENIZER)).collect()
     assert [row[0] for row in decoded] == ["", "", None, None, None, "�"]
 
@@ -89,5 +97,7 @@ def test_the_job_digests_what_the_library_gives(spark, sample_dir):
     for row in sample_table(sample_dir, "documents").to_pylist():
         ids = library.encode(row["text"]).ids
         results = np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(r).hexdigest() for r in results)))
+        expected.append(
+            (row["doc_id"], len(ids), *(hashlib.sha256(r).hexdigest() for r in results))
+        )
     assert sorted(map(tuple, jobs.bpe_digests(spark, sample_dir).collect())) == sorted(expected)

@@ -22,7 +22,9 @@ def by_definition(docs, items):
 
 
 def test_the_job_on_the_sample_tables(spark, sample_dir):
-    expected = by_definition(*(sample_table(sample_dir, name) for name in ("documents", "benchmark")))
+    expected = by_definition(
+        *(sample_table(sample_dir, name) for name in ("documents", "benchmark"))
+    )
     assert len(expected) > 10
     assert_same_rows(jobs.benchmark_leaks(spark, sample_dir), expected)
 
@@ -30,7 +32,9 @@ def test_the_job_on_the_sample_tables(spark, sample_dir):
 def test_no_pair_is_lost_around_the_threshold_at_any_size(spark, no_broadcasts):
     generator = random.Random(4)
     stock = "which of the following is true "
-    items = [stock * (n % 2) + prose(n, size) for n, size in enumerate([*range(5, 40), 68, 69, 700])]
+    items = [
+        stock * (n % 2) + prose(n, size) for n, size in enumerate([*range(5, 40), 68, 69, 700])
+    ]
     rows = []
     for n in range(600):
         words = generator.choice(items).split()
@@ -47,8 +51,12 @@ def test_odd_rows(spark):
     hidden = f"{prose(1, 100_000)}\nWHAT  is seven-times six minus\ttwo"
     clean = [*enumerate(AWKWARD_TEXTS), (20, "too short"), (20, "too short")]
     docs = documents(spark, [*clean, (20, hidden), (None, item), (None, item)])
-    items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")])
-    found = ContainmentSearch().leaks(docs, items).select("doc_id", "item_id", "containment").collect()
+    items = benchmark(
+        spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
+    )
+    found = ContainmentSearch().leaks(docs, items).select(
+        "doc_id", "item_id", "containment"
+    ).collect()
     assert len(found) == 4
     assert set(found) == {(doc_id, item_id, 1.0) for doc_id in (20, None) for item_id in (1, None)}
     kept = records(ContainmentSearch().decontaminate(docs, items))

@@ -19,7 +19,9 @@ from tests.support import frame, records, sample_table
 def all_links(texts):
     words = [text.lower().split() for text in texts]
     sets = [{tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))} for w in words]
-    shared = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(sets)), 2))
+    shared = (
+        (a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(sets)), 2)
+    )
     alike = {(a, b): n / (len(sets[a]) + len(sets[b]) - n) for a, b, n in shared}
     return {pair: similarity for pair, similarity in alike.items() if similarity >= 0.8}
 
@@ -33,12 +35,14 @@ def plain_classes(texts):
 
 
 def families():
-    """A large group of near copies around the threshold, a chain, copies, and shared boilerplate."""
+    """Many near copies around the threshold, a chain, copies, and shared boilerplate."""
     generator, base, long = random.Random(1), prose(1, 120).split(), prose(2, 400).split()
     texts = [" ".join(long[at : at + 100]) for at in range(0, 300, 8)]
     for n in range(150):
         changed = generator.sample(range(len(base)), generator.randrange(4))
-        texts.append(" ".join(f"typo{n}" if at in changed else word for at, word in enumerate(base)))
+        texts.append(
+            " ".join(f"typo{n}" if at in changed else word for at, word in enumerate(base))
+        )
     texts += [f"{prose(3, 60)} {prose(100 + n, 20)}" for n in range(80)]
     return generator.sample(texts, len(texts))
 
@@ -77,7 +81,9 @@ def test_a_set_climbs_a_crowded_node_only_if_its_recall_needs_it(spark):
     def trees_searched(crowded):
         """Of sets that agree on the shortest prefix, and no further, in so many trees."""
         step = 1 << 8 * (7 - forest.shortest_prefix)
-        rows = [(n, [n * step] * crowded + [n << 56] * (forest.trees - crowded)) for n in range(1, 6)]
+        rows = [
+            (n, [n * step] * crowded + [n << 56] * (forest.trees - crowded)) for n in range(1, 6)
+        ]
         found = forest.neighbourhoods(frame(spark, "set_id BIGINT, labels ARRAY<BIGINT>", rows))
         return [len(row["leaders"]) for row in found.collect()]
 
@@ -87,7 +93,9 @@ def test_a_set_climbs_a_crowded_node_only_if_its_recall_needs_it(spark):
 
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(6).sample(range(200), 200)
-    edges = [*itertools.pairwise(path), *((900, n) for n in range(300, 400)), (500, 500), (900, 300)]
+    edges = [
+        *itertools.pairwise(path), *((900, n) for n in range(300, 400)), (500, 500), (900, 300)
+    ]
     found = component_roots(frame(spark, "a BIGINT, b BIGINT", edges)).collect()
     expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(301, 400), 900], 300)
     assert sorted(map(tuple, found)) == list(expected.items())
@@ -95,8 +103,12 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 60_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two words more")]
-    rows += [(None, long), (8, f"{long} end"), (9, "twin"), (9, "twin"), (9, "other"), (None, "alone")]
+    rows = [
+        (1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two words more")
+    ]
+    rows += [
+        (None, long), (8, f"{long} end"), (9, "twin"), (9, "twin"), (9, "other"), (None, "alone")
+    ]
     docs = documents(spark, rows)
     classes = [1, 1, 1, 4, 4, 6, 8, 8, 9, 9, 9, None]
     links = [2, 2, 2, 1, 1, 0, 1, 1, 1, 1, 0, 0]
@@ -104,7 +116,9 @@ def test_odd_rows(spark):
     found = map(tuple, JaccardJoin().classes(docs).collect())
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     kept = records(JaccardJoin().deduplicate(docs))
-    assert sorted(rows.index((row["doc_id"], row["text"])) for row in kept) == [0, 3, 5, 7, 8, 10, 11]
+    assert sorted(
+        rows.index((row["doc_id"], row["text"])) for row in kept
+    ) == [0, 3, 5, 7, 8, 10, 11]
     assert_clashes_survive(kept)
 
 

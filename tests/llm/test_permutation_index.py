@@ -53,9 +53,13 @@ def test_the_job_answers_every_twentieth_vector(spark, sample_dir):
 def test_unusable_vectors_ties_and_repeated_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [2.0, 1.0]), (5, [2.0]), (5, [-9.0, 0.0])]
-    rows = vectors(spark, [*usable, (6, [-1e300, 1e300]), (None, [5.0, 5.0]), *enumerate(unusable, 10)])
+    rows = vectors(
+        spark, [*usable, (6, [-1e300, 1e300]), (None, [5.0, 5.0]), *enumerate(unusable, 10)]
+    )
     found = PermutationIndex.build(rows).search(rows.where("vec_id = 0 OR vec_id >= 10"))
-    assert sorted(map(tuple, found.collect())) == [(0, 1, 5, 2.0), (0, 2, 7, 2.0), (0, 3, 6, -1e300)]
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 1, 5, 2.0), (0, 2, 7, 2.0), (0, 3, 6, -1e300)
+    ]
 
 
 @pytest.mark.parametrize("given", [[], [(0, [1.0])]])

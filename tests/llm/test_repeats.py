@@ -18,7 +18,9 @@ from tests.support import records, sample_table
 def plain_removal(texts, length):
     """For each distinct text, its removed spans and the remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
-    uses = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    uses = Counter(
+        data[at : at + length] for data in encoded for at in range(len(data) - length + 1)
+    )
     results = {}
     for text, data in zip(texts, encoded, strict=True):
         gone = np.zeros(len(data), dtype=bool)
@@ -43,7 +45,9 @@ def assert_removed_plainly(spark, rows, length, **options):
 @pytest.mark.parametrize("alphabet", [1, 3, 600])
 def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path, alphabet, chunk_records):
     generator = random.Random(alphabet)
-    strings = [generator.choices(range(1, alphabet + 1), k=generator.randrange(12)) for _ in range(25)]
+    strings = [
+        generator.choices(range(1, alphabet + 1), k=generator.randrange(12)) for _ in range(25)
+    ]
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
     common = [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:]))]
     offsets, symbols = offsets_of(list(map(len, strings))), np.array(sum(strings, []), np.uint16)
@@ -79,7 +83,9 @@ def test_odd_rows_and_passages_at_the_limit(spark):
 
 
 def test_a_cut_inside_a_character_is_marked_in_the_text(spark):
-    found = remove_repeats(documents(spark, [(1, "1abcdé"), (2, "2abcdè")]), 4).sort("doc_id").first()
+    found = remove_repeats(
+        documents(spark, [(1, "1abcdé"), (2, "2abcdè")]), 4
+    ).sort("doc_id").first()
     assert (found["kept_bytes"], found["kept_text"]) == (b"1\xa9", "1�")
 
 

@@ -77,7 +77,9 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, no_b
         *texts[4:6],
     ]
     lenient = values(Sanitiser(1, 2, reader).find(docs), "spans", "doc_id")
-    assert [(s["kind"], s["start"], s["end"]) for s in lenient[1]] == [("term", 6, 15), ("email", 33, 48)]
+    assert [
+        (s["kind"], s["start"], s["end"]) for s in lenient[1]
+    ] == [("term", 6, 15), ("email", 33, 48)]
 
 
 def test_odd_rows(spark):

@@ -42,14 +42,18 @@ def test_shards_of_a_grid_are_squares_that_prune_on_either_column(spark, tmp_pat
 @pytest.mark.parametrize("balance", ["rows", "bytes"])
 def test_nulls_hot_values_and_repeated_rows_are_cut_evenly(spark, tmp_path, balance):
     given = [(n, "é" * n, float(n % 7), "hot" if n % 3 else None) for n in range(200)]
-    given += [(5, "copy", 1.0, "hot")] * 100 + [(None, None, None, None), (7, "a" * 9000, np.nan, "")]
+    given += [(5, "copy", 1.0, "hot")] * 100 + [
+        (None, None, None, None), (7, "a" * 9000, np.nan, "")
+    ]
     rows = with_clashes(frame(spark, SCHEMA, given)).selectExpr("*", "'old' AS Shard", "-1 AS slot")
     sharded = write_shards(rows, f"{tmp_path}/shards", ["x", "name"], 7, balance)
     found = pandas_rows(sharded)
     assert sorted(found["text"].fillna("")) == sorted(text or "" for _, text, _, _ in given)
     assert_gapless(found)
     assert_clashes_survive(records(sharded))
-    weights = found["text"].fillna("").map(lambda text: len(text.encode()) + 8 if balance == "bytes" else 1)
+    weights = found["text"].fillna("").map(
+        lambda text: len(text.encode()) + 8 if balance == "bytes" else 1
+    )
     totals = weights.groupby(found["shard"]).sum()
     assert (totals - weights.sum() / 7).abs().max() < weights.max()
 

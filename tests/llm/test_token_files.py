@@ -62,18 +62,26 @@ def test_the_job_agrees_with_the_library(spark, sample_dir):
 
 
 def test_odd_rows_in_many_blocks(spark, tmp_path):
-    rows = [*enumerate(AWKWARD_TEXTS), (None, "no id"), (-4, prose(1, 200_000)), (3, "twin"), (3, "twin")]
-    rows += [(2**62 + n, prose(n, 30)) for n in range(50)]
+    rows = [*enumerate(AWKWARD_TEXTS), (None, "no id"), (-4, prose(1, 200_000))]
+    rows += [(3, "twin")] * 2 + [(2**62 + n, prose(n, 30)) for n in range(50)]
     folder = tmp_path / "with space"
     write_token_files(documents(spark, rows), str(folder), BYTE_TOKENIZER, 70_000, block_bytes=500)
     found = records(read_token_files(spark, str(folder)).sort("start"))
     encode = library_tokenizer(BYTE_TOKENIZER).encode
-    expected = [(n, np.array([*encode(text or "").ids, 70_000], "<u4").tobytes()) for n, text in rows]
-    assert sorted(((r["doc_id"], r["token_ids"]) for r in found), key=repr) == sorted(expected, key=repr)
+    expected = [
+        (n, np.array([*encode(text or "").ids, 70_000], "<u4").tobytes()) for n, text in rows
+    ]
+    assert sorted(
+        ((r["doc_id"], r["token_ids"]) for r in found), key=repr
+    ) == sorted(expected, key=repr)
     assert [row["doc_id"] for row in found] == [None, *sorted(n for n, _ in rows if n is not None)]
-    assert [row["start"] for row in found[1:]] == list(np.cumsum([r["n_tokens"] for r in found[:-1]]))
+    assert [row["start"] for row in found[1:]] == list(
+        np.cumsum([r["n_tokens"] for r in found[:-1]])
+    )
 
-    one_block = read_index(spark, str(folder)).where(f"{2**62 + 7} BETWEEN first_doc_id AND last_doc_id")
+    one_block = read_index(spark, str(folder)).where(
+        f"{2**62 + 7} BETWEEN first_doc_id AND last_doc_id"
+    )
     assert 0 < read_token_files(spark, str(folder), one_block).count() < 5
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, rows), str(folder), BYTE_TOKENIZER, 2)
