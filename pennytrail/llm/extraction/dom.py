@@ -111,7 +111,7 @@ class _Reader:
 
     def read(self, html: str) -> None:
         parts = iter(_MARKUP.split(html))
-        self._pieces.append(unescape(next(parts).removeprefix("﻿")))
+        self._pieces.append(unescape(next(parts).removeprefix("\ufeff")))
         for _, slash, tag, attributes, text in zip(*[parts] * 5, strict=True):
             if slash:
                 self._end(tag.lower())

@@ -28,10 +28,10 @@ AWKWARD_TEXTS = [
     " ",
     "  two  spaces \t tab\n\nbreaks\r\n\n\nend \n",
     "it's I'LL we've 'tis don't''t",
-    "ΟΔΟΣ İstanbul ǅ ß é ́a \ń Ångström ×÷ ª",
-    "日本語のテキスト、句読点。 　全角  no break \u0085 x",
+    "ΟΔΟΣ İstanbul ǅ ß e\u0301 \u0301a \n\u0301 Ångström ×÷ ª",
+    "日本語のテキスト、句読点。 \u3000全角 \u00a0no\u2009break \u0085\u2028x",
     "a<|endoftext|>b  <|endoftext|>\n\n<|startoftext|> <|ENDOFTEXT|> <|endoftext",
-    "12,345.60 ²½ 😀👩‍💻 \x00\x1c\x7f _under_ a-b--c",
+    "12,345.60 ²½ 😀👩\u200d💻 \x00\x1c\x7f _under_ a-b--c",
     "a" * 5001 + " " * 77 + "ab" * 999 + "!" * 513,
 ]
 

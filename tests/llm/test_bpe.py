@@ -57,7 +57,7 @@ def test_unknown_characters_and_repeated_merges_are_refused():
 @pytest.mark.parametrize("make_encoder", [bpe.Codec, token_files._library_encoder])
 def test_cutting_random_texts_into_chunks_changes_no_token(name, make_encoder):
     generator = random.Random(5)
-    debris = [*" \n\t\r'sStTa.,<|1é×Σ́ 　日😀", "  ", "the", "'ll", "<|endoftext|>"]
+    debris = [*" \n\t\r'sStTa.,<|1é×Σ\u0301\u00a0\u3000日😀", "  ", "the", "'ll", "<|endoftext|>"]
     texts = ["".join(generator.choices(debris, k=generator.randrange(14))) for _ in range(20_000)]
     ids, offsets = make_encoder(read_tokenizer(name)).encode(pa.array(texts))
     expected = library_tokenizer(name).encode_batch(texts)
@@ -85,7 +85,7 @@ def test_decoding_null_unknown_and_incomplete_ids(spark):
         spark, "ids ARRAY<INT>", [(ids,) for ids in (None, [], [None], [-1], [10**6], [127])]
     )
     decoded = rows.select(bpe.decode(spark, "ids", BYTE_TOKENIZER)).collect()
-    assert [row[0] for row in decoded] == ["", "", None, None, None, "�"]
+    assert [row[0] for row in decoded] == ["", "", None, None, None, "\ufffd"]
 
 
 def test_an_empty_table(spark):

@@ -86,7 +86,7 @@ def test_a_cut_inside_a_character_is_marked_in_the_text(spark):
     found = remove_repeats(
         documents(spark, [(1, "1abcdé"), (2, "2abcdè")]), 4
     ).sort("doc_id").first()
-    assert (found["kept_bytes"], found["kept_text"]) == (b"1\xa9", "1�")
+    assert (found["kept_bytes"], found["kept_text"]) == (b"1\xa9", "1\ufffd")
 
 
 def test_an_empty_table(spark):
