@@ -54,10 +54,10 @@ class ExtractorTrainer:
     `sample_pages` real pages of up to `sample_page_bytes` each.
     """
 
-    made_pages: int = 500
+    made_pages: int = 1000
     sample_pages: int = 200
     sample_page_bytes: int = 256 << 10
-    trees: int = 60
+    trees: int = 80
     depth: int = 6
     learning_rate: float = 0.4
 

@@ -59,12 +59,18 @@ def node_features(dom: Dom) -> np.ndarray:
     attributes += [roles & CLUTTER > 0 for roles in (dom.roles, nearest, inherited)]
 
     # The container whose own paragraphs hold the most prose is usually the article.
-    holder = np.where(dom.shape[parent] == SHAPE["paragraph"], parent[parent], parent)
-    held = _ratio(np.bincount(holder, own_prose, len(nodes)), prose[root])
-    prose_before = np.cumsum(own_prose) - own_prose
+    is_block = (dom.shape[parent] == SHAPE["paragraph"]) | (size[parent] == 2)
+    held = np.bincount(np.where(is_block, parent[parent], parent), own_prose, len(nodes))
+    held = _ratio(held, np.maximum.reduceat(held, np.flatnonzero(dom.parent < 0))[dom.page])
+    is_fullest = subtree_sums(dom, held == 1) > 0
     ancestry = [dom.depth, _from_above(dom, held, np.maximum), dom.shape, dom.shape[parent]]
     ancestry += [link_density[parent], page_share[parent], page_share[parent[parent]]]
-    ancestry += [titles[parent[parent]], _ratio(prose_before - prose_before[root], prose[root])]
+    for is_around in (is_fullest, titles > 0):
+        # The smallest subtree that joins a node with that container, or with a title.
+        joint = np.maximum(_from_above(dom, np.where(is_around, nodes, 0), np.maximum), root)
+        ancestry += [dom.depth - dom.depth[joint], _ratio(links[joint], links[root]), held[joint]]
+    prose_before = np.cumsum(own_prose) - own_prose
+    ancestry.append(_ratio(prose_before - prose_before[root], prose[root]))
 
     order = np.lexsort((nodes, dom.depth, parent))
     are_siblings = (np.diff(parent[order]) == 0) & (np.diff(dom.depth[order]) == 0)

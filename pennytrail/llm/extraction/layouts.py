@@ -1,13 +1,15 @@
 """Training pages in many layouts, whose main text is known because it was put there.
 
 A crawl seldom comes with labels, and its landmarks teach only the layouts that have landmarks.
-These pages supply the rest: no semantic tags, meaningless class names, clutter inside the article.
+These pages supply the rest: no semantic tags, meaningless class names, tables, clutter inside the
+article, and comments that only their structure gives away.
 """
 
 from __future__ import annotations
 
 import random
 import string
+from collections.abc import Callable
 
 from pennytrail.llm.extraction.dom import ROLES
 
@@ -18,8 +20,9 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_LANDMARKS = ("article", "article", "main", 'div role="main"')
 _AROUND = ("menu", "sidebar", "advert", "notice", "form", "social")
-_INSIDE = ("advert", "sidebar", "notice", "form", "social", "menu")
+_NAMELESS = 'div class="c"'
 
 
 class PageMaker:
@@ -27,74 +30,84 @@ class PageMaker:
 
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
-        self._style = self._random.choice(["semantic", "semantic", "named", "named", "anonymous"])
+        self._style = self._pick("semantic", "semantic", "named", "named", "nameless", "nameless")
+        self._paragraph = self._pick("p", "p", "p", "p", "div")
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
         """The HTML and its main text."""
-        before = self._some(("header", *_AROUND), 0.45)
-        after = self._some(("comment", *_AROUND), 0.35)
         core = self._article()
         if self._maybe(0.4):
             wrapper = "main" if self._style == "semantic" else self._named("content")
-            core = _wrap(wrapper, self._some(_INSIDE, 0.1) + core + self._some(("comment",), 0.5))
-        body = before + self._nested(core) + after + self._some(("footer",), 0.85)
+            core = _wrap(wrapper, self._some(("menu",), 0.2) + core + self._some(("comment",), 0.5))
+        columns = [
+            self._some(("header", *_AROUND), 0.45, outside=True),
+            self._nested(core),
+            self._some(("comment", *_AROUND), 0.35, outside=True),
+        ]
+        body = "".join(columns)
+        if self._maybe(0.12):
+            body = _wrap("table", _wrap("tr", "".join(_wrap("td", cell) for cell in columns)))
+        body += self._some(("footer",), 0.85, outside=True)
         body = _wrap("form", body) if self._maybe(0.05) else self._nested(body)
         return body, "\n\n".join(self._main)
 
     def _article(self) -> str:
-        if self._maybe(0.04):
+        if self._maybe(0.03):
             return ""
-        title = self._kept("h1", 10) if self._maybe(0.85) else ""
+        title = self._kept(self._pick("h1", "h1", "h1", "h2"), 10) if self._maybe(0.85) else ""
         if self._style == "semantic" and self._maybe(0.25):
             title = _wrap("header", title + self._some(("social",), 0.5))
-        parts = [self._kept("p", 120)]
-        parts += [self._passage() for _ in range(self._random.choice([0, 1, 2, 4, 7, 12]))]
-        body = "".join(parts)
+        body = self._kept(self._paragraph, 120)
+        body += self._several(self._passage, self._pick(1, 3, 8, 16))
         body = _wrap(self._named("content"), body) if self._maybe(0.25) else body
-        body += self._some(("footer", "comment"), 0.15) if self._style != "anonymous" else ""
-        semantic = self._random.choice(["article", "article", "main", 'div role="main"'])
-        return _wrap(
-            semantic if self._style == "semantic" else self._named("content"), title + body
-        )
+        body += self._some(("footer", "comment"), 0.15) if self._style != "nameless" else ""
+        if self._style == "semantic":
+            return _wrap(self._pick(*_LANDMARKS), title + body)
+        return _wrap(_NAMELESS if self._maybe(0.3) else self._named("content"), title + body)
 
     def _passage(self) -> str:
-        kind = self._random.choice(
-            [*["p"] * 9, "h2", "list", "table", "quote", "section", "clutter"]
-        )
-        count = range(self._random.randint(1, 4))
-        if kind == "list":
-            return _wrap("ul", "".join(self._kept("li", 14) for _ in count))
-        if kind == "table":
-            rows = (_wrap("tr", self._kept("td", 4) + self._kept("td", 8)) for _ in count)
-            return _wrap("table", "".join(rows))
-        if kind == "quote":
-            return self._kept(self._random.choice(["blockquote", "pre", "div", "figcaption"]), 40)
-        if kind == "section":
-            return _wrap(
-                "section", self._kept("h2", 6) + "".join(self._kept("p", 80) for _ in count)
-            )
-        if kind == "clutter":
-            return self._clutter(
-                "menu" if self._style == "anonymous" else self._random.choice(_INSIDE)
-            )
-        return self._kept(kind, 6 if kind == "h2" else self._random.choice([3, 40, 150]))
-
-    def _clutter(self, role: str) -> str:
-        # Without a name, only its links or its brevity can give clutter away.
-        most_words = 12 if self._style == "anonymous" else self._random.choice([8, 30, 150])
+        match self._pick(*["text"] * 9, "heading", "list", "table", "quote", "section", "clutter"):
+            case "heading":
+                return self._kept("h2", 6)
+            case "list":
+                return _wrap("ul", self._several(lambda: self._kept("li", 14), 4))
+            case "table":
+                return _wrap("table", self._several(self._table_row, 4))
+            case "quote":
+                return self._kept(self._pick("blockquote", "pre", "div", "figcaption"), 40)
+            case "section":
+                heading = self._kept("h2", 6)
+                return _wrap("section", heading + self._several(lambda: self._kept("p", 80), 4))
+            case "clutter":
+                return self._clutter("menu" if self._style == "nameless" else self._pick(*_AROUND))
+        return self._kept(self._paragraph, self._pick(3, 40, 150))
+
+    def _table_row(self) -> str:
+        return _wrap("tr", self._kept("td", 4) + self._kept("td", 8))
+
+    def _clutter(self, role: str, outside: bool = False) -> str:
+        is_nameless = self._style == "nameless" or outside and self._maybe(0.25)
         if role == "comment":
-            tag = self._random.choice(["article", "li", self._named("content"), self._named(role)])
-            posts = range(self._random.randint(1, 4))
-            inner = "".join(_wrap(tag, self._links(1) + self._prose(most_words)) for _ in posts)
+            tag = self._pick("div", "li") if is_nameless else self._pick("article", "li", "div")
+            posts = (self._comment(tag, is_nameless) for _ in range(self._pick(1, 2, 3, 5)))
+            inner = _wrap(self._pick("h2", "h3"), self._words(2)) + "".join(posts)
         elif role in ("menu", "social") or self._maybe(0.3):
             inner = self._links(6)
         else:
             heading = _wrap("h1" if role == "header" else "h3", self._words(4))
-            inner = (heading if self._maybe(0.3) else "") + self._prose(most_words)
+            inner = self._prose(self._pick(8, 30, 20 if is_nameless else 150))
+            inner = heading + inner if self._maybe(0.3) else inner
+        if is_nameless:
+            return _wrap(_NAMELESS, inner)
         is_semantic = self._style == "semantic" and role in _SEMANTIC_TAGS
         return _wrap(_SEMANTIC_TAGS[role] if is_semantic else self._named(role), inner)
 
+    def _comment(self, tag: str, is_nameless: bool) -> str:
+        author = self._links(1) if self._maybe(0.5) else _wrap("b", self._words(3))
+        body = self._named("content") if not is_nameless and self._maybe(0.3) else "p"
+        return _wrap(tag, author + _wrap(body, self._words(self._pick(20, 80))))
+
     def _kept(self, tag: str, most_words: int) -> str:
         text = self._words(most_words)
         link = self._words(4) if self._maybe(0.2) else ""
@@ -104,9 +117,7 @@ class PageMaker:
     def _prose(self, most_words: int) -> str:
         if self._maybe(0.5):
             return self._words(most_words)
-        return "".join(
-            _wrap("p", self._words(most_words)) for _ in range(self._random.randint(1, 2))
-        )
+        return self._several(lambda: _wrap("p", self._words(most_words)), 2)
 
     def _links(self, most: int) -> str:
         links = [_wrap('a href="#"', self._words(5)) for _ in range(self._random.randint(1, most))]
@@ -120,16 +131,23 @@ class PageMaker:
         return " ".join(f"A{text}".split())
 
     def _named(self, role: str) -> str:
-        if self._style == "anonymous":
-            return 'div class="c"'
-        return f'div class="{self._random.choice(ROLES[role].split())}"'
+        if self._style == "nameless":
+            return _NAMELESS
+        return f'div class="{self._pick(*ROLES[role].split())}"'
+
+    def _some(self, roles: tuple[str, ...], chance: float, outside: bool = False) -> str:
+        chosen = (role for role in roles if self._maybe(chance))
+        return "".join(self._nested(self._clutter(role, outside)) for role in chosen)
 
-    def _some(self, roles: tuple[str, ...], chance: float) -> str:
-        return "".join(self._nested(self._clutter(role)) for role in roles if self._maybe(chance))
+    def _several(self, make: Callable[[], str], most: int) -> str:
+        return "".join(make() for _ in range(self._random.randint(1, most)))
 
     def _nested(self, html: str) -> str:
         return self._nested(_wrap("div", html)) if self._maybe(0.25) else html
 
+    def _pick[T](self, *options: T) -> T:
+        return self._random.choice(options)
+
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
 
