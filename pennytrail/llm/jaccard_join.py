@@ -31,7 +31,7 @@ from pennytrail.llm.frames import (
     unused_name,
     whole_text,
 )
-from pennytrail.llm.lsh_forest import LshForest, forest_labels
+from pennytrail.llm.lsh_forest import RECALL, LshForest, forest_labels
 from pennytrail.llm.shingles import overlaps, shingle_sets
 
 
@@ -54,7 +54,7 @@ class JaccardJoin:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.9999
+    recall: float = RECALL
     block_sets: int = 512
     block_bytes: int = 2 << 20
 

@@ -27,6 +27,8 @@ from pennytrail.llm.shingles import min_hashes
 # A label is a long of this many digits, each one byte of a MinHash value.
 DIGITS = 8
 
+RECALL = 0.999999
+
 
 @dataclass(frozen=True)
 class LshForest:
@@ -36,8 +38,8 @@ class LshForest:
     """
 
     threshold: float
-    recall: float = 0.9999
-    trees: int = 28
+    recall: float = RECALL
+    trees: int = 50
     sparse_node: int = 32
 
     def __post_init__(self) -> None:
@@ -94,7 +96,7 @@ class LshForest:
         crowded = paths.where(F.col("size") > self.sparse_node).groupBy("set_id")
         crowded = crowded.agg(F.collect_list("node").alias("nodes"))
         # Not climbing from depth + 1 to a node raises the logarithm of the chance to miss by this.
-        forgone = F.lit([self._log_miss(min(d + 1, DIGITS)) - self._log_miss(d) for d in range(9)])
+        forgone = F.lit([self._log_miss(d + 1) - self._log_miss(d) for d in range(DIGITS)])
         slack = math.log1p(-self.recall) - self.trees * self._log_miss(self.shortest_prefix)
 
         def suffices(level: Column) -> Column:
