@@ -133,8 +133,9 @@ def _shared_pieces(long: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     wanted = uses.join(broadcast_if_small(shared), "anchor", "semi").groupBy("text_id")
     wanted = wanted.agg(F.collect_set("anchor").alias("shared"))
     wanted = checkpoint(wanted.join(texts.select("text_id", "key", "copies"), "text_id"), "wanted")
-    holders = long.join(broadcast_if_small(wanted.select("key")), "key", "semi").distinct()
-    pieces = holders.join(wanted, "key").mapInArrow(partial(_cut_pieces, length=length), _PIECES)
+    holders = splittable_join(long, broadcast_if_small(wanted.select("key")), ["key"], "semi")
+    holders = holders.distinct().join(wanted, "key")
+    pieces = holders.mapInArrow(partial(_cut_pieces, length=length), _PIECES)
     identity = digest(
         F.concat("anchor", F.encode(F.format_string("%d:", "lead"), "UTF-8"), "flanks")
     )

@@ -63,7 +63,10 @@ def write_shards(
     order, run, before = (unused_name(docs, stem) for stem in ("order", "run", "before"))
     weight = F.lit(1).cast("bigint") if balance == "rows" else row_size()
     with scratch_scope(docs.sparkSession):
-        place = F.struct(curve_index(docs, dimensions, bits), document_key())
+        # The partition that a row comes from spreads even identical rows over several ranges.
+        place = F.struct(
+            curve_index(docs, dimensions, bits), document_key(), F.spark_partition_id()
+        )
         ordered = docs.withColumn(order, place).repartitionByRange(order)
         ordered = ordered.sortWithinPartitions(order)
         ordered = ordered.withColumn(order, F.monotonically_increasing_id())

@@ -77,9 +77,10 @@ def write_token_files(
         raise FileExistsError(path)
     folder = files.uri(spark, path)
     vocabulary = max(Tokenizer.from_str(source).get_vocab_size(), end_id + 1)
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = docs.select(document_id(), whole_text().alias("text")).repartitionByRange(*order)
-    ordered = ordered.sortWithinPartitions(*order).withColumn("run", F.spark_partition_id())
+    # The partition that a row comes from spreads even identical rows over several ranges.
+    run, order = F.spark_partition_id(), ("doc_id", F.xxhash64("text"), "run")
+    texts = docs.select(document_id(), whole_text().alias("text"), run.alias("run"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("run", run)
     encoder = per_worker(spark, _library_encoder, source)
     tokenize = partial(
         _tokenize, encoder=encoder, end_id=end_id, vocabulary=vocabulary, block_bytes=block_bytes
