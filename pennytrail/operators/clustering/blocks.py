@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,13 +39,14 @@ POOLED_KEY = "_ledger"
 class Blocks:
     """Rows of keys, `points`, and the ledger's `n_rows`, `mean` and `scale`.
 
-    `whole` holds the ledgers that are one block. `split` holds the others, numbered by `block`,
-    and is stored, because every iteration reads it.
+    `whole` holds the ledgers that are one block. `split` holds the others, each as up to
+    `n_blocks` rows numbered by `block`, and is stored, because every pass reads it.
     """
 
     keys: list[str]
     whole: DataFrame | None
     split: DataFrame | None
+    most_blocks: int
 
 
 def pack(
@@ -80,25 +81,26 @@ def pack(
         point = F.struct(values, "_label", weight.cast("double").alias("weight"))
         return F.collect_list(F.when(is_point, point)).alias("points")
 
-    whole = split = None
+    whole, split, most_blocks = None, None, 0
     if rows.regular is not None:
         grouped = spread(rows.regular, rows.keys).groupBy(*rows.keys, *carry)
         whole = then(grouped.agg(*named(figures), points(F.lit(1))))
     if rows.oversized is not None:
         large = replace(rows, regular=None)
         block_rows = max(task_row_limit(rows.oversized.sparkSession) // BLOCKS_PER_TASK, 1)
-        block = F.pmod(F.xxhash64(*features), F.floor(F.col("n_rows") / block_rows) + 1)
+        n_blocks = F.floor(F.col("n_rows") / block_rows) + 1
         ledger_figures = (F.first(name).alias(name) for name in figures)
         split = then(
             large.aggregate([*columns, "_label"], F.count("*").alias("_copies"))
             .lookup(large.aggregate([], *named(figures)).stored().rows)
-            .with_columns(block=block)
+            .with_columns(block=F.pmod(F.xxhash64(*features), n_blocks))
             .transform(spread, [*rows.keys, "block"])
             .aggregate([*carry, "block"], *ledger_figures, points(F.col("_copies")))
             .rows
         )
-        split = _store(split if rows.keys else split.withColumn(POOLED_KEY, F.lit(0)))
-    return Blocks(list(rows.keys) or [POOLED_KEY], whole, split)
+        split = split if rows.keys else split.withColumn(POOLED_KEY, F.lit(0))
+        split, most_blocks = _store(split.withColumn("n_blocks", n_blocks))
+    return Blocks(list(rows.keys) or [POOLED_KEY], whole, split, most_blocks)
 
 
 def map_blocks(
@@ -142,10 +144,12 @@ def _factor(value: Column, standardize: bool) -> Column:
     return F.coalesce(F.when(varies(F.min(value), F.max(value)), factor), F.lit(0.0))
 
 
-def _store(blocks: DataFrame) -> DataFrame:
-    """Store blocks with their points as raw bytes, which later passes read without conversion."""
-    keep = [name for name in blocks.columns if name != "points"]
-    return materialize(map_blocks(blocks, keep, _encode, "points binary"), "blocks")
+def _store(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Store blocks with their points as raw bytes, and note the most that a ledger has."""
+    keep, seen = [name for name in blocks.columns if name != "points"], Observation()
+    encoded = map_blocks(blocks, keep, _encode, "points binary")
+    stored = materialize(encoded.observe(seen, F.max("n_blocks").alias("most")), "blocks")
+    return stored, seen.get["most"] or 0
 
 
 def _encode(points: Points) -> Iterator[tuple]:

@@ -159,7 +159,7 @@ class KMeans:
     seed: int = 42
     tolerance: float = 0.003
     max_iterations: int = 300
-    summary_cells: int = 2048
+    summary_cells: int = 8192
     silhouette_error: float = SILHOUETTE_ERROR
 
     def __post_init__(self) -> None:

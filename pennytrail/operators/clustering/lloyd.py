@@ -89,13 +89,17 @@ class Iteration:
         tally, finished, going_on = measured["tally"], list(self.finished), []
         sizes = tally.sizes.sum(axis=2, keepdims=True)
         means = np.divide(tally.sums, sizes, out=self.centres.copy(), where=sizes > 0)
-        for k in np.unique(self.ks).tolist():
+        for k in dict.fromkeys(self.ks.tolist()):
             costs = np.where(self.ks == k, tally.inertia, np.inf)
             run = (costs <= costs.min() * (1 + _NOISE) + _NOISE**2).argmax()
             is_used, is_filled = np.isfinite(self.centres[run, :, 0]), sizes[run, :, 0] > 0
             (empty,), (gap, *worst) = (is_used & ~is_filled).nonzero(), tally.worst[run]
             needs_repair = self.reseed and len(empty) > 0 and -gap > _NOISE**2
-            converged = not needs_repair and tally.moved[run] <= self.tolerance * sizes[run].sum()
+            # If the centres are their clusters' means already, a further pass would move no row.
+            shifts = means[run, is_used] - self.centres[run, is_used]
+            is_still = (np.abs(shifts) <= 1e-13 * np.abs(means[run, is_used])).all()
+            has_settled = is_still or tally.moved[run] <= self.tolerance * sizes[run].sum()
+            converged = has_settled and not needs_repair
             if converged or self.remaining == 1:
                 own = run, is_filled if self.reseed else is_used
                 outcome = self.centres[own], means[own], tally.sizes[own], tally.inertia[run]

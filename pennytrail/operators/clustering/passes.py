@@ -15,7 +15,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -64,7 +64,8 @@ def run_passes(
             map_blocks(blocks.whole, [*blocks.keys, *keep], in_one_task, result, arguments)
         )
     if blocks.split is not None:
-        parts.append(_across_tasks(blocks.split, blocks.keys, start, arguments, result, keep))
+        split = blocks.split, blocks.keys, blocks.most_blocks
+        parts.append(_across_tasks(*split, start, arguments, result, keep))
         release(blocks.split)
     return reduce(DataFrame.unionByName, parts).drop(POOLED_KEY)
 
@@ -82,6 +83,7 @@ def add_up(measurements: Sequence[dict]) -> dict:
 def _across_tasks(
     blocks: DataFrame,
     keys: list[str],
+    most_blocks: int,
     start: Callable[..., Pass | list[tuple]],
     arguments: Sequence[str],
     result: str,
@@ -89,65 +91,57 @@ def _across_tasks(
 ) -> DataFrame:
     """Carry each ledger's next `step`, or its `result` once it has one, in one small table."""
     progress = StructType.fromDDL(f"step binary, {result}")
-    arrow_type = to_arrow_type(progress)
-
-    def stepping(function: Callable[..., Pass | list[tuple]], *columns: str) -> Column:
-        def run(rows: pa.Array) -> pa.Array:
-            steps = (function(*row.values()) for row in rows.to_pylist())
-            states = [
-                (None, s) if isinstance(s, list) else (cloudpickle.dumps(s), None) for s in steps
-            ]
-            return pa.array(states, arrow_type)
-
-        return F.arrow_udf(run, progress).asNondeterministic()(F.struct(*columns)).alias("_next")
-
-    def advance(rows: DataFrame, step: Column) -> tuple[DataFrame, int | None]:
-        """The stored next states, and the most blocks that an unfinished ledger has."""
-        seen = Observation()
-        ledger = (*keys, *keep, "_blocks")
-        pending = F.max(F.when(F.isnotnull("step"), F.col("_blocks"))).alias("blocks")
-        stepped = rows.select(*ledger, step).select(*ledger, "_next.*").observe(seen, pending)
-        return materialize(stepped, "passes"), seen.get["blocks"]
-
-    ledgers = blocks.groupBy(*dict.fromkeys([*keys, *keep, *arguments]))
-    ledgers = ledgers.agg((F.max("block") + 1).alias("_blocks"))
-    states, most_blocks = advance(ledgers, stepping(start, *arguments))
-    while most_blocks:
-        pending = states.where(F.isnotnull("step")).select(*keys, "step")
-        parts = _gather(splittable_join(blocks, pending, keys, "inner"), keys, most_blocks)
-        conclusion, before = stepping(_conclude, "step", "parts", "result"), states
-        states, most_blocks = advance(states.join(parts, keys, "left"), conclusion)
-        release(before)
-    return states.drop("step", "_blocks")
-
-
-def _gather(blocks: DataFrame, keys: list[str], most_blocks: int) -> DataFrame:
-    """Per ledger, at most `FAN_IN` `parts` that add up to what its blocks' `step` measures."""
+    arrow_type, given = to_arrow_type(progress), list(dict.fromkeys([*keep, *arguments]))
+
+    def resume(step: bytes | None, values: Sequence[object]) -> Pass | list[tuple]:
+        return start(*values) if step is None else pickle.loads(step)
+
+    def measure(points: Points, stored: bytes | None, *values: object) -> Iterator[tuple]:
+        if len(points) and not isinstance(step := resume(stored, values), list):
+            yield (cloudpickle.dumps(step.measure(points)),)
+
+    def advance(result: list | None, parts: list[bytes], stored: bytes | None, *values) -> tuple:
+        if result is not None:
+            return None, [tuple(row.values()) for row in result]
+        step = resume(stored, values)
+        step = step.conclude(_sum(parts)) if parts else step
+        return (None, step) if isinstance(step, list) else (cloudpickle.dumps(step), None)
+
+    def advance_all(rows: pa.Array) -> pa.Array:
+        return pa.array([advance(*row.values()) for row in rows.to_pylist()], arrow_type)
+
+    inputs = F.struct("result", "parts", "step", *arguments)
+    following = F.arrow_udf(advance_all, progress).asNondeterministic()(inputs)
+    unstarted = {field.name: F.lit(None).cast(field.dataType) for field in progress}
+    ledger, pending = [*keys, *given, "n_blocks"], blocks.withColumns(unstarted)
+    states = first = blocks.select(*ledger).withColumns(unstarted)
+    while True:
+        parts = map_blocks(pending, [*keys, "block"], measure, "part binary", ["step", *arguments])
+        met = _gather(states, parts, keys, most_blocks).withColumn("_next", following)
+        seen, before = Observation(), states
+        unfinished = F.max(F.when(F.isnull("result"), F.col("n_blocks"))).alias("n_blocks")
+        states = materialize(met.select(*ledger, "_next.*").observe(seen, unfinished), "passes")
+        if before is not first:
+            release(before)
+        if not (most_blocks := seen.get["n_blocks"]):
+            return states.select(*keys, *keep, "result")
+        steps = states.where(F.isnotnull("step")).select(*keys, "step")
+        pending = splittable_join(blocks, steps, keys, "inner")
+
+
+def _gather(states: DataFrame, measured: DataFrame, keys: list[str], most_blocks: int) -> DataFrame:
+    """Give each state at most `FAN_IN` `parts` that add up to what its blocks have measured."""
 
     def add(groups: pa.Array) -> pa.Array:
-        return pa.array(
-            [cloudpickle.dumps(_sum(parts)) for parts in groups.to_pylist()], pa.binary()
-        )
+        return pa.array(map(cloudpickle.dumps, map(_sum, groups.to_pylist())), pa.binary())
 
-    measured = map_blocks(blocks, [*keys, "block"], _measure, "part binary", ["step"])
-    parts = collect_sorted("block", "part")["part"].alias("parts")
-    while True:
+    parts = F.array_compact(collect_sorted("block", "part")["part"]).alias("parts")
+    while most_blocks > FAN_IN:
         groups = measured.groupBy(*keys, F.floor(F.col("block") / FAN_IN).alias("block")).agg(parts)
+        measured = groups.withColumn("part", F.arrow_udf(add, "binary")("parts")).drop("parts")
         most_blocks = math.ceil(most_blocks / FAN_IN)
-        if most_blocks == 1:
-            return groups.drop("block")
-        measured = groups.withColumn("part", F.arrow_udf(add, "binary")("parts"))
-
-
-def _measure(points: Points, step: bytes) -> Iterator[tuple]:
-    if len(points):
-        yield (cloudpickle.dumps(pickle.loads(step).measure(points)),)
-
-
-def _conclude(step: bytes | None, parts: list[bytes] | None, result: list | None) -> Pass | list:
-    if step is None:
-        return [tuple(row.values()) for row in result]
-    return pickle.loads(step).conclude(_sum(parts))
+    own = (F.first(name, True).alias(name) for name in states.columns if name not in keys)
+    return states.unionByName(measured, allowMissingColumns=True).groupBy(*keys).agg(parts, *own)
 
 
 def _sum(parts: list[bytes]) -> dict:

@@ -14,6 +14,9 @@ import numpy as np
 # How many distances a task holds at a time.
 PAIRS_AT_ONCE = 1 << 17
 
+# The factor of a constant feature. Unlike zero, it leaves an infinite centre infinitely far away.
+_NEXT_TO_NOTHING = 1e-200
+
 
 @dataclass(frozen=True)
 class Points:
@@ -39,12 +42,9 @@ class Points:
 
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
         """Centres by points. The centres may have further leading axes."""
-        squares = np.zeros((*centres.shape[:-1], len(self)))
-        for feature in np.flatnonzero(self.scale):
-            gaps = self.values[:, feature] - centres[..., feature, None]
-            gaps *= self.scale[feature]
-            squares += np.square(gaps, out=gaps)
-        return squares
+        gaps = self.values.T - centres[..., None]
+        gaps *= np.where(self.scale > 0, self.scale, _NEXT_TO_NOTHING)[:, None]
+        return np.einsum("...fn,...fn->...n", gaps, gaps)
 
     def nearest(self, centres: np.ndarray, tie: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Each point's lowest centre within `tie` of its smallest distance, and the square of that.

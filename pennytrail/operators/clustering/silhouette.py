@@ -27,7 +27,7 @@ SILHOUETTE_ERROR = 0.01
 
 # The first attempt has as many cells as this many distances allow, so up to 2,048 rows it is exact.
 _FIRST_DISTANCES = 2048**2
-_FEWEST_CELLS = 256
+_FEWEST_CELLS = 160
 
 
 class Scores(NamedTuple):
@@ -76,7 +76,7 @@ class Scoring:
             if centres is not None:
                 labels = [part.nearest(centres)[0] for part in points.chunks(len(centres))]
                 points = replace(points, labels=np.concatenate(labels))
-            labels = np.unique(points.labels).tolist()
+            labels = sorted(set(points.labels.tolist()))
             if is_whole:
                 members = (points.labels[:, None] == labels) * points.weights[:, None]
                 summed = distances @ members

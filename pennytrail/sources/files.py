@@ -11,7 +11,7 @@ _TEXT_FILES = "path STRING, account_id BIGINT, modified_at TIMESTAMP_NTZ, text S
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -78,17 +78,20 @@ def read_text_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
 
 
 class OwnFolder:
-    """A new folder that this process creates, and removes when it ends at the latest."""
+    """A folder that does not exist yet, and that this process alone will fill."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
             raise FileExistsError(path)
+
+    def until_exit(self) -> OwnFolder:
+        """Create the folder, and have it removed when the process ends."""
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        return self
 
     def remove(self) -> None:
         """Remove the folder and what was put in it."""
-        self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

@@ -87,4 +87,4 @@ def _write(
 
 @cache
 def _session_folder(spark: SparkSession, root: str) -> OwnFolder:
-    return OwnFolder(spark, f"{root}/pennytrail-{uuid.uuid4().hex}")
+    return OwnFolder(spark, f"{root}/pennytrail-{uuid.uuid4().hex}").until_exit()

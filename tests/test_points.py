@@ -97,8 +97,9 @@ def test_a_large_ledger_gets_the_same_fits_in_one_task_as_in_many(spark):
 
 
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, layout):
-    ledger = as_ledger(spark, np.eye(5), [0] * 5)
-    assert KMeans(k=2, max_iterations=1).fit(ledger).best().first()["converged"] is False
+    ledger = as_ledger(spark, shapes()["overlapping"][0][:30], [0] * 30)
+    hasty = KMeans(k=2, max_iterations=1, summary_cells=4)
+    assert hasty.fit(ledger).best().first()["converged"] is False
 
 
 def test_a_centre_without_rows_moves_to_the_worst_served_point(spark, layout):
