@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The working arrays of a task are some tens of times larger than the text they describe.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 
 def runs(weights: np.ndarray, capacity: int) -> Iterator[slice]:
@@ -23,7 +23,10 @@ def runs(weights: np.ndarray, capacity: int) -> Iterator[slice]:
 def text_slices(texts: pa.Array, capacity: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Whole texts in runs of about `capacity` bytes, with null as empty."""
     texts = texts.fill_null("") if texts.null_count else texts
-    return (texts[run] for run in runs(pc.binary_length(texts).to_numpy(), capacity))
+    for run in runs(pc.binary_length(texts).to_numpy(), capacity):
+        yield texts[run]
+    # Workers outlive their tasks, and Arrow would keep the most memory that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -11,20 +11,23 @@ import os
 import string
 from array import array
 from collections.abc import Callable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 
-from pennytrail.llm.arrays import binary_array, bytes_of, python_values
+from pennytrail.llm.arrays import binary_array, bytes_of, offsets_of, python_values, scramble
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-# A worker's cache takes about 130 bytes per entry.
-CACHED_CHUNKS = 1_000_000
-CACHED_CHUNK_BYTES = 48
+# A worker's cache has a fixed number of slots, each for one chunk of up to 23 bytes and 11 ids.
+# With ids of two bytes, that makes 48 MiB.
+CACHE_BITS = 20
+_KEY_BYTES, _SLOT_IDS = 24, 11
 
 # Normalizers and pre-tokenizers that never let a word continue across our cuts.
 _PLAIN_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -94,7 +97,12 @@ class ChunkedEncoder:
     def __init__(self, config: dict, encode_chunk: Callable[[bytes], list[int]]) -> None:
         self._classes = _byte_classes(config)
         self._encode_chunk = encode_chunk
-        self._cache: dict[bytes, bytes] = {}
+        largest_id = max(
+            [len(config["model"]["vocab"]), *(t["id"] for t in config["added_tokens"])]
+        )
+        self._keys = np.zeros((1 << CACHE_BITS, _KEY_BYTES // 8), dtype=np.uint64)
+        # Each slot's number of ids, and then the ids.
+        self._slots = np.zeros((1 << CACHE_BITS, 1 + _SLOT_IDS), np.min_scalar_type(largest_id))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
@@ -105,19 +113,51 @@ class ChunkedEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = bytes_of(pc.take(self._lookup(chunks.dictionary), chunks.indices))
+        keys, slots = _cache_keys(chunks.dictionary)
+        is_cached = (self._keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_cached), np.flatnonzero(~is_cached)
+        recalled = self._recall(slots[known])
+        learnt = self._learn(chunks.dictionary.take(new), keys[new], slots[new])
+        places = np.where(is_cached, is_cached.cumsum(), len(known) + (~is_cached).cumsum()) - 1
+        encoded = pa.concat_arrays([recalled, learnt]).take(places[chunks.indices.to_numpy()])
+        ids, bounds = bytes_of(encoded)
         return ids.view("<u4"), bounds[cuts.searchsorted(offsets)] // 4
 
-    def _lookup(self, distinct: pa.Array) -> pa.Array:
-        chunks = python_values(distinct)
-        found = list(map(self._cache.get, chunks))
-        has_room = len(self._cache) < CACHED_CHUNKS
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            chunk = chunks[index]
-            found[index] = ids = array("I", self._encode_chunk(chunk)).tobytes()
-            if has_room and len(chunk) <= CACHED_CHUNK_BYTES:
-                self._cache[chunk] = ids
-        return pa.array(found, pa.binary())
+    def _recall(self, slots: np.ndarray) -> pa.Array:
+        rows = self._slots[slots]
+        ids = rows[:, 1:][np.arange(_SLOT_IDS) < rows[:, :1]]
+        return binary_array(ids.astype("<u4"), offsets_of(rows[:, 0]))
+
+    def _learn(self, chunks: pa.Array, keys: np.ndarray, slots: np.ndarray) -> pa.Array:
+        """Encode chunks, and let those that fit take over their slots."""
+        flat, bounds = array("I"), [0]
+        for chunk in python_values(chunks):
+            flat.fromlist(self._encode_chunk(chunk))
+            bounds.append(len(flat))
+        ids, offsets = np.array(flat, "<u4"), np.array(bounds)
+        rows = np.column_stack([np.diff(offsets), _heads(ids, offsets, _SLOT_IDS)])
+        fits = (rows[:, 0] <= _SLOT_IDS) & (pc.binary_length(chunks).to_numpy() < _KEY_BYTES)
+        fits = np.flatnonzero(fits & (rows.max(axis=1) <= np.iinfo(self._slots.dtype).max))
+        taken, first = np.unique(slots[fits], return_index=True)
+        self._keys[taken], self._slots[taken] = keys[fits[first]], rows[fits[first]]
+        return binary_array(ids, offsets)
+
+
+def _cache_keys(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each chunk's bytes and length as a few integers, and the slot that these hash to."""
+    data, offsets = bytes_of(chunks)
+    sizes = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
+    keys = _heads(data, offsets, _KEY_BYTES)
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < sizes[:, None]
+    keys[:, -1] = sizes
+    keys = keys.view(np.uint64)
+    hashes = reduce(lambda mixed, part: scramble(mixed + part), keys.T, np.uint64(0))
+    return keys, (hashes >> (64 - CACHE_BITS)).view(np.int64)
+
+
+def _heads(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The `width` values from the start of each sequence on."""
+    return sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
 
 
 def _byte_classes(config: dict) -> bytes:
