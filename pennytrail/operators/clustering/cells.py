@@ -70,7 +70,8 @@ class Cells:
             return np.count_nonzero(np.diff(np.sort(keys(level)))) + 1
 
         levels = range(int(min(self.level, (_BITS - 1) * width)) + 1)
-        level = bisect_right(levels, self.budget, key=occupied) - 1
+        if occupied(level := levels[-1]) > self.budget:
+            level = bisect_right(levels, self.budget, key=occupied) - 1
         _, first, cell = np.unique(keys(level), return_index=True, return_inverse=True)
         members, mass = self.members[first], np.bincount(cell, points.weights)
         shifts = (points.values - members[cell]).T * points.weights
