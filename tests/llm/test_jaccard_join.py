@@ -68,8 +68,9 @@ def test_the_job_on_the_sample_table(spark, small_dir):
 def test_prefixes_match_as_often_as_the_recall_assumes():
     words = [prose(n, 54).split() for n in range(2000)]
     sides = ([" ".join(text[cut]) for text in words] for cut in (slice(5, None), slice(-5)))
-    left, right = (forest_labels(shingle_sets(pa.array(side), 5), 28) for side in sides)
-    depth = LshForest(0.8).shortest_prefix
+    forest = LshForest(0.8)
+    left, right = (forest_labels(shingle_sets(pa.array(side), 5), forest.trees) for side in sides)
+    depth = forest.shortest_prefix
     matches = (left ^ right) >> 8 * (8 - depth) == 0
     assert matches.mean() == pytest.approx(0.8**depth, abs=0.01)
     assert matches.any(axis=1).all()
