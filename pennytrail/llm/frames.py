@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from pennytrail.llm.arrays import text_slices
+from pennytrail.llm.arrays import SLICE_BYTES, text_slices
 from pennytrail.sources import files, scratch
 from pennytrail.sources.tables import table_path
 
 BROADCAST_SETTING = "spark.pennytrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups keep a table of long values splittable, and a reader's batches small.
@@ -72,7 +73,13 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 def over_texts(
     function: Callable[[pa.Array], pa.Array], result_type: DataType | str, text: Column | str
 ) -> Column:
-    """Apply `function` to the whole texts of a column, a few megabytes at a time; null is empty."""
+    """Apply `function` to the whole texts of a column, a few megabytes at a time; null is empty.
+
+    Unless the session has chosen a size for Arrow batches, it gets one of a few such slices.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
