@@ -17,19 +17,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennytrail.llm.arrays import list_array, offsets_of, owners, ranges
-from pennytrail.llm.frames import checkpoint, distil, task_count
+from pennytrail.llm.arrays import distinct, offsets_of, ranges
+from pennytrail.llm.frames import checkpoint, hash_sample, task_count
+from pennytrail.sources.scratch import release
 
 # The lengths of the vectors in one segment differ by at most this factor.
 LENGTH_BAND = 1.2
 
-_SEGMENT = (
-    "ids array<array<bigint>>, vectors array<double>, "
-    "members array<array<int>>, positions array<smallint>"
-)
+# A segment is one row of these arrays as raw bytes, which Spark moves without looking inside.
+_ARRAYS = {
+    "vectors": "<f8",
+    "copies": "<i8",
+    "ids": "<i8",
+    "list_sizes": "<i8",
+    "members": "<i4",
+    "positions": "<i2",
+}
+_SEGMENT = ", ".join(f"{name} binary" for name in _ARRAYS)
 
 
 @dataclass(frozen=True)
@@ -53,26 +60,24 @@ class PermutationIndex:
         The pivots are a sample, by hash, of at most `pivot_count` distinct vectors. Copies of a
         vector share their postings within a segment. An empty table gives an empty index.
         """
-        usable = usable_vectors(vectors)
+        band = F.rint(F.log(LENGTH_BAND, F.aggregate("vector", F.lit(0.0), F.hypot)))
+        usable = checkpoint(usable_vectors(vectors).withColumn("band", band), "vectors")
         width = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-        sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivot_count)
+        sample = hash_sample(usable.select("vector"), pivot_count)
         pivots = _directions(_matrix(sample.toArrow()["vector"].combine_chunks(), width))
         prefix = min(prefix, math.ceil(len(pivots) / 2))
 
         def post(rows: pa.Table) -> pa.Table:
             return _inverted_files(rows, pivots, prefix)
 
-        def segments() -> DataFrame:
-            length = F.aggregate("vector", F.lit(0.0), F.hypot)
-            banded = usable.withColumn("band", F.rint(F.log(LENGTH_BAND, length)))
-            # The whole range of doubles has fewer than 8,000 bands.
-            bands = F.broadcast(banded.groupBy("band").count())
-            part = F.pmod(F.xxhash64("vec_id", "vector"), F.ceil(F.col("count") / segment_rows))
-            dealt = banded.distinct().join(bands, "band").withColumn("part", part)
-            built = dealt.groupBy("band", "part").applyInArrow(post, _SEGMENT)
-            return built.withColumn("segment", F.monotonically_increasing_id())
-
-        return cls(pivots, prefix, distil(vectors.sparkSession, "segments", segments))
+        # The whole range of doubles has fewer than 8,000 bands.
+        bands = F.broadcast(usable.groupBy("band").count())
+        part = F.pmod(F.xxhash64("vec_id", "vector"), F.ceil(F.col("count") / segment_rows))
+        dealt = usable.distinct().join(bands, "band").withColumn("part", part)
+        built = dealt.groupBy("band", "part").applyInArrow(post, _SEGMENT)
+        built = checkpoint(built.withColumn("segment", F.monotonically_increasing_id()), "segments")
+        release(usable)
+        return cls(pivots, prefix, built)
 
     def search(
         self,
@@ -93,7 +98,7 @@ class PermutationIndex:
         blocks = math.ceil(queries.count() / block_rows) or 1
         lanes = self.segments.count() or 1
 
-        def each(count: int):
+        def each(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))
 
         asked = (
@@ -129,8 +134,10 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     vectors = rows.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector")
     )
-    is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    return vectors.where(F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda x: x != 0))
+    # NaN is larger than all numbers, and a search in vain gives null if a component is null.
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    is_whole = F.array_contains("vector", math.nan).isNotNull()
+    return vectors.where(F.isnotnull("vec_id") & is_whole & (largest > 0) & (largest < math.inf))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -165,14 +172,10 @@ def _inverted_files(rows: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table
     ids = rows["vec_id"].to_numpy()
     posted = _permutations(vectors, pivots, prefix).ravel()
     members, positions = np.divmod(posted.argsort(kind="stable"), prefix)
-    lists = offsets_of(np.bincount(posted, minlength=len(pivots)))
-    columns = {
-        "ids": list_array(ids[np.lexsort((ids, which))], offsets_of(copies)),
-        "vectors": vectors.ravel(),
-        "members": list_array(members.astype(np.int32), lists),
-        "positions": positions.astype(np.int16),
-    }
-    return pa.table({name: list_array(part, [0, len(part)]) for name, part in columns.items()})
+    list_sizes = np.bincount(posted, minlength=len(pivots))
+    arrays = vectors, copies, ids[np.lexsort((ids, which))], list_sizes, members, positions
+    columns = zip(_ARRAYS.items(), arrays, strict=True)
+    return pa.table({name: [array.astype(kind).tobytes()] for (name, kind), array in columns})
 
 
 def _probe(
@@ -180,28 +183,15 @@ def _probe(
 ) -> Iterator[pa.RecordBatch]:
     """The best `k` of a segment for each query of a block."""
     for meeting in (row for batch in batches for row in batch.to_struct_array()):
-        ids, id_starts, id_counts = _lists(meeting["ids"].values)
-        members, list_starts, list_sizes = _lists(meeting["members"].values)
-        positions = meeting["positions"].values.to_numpy()
-        vectors = meeting["vectors"].values.to_numpy().reshape(len(id_counts), -1)
+        segment = _Segment(meeting, prefix)
         query_ids, asked = meeting["queries"].values.flatten()
         query_ids, asked = query_ids.to_numpy(), _matrix(asked, pivots.shape[1])
-        last = min(reranked, len(vectors)) - 1
-        found_ids, found_scores = [], []
-        for own, query, order in zip(query_ids, asked, _permutations(asked, pivots, prefix)):
-            read = ranges(list_starts[order], list_sizes[order])
-            # A pivot that an order lacks stands at position `prefix`. One that both hold takes
-            # twice its nearer gap to that position off the distance between disjoint orders.
-            gaps = prefix - np.maximum(positions[read], owners(list_sizes[order]))
-            footrule = prefix * (prefix + 1) - 2 * np.bincount(members[read], gaps, len(vectors))
-            near = np.flatnonzero(footrule <= np.partition(footrule, last)[last])
-            scores = np.repeat((vectors[near] * query).sum(axis=1), id_counts[near])
-            candidates = ids[ranges(id_starts[near], id_counts[near])]
-            ranking = np.lexsort((candidates, -scores))
-            ranking = ranking[candidates[ranking] != own]
-            best = ranking[np.sort(np.unique(candidates[ranking], return_index=True)[1])[:k]]
-            found_ids.append(candidates[best])
-            found_scores.append(scores[best])
+        orders = _permutations(asked, pivots, prefix)
+        found = [
+            segment.rerank(segment.nearest_by_footrule(order, reranked), query, own, k)
+            for own, query, order in zip(query_ids, asked, orders, strict=True)
+        ]
+        found_ids, found_scores = zip(*found, strict=True)
         yield pa.record_batch(
             {
                 "query_id": np.repeat(query_ids, list(map(len, found_ids))),
@@ -211,7 +201,43 @@ def _probe(
         )
 
 
-def _lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The values of all lists, and each list's start and size."""
-    sizes = lists.value_lengths().to_numpy()
-    return lists.flatten().to_numpy(), offsets_of(sizes)[:-1], sizes
+class _Segment:
+    """One row of `PermutationIndex.segments`, unpacked for searching."""
+
+    def __init__(self, row: pa.StructScalar, prefix: int) -> None:
+        arrays = (np.frombuffer(row[name].as_py(), kind) for name, kind in _ARRAYS.items())
+        vectors, self._copies, self._ids, self._list_sizes, members, positions = arrays
+        self._vectors = vectors.reshape(len(self._copies), -1)
+        self._has_unique_ids = len(distinct(self._ids)) == len(self._ids)
+        self._first_ids, bounds = offsets_of(self._copies), offsets_of(self._list_sizes)[1:-1]
+        self._members, self._leads = np.split(members, bounds), np.split(prefix - positions, bounds)
+
+    def nearest_by_footrule(self, order: np.ndarray, count: int) -> np.ndarray:
+        """The `count` vectors whose pivot order is nearest to this one, and all that tie.
+
+        A pivot that an order lacks stands just behind its end. One that both orders hold takes
+        twice the smaller of its two leads over that place off the distance of disjoint orders.
+        """
+        prefix, pivots = len(order), order.tolist()
+        members = np.concatenate([self._members[pivot] for pivot in pivots])
+        leads = np.concatenate([self._leads[pivot] for pivot in pivots])
+        own_leads = np.repeat(np.arange(prefix, 0, -1, leads.dtype), self._list_sizes[order])
+        shared = np.bincount(members, np.minimum(leads, own_leads), len(self._vectors))
+        footrule, last = prefix * (prefix + 1) - 2 * shared, min(count, len(shared)) - 1
+        return np.flatnonzero(footrule <= np.partition(footrule, last)[last])
+
+    def rerank(self, near: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple:
+        """The ids and exact scores of the best `k` among some vectors, leaving out the id `own`."""
+        scores = np.repeat(np.einsum("vd,d->v", self._vectors[near], query), self._copies[near])
+        ids = self._ids[ranges(self._first_ids[near], self._copies[near])]
+        if self._has_unique_ids and len(ids) > k:
+            contends = ~(scores < np.partition(scores, -k - 1)[-k - 1])
+            ids, scores = ids[contends], scores[contends]
+        best = {}
+        for place in np.lexsort((ids, -scores)):
+            if ids[place] != own:
+                best.setdefault(ids[place], place)
+            if len(best) == k:
+                break
+        places = np.fromiter(best.values(), np.intp)
+        return ids[places], scores[places]
