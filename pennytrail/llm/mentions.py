@@ -31,6 +31,7 @@ _NEIGHBOUR = pa.struct(
     {"mention": pa.int32(), **_PLACE, "term": pa.int64(), "broader": pa.int64(), "as": pa.string()}
 )
 FINDINGS = pa.struct({"mentions": pa.list_(_MENTION), "neighbours": pa.list_(_NEIGHBOUR)})
+OCCURRENCES = pa.list_(pa.struct({**_PLACE, "broader": pa.string()}))
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,42 @@ class MentionReader:
                 if is_masked.find(1, start, end) < 0:
                     yield number, start, end
 
+    def terms(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text's terms and broader terms, once each."""
+        terms = Words.of(texts).bare()
+        broader = terms.renamed(self._generalised(terms.vocabulary))
+        rows, ids = [], []
+        for words, identify in ((terms, _term_ids), (broader, _broader_ids)):
+            row, code = words.once_per_text()
+            rows.append(row)
+            ids.append(identify(words.vocabulary)[code])
+        rows, ids = np.concatenate(rows), np.concatenate(ids)
+        counts = np.bincount(rows, minlength=len(texts))
+        return list_array(ids[np.argsort(rows, kind="stable")], offsets_of(counts))
+
+    def occurrences(self, texts: pa.Array, mentions: pa.Array, ids: pa.Array) -> pa.Array:
+        """Every place where a text has a term among its `ids`, unless it touches a mention.
+
+        Each comes with the `broader` term, which is null if that is among the `ids` as well.
+        """
+        found = [[] for _ in range(len(texts))]
+        for row in pc.indices_nonzero(ids.is_valid()).to_pylist():
+            text, wanted = texts[row].as_py(), ids[row].values.to_numpy()
+            is_masked = bytearray(len(text))
+            for mention in mentions[row].as_py():
+                start, end = mention["start"], mention["end"]
+                is_masked[start:end] = b"\1" * (end - start)
+            matches = list(_TERM.finditer(text))
+            terms = bare_form(pa.array([match[0] for match in matches], pa.string()))
+            hits = np.flatnonzero(np.isin(_term_ids(terms), wanted))
+            broader = self._generalised(terms.take(hits))
+            broader = pc.if_else(np.isin(_broader_ids(broader), wanted), None, broader)
+            for hit, general in zip(hits, broader.to_pylist(), strict=True):
+                start, end = matches[hit].span()
+                if is_masked.find(1, start, end) < 0:
+                    found[row].append((start, end, general))
+        return pa.array(found, OCCURRENCES)
+
     def count_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many texts of each slice each term, and each broader term, occurs."""
         for texts in (texts for batch in batches for texts in text_slices(batch["text"])):

@@ -29,7 +29,7 @@ from pennytrail.llm.frames import (
     whole_text,
 )
 from pennytrail.llm.identifiers import HINTS
-from pennytrail.llm.mentions import FINDINGS, NAME, MentionReader
+from pennytrail.llm.mentions import FINDINGS, NAME, OCCURRENCES, MentionReader
 
 # The kind of a span that discloses an entity.
 TERM = "term"
@@ -45,8 +45,8 @@ class Sanitiser:
     A term near a mention that `reader` finds is risky if it discloses `IC / alpha` or more, and is
     near that entity in at least `min_support` different texts. With `alpha` 1 only terms that never
     occur apart from the entity are risky; larger values are stricter. By default one text is
-    support enough, so a rare surname beside an address goes with it. A text that mentions no entity
-    is never changed.
+    support enough, so a rare surname beside an address goes with it. A risky term is replaced all
+    through every text that mentions the entity. A text that mentions no entity is never changed.
     """
 
     alpha: float = 1.25
@@ -81,15 +81,17 @@ class Sanitiser:
         return found.withColumn("text", F.coalesce(rewritten, "text")).drop(name)
 
     def _scan(self, docs: DataFrame) -> DataFrame:
-        """Per row: the digest of its text as `key`, its `mentions`, and their `neighbours`."""
+        """Per row: the digest of its text as `key`, its `mentions`, and if any, the `text`."""
         findings = over_texts(self.reader.findings, from_arrow_type(FINDINGS), "text")
         key = digest(whole_text()).alias("key")
-        scanned = docs.select(document_id(), key, findings.alias("found"))
-        return checkpoint(scanned.select("doc_id", "key", "found.*"), "findings")
+        text = F.when(F.size("found.mentions") > 0, whole_text()).alias("text")
+        scanned = docs.select(document_id(), key, "text", findings.alias("found"))
+        return checkpoint(scanned.select("doc_id", "key", "found.*", text), "findings")
 
     def _spans(self, docs: DataFrame, findings: DataFrame) -> DataFrame:
         """Per distinct text with a mention: its `key`, and all its spans as `value`."""
-        texts = findings.where(F.size("mentions") > 0).groupBy("key", "mentions", "neighbours")
+        texts = findings.where(F.size("mentions") > 0)
+        texts = texts.groupBy("key", "text", "mentions", "neighbours")
         texts = checkpoint(texts.agg(F.count("*").alias("copies")), "texts")
         mentions = texts.select("key", "copies", F.inline("mentions"))
         mentions = mentions.withColumn("entity", F.xxhash64("kind", "value"))
@@ -100,20 +102,34 @@ class Sanitiser:
         neighbours = texts.withColumn("entities", F.explode(F.array(entities))).select(
             "key", "copies", F.inline(neighbours)
         )
-        risky = self._risky_pairs(docs, findings.count(), mentions, neighbours)
-        risky = broadcast_if_small(checkpoint(risky, "risky"))
-        too_narrow = risky.select(
-            "entity", F.col("term").alias("broader"), F.lit(True).alias("drop")
+        pairs = self._risky_pairs(docs, findings.count(), mentions, neighbours)
+        terms = over_texts(self.reader.terms, "array<bigint>", "text")
+        held = (
+            texts.select("key", F.array_distinct(entities).alias("entities"), terms.alias("terms"))
+            .select("key", "entities", F.explode("terms").alias("term"))
+            .select("key", "term", F.explode("entities").alias("entity"))
+        )
+        risky = splittable_join(held, pairs, ["entity", "term"], "semi")
+        risky = risky.groupBy("key").agg(F.collect_set("term").alias("risky"))
+
+        def ranked(place: Column, kind: Column, replacement: Column) -> Column:
+            start, end = place["start"].alias("start"), place["end"].alias("end")
+            span = F.struct(kind.alias("kind"), start, end, replacement.alias("replacement"))
+            rank = F.array_position(F.lit(list(KINDS)), kind)
+            return F.struct(start, rank.alias("rank"), span.alias("span"))
+
+        locate = F.arrow_udf(self.reader.occurrences, from_arrow_type(OCCURRENCES))
+        masks = F.transform(
+            "mentions", lambda m: ranked(m, m["kind"], F.format_string("[%S]", m["kind"]))
+        )
+        terms = F.transform(
+            "terms", lambda t: ranked(t, F.lit(TERM), F.coalesce(t["broader"], F.lit(REMOVED)))
+        )
+        return (
+            texts.join(risky, "key", "left")
+            .withColumn("terms", locate("text", "mentions", "risky"))
+            .select("key", F.sort_array(F.concat(masks, terms))["span"].alias("value"))
         )
-        disclosing = splittable_join(neighbours, risky, ["entity", "term"], "semi")
-        disclosing = splittable_join(disclosing, too_narrow, ["entity", "broader"], "left")
-        replacement = F.when(F.bool_or("drop"), REMOVED).otherwise(F.col("as")).alias("replacement")
-        terms = disclosing.groupBy("key", "start", "end", "as").agg(replacement)
-        masks = mentions.withColumn("replacement", F.format_string("[%S]", "kind"))
-        spans = masks.unionByName(terms.withColumn("kind", F.lit(TERM)), allowMissingColumns=True)
-        span = F.struct("kind", "start", "end", "replacement").alias("span")
-        ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
-        return spans.groupBy("key").agg(F.sort_array(F.collect_list(ranked))["span"].alias("value"))
 
     def _risky_pairs(
         self, docs: DataFrame, n_docs: int, mentions: DataFrame, neighbours: DataFrame

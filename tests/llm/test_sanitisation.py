@@ -82,6 +82,23 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, no_b
     ] == [("term", 6, 15), ("email", 33, 48)]
 
 
+def test_a_risky_term_goes_wherever_it_stands_in_a_text_with_the_entity(spark):
+    filler = "and so on " * 20
+    texts = [
+        f"Zyxwell ann@example.org {filler} 😀 (ZYXWELL)",
+        f"ann@example.org zyxwell {filler}",
+        f"Zyxwell, {filler} ann@example.org",
+        f"Zyxwell {filler}",
+    ]
+    docs = documents(spark, enumerate([*texts, *[filler] * 200]))
+    assert values(Sanitiser().sanitise(docs), "text", "doc_id")[:4] == [
+        f"[REMOVED] [EMAIL] {filler} 😀 ([REMOVED])",
+        f"[EMAIL] [REMOVED] {filler}",
+        f"[REMOVED], {filler} [EMAIL]",
+        texts[3],
+    ]
+
+
 def test_odd_rows(spark):
     long = "a" * 300_000 + "@ " + "7" * 300_000 + f".1.1.1 {prose(1, 50_000)} x@example.org"
     both = "call +378 282246310005 now"
