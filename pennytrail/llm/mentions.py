@@ -1,9 +1,8 @@
-"""Reading texts for mentions of protected entities and for the terms around them."""
+"""Reading texts for mentions of protected entities and for the terms that may disclose them."""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -27,10 +26,7 @@ _TERM = re.compile(rf"{_EDGE}(?:\S*{_EDGE})?")
 
 _PLACE = {"start": pa.int32(), "end": pa.int32()}
 _MENTION = pa.struct({"kind": pa.string(), **_PLACE, "value": pa.string()})
-_NEIGHBOUR = pa.struct(
-    {"mention": pa.int32(), **_PLACE, "term": pa.int64(), "broader": pa.int64(), "as": pa.string()}
-)
-FINDINGS = pa.struct({"mentions": pa.list_(_MENTION), "neighbours": pa.list_(_NEIGHBOUR)})
+FINDINGS = pa.struct({"mentions": pa.list_(_MENTION)})
 OCCURRENCES = pa.list_(pa.struct({**_PLACE, "broader": pa.string()}))
 
 
@@ -38,32 +34,17 @@ OCCURRENCES = pa.list_(pa.struct({**_PLACE, "broader": pa.string()}))
 class MentionReader:
     """The entities are all direct identifiers, and the `names`, words or phrases in any case.
 
-    A term is near a mention within `window` words. `taxonomy` maps terms, in lower case, to
-    broader ones.
+    Every word of a text is a term. `taxonomy` maps terms, in lower case, to broader ones.
     """
 
     names: tuple[str, ...] = ()
-    window: int = 10
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
     def findings(self, texts: pa.Array) -> pa.Array:
-        """Each text's mentions of entities, and the terms near each with their generalisations."""
+        """Each text's `mentions` of entities."""
         mentions = self._mentions(texts)
-        places, written, counts = [], [], np.zeros(len(texts), dtype=np.int64)
-        for row in sorted(mentions):
-            text = texts[row].as_py()
-            near = list(self._neighbours(text, mentions[row]))
-            places += near
-            written += [text[start:end] for _, start, end in near]
-            counts[row] = len(near)
-        terms = bare_form(pa.array(written, pa.string()))
-        broader = self._generalised(terms)
-        columns = [*np.array(places, np.int32).reshape(-1, 3).T, _term_ids(terms)]
-        columns += [_broader_ids(broader), broader]
-        neighbours = pa.StructArray.from_arrays(columns, fields=list(_NEIGHBOUR))
         listed = pa.array([mentions.get(row, []) for row in range(len(texts))], pa.list_(_MENTION))
-        columns = [listed, list_array(neighbours, offsets_of(counts))]
-        return pa.StructArray.from_arrays(columns, fields=list(FINDINGS))
+        return pa.StructArray.from_arrays([listed], fields=list(FINDINGS))
 
     def _mentions(self, texts: pa.Array) -> dict[int, list[Identifier]]:
         """The entities in each text that has any."""
@@ -78,19 +59,6 @@ class MentionReader:
                     found[row].append(Identifier(NAME, *match.span(), match[0].lower()))
         return {row: mentions for row, mentions in found.items() if mentions}
 
-    def _neighbours(self, text: str, mentions: list[Identifier]) -> Iterator[tuple[int, int, int]]:
-        """The number of a mention, and the start and end of a term near it that touches none."""
-        is_masked = bytearray(len(text))
-        for _, start, end, _ in mentions:
-            is_masked[start:end] = b"\1" * (end - start)
-        terms = [match.span() for match in _TERM.finditer(text)]
-        for number, mention in enumerate(mentions):
-            first = bisect_right(terms, mention.start, key=lambda term: term[1])
-            last = bisect_left(terms, mention.end, key=lambda term: term[0])
-            for start, end in terms[max(first - self.window, 0) : last + self.window]:
-                if is_masked.find(1, start, end) < 0:
-                    yield number, start, end
-
     def terms(self, texts: pa.Array) -> pa.Array:
         """The ids of each text's terms and broader terms, once each."""
         terms = Words.of(texts).bare()

@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016).
 
-Masking an entity is not enough if the words around it give it away. An entity `c` carries
+Masking an entity is not enough if other words of the text give it away. An entity `c` carries
 `IC(c) = -log p(c)` of information, and a term `t` discloses `PMI(c; t) = log p(c, t) / p(c) p(t)`
 of it, with all probabilities counted over the documents of the whole corpus. A term that discloses
 too much is replaced by a more general one, or removed if that one discloses too much as well.
@@ -42,11 +42,13 @@ REMOVED = "[REMOVED]"
 class Sanitiser:
     """What to protect, and how strictly.
 
-    A term near a mention that `reader` finds is risky if it discloses `IC / alpha` or more, and is
-    near that entity in at least `min_support` different texts. With `alpha` 1 only terms that never
-    occur apart from the entity are risky; larger values are stricter. By default one text is
-    support enough, so a rare surname beside an address goes with it. A risky term is replaced all
+    A term is risky for an entity that `reader` finds if it discloses `IC / alpha` or more, and
+    shares at least `min_support` different texts with it, at any distance. It is then replaced all
     through every text that mentions the entity. A text that mentions no entity is never changed.
+
+    With `alpha` 1 only terms that never occur apart from the entity are risky; larger values are
+    stricter. By default one text is support enough, so a rare surname goes with an address that is
+    seen once, and so does any other word of that text that is as rare. `min_support` 2 keeps both.
     """
 
     alpha: float = 1.25
@@ -90,27 +92,9 @@ class Sanitiser:
 
     def _spans(self, docs: DataFrame, findings: DataFrame) -> DataFrame:
         """Per distinct text with a mention: its `key`, and all its spans as `value`."""
-        texts = findings.where(F.size("mentions") > 0)
-        texts = texts.groupBy("key", "text", "mentions", "neighbours")
+        texts = findings.where(F.size("mentions") > 0).groupBy("key", "text", "mentions")
         texts = checkpoint(texts.agg(F.count("*").alias("copies")), "texts")
-        mentions = texts.select("key", "copies", F.inline("mentions"))
-        mentions = mentions.withColumn("entity", F.xxhash64("kind", "value"))
-        entities = F.transform("mentions", lambda m: F.xxhash64(m["kind"], m["value"]))
-        neighbours = F.transform(
-            "neighbours", lambda n: n.withField("entity", F.col("entities")[n["mention"]])
-        )
-        neighbours = texts.withColumn("entities", F.explode(F.array(entities))).select(
-            "key", "copies", F.inline(neighbours)
-        )
-        pairs = self._risky_pairs(docs, findings.count(), mentions, neighbours)
-        terms = over_texts(self.reader.terms, "array<bigint>", "text")
-        held = (
-            texts.select("key", F.array_distinct(entities).alias("entities"), terms.alias("terms"))
-            .select("key", "entities", F.explode("terms").alias("term"))
-            .select("key", "term", F.explode("entities").alias("entity"))
-        )
-        risky = splittable_join(held, pairs, ["entity", "term"], "semi")
-        risky = risky.groupBy("key").agg(F.collect_set("term").alias("risky"))
+        risky = self._risky_terms(docs, findings.count(), texts)
 
         def ranked(place: Column, kind: Column, replacement: Column) -> Column:
             start, end = place["start"].alias("start"), place["end"].alias("end")
@@ -131,32 +115,53 @@ class Sanitiser:
             .select("key", F.sort_array(F.concat(masks, terms))["span"].alias("value"))
         )
 
-    def _risky_pairs(
-        self, docs: DataFrame, n_docs: int, mentions: DataFrame, neighbours: DataFrame
-    ) -> DataFrame:
-        """Each `entity` with each `term`, broader ones included, that discloses too much of it."""
-        with_entity = mentions.select("key", "copies", "entity").distinct().groupBy("entity")
-        with_entity = with_entity.agg(F.sum("copies").alias("with_entity"))
-        term = F.explode(F.array("term", "broader")).alias("term")
-        together = (
-            neighbours.select("key", "copies", "entity", term)
-            .distinct()
-            .groupBy("entity", "term")
-            .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
-            .where(F.col("support") >= self.min_support)
+    def _risky_terms(self, docs: DataFrame, n_docs: int, texts: DataFrame) -> DataFrame:
+        """Per `key`, the terms and broader terms that are `risky` for an entity of that text."""
+        ids = F.transform("mentions", lambda m: F.xxhash64(m["kind"], m["value"]))
+        mentioned = texts.select("key", "copies", F.explode(F.array_distinct(ids)).alias("entity"))
+        # Entities found in exactly the same texts have the same counts. Taking them as one cohort
+        # spares a directory from pairing each of its addresses with each of its words.
+        with_entity = mentioned.groupBy("entity").agg(
+            F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("cohort")
         )
+        # As together <= with_entity, a term in more documents than this cannot reach the threshold.
+        reach = F.ceil(n_docs * F.pow(F.col("with_entity") / n_docs, 1 / self.alpha))
+        cohorts = splittable_join(mentioned, with_entity, ["entity"], "inner")
+        cohorts = cohorts.select("key", "cohort", "with_entity", reach.alias("reach")).distinct()
+        cohorts = checkpoint(cohorts, "cohorts")
+
         with_term = (
             docs.select(whole_text().alias("text"))
             .mapInArrow(self.reader.count_terms, "term bigint, documents bigint")
             .groupBy("term")
             .agg(F.sum("documents").alias("with_term"))
         )
-        pairs = splittable_join(together, with_entity, ["entity"], "inner")
-        pairs = splittable_join(pairs, with_term, ["term"], "inner")
+        with_term = checkpoint(with_term, "vocabulary")
+        terms = (
+            texts.join(cohorts.groupBy("key").agg(F.max("reach").alias("widest_reach")), "key")
+            .withColumn("terms", over_texts(self.reader.terms, "array<bigint>", "text"))
+            .select("key", "copies", "widest_reach", F.explode("terms").alias("term"))
+        )
+        candidates = (
+            splittable_join(terms, with_term, ["term"], "inner")
+            .where(F.col("with_term") <= F.col("widest_reach"))
+            .join(cohorts, "key")
+            .where(F.col("with_term") <= F.col("reach"))
+            .select("key", "copies", "cohort", "term", "with_entity", "with_term")
+        )
+        candidates = checkpoint(candidates, "candidates")
+
         information = F.log(F.lit(n_docs) / F.col("with_entity"))
         disclosed = information + F.log(F.col("together") / F.col("with_term"))
-        is_risky = (disclosed > 0) & (disclosed >= information / self.alpha)
-        return pairs.where(is_risky).select("entity", "term")
+        pairs = (
+            candidates.groupBy("cohort", "term", "with_entity", "with_term")
+            .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
+            .where(F.col("support") >= self.min_support)
+            .where((disclosed > 0) & (disclosed >= information / self.alpha))
+            .select("cohort", "term")
+        )
+        risky = splittable_join(candidates, pairs, ["cohort", "term"], "semi")
+        return risky.groupBy("key").agg(F.collect_set("term").alias("risky"))
 
 
 def _size() -> Column:

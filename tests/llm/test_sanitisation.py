@@ -1,8 +1,11 @@
 """Personal data. Every address, number, name and diagnosis here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -83,22 +86,76 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, no_b
 
 
 def test_a_risky_term_goes_wherever_it_stands_in_a_text_with_the_entity(spark):
-    filler = "and so on " * 20
+    filler = "and 😀 so on " * 20
     texts = [
-        f"Zyxwell ann@example.org {filler} 😀 (ZYXWELL)",
+        f"Zyxwell ann@example.org {filler} (ZYXWELL)",
         f"ann@example.org zyxwell {filler}",
         f"Zyxwell, {filler} ann@example.org",
         f"Zyxwell {filler}",
     ]
     docs = documents(spark, enumerate([*texts, *[filler] * 200]))
     assert values(Sanitiser().sanitise(docs), "text", "doc_id")[:4] == [
-        f"[REMOVED] [EMAIL] {filler} 😀 ([REMOVED])",
+        f"[REMOVED] [EMAIL] {filler} ([REMOVED])",
         f"[EMAIL] [REMOVED] {filler}",
         f"[REMOVED], {filler} [EMAIL]",
         texts[3],
     ]
 
 
+def test_a_term_that_is_never_near_the_entity_still_discloses_it(spark):
+    filler = "and so on " * 20
+    texts = [f"Zyxwell {filler} ann@example.org", f"ann@example.org {filler} Zyxwell"]
+    docs = documents(spark, enumerate([*texts, *[filler] * 200]))
+    assert values(Sanitiser().sanitise(docs), "text", "doc_id")[:2] == [
+        f"[REMOVED] {filler} [EMAIL]",
+        f"[EMAIL] {filler} [REMOVED]",
+    ]
+
+
+@pytest.mark.parametrize(("alpha", "min_support"), [(1, 1), (1.25, 1), (2, 2)])
+def test_term_spans_equal_a_plain_count_over_documents(spark, no_broadcasts, alpha, min_support):
+    generator = random.Random(2)
+    vocabulary = prose(2, 1500).split()
+    weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+    addresses = [f"p{n}@example.org" for n in range(25)] + ["a@example.org b@example.org"]
+    texts = []
+    for _ in range(200):
+        words = generator.choices(vocabulary, weights, k=50)
+        for n in generator.sample(range(len(addresses)), generator.choice([0, 0, 0, 1, 2])):
+            words += [addresses[n], vocabulary[-n]]
+        texts.append(" ".join(generator.sample(words, len(words))))
+    texts += texts[:20]
+
+    held = {text: {form for w in text.split() for form in (w, f"{w[:3]}*")} for text in texts}
+    entities = {text: {word for word in text.split() if "@" in word} for text in texts}
+    alone = Counter(term for text in texts for term in held[text])
+    together = Counter(pair for text in texts for pair in product(entities[text], held[text]))
+    support = Counter(pair for text in held for pair in product(entities[text], held[text]))
+
+    def is_risky(term, text):
+        for entity in entities[text]:
+            information = math.log(len(texts) / alone[entity])
+            disclosed = information + math.log(together[entity, term] / alone[term])
+            if support[entity, term] >= min_support and disclosed >= information / alpha:
+                return True
+        return False
+
+    expected = [
+        (number, *word.span(), "[REMOVED]" if is_risky(stem := f"{word[0][:3]}*", text) else stem)
+        for number, text in enumerate(texts)
+        for word in re.finditer(r"\S+", text)
+        if "@" not in word[0] and is_risky(word[0], text)
+    ]
+    found = Sanitiser(alpha, min_support).find(documents(spark, enumerate(texts)))
+    assert expected
+    assert expected == [
+        (number, span["start"], span["end"], span["replacement"])
+        for number, spans in enumerate(values(found, "spans", "doc_id"))
+        for span in spans
+        if span["kind"] == "term"
+    ]
+
+
 def test_odd_rows(spark):
     long = "a" * 300_000 + "@ " + "7" * 300_000 + f".1.1.1 {prose(1, 50_000)} x@example.org"
     both = "call +378 282246310005 now"
