@@ -74,6 +74,14 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
 
 
+def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, cut or filled with zeros to `width`."""
+    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix[:, :width]
+
+
 def python_values(values: pa.Array) -> list:
     """Strings or bytes as a list, several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False).tolist()

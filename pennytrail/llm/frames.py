@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -51,6 +52,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other characters as they are."""
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(by_table)
+
+
 def document_key() -> Column:
     """What joins results back to documents, even if ids are null or stand for several texts."""
     return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash"))

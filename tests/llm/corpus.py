@@ -6,6 +6,8 @@ import os
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -62,3 +64,11 @@ def assert_clashes_survive(rows: list[dict]) -> None:
 def library_tokenizer(name: str) -> Tokenizer:
     """One of the public tokenizers."""
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def run_corpus_sql(data_dir: str, query: str) -> pa.Table:
+    """Run DuckDB SQL over the corpus tables of a sample folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(query).to_arrow_table()
