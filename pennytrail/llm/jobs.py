@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.llm import bpe, sharding, token_files
+from pennytrail.llm.collocations import PhraseMiner
 from pennytrail.llm.decontamination import ContainmentSearch
 from pennytrail.llm.extraction import ExtractorTrainer
 from pennytrail.llm.frames import read_table, whole_text
 from pennytrail.llm.identifiers import HINTS
 from pennytrail.llm.jaccard_join import JaccardJoin
+from pennytrail.llm.kd_index import KDIndex, quantised
 from pennytrail.llm.permutation_index import PermutationIndex
 from pennytrail.llm.repeats import remove_repeats
 from pennytrail.llm.sanitisation import Sanitiser
+from pennytrail.llm.spelling import VariantGrouper, word_occurrences
 from pennytrail.llm.toxicity import ToxicityTrainer, score_toxicity
 from pennytrail.sources.scratch import scratch_path
 
@@ -25,12 +28,15 @@ __all__ = [
     "benchmark_leaks",
     "bpe_digests",
     "coded_token_files",
+    "exact_top_vectors",
     "hilbert_shards",
     "main_texts",
     "near_duplicate_classes",
     "nearest_vectors",
     "personal_data",
+    "phrase_collocations",
     "repeated_passages",
+    "spelling_variants",
     "toxicity_scores",
 ]
 
@@ -140,3 +146,21 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENI
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is linked to."""
     return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the commoner spelling that it is probably a variant of."""
+    return VariantGrouper().group(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most strongly."""
+    return PhraseMiner().collocations(read_table(spark, data_dir, "documents"))
+
+
+def exact_top_vectors(
+    spark: SparkSession, data_dir: str, every: int = 20, k: int = 20, steps: int = 64
+) -> DataFrame:
+    """For each vector whose id `every` divides, exactly the `k` best others, once quantised."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), steps)
+    return KDIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
