@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pennytrail.functions.vectors import is_complete
 from pennytrail.operators import cleaning
 from pennytrail.operators.features import FEATURE_ALIASES, read_feature
-from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import BASIC_FEATURES, LEDGER_COLUMNS
 from pennytrail.sources import ledger_csv
-from pennytrail.sources.scratch import materialize
+from pennytrail.sources.ledger_csv import FILE
+from pennytrail.sources.scratch import materialize, scratch_scope
 from pennytrail.sources.tables import read_uploads
 
 __all__ = [
@@ -26,7 +26,6 @@ __all__ = [
     "scan_csv",
 ]
 
-FILE = ("file_id",)
 PREPARED_COLUMNS = ("expense_name", "amount", "txn_date", "txn_time", "hour_decimal", "frequency")
 
 
@@ -71,8 +70,9 @@ def import_uploads(workspace: Workspace) -> DataFrame:
         known = store.read().where(F.isnull("record_no"))
         uploads = uploads.join(known, [*FILE, "digest"], "anti")
     if not (store.exists() and uploads.isEmpty()):
-        records = typed_records(ledger_csv.split_records(uploads))
-        store.add(records.unionByName(uploads.drop("csv_text"), allowMissingColumns=True))
+        with scratch_scope(workspace.spark):
+            records = typed_records(uploads)
+            store.upsert(records.unionByName(uploads.drop("csv_text"), allowMissingColumns=True))
     imported = store.read()
     set_aside = ledger_csv.malformed(imported.where(F.isnotnull("problem")))
     workspace.stage(imported=store.version()).publish("malformed_records", lambda: set_aside)
@@ -92,9 +92,10 @@ def prepare_csv_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     columns, however many, are kept as a JSON object in `other_fields`. There a header name that is
     repeated, or holds a `#`, gets its zero-based position appended, as in `note#7`.
     """
-    records = ledger_csv.split_records(read_uploads(spark, data_dir))
-    raw = ledger_csv.ledger_rows(records, extra=[ledger_csv.other_fields().alias("other_fields")])
-    prepared = cleaning.prepare(Ledgers.bounded(raw, FILE)).rows.select(
+    records = ledger_csv.records_by_file(read_uploads(spark, data_dir))
+    others = ledger_csv.other_fields().alias("other_fields")
+    raw = records.transform(ledger_csv.ledger_rows, extra=[others]).stored(oversized_only=True)
+    prepared = cleaning.prepare(raw).rows.select(
         *ledger_csv.RECORD_KEY, "expense_id", *PREPARED_COLUMNS, "other_fields"
     )
     store = Workspace(spark, data_dir, output_dir).store("prepared_ledgers")
@@ -113,11 +114,12 @@ def resolve_features(
 
     Files without a column for some feature are listed in `refused_files` with what they lack.
     """
-    files = with_feature_headers(read_uploads(spark, data_dir))
+    uploads = read_uploads(spark, data_dir)
+    files = with_feature_headers(uploads)
     Workspace(spark, data_dir, output_dir).store("refused_files").replace(
         files.where("is_refused").select("file_id", "account_id", "missing_features")
     )
-    return feature_records(files)
+    return feature_records(uploads)
 
 
 def with_feature_headers(uploads: DataFrame) -> DataFrame:
@@ -133,8 +135,8 @@ def with_feature_headers(uploads: DataFrame) -> DataFrame:
     return files.withColumn("is_refused", F.array_size("missing_features") > 0)
 
 
-def feature_records(files: DataFrame) -> DataFrame:
-    """The well-formed records of `with_feature_headers`, as the basic features and a `status`."""
+def feature_records(uploads: DataFrame) -> DataFrame:
+    """The well-formed records of the uploads, as the basic features and a `status`."""
     is_refused = F.col("is_refused")
     values = {
         name: F.when(~is_refused, read_feature(name, F.col(name))) for name in BASIC_FEATURES
@@ -145,17 +147,18 @@ def feature_records(files: DataFrame) -> DataFrame:
         .otherwise("incomplete")
     )
     return (
-        ledger_csv.well_formed(ledger_csv.explode_records(files))
+        ledger_csv.well_formed(ledger_csv.records_by_file(uploads, with_feature_headers).rows)
         .transform(ledger_csv.with_fields, {name: F.col(f"_{name}") for name in BASIC_FEATURES})
         .withColumns(values)
         .select("file_id", "record_no", *BASIC_FEATURES, status.alias("status"))
     )
 
 
-def typed_records(records: DataFrame) -> DataFrame:
+def typed_records(uploads: DataFrame) -> DataFrame:
     """All records, parsed once: the well-formed ones conformed and recounted within their file.
 
     The others have their `problem` and `record` text. They are nameless, so add to no frequency.
     """
-    refreshed = cleaning.refresh(Ledgers.bounded(ledger_csv.scanned(records), FILE))
+    scanned = ledger_csv.records_by_file(uploads).transform(ledger_csv.scanned)
+    refreshed = cleaning.refresh(scanned.stored(oversized_only=True))
     return refreshed.rows.select(*ledger_csv.RECORD_KEY, *LEDGER_COLUMNS, "problem", "record")

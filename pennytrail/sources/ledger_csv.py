@@ -1,8 +1,9 @@
 """Ledgers as header CSV.
 
 Uploaded files each bring their own header, while Spark's CSV reader applies one header to all
-files. Uploads are therefore held one per row and cut into records with string expressions.
-Our own output, whose layout is known, goes through Spark's reader and writer.
+files. Uploads are therefore held one per row and cut into records with string expressions. The
+records of a large upload are then spread over all tasks, before their fields are split. Large files
+on disk, and our own output, go through Spark's sources.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennytrail.functions.relational import spread, where_derived
+from pennytrail.operators.ledgers import Ledgers, Step, task_row_limit
+from pennytrail.operators.ranking import running_total
 from pennytrail.sources import files
-from pennytrail.sources.csv_lines import join_lines
+from pennytrail.sources.scratch import materialize
 
 # Header names in ledger files, and the columns they fill.
 HEADER_NAMES = {
@@ -31,7 +34,8 @@ HEADER_NAMES = {
 # Field texts that stand for a missing value in an uploaded file.
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-RECORD_KEY = ("file_id", "record_no", "account_id")
+FILE = ("file_id",)
+RECORD_KEY = (*FILE, "record_no", "account_id")
 
 # The most text of one ledger file that a single task is given.
 TASK_BYTES = 16 << 20
@@ -54,15 +58,30 @@ def split_header(uploads: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(headed: DataFrame) -> DataFrame:
-    """One row per data `record` of `split_header`'s files: its `fields`, and any `problem`."""
-    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
-    return _examine(headed.select("*", F.posexplode(lines).alias("record_no", "record")))
+def records_by_file(uploads: DataFrame, headed: Step = split_header) -> Ledgers:
+    """One row per data `record` of the uploads, with its `fields` and any `problem`.
+
+    A file that fits a task stays there, so counting within it needs no further shuffle. A file with
+    more lines or bytes is an oversized ledger. `headed` may add further columns to `split_header`.
+    """
+    size, limit = F.octet_length("csv_text"), task_row_limit(uploads.sparkSession)
+    lines = size - F.octet_length(F.replace("csv_text", F.lit("\n")))
+    is_large = F.coalesce((size > TASK_BYTES) | (size > limit) & (lines > limit), F.lit(False))
+    records = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
+
+    def cut(chosen: DataFrame) -> DataFrame:
+        numbered = F.posexplode(records).alias("record_no", "record")
+        return headed(chosen).select("*", numbered).drop("csv_text")
+
+    if uploads.where(is_large).isEmpty():
+        return Ledgers(FILE, _examine(cut(uploads)))
+    dealt = spread(cut(uploads.where(is_large)), [*FILE, "record_no"])
+    return Ledgers(FILE, _examine(cut(uploads.where(~is_large))), _examine(dealt))
 
 
 def split_records(uploads: DataFrame) -> DataFrame:
-    """`explode_records` of uploaded files. The records of one file stay in one partition."""
-    return explode_records(split_header(uploads))
+    """The rows of `records_by_file`."""
+    return records_by_file(uploads).rows
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -117,13 +136,18 @@ def scanned(records: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """`split_records` of one file of any size; a missing one has none.
 
-    A file above `task_bytes` is read line by line by many tasks, with the same result.
+    A file above `task_bytes` is read line by line by many tasks, with the same result. If a quoted
+    field of it spans lines, one task streams it through Spark's CSV source instead, and deals the
+    records out. That source reads an unclosed quote as a field that runs to the end of the file,
+    and a record has too many fields there only if the first of these is not empty.
     """
     identity = (F.lit(0).cast("bigint").alias(name) for name in ("file_id", "account_id"))
     if not files.exists(spark, path) or files.size(spark, path) <= task_bytes:
         whole = files.read_text_files(spark, path, "*")
         return split_records(whole.select(*identity, F.col("text").alias("csv_text")))
-    records = join_lines(spark, path, _ends_in_quotes)
+    lines = spark.read.option("lineSep", "\n").text(str(path))
+    spans_lines = not lines.where(_ends_in_quotes(F.col("value"))).isEmpty()
+    records = _parsed_records(spark, str(path)) if spans_lines else _numbered_lines(lines)
     header = F.transform(_split_fields(F.col("record")), _unquote)
     header = records.where(F.col("record_no") == 0).select(header).scalar()
     return _examine(records.select(*identity, header.alias("header"), "record_no", "record"))
@@ -158,13 +182,32 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str)
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
 
 
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    record = F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("record")
+    filled = lines.select(place, record).where("record <> ''")
+    counted = running_total(filled, [], ["place"], F.lit(1))
+    return counted.select((F.col("running") - 1).alias("record_no"), "record")
+
+
+def _parsed_records(spark: SparkSession, path: str) -> DataFrame:
+    def read(schema: str | None = None) -> DataFrame:
+        return spark.read.csv(path, schema, multiLine=True, escape='"')
+
+    rows = read(", ".join(f"_{place} STRING" for place in range(len(read().columns) + 1)))
+    numbered = rows.select(F.monotonically_increasing_id().alias("record_no"), "*")
+    quoted = (F.expr(f"""'"' || replace({name}, '"', '""') || '"'""") for name in rows.columns)
+    record = F.make_valid_utf8(F.rtrim(F.array_join(F.array(*quoted), ",", ""), F.lit(",")))
+    dealt = spread(numbered, ["record_no"])
+    return materialize(dealt.select("record_no", record.alias("record")), "records")
+
+
 def _examine(records: DataFrame) -> DataFrame:
     """The data records with their `fields` and `problem`. This is the one rule of all readers."""
     overlong = F.array_size("fields") > F.array_size("header")
     problem = F.when(_is_unclosed(F.col("fields")), "unclosed_quote")
     return (
-        records.drop("csv_text")
-        .where(F.col("record_no") > 0)
+        records.where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("bigint"))
         .withColumn("fields", _split_fields(F.col("record")))
         .withColumn("problem", problem.when(overlong, "too_many_fields"))

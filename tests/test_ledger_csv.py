@@ -7,11 +7,22 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from pennytrail.plans import audits, ingest
+from pennytrail.operators.ledgers import TASK_ROWS_SETTING
+from pennytrail.plans import audits, ingest, ingest_sql
 from pennytrail.sources import ledger_csv
 from pennytrail.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, deliver, frame, records, settings, stored, values
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    frame,
+    records,
+    run_sql,
+    settings,
+    stored,
+    values,
+)
 
 
 def uploads(*texts):
@@ -128,19 +139,47 @@ def test_one_large_file_is_read_by_header_name(spark, tmp_path):
         ledger_csv.read_ledger_csv(spark, path, strict=True).collect()
 
 
-@pytest.mark.parametrize("ending", ["", '\n"open,5\r\nlost,6'])
-def test_a_file_read_by_many_tasks_has_the_same_good_and_bad_records(spark, tmp_path, ending):
-    generator, path = random.Random(8), tmp_path / "ledger.csv"
-    debris = "".join(
-        generator.choices(["a", "é", ",", '"', '""', "\n", "\r\n", ',"', '",'], k=9000)
-    )
-    text = f'\ufeff\n"nombre",monto,id\ntea,2,,,x\n{debris}x"\n{ending}'
+def read_as_large_file(spark, path, text):
     path.write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        by_lines = ledger_csv.scanned(ledger_csv.read_records(spark, path, task_bytes=0))
-    as_upload = ledger_csv.scanned(split(spark, text))
-    assert_same_rows(by_lines.drop("account_id"), as_upload.drop("account_id"))
-    assert len(set(values(by_lines, "problem", "record_no"))) == (3 if ending else 2)
+        found = ledger_csv.read_records(spark, path, task_bytes=0)
+    return ledger_csv.scanned(found).drop("account_id")
+
+
+def test_a_file_read_by_many_tasks_has_the_same_good_and_bad_records(spark, tmp_path):
+    pieces = ["a", "é", ",", 'a"', ',"x,""y" ', "\n", "\r\n"]
+    debris = "".join(random.Random(8).choices(pieces, k=9000))
+    text = f'\ufeff\n"nombre",monto,id\ntea,2,,,x\n{debris}'
+    by_lines = read_as_large_file(spark, tmp_path / "ledger.csv", text)
+    assert_same_rows(by_lines, ledger_csv.scanned(split(spark, text)).drop("account_id"))
+    assert set(values(by_lines, "problem", "record_no")) == {None, "too_many_fields"}
+
+
+def test_a_large_file_with_quoted_line_breaks_differs_only_in_an_unclosed_quote(spark, tmp_path):
+    generator, text = random.Random(9), io.StringIO()
+    fields = (f"x{random_text(generator)}".replace("\r", "") for _ in range(2700))
+    rows = [[next(fields) for _ in range(2 + n % 3)] for n in range(900)]
+    csv.writer(text, lineterminator="\n").writerows([["nombre", "monto", "id"], [], *rows])
+    cut_off = f'\ufeff{text.getvalue()}"open,5\nlost'
+    found = read_as_large_file(spark, tmp_path / "ledger.csv", cut_off)
+    as_upload = ledger_csv.scanned(split(spark, text.getvalue()))
+    closed = found.where("record_no <= 900")
+    assert_same_rows(closed.drop("record"), as_upload.drop("account_id", "record"))
+    assert found.where("record_no = 901").first()["expense_name"] == "open,5\nlost"
+
+
+def test_one_hot_upload_is_parsed_and_counted_by_many_tasks(spark, tmp_path):
+    header, line = "nombre,monto,fecha,hora\n", '"tea\nfor two",2,2025-03-01,8:00\n'
+    files = uploads(header + line * 8000 + 'bus\n1,2,3,4,5\n"cut', header + line * 3, None)
+    data_dir = deliver(tmp_path, ledger_files=files)
+    with settings(spark, {TASK_ROWS_SETTING: 1000}):
+        table = frame(spark, SCHEMAS["ledger_files"], files)
+        for rows in (ledger_csv.split_records(table), ingest.typed_records(table)):
+            tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+            assert max(task["count"] for task in tasks) < 8000 / 3
+        for job in (ingest.import_ledger_files, ingest.prepare_csv_job, ingest.resolve_features):
+            expected = run_sql(data_dir, getattr(ingest_sql, job.__name__.upper()))
+            assert_same_rows(job(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("text", [None, "", "id,nombre\n"])
