@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,3 +52,13 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose account occurs in `others`."""
     return splittable_join(rows, others.select(*ACCOUNT).distinct(), ACCOUNT, "semi")
+
+
+def per_account(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row of named aggregates for each account."""
+    return rows.groupBy(*ACCOUNT).agg(*named(aggregates))
+
+
+def side_by_side(*tables: DataFrame) -> DataFrame:
+    """Tables of at most one row per account, as one row for every account in any of them."""
+    return reduce(lambda left, right: left.join(right, list(ACCOUNT), "full"), tables)

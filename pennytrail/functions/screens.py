@@ -1,7 +1,7 @@
 """Bloom filters as small tables, to drop rows before a shuffle when their partners are too many.
 
-A screen lets every member through, and few other values while it has up to some millions of members.
-Beyond that it lets more through, but it never grows. An exact step must follow it.
+A screen lets every member through, and few other values while it has up to some millions of
+members. Beyond that it lets more through, but it never grows. An exact step must follow it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ def screened(rows: DataFrame, hashed: Column, screen: DataFrame) -> DataFrame:
     """The rows whose hash may be a member of the screen. They stay where they are."""
     bits = _bits(hashed)
     has_bits = F.col("_screen_bits").bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(screen), (_word(hashed) == F.col("_screen_word")) & has_bits, "semi")
+    is_own_word = _word(hashed) == F.col("_screen_word")
+    return rows.join(F.broadcast(screen), is_own_word & has_bits, "semi")
 
 
 def _word(hashed: Column) -> Column:

@@ -96,12 +96,13 @@ def stack(history: DataFrame, current: DataFrame) -> DataFrame:
     return as_raw(history, HISTORY).unionByName(as_raw(current, CURRENT), allowMissingColumns=True)
 
 
-def monthly_counts(rows: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """The `frequency` per name and month of the named and dated rows of a batch or stream."""
+def monthly_counts(rows: DataFrame, keys: Sequence[str] = ACCOUNT, **parts: Column) -> DataFrame:
+    """The `frequency` per name and month of the named and dated rows, and that of some `parts`."""
+    counted = {"frequency": _is_countable(), **parts}
     return (
-        rows.select(*keys, *named(habit_columns()))
+        rows.withColumns(habit_columns())
         .groupBy(*keys, *HABIT)
-        .agg(F.count_if(_is_countable()).alias("frequency"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
         # Filtering on the count rather than on the rows parses each name and date only once.
         .where(F.col("frequency") > 0)
     )

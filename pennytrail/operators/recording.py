@@ -58,7 +58,7 @@ def validate_distinct(submissions: DataFrame) -> DataFrame:
     return validate(submissions.dropDuplicates(["submission_id"]))
 
 
-def accepted(validated: DataFrame) -> DataFrame:
+def accepted(validated: DataFrame, *extra: Column) -> DataFrame:
     """The accepted submissions as ledger rows that still lack an id and a frequency."""
     return where_derived(validated, F.isnull("reject_reason")).select(
         "account_id",
@@ -66,6 +66,7 @@ def accepted(validated: DataFrame) -> DataFrame:
         F.col("submission_id").alias("origin_id"),
         "submitted_at",
         *SUBMITTED_FIELDS,
+        *extra,
     )
 
 
@@ -93,11 +94,10 @@ def append(
 ) -> DataFrame:
     """Append `new` rows to conformed ledgers and recount all frequencies.
 
-    New rows get consecutive ids in `order`, after their ledger's largest id or from 1. `changed`
-    marks them, and the old rows whose frequency moved.
+    New rows get consecutive ids in `order`, after their ledger's largest id or from 1.
     """
     is_new = F.col("_is_new")
-    rows = stored.withColumns({"_is_new": F.lit(False), "_was": F.col("frequency")}).unionByName(
+    rows = stored.withColumn("_is_new", F.lit(False)).unionByName(
         new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
     next_id = F.coalesce("_last_id", F.lit(0)) + F.col("_place")
@@ -108,8 +108,7 @@ def append(
         .numbered("_place", order, only=is_new)
         .with_columns(expense_id=F.when(is_new, next_id).otherwise(F.col("expense_id")))
     )
-    changed = is_new | (F.col("frequency") != F.col("_was"))
-    return cleaning.recount(numbered).rows.select(*stored.columns, changed.alias("changed"))
+    return cleaning.recount(numbered).rows.select(*stored.columns)
 
 
 def last_command(commands: DataFrame, *kinds: str) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pennytrail.operators import cleaning, recording
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
+from pennytrail.plans.figures import LiveFigures
 from pennytrail.plans.workspace import Stage, Workspace
 from pennytrail.schema import ACCOUNT, CURRENT, LINE
 from pennytrail.sources import ledger_csv
-from pennytrail.sources.buckets import Touched
 from pennytrail.sources.store import Store
 
 # For each input table, the stores that amend it.
@@ -38,9 +38,6 @@ HISTORY_CSV = (
 # Rows that jobs add to a ledger are numbered in ranges of this size, after those it had.
 _LINE_RANGE = 1 << 60
 
-# Starts the tag that says which state of its input table a store has taken in.
-_SOURCE = "from."
-
 
 @dataclass(frozen=True)
 class Books:
@@ -61,11 +58,11 @@ class Books:
 
     def source_tag(self, table: str) -> str:
         """The tag for a write that takes in the whole of an input table as it is now."""
-        return _SOURCE + self.workspace.stage(table).tag
+        return self.workspace.stage(table).tag()
 
     def is_in_step(self, store: Store, table: str) -> bool:
         """Whether a store has taken in the input table as it is now."""
-        return store.exists() and store.newest_tag(_SOURCE) == self.source_tag(table)
+        return store.exists() and store.holds(self.source_tag(table))
 
     def budgets(self) -> DataFrame:
         """Each account's `budget`: that of its last applied command, or else of `accounts`."""
@@ -83,7 +80,7 @@ class Books:
 
     def history(self) -> DataFrame:
         """The rows of `history_expenses`, and after them those that were archived since."""
-        archive, saved = self.workspace.store("archived_history"), self.workspace.store("history")
+        archive, saved = self.archive, self.workspace.store("history")
         if self.is_in_step(saved, "history_expenses"):
             rows = read_history_csv(self.workspace.spark, saved.folders()[-1])
         else:
@@ -99,14 +96,38 @@ class Books:
         """The store of the open ledgers."""
         return self.workspace.store("ledger", ROW_KEY)
 
+    @cached_property
+    def archive(self) -> Store:
+        """The store of the history together with the rows that were moved there."""
+        return self.workspace.store("archived_history", ACCOUNT)
+
+    @cached_property
+    def wiped_rows(self) -> Store:
+        """The keys of the input rows that wipes have discarded."""
+        return self.workspace.store("wiped_rows", ROW_KEY)
+
+    @cached_property
+    def figures(self) -> LiveFigures:
+        """The totals and counts that follow the stored open ledgers."""
+        return LiveFigures(self.workspace, self.ledger)
+
+    def write_ledger(self, rows: DataFrame, *tags: str, accounts: DataFrame | None = None) -> None:
+        """Store all open ledgers, or those of some `accounts`, and have the live figures follow."""
+        before, rows = self.ledger.version(), rows.select(*STORED_COLUMNS)
+        if accounts is None:
+            self.ledger.replace(rows, *tags, self.ledger_tag())
+        else:
+            self.ledger.upsert(rows, *tags, self.ledger_tag(), replacing=accounts)
+        self.figures.follow(accounts, before)
+
     def ledger_tag(self) -> str:
-        """The tag for a write that replaces all open ledgers."""
+        """The tag of open ledgers that are up to date."""
         retired = [self.workspace.store(name).version() for name in AMENDED_BY["current_expenses"]]
-        return _SOURCE + self._entries.then(retired=retired[1:]).tag
+        return self._entries.then(retired=retired[1:]).tag()
 
     def is_ledger_in_step(self) -> bool:
         """Whether the stored open ledgers are up to date, so that they can be changed in part."""
-        return self.ledger.exists() and self.ledger.newest_tag(_SOURCE) == self.ledger_tag()
+        return self.ledger.exists() and self.ledger.holds(self.ledger_tag())
 
     def open_ledger(self) -> DataFrame:
         """The open ledgers in `STORED_COLUMNS`. Unless they are in step, frequencies may be stale.
@@ -134,31 +155,36 @@ class Books:
         """The rows of `current_expenses` in `STORED_COLUMNS`."""
         return recording.as_stored(self.workspace.table("current_expenses")).select(*STORED_COLUMNS)
 
-    def without_retired(self, rows: DataFrame, accounts: Touched | None = None) -> DataFrame:
+    def without_retired(self, rows: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
         """The rows that have not left the open ledger before, by archiving or by a wipe."""
         gone = []
-        if self.workspace.store("archived_history").exists():
+        if self.archive.exists():
             gone.append(self._archived(accounts))
-        if (wiped := self.workspace.store("wiped_rows")).exists():
-            gone.append(wiped.read(accounts))
+        if self.wiped_rows.exists():
+            gone.append(self.wiped_rows.read(accounts))
         return reduce(lambda left, right: left.join(right, list(ROW_KEY), "anti"), gone, rows)
 
     def enlarged_history(self, closing: DataFrame) -> DataFrame:
         """What `archived_history` holds once the open rows `closing` have joined it."""
         moved = closing
-        if self.workspace.store("archived_history").exists():
+        if self.archive.exists():
             before = self._archived().select(*STORED_COLUMNS)
             corrected = self.entered().join(before, list(ROW_KEY), "semi")
             moved = moved.unionByName(overlay(before, corrected, ROW_KEY))
         rows = cleaning.stack(self.workspace.table("history_expenses"), _with_line_id(moved))
         return cleaning.refresh(Ledgers.of(rows)).rows.select("source", "line_id", *STORED_COLUMNS)
 
+    def enlarged_accounts(self, closing: DataFrame) -> DataFrame:
+        """`enlarged_history` of the accounts in `closing` alone, if the archive is in step."""
+        moved = _with_line_id(closing).withColumn("source", F.lit(CURRENT))
+        return cleaning.recount(Ledgers.of(self.archive.read(closing).unionByName(moved))).rows
+
     @cached_property
     def _entries(self) -> Stage:
         return self.workspace.stage("current_expenses")
 
-    def _archived(self, accounts: Touched | None = None) -> DataFrame:
-        rows = self.workspace.store("archived_history").read(accounts)
+    def _archived(self, accounts: DataFrame | None = None) -> DataFrame:
+        rows = self.archive.read(accounts)
         return rows.where(F.col("source") == CURRENT)
 
 

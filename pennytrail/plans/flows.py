@@ -6,12 +6,10 @@ run takes in what was added to the inputs. Each flow returns one row per account
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennytrail.functions.relational import named
+from pennytrail.functions.relational import per_account, side_by_side
 from pennytrail.operators import recording, scoring
 from pennytrail.plans import ingest, ledgers, models, upkeep
 from pennytrail.plans.analyses import ANALYSIS_INPUTS, Analysis, analyze_open_ledgers
@@ -40,12 +38,12 @@ def run_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None =
         record_and_analyze, lambda: _train_and_score(books)
     )
     is_scored = F.col("status") == scoring.SCORED
-    overview = _side_by_side(
-        _per_account(books.ledger.read(), n_recorded=_recorded(), n_expenses=F.count("*")),
-        _per_account(workspace.store("rejected_submissions").read(), n_rejected=F.count("*")),
+    overview = side_by_side(
+        per_account(books.ledger.read(), n_recorded=_recorded(), n_expenses=F.count("*")),
+        per_account(workspace.store("rejected_submissions").read(), n_rejected=F.count("*")),
         totals.select(*ACCOUNT, F.lit(True).alias("analyzed"), *SPEND_COLUMNS, "micro_pct"),
         loaded.select(*ACCOUNT, "trained", "best_k"),
-        _per_account(scores, n_scored=F.count_if(is_scored), n_refused=F.count_if(~is_scored)),
+        per_account(scores, n_scored=F.count_if(is_scored), n_refused=F.count_if(~is_scored)),
     )
     counts = dict.fromkeys(("n_recorded", "n_rejected", "n_expenses", "n_scored", "n_refused"), 0)
     return overview.fillna({**counts, "analyzed": False, "trained": False}).select(
@@ -77,18 +75,18 @@ def close_month(
     (loaded, scores), exported = workspace.together(
         lambda: _train_and_score(books), lambda: upkeep.export_ledger_csv(*folders)
     )
-    archived = workspace.store("archived_history").read().where(F.col("source") == CURRENT)
+    archived = books.archive.read().where(F.col("source") == CURRENT)
     entries = archived.unionByName(books.ledger.read(), allowMissingColumns=True)
     scored = F.when(F.col("status") == scoring.SCORED, F.col("cluster")).alias("cluster")
     by_cluster = scores.groupBy(*ACCOUNT, scored).agg(F.count(scored).alias("n"))
     is_cluster = F.isnotnull("cluster")
-    overview = _side_by_side(
+    overview = side_by_side(
         workspace.table("account_commands").select(*ACCOUNT).distinct(),
         workspace.table("expense_submissions").select(*ACCOUNT).distinct(),
         budgets.select(*ACCOUNT, "budget"),
-        _per_account(entries, n_recorded=_recorded(), n_archived=F.count("source")),
+        per_account(entries, n_recorded=_recorded(), n_archived=F.count("source")),
         loaded.withColumnRenamed("budget", "model_budget").drop(*SPEND_COLUMNS),
-        _per_account(
+        per_account(
             by_cluster,
             n_scored=F.sum("n"),
             _scored=F.map_from_entries(
@@ -96,7 +94,7 @@ def close_month(
             ),
         ),
         ledgers.ledger_summary(*folders),
-        _per_account(exported, n_exported=F.count("*")),
+        per_account(exported, n_exported=F.count("*")),
     )
     counts = ("n_recorded", "n_archived", "n_rows", "n_scored", "n_expenses", "n_exported")
     defaults = {**dict.fromkeys(counts, 0), "total_spend": 0, "trained": False}
@@ -143,14 +141,14 @@ def analyze_uploaded_ledgers(
 
     imported, _ = workspace.together(lambda: ingest.import_uploads(workspace), store_history)
     last = F.max(F.struct("uploaded_at", "file_id"))["file_id"]
-    newest = _per_account(imported.where(F.isnull("record_no")), file_id=last)
+    newest = per_account(imported.where(F.isnull("record_no")), file_id=last)
     newest = imported.join(newest.select("file_id"), "file_id", "semi")
     version = workspace.store("imported_ledgers").version()
     stage = books.stage("history_expenses", "accounts", imported=version).under("upload_analysis")
     result = Analysis.run(books, stage, ingest.imported_rows(newest), ledger_csv.RECORD_KEY)
     totals = result.publish_findings()["totals"]
     n_malformed = F.count("problem")
-    files = _per_account(
+    files = per_account(
         newest,
         file_id=F.max("file_id"),
         n_expenses=F.count("record_no") - n_malformed,
@@ -158,7 +156,7 @@ def analyze_uploaded_ledgers(
     )
     fits = result.segmentation.best().select(*ACCOUNT, "k", "silhouette", "centroids")
     status = F.when(F.col("n_expenses") == 0, "empty").when(F.isnull("k"), "too_little_data")
-    return _side_by_side(files, totals.drop("n_expenses"), fits).select(
+    return side_by_side(files, totals.drop("n_expenses"), fits).select(
         *files.columns,
         status.otherwise("analyzed").alias("status"),
         *SPEND_COLUMNS,
@@ -177,12 +175,3 @@ def _train_and_score(books: Books) -> tuple[DataFrame, DataFrame]:
 
 def _recorded() -> Column:
     return F.count_if(F.col("origin") == recording.SUBMISSION)
-
-
-def _per_account(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    return rows.groupBy(*ACCOUNT).agg(*named(aggregates))
-
-
-def _side_by_side(*tables: DataFrame) -> DataFrame:
-    """Tables of at most one row per account, as one row for every account in any of them."""
-    return reduce(lambda left, right: left.join(right, list(ACCOUNT), "full"), tables)

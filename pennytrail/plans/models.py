@@ -133,12 +133,13 @@ def retrain_requested_models(
     saved, store = workspace.table("saved_models"), workspace.store("models", ACCOUNT)
     requested = recording.last_command(workspace.table("account_commands"), recording.TRAIN)
     if not books.is_in_step(store, "saved_models"):
-        store.replace(books.models(), books.source_tag("saved_models"))
-    tag = books.stage(*TRAINING_INPUTS, "account_commands", into=store.folders()[0]).tag
+        store.replace(books.models(), books.source_tag("saved_models"), "retrained.none")
+    tag = books.stage(*TRAINING_INPUTS, "account_commands").tag("retrained")
     if not store.holds(tag):
         with scratch_scope(spark):
             history = of_accounts(books.history(), requested)
-            store.add(fresh_models(history, books.budgets(), requested), tag)
+            fresh = fresh_models(history, books.budgets(), requested)
+            store.upsert(fresh, tag, replacing=requested)
     retrained = F.when(F.col("_saved"), "replaced").otherwise("inserted")
     outcome = F.when(F.isnull("command_id"), "kept").otherwise(retrained)
     models = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import valid_date
@@ -16,13 +16,13 @@ from pennytrail.functions.money import usable_budget
 from pennytrail.functions.relational import of_accounts
 from pennytrail.operators import analysis, cleaning, recording, summaries
 from pennytrail.operators.ledgers import Ledgers
-from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
+from pennytrail.operators.recording import ROW_KEY
 from pennytrail.plans.books import Books, overlay, read_history_csv
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import ACCOUNT, CURRENT, HISTORY, LEDGER_COLUMNS, ensure_columns
 from pennytrail.sources import ledger_csv
-from pennytrail.sources.buckets import Touched
 from pennytrail.sources.scratch import materialize, scratch_scope
+from pennytrail.sources.store import Store
 from pennytrail.sources.tables import locate
 
 __all__ = [
@@ -40,35 +40,101 @@ __all__ = [
 def record(books: Books, submissions: DataFrame, tag: str) -> DataFrame:
     """Merge raw submissions into `ledger` and `rejected_submissions`, each at most once.
 
-    While the stored ledger is in step with its inputs, only the accounts with new expenses are read
-    and recounted, and only their new and changed rows are written. Expenses that were archived, or
-    sent before an applied wipe, stay out. Returns the other accepted ones, whether new or not.
+    While the stored ledger is in step with its inputs, only the buckets of the accounts with new
+    expenses are read and rewritten. Expenses that were archived, or sent before an applied wipe,
+    stay out. Returns the other accepted ones, whether new or not.
     """
     workspace, ledger, is_in_step = books.workspace, books.ledger, books.is_ledger_in_step()
-    rejects = workspace.log("rejected_submissions")
+    rejects = workspace.store("rejected_submissions", (*ACCOUNT, "submission_id"))
     validated = materialize(recording.validate_distinct(submissions), "submissions")
-    touched = Touched.by(validated) if ledger.exists() else None
-    accepted, rejected = recording.accepted(validated), recording.rejected(validated)
-    accepted = books.without_retired(accepted, touched)
+    accepted = books.without_retired(recording.accepted(validated), validated)
     if (wipes := workspace.store("applied_wipes", ACCOUNT)).exists():
-        accepted = recording.sent_since(accepted, wipes.read(touched))
-    if rejects.exists():
-        rejected = rejected.join(rejects.read(touched), "submission_id", "anti")
+        accepted = recording.sent_since(accepted, wipes.read(validated))
 
     def append_accepted() -> None:
-        if not is_in_step:
-            stored = books.open_ledger()
-            new = accepted.join(stored, list(ROW_KEY), "anti") if ledger.exists() else accepted
-            ledger.replace(recording.append(stored, new).drop("changed"), tag, books.ledger_tag())
-        elif not ledger.holds(tag):
-            stored = materialize(ledger.read(touched), "touched-ledgers")
-            merged = recording.append(stored, accepted.join(stored, list(ROW_KEY), "anti"))
-            ledger.add(merged.where("changed").drop("changed"), tag)
-
-    workspace.together(lambda: rejects.add(rejected, tag), append_accepted)
+        if is_in_step and ledger.holds(tag):
+            books.figures.follow()
+            return
+        touched = validated if is_in_step else None
+        stored = materialize(ledger.read(touched), "touched") if is_in_step else books.open_ledger()
+        new = accepted.join(stored, list(ROW_KEY), "anti") if ledger.exists() else accepted
+        books.write_ledger(recording.append(stored, new), tag, accounts=touched)
+
+    workspace.together(lambda: rejects.upsert(recording.rejected(validated), tag), append_accepted)
     return accepted
 
 
+def wipe(books: Books, commands: DataFrame, tag: str, sent: Store | None = None) -> None:
+    """Apply each account's last `reset` or `load_starter`, unless a later one has been applied.
+
+    `applied_wipes` remembers the commands, so that none of them strikes a second time, and
+    `wiped_rows` the input rows they discarded, so that none of those comes back. With `sent`, a
+    store of when recorded expenses were `submitted_at`, a wipe spares those that were not sent
+    before it.
+    """
+    applied, wipes = books.workspace.store("applied_wipes", ACCOUNT), recording.last_wipes(commands)
+    if applied.exists():
+        wipes = recording.issued_after(wipes, applied.read(wipes))
+    wipes, is_in_step = materialize(wipes, "wipes"), books.is_ledger_in_step()
+    is_news = not (applied.exists() and wipes.isEmpty())
+    if is_news and not books.ledger.holds(tag):
+        rows = books.ledger.read(wipes) if is_in_step else books.open_ledger()
+        entered = rows.where(F.col("origin") == recording.LEDGER).select(*ROW_KEY)
+        books.wiped_rows.upsert(of_accounts(entered, wipes), tag)
+        kept = recording.apply_wipes(rows, wipes, books.workspace.table("starter_expenses"))
+        if sent:
+            spared = recording.sent_since(sent.read(wipes), wipes)
+            kept = kept.unionByName(rows.join(spared, list(ROW_KEY), "semi"))
+        books.write_ledger(_recounted(kept), tag, accounts=wipes if is_in_step else None)
+    store_open_ledger(books)
+    if is_news:
+        applied.upsert(wipes, tag)
+
+
+def archive(books: Books, is_closed: Column, among: DataFrame | None = None) -> None:
+    """Move the open rows that meet a condition, or only those `among` some, into the history.
+
+    The history is written first. From then on `Books` leaves its rows out of the open ledger, so
+    even after a stop no row is in neither or in both. While both stores are in step with their
+    inputs, only the buckets of the accounts with such rows are rewritten.
+    """
+    inputs = books.workspace.stage("history_expenses", "current_expenses").tag("ledgers")
+    is_in_step = books.archive.holds(inputs) and books.is_ledger_in_step()
+    rows = books.ledger.read(among) if is_in_step else books.open_ledger()
+    closing = rows.where(is_closed)
+    closing = closing if among is None else closing.join(among, list(ROW_KEY), "semi")
+    with scratch_scope(rows.sparkSession):
+        closing = materialize(closing, "closing")
+        if not books.archive.holds(inputs):
+            whole = books.enlarged_history(closing)
+            books.archive.replace(whole, inputs, books.source_tag("history_expenses"))
+        elif not closing.isEmpty():
+            books.archive.upsert(books.enlarged_accounts(closing), replacing=closing)
+        if not books.is_ledger_in_step():
+            rows = books.ledger.read(closing) if is_in_step else rows
+            staying = _recounted(rows.join(closing, list(ROW_KEY), "anti"))
+            books.write_ledger(staying, accounts=closing if is_in_step else None)
+    books.figures.follow()
+
+
+def dated_before(cutoff: str) -> Column:
+    """Whether a row has a valid date before this ISO day."""
+    return valid_date("txn_date") < date.fromisoformat(cutoff)
+
+
+def store_open_ledger(books: Books) -> None:
+    """Bring `ledger` in step with its inputs, and the live figures with it."""
+    if not books.is_ledger_in_step():
+        with scratch_scope(books.workspace.spark):
+            books.write_ledger(_recounted(books.open_ledger()))
+    books.figures.follow()
+
+
+def store_both_ledgers(books: Books) -> None:
+    """Bring `ledger` and `archived_history` in step with their inputs, without moving a row."""
+    archive(books, F.lit(False))
+
+
 def record_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate new expenses, number them, append them to `ledger` and refresh its frequencies."""
     books = Books.at(spark, data_dir, output_dir)
@@ -78,26 +144,11 @@ def record_expenses(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def replace_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply each account's last `reset` or `load_starter` command to `ledger`.
-
-    `applied_wipes` remembers the commands, so that none of them strikes a second time, and
-    `wiped_rows` the input rows they discarded, so that none of those comes back.
-    """
+    """Apply each account's last `reset` or `load_starter` command to `ledger`; see `wipe`."""
     books = Books.at(spark, data_dir, output_dir)
-    workspace = books.workspace
-    applied, tag = workspace.store(
-        "applied_wipes", ACCOUNT
-    ), workspace.stage("account_commands").tag
-    wipes = recording.last_wipes(workspace.table("account_commands"))
-    if applied.exists():
-        wipes = recording.issued_after(wipes, applied.read())
-    if not (books.ledger.holds(tag) and books.is_ledger_in_step()):
-        rows = books.open_ledger()
-        if not books.ledger.holds(tag):
-            workspace.store("wiped_rows").add(_entries_of(books, wipes), tag)
-            rows = recording.apply_wipes(rows, wipes, workspace.table("starter_expenses"))
-        _replace_open_ledger(books, rows, tag)
-    applied.add(wipes, tag)
+    tag = books.workspace.stage("account_commands").tag("commands")
+    with scratch_scope(spark):
+        wipe(books, books.workspace.table("account_commands"), tag)
     return books.ledger.read()
 
 
@@ -118,8 +169,9 @@ def replay_ledger_log(
         start, new = books.without_retired(start), books.without_retired(new)
         order = ("submitted_at", "origin_id")
         rebuilt = recording.append(start, materialize(new, "submissions"), order)
-        workspace.store("wiped_rows").add(_entries_of(books, wipes))
-        books.ledger.replace(rebuilt.drop("changed"), books.ledger_tag())
+        discarded = of_accounts(books.entered().select(*ROW_KEY), wipes)
+        books.wiped_rows.upsert(books.without_retired(discarded))
+        books.write_ledger(rebuilt)
     workspace.store("applied_wipes", ACCOUNT).replace(wipes)
     return books.ledger.read()
 
@@ -146,9 +198,8 @@ def reclassify_after_append(
 
         def changed_rows() -> DataFrame:
             figures = F.struct("frequency", "category")
-            without = report.replace(
-                classify(history, ledger.join(accepted, list(ROW_KEY), "anti"))
-            )
+            without = classify(history, ledger.join(accepted, list(ROW_KEY), "anti"))
+            without = report.replace(without, "changes.none")
             after = classify(of_accounts(history, accepted), of_accounts(ledger, accepted))
             paired = after.join(
                 without.select(*ROW_KEY, figures.alias("before")), list(ROW_KEY), "left"
@@ -157,7 +208,7 @@ def reclassify_after_append(
 
         report = books.workspace.store("ledger_report", ROW_KEY)
         changes = stage.publish("report_changes", changed_rows)
-        report.add(changes.drop("before"), stage.tag)
+        report.upsert(changes.drop("before"), stage.tag("changes"))
     return changes.select(
         "origin",
         "origin_id",
@@ -217,22 +268,10 @@ def export_ledger_csv(
 def archive_closed_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2025-03-01"
 ) -> DataFrame:
-    """Move open rows dated before `cutoff` from `ledger` to `archived_history`; recount both.
-
-    The history is written first. From then on `Books` leaves its rows out of the open ledger, so
-    even after a stop no row is in neither or in both.
-    """
+    """Move open rows dated before `cutoff` from `ledger` to `archived_history`; see `archive`."""
     books = Books.at(spark, data_dir, output_dir)
-    archive, rows = books.workspace.store("archived_history"), books.open_ledger()
-    is_closed = F.coalesce(valid_date("txn_date") < date.fromisoformat(cutoff), F.lit(False))
-    inputs = books.workspace.stage("history_expenses", "current_expenses").tag
-    if not (archive.holds(inputs) and rows.where(is_closed).isEmpty()):
-        with scratch_scope(spark):
-            enlarged = books.enlarged_history(rows.where(is_closed))
-            archive.replace(enlarged, inputs, books.source_tag("history_expenses"))
-    if not books.is_ledger_in_step():
-        _replace_open_ledger(books, rows.where(~is_closed))
-    past = archive.read().withColumn("target", F.lit(HISTORY))
+    archive(books, dated_before(cutoff))
+    past = books.archive.read().withColumn("target", F.lit(HISTORY))
     current = books.open_rows().withColumns(dict.fromkeys(("source", "target"), F.lit(CURRENT)))
     return past.unionByName(current).select(
         "source", "line_id", "target", *ACCOUNT, *LEDGER_COLUMNS
@@ -263,23 +302,16 @@ def apply_budget_changes(
         kept = accounts.select(*ACCOUNT, budget, F.lit("kept").alias("outcome"))
         kept = earlier.limit(0).unionByName(kept, allowMissingColumns=True)
         store.replace(overlay(kept, earlier), books.source_tag("accounts"))
-    changes = with_outcome(recording.issued_after(commands, store.read()))
-    store.add(changes, workspace.stage("account_commands").tag)
+    changes = with_outcome(recording.issued_after(commands, store.read(commands)))
+    store.upsert(changes, workspace.stage("account_commands").tag("commands"))
     return store.read().drop("issued_at")
 
 
 def _record_submitted(books: Books) -> DataFrame:
     workspace = books.workspace
-    tag = workspace.stage("expense_submissions").tag
+    tag = workspace.stage("expense_submissions").tag("submissions")
     return record(books, workspace.table("expense_submissions"), tag)
 
 
-def _replace_open_ledger(books: Books, rows: DataFrame, *tags: str) -> None:
-    with scratch_scope(rows.sparkSession):
-        recounted = cleaning.recount(Ledgers.of(rows)).rows.select(*STORED_COLUMNS)
-        books.ledger.replace(recounted, *tags, books.ledger_tag())
-
-
-def _entries_of(books: Books, accounts: DataFrame) -> DataFrame:
-    """The keys of these accounts' input rows that are still open."""
-    return books.without_retired(of_accounts(books.entered().select(*ROW_KEY), accounts))
+def _recounted(rows: DataFrame) -> DataFrame:
+    return cleaning.recount(Ledgers.of(rows)).rows

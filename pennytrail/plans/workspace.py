@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
@@ -11,29 +11,21 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from pennytrail.schema import ACCOUNT
 from pennytrail.sources import files, tables
 from pennytrail.sources.scratch import scratch_path, scratch_scope
 from pennytrail.sources.store import Store
 
+# The subfolder in which streams keep their progress.
+CHECKPOINTS = "checkpoints"
 
-class Workspace:
-    """A folder of input tables and a folder of output stores.
 
-    With `by_account`, the stores that are keyed by account are laid out for small batches.
-    """
+class Workspace:
+    """A folder of input tables and a folder of output stores."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        output_dir: str | None = None,
-        by_account: bool = False,
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or scratch_path(spark, "output"))
-        self.by_account = by_account
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -45,12 +37,26 @@ class Workspace:
 
     def store(self, name: str, key: tuple[str, ...] = ()) -> Store:
         """An output table."""
-        by_account = self.by_account and key[:1] == ACCOUNT
-        return Store(self.spark, f"{self.output_dir}/{name}", key, by_account)
-
-    def log(self, name: str) -> Store:
-        """An output table that is only appended to, and looked up by account."""
-        return Store(self.spark, f"{self.output_dir}/{name}", by_account=self.by_account)
+        return Store(self.spark, f"{self.output_dir}/{name}", key)
+
+    def stores(self, folder: str = "") -> Iterator[Store]:
+        """Every store in the output folder."""
+        names = files.subfolders(self.spark, f"{self.output_dir}/{folder}")
+        if any(name.startswith("write=") for name in names):
+            yield self.store(folder.rstrip("/"))
+            return
+        for name in names:
+            if name != CHECKPOINTS and not name.endswith(".parquet"):
+                yield from self.stores(f"{folder}{name}/")
+
+    def purge(self) -> None:
+        """`Store.purge` all stores."""
+        for store in self.stores():
+            store.purge()
+
+    def superseded(self) -> list[str]:
+        """The paths that no store needs any more."""
+        return [f"{store.path}/{name}" for store in self.stores() for name in store.superseded()]
 
     def stage(self, *inputs: str, **settings: object) -> Stage:
         """The stage whose results depend on exactly these input tables and settings."""
@@ -61,7 +67,7 @@ class Workspace:
     def together(self, *actions: Callable[[], object]) -> list:
         """Run independent Spark actions side by side, and return their results in order."""
         inherit = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(len(actions)) as pool:
+        with ThreadPoolExecutor(len(actions) or 1) as pool:
             running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
             return [future.result() for future in running]
 
@@ -75,18 +81,26 @@ class Stage:
     """
 
     workspace: Workspace
-    tag: str
+    digest: str
+
+    def tag(self, name: str = "from") -> str:
+        """The tag of this stage. That named `from` says what a whole table was made from."""
+        return f"{name}.sha{self.digest}"
+
+    def has_published(self, *names: str) -> bool:
+        """Whether these outputs are up to date."""
+        return all(self.workspace.store(name).holds(self.tag()) for name in names)
 
     def then(self, **settings: object) -> Stage:
         """A stage that depends on this one and on further settings."""
-        state = repr((self.tag, sorted(settings.items())))
+        state = repr((self.digest, sorted(settings.items())))
         return Stage(self.workspace, hashlib.sha256(state.encode()).hexdigest()[:16])
 
     def under(self, folder: str) -> Stage:
         """The same stage, publishing to a subfolder of the output folder."""
         outer = self.workspace
         inner = Workspace(outer.spark, outer.data_dir, f"{outer.output_dir}/{folder}")
-        return Stage(inner, self.tag)
+        return Stage(inner, self.digest)
 
     def publish(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
@@ -96,10 +110,10 @@ class Stage:
         The intermediate tables that `build` makes are discarded.
         """
         store = self.workspace.store(name)
-        if store.newest_tag() == self.tag:
+        if self.has_published(name):
             return store.read()
         with scratch_scope(self.workspace.spark):
-            return store.replace(build(), self.tag, partition_by=partition_by)
+            return store.replace(build(), self.tag(), partition_by=partition_by)
 
     def publish_all(self, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """`publish` independent outputs side by side."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,22 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The `children` that are folders."""
+    system, location = _locate(spark, path)
+    listed = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in listed if status.isDirectory())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 file, or None if it is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files in a folder."""
     system, location = _locate(spark, path)
@@ -92,6 +110,14 @@ class OwnFolder:
         self._system.deleteOnExit(self._location)
         return self
 
-    def remove(self) -> None:
-        """Remove the folder and what was put in it."""
-        self._system.delete(self._location, True)
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file, which appears whole or not at all."""
+        draft, final = self._location.suffix(f"/{name}.draft"), self._location.suffix(f"/{name}")
+        with closing(self._system.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._system.rename(draft, final):
+            raise OSError(f"Could not write {final}")
+
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder and what was put in it, or only one of its subfolders."""
+        self._system.delete(self._location.suffix(f"/{subfolder}"), True)

@@ -19,14 +19,24 @@ from pennytrail.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writer options for rows of up to megabytes. Small row groups keep a reader's batches small.
+LONG_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, or else the session's warehouse."""
+    """The folder named by `spark.checkpoint.dir`, or else the session's warehouse.
+
+    On a cluster, a warehouse on the driver's own disk will not do, and raises ValueError.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.conf.get("spark.master").startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

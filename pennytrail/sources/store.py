@@ -1,52 +1,62 @@
-"""Output tables that can be replaced or updated safely with plain Spark writes.
+"""Output tables as plain partitioned Parquet, changed without putting the old contents at risk.
 
-Every write goes to a new numbered folder and counts only once Spark has left its `_SUCCESS`
-marker there. A job that stops midway therefore leaves the previous contents readable, and a job
-may rewrite the table it is reading. Nothing is overwritten or deleted. One writer at a time.
+    ledger/write=0000000001-…/bucket=0/part-….parquet
+    ledger/write=0000000001-…/bucket=1/part-….parquet    superseded
+    ledger/write=0000000002-…/bucket=1/part-….parquet
+    ledger/write=0000000002-…/_contents.json             names the two current folders
+
+An upsert is an anti-join and a union over the buckets that it touches. Spark writes these to a new
+folder, which counts once its list of contents is there. A job that stops midway therefore leaves
+the table as it was, and reading is one scan without any merging. One writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import math
-import re
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pennytrail.functions.relational import splittable_join
+from pennytrail.schema import empty_table
 from pennytrail.sources import files
-from pennytrail.sources.buckets import Touched, bucketed_writer, is_bucket
+from pennytrail.sources.scratch import materialize, scratch_scope
+
+BUCKET_BYTES_SETTING = "spark.pennytrail.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 << 20
+MOST_BUCKETS = 1 << 16
 
-# Beyond this many folders the newest are folded into one, which keeps reads cheap.
-COMPACT_AFTER = 16
+_CONTENTS = "_contents.json"
 
-# A folder's number, the number of the oldest write that it stands for, and its tags.
-_FOLDER = re.compile(r"(\d{10})-(full|delta|since\d+)(?:-(.+))?")
+# The folders that this process has written, whole or in part. No others are ever removed.
+_own_writes: dict[str, files.OwnFolder] = {}
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    since: int
-    tags: list[str]
-    path: str
+@dataclass(frozen=True)
+class _Contents:
+    """What a table consists of after the `write` of this name: its `folders` with their bytes."""
+
+    write: str = ""
+    folders: dict[str, int] = field(default_factory=dict)
+    tags: dict[str, str] = field(default_factory=dict)
+    schema: dict | None = None
+    buckets: int = 1
 
 
 class Store:
-    """A table kept under `path` as its last full write plus the additions since.
+    """The table under `path`. With a `key`, a large one lies in buckets of its first column.
 
-    With a `key`, added rows replace all stored rows of the same key; without one they are
-    appended. `tags` name the batch or inputs behind a write, so that repeating it is harmless.
-    With `by_account`, all but the additions are written in the layout of `sources.buckets`.
+    A tag, `<name>.<value>`, notes the batch or the inputs behind a write, so that repeating the
+    write is harmless. The table remembers the last value under each name.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), by_account: bool = False
-    ) -> None:
-        self.spark, self.path, self.key, self.by_account = spark, path, list(key), by_account
-        self._schema: StructType | None = None
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+        self.spark, self.path, self.key = spark, path, list(key)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -54,111 +64,171 @@ class Store:
 
     def version(self) -> int:
         """The number of the last finished write, or 0."""
-        return next((version.number for version in self._live()), 0)
+        return _number(self._contents().write)
 
-    def holds(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(tag in version.tags and self._finished(version) for version in self._versions())
+    def holds(self, *tags: str) -> bool:
+        """Whether there are tags, and each is the last of its name or a lower number than that."""
+        last = self._contents().tags
 
-    def newest_tag(self, prefix: str = "") -> str | None:
-        """The last tag that starts with `prefix`, back to when the table was last replaced."""
-        for version in self._versions():
-            tags = [tag for tag in version.tags if tag.startswith(prefix)]
-            if (tags or version.kind == "full") and self._finished(version):
-                return next(iter(tags), None)
-        return None
+        def is_held(name: str, value: str) -> bool:
+            held = last.get(name, "never")
+            return int(value) <= int(held) if value.isdigit() and held.isdigit() else value == held
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Any other may be retired."""
-        return [version.path for version in self._live()][::-1]
+        return bool(tags) and all(is_held(*tag.partition(".")[::2]) for tag in tags)
 
-    def read(self, accounts: Touched | None = None) -> DataFrame:
-        """The current contents of a Parquet table, or its rows of some accounts."""
-        if not (folders := self.folders()):
-            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        return self._merge(folders, accounts)
+    def folders(self) -> list[str]:
+        """The folders that make up the table now."""
+        return [f"{self.path}/{name}" for name in self._contents().folders]
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """A Parquet table, or its rows that share their first key column with a row of `among`."""
+        contents = self._contents()
+        if among is None:
+            return self._scan(contents)
+        wanted = among.select(self.key[0]).distinct()
+        rows = self._scan(contents, self._buckets_of(wanted, contents))
+        return splittable_join(rows, wanted, wanted.columns, "semi")
 
     def replace(self, rows: DataFrame, *tags: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        self._rewrite(rows, "full", tags, partition_by)
+        buckets = self._fitting_buckets(self._contents())
+        writer = self._writer(rows, buckets, partition_by)
+        self._write(writer, _Contents(schema=rows.schema.jsonValue(), buckets=buckets), tags)
         return self.read()
 
     def replace_with(self, writer: DataFrameWriter, *tags: str) -> str:
         """Replace the table through a writer of any format, and return the new folder."""
-        return self._write(writer, "full", tags)
+        return self._write(writer, _Contents(), tags)
+
+    def append(self, rows: DataFrame, *tags: str) -> None:
+        """Add rows to a table without a key, unless it holds the tags already."""
+        if not self.holds(*tags):
+            kept = replace(self._contents(), schema=rows.schema.jsonValue())
+            self._write(self._writer(rows, kept.buckets), kept, tags)
 
-    def add(self, rows: DataFrame, *tags: str) -> None:
-        """Upsert or append `rows`, unless a write with one of these tags has already finished."""
-        if any(map(self.holds, tags)):
+    def upsert(self, rows: DataFrame, *tags: str, replacing: DataFrame | None = None) -> None:
+        """Put `rows` in place of the stored rows with their keys, unless the table holds the tags.
+
+        `replacing` names what goes instead: the rows that share their first key column with it. The
+        new rows must share it too.
+        """
+        if self.holds(*tags):
+            return
+        if not (contents := self._contents()).write:
+            self.replace(rows, *tags)
             return
-        if self.exists():
-            self._write(rows.write.format("parquet"), "delta", tags)
-        else:
-            self._rewrite(rows, "full", tags)
-        if len(live := list(self._live())) > COMPACT_AFTER:
-            # Stopping at a folder larger than all newer ones, a row is rewritten log n times.
-            sizes = [files.size(self.spark, version.path) for version in live]
-            self.compact(next((n for n in range(2, len(live)) if sizes[n] > sum(sizes[:n])), None))
-
-    def compact(self, newest: int | None = None) -> None:
-        """Fold so many of the newest folders into one, or all. Those may then be retired."""
-        folded = list(self._live())[:newest][::-1]
-        rows = self._merge([version.path for version in folded], None)
-        self._rewrite(rows, f"since{folded[0].since}", folded[-1].tags)
-
-    def _rewrite(
-        self, rows: DataFrame, kind: str, tags: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> None:
-        plain = rows.write.format("parquet").partitionBy(*partition_by)
-        folder = self._write(bucketed_writer(rows) if self.by_account else plain, kind, tags)
-        if all(name[0] in "._" for name in files.children(self.spark, folder)):
-            # Without rows there is no subfolder, and so no file that would keep the schema.
-            self._write(rows.limit(0).write.format("parquet"), kind, tags)
-        self._schema = rows.schema
-
-    def _write(self, writer: DataFrameWriter, kind: str, tags: Sequence[str]) -> str:
-        number = 1 + max((version.number for version in self._versions()), default=0)
-        folder = f"{self.path}/{number:010d}-{kind}" + (f"-{'+'.join(tags)}" if tags else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return folder
-
-    def _merge(self, folders: Sequence[str], accounts: Touched | None) -> DataFrame:
-        if not self.key or len(folders) == 1:
-            return self._scan(folders, accounts)
-        number = F.regexp_extract("_metadata.file_path", rf".*/{_FOLDER.pattern}/", 1)
-        changes = self._scan(folders[1:], accounts, number.alias("_version"))
-        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        if len(folders) > 2:
-            changes = changes.join(newest, [*self.key, "_version"], "semi")
-        base = self._scan(folders[:1], accounts)
-        kept = base.join(newest, self.key, "anti").select(base.columns)
-        return kept.unionByName(changes.drop("_version"))
-
-    def _scan(self, folders: Sequence[str], accounts: Touched | None, *extra: Column) -> DataFrame:
-        paths = []
-        for folder in folders:
-            buckets = list(filter(is_bucket, files.children(self.spark, folder)))
-            needed = list(filter(accounts.reaches, buckets)) if accounts else buckets
-            paths += [f"{folder}/{name}" for name in needed or buckets[:1]] or [folder]
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*paths).select("*", *extra)
-        return accounts.among(rows) if accounts else rows
-
-    def _versions(self) -> Iterator[_Version]:
-        """Every write that was started, newest first."""
-        for name in reversed(files.children(self.spark, self.path)):
-            if match := _FOLDER.fullmatch(name):
-                since = {"full": 0, "delta": match[1]}.get(match[2], match[2].removeprefix("since"))
-                tags = match[3].split("+") if match[3] else []
-                yield _Version(int(match[1]), match[2], int(since), tags, f"{self.path}/{name}")
-
-    def _live(self) -> Iterator[_Version]:
-        """The finished writes that no later one stands for, newest first."""
-        below = math.inf
-        for version in self._versions():
-            if version.number < below and self._finished(version):
-                yield version
-                below = version.since
-
-    def _finished(self, version: _Version) -> bool:
-        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+        with scratch_scope(self.spark):
+            if replacing is None:
+                rows = materialize(rows, "changes")
+            gone = rows.select(self.key) if replacing is None else replacing.select(self.key[0])
+            is_laid_out = self._fitting_buckets(contents) == contents.buckets
+            touched = self._buckets_of(gone, contents) if is_laid_out else None
+            stored = self._scan(contents, touched)
+            others = splittable_join(stored, gone.distinct(), gone.columns, "anti")
+            merged = others.unionByName(rows)
+            if touched is None:
+                self.replace(merged, *tags)
+                return
+            names = {f"bucket={bucket}" for bucket in touched}
+            kept = {f: size for f, size in contents.folders.items() if f.split("/")[1] not in names}
+            writer = self._writer(merged, contents.buckets)
+            self._write(writer, replace(contents, folders=kept), tags)
+
+    def lay_out(self) -> None:
+        """Rewrite the table if its buckets do not suit its size, as the next upsert would."""
+        contents = self._contents()
+        if self._fitting_buckets(contents) != contents.buckets:
+            self.replace(self.read())
+
+    def superseded(self) -> list[str]:
+        """The folders, relative to `path`, that hold replaced data or an unfinished write."""
+        contents, found = self._contents(), []
+        in_use = {contents.write, *(folder.split("/")[0] for folder in contents.folders)}
+        for write in self._writes():
+            if write not in in_use:
+                found.append(write)
+            elif write not in contents.folders:
+                buckets = files.subfolders(self.spark, f"{self.path}/{write}")
+                parts = (f"{write}/{bucket}" for bucket in buckets)
+                found += [part for part in parts if part not in contents.folders]
+        return found
+
+    def purge(self) -> None:
+        """Free the `superseded` folders that this process wrote. Earlier reads may then fail."""
+        for folder in self.superseded():
+            write, *bucket = folder.split("/")
+            if own := _own_writes.get(files.uri(self.spark, f"{self.path}/{write}")):
+                own.remove(*bucket)
+
+    def read_all_files(self) -> DataFrame:
+        """The rows of every readable file under `path`, superseded ones included."""
+        reader = self.spark.read.schema(self.read().schema)
+        return reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True).parquet(self.path)
+
+    def _scan(self, contents: _Contents, buckets: list[int] | None = None) -> DataFrame:
+        if not contents.schema:
+            raise FileNotFoundError(f"No Parquet table has been stored at {self.path}")
+        schema = StructType.fromJson(contents.schema)
+        if not contents.folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in contents.folders))
+        if buckets is not None:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.select(*(f"`{name}`" for name in schema.names))
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(count)).alias("bucket")
+
+    def _buckets_of(self, rows: DataFrame, contents: _Contents) -> list[int] | None:
+        """The buckets that these rows belong in, or None if the table has none."""
+        if contents.buckets == 1:
+            return None
+        return [row[0] for row in rows.select(self._bucket(contents.buckets)).distinct().collect()]
+
+    def _fitting_buckets(self, contents: _Contents) -> int:
+        """The number of buckets for a table of this size. It stays until it is threefold off."""
+        target = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        wanted = min(math.ceil(sum(contents.folders.values()) / target) or 1, MOST_BUCKETS)
+        is_close = contents.buckets / 3 < wanted < contents.buckets * 3
+        return 1 if not self.key else contents.buckets if is_close else wanted
+
+    def _writer(
+        self, rows: DataFrame, buckets: int, partition_by: Sequence[str] = ()
+    ) -> DataFrameWriter:
+        if buckets > 1:
+            # Rebalancing splits a bucket that a large account has swollen over many tasks.
+            rows = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
+            rows, partition_by = rows.sortWithinPartitions("bucket", self.key[0]), ["bucket"]
+        return rows.write.format("parquet").partitionBy(*partition_by)
+
+    def _write(self, writer: DataFrameWriter, kept: _Contents, tags: Sequence[str]) -> str:
+        """Save to a new folder, and then declare the table to be that and what is `kept`."""
+        number = 1 + max(map(_number, self._writes()), default=0)
+        write = f"write={number:010d}-{uuid.uuid4().hex[:8]}"
+        folder = files.OwnFolder(self.spark, f"{self.path}/{write}")
+        try:
+            writer.save(folder.path)
+            parts = [write]
+            if kept.buckets > 1:
+                parts = [f"{write}/{name}" for name in files.subfolders(self.spark, folder.path)]
+            sizes = {part: files.size(self.spark, f"{self.path}/{part}") for part in parts}
+            marks = self._contents().tags | dict(tag.partition(".")[::2] for tag in tags)
+            contents = replace(kept, write=write, folders=kept.folders | sizes, tags=marks)
+            folder.write_text(_CONTENTS, json.dumps(asdict(contents)))
+        finally:
+            _own_writes[files.uri(self.spark, folder.path)] = folder
+        return folder.path
+
+    def _writes(self) -> list[str]:
+        return [name for name in files.children(self.spark, self.path) if name.startswith("write=")]
+
+    def _contents(self) -> _Contents:
+        for write in reversed(self._writes()):
+            if text := files.read_text(self.spark, f"{self.path}/{write}/{_CONTENTS}"):
+                return _Contents(**json.loads(text))
+        return _Contents()
+
+
+def _number(write: str) -> int:
+    return int(write.removeprefix("write=").partition("-")[0] or 0)

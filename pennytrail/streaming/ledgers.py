@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennytrail.operators import analysis, cleaning, recording, summaries
+from pennytrail.operators import analysis, cleaning, recording
 from pennytrail.plans import ingest, upkeep
-from pennytrail.plans.ledgers import ledger_summary
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import ACCOUNT, LEDGER_COLUMNS
 from pennytrail.sources import ledger_csv
-from pennytrail.sources.buckets import Touched
-from pennytrail.sources.scratch import materialize
+from pennytrail.sources.scratch import materialize, scratch_scope
 from pennytrail.sources.store import Store
-from pennytrail.streaming.runner import by_account, history_by_account, run_stream, stream_books
+from pennytrail.streaming.runner import (
+    budgets_by_account,
+    history_by_account,
+    run_stream,
+    stream_books,
+)
 
 __all__ = [
     "stream_import_ledger_files",
@@ -53,22 +56,26 @@ def stream_spend_summary(
     workspace = books.workspace
     store = workspace.store("spend_summaries", ACCOUNT)
     history, budgets = workspace.together(
-        lambda: history_by_account(books), lambda: by_account(books, "accounts", books.budgets)
+        lambda: history_by_account(books), lambda: budgets_by_account(books)
     )
-    basis = books.stage("history_expenses", "accounts", ledger=books.ledger_tag()).tag
+    basis = books.stage("history_expenses", "accounts", ledger=books.ledger_tag()).tag()
 
-    def totals(accounts: Touched | None) -> DataFrame:
+    def totals(accounts: DataFrame | None) -> DataFrame:
         rows = cleaning.stack(history.read(accounts), books.ledger.read(accounts))
         return analysis.open_totals(analysis.classify_jointly(rows, budgets.read(accounts)))
 
     def handle(batch: DataFrame, tag: str) -> None:
         upkeep.record(books, batch, tag)
-        if store.holds(basis):
-            store.add(totals(Touched.by(batch)), tag)
+        if store.exists():
+            store.upsert(totals(batch), tag, replacing=batch)
         else:
-            # The first batch on new inputs also summarizes the accounts that have sent nothing.
+            # The first batch also summarizes the accounts that have sent nothing.
             store.replace(totals(None), tag, basis)
 
+    if store.exists() and not store.holds(basis):
+        upkeep.store_open_ledger(books)
+        with scratch_scope(spark):
+            store.replace(totals(None), basis)
     run_stream(workspace, "spend", workspace.stream("expense_submissions"), handle, interval)
     return store.read()
 
@@ -76,71 +83,46 @@ def stream_spend_summary(
 def stream_monthly_frequency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep `monthly_frequencies`, each account's purchases per name and month, up to date."""
-    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
-    key = (*ACCOUNT, *cleaning.HABIT)
-    store = workspace.store("monthly_frequencies", key)
-    if not store.exists():
-        at_start = cleaning.monthly_counts(workspace.table("current_expenses"))
-        store.replace(at_start.withColumn("n_new", F.lit(0).cast("bigint")))
-
-    def handle(counts: DataFrame, tag: str) -> None:
-        at_start = (F.col("frequency") - F.col("n_new")).alias("_at_start")
-        before = store.read(Touched.by(counts)).select(*key, at_start)
-        total = (F.coalesce("_at_start", F.lit(0)) + F.col("n_new")).alias("frequency")
-        store.add(counts.join(before, list(key), "left").select(*key, total, "n_new"), tag)
-
-    new = recording.accepted(recording.validate_distinct(workspace.stream("expense_submissions")))
-    counts = cleaning.monthly_counts(new).withColumnRenamed("frequency", "n_new")
-    run_stream(workspace, "frequency", counts, handle, interval)
-    return store.read()
+    """Record arriving expenses, and keep the purchases per name and month in `monthly_frequencies`.
+
+    They are those of the stored open ledgers, whichever job changes these. `n_new` counts the
+    recorded submissions among them.
+    """
+    books = stream_books(spark, data_dir, output_dir)
+    workspace, handle = books.workspace, partial(upkeep.record, books)
+    upkeep.store_open_ledger(books)
+    books.figures.keep(books.figures.counts)
+    run_stream(workspace, "frequency", workspace.stream("expense_submissions"), handle, interval)
+    return books.figures.counts.read()
 
 
 def stream_ledger_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep `ledger_summaries` up to date while expenses and commands arrive on two streams.
+    """Apply arriving expenses and wipes to `ledger`, and keep its totals in `ledger_summaries`.
 
-    A batch normally just adds to the stored totals. But a `reset` or `load_starter` can arrive
-    after expenses that it spares, so amounts are also logged in `submitted_amounts`, from which
-    the totals of a freshly wiped account are rebuilt.
+    They follow the stored open ledgers, whichever job changes these. A `reset` or `load_starter`
+    can arrive after expenses that it spares, so `submission_times` notes when each was sent.
     """
-    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
-    log, store = workspace.log("submitted_amounts"), workspace.store("ledger_summaries", ACCOUNT)
-    submissions = recording.validate_distinct(workspace.stream("expense_submissions"))
-    # A repeated command changes nothing, so only submissions need deduplicating.
-    is_wipe = F.col("command").isin(recording.RESET, recording.LOAD_STARTER)
-    wipe = F.when(is_wipe, F.struct("issued_at", "command_id", "command")).alias("wipe")
-    messages = submissions.select(*ACCOUNT, "submitted_at", "amount").unionByName(
-        workspace.stream("account_commands").select(*ACCOUNT, wipe), allowMissingColumns=True
-    )
-    if not store.exists():
-        never = F.lit(None).cast(messages.schema["wipe"].dataType)
-        store.replace(ledger_summary(spark, data_dir).withColumn("wipe", never))
+    books = stream_books(spark, data_dir, output_dir)
+    workspace, figures = books.workspace, books.figures
+    sent = workspace.store("submission_times", recording.ROW_KEY)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        stored = store.read(Touched.by(batch))
-        start = _starting_totals(batch, stored, workspace.table("starter_expenses"))
-        amounts = arrived = batch.where(F.isnotnull("amount")).drop("wipe")
-        if log.exists():
-            amounts = arrived.unionByName(log.read(Touched.by(start.where("is_wiped"))))
-        spared = recording.sent_since(amounts, start.select(*ACCOUNT, "wipe.issued_at"))
-        added = spared.select(*ACCOUNT, F.lit(1).alias("n"), "amount")
-        totals = (
-            start.unionByName(added, allowMissingColumns=True)
-            .groupBy(*ACCOUNT)
-            .agg(
-                F.sum("n").alias("n_expenses"),
-                F.sum("amount").alias("total_spend"),
-                F.max("wipe").alias("wipe"),
-            )
-        )
-        # The totals go first: until they are stored, the log must not hold this batch.
-        store.add(summaries.with_mean_spend(totals), tag)
-        log.add(arrived, tag)
-
+        submissions = batch.where(F.isnotnull("submission_id"))
+        accepted = recording.accepted(recording.validate_distinct(submissions))
+        sent.upsert(accepted.select(*recording.ROW_KEY, "submitted_at"), tag)
+        upkeep.wipe(books, batch, f"wipes-{tag}", sent)
+        upkeep.record(books, submissions, tag)
+        figures.announce(batch)
+
+    upkeep.store_open_ledger(books)
+    figures.keep(figures.totals)
+    figures.announce(books.budgets(), workspace.table("current_expenses"))
+    submissions, commands = map(workspace.stream, ("expense_submissions", "account_commands"))
+    messages = submissions.unionByName(commands, allowMissingColumns=True)
     run_stream(workspace, "summary", messages, handle, interval)
-    return store.read().drop("wipe")
+    return figures.totals.read()
 
 
 def stream_import_ledger_files(
@@ -151,18 +133,18 @@ def stream_import_ledger_files(
     Beside its records, an account has one row without `record_no` that tells which upload they
     came from. That lets an empty file clear the account, and a late older file be ignored.
     """
-    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
+    workspace = Workspace(spark, data_dir, output_dir)
     store = workspace.store("uploaded_ledgers", ACCOUNT)
     set_aside = workspace.store("malformed_uploads")
 
     def handle(uploads: DataFrame, tag: str) -> None:
-        markers = _newer_uploads(uploads, store)
-        records = materialize(ingest.typed_records(ledger_csv.split_records(uploads)), "records")
+        markers = materialize(_newer_uploads(uploads, store), "uploads")
+        records = materialize(ingest.typed_records(uploads), "records")
         rows = ingest.imported_rows(records).join(markers, "file_id", "semi")
         rows = rows.unionByName(markers, allowMissingColumns=True)
         workspace.together(
-            lambda: set_aside.add(ledger_csv.malformed(records), tag),
-            lambda: store.add(rows, tag),
+            lambda: set_aside.append(ledger_csv.malformed(records), tag),
+            lambda: store.upsert(rows, tag, replacing=markers),
         )
 
     run_stream(workspace, "import", workspace.stream("ledger_files"), handle, interval)
@@ -170,37 +152,12 @@ def stream_import_ledger_files(
     return records.select(*ACCOUNT, "record_no", "file_id", *LEDGER_COLUMNS)
 
 
-def _starting_totals(batch: DataFrame, stored: DataFrame, starter: DataFrame) -> DataFrame:
-    """Per account in a batch: the `wipe` in force, and the `n` and `amount` that expenses add to.
-
-    `is_wiped` tells that the wipe is new, so that the stored totals no longer count.
-    """
-    example = summaries.ledger_totals(cleaning.conform(starter), keys=())
-    example = example.select(F.struct("*")).scalar()
-    sent, wipe = F.col("_sent"), F.col("wipe")
-    is_wiped = sent.isNotNull() & (wipe.isNull() | (sent > wipe))
-
-    def starting(total: str) -> Column:
-        is_loaded = sent["command"] == recording.LOAD_STARTER
-        return F.when(~is_wiped, F.col(total)).when(is_loaded, example[total])
-
-    accounts = batch.groupBy(*ACCOUNT).agg(F.max("wipe").alias("_sent"))
-    totals = accounts.join(stored, list(ACCOUNT), "left").select(
-        *ACCOUNT,
-        F.greatest(sent, wipe).alias("wipe"),
-        is_wiped.alias("is_wiped"),
-        starting("n_expenses").alias("n"),
-        starting("total_spend").alias("amount"),
-    )
-    return materialize(totals, "starting-totals")
-
-
 def _newer_uploads(uploads: DataFrame, store: Store) -> DataFrame:
     """Each account's newest `upload` of a batch, unless the store holds a newer one."""
     upload = F.max(F.struct("uploaded_at", "file_id")).alias("upload")
     newest = uploads.groupBy(*ACCOUNT).agg(upload)
     if store.exists():
-        markers = store.read(Touched.by(uploads)).where(F.isnull("record_no"))
+        markers = store.read(uploads).where(F.isnull("record_no"))
         held = markers.select(*ACCOUNT, F.col("upload").alias("_held"))
         is_newer = F.isnull("_held") | (F.col("upload") > F.col("_held"))
         newest = newest.join(held, list(ACCOUNT), "left").where(is_newer)

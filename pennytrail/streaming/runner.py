@@ -4,41 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pennytrail.operators import cleaning
 from pennytrail.plans.books import Books
-from pennytrail.plans.workspace import Workspace
+from pennytrail.plans.workspace import CHECKPOINTS, Workspace
 from pennytrail.schema import ACCOUNT, empty_table
 from pennytrail.sources import files
-from pennytrail.sources.buckets import is_bucket
 from pennytrail.sources.scratch import materialize, scratch_scope
+from pennytrail.sources.store import Store
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_books(spark: SparkSession, data_dir: str, output_dir: str | None) -> Books:
-    """Books whose stores are laid out so that a batch reads only the accounts that it touches."""
-    books = Books(Workspace(spark, data_dir, output_dir, by_account=True))
-    base = books.ledger.folders()[:1]
-    if base and not any(map(is_bucket, files.children(spark, *base))):
-        books.ledger.compact()
+    """Books whose open ledgers are laid out so that a batch reads only the buckets it touches."""
+    books = Books.at(spark, data_dir, output_dir)
+    books.ledger.lay_out()
     return books
 
 
-def by_account(books: Books, table: str, rows: Callable[[], DataFrame]) -> Store:
-    """A copy of `rows()` in that layout, made again at a stream's start if `table` has changed."""
-    store, tag = books.workspace.store(f"by_account/{table}", ACCOUNT), books.stage(table).tag
-    if store.newest_tag() != tag:
-        store.replace(rows(), tag)
+def by_account(stage: Stage, name: str, rows: Callable[[], DataFrame]) -> Store:
+    """A copy of `rows()` in buckets, made again at a stream's start if its stage has changed."""
+    store = stage.workspace.store(f"by_account/{name}", ACCOUNT)
+    if not store.holds(stage.tag()):
+        store.replace(rows(), stage.tag())
+    store.lay_out()
     return store
 
 
+def budgets_by_account(books: Books) -> Store:
+    """The budgets, `by_account`."""
+    return by_account(books.stage("accounts"), "accounts", books.budgets)
+
+
 def history_by_account(books: Books) -> Store:
     """The conformed history, `by_account`."""
-    return by_account(books, "history_expenses", lambda: cleaning.conform(books.history()))
+    stage = books.stage("history_expenses")
+    return by_account(stage, "history_expenses", lambda: cleaning.conform(books.history()))
 
 
 def run_stream(
@@ -52,11 +58,14 @@ def run_stream(
 
     The tag is the same when Spark replays a batch after a stop. Passing it to every store write
     is what makes those writes happen exactly once. If nothing has ever arrived, `handle` gets one
-    empty batch, so that its stores exist.
+    empty batch, so that its stores exist. What one batch supersedes is freed when the next begins.
     """
-    spark, checkpoint = workspace.spark, f"{workspace.output_dir}/checkpoints/{name}"
+    spark, checkpoint = workspace.spark, f"{workspace.output_dir}/{CHECKPOINTS}/{name}"
+    earlier_batches = count()
 
     def process(batch: DataFrame, batch_id: int | str) -> None:
+        if next(earlier_batches):
+            workspace.purge()
         with scratch_scope(spark):
             # Storing the batch commits the stream's state once, however often `handle` reads it.
             # It also moves the work to the main session, where adaptive execution splits hot keys.

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pennytrail.operators.ledgers import LISTED_LEDGERS_SETTING, TASK_ROWS_SETTING
-from pennytrail.sources.store import Store
+from pennytrail.sources.store import BUCKET_BYTES_SETTING, Store
 from pennytrail.sources.tables import SCHEMAS, table_path
 
 LAYOUTS = {
@@ -36,6 +36,9 @@ LAYOUTS = {
     },
 }
 
+# Gives the stores of the sample tables several buckets.
+SMALL_BUCKETS = {BUCKET_BYTES_SETTING: 3000}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
@@ -103,11 +106,9 @@ def pandas_rows(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def stored(
-    spark: SparkSession, output_dir: Path, name: str, key: tuple[str, ...] = ()
-) -> DataFrame:
+def stored(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
     """What a job left in one of its stores."""
-    return Store(spark, f"{output_dir}/{name}", key).read()
+    return Store(spark, f"{output_dir}/{name}").read()
 
 
 def values(rows: DataFrame, column: str, order: str = "line_id") -> list:

@@ -1,13 +1,13 @@
 """Stores, scratch space and input checks."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
 from pennytrail.sources import scratch, tables
-from pennytrail.sources.buckets import Touched
-from pennytrail.sources.store import Store
+from pennytrail.sources.store import BUCKET_BYTES_SETTING, Store
 from tests.support import deliver, frame, settings, stop_before_writing
 
 
@@ -21,40 +21,69 @@ def contents(store):
 
 def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
     store = Store(spark, f"{tmp_path}/table", ["key"])
-    store.add(pairs(spark, (1, "a"), (1, "b"), (2, "c")))
-    store.add(pairs(spark, (1, "d"), (3, "e")))
-    store.add(pairs(spark, (3, "f"), (3, "g")))
+    store.upsert(pairs(spark, (1, "a"), (1, "b"), (2, "c")))
+    store.upsert(pairs(spark, (1, "d"), (3, "e")))
+    store.upsert(pairs(spark, (3, "f"), (3, "g")))
     assert contents(Store(spark, store.path, ["key"])) == [(1, "d"), (2, "c"), (3, "f"), (3, "g")]
 
 
 def test_a_tagged_append_happens_once(spark, tmp_path):
     store = Store(spark, f"{tmp_path}/table")
     for tag in ("batch.1", "batch.2", "batch.1"):
-        store.add(pairs(spark, (1, tag)), tag)
+        store.append(pairs(spark, (1, tag)), tag)
     assert contents(store) == [(1, "batch.1"), (1, "batch.2")]
 
 
-def test_compaction_keeps_rows_and_tags(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("pennytrail.sources.store.COMPACT_AFTER", 2)
-    store = Store(spark, f"{tmp_path}/table", ["key"])
-    for number in (0, 1, 2, 0):
-        store.add(pairs(spark, (number % 2, str(number))), f"batch.{number}")
-    assert (len(store.folders()), contents(store)) == (1, [(0, "2"), (1, "1")])
-
-
-@pytest.mark.parametrize("key", [(), ["account_id"]])
-def test_small_additions_are_folded_without_rewriting_the_rest(spark, tmp_path, monkeypatch, key):
-    monkeypatch.setattr("pennytrail.sources.store.COMPACT_AFTER", 2)
-    store = Store(spark, f"{tmp_path}/table", key, by_account=True)
-    store.add(spark.range(5000).selectExpr("id AS account_id", "'old' AS value"))
-    (base,) = store.folders()
-    for account, value in ((7, "a"), (8, "b"), (7, "c")):
-        store.add(change := frame(spark, "account_id BIGINT, value STRING", [(account, value)]))
-    assert (store.folders()[0], len(store.folders())) == (base, 2)
-    assert store.read().count() == (5000 if key else 5003)
-    own = store.read(Touched.by(change))
-    assert sorted(row["value"] for row in own.collect()) == (["c"] if key else ["a", "c", "old"])
-    assert len(own.inputFiles()) == 2
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    """A store of 20,000 accounts in a dozen buckets or so."""
+    with settings(spark, {BUCKET_BYTES_SETTING: 60_000}):
+        store = Store(spark, f"{tmp_path}/table", ["account_id"])
+        store.upsert(spark.range(20_000).selectExpr("id AS account_id", "md5(string(id)) AS value"))
+        store.lay_out()
+        assert 8 < len(store.folders()) < 20
+        yield store
+
+
+def test_a_thousand_accounts_open_and_rewrite_only_their_partitions(spark, bucketed):
+    before = bucketed.folders()
+    accounts = spark.read.parquet(*before[:2]).sort("account_id").limit(1000)
+    changes = scratch.materialize(accounts.selectExpr("account_id", "'new' AS value"), "changes")
+    others = {path: path.read_bytes() for f in before[2:] for path in Path(f).glob("*.parquet")}
+    for path in others:
+        # Deliberately corrupt, made up for the test: the upsert fails if it opens one of these.
+        path.write_text("unreadable")
+    bucketed.upsert(changes)
+    own = bucketed.read(changes)
+    assert [row["value"] for row in own.collect()] == ["new"] * 1000
+    assert "PartitionFilters: [bucket" in own._jdf.queryExecution().executedPlan().toString()
+    assert set(before) - set(bucketed.folders()) == set(before[:2])
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert bucketed.read().count() == 20_000 < bucketed.read_all_files().count()
+    bucketed.purge()
+    assert spark.read.parquet(bucketed.path).count() == 20_000
+
+
+def test_buckets_can_be_emptied_and_the_table_keeps_its_schema(spark, bucketed):
+    first, nothing = spark.read.parquet(bucketed.folders()[0]), bucketed.read().limit(0)
+    bucketed.upsert(nothing, replacing=first)
+    assert bucketed.read().count() == 20_000 - first.count()
+    bucketed.upsert(nothing, replacing=bucketed.read())
+    assert (bucketed.read().collect(), bucketed.read().columns) == ([], ["account_id", "value"])
+
+
+def test_a_purge_leaves_what_another_process_wrote(spark, tmp_path, monkeypatch):
+    store = Store(spark, f"{tmp_path}/table")
+    store.replace(pairs(spark, (1, "of an earlier process")))
+    monkeypatch.setattr("pennytrail.sources.store._own_writes", {})
+    store.replace(pairs(spark, (2, "superseded")))
+    with stop_before_writing("table"):
+        store.replace(pairs(spark, (3, "unfinished")))
+    store.replace(pairs(spark, (4, "current")))
+    earlier, *own = store.superseded()
+    store.purge()
+    assert (len(own), store.superseded(), contents(store)) == (2, [earlier], [(4, "current")])
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -88,6 +117,9 @@ def test_without_a_checkpoint_folder_the_warehouse_is_used():
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
     session.sparkContext = SimpleNamespace(getCheckpointDir=lambda: None)
     assert scratch.shared_root(session) == "hdfs:///warehouse"
+    session.conf = {"spark.sql.warehouse.dir": "file:/home/warehouse", "spark.master": "yarn"}
+    with pytest.raises(ValueError, match="all executors share"):
+        scratch.shared_root(session)
 
 
 def test_missing_accounts_are_an_error_unless_default_budgets_are_asked_for(spark, tmp_path):

@@ -100,7 +100,7 @@ def test_the_merged_report_equals_a_full_recomputation(spark, small_dir, tmp_pat
     upkeep.reclassify_after_append(spark, small_dir, tmp_path)
     columns = [*upkeep.ROW_KEY, "category", "frequency"]
     assert_same_rows(
-        stored(spark, tmp_path, "ledger_report", upkeep.ROW_KEY).select(columns),
+        stored(spark, tmp_path, "ledger_report").select(columns),
         run_sql(
             small_dir, f"SELECT {', '.join(columns)} FROM {upkeep_sql.CLASSIFIED_AFTER_RECORDING}"
         ),
