@@ -1,84 +1,152 @@
 """Mini-batch k-means (Sculley, 2010): centroids as running means of the expenses they attract.
 
-The state is a parsed model with three more arrays, one entry per cluster: `saved_centroids`,
-`weights` (the rows that a centroid stands for) and `n_new` (those it gained since it was saved).
+A model's `clusters` each have a `centroid`, a `weight` (the rows that it stands for) and `n_new`
+(those it gained since it was saved). Each day is one step, in which all its expenses meet the
+centroids as the day began.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennytrail.functions import vectors
-from pennytrail.functions.relational import where_derived
-from pennytrail.operators import scoring
+from pennytrail.functions.relational import splittable_join, where_derived
+from pennytrail.operators.cleaning import HABIT, habit_columns
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, FEATURES
+from pennytrail.sources.scratch import materialize
 
+# Distances this close to the smallest tie with it.
+TIE = 1e-9
 
-def start(models: DataFrame, sizes: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """The first state of each usable model, weighted by the `sizes` of its clusters at training.
+
+def start(models: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `slots` and `clusters` of each usable model, weighted by their `sizes` at training.
 
     Without one positive size for each cluster, the training rows are shared out evenly.
     """
     k = F.array_size("centroids")
     fits = (F.array_size("sizes") == k) & F.forall("sizes", lambda size: size > 0)
     even = F.array_repeat(F.greatest(F.try_divide("n_rows", k), F.lit(1.0)), k)
-    usable = where_derived(models, F.col("usable")).join(sizes, list(keys), "left")
-    return usable.select(
-        *scoring.model_parts(models, keys).columns,
-        F.col("centroids").alias("saved_centroids"),
-        F.when(fits, F.col("sizes").cast("array<double>")).otherwise(even).alias("weights"),
-        F.array_repeat(F.lit(0).cast("bigint"), k).alias("n_new"),
-    )
+    weights = F.when(fits, F.col("sizes").cast("array<double>")).otherwise(even)
+    clusters = F.zip_with("centroids", weights, lambda own, weight: _cluster(own, weight, F.lit(0)))
+    usable = where_derived(models, F.col("usable")).join(sizes, list(ACCOUNT), "left")
+    return usable.select(*ACCOUNT, "slots", clusters.alias("clusters"))
 
 
-def absorb(state: DataFrame, rows: Ledgers) -> DataFrame:
-    """The next state of the models that attract any of `rows`, which carry the five features."""
-    gain = F.struct(F.count("*").alias("n"), F.array(*map(F.sum, FEATURES)).alias("sums"))
-    by_cluster = F.collect_list(F.when(F.isnotnull("cluster"), F.struct("cluster", "_gain")))
-    gains = (
-        scoring.assign_to_models(rows, state)
-        .aggregate(["cluster"], gain.alias("_gain"))
-        .aggregate([], F.map_from_entries(by_cluster).alias("_gains"))
+def with_frequency_by_then(expenses: DataFrame, at_start: DataFrame) -> DataFrame:
+    """Give each expense its monthly `frequency` as it stood at the end of its `day`.
+
+    `at_start` holds the monthly counts before any of these expenses.
+    """
+    habit = [*ACCOUNT, *HABIT]
+    expenses = expenses.withColumns(habit_columns())
+    so_far = F.sum("count").over(Window.partitionBy(*habit).orderBy("day"))
+    frequency = (F.coalesce("frequency", F.lit(0)) + so_far).alias("frequency")
+    days = expenses.groupBy(*habit, "day").count().join(at_start, habit, "left")
+    by_then = days.select(*habit, "day", frequency)
+    return splittable_join(expenses, by_then, [*habit, "day"], "inner")
+
+
+def advance(models: DataFrame, expenses: Ledgers) -> DataFrame:
+    """Take the models through the days of their accounts' expenses, which carry the five features.
+
+    Each model with expenses gives its last `day`, and its clusters `before` and `after` that step.
+    """
+    unmoved = models.selectExpr(*ACCOUNT, "slots", "clusters AS before", "clusters AS after")
+    moved = expenses.branch(
+        lambda rows: _fold_days(unmoved, rows), lambda rows: _aggregate_days(unmoved, rows)
     )
+    return moved.select("day", "before", "after").rows
 
-    def grow(count: Column, cluster: Column) -> Column:
-        return count + F.coalesce(F.try_element_at("_gains", cluster)["n"], F.lit(0))
 
-    def move(centroid: Column, cluster: Column) -> Column:
-        gained, weight = F.try_element_at("_gains", cluster), F.get("weights", cluster)
-        moved = F.zip_with(
-            centroid,
-            vectors.pick(gained["sums"], F.col("slots")),
-            lambda value, total: (value * weight + total) / (weight + gained["n"]),
-        )
-        return F.when(gained.isNull(), centroid).otherwise(moved)
+def _fold_days(models: DataFrame, rows: DataFrame) -> DataFrame:
+    """A regular account's days fit one row, and are folded there."""
+    nothing = F.array_repeat(F.lit(0.0), len(FEATURES))
+
+    def gain(own: Column) -> Column:
+        sums = F.aggregate(own["point"], nothing, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+        return F.struct(F.size(own).alias("n"), sums.alias("sums"))
+
+    def step(state: Column, points: Column) -> Column:
+        def labelled(point: Column) -> Column:
+            return F.struct(_nearest(point, state["after"]).alias("label"), point.alias("point"))
+
+        def pulled(found: Column) -> Column:
+            def attracted(cluster: Column) -> Column:
+                return gain(F.filter(found, lambda point: point["label"] == cluster))
+
+            return _moved(state["after"], attracted)
+
+        after = _once(F.transform(points, labelled), pulled)
+        return F.struct(state["after"].alias("before"), after.alias("after"))
 
     return (
-        state.join(gains.rows, list(rows.keys))
-        .withColumns(
-            {
-                "centroids": F.transform("centroids", move),
-                "weights": F.transform("weights", grow),
-                "n_new": F.transform("n_new", grow),
-            }
-        )
-        .select(state.columns)
+        rows.groupBy(*ACCOUNT, "day")
+        .agg(F.sort_array(F.collect_list(F.array(*FEATURES))).alias("points"))
+        .groupBy(*ACCOUNT)
+        .agg(F.max("day").alias("day"), vectors.collect_sorted("day", "points").alias("days"))
+        .join(models, list(ACCOUNT))
+        .withColumn("state", F.aggregate("days.points", F.struct("before", "after"), step))
+        .select(*ACCOUNT, "day", F.inline(F.array("state")))
     )
 
 
-def centroid_rows(state: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """One row per cluster: `category`, `features`, `centroid`, `n_new` and `shift`."""
-    cluster = F.col("cluster")
-    return state.select("*", F.posexplode("centroids").alias("cluster", "centroid")).select(
-        *keys,
-        cluster,
-        F.get("cluster_categories", cluster).alias("category"),
-        "features",
-        "centroid",
-        F.get("n_new", cluster).alias("n_new"),
-        vectors.euclidean(F.col("centroid"), F.get("saved_centroids", cluster)).alias("shift"),
-    )
+def _aggregate_days(models: DataFrame, rows: DataFrame) -> DataFrame:
+    """The oversized accounts take each day together, as one aggregate."""
+    rows = materialize(rows.select(*ACCOUNT, "day", *FEATURES).sortWithinPartitions("day"), "days")
+    last_days = rows.groupBy(*ACCOUNT).agg(F.max("day").alias("day"))
+    models = materialize(models.join(last_days, list(ACCOUNT)), "models")
+    gain = F.struct(F.count("*").alias("n"), F.array(*map(F.sum, FEATURES)).alias("sums"))
+    after = _moved(F.col("after"), lambda cluster: F.try_element_at("gains", cluster))
+    for (day,) in sorted(rows.select("day").distinct().collect()):
+        gains = (
+            splittable_join(rows.where(F.col("day") == day), models.drop("day"), ACCOUNT, "inner")
+            .groupBy(*ACCOUNT, _nearest(F.array(*FEATURES), F.col("after")).alias("cluster"))
+            .agg(gain.alias("gain"))
+            .groupBy(*ACCOUNT)
+            .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "gain"))).alias("gains"))
+        )
+        stepped = models.join(gains, list(ACCOUNT), "left")
+        stepped = stepped.withColumns(
+            {"before": F.nvl2("gains", "after", "before"), "after": after}
+        )
+        models = materialize(stepped.drop("gains"), "models")
+    return models
+
+
+def _cluster(centroid: Column, weight: Column, n_new: Column) -> Column:
+    fields = centroid.alias("centroid"), weight.alias("weight"), n_new.cast("bigint").alias("n_new")
+    return F.struct(*fields)
+
+
+def _nearest(point: Column, clusters: Column) -> Column:
+    """The lowest cluster that ties for the smallest distance from a point of five features."""
+
+    def first_within(distances: Column) -> Column:
+        is_near = F.transform(distances, lambda distance: distance <= F.array_min(distances) + TIE)
+        return F.greatest(F.array_position(is_near, True).cast("int") - 1, F.lit(0))
+
+    vector = vectors.pick(point, F.col("slots"))
+    distances = F.transform(clusters, lambda own: vectors.euclidean(vector, own["centroid"]))
+    return _once(distances, first_within)
+
+
+def _moved(clusters: Column, gain_of: Callable[[Column], Column]) -> Column:
+    """The clusters once each has taken in `n` expenses with these `sums` of the five features."""
+
+    def move(cluster: Column, gain: Column) -> Column:
+        weight, n, sums = cluster["weight"], gain["n"], vectors.pick(gain["sums"], F.col("slots"))
+        total = weight + n
+        centroid = F.zip_with(cluster["centroid"], sums, lambda x, s: (weight * x + s) / total)
+        return F.when(n > 0, _cluster(centroid, total, cluster["n_new"] + n)).otherwise(cluster)
+
+    return F.transform(clusters, lambda own, i: _once(gain_of(i), lambda gain: move(own, gain)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennytrail.functions.money import spend_totals
-from pennytrail.functions.relational import splittable_join, where_derived
-from pennytrail.operators import features, online, recording, scoring
+from pennytrail.functions.relational import per_account, splittable_join, where_derived
+from pennytrail.operators import cleaning, features, online, recording, scoring
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.ranking import running_total
-from pennytrail.plans import inputs, upkeep
+from pennytrail.operators.recording import ROW_KEY
+from pennytrail.plans import inputs
 from pennytrail.plans.books import Books
 from pennytrail.plans.models import fresh_models
-from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import ACCOUNT, SPEND_COLUMNS
-from pennytrail.sources.buckets import Touched
 from pennytrail.sources.model_json import parse_models
 from pennytrail.sources.scratch import materialize
-from pennytrail.sources.store import Store
-from pennytrail.streaming.runner import by_account, history_by_account, run_stream, stream_books
+from pennytrail.streaming.runner import (
+    budgets_by_account,
+    by_account,
+    history_by_account,
+    run_stream,
+)
 
 __all__ = [
     "stream_daily_category_spend",
@@ -35,38 +38,38 @@ def stream_score_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Score each arriving request once with its account's saved model, into `live_scores`."""
-    workspace = Workspace(spark, data_dir, output_dir)
+    books = Books.at(spark, data_dir, output_dir)
+    store = books.workspace.store("live_scores")
 
-    def results(scored: DataFrame, _: Touched) -> DataFrame:
-        return scored.select(*scoring.RESULT_COLUMNS)
+    def keep(scored: DataFrame, tag: str) -> None:
+        store.append(scored.select(*scoring.RESULT_COLUMNS), tag)
 
-    return _score_into(workspace, "score", workspace.store("live_scores"), results, interval)
+    _score_stream(books, "score", keep, interval)
+    return store.read()
 
 
 def stream_daily_category_spend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep `daily_spend`, each account's scored requests totalled by category and day sent."""
-    workspace = Workspace(spark, data_dir, output_dir, by_account=True)
-    day = (*ACCOUNT, "request_day")
-    store = workspace.store("daily_spend", day)
+    books, day = Books.at(spark, data_dir, output_dir), (*ACCOUNT, "request_day")
+    store = books.workspace.store("daily_spend", day)
 
-    def changed_days(scored: DataFrame, accounts: Touched) -> DataFrame:
+    def add_up(scored: DataFrame, tag: str) -> None:
         days = (
             where_derived(scored, F.col("assigned"))
             .groupBy(*ACCOUNT, F.col("requested_at").cast("date").alias("request_day"))
             .agg(F.count("*").alias("n_scored"), *spend_totals())
         )
-        if not store.exists():
-            return days
-        before = store.read(accounts).select(*day, F.struct("*").alias("_before"))
-        totals = (
-            (F.col(name) + F.coalesce(f"_before.{name}", F.lit(0))).alias(name)
-            for name in ("n_scored", *SPEND_COLUMNS)
-        )
-        return days.join(before, list(day), "left").select(*day, *totals)
-
-    return _score_into(workspace, "daily", store, changed_days, interval)
+        if store.exists():
+            days = materialize(days, "days")
+            before = store.read(days).join(days, list(day), "semi")
+            totals = (F.sum(name).alias(name) for name in ("n_scored", *SPEND_COLUMNS))
+            days = days.unionByName(before).groupBy(*day).agg(*totals)
+        store.upsert(days, tag)
+
+    _score_stream(books, "daily", add_up, interval)
+    return store.read()
 
 
 def stream_retrain_and_score(
@@ -78,13 +81,14 @@ def stream_retrain_and_score(
     messages are batched. `trained_by` is that command, or null for the saved model. `live_models`
     keeps every version with the time `since` which it is in force.
     """
-    books = stream_books(spark, data_dir, output_dir)
+    books = Books.at(spark, data_dir, output_dir)
     workspace = books.workspace
-    versions, results = workspace.log("live_models"), workspace.store("retrained_scores")
+    versions = workspace.store("live_models", (*ACCOUNT, "trained_by"))
+    results = workspace.store("retrained_scores")
     history, budgets, saved = workspace.together(
         lambda: history_by_account(books),
-        lambda: by_account(books, "accounts", books.budgets),
-        lambda: by_account(books, "saved_models", books.models),
+        lambda: budgets_by_account(books),
+        lambda: by_account(books.stage("saved_models"), "saved_models", books.models),
     )
 
     def handle(batch: DataFrame, tag: str) -> None:
@@ -92,13 +96,11 @@ def stream_retrain_and_score(
             *ACCOUNT, F.col("command_id").alias("trained_by"), F.col("received_at").alias("since")
         )
         if not (versions.holds(tag) or versions.exists() and orders.isEmpty()):
-            asking = Touched.by(orders)
             expected = orders.select(*ACCOUNT).distinct()
-            fresh = fresh_models(history.read(asking), budgets.read(asking), expected)
-            versions.add(splittable_join(orders, fresh, ACCOUNT, "inner"), tag)
+            fresh = fresh_models(history.read(orders), budgets.read(orders), expected)
+            versions.upsert(splittable_join(orders, fresh, ACCOUNT, "inner"), tag)
         requests = batch.where(F.isnotnull("request_id"))
-        touched = Touched.by(requests)
-        results.add(_score_in_turn(requests, saved.read(touched), versions.read(touched)), tag)
+        results.append(_score_in_turn(requests, saved.read(requests), versions.read(requests)), tag)
 
     commands = (
         workspace.stream("account_commands")
@@ -116,47 +118,66 @@ def stream_online_centroids(
 ) -> DataFrame:
     """Let each usable saved model's centroids follow its account's new expenses.
 
-    Each batch is recorded in `ledger`, which gives its expenses their monthly frequency, and then
-    pulls on the centroids in `online_models`. Returns one row per centroid with its `n_new`
-    expenses and its `shift` from where it was saved.
+    Each day of receipt is one step of `operators.online`, however the expenses are batched.
+    `online_models` keeps a model as it was before and after its last day, so a batch normally
+    redoes only that day. If it brings an earlier one, the account's steps are replayed from
+    `online_expenses`. Returns one row per centroid, with the `n_new` expenses it has gained and its
+    `weight`.
     """
-    books = stream_books(spark, data_dir, output_dir)
-    workspace, budgets = books.workspace, by_account(books, "accounts", books.budgets)
+    books = Books.at(spark, data_dir, output_dir)
+    workspace, budgets = books.workspace, budgets_by_account(books)
     store = workspace.store("online_models", ACCOUNT)
+    log = workspace.store("online_expenses", ROW_KEY)
+    at_start = by_account(
+        workspace.stage("current_expenses"),
+        "entered_frequencies",
+        lambda: cleaning.monthly_counts(workspace.table("current_expenses")),
+    )
     if not store.exists():
-        sizes = workspace.table("saved_cluster_sizes")
-        store.replace(online.start(inputs.saved_models(books), sizes))
-
-    def handle(submissions: DataFrame, tag: str) -> None:
-        accepted, touched = upkeep.record(books, submissions, tag), Touched.by(submissions)
-        new = books.ledger.read(touched).join(accepted, list(recording.ROW_KEY), "semi")
-        rows = features.from_counted(Ledgers.of(new), budgets.read(touched))
-        store.add(online.absorb(store.read(touched), rows), tag)
-
-    distinct = workspace.stream("expense_submissions").dropDuplicates(["submission_id"])
-    run_stream(workspace, "online", distinct, handle, interval)
-    return online.centroid_rows(store.read())
-
-
-def _score_into(
-    workspace: Workspace,
-    name: str,
-    store: Store,
-    shape: Callable[[DataFrame, Touched], DataFrame],
-    interval: str | None,
-) -> DataFrame:
-    """Add `shape` of each batch of distinct scored requests to a store, and return its contents."""
+        saved = online.start(inputs.saved_models(books), workspace.table("saved_cluster_sizes"))
+        unmoved = "date(NULL) AS day", "clusters AS before", "clusters AS after"
+        store.replace(saved.selectExpr("*", *unmoved))
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        day = F.to_date("received_at").alias("day")
+        new = recording.accepted(recording.validate_distinct(batch), day)
+        known = log.read(batch) if log.exists() else new.limit(0)
+        new = materialize(new.join(known, list(ROW_KEY), "anti"), "expenses")
+        models = store.read(new).join(per_account(new, first_new=F.min("day")), list(ACCOUNT))
+        models = models.withColumn("since", F.expr("IF(day <= first_new, day, NULL)"))
+        models = materialize(models.drop("first_new"), "models")
+        expenses = online.with_frequency_by_then(known.unionByName(new), at_start.read(batch))
+        due = splittable_join(expenses, models.select(*ACCOUNT, "since"), ACCOUNT, "inner")
+        due = materialize(due.where("since IS NULL OR day >= since"), "steps")
+        moved = online.advance(
+            models.withColumn("clusters", F.nvl2("since", "before", "clusters")),
+            features.from_counted(Ledgers.of(due), budgets.read(new)),
+        )
+        # The models go first: until they are stored, the log must not hold this batch.
+        store.upsert(models.select(*ACCOUNT, "slots", "clusters").join(moved, list(ACCOUNT)), tag)
+        log.upsert(new, tag)
+
+    run_stream(workspace, "online", workspace.stream("expense_submissions"), handle, interval)
+    clusters = store.read().select(*ACCOUNT, F.posexplode("after").alias("cluster", "moved"))
+    return clusters.select(*ACCOUNT, "cluster", "moved.n_new", "moved.weight", "moved.centroid")
+
+
+def _score_stream(
+    books: Books, name: str, keep: Callable[[DataFrame, str], None], interval: str | None
+) -> None:
+    """Call `keep(scored, tag)` with each batch of distinct requests. Models are parsed once."""
+    models = by_account(
+        books.stage("saved_models"),
+        "parsed_models",
+        lambda: scoring.model_parts(inputs.saved_models(books)),
+    )
 
     def handle(requests: DataFrame, tag: str) -> None:
-        touched = Touched.by(requests)
-        saved = touched.among(Books(workspace).models())
-        scored = scoring.score_requests(Ledgers.of(requests), parse_models(saved))
-        store.add(shape(scored, touched), tag)
+        keep(scoring.score_requests(Ledgers.scattered(requests), models.read(requests)), tag)
 
     # Requests are deduplicated by their own id, which spreads a busy account over all the state.
-    distinct = workspace.stream("score_requests").dropDuplicates(["request_id"])
-    run_stream(workspace, name, distinct, handle, interval)
-    return store.read()
+    distinct = books.workspace.stream("score_requests").dropDuplicates(["request_id"])
+    run_stream(books.workspace, name, distinct, handle, interval)
 
 
 def _score_in_turn(requests: DataFrame, saved: DataFrame, versions: DataFrame) -> DataFrame:

@@ -1,27 +1,30 @@
 """Streams fed in shuffled batches, with redeliveries and a stop in the middle."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pennytrail.cli import JOBS
-from pennytrail.sources.buckets import Touched
-from pennytrail.sources.store import Store
+from pennytrail.plans import inputs_sql, models_sql, upkeep_sql
+from pennytrail.sources.store import BUCKET_BYTES_SETTING, Store
 from pennytrail.sources.tables import SCHEMAS
 from pennytrail.streaming import ledgers, ledgers_sql, models
 from tests.examples import command, expense, numbered, one_month, request, saved_model, submission
 from tests.support import (
     LAYOUTS,
+    SMALL_BUCKETS,
     assert_same_rows,
     deliver,
-    frame,
     job_definitions,
     records,
     run_sql,
     sample_table,
     settings,
+    sql_frame,
     stop_before_writing,
     values,
 )
@@ -35,11 +38,12 @@ def run_in_batches(spark, small_dir, folder, job, streams, failing_store):
     random = np.random.default_rng(11)
     mixed = {name: tables[name].take(random.permutation(len(tables[name]))) for name in streams}
     data_dir = deliver(folder / "in", **(tables | {n: t[: len(t) // 2] for n, t in mixed.items()}))
-    halfway = job(spark, data_dir, folder / "out").toArrow()
-    deliver(data_dir, **{name: table[len(table) // 3 :] for name, table in mixed.items()})
-    with stop_before_writing(failing_store):
-        job(spark, data_dir, folder / "out")
-    return halfway, job(spark, data_dir, folder / "out")
+    with settings(spark, SMALL_BUCKETS):
+        halfway = job(spark, data_dir, folder / "out").toArrow()
+        deliver(data_dir, **{name: table[len(table) // 3 :] for name, table in mixed.items()})
+        with stop_before_writing(failing_store):
+            job(spark, data_dir, folder / "out")
+        return halfway, job(spark, data_dir, folder / "out")
 
 
 @pytest.mark.parametrize(
@@ -51,6 +55,7 @@ def run_in_batches(spark, small_dir, folder, job, streams, failing_store):
         ("stream_spend_summary", ["expense_submissions"], "spend_summaries"),
         ("stream_ledger_summary", ["expense_submissions", "account_commands"], "ledger_summaries"),
         ("stream_import_ledger_files", ["ledger_files"], "uploaded_ledgers"),
+        ("stream_month_rollover", ["expense_submissions"], "archived_history"),
     ],
 )
 def test_batching_and_stops_do_not_change_the_result(
@@ -139,19 +144,20 @@ def test_two_train_commands_give_the_same_scores_in_any_batches(spark, tmp_path,
 def test_a_batch_for_one_account_opens_few_files_and_still_splits_it(spark, sample_dir, tmp_path):
     tables = {name: sample_table(sample_dir, name) for name in SCHEMAS}
     data_dir = deliver(tmp_path / "in", **tables)
-    ledgers.stream_spend_summary(spark, data_dir, tmp_path)
     largest = tables["history_expenses"]["account_id"].to_pandas().mode()[0]
-    deliver(data_dir, expense_submissions=[submission(10**9, account_id=largest)])
-    touched = Touched.by(frame(spark, "account_id BIGINT", [(largest,)]))
-    for store in ("by_account/history_expenses", "ledger"):
-        paths = list(tmp_path.glob(f"{store}/*/*/*.parquet"))
-        others = [path for path in paths if not touched.reaches(path.parent.name)]
-        assert len(others) >= 0.9 * len(paths) > 0
-        for path in others:
-            # Deliberately corrupt, made up for the test: the batch fails if it opens one of these.
-            path.write_text("unreadable")
-    with settings(spark, LAYOUTS["few_split"]):
-        summaries = ledgers.stream_spend_summary(spark, data_dir, tmp_path)
+    with settings(spark, {BUCKET_BYTES_SETTING: 16_000}):
+        ledgers.stream_spend_summary(spark, data_dir, tmp_path)
+        Store(spark, f"{tmp_path}/ledger", ["account_id"]).lay_out()
+        deliver(data_dir, expense_submissions=[submission(10**9, account_id=largest)])
+        for store in ("by_account/history_expenses", "ledger"):
+            paths = list(tmp_path.glob(f"{store}/*/*/*.parquet"))
+            others = [p for p in paths if largest not in pq.read_table(p)["account_id"].to_pylist()]
+            assert len(others) >= 0.9 * len(paths) > 0
+            for path in others:
+                # Deliberately corrupt, made up for the test: the batch fails if it opens one.
+                path.write_text("unreadable")
+        with settings(spark, LAYOUTS["few_split"]):
+            summaries = ledgers.stream_spend_summary(spark, data_dir, tmp_path)
     assert_same_rows(summaries, run_sql(data_dir, ledgers_sql.STREAM_SPEND_SUMMARY))
 
 
@@ -181,11 +187,54 @@ def test_online_centroids_are_running_means_of_what_they_attract(spark, tmp_path
     first = models.stream_online_centroids(spark, data_dir, tmp_path)
     assert values(first, "centroid", "cluster") == [[2, 2], [1, 10], [1, 99]]
     # 5.5 is nearer to the second centroid as saved, but to the first as it has moved.
-    later = [submission(1, amount=4), submission(4, name="bus", amount=5.5)]
+    later = [submission(1, amount=4), submission(4, day=2, name="bus", amount=5.5)]
     deliver(data_dir, expense_submissions=later)
     with stop_before_writing("online_models"):
         models.stream_online_centroids(spark, data_dir, tmp_path)
     final = models.stream_online_centroids(spark, data_dir, tmp_path)
     assert values(final, "n_new", "cluster") == [3, 0, 0]
     assert values(final, "centroid", "cluster")[0] == pytest.approx([1.8, 2.7])
-    assert values(final, "shift", "cluster") == pytest.approx([np.hypot(0.8, 2.7), 0, 0])
+    assert values(final, "weight", "cluster") == [5, 2, 2]
+
+
+def test_a_day_is_one_step_even_if_it_arrives_in_parts(spark, layout, tmp_path):
+    data_dir = deliver(tmp_path / "in", saved_models=[saved_model(1, ["amount"], [[0], [10]])])
+    for number, batch in enumerate([[(1, 2), (1, 10), (2, 4)], [(2, 5.6), (3, 5), (3, 9)]]):
+        sent = [submission(10 * number + n, day, amount=a) for n, (day, a) in enumerate(batch)]
+        deliver(data_dir, expense_submissions=sent)
+        moved = models.stream_online_centroids(spark, data_dir, tmp_path / "out")
+    assert values(moved, "n_new", "cluster") == [3, 3]
+    assert np.allclose(values(moved, "centroid", "cluster"), [[11 / 4], [34.6 / 4]])
+
+
+def test_online_centroids_equal_a_plain_replay_day_by_day(spark, small_dir, tmp_path):
+    job, streams = models.stream_online_centroids, ["expense_submissions"]
+    _, final = run_in_batches(spark, small_dir, tmp_path, job, streams, "online_expenses")
+    found = {(row["account_id"], row["cluster"]): row for row in records(final)}
+    rows = f"""(SELECT *, expense_name || {inputs_sql.month("txn_date")} AS habit
+        FROM {inputs_sql.stored_features(f"({upkeep_sql.RECORD_EXPENSES})")}
+        LEFT JOIN (SELECT DISTINCT 'submission' AS origin, submission_id AS origin_id,
+            received_at::DATE AS day FROM expense_submissions) USING (origin, origin_id))"""
+    rows = sql_frame(small_dir, rows)
+    sizes = records(sample_table(small_dir, "saved_cluster_sizes"))
+    for model in records(run_sql(small_dir, f"FROM ({models_sql.LOAD_MODEL}) WHERE usable")):
+        account, centroids = model["account_id"], np.array(model["centroids"])
+        weights = next((row["sizes"] for row in sizes if row["account_id"] == account), None) or []
+        if len(weights) != len(centroids) or not all(size and size > 0 for size in weights):
+            weights = [max(1, model["n_rows"] / len(centroids))] * len(centroids)
+        own = rows[rows["account_id"] == account]
+        bought = Counter(own["habit"][own["day"].isna()])
+        for _, day in own.groupby("day"):
+            bought.update(day["habit"])
+            day = day.assign(frequency=day["habit"].map(bought))
+            day["monthly_impact"] = impact = day["amount"] * day["frequency"]
+            day["budget_pct"] = (impact / day["budget"] * 100).where(day["budget"] > 0, 0)
+            points = day[model["features"]].to_numpy()
+            labels = np.linalg.norm(points[:, None] - centroids, axis=2).argmin(axis=1)
+            for point, cluster in zip(points, labels, strict=True):
+                weights[cluster] += 1
+                centroids[cluster] += (point - centroids[cluster]) / weights[cluster]
+        for cluster, centroid in enumerate(centroids):
+            row = found.pop((account, cluster))
+            assert [row["weight"], *row["centroid"]] == pytest.approx([weights[cluster], *centroid])
+    assert not found
