@@ -17,6 +17,7 @@ from pennytrail.plans import (
     ingest,
     ledgers,
     models,
+    retention,
     segments,
     upkeep,
 )
@@ -24,6 +25,7 @@ from pennytrail.session import build_session
 from pennytrail.sources.store import Store
 from pennytrail.streaming import ledgers as ledger_streams
 from pennytrail.streaming import models as model_streams
+from pennytrail.streaming import rollover
 
 _MODULES = (
     ingest,
@@ -35,7 +37,9 @@ _MODULES = (
     audits,
     analyses,
     flows,
+    retention,
     ledger_streams,
+    rollover,
     model_streams,
 )
 
@@ -59,7 +63,8 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     result = job(spark, arguments.input, **options)
     if arguments.output:
         store = Store(spark, f"{arguments.output}/results/{arguments.job}")
-        print(store.replace_with(result.write.format("parquet")))
+        store.replace(result)
+        print(*store.folders())
     else:
         result.show(truncate=60)
 
