@@ -2,9 +2,13 @@
 
 MLlib fits one model per job and scores silhouettes on squared distances, which suits neither
 millions of small models nor the plain Euclidean score used here.
+
+Oversized ledgers never leave the JVM but for their seeding: `points`, `cells`, `lloyd` and
+`silhouette` are joins and aggregates over typed tables. A regular ledger is gathered into one row
+and gets the short fit of `kernels`.
 """
 
-from pennytrail.operators.clustering.kmeans import AUTO_K, KMeans, Segmentation, fit_with_chosen_k
+from pennytrail.operators.clustering.kmeans import AUTO_K, KMeans, Segmentation, with_chosen_k
 from pennytrail.operators.clustering.lloyd import refine_centroids
 from pennytrail.operators.clustering.silhouette import silhouette_by_label
 
@@ -12,7 +16,7 @@ __all__ = [
     "AUTO_K",
     "KMeans",
     "Segmentation",
-    "fit_with_chosen_k",
     "refine_centroids",
     "silhouette_by_label",
+    "with_chosen_k",
 ]

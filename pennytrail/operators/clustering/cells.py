@@ -1,82 +1,90 @@
-"""A summary of points to which every point contributes: their cells in a fixed family of grids.
+"""Summaries to which every point contributes: the cells that it occupies in a family of grids.
 
-The grid is the finest on which the points occupy no more than a budget of cells. Summaries of any
-parts add up to the summary of the whole, so it does not depend on how a ledger is cut into blocks.
+Cells widen with their distance from the ledger's mean, so that a long tail takes few of them. Each
+group of points gets the finest grid on which it stays within a budget of cells.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Sequence
 
-import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering.points import Points
+from pennytrail.functions.relational import splittable_join
+from pennytrail.operators.clustering.points import axes
 
-# Coordinates have this many bits, of which so many lie behind the point. Each level of refinement
-# takes one more bit of one feature.
-_BITS, _FRACTION_BITS = 51, 40
+# The lines per unit of each grid. The first is a single cell, and in the last every point has its
+# own.
+RESOLUTIONS = (
+    0.0,
+    *(2 ** (step / 2) for step in range(-6, 12)),
+    *(2 ** (step / 2) for step in range(12, 84, 3)),
+    math.inf,
+)
 
-# Makes all coordinates positive, and keeps the lines of the grids off the ledger's mean.
-_OFFSET = 1024 + 1 / np.pi
-
-# Cells widen with their distance from the mean from about this many deviations on, so that a long
-# tail takes few of them.
+# Cells start to widen about so many deviations from the mean.
 _CORE = 0.5
 
+# Keeps the lines of the grids off the mean.
+_SHIFT = 1 / math.pi
+
+
+def grid_sizes(points: DataFrame, group: Sequence[str], width: int, budget: int) -> DataFrame:
+    """Per group: its `n_points`, and its `grids` by `level` with about their `n_cells`.
+
+    Cells are counted one in so many by hash, which is precise enough from `budget` cells on.
+    """
+    every, level = max(budget // 64, 1), F.col("level")
+    grid = F.struct(level, (every * F.approx_count_distinct("cell", 0.1)).alias("n_cells"))
+    return (
+        _warped(points, width)
+        .select("*", F.posexplode(F.lit(list(RESOLUTIONS))).alias("level", "resolution"))
+        .select(*group, level, _cell(width).alias("cell"))
+        .where((level == 0) | (F.col("cell") % every == 0))
+        .groupBy(*group, level)
+        .agg(grid.alias("grid"), F.count("*").alias("n_points"))
+        .groupBy(*group)
+        .agg(F.collect_list("grid").alias("grids"), F.max("n_points").alias("n_points"))
+    )
+
+
+def finest_grids(sizes: DataFrame, group: Sequence[str], budget: Column | int) -> DataFrame:
+    """Per group of `grid_sizes`: the last `resolution` before the cells exceed the budget."""
+    too_fine = F.array_min(F.filter("grids", lambda grid: grid["n_cells"] > budget)["level"])
+    level = F.coalesce(F.when(F.col("n_points") > budget, too_fine), F.lit(len(RESOLUTIONS))) - 1
+    return sizes.select(*group, F.lit(list(RESOLUTIONS))[level].alias("resolution"))
+
+
+def cells_of(points: DataFrame, grids: DataFrame, group: Sequence[str], width: int) -> DataFrame:
+    """One row per occupied `cell` of the groups in `grids`, with its `resolution` and `weight`.
+
+    `x<i>` and `z<i>` are its mean, `corner` its least values, and `variance` that of its scaled
+    points. A cell of equal points has exactly their values.
+    """
+
+    def mean(name: str) -> str:
+        return f"IF(min({name}) = max({name}), min({name}), avg({name}))"
+
+    figures = (
+        "count(*) AS weight",
+        *(f"{mean(name)} AS {name}" for name in (*axes("x{0}", width), *axes("z{0}", width))),
+        f"array({', '.join(axes('min(x{0})', width))}) AS corner",
+        f"{' + '.join(axes('var_pop(z{0})', width))} AS variance",
+    )
+    return (
+        splittable_join(_warped(points, width), grids, group, "inner")
+        .groupBy(*group, "resolution", _cell(width).alias("cell"))
+        .agg(*map(F.expr, figures))
+    )
+
+
+def _warped(points: DataFrame, width: int) -> DataFrame:
+    return points.selectExpr("*", *axes(f"asinh(offset{{0}} / {_CORE}D) AS u{{0}}", width))
+
 
-@dataclass(frozen=True)
-class Cells:
-    """Each cell's mean and weight as `points`, its variance, and the values of one `member`."""
-
-    points: Points
-    spreads: np.ndarray
-    members: np.ndarray
-    budget: int
-    # How often the grid has been refined. Infinite while every point is a cell of its own.
-    level: float = np.inf
-
-    @classmethod
-    def of(cls, points: Points, budget: int) -> Cells:
-        """At most `budget` cells."""
-        return cls(points, np.zeros(len(points)), points.values, budget)._coarsened()
-
-    def __add__(self, other: Cells) -> Cells:
-        columns = (
-            (own.points.values, own.points.weights, own.points.labels, own.spreads, own.members)
-            for own in (self, other)
-        )
-        values, weights, labels, spreads, members = map(np.concatenate, zip(*columns, strict=True))
-        order = np.lexsort(values.T[::-1])
-        points = replace(self.points, values=values, weights=weights, labels=labels)[order]
-        level = min(self.level, other.level)
-        return Cells(points, spreads[order], members[order], self.budget, level)._coarsened()
-
-    def _coarsened(self) -> Cells:
-        points, width = self.points, len(self.points.scale)
-        if self.level == np.inf and len(points) <= self.budget:
-            return self
-        warped = np.arcsinh((self.members - points.mean) * points.scale / _CORE)
-        grid = np.ldexp(warped.T + _OFFSET, _FRACTION_BITS).astype(np.uint64)
-
-        def keys(level: int) -> np.ndarray:
-            key = np.zeros(len(points), dtype=np.uint64)
-            for feature, coordinates in enumerate(grid):
-                key += coordinates >> (_BITS - (level + feature) // width)
-                key = (key ^ (key >> 29)) * np.uint64(0x9E3779B97F4A7C15)
-            return key
-
-        def occupied(level: int) -> int:
-            return np.count_nonzero(np.diff(np.sort(keys(level)))) + 1
-
-        levels = range(int(min(self.level, (_BITS - 1) * width)) + 1)
-        if occupied(level := levels[-1]) > self.budget:
-            level = bisect_right(levels, self.budget, key=occupied) - 1
-        _, first, cell = np.unique(keys(level), return_index=True, return_inverse=True)
-        members, mass = self.members[first], np.bincount(cell, points.weights)
-        shifts = (points.values - members[cell]).T * points.weights
-        means = members + np.column_stack([np.bincount(cell, shift) / mass for shift in shifts])
-        scatter = (((points.values - means[cell]) * points.scale) ** 2).sum(axis=1) + self.spreads
-        spreads = np.bincount(cell, scatter * points.weights) / mass
-        merged = replace(points, values=means, weights=mass, labels=points.labels[first])
-        return Cells(merged, spreads, members, self.budget, level)
+def _cell(width: int) -> Column:
+    terms = "x{0}", f"floor(u{{0}} * resolution + {_SHIFT}D)"
+    own, shared = (", ".join(axes(term, width)) for term in terms)
+    return F.expr(f"IF(resolution = double('inf'), xxhash64({own}), xxhash64({shared}))")

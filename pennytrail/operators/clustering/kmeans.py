@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions import vectors
-from pennytrail.operators.clustering.blocks import pack
-from pennytrail.operators.clustering.cells import Cells
-from pennytrail.operators.clustering.lloyd import Fit, Iteration
-from pennytrail.operators.clustering.passes import Pass, run_passes
-from pennytrail.operators.clustering.points import Points
-from pennytrail.operators.clustering.silhouette import SILHOUETTE_ERROR, Scores, Scoring
-from pennytrail.operators.clustering.starts import search_starts
+from pennytrail.functions.relational import spread
+from pennytrail.operators.clustering import cells, kernels, lloyd
+from pennytrail.operators.clustering.kernels import Rules, counted, settle, silhouettes
+from pennytrail.operators.clustering.points import Points, Space, axes
+from pennytrail.operators.clustering.silhouette import (
+    CLUSTERING,
+    SILHOUETTE_ERROR,
+    bracketed_scores,
+)
 from pennytrail.operators.features import available_features
-from pennytrail.operators.ledgers import Ledgers
+from pennytrail.operators.ledgers import DEFAULT_TASK_ROWS, Ledgers
 from pennytrail.schema import FEATURES
-from pennytrail.sources.scratch import distil
+from pennytrail.sources.scratch import LONG_ROWS, distil, materialize
 
 TOO_FEW_ROWS = "Too few complete rows to cluster."
 EMPTY_K_RANGE = "No k in the range is at least 2 and below the number of complete rows."
 ALL_ALIKE = "All complete rows have the same features."
 
-_FIT_FIELDS = (
-    "k: int, centres: array<array<double>>, centroids: array<array<double>>, sizes: array<bigint>, "
-    "label_sizes: array<array<bigint>>, inertia: double, converged: boolean, silhouette: double"
+_CENTRES = "array<array<double>>"
+_FITS = (
+    f"array<struct<k: int, centres: {_CENTRES}, centroids: {_CENTRES}, sizes: array<bigint>, "
+    "inertia: double, converged: boolean, silhouette: double>>"
 )
 
+# What a row needs of its ledger's best fit.
+_MODEL = ("k", "silhouette", "centres", "centroids", "scale")
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -38,9 +45,9 @@ class Segmentation:
 
     Its columns are the keys, `n_rows` (complete rows), `scale`, `message` (why nothing was
     fitted) and `fits`. Each fit has its `k`, the `centres` whose nearness decides a row's cluster,
-    the clusters' means as `centroids`, their `sizes` (and `label_sizes`, the same by label), its
-    `inertia` and `silhouette`, and whether it `converged`. Centres and centroids are in original
-    units, and equal once no row changes cluster.
+    the clusters' means as `centroids`, their `sizes`, its `inertia` and `silhouette`, and whether
+    it `converged`. Centres and centroids are in original units, and equal once no row changes
+    cluster.
     """
 
     table: DataFrame
@@ -112,13 +119,12 @@ class Segmentation:
 
     def assign(self, ledgers: Ledgers) -> Ledgers:
         """Add each row's `cluster` and `centroid`, and its ledger's best `k` and `silhouette`."""
-        needed = ("centres", "centroids", "scale")
-        return (
-            ledgers.lookup(self.best().select(*self.keys, "k", "silhouette", *needed))
-            .transform(self.with_cluster)
-            .with_columns(centroid=F.get("centroids", F.col("cluster")))
-            .drop(*needed)
-        )
+        return ledgers.lookup(self.best().select(*self.keys, *_MODEL)).transform(self.with_best_fit)
+
+    def with_best_fit(self, rows: DataFrame) -> DataFrame:
+        """`assign` for rows that carry their ledger's row of `best` already."""
+        centroid = F.get("centroids", F.col("cluster"))
+        return self.with_cluster(rows).withColumn("centroid", centroid).drop(*_MODEL[2:])
 
     def with_cluster(self, rows: DataFrame) -> DataFrame:
         """Add `cluster` to rows that carry a fit's `centres` and `scale`; null if incomplete."""
@@ -140,26 +146,25 @@ class Segmentation:
 class KMeans:
     """How to cluster each ledger.
 
-    `k` is a number of clusters, or a range to choose from by the mean Euclidean silhouette, which
-    is computed to within `silhouette_error`. Without `features`, a table is clustered on the five
-    if it has them all, and else on the basic three.
+    `k` is a number of clusters, the name of a column that holds each ledger's own, or a range to
+    choose from by the mean Euclidean silhouette. Without `features`, a table is clustered on the
+    five if it has them all, and else on the basic three.
 
-    One procedure serves ledgers of every size. For each k, `starts` k-means++ runs are made on a
-    summary of all rows in up to `summary_cells` cells. That with the least inertia over the rows
-    themselves goes on with Lloyd's iterations over them, moving a centre that loses all its rows to
-    the worst-served one. It has converged once no more than the share `tolerance` of the rows
-    changes cluster, and stops unconverged after `max_iterations`. Clusters are numbered roughly by
-    their first feature. The result does not depend on row order, partitioning or task size.
+    For each k, `starts` k-means++ runs iterate over all rows as `Rules` describes, and that with
+    the least inertia wins. Clusters are numbered roughly by their first feature. An oversized
+    ledger is seeded on its distinct points, or on up to `summary_cells` cells of them if they are
+    more, and its silhouettes are within `silhouette_error`. The result does not depend on row order
+    or partitioning.
     """
 
     features: tuple[str, ...] | None = None
-    k: int | range = range(2, 6)
+    k: int | str | range = range(2, 6)
     standardize: bool = True
     starts: int = 10
     seed: int = 42
     tolerance: float = 0.003
     max_iterations: int = 300
-    summary_cells: int = 8192
+    summary_cells: int = DEFAULT_TASK_ROWS
     silhouette_error: float = SILHOUETTE_ERROR
 
     def __post_init__(self) -> None:
@@ -167,61 +172,105 @@ class KMeans:
             raise ValueError("The feature list is empty")
         if isinstance(self.k, int) and self.k < 1:
             raise ValueError("k must be at least 1")
-        if min(self.starts, self.max_iterations) < 1:
-            raise ValueError("starts and max_iterations must be at least 1")
+        if min(self.starts, self.max_iterations, self.summary_cells) < 1:
+            raise ValueError("starts, max_iterations and summary_cells must be at least 1")
 
-    def fit(self, ledgers: Ledgers, **options) -> Segmentation:
-        """`plan` with the models computed and stored now."""
-        spark = ledgers.rows.sparkSession
-        table = distil(spark, "fits", lambda: self.plan(ledgers, **options).table)
+    def fit(self, ledgers: Ledgers) -> Segmentation:
+        """Fit every ledger on its rows that have all the features, and store the models."""
+        table = distil(ledgers.rows.sparkSession, "fits", lambda: self.plan(ledgers))
         return Segmentation(table, ledgers.keys, self._features_of(ledgers))
 
-    def plan(
-        self,
-        ledgers: Ledgers,
-        k_column: str | None = None,
-        labels: Sequence[Column] = (),
-        figures: Mapping[str, Column] | None = None,
-    ) -> Segmentation:
-        """Fit every ledger on its rows that have all the features, for a caller that reads it once.
-
-        `k_column` overrides `k` with a column that holds each ledger's own number of clusters.
-        `labels` are conditions of which each row meets one; `label_sizes` counts them per cluster.
-        `figures` are aggregates over all rows of a ledger, which become columns of the table.
+    def cluster(self, ledgers: Ledgers) -> tuple[Segmentation, Ledgers]:
+        """`fit`, and `Segmentation.assign` of the same rows, which are computed only once.
+
+        A regular ledger's rows are stored beside its model, so they need no join to find it.
         """
+        keys, ledgers = ledgers.keys, ledgers.stored(oversized_only=True)
+        own = F.collect_list(F.struct(*ledgers.parts[0].drop(*keys).columns)).alias("members")
+        spark = ledgers.rows.sparkSession
+        table = distil(spark, "fits", lambda: self.plan(ledgers, own), **LONG_ROWS)
+        whole = Segmentation(table, keys, self._features_of(ledgers))
+        models = replace(whole, table=table.drop("members"))
+        clustered = models.assign(replace(ledgers, regular=None))
+        if ledgers.regular is None:
+            return models, clustered
+        members = whole.best().select(*keys, F.inline("members"), *_MODEL)
+        return models, replace(clustered, regular=models.with_best_fit(members))
+
+    def plan(self, ledgers: Ledgers, *gathered: Column) -> DataFrame:
+        """The table of a `Segmentation`, with further aggregates of the regular ledgers."""
         features = self._features_of(ledgers)
         ledgers.require(*features)
-        task = self._task(k_column)
-        blocks = pack(
-            ledgers,
-            features,
-            self.standardize,
-            label=F.array_position(F.array(*labels), True) - 1 if labels else 0,
-            carry=[k_column] if k_column else [],
-            figures=figures,
-            then=lambda packed: packed.withColumns(task),
-        )
-        choose = k_column is None and isinstance(self.k, range)
-        search = _Search(
-            self.starts,
-            self.seed,
-            self.tolerance,
-            self.max_iterations,
-            self.summary_cells,
-            self.silhouette_error if choose else None,
-            len(labels) or 1,
+        carry = [self.k] if isinstance(self.k, str) else []
+        space = Space(ledgers.keys, features, self.standardize, carry=carry)
+
+        def in_one_task(rows: DataFrame) -> DataFrame:
+            tasks = space.gather(rows, *gathered).withColumns(self._task())
+            fit = partial(_short_fit, self._seeding, self._rules, isinstance(self.k, range))
+            return tasks.withColumn("fits", kernels.per_ledger(fit, _FITS, "ks"))
+
+        def across_tasks(rows: DataFrame) -> DataFrame:
+            points = space.scatter(materialize(rows, "ledgers"))
+            tasks = points.ledgers.withColumns(self._task())
+            fitted = tasks.join(self._long_fit(points, tasks), "ledger", "left")
+            return fitted.withColumn("fits", F.coalesce("fits", F.array().cast(_FITS)))
+
+        working = ("points", "ledger", "mean", "ks", *carry)
+        fitted = ledgers.branch(in_one_task, across_tasks).drop(*working)
+        first, *others = fitted.parts
+        return first.unionByName(*others, allowMissingColumns=True) if others else first
+
+    def seeds(self, points: Points, tasks: DataFrame) -> DataFrame:
+        """The runs to iterate: for each ledger and each of its `ks`, the starts that differ."""
+        sizes = cells.grid_sizes(points.table, ["ledger"], points.width, self.summary_cells)
+        grids = cells.finest_grids(sizes, ["ledger"], self.summary_cells)
+        grids = materialize(grids.join(tasks.where(F.isnotnull("ks")), "ledger", "semi"), "grids")
+        cell = F.array(*axes("x{0}", points.width), "weight").cast("array<double>").alias("values")
+        summaries = (
+            spread(cells.cells_of(points.table, grids, ["ledger"], points.width), ["ledger"])
+            .groupBy("ledger", (F.col("resolution") == cells.RESOLUTIONS[-1]).alias("is_exact"))
+            .agg(vectors.collect_sorted("corner", "cell", cell).alias("cells"))
+            .withColumn("points", F.flatten("cells.values"))
         )
-        keep = ["n_rows", "scale", "message", *(figures or ())]
-        table = run_passes(blocks, search.start, ["ks", "n_rows"], _FIT_FIELDS, keep)
-        return Segmentation(table.withColumnRenamed("result", "fits"), ledgers.keys, features)
+        run_type = f"array<struct<k: int, start: int, centres: {_CENTRES}>>"
+        runs = kernels.per_ledger(partial(_seeded_runs, self._seeding), run_type, "ks", "is_exact")
+        seeded = summaries.join(tasks, "ledger").withColumn("runs", runs)
+        return seeded.select("ledger", "scale", F.inline("runs"))
+
+    def _long_fit(self, points: Points, tasks: DataFrame) -> DataFrame:
+        """Each oversized `ledger` with its `fits`. Every k and start is a row of the same plans."""
+        runs = lloyd.iterate(points, self.seeds(points, tasks), self._rules)
+        # Single precision keeps the order of summing from choosing between equal starts.
+        merit = F.struct(F.col("inertia").cast("float"), "start")
+        winner = F.min_by(F.struct("start", "scale", *kernels.Fit._fields), merit).alias("winner")
+        fits = runs.groupBy(*CLUSTERING).agg(winner).select(*CLUSTERING, "winner.*")
+        if isinstance(self.k, range):
+            fits = materialize(fits, "winners")
+            labelled = points.assigned(fits, max([*self.k, 1]))
+            scores = bracketed_scores(points, labelled, self.silhouette_error).groupBy(*CLUSTERING)
+            mean = (F.sum("score_sum") / F.sum("n_rows")).alias("silhouette")
+            fits = fits.join(scores.agg(mean), CLUSTERING)
+        else:
+            fits = fits.withColumn("silhouette", F.lit(None).cast("double"))
+        listed = vectors.collect_sorted("k", *kernels.Fit._fields, "silhouette")
+        return fits.groupBy("ledger").agg(listed.alias("fits"))
+
+    @property
+    def _seeding(self) -> Callable:
+        options = {"starts": self.starts, "random_seed": self.seed}
+        return partial(kernels.seed, iterations=self.max_iterations - 1, **options)
+
+    @property
+    def _rules(self) -> Rules:
+        return Rules(self.max_iterations, self.tolerance)
 
     def _features_of(self, ledgers: Ledgers) -> tuple[str, ...]:
-        return self.features or available_features(ledgers.rows.columns)
+        return self.features or available_features(ledgers.parts[0].columns)
 
-    def _task(self, k_column: str | None) -> dict[str, Column]:
+    def _task(self) -> dict[str, Column]:
         """Per ledger: the values of k to fit as `ks`, or a `message` if there are none."""
         n_rows = F.col("n_rows")
-        if k_column is None and isinstance(self.k, range):
+        if isinstance(self.k, range):
             wanted = F.lit(sorted(k for k in self.k if k >= 2)).cast("array<int>")
             ks = F.filter(wanted, lambda k: k < n_rows)
             message = (
@@ -230,61 +279,19 @@ class KMeans:
                 .when(F.array_max("scale") == 0, ALL_ALIKE)
             )
         else:
-            k = F.col(k_column) if k_column else F.lit(self.k)
+            k = F.col(self.k) if isinstance(self.k, str) else F.lit(self.k)
             ks, message = F.array(k), F.when(k.isNull() | (n_rows < k), TOO_FEW_ROWS)
         return {"ks": F.when(message.isNull(), ks), "message": message}
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The first pass of a fit, which finds the starts, and what follows the iterations."""
-
-    starts: int
-    seed: int
-    tolerance: float
-    iterations: int
-    summary_cells: int
-    silhouette_error: float | None
-    label_count: int
-    ks: Sequence[int] = ()
-    n_rows: int = 0
-
-    def start(self, ks: Sequence[int] | None, n_rows: int) -> Pass | list[tuple]:
-        return replace(self, ks=ks, n_rows=n_rows) if ks else []
-
-    def measure(self, points: Points) -> dict:
-        # A summary has over half its budget of cells, or all points, and so enough for every k.
-        return {"summary": Cells.of(points, max(self.summary_cells, 2 * max(self.ks)))}
-
-    def conclude(self, measured: dict) -> Pass:
-        summary = measured["summary"].points
-        return Iteration(
-            np.repeat(self.ks, self.starts),
-            search_starts(summary, self.ks, self.starts, self.seed, self.iterations),
-            self._score,
-            self.iterations,
-            self.tolerance,
-            label_count=self.label_count,
-        )
-
-    def _score(self, fits: list[Fit]) -> Pass | list[tuple]:
-        def describe(scores: dict[int, Scores]) -> list[tuple]:
-            return [_fit_row(fit, scores[fit.k].mean if scores else None) for fit in fits]
-
-        if self.silhouette_error is None:
-            return describe({})
-        clusterings = {fit.k: fit.centres for fit in fits}
-        return Scoring.start(clusterings, self.n_rows, self.silhouette_error, describe)
-
-
 # The five standardized features, with 2 to 5 clusters chosen by silhouette.
 AUTO_K = KMeans(FEATURES)
 
 
-def fit_with_chosen_k(ledgers: Ledgers, choice: KMeans, final: KMeans) -> Segmentation:
-    """Choose each ledger's k as `choice` does, then fit `final`'s features with that k."""
-    chosen = choice.fit(ledgers).best().select(*ledgers.keys, F.col("k").alias("_chosen_k"))
-    return final.fit(ledgers.lookup(chosen), k_column="_chosen_k")
+def with_chosen_k(ledgers: Ledgers, choice: KMeans = AUTO_K) -> Ledgers:
+    """Add `chosen_k`, the number of clusters that `choice` picks for each row's ledger."""
+    chosen = choice.fit(ledgers).best().select(*ledgers.keys, F.col("k").alias("chosen_k"))
+    return ledgers.lookup(chosen)
 
 
 def _best_fit() -> Column:
@@ -293,6 +300,30 @@ def _best_fit() -> Column:
     return F.get(F.filter("fits", lambda fit: fit["silhouette"].eqNullSafe(top)), 0)
 
 
-def _fit_row(fit: Fit, silhouette: float | None) -> tuple:
-    arrays = fit.centres, fit.centroids, fit.sizes.sum(axis=1).astype(int), fit.sizes.astype(int)
-    return fit.k, *(array.tolist() for array in arrays), fit.inertia, fit.converged, silhouette
+def _short_fit(
+    seeding: Callable, rules: Rules, scored: bool, points: np.ndarray, scale: np.ndarray, ks: list
+) -> list[tuple]:
+    """The fits of a regular ledger."""
+    if not ks:
+        return []
+    values, _, weights = counted(points)
+    winners = (ranked[0] for ranked in seeding(values, weights, scale, ks))
+    fits, labellings = zip(*(settle(values, weights, scale, c, rules) for c in winners))
+    scores = [None] * len(ks)
+    if scored:
+        scores = silhouettes(values * scale, weights, labellings).sum(axis=1) / len(points)
+    return [(k, *fit, score) for k, fit, score in zip(ks, fits, scores, strict=True)]
+
+
+def _seeded_runs(
+    seeding: Callable, summary: np.ndarray, scale: np.ndarray, ks: list, is_exact: bool
+) -> list[tuple]:
+    """On a ledger's own points the best start is known already; on cells, all have a chance.
+
+    Too few cells are made up for by twin centres, which the iterations then reseed.
+    """
+    return [
+        (k, start, (centres if is_exact else np.resize(centres, (k, len(scale)))).tolist())
+        for k, ranked in zip(ks, seeding(summary[:, :-1], summary[:, -1], scale, ks), strict=True)
+        for start, centres in enumerate(ranked[: 1 if is_exact else None])
+    ]

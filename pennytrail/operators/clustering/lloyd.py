@@ -1,137 +1,107 @@
-"""Lloyd's iterations over ledgers of any size, from given centres."""
+"""Lloyd's iterations as Spark aggregates, for all oversized ledgers, k and starts at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add
-from typing import NamedTuple
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from pennytrail.functions.relational import splittable_join, where_derived
-from pennytrail.functions.vectors import pick
-from pennytrail.operators.clustering.blocks import pack
-from pennytrail.operators.clustering.passes import Pass, run_passes
-from pennytrail.operators.clustering.points import Points
+from pennytrail.functions.relational import named, where_derived
+from pennytrail.functions.vectors import array_sum
+from pennytrail.operators.clustering import kernels
+from pennytrail.operators.clustering.kernels import Rules, counted, settle
+from pennytrail.operators.clustering.points import Points, Space, axes
 from pennytrail.operators.ledgers import Ledgers
-from pennytrail.schema import FEATURES
-
-# When refining saved centroids, distances this close to the smallest tie with it.
-REFINE_TIE = 1e-9
+from pennytrail.sources.scratch import materialize, release
 
-# Squared distances that differ by less than this share are equal but for the order of summing.
-_NOISE = 1e-9
+RUN = ["ledger", "k", "start"]
 
+# Starts arrive nearly converged, so one that trails the best by more than this factor is given up.
+CONTENDING = 1.01
 
-class Fit(NamedTuple):
-    """The last `centres` that rows were assigned to, and what that assignment gave."""
-
-    k: int
-    centres: np.ndarray
-    centroids: np.ndarray
-    # The rows of each cluster, by label.
-    sizes: np.ndarray
-    inertia: float
-    converged: bool
-
+# When refining saved centroids, distances this close to the smallest tie with it.
+REFINE_TIE = 1e-9
 
-@dataclass(frozen=True)
-class Tally:
-    """For each run: the sums of one assignment, and the point that it serves worst."""
 
-    sizes: np.ndarray
-    sums: np.ndarray
-    inertia: np.ndarray
-    moved: np.ndarray
-    # The negated squared distance and then the values, so that the least is the worst served.
-    worst: list[tuple]
+def iterate(points: Points, runs: DataFrame, rules: Rules) -> DataFrame:
+    """Carry rows of `RUN`, `scale` and `centres` to their ends, as the fields of a `kernels.Fit`.
 
-    def __add__(self, other: Tally) -> Tally:
-        return Tally(
-            self.sizes + other.sizes,
-            self.sums + other.sums,
-            self.inertia + other.inertia,
-            self.moved + other.moved,
-            list(map(min, self.worst, other.worst)),
+    Every iteration is one pass over the points, shuffles only sums, and is stored.
+    """
+    seen = Observation()
+    widest = F.max(F.size("centres")).alias("centres")
+    runs = runs.select(*RUN, "scale", "centres")
+    state = pending = materialize(runs.observe(seen, widest), "runs")
+    most, finished = seen.get["centres"] or 1, None
+    for _ in range(rules.iterations):
+        outcome, seen, previous = step(points, pending, rules, most), Observation(), state
+        outcome = outcome if finished is None else outcome.unionByName(finished)
+        progress = {"open": F.count_if(~F.col("converged")), "empty": F.count_if("needs_seed")}
+        state = materialize(outcome.observe(seen, *named(progress)), "runs")
+        release(previous)
+        if not seen.get["open"]:
+            break
+        finished, pending = state.where("converged"), state.where("NOT converged")
+        pending = _reseeded(points, pending, most) if seen.get["empty"] else pending
+        pending = pending.select(*RUN, "scale", F.col("centroids").alias("centres"))
+
+    def is_kept(_: Column, cluster: Column) -> Column:
+        return (F.col("sizes")[cluster] > 0) | (not rules.reseed)
+
+    kept = named({name: F.filter(name, is_kept) for name in ("centres", "centroids", "sizes")})
+    return state.select(*RUN, "scale", *kept, "inertia", "converged")
+
+
+def step(points: Points, runs: DataFrame, rules: Rules, most_centres: int) -> DataFrame:
+    """One assignment: each contending run with its `centroids`, `sizes`, `inertia` and status."""
+    means = F.array(*map(F.avg, axes("x{0}", points.width))).alias("mean")
+    tally = F.struct(F.count("*").alias("size"), means, F.sum("square").alias("inertia"))
+    tallies = (
+        points.assigned(runs, most_centres, rules.tie)
+        .groupBy(*RUN, F.col("label").alias("cluster"))
+        .agg(tally.alias("tally"))
+        .repartition("ledger", "k")
+        .groupBy(*RUN)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("cluster", "tally"))).alias("tallies"),
+            F.sum("tally.inertia").alias("inertia"),
         )
+    )
 
+    def of(cluster: Column) -> Column:
+        return F.try_element_at("tallies", cluster)
+
+    def has_moved(centre: Column, cluster: Column) -> Column:
+        size, mean, inertia = (of(cluster)[name] for name in ("size", "mean", "inertia"))
+        shift = _squared_length(F.zip_with(mean, centre, lambda a, b: a - b))
+        rounding = kernels.ROUNDING**2 * _squared_length(mean)
+        return size * (shift - rounding) > rules.tolerance**2 * inertia
+
+    has_empty = F.size("tallies") < F.size("centres")
+    needs_seed = has_empty & (F.col("inertia") > kernels.NO_INERTIA) & rules.reseed
+    best = F.min("inertia").over(Window.partitionBy("ledger", "k"))
+    contenders = tallies.withColumn("best", best).where(f"inertia <= best * {CONTENDING}")
+    return contenders.join(runs, RUN).select(
+        *runs.columns,
+        F.transform("centres", lambda own, i: F.coalesce(of(i)["mean"], own)).alias("centroids"),
+        F.transform("centres", lambda _, i: F.coalesce(of(i)["size"], F.lit(0))).alias("sizes"),
+        "inertia",
+        needs_seed.alias("needs_seed"),
+        ((F.size(F.filter("centres", has_moved)) == 0) & ~needs_seed).alias("converged"),
+    )
 
-@dataclass(frozen=True)
-class Iteration:
-    """A pass that assigns all rows in several runs at once, each with its k and its `centres`.
 
-    Of the runs with the same k, only that with the least inertia goes on. A run has converged when
-    no more than the share `tolerance` of the rows has changed cluster; after `remaining` passes it
-    ends regardless. With `reseed`, a centre without rows moves to the worst-served point, and is
-    dropped if all points are served exactly. `then` takes over the finished fits.
-    """
+def _reseeded(points: Points, runs: DataFrame, most_centres: int) -> DataFrame:
+    """Put the worst-served point in place of the first empty cluster's centroid."""
+    point = F.array(*axes("x{0}", points.width)).alias("point")
+    worst = F.min(F.struct(-F.col("square").cast("float"), point))["point"].alias("worst")
+    served = points.assigned(runs.where("needs_seed"), most_centres).groupBy(*RUN).agg(worst)
 
-    ks: np.ndarray
-    centres: np.ndarray
-    then: Callable[[list[Fit]], Pass | list[tuple]]
-    remaining: int
-    tolerance: float = 0.0
-    reseed: bool = True
-    tie: float = 0.0
-    label_count: int = 1
-    previous: np.ndarray | None = None
-    finished: tuple[Fit, ...] = ()
-
-    def measure(self, points: Points) -> dict:
-        chunks = points.chunks(self.centres[..., 0].size)
-        return {"tally": reduce(add, map(self._tally, chunks))}
-
-    def conclude(self, measured: dict) -> Pass | list[tuple]:
-        tally, finished, going_on = measured["tally"], list(self.finished), []
-        sizes = tally.sizes.sum(axis=2, keepdims=True)
-        means = np.divide(tally.sums, sizes, out=self.centres.copy(), where=sizes > 0)
-        for k in dict.fromkeys(self.ks.tolist()):
-            costs = np.where(self.ks == k, tally.inertia, np.inf)
-            run = (costs <= costs.min() * (1 + _NOISE) + _NOISE**2).argmax()
-            is_used, is_filled = np.isfinite(self.centres[run, :, 0]), sizes[run, :, 0] > 0
-            (empty,), (gap, *worst) = (is_used & ~is_filled).nonzero(), tally.worst[run]
-            needs_repair = self.reseed and len(empty) > 0 and -gap > _NOISE**2
-            # If the centres are their clusters' means already, a further pass would move no row.
-            shifts = means[run, is_used] - self.centres[run, is_used]
-            is_still = (np.abs(shifts) <= 1e-13 * np.abs(means[run, is_used])).all()
-            has_settled = is_still or tally.moved[run] <= self.tolerance * sizes[run].sum()
-            converged = has_settled and not needs_repair
-            if converged or self.remaining == 1:
-                own = run, is_filled if self.reseed else is_used
-                outcome = self.centres[own], means[own], tally.sizes[own], tally.inertia[run]
-                finished.append(Fit(k, *outcome, bool(converged)))
-                continue
-            if needs_repair:
-                means[run, empty[0]] = worst
-            going_on.append(run)
-        if not going_on:
-            return self.then(sorted(finished, key=lambda fit: fit.k))
-        return replace(
-            self,
-            ks=self.ks[going_on],
-            centres=means[going_on],
-            previous=self.centres[going_on],
-            remaining=self.remaining - 1,
-            finished=tuple(finished),
-        )
+    def seeded(centroid: Column, cluster: Column) -> Column:
+        is_first_empty = cluster == F.array_position("sizes", 0) - 1
+        return F.coalesce(F.when(is_first_empty, F.col("worst")), centroid)
 
-    def _tally(self, points: Points) -> Tally:
-        clusters, squares = points.nearest(self.centres, self.tie)
-        before = -1 if self.previous is None else points.nearest(self.previous, self.tie)[0]
-        members = (clusters[:, None] == np.arange(self.centres.shape[1])[:, None]) * points.weights
-        rounded = -squares.astype(np.float32)
-        worst = np.column_stack([rounded.min(axis=1), points.values[rounded.argmin(axis=1)]])
-        return Tally(
-            members @ np.eye(self.label_count)[points.labels],
-            members @ points.values,
-            squares @ points.weights,
-            (clusters != before) @ points.weights,
-            worst.tolist(),
-        )
+    return runs.join(served, RUN, "left").withColumn("centroids", F.transform("centroids", seeded))
 
 
 def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20) -> DataFrame:
@@ -139,32 +109,43 @@ def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20)
 
     One row per ledger and saved `cluster`, with its `n_rows` and their mean as `centroid`.
     """
-    keys = list(assigned.keys)
-    # A feature that the model does not list may be missing; it is cut from the blocks below.
-    rows = (
-        assigned.transform(where_derived, F.col("assigned"))
-        .select(*(F.coalesce(name, F.lit(0.0)).alias(name) for name in FEATURES))
-        .stored(oversized_only=True)
+    keys, rules = list(assigned.keys), Rules(iterations, reseed=False, tie=REFINE_TIE)
+    width = models.where("usable").agg(F.max(F.size("slots"))).first()[0] or 1
+    space = Space(keys, axes("feature{0}", width))
+
+    def padded(vector: Column | str) -> list[Column]:
+        """Models list different features, so shorter vectors are filled up with a constant."""
+        return [F.coalesce(F.get(vector, axis), F.lit(0.0)) for axis in range(width)]
+
+    centres = F.transform("centroids", lambda centroid: F.array(*padded(centroid)))
+    starts = models.select(*keys, F.size("slots").alias("n_features"), centres.alias("centres"))
+
+    def short_fit(points: np.ndarray, scale: np.ndarray, centres: list) -> tuple:
+        values, _, weights = counted(points)
+        fit, _ = settle(values, weights, scale, np.array(centres), rules)
+        return fit.centroids, fit.sizes
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        fit_type = "struct<centroids: array<array<double>>, sizes: array<bigint>>"
+        fit = kernels.per_ledger(short_fit, fit_type, "centres")
+        fitted = space.gather(rows).join(starts, keys).withColumn("fit", fit)
+        return fitted.select(*keys, "n_features", "fit.*")
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        points = space.scatter(materialize(rows, "ledgers"))
+        runs = points.ledgers.join(starts, keys)
+        fitted = rules.run(points, runs.withColumns({"k": F.size("centres"), "start": F.lit(0)}))
+        fitted = fitted.join(runs.select("ledger", *keys, "n_features"), "ledger")
+        return fitted.select(*keys, "n_features", "centroids", "sizes")
+
+    features = named(dict(zip(space.features, padded("vector"), strict=True)))
+    rows = assigned.transform(where_derived, F.col("assigned")).select(*features)
+    refined = rows.branch(in_one_task, across_tasks).rows
+    centroid = F.slice(F.col("centroids")[F.col("cluster")], 1, F.col("n_features"))
+    return refined.select("*", F.posexplode("sizes").alias("cluster", "n_rows")).select(
+        *keys, "cluster", "n_rows", F.when(F.col("n_rows") > 0, centroid).alias("centroid")
     )
-    starts = models.select(*keys, "slots", F.col("centroids").alias("centres"))
-
-    def in_model_order(blocks: DataFrame) -> DataFrame:
-        slots = F.col("slots")
-        points = F.transform("points", lambda p: p.withField("values", pick(p["values"], slots)))
-        per_feature = {name: pick(F.col(name), slots) for name in ("mean", "scale")}
-        return splittable_join(blocks, starts, keys, "inner").withColumns(
-            {"points": points, **per_feature}
-        )
-
-    def clusters(fits: list[Fit]) -> list[tuple]:
-        sizes, centroids = fits[0].sizes[:, 0].astype(int).tolist(), fits[0].centroids.tolist()
-        return [(n, centroid if n else None) for n, centroid in zip(sizes, centroids, strict=True)]
 
-    def start(centres: list) -> Iteration:
-        runs = np.array([len(centres)]), np.array([centres])
-        return Iteration(*runs, clusters, iterations, reseed=False, tie=REFINE_TIE)
 
-    blocks = pack(rows, FEATURES, then=in_model_order)
-    refined = run_passes(blocks, start, ["centres"], "n_rows: bigint, centroid: array<double>")
-    refined = refined.select(*keys, F.posexplode("result").alias("cluster", "_cluster"))
-    return refined.select(*keys, "cluster", "_cluster.*")
+def _squared_length(vector: Column) -> Column:
+    return array_sum(F.zip_with(vector, "scale", lambda x, factor: F.pow(x * factor, 2)))

@@ -1,57 +1,130 @@
-"""One block of points, and the distances that a task measures on it.
+"""Ledger rows as points: gathered into one row for a regular ledger, else a table of their own.
 
-Points and centres stay in their original units. Standardizing is expressed by `scale`, a factor
-per feature on every difference, so no result has to be transformed back.
+Points and centres stay in their original units. Standardizing is expressed by `scale`, a factor per
+feature, so no result has to be transformed back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# How many distances a task holds at a time.
-PAIRS_AT_ONCE = 1 << 17
+from pennytrail.functions.relational import named, splittable_join, spread
+from pennytrail.functions.vectors import is_complete
+from pennytrail.operators.features import varies
+from pennytrail.operators.ledgers import Ledgers
+from pennytrail.sources.scratch import materialize
 
-# The factor of a constant feature. Unlike zero, it leaves an infinite centre infinitely far away.
-_NEXT_TO_NOTHING = 1e-200
+
+@dataclass(frozen=True)
+class Space:
+    """How rows become points. Complete rows shape the scale; those with a `label` are the points.
+
+    `carry` names columns that are the same throughout a ledger, and stay with its figures.
+    """
+
+    keys: Sequence[str]
+    features: Sequence[str]
+    standardize: bool = True
+    label: Column | int = 0
+    carry: Sequence[str] = ()
+
+    def gather(self, rows: DataFrame, *others: Column) -> DataFrame:
+        """Per regular ledger: `n_rows`, `scale`, other aggregates, and `points` as one flat array.
+
+        Each point is its features and then its label.
+        """
+        point = F.array(*self.features, "_label").cast("array<double>")
+        points = F.flatten(F.collect_list(F.when(F.isnotnull("_label"), point))).alias("points")
+        ledgers = self._labelled(spread(rows, self.keys)).groupBy(*self.keys, *self.carry)
+        return ledgers.agg(*self._figures(), points, *others)
+
+    def scatter(self, rows: DataFrame) -> Points:
+        """The points of oversized ledgers, from stored rows. They stay where they lie."""
+        rows, width = self._labelled(rows), len(self.features)
+        means = F.array(*(_steady(F.avg(value)) for value in self._values())).alias("mean")
+        figures = rows.groupBy(*self.keys, *self.carry).agg(*self._figures(), means)
+        numbered = figures.withColumn("ledger", F.monotonically_increasing_id())
+        ledgers = materialize(numbered, "scales")
+        values = named({f"x{i}": F.col(f).cast("double") for i, f in enumerate(self.features)})
+        points = rows.where(F.isnotnull("_label")).select(*self.keys, "_label", *values)
+        points = Ledgers.scattered(points, self.keys).lookup(ledgers).rows.selectExpr(
+            "ledger",
+            "_label AS label",
+            *axes("x{0}", width),
+            *axes("nvl(x{0} * scale[{0}], 0D) AS z{0}", width),
+            *axes("nanvl((x{0} - mean[{0}]) * scale[{0}], 0D) AS offset{0}", width),
+        )
+        return Points(ledgers, points, width)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_is_complete", is_complete(self.features))
+        return rows.withColumn("_label", F.when(F.col("_is_complete"), self.label).cast("int"))
+
+    def _values(self) -> list[Column]:
+        return [F.when(F.col("_is_complete"), F.col(name).cast("double")) for name in self.features]
+
+    def _figures(self) -> list[Column]:
+        def factor(value: Column) -> Column:
+            inverse_deviation = _steady(F.try_divide(F.lit(1), F.stddev_pop(value)))
+            wanted = F.nanvl(inverse_deviation, F.lit(0.0)) if self.standardize else 1.0
+            return F.coalesce(F.when(varies(F.min(value), F.max(value)), wanted), F.lit(0.0))
+
+        return named({"n_rows": F.count("_label"), "scale": F.array(*map(factor, self._values()))})
 
 
 @dataclass(frozen=True)
 class Points:
-    """Distinct points in sorted order, with their ledger's `mean` and `scale`."""
+    """Oversized ledgers as two tables, joined by a number `ledger`.
+
+    `ledgers` has their keys, `n_rows` and `scale`. `table` has each row's `label`, and per feature
+    its value `x<i>`, that value scaled as `z<i>`, and its scaled `offset<i>` from the ledger's
+    mean.
+    """
 
-    values: np.ndarray
-    weights: np.ndarray
-    labels: np.ndarray
-    mean: np.ndarray
-    scale: np.ndarray
+    ledgers: DataFrame
+    table: DataFrame
+    width: int
 
-    def __len__(self) -> int:
-        return len(self.weights)
+    def assigned(self, runs: DataFrame, most_centres: int, tie: float = 0.0) -> DataFrame:
+        """Each point once per run of its ledger, with its cluster as `label`.
 
-    def __getitem__(self, which: slice | np.ndarray) -> Points:
-        own = self.values[which], self.weights[which], self.labels[which]
-        return Points(*own, self.mean, self.scale)
+        A run has a `ledger`, `k`, `start`, `scale` and `centres`. The cluster is the lowest within
+        `tie` of the smallest distance, whose square is `square`. Centres are spelled out as
+        columns, so that the whole assignment is generated code.
+        """
+        clusters = range(most_centres)
+        centres = (
+            f"nvl(get(centres, {i})[{axis}] * scale[{axis}], double('inf')) AS c{i}_{axis}"
+            for i in clusters
+            for axis in range(self.width)
+        )
+        squares = (f"{_squared_distance(f'c{i}_', self.width)} AS square{i}" for i in clusters)
+        least = ", ".join(f"square{i}" for i in clusters)
+        reach = f"pow(sqrt(square) + {tie}D, 2)" if tie else "square"
+        nearest = " ".join(f"WHEN square{i} <= {reach} THEN {i}" for i in clusters)
+        runs = runs.selectExpr("ledger", "k", "start", *centres)
+        return (
+            splittable_join(self.table, runs, ["ledger"], "inner")
+            .selectExpr(*self.table.columns, "k", "start", *squares)
+            .selectExpr("*", f"least({least}, double('inf')) AS square")
+            .withColumn("label", F.expr(f"CASE {nearest} ELSE 0 END"))
+        )
 
-    def chunks(self, partners: int) -> Iterator[Points]:
-        """The points in parts that are small enough to be paired with so many partners."""
-        step = max(PAIRS_AT_ONCE // partners, 1)
-        return (self[start : start + step] for start in range(0, len(self), step))
 
-    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
-        """Centres by points. The centres may have further leading axes."""
-        gaps = self.values.T - centres[..., None]
-        gaps *= np.where(self.scale > 0, self.scale, _NEXT_TO_NOTHING)[:, None]
-        return np.einsum("...fn,...fn->...n", gaps, gaps)
+def axes(template: str, width: int) -> list[str]:
+    """A name or an SQL expression once per feature, with its number filled in."""
+    return [template.format(axis) for axis in range(width)]
 
-    def nearest(self, centres: np.ndarray, tie: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's lowest centre within `tie` of its smallest distance, and the square of that.
 
-        An infinite centre is a placeholder that attracts nothing.
-        """
-        squares = self.squared_distances(centres)
-        least = squares.min(axis=-2)
-        reach = (np.sqrt(least) + tie) ** 2 if tie else least
-        return (squares <= reach[..., None, :]).argmax(axis=-2), least
+def _squared_distance(prefix: str, width: int) -> str:
+    """SQL for the squared distance from a scaled point to the columns `<prefix><i>`."""
+    return " + ".join(f"(z{i} - {prefix}{i}) * (z{i} - {prefix}{i})" for i in range(width))
+
+
+def _steady(total: Column) -> Column:
+    """Sums depend on their order in the last bits. Dropping those makes reruns agree."""
+    return F.format_string("%.10e", total).try_cast("double")

@@ -1,109 +1,42 @@
-"""The Euclidean silhouette (Rousseeuw, 1987) within a guaranteed error, without pairing all rows.
+"""The Euclidean silhouette (Rousseeuw, 1987), without pairing the rows of an oversized ledger.
 
-Every row is measured against the cells of each cluster. Its mean distance to the rows of a cell
+Every point is measured against the cells of each cluster. Its mean distance to the rows of a cell
 with mean `m` and variance `v` lies between `|x - m|` and `sqrt(|x - m|² + v)`, which brackets its
 score. The cells are refined until the brackets are as narrow as asked for. Their number depends on
 the clusters' shapes and not on their sizes, so the work is linear in the rows.
+
+A ledger that fits one task gets its exact score there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering.blocks import pack
-from pennytrail.operators.clustering.cells import Cells
-from pennytrail.operators.clustering.passes import Pass, run_passes
-from pennytrail.operators.clustering.points import Points
+from pennytrail.functions.relational import splittable_join, spread
+from pennytrail.operators.clustering import cells
+from pennytrail.operators.clustering.kernels import bracket, counted, per_ledger, silhouettes
+from pennytrail.operators.clustering.points import Points, Space, axes
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
+from pennytrail.sources.scratch import LONG_ROWS, materialize
 
 SILHOUETTE_ERROR = 0.01
 
+CLUSTERING = ["ledger", "k"]
+CLUSTER = [*CLUSTERING, "label"]
+
 # The first attempt has as many cells as this many distances allow, so up to 2,048 rows it is exact.
 _FIRST_DISTANCES = 2048**2
-_FEWEST_CELLS = 160
-
-
-class Scores(NamedTuple):
-    """The clusters of one clustering: their `labels`, `sizes` and summed scores."""
+_FEWEST_CELLS = 512
+_REFINEMENT = 4
 
-    labels: list[int]
-    sizes: np.ndarray
-    sums: np.ndarray
-
-    @property
-    def mean(self) -> float | None:
-        """The mean score, which needs two clusters."""
-        return self.sums.sum() / self.sizes.sum() if len(self.labels) > 1 else None
-
-
-@dataclass(frozen=True)
-class Scoring:
-    """Two alternating passes that score clusterings: one draws cells, the other brackets rows.
-
-    Each `pending` clustering is given by its centres, or by None for the points' own labels.
-    Its mean score will be within `error`, and each cluster's within twice that. `then` takes over
-    the `Scores` under the same keys.
-    """
-
-    pending: dict[int, np.ndarray | None]
-    n_rows: int
-    error: float
-    then: Callable[[dict[int, Scores]], list[tuple]]
-    budget: int
-    finished: dict[int, Scores] = field(default_factory=dict)
-    cells: dict[tuple[int, int], Cells] | None = None
-
-    @classmethod
-    def start(cls, clusterings: dict, n_rows: int, error: float, then: Callable) -> Scoring:
-        """The first pass for a ledger of `n_rows`."""
-        return cls(clusterings, n_rows, error, then, max(_FIRST_DISTANCES // n_rows, _FEWEST_CELLS))
-
-    def measure(self, points: Points) -> dict:
-        """Under each clustering's key and label: the cluster's cells, or else its `_bracket`."""
-        # A whole ledger whose points would all be cells can share their distances at once.
-        is_small = len(points) <= min(self.budget, _FIRST_DISTANCES // len(points))
-        is_whole = is_small and points.weights.sum() == self.n_rows
-        distances = np.sqrt(_squares(points, points.values)) if is_whole else None
-        measured = {}
-        for key, centres in self.pending.items():
-            if centres is not None:
-                labels = [part.nearest(centres)[0] for part in points.chunks(len(centres))]
-                points = replace(points, labels=np.concatenate(labels))
-            labels = sorted(set(points.labels.tolist()))
-            if is_whole:
-                members = (points.labels[:, None] == labels) * points.weights[:, None]
-                summed = distances @ members
-                found = _bracket(points, labels, members.sum(axis=0), summed, summed)
-            elif self.cells is None:
-                found = (Cells.of(points[points.labels == label], self.budget) for label in labels)
-            else:
-                labels, cells = _under(key, self.cells)
-                found = _bracket_by_cells(points, labels, cells)
-            measured |= {(key, label): part for label, part in zip(labels, found, strict=True)}
-        return measured
-
-    def conclude(self, measured: dict) -> Pass | list[tuple]:
-        if not isinstance(next(iter(measured.values())), np.ndarray):
-            return replace(self, cells=measured)
-        finished, pending = dict(self.finished), {}
-        for key, centres in self.pending.items():
-            labels, brackets = _under(key, measured)
-            sizes, least, sums, most = np.transpose(brackets)
-            doubt = np.maximum(sums - least, most - sums)
-            if doubt.sum() > self.error * sizes.sum() or (doubt > 2 * self.error * sizes).any():
-                pending[key] = centres
-            else:
-                finished[key] = Scores(labels, sizes, sums)
-        if not pending:
-            return self.then(finished)
-        return replace(self, pending=pending, finished=finished, budget=3 * self.budget, cells=None)
+# The points of a cluster meet the cells in blocks of about this many.
+_BLOCK_POINTS = 4096
 
 
 def silhouette_by_label(
@@ -118,68 +51,76 @@ def silhouette_by_label(
     `error` of the true one, and a label's within twice that. `score_sum` is null where there is
     only one label.
     """
+    space = Space(ledgers.keys, features, label=label)
 
-    def by_label(found: dict[int, Scores]) -> list[tuple]:
-        labels, sizes, sums = found[0]
-        sums = sums.tolist() if len(labels) > 1 else [None]
-        return list(zip(labels, sizes.astype(int).tolist(), sums, strict=True))
-
-    def start(n_rows: int) -> Pass | list[tuple]:
-        return Scoring.start({0: None}, n_rows, error, by_label) if n_rows else []
-
-    fields = "label: int, n_rows: bigint, score_sum: double"
-    scores = run_passes(pack(ledgers, features, label=label), start, ["n_rows"], fields)
-    return scores.select(*ledgers.keys, F.inline("result"))
-
+    def exact(points: np.ndarray, scale: np.ndarray) -> list[tuple]:
+        values, labels, weights = counted(points)
+        names, places = np.unique(labels.astype(int), return_inverse=True)
+        (sums,) = silhouettes(values * scale, weights, [places])
+        sizes = np.bincount(places, weights).astype(int)
+        return list(zip(names, sizes, sums if len(names) > 1 else [None], strict=True))
 
-def _under(key: int, measured: dict) -> tuple[list[int], list]:
-    """The labels of one clustering in order, and what was measured for each."""
-    labels = sorted(label for own, label in measured if own == key)
-    return labels, [measured[key, label] for label in labels]
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        by_label = "array<struct<label: int, n_rows: bigint, score_sum: double>>"
+        scores = per_ledger(exact, by_label)
+        scored = space.gather(rows).where("n_rows > 0").withColumn("scores", scores)
+        return scored.select(*ledgers.keys, F.inline("scores"))
 
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        points = space.scatter(materialize(rows, "ledgers"))
+        scores = bracketed_scores(points, points.table.withColumn("k", F.lit(0)), error)
+        scores = scores.join(points.ledgers.drop("n_rows"), "ledger")
+        return scores.select(*ledgers.keys, "label", "n_rows", "score_sum")
 
-def _bracket_by_cells(points: Points, labels: list[int], clusters: list[Cells]) -> np.ndarray:
-    columns = ((cells.points.values, cells.points.weights, cells.spreads) for cells in clusters)
-    means, weights, spreads = map(np.concatenate, zip(*columns, strict=True))
-    firsts = np.cumsum([0, *(len(cells.points) for cells in clusters)])[:-1]
-    sizes, total = np.add.reduceat(weights, firsts), 0
-    # Beside the width of a bracket, the error of single precision is nothing.
-    precision = np.float32 if spreads.max() > 1e-12 else np.float64
-    weights, spreads = weights.astype(precision), spreads.astype(precision)
-    for part in points.chunks(len(means)):
-        squares = _squares(part, means).astype(precision)
-        bounds = (np.sqrt(bound, out=bound) * weights for bound in [squares, squares + spreads])
-        near, far = (np.add.reduceat(bound, firsts, axis=1).astype(float) for bound in bounds)
-        total += _bracket(part, labels, sizes, near, far)
-    return total
+    return ledgers.branch(in_one_task, across_tasks).rows
 
 
-def _bracket(
-    points: Points, labels: list[int], sizes: np.ndarray, near: np.ndarray, far: np.ndarray
-) -> np.ndarray:
-    """Per cluster: its weight among `points`, and the least, likeliest and most sum of scores.
+def bracketed_scores(points: Points, labelled: DataFrame, error: float) -> DataFrame:
+    """Per `CLUSTER` of the points, `labelled` once for each k: its `n_rows` and `score_sum`.
 
-    `near` and `far` bound each point's summed distance to the rows of each cluster.
+    All clusterings share each attempt, and only those still in doubt take part in the next.
     """
-    rows, own = np.arange(len(points)), np.searchsorted(labels, points.labels)
-    summed = np.array([near, (near + far) / 2, far])
-    inside = summed[::-1, rows, own] / np.maximum(sizes[own] - 1, 1)
-    summed[:, rows, own] = np.inf
-    outside = (summed / sizes).min(axis=2)
-    larger = np.maximum(inside, outside)
-    counts = (sizes[own] > 1) & (larger > 0) & (len(labels) > 1)
-    scores = np.divide(outside - inside, larger, out=np.zeros_like(larger), where=counts)
-    return np.transpose([np.bincount(own, s * points.weights, len(labels)) for s in (1, *scores)])
-
-
-def _squares(points: Points, means: np.ndarray) -> np.ndarray:
-    """Points by means, as a matrix product. Pairs that are too close for that are taken singly."""
-    origin = np.sort(means, axis=0)[len(means) // 2]
-    left, right = ((values - origin) * points.scale for values in (points.values, means))
-    lengths = (left * left).sum(axis=1, keepdims=True)
-    terms = np.vstack([-2 * right.T, (right * right).sum(axis=1), np.ones(len(right))])
-    squares = np.hstack([left, np.ones_like(lengths), lengths]) @ terms
-    rows, columns = np.divmod(np.flatnonzero(squares <= 1e-6 * lengths), len(means))
-    gaps = (points.values[rows] - means[columns]) * points.scale
-    squares[rows, columns] = (gaps * gaps).sum(axis=1)
-    return squares
+    sizes = cells.grid_sizes(labelled, CLUSTER, points.width, _FEWEST_CELLS)
+    sizes = materialize(sizes.join(points.ledgers.select("ledger", "n_rows"), "ledger"), "grids")
+    blocks = materialize(_blocks(labelled, sizes, points.width), "blocks", **LONG_ROWS)
+    budget = F.greatest(_FIRST_DISTANCES / F.col("n_rows"), F.lit(_FEWEST_CELLS))
+    doubt = F.greatest(F.col("score_sum") - F.col("least"), F.col("most") - F.col("score_sum"))
+    excess, together = doubt - error * F.col("n_rows"), Window.partitionBy(*CLUSTERING)
+    of_a_cluster = F.max(excess - error * F.col("n_rows")).over(together)
+    worst = F.greatest(F.sum(excess).over(together), of_a_cluster)
+    in_doubt = F.coalesce(worst > 0, F.lit(False))
+    pending, settled = sizes, []
+    while True:
+        grids = cells.finest_grids(pending, CLUSTER, budget * _REFINEMENT ** len(settled))
+        summary = cells.cells_of(labelled, materialize(grids, "grids"), CLUSTER, points.width)
+        found, seen = _brackets(blocks, summary, points), Observation()
+        found = found.withColumn("in_doubt", in_doubt).observe(seen, F.max("in_doubt").alias("any"))
+        found = materialize(found, "brackets")
+        settled.append(found.where("NOT in_doubt").select(*CLUSTER, "n_rows", "score_sum"))
+        if not seen.get["any"]:
+            return reduce(DataFrame.union, settled)
+        pending = sizes.join(found.where("in_doubt"), CLUSTER, "semi")
+
+
+def _blocks(labelled: DataFrame, sizes: DataFrame, width: int) -> DataFrame:
+    """Each cluster's distinct `points` with their weights, dealt into blocks by hash."""
+    values = axes("x{0}", width)
+    block = F.pmod(F.xxhash64(*values), F.ceil(F.col("n_points") / _BLOCK_POINTS)).alias("block")
+    sized = splittable_join(labelled, sizes.select(*CLUSTER, "n_points"), CLUSTER, "inner")
+    distinct = spread(sized.groupBy(*CLUSTER, block, *values).count(), [*CLUSTER, "block"])
+    points = F.flatten(F.collect_list(F.array(*values, "count"))).alias("points")
+    return distinct.groupBy(*CLUSTER, "block").agg(points)
+
+
+def _brackets(blocks: DataFrame, summary: DataFrame, points: Points) -> DataFrame:
+    """Per `CLUSTER`: `n_rows`, and the `least`, likeliest (`score_sum`) and `most` total score."""
+    cell = F.array(*axes("z{0}", points.width), "weight", "variance", "label")
+    listed = summary.groupBy(*CLUSTERING).agg(F.flatten(F.collect_list(cell)).alias("cells"))
+    listed = listed.join(points.ledgers.select("ledger", "scale"), "ledger")
+    bounds = "struct<n_rows: bigint, least: double, score_sum: double, most: double>"
+    return (
+        splittable_join(blocks, materialize(listed, "cells", **LONG_ROWS), CLUSTERING, "inner")
+        .select(*CLUSTER, F.inline(F.array(per_ledger(bracket, bounds, "label", "cells"))))
+        .groupBy(*CLUSTER)
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "least", "score_sum", "most")))
+    )

@@ -30,8 +30,6 @@ DEFAULT_TASK_ROWS = 50_000
 LISTED_LEDGERS_SETTING = "spark.pennytrail.listedLedgers"
 DEFAULT_LISTED_LEDGERS = 1000
 
-_SIDES = ("anti", "semi")
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -81,11 +79,6 @@ class Ledgers:
         """Treat every ledger as oversized, which spares the sizing pass before mere aggregates."""
         return cls(tuple(keys), None, rows)
 
-    @classmethod
-    def bounded(cls, rows: DataFrame, keys: Sequence[str]) -> Ledgers:
-        """Group rows whose ledgers are known to fit a task, such as those cut from one file."""
-        return cls(tuple(keys), rows)
-
     @property
     def parts(self) -> list[DataFrame]:
         """The regular and the oversized rows, as far as there are any."""
@@ -144,17 +137,6 @@ class Ledgers:
 
         return self.branch((lambda rows: rows) if oversized_only else store, store)
 
-    def regrouped(self, rows: DataFrame) -> Ledgers:
-        """The same ledgers as read back from a store, without sizing or shuffling them again."""
-        if self.regular is None or self.oversized is None:
-            return self.branch(lambda _: rows, lambda _: rows)
-        if isinstance(self.oversized_keys, Column):
-            is_large = F.coalesce(self.oversized_keys, F.lit(False))
-            parts = rows.where(~is_large), rows.where(self.oversized_keys)
-        else:
-            parts = (splittable_join(rows, self.oversized_keys, self.keys, how) for how in _SIDES)
-        return Ledgers(self.keys, *parts, self.oversized_keys)
-
     def pooled(self, *columns: str) -> Ledgers:
         """Some columns of all ledgers' rows as one single ledger, stored for the passes to come."""
         return Ledgers.of(self.rows.select(*columns), keys=()).stored()

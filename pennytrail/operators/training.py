@@ -14,9 +14,8 @@ from pennytrail.operators import cleaning, features, patterns
 from pennytrail.operators.clustering import AUTO_K, KMeans, Segmentation
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.summaries import with_micro_share
-from pennytrail.schema import CATEGORIES, DEFAULT_BUDGET, FEATURES, SPEND_COLUMNS
+from pennytrail.schema import CATEGORIES, DEFAULT_BUDGET, FEATURES, NO_CLUSTER, SPEND_COLUMNS
 from pennytrail.sources.model_json import model_json
-from pennytrail.sources.scratch import release
 
 TRAINED = "Training succeeded."
 NO_HISTORY = "There is no history to train on."
@@ -34,7 +33,7 @@ def train(
     `expected`, a table of distinct keys, that has no history.
     """
     rows = _classified(history, budget).select("budget", "category", *FEATURES)
-    models = _describe(kmeans.plan(rows.stored(oversized_only=True), **_tallies(F.max("budget"))))
+    models = _describe(*kmeans.cluster(rows))
     if expected is not None:
         models = models.join(expected.select(*history.keys), list(history.keys), "full")
     return _as_json(models, history.keys)
@@ -42,9 +41,10 @@ def train(
 
 @dataclass(frozen=True)
 class PooledTraining:
-    """One segmentation shared by all accounts."""
+    """One segmentation shared by all accounts, and the stored `rows` that it was fitted to."""
 
     segmentation: Segmentation
+    rows: Ledgers
 
     @classmethod
     def run(
@@ -52,23 +52,23 @@ class PooledTraining:
     ) -> PooledTraining:
         """Fit the raw history. Frequencies, budgets and categories remain each account's own."""
         rows = _classified(history, budget).pooled("category", *FEATURES)
-        no_budget = F.max(F.lit(None).cast("double"))
-        segmentation = kmeans.fit(rows, **_tallies(no_budget))
-        release(rows.rows)
-        return cls(segmentation.without_short_fits())
+        return cls(kmeans.fit(rows).without_short_fits(), rows)
 
     def clusters(self) -> DataFrame:
         """One row per k and cluster: its features, `n_rows`, `category` and that k's score."""
-        cluster = F.col("cluster")
+        per_fit = self.rows.lookup(self.segmentation.table).select("*", F.inline("fits"))
+        tallies = _tallies(per_fit.transform(self.segmentation.with_cluster), ["k"]).rows
         return (
             self.segmentation.candidates()
-            .select("*", F.posexplode("centroids").alias("cluster", "centroid"))
+            .select("*", F.posexplode("centroids").alias("cluster", "mean"))
+            .drop("n_rows")
+            .join(tallies, ["k", "cluster"])
             .select(
                 "k",
-                cluster,
-                *self.segmentation.feature_columns(F.col("centroid")),
-                F.get("sizes", cluster).alias("n_rows"),
-                _commonest(F.get("label_sizes", cluster)).alias("category"),
+                "cluster",
+                *self.segmentation.feature_columns(F.col("mean")),
+                "n_rows",
+                _commonest(F.col("by_category")).alias("category"),
                 "silhouette",
                 "is_best",
             )
@@ -76,19 +76,23 @@ class PooledTraining:
 
     def model(self) -> DataFrame:
         """The best fit as one row of `model_json`. It has no budget of its own."""
-        return _as_json(_describe(self.segmentation), keys=())
+        rows = self.segmentation.assign(self.rows).with_columns(budget=F.lit(None).cast("double"))
+        return _as_json(_describe(self.segmentation, rows), keys=())
 
 
 def _classified(history: Ledgers, budget: features.Budget) -> Ledgers:
     return patterns.classify(features.from_conformed(history.transform(cleaning.conform), budget))
 
 
-def _tallies(budget: Column) -> dict:
-    """What a fit counts on the side, so that describing a model takes no second pass."""
-    labels = [F.col("category") == category for category in CATEGORIES]
-    figures = {"all_rows": F.count("*"), "budget": budget}
-    figures["by_category"] = F.array(*map(F.count_if, labels))
-    return {"labels": labels, "figures": figures | dict(zip(SPEND_COLUMNS, spend_totals()))}
+def _tallies(clustered: Ledgers, within: Sequence[str], *others: Column) -> Ledgers:
+    """Per cluster, or `NO_CLUSTER`: its `n_rows`, the same `by_category`, and other aggregates."""
+    by_category = F.array(*(F.count_if(F.col("category") == name) for name in CATEGORIES))
+    return clustered.with_columns(cluster=F.coalesce("cluster", F.lit(NO_CLUSTER))).aggregate(
+        [*within, "cluster"],
+        F.count("*").alias("n_rows"),
+        by_category.alias("by_category"),
+        *others,
+    )
 
 
 def _commonest(by_category: Column) -> Column:
@@ -108,13 +112,20 @@ def _category_counts() -> Column:
     return F.transform(present, lambda counted: counted.dropFields("_order"))
 
 
-def _describe(segmentation: Segmentation) -> DataFrame:
-    """The fields of a model, from a ledger's `_tallies` and its best fit."""
-    fits = segmentation.best()
-    if not segmentation.keys:
-        # A table taken as one ledger has a model even if it has no rows.
-        only = fits.select(F.struct("*")).scalar().alias("_only")
-        fits = fits.sparkSession.range(1).select(F.inline(F.array(only)))
+def _describe(segmentation: Segmentation, clustered: Ledgers) -> DataFrame:
+    """The fields of a model, from a ledger's best fit and the tallies of its clustered rows."""
+    label = F.struct("cluster", _commonest(F.col("by_category")).alias("category"))
+    labels = F.sort_array(F.collect_list(F.when(F.col("cluster") != NO_CLUSTER, label)))
+    by_category = (F.sum(F.col("by_category")[place]) for place in range(len(CATEGORIES)))
+    ledgers = _tallies(clustered, [], F.max("budget").alias("budget"), *spend_totals()).aggregate(
+        [],
+        F.sum("n_rows").alias("all_rows"),
+        F.max("budget").alias("budget"),
+        F.array(*by_category).alias("by_category"),
+        labels["category"].alias("cluster_categories"),
+        *(F.sum(name).alias(name) for name in SPEND_COLUMNS),
+    )
+    fits = Ledgers.scattered(ledgers.rows, ledgers.keys).lookup(segmentation.best()).rows
     trained = F.isnotnull("k")
     return with_micro_share(fits).withColumns(
         {
@@ -122,7 +133,6 @@ def _describe(segmentation: Segmentation) -> DataFrame:
             "best_k": F.col("k"),
             "trained_at": F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")),
             "features": F.lit(list(segmentation.features)),
-            "cluster_categories": F.transform("label_sizes", _commonest),
             "category_counts": F.when(trained, _category_counts()),
             "message": F.when(trained, TRAINED).otherwise(F.col("message")),
             **{name: F.when(trained, F.col(name)) for name in (*SPEND_COLUMNS, "micro_pct")},

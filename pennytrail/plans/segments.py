@@ -12,9 +12,9 @@ from pennytrail.operators import cleaning, features, profiles, scoring
 from pennytrail.operators.clustering import (
     AUTO_K,
     KMeans,
-    fit_with_chosen_k,
     refine_centroids,
     silhouette_by_label,
+    with_chosen_k,
 )
 from pennytrail.operators.clustering.kmeans import ALL_ALIKE, EMPTY_K_RANGE
 from pennytrail.operators.ledgers import Ledgers
@@ -49,9 +49,8 @@ def basic_segmentation(
     Stores `centroids`, `totals` and `unfitted` under `basic_segmentation/`.
     """
     books = Books.at(spark, data_dir, output_dir)
-    rows = _stored_features(books)
-    segmentation = KMeans(BASIC_FEATURES, k=2, standardize=False).fit(rows)
-    clustered = segmentation.assign(rows)
+    rows = inputs.history_features(books).select("line_id", "budget", *BASIC_FEATURES)
+    segmentation, clustered = KMeans(BASIC_FEATURES, k=2, standardize=False).cluster(rows)
     stored = _stage(books, "basic_segmentation").publish_all(
         centroids=segmentation.centroid_table,
         totals=lambda: profiles.two_way_summary(clustered),
@@ -73,14 +72,13 @@ def auto_segment(
     Stores `centroids`, `scores` and `unfitted` under `auto_segment/`.
     """
     books = Books.at(spark, data_dir, output_dir)
-    rows = _stored_features(books)
-    segmentation = kmeans.fit(rows)
+    segmentation, clustered = kmeans.cluster(_features(books))
     _stage(books, "auto_segment", kmeans).publish_all(
         centroids=segmentation.centroid_table,
         scores=segmentation.scores,
         unfitted=segmentation.unfitted,
     )
-    return segmentation.assign(rows).rows.select(
+    return clustered.rows.select(
         *LINE, F.isnotnull("k").alias("fitted"), "cluster", F.col("k").alias("best_k"), "silhouette"
     )
 
@@ -114,7 +112,8 @@ def segment_ledger_files(
     `file_segments/`.
     """
     workspace, key = Workspace(spark, data_dir, output_dir), list(ingest.FILE)
-    files = ingest.with_feature_headers(read_uploads(spark, data_dir))
+    uploads = read_uploads(spark, data_dir)
+    files = ingest.with_feature_headers(uploads)
     status = (
         F.when(F.col("is_refused"), "missing_column")
         .when(F.isnotnull("k"), "fitted")
@@ -123,9 +122,9 @@ def segment_ledger_files(
         .otherwise("too_few_rows")
     )
     with scratch_scope(spark):
-        records = Ledgers.of(materialize(ingest.feature_records(files), "records"), key)
-        segmentation = KMeans(k=range(k_min, k_max + 1)).fit(records)
-        clustered = segmentation.assign(records).select("record_no", *BASIC_FEATURES, "cluster")
+        records = Ledgers.of(materialize(ingest.feature_records(uploads), "records"), key)
+        segmentation, clustered = KMeans(k=range(k_min, k_max + 1)).cluster(records)
+        clustered = clustered.select("record_no", *BASIC_FEATURES, "cluster")
         described = files.select(*key, "is_refused").join(segmentation.best(), key, "left")
         described = described.select(
             *key,
@@ -143,11 +142,9 @@ def segment_ledger_files(
 def kmeans_auto_k(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster each account on the basic features in their own units, with k from `select_k`."""
     books = Books.at(spark, data_dir, output_dir)
-    rows = _stored_features(books)
-    segmentation = fit_with_chosen_k(rows, AUTO_K, KMeans(BASIC_FEATURES, standardize=False))
-    return segmentation.assign(rows).rows.select(
-        *LINE, F.isnotnull("k").alias("fitted"), "k", "cluster"
-    )
+    rows = with_chosen_k(_features(books).stored())
+    _, clustered = KMeans(BASIC_FEATURES, "chosen_k", standardize=False).cluster(rows)
+    return clustered.rows.select(*LINE, F.isnotnull("k").alias("fitted"), "k", "cluster")
 
 
 def kmeans_chosen_features(
@@ -164,16 +161,12 @@ def kmeans_chosen_features(
     rows = cleaning.prepare(inputs.history(books))
     if raw := [name for name in columns if name not in BASIC_FEATURES]:
         rows = rows.transform(features.coerce_features, raw)
-    rows = rows.select("line_id", *columns).stored()
-    return (
-        kmeans.fit(rows)
-        .assign(rows)
-        .rows.select(
-            *LINE,
-            F.isnotnull("k").alias("fitted"),
-            "cluster",
-            *(F.get("centroid", i).alias(f"centroid_{name}") for i, name in enumerate(columns)),
-        )
+    _, clustered = kmeans.cluster(rows.select("line_id", *columns))
+    return clustered.rows.select(
+        *LINE,
+        F.isnotnull("k").alias("fitted"),
+        "cluster",
+        *(F.get("centroid", i).alias(f"centroid_{name}") for i, name in enumerate(columns)),
     )
 
 
@@ -247,9 +240,8 @@ def approx_pooled_silhouette(
     )
 
 
-def _stored_features(books: Books) -> Ledgers:
-    """The history's features, computed once for both fitting and assigning."""
-    return inputs.history_features(books).select("line_id", "budget", *FEATURES).stored()
+def _features(books: Books) -> Ledgers:
+    return inputs.history_features(books).select("line_id", *FEATURES)
 
 
 def _stage(books: Books, job: str, kmeans: KMeans | None = None) -> Stage:

@@ -1,23 +1,19 @@
-"""Summaries, iterations and silhouettes give the same result in one block as in many."""
+"""Cells, iterations and silhouettes as Spark tables, against one task and against the textbook."""
 
-from functools import reduce
-from operator import add
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering import KMeans, kmeans, silhouette_by_label
-from pennytrail.operators.clustering.blocks import pack
-from pennytrail.operators.clustering.cells import Cells
-from pennytrail.operators.clustering.lloyd import Iteration
-from pennytrail.operators.clustering.passes import FAN_IN, add_up, run_passes
-from pennytrail.operators.clustering.points import Points
-from pennytrail.operators.clustering.silhouette import Scoring
+from pennytrail.operators.clustering import KMeans, cells, kernels, kmeans, lloyd
+from pennytrail.operators.clustering.kernels import Rules
+from pennytrail.operators.clustering.points import Space, axes
+from pennytrail.operators.clustering.silhouette import silhouette_by_label
 from pennytrail.operators.ledgers import TASK_ROWS_SETTING, Ledgers
 from pennytrail.schema import BASIC_FEATURES, FEATURES
 from tests import brute_force
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, is_close, pandas_rows, records, settings
 
 SIZE = 6444
 
@@ -38,62 +34,88 @@ def shapes():
     }
 
 
-def as_points(values, labels):
-    return Points(values, np.ones(len(values)), labels, values.mean(axis=0), np.ones(5))
-
-
 def as_ledger(spark, values, labels):
     schema = ", ".join(["account_id BIGINT", "label INT", *(f"{name} DOUBLE" for name in FEATURES)])
     rows = ((1, label, *point) for label, point in zip(labels, values.tolist(), strict=True))
     return Ledgers.of(frame(spark, schema, rows))
 
 
-def finish(step, blocks):
-    while not isinstance(step, list):
-        step = step.conclude(add_up([step.measure(block) for block in blocks]))
-    return step
-
-
-@pytest.mark.parametrize("shape", shapes())
-def test_summaries_of_parts_add_up_to_the_summary_of_all_points(shape):
-    points = as_points(*shapes()[shape])
-    whole = Cells.of(points, 500)
-    merged = reduce(add, (Cells.of(points[start::7], 500) for start in range(7)))
-    assert len(whole.points) <= 500
-    assert list(merged.points.weights) == list(whole.points.weights)
-    assert np.allclose(merged.points.values, whole.points.values)
-    assert np.allclose(merged.spreads, whole.spreads)
-    assert np.allclose(whole.points.weights @ whole.points.values, points.values.sum(axis=0))
+@pytest.fixture(scope="module")
+def every_shape(spark):
+    """Each shape as an oversized ledger of its own."""
+    schema = ", ".join(["shape STRING", "label INT", *(f"{name} DOUBLE" for name in FEATURES)])
+    rows = [
+        (shape, label, *point)
+        for shape, (values, labels) in shapes().items()
+        for label, point in zip(labels, values.tolist(), strict=True)
+    ]
+    return Ledgers.scattered(frame(spark, schema, rows), ["shape"])
+
+
+def iterated(spark, amounts, centres, rules):
+    """The fit from given centres, which must be the same across tasks as in one."""
+    values, centres = (np.outer(numbers, np.ones(5)) for numbers in (amounts, centres))
+    rows = as_ledger(spark, values, [0] * len(values)).rows
+    points = Space(["account_id"], FEATURES, standardize=False).scatter(rows)
+    run = {"k": len(centres), "start": 0, "centres": centres.tolist()}
+    runs = points.ledgers.withColumns({name: F.lit(value) for name, value in run.items()})
+    plan = lloyd.step(points, runs, rules, len(centres))._jdf.queryExecution().executedPlan()
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan.toString())
+    (fit,) = records(lloyd.iterate(points, runs, rules).select(*kernels.Fit._fields))
+    short, _ = kernels.settle(values, np.ones(len(values)), np.ones(5), centres, rules)
+    assert is_close(fit, short._asdict() | {"inertia": float(short.inertia)})
+    return fit
+
+
+def test_cells_keep_their_budget_and_all_weight_means_and_scatter(every_shape):
+    points = Space(["shape"], FEATURES).scatter(every_shape.rows)
+    grids = cells.finest_grids(cells.grid_sizes(points.table, ["ledger"], 5, 500), ["ledger"], 500)
+    found = cells.cells_of(points.table, grids, ["ledger"], 5).join(points.ledgers, "ledger")
+    for shape, own in pandas_rows(found).groupby("shape"):
+        assert 1 < len(own) <= 1.5 * 500
+        assert own["weight"].sum() == SIZE
+        assert np.allclose(own["weight"] @ own[axes("x{0}", 5)], shapes()[shape][0].sum(axis=0))
+        between = np.cov(own[axes("z{0}", 5)].T, fweights=own["weight"], bias=True).trace()
+        assert between + own["weight"] @ own["variance"] / SIZE == pytest.approx(5)
+
+
+@pytest.mark.parametrize("error", [0.01, pytest.param(0.0001, marks=pytest.mark.exhaustive)])
+def test_the_silhouette_keeps_within_the_error_asked_for(every_shape, error):
+    found = pandas_rows(silhouette_by_label(every_shape, F.col("label"), error=error))
+    for shape, (values, labels) in shapes().items():
+        own = found[found["shape"] == shape].sort_values("label")
+        exact = brute_force.silhouettes(brute_force.standardized(values), labels)
+        assert list(own["n_rows"]) == list(np.bincount(labels))
+        assert own["score_sum"].sum() / SIZE == pytest.approx(exact.mean(), abs=error)
+        assert all(abs(own["score_sum"] - np.bincount(labels, exact)) <= 2 * error * own["n_rows"])
 
 
 @pytest.mark.parametrize("shape", shapes())
-def test_the_silhouette_keeps_within_the_error_asked_for(shape):
-    values, labels = shapes()[shape]
-    blocks = [as_points(values, labels)[start::3] for start in range(3)]
-    exact = brute_force.silhouettes(values, labels).mean()
-    for error in (0.01, 0.0001):
-        scoring = Scoring({0: None}, SIZE, error, lambda found: [found[0].mean], 2)
-        assert finish(scoring, blocks) == [pytest.approx(exact, abs=error)]
-
-
-@pytest.mark.parametrize("shape", ["400 clusters", "heavy tails"])
-def test_the_silhouette_across_two_levels_of_merging(spark, shape):
-    values, labels = shapes()[shape]
-    with settings(spark, {TASK_ROWS_SETTING: 2 * SIZE // FAN_IN}):
-        scores = silhouette_by_label(as_ledger(spark, values, labels), F.col("label")).collect()
-    exact = brute_force.silhouettes(brute_force.standardized(values), labels)
-    assert sum(row["score_sum"] for row in scores) / SIZE == pytest.approx(exact.mean(), abs=0.01)
-    for row in scores:
-        own = exact[labels == row["label"]]
-        assert row["score_sum"] / row["n_rows"] == pytest.approx(own.mean(), abs=0.02)
+def test_the_silhouette_in_one_task_is_exact(shape):
+    values, labels = (part[-1500:] if "wild" in shape else part[:1500] for part in shapes()[shape])
+    (sums,) = kernels.silhouettes(values, np.ones(1500), [labels])
+    assert np.allclose(sums, np.bincount(labels, brute_force.silhouettes(values, labels)))
 
 
 def test_a_large_ledger_gets_the_same_fits_in_one_task_as_in_many(spark):
     values, labels = shapes()["overlapping"]
-    in_one_task = KMeans().fit(as_ledger(spark, values, labels))
-    assert all(row["converged"] for row in in_one_task.scores().collect())
+    in_one_task = KMeans().fit(as_ledger(spark, values, labels)).candidates().sort("k")
+    assert all(row["converged"] for row in in_one_task.collect())
     with settings(spark, {TASK_ROWS_SETTING: 5000}):
-        assert_same_rows(KMeans().fit(as_ledger(spark, values, labels)).table, in_one_task.table)
+        in_many = KMeans().fit(as_ledger(spark, values, labels)).candidates().sort("k")
+    assert_same_rows(in_many.drop("silhouette"), in_one_task.drop("silhouette"))
+    bracketed, exact = (pandas_rows(fits)["silhouette"] for fits in (in_many, in_one_task))
+    assert np.allclose(bracketed, exact, rtol=0, atol=KMeans.silhouette_error)
+
+
+def test_starts_seeded_on_coarse_cells_are_judged_on_all_rows(spark):
+    values, labels = shapes()["dense specks in a cloud"]
+    values = values + 6 * np.eye(5)[np.arange(SIZE) % 5]
+    ledger = Ledgers.scattered(as_ledger(spark, values, labels).rows)
+    found = pandas_rows(KMeans(k=5, summary_cells=200).cluster(ledger)[1].rows)
+    points, clusters = brute_force.standardized(found[list(FEATURES)].to_numpy()), found["cluster"]
+    best = brute_force.inertia(points, brute_force.best_of_ten(points, 5))
+    assert brute_force.inertia(points, clusters.to_numpy()) <= 1.001 * best
 
 
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, layout):
@@ -102,22 +124,16 @@ def test_a_fit_that_runs_out_of_iterations_says_so(spark, layout):
     assert hasty.fit(ledger).best().first()["converged"] is False
 
 
-def test_a_centre_without_rows_moves_to_the_worst_served_point(spark, layout):
-    def start(n_rows):
-        centres = np.outer([1.0, 10.0, 1000.0], np.ones(5))[None]
-        return Iteration(np.array([3]), centres, lambda fits: [*zip(fits[0].centres[:, 0])], 9)
-
-    ledger = as_ledger(spark, np.outer([0.0, 2.0, 9.0, 11.0, 30.0], np.ones(5)), [0] * 5)
-    (found,) = run_passes(pack(ledger, FEATURES), start, ["n_rows"], "amount: double").collect()
-    assert [centre["amount"] for centre in found["result"]] == [1, 10, 30]
+def test_a_centre_without_rows_moves_to_the_worst_served_point(spark):
+    fit = iterated(spark, [0.0, 2.0, 9.0, 11.0, 30.0], [1.0, 10.0, 1000.0], Rules(9))
+    assert [centre[0] for centre in fit["centres"]] == [1, 10, 30]
 
 
-def test_twin_centres_go_to_the_lowest_and_the_empty_one_stays():
-    points = as_points(np.outer([0.0, 1.0, 2.0], np.ones(5)), np.zeros(3, dtype=int))
-    centres = np.outer([1.0 + 1e-12, 1.0, 50.0], np.ones(5))[None]
-    (fit,) = finish(Iteration(np.array([3]), centres, list, 20, reseed=False, tie=1e-9), [points])
-    assert list(fit.sizes[:, 0]) == [3, 0, 0]
-    assert list(fit.centroids[:, 0]) == [1, 1, 50]
+def test_twin_centres_go_to_the_lowest_and_the_empty_one_stays(spark):
+    rules = Rules(20, reseed=False, tie=1e-9)
+    fit = iterated(spark, [0.0, 1.0, 2.0], [1.0 + 1e-12, 1.0, 50.0], rules)
+    assert fit["sizes"] == [3, 0, 0]
+    assert [centroid[0] for centroid in fit["centroids"]] == [1, 1, 50]
 
 
 def test_k_is_chosen_on_the_basic_features_if_a_table_has_no_others(spark):
