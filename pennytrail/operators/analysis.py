@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennytrail.functions.screens import screen_of, screened
 from pennytrail.operators import cleaning, features, patterns, summaries
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, CURRENT, DEFAULT_BUDGET, SPEND_COLUMNS
@@ -23,8 +24,13 @@ def classify_jointly(
 ) -> Ledgers:
     """Conform the rows of `cleaning.stack`, and add their features and category.
 
-    With `only_open`, accounts without open rows are dropped before any of that work.
+    With `only_open`, accounts without open rows are dropped. A screen of the open accounts catches
+    them at the scan, before any shuffle, and the few that slip through go before any other work.
     """
+    if only_open:
+        ledger = F.xxhash64(*keys)
+        is_open = screen_of(stacked.where(F.col("source") == CURRENT), ledger)
+        stacked = screened(stacked, ledger, is_open)
     ledgers = Ledgers.of(stacked, keys)
     ledgers = _with_open_rows(ledgers) if only_open else ledgers
     return patterns.classify(features.from_conformed(ledgers.transform(cleaning.conform), budget))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,55 +23,46 @@ ANALYSIS_INPUTS = ("history_expenses", "current_expenses", "accounts")
 
 @dataclass(frozen=True)
 class Analysis:
-    """The stored outcome of classifying and segmenting open ledgers with their history."""
+    """The stored outcome of classifying and segmenting open ledgers with their history.
+
+    `rows` have their `cluster`, `best_k` and `silhouette`, and no category unless `analyzed`.
+    """
 
     stage: Stage
     identity: Sequence[str]
-    classified: Ledgers
+    rows: DataFrame
     segmentation: Segmentation
 
     @classmethod
     def run(
         cls, books: Books, stage: Stage, current: DataFrame, identity: Sequence[str]
     ) -> Analysis:
-        """Publish `classified` and `fits` for the accounts in `current`, unless that is done."""
+        """Publish `rows` and `fits` for the accounts in `current`, unless that is done."""
         columns = ["source", "line_id", *identity, *summaries.REPORT_COLUMNS, *FEATURES, "budget"]
         columns = [name for name in dict.fromkeys(columns) if name not in ACCOUNT]
-
-        @cache
-        def classify() -> Ledgers:
-            stacked = cleaning.stack(books.history(), current)
-            return analysis.classify_jointly(stacked, books.budgets(), only_open=True)
-
-        rows = stage.publish("classified", lambda: classify().select(*columns).rows)
-        was_sized = classify.cache_info().currsize > 0
-        classified = classify().regrouped(rows) if was_sized else Ledgers.of(rows)
-        fits = stage.publish("fits", lambda: AUTO_K.plan(classified).table)
-        return cls(stage, identity, classified, Segmentation(fits, ACCOUNT))
-
-    def clustered(self) -> Ledgers:
-        """The rows with `cluster`, `best_k` and `silhouette`; no category unless `analyzed`."""
         analyzed = F.isnotnull("k")
-        rows = self.segmentation.assign(self.classified).with_columns(
-            analyzed=analyzed, category=F.when(analyzed, F.col("category")), best_k=F.col("k")
-        )
-        return rows.drop("k", "centroid")
+        findings = {"analyzed": analyzed, "category": F.when(analyzed, F.col("category"))}
+        if not stage.has_published("rows", "fits"):
+            with scratch_scope(current.sparkSession):
+                stacked = cleaning.stack(books.history(), current)
+                classified = analysis.classify_jointly(stacked, books.budgets(), only_open=True)
+                models, clustered = AUTO_K.cluster(classified.select(*columns))
+                found = clustered.rows.withColumns(findings).withColumnRenamed("k", "best_k")
+                stage.publish("rows", lambda: found.drop("centroid"))
+                stage.publish("fits", lambda: models.table)
+        rows, fits = (stage.workspace.store(name).read() for name in ("rows", "fits"))
+        return cls(stage, identity, rows, Segmentation(fits, ACCOUNT))
 
     def publish_findings(self) -> dict[str, DataFrame]:
-        """Publish the clustered `rows`, the `report` and `totals`, and the models' details."""
-        identity = dict.fromkeys(["source", *LINE, *self.identity])
-        findings = (*FEATURES, "analyzed", "category", "cluster", "best_k", "silhouette")
-        with scratch_scope(self.stage.workspace.spark):
-            clustered = self.clustered().rows
-            analyzed = Ledgers.scattered(clustered.where("analyzed"))
-            return self.stage.publish_all(
-                rows=lambda: clustered.select(*identity, *findings),
-                report=lambda: summaries.report(analysis.open_rows(analyzed).rows, self.identity),
-                totals=lambda: analysis.open_totals(analyzed),
-                centroids=self.segmentation.centroid_table,
-                scores=self.segmentation.scores,
-                unfitted=self.segmentation.unfitted,
-            )
+        """Publish the `report` and `totals` of the open rows, and the models' details."""
+        analyzed = Ledgers.scattered(self.rows.where("analyzed"))
+        return self.stage.publish_all(
+            report=lambda: summaries.report(analysis.open_rows(analyzed).rows, self.identity),
+            totals=lambda: analysis.open_totals(analyzed),
+            centroids=self.segmentation.centroid_table,
+            scores=self.segmentation.scores,
+            unfitted=self.segmentation.unfitted,
+        )
 
 
 def analyze_with_history(
@@ -80,10 +70,14 @@ def analyze_with_history(
 ) -> DataFrame:
     """Segment and categorize each account's open ledger together with its history.
 
-    Stores `classified`, `fits`, `rows`, `report`, `totals`, `centroids`, `scores` and `unfitted`
-    under `analysis/`.
+    Stores `fits`, `rows`, `report`, `totals`, `centroids`, `scores` and `unfitted` under
+    `analysis/`.
     """
-    return analyze_open_ledgers(Books.at(spark, data_dir, output_dir)).publish_findings()["rows"]
+    result = analyze_open_ledgers(Books.at(spark, data_dir, output_dir))
+    result.publish_findings()
+    identity = dict.fromkeys(["source", *LINE, *result.identity])
+    findings = ("analyzed", "category", "cluster", "best_k", "silhouette")
+    return result.rows.select(*identity, *FEATURES, *findings)
 
 
 def audit_analysis(
@@ -99,7 +93,7 @@ def audit_analysis(
     findings = ("category", "cluster", "cluster_name", "distance", "nearest_cluster", "zscore")
 
     def audited() -> DataFrame:
-        clustered = Ledgers.of(result.clustered().rows.where("analyzed"))
+        clustered = Ledgers.of(result.rows.where("analyzed"))
         rows = audit.under_budget(clustered, result.segmentation.best(), budget)
         return rows.select("source", *LINE, "expense_name", "txn_time", *FEATURES, *findings)
 

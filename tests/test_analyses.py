@@ -93,7 +93,7 @@ def test_the_audit_changes_the_budget_without_fitting_again(
 
 
 def test_the_whole_flow_resumes_after_stops_and_counts_everything_once(spark, small_dir, tmp_path):
-    for store in ("ledger", "classified", "fits", "totals"):
+    for store in ("ledger", "rows", "fits", "totals"):
         with stop_before_writing(store):
             flows.run_end_to_end(spark, small_dir, tmp_path)
     overview = flows.run_end_to_end(spark, small_dir, tmp_path)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import splittable_join
-from pennytrail.operators import features, patterns
-from pennytrail.operators.clustering import blocks
+from pennytrail.operators import analysis, cleaning, features, patterns
+from pennytrail.operators.clustering import cells
+from pennytrail.operators.clustering.points import Space
 from pennytrail.operators.ledgers import TASK_ROWS_SETTING, Ledgers
 from pennytrail.plans import audits, categories, ledgers
 from pennytrail.sources.scratch import materialize
@@ -115,13 +116,22 @@ def test_percentiles_are_exact_for_ledgers_of_any_size(spark, skewed, keys):
         assert ledger["amount_percentiles"] == pytest.approx(np.quantile(own["amount"], fractions))
 
 
-def test_blocks_stay_small_and_lose_nothing_even_with_many_equal_points(spark, skewed):
-    def measure(points):
-        yield len(points), points.weights.sum()
-
+def test_points_are_spread_and_lose_nothing_even_with_many_equal_ones(spark, skewed):
     copies = skewed.withColumn("amount", F.least("amount", F.lit(400.0)))
     with settings(spark, SMALL_CLUSTER):
-        split = blocks.pack(Ledgers.of(copies), ["amount"]).split
-    sizes = pandas_rows(blocks.map_blocks(split, ["block"], measure, "points int, weight double"))
-    assert sizes["points"].max() <= SMALL_CLUSTER[TASK_ROWS_SETTING]
-    assert sizes["weight"].sum() == ROWS / 3
+        points = Space(["account_id"], ["amount"]).scatter(Ledgers.of(copies).oversized).table
+        grids = cells.finest_grids(cells.grid_sizes(points, ["ledger"], 1, 700), ["ledger"], 700)
+        weights = pandas_rows(cells.cells_of(points, grids, ["ledger"], 1))["weight"]
+        assert largest_partition(points) < ROWS / 6
+    assert len(weights) <= SMALL_CLUSTER[TASK_ROWS_SETTING]
+    assert weights.sum() == ROWS / 3
+
+
+def test_accounts_without_open_rows_go_before_any_shuffle(spark, skewed, monkeypatch):
+    shuffled, group = [], Ledgers.of
+    monkeypatch.setattr(Ledgers, "of", lambda rows, by: shuffled.append(rows) or group(rows, by))
+    stacked = cleaning.stack(skewed, skewed.where("account_id BETWEEN 1 AND 40"))
+    with settings(spark, SMALL_CLUSTER):
+        kept = analysis.classify_jointly(stacked, only_open=True).rows.count()
+        assert shuffled[0].count() == kept == stacked.where("account_id BETWEEN 1 AND 40").count()
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(shuffled[0]))
