@@ -18,7 +18,7 @@ from pennytrail.llm.identifiers import HINTS
 from pennytrail.llm.jaccard_join import JaccardJoin
 from pennytrail.llm.kd_index import KDIndex, quantised
 from pennytrail.llm.permutation_index import PermutationIndex
-from pennytrail.llm.repeats import remove_repeats
+from pennytrail.llm.repeats import mark_repeated_words, remove_repeats
 from pennytrail.llm.sanitisation import Sanitiser
 from pennytrail.llm.spelling import VariantGrouper, word_occurrences
 from pennytrail.llm.toxicity import ToxicityTrainer, score_toxicity
@@ -44,10 +44,13 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+def nearest_vectors(
+    spark: SparkSession, data_dir: str, every: int = 20, k: int = 20, recall: float = 0.95
+) -> DataFrame:
     """For each vector whose id `every` divides, the `k` others with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    return PermutationIndex.build(vectors).search(queries, k, recall)
 
 
 def hilbert_shards(
@@ -115,14 +118,20 @@ def coded_token_files(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long repeated passages, and a digest of the rest."""
+    """How much of each document lies in long repeated passages, and a digest of the rest.
+
+    `n_repeated_words` counts its words in repeated passages of fifty words, however few their
+    bytes.
+    """
     n_bytes = F.octet_length(whole_text()).cast("bigint")
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    n_words = F.aggregate("repeated_words", F.lit(0), lambda n, run: n + run["end"] - run["start"])
+    return remove_repeats(mark_repeated_words(read_table(spark, data_dir, "documents"))).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.cast("bigint").alias("n_repeated_words"),
     )
 
 

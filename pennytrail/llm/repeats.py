@@ -44,10 +44,12 @@ from pennytrail.llm.frames import (
     unused_name,
     whole_text,
 )
+from pennytrail.llm.words import Words, word_hashes
 from pennytrail.sources import files
 from pennytrail.sources.scratch import release, scratch_path
 
 REPEAT_BYTES = 400
+REPEAT_WORDS = 50
 
 # An anchor with more distinct pieces than this is split by window.
 PIECES_PER_ANCHOR = 4096
@@ -69,7 +71,8 @@ def remove_repeats(
     overlapping or not. So no copy is spared, not even of a repeated row. `removed` lists the
     maximal runs of such UTF-8 bytes, `kept_bytes` joins the rest, and `kept_text` is the same with
     U+FFFD for each character that a cut has split. Null texts are empty, and texts shorter than
-    `length` stay whole.
+    `length` stay whole. The three columns replace any of their names, and an empty table stays
+    empty.
     """
     if not 4 <= length <= bwt.LARGEST:
         raise ValueError(f"length must be between 4 and {bwt.LARGEST}")
@@ -87,6 +90,36 @@ def remove_repeats(
     )
 
 
+def mark_repeated_words(docs: DataFrame, words: int = REPEAT_WORDS) -> DataFrame:
+    """Add `repeated_words`, the maximal runs of word positions in passages that occur again.
+
+    Fifty short words take far fewer than 400 bytes, so `remove_repeats` lets many such passages
+    stand. Here the same search runs on the texts spelled with one of 128 symbols per word, whatever
+    white space lies between. It misses no passage of so many `words`; one that differs from another
+    in a single word is taken for a repeat once in 128. Odd rows fare as in `remove_repeats`.
+    """
+    if not 4 <= words <= bwt.LARGEST:
+        raise ValueError(f"words must be between 4 and {bwt.LARGEST}")
+
+    def find() -> DataFrame:
+        spelling = over_texts(_symbol_per_word, "string", "text").alias("text")
+        spelled = checkpoint(docs.select(digest(whole_text()).alias("source"), spelling), "spelled")
+        spans = checkpoint(_repeated_spans(spelled, words, PIECES_PER_ANCHOR), "spans")
+        sources = spelled.select("source", digest(F.col("text")).alias("key")).distinct()
+        found = splittable_join(sources, spans, ["key"], "inner")
+        return found.selectExpr("source AS key", "value")
+
+    spans = distil(docs.sparkSession, "repeats", find)
+    found = attach(docs, digest(whole_text()), spans, "repeated_words", 32 * F.size("value"))
+    return found.withColumn("repeated_words", F.coalesce("repeated_words", F.array().cast(_SPANS)))
+
+
+def _symbol_per_word(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    symbols = (word_hashes(words.vocabulary) % 128).astype(np.uint8)
+    return binary_array(symbols[words.codes], offsets_of(words.lengths)).cast(pa.string())
+
+
 def _between_spans(data: Column) -> Column:
     """The stretches of `data` around the `removed` spans."""
     starts = F.array_prepend(F.col("removed.end"), 0)

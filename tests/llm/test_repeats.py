@@ -10,7 +10,7 @@ import pytest
 
 from pennytrail.llm import bwt, jobs
 from pennytrail.llm.arrays import offsets_of
-from pennytrail.llm.repeats import remove_repeats
+from pennytrail.llm.repeats import mark_repeated_words, remove_repeats
 from tests.llm.corpus import AWKWARD_TEXTS, assert_clashes_survive, documents, prose
 from tests.support import records, sample_table
 
@@ -100,4 +100,17 @@ def test_the_job_digests_what_remains(spark, small_dir):
     found = jobs.repeated_passages(spark, small_dir).sort("doc_id").collect()
     for text, row in zip(texts, found, strict=True):
         (spans, kept), size = expected[text], len(text.encode())
-        assert row[1:] == (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        assert row[1:5] == (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+
+
+def test_fifty_short_words_are_marked_although_they_are_too_few_bytes_to_remove(spark):
+    passage = [f"w{n}" for n in range(50)]
+    texts = [f"{prose(1, 70)} {' '.join(passage)} one", "\n".join(["two", *passage])]
+    texts.append(prose(2, 9000))
+    rows = [*enumerate([*texts, " ".join(passage[2:] + ["x"] * 9), *AWKWARD_TEXTS]), (None, None)]
+    found = records(remove_repeats(mark_repeated_words(documents(spark, rows))))
+    marked = {row["doc_id"]: row["repeated_words"] for row in found if row["repeated_words"]}
+    assert marked == {0: [{"start": 70, "end": 120}], 1: [{"start": 1, "end": 51}]}
+    assert not any(row["removed"] for row in found if row["repeated_words"])
+    assert_clashes_survive(found)
+    assert mark_repeated_words(documents(spark, [])).collect() == []
