@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennytrail.llm.arrays import distinct, offsets_of, ranges
@@ -27,6 +27,9 @@ from pennytrail.sources.scratch import release
 # The lengths of the vectors in one segment differ by at most this factor.
 LENGTH_BAND = 1.2
 
+# How many queries of a block a segment also answers by brute force, to measure its recall.
+TRIAL_QUERIES = 32
+
 # A segment is one row of these arrays as raw bytes, which Spark moves without looking inside.
 _ARRAYS = {
     "vectors": "<f8",
@@ -67,15 +70,17 @@ class PermutationIndex:
         pivots = _directions(_matrix(sample.toArrow()["vector"].combine_chunks(), width))
         prefix = min(prefix, math.ceil(len(pivots) / 2))
 
-        def post(rows: pa.Table) -> pa.Table:
-            return _inverted_files(rows, pivots, prefix)
+        def post(segment: tuple, rows: pa.Table) -> pa.Table:
+            posted = _inverted_files(rows, pivots, prefix)
+            return posted.append_column("segment", pa.repeat(segment[0], 1))
 
         # The whole range of doubles has fewer than 8,000 bands.
-        bands = F.broadcast(usable.groupBy("band").count())
-        part = F.pmod(F.xxhash64("vec_id", "vector"), F.ceil(F.col("count") / segment_rows))
-        dealt = usable.distinct().join(bands, "band").withColumn("part", part)
-        built = dealt.groupBy("band", "part").applyInArrow(post, _SEGMENT)
-        built = checkpoint(built.withColumn("segment", F.monotonically_increasing_id()), "segments")
+        bands = usable.groupBy("band").agg(F.ceil(F.count("*") / segment_rows).alias("parts"))
+        bands = F.broadcast(bands.withColumn("end", F.sum("parts").over(Window.orderBy("band"))))
+        segment = (F.col("end") - 1 - F.pmod(F.xxhash64("vec_id", "vector"), "parts")).cast("int")
+        dealt = usable.distinct().join(bands, "band").withColumn("segment", segment)
+        built = dealt.groupBy("segment").applyInArrow(post, f"{_SEGMENT}, segment int")
+        built = checkpoint(built, "segments")
         release(usable)
         return cls(pivots, prefix, built)
 
@@ -83,38 +88,36 @@ class PermutationIndex:
         self,
         queries: DataFrame,
         k: int = 20,
+        recall: float = 0.95,
         amplification: int = 30,
         block_rows: int = 1024,
     ) -> DataFrame:
         """The `k` largest inner products found per query: `query_id`, `rank`, `vec_id`, `score`.
 
-        Each segment reranks the `amplification * k` distinct vectors nearest by footrule, and all
-        that tie with the last. A query never finds its own id, and equal scores rank by id. An id
-        that stands for several vectors, as a query or a result, counts once with its best score.
-        Queries meet the segments in blocks of about `block_rows`.
+        Each segment reranks the vectors nearest by footrule, and all that tie with the last. It
+        takes at least `amplification * k`, and as many more as it needs to find the share `recall`
+        of the true neighbours of some queries that it also answers by brute force. With `recall` 1
+        it reranks all its vectors, and the search is exact.
+
+        A query never finds its own id, and equal scores rank by id. An id that stands for several
+        vectors, as a query or a result, counts once with its best score. Other columns are ignored.
+        Queries travel to the segments in blocks of about `block_rows`; no segment is copied.
         """
         spark = queries.sparkSession
         queries = usable_vectors(queries).distinct()
         blocks = math.ceil(queries.count() / block_rows) or 1
         lanes = self.segments.count() or 1
-
-        def each(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))
-
         asked = (
             queries.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).alias("block"))
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-            .withColumn("lane", each(lanes))
-        )
-        served = self.segments.withColumn("lane", F.pmod(F.xxhash64("segment"), F.lit(lanes)))
-        meetings = (
-            served.withColumn("block", each(blocks))
-            .repartition(task_count(spark), "block", "lane")
-            .join(asked, ["block", "lane"])
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         )
-        probe = partial(
-            _probe, pivots=self.pivots, prefix=self.prefix, k=k, reranked=amplification * k
+        served = self.segments.withColumnRenamed("segment", "lane")
+        meetings = served.repartitionById(task_count(spark), "lane").join(
+            asked.repartitionById(task_count(spark), "lane"), "lane"
         )
+        effort = {"k": k, "recall": recall, "fewest": amplification * k}
+        probe = partial(_probe, pivots=self.pivots, prefix=self.prefix, **effort)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             meetings.mapInArrow(probe, "query_id bigint, vec_id bigint, score double")
@@ -179,7 +182,12 @@ def _inverted_files(rows: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table
 
 
 def _probe(
-    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, prefix: int, k: int, reranked: int
+    batches: Iterator[pa.RecordBatch],
+    pivots: np.ndarray,
+    prefix: int,
+    k: int,
+    recall: float,
+    fewest: int,
 ) -> Iterator[pa.RecordBatch]:
     """The best `k` of a segment for each query of a block."""
     for meeting in (row for batch in batches for row in batch.to_struct_array()):
@@ -187,6 +195,7 @@ def _probe(
         query_ids, asked = meeting["queries"].values.flatten()
         query_ids, asked = query_ids.to_numpy(), _matrix(asked, pivots.shape[1])
         orders = _permutations(asked, pivots, prefix)
+        reranked = max(segment.depth_for(recall, orders, asked, k), fewest)
         found = [
             segment.rerank(segment.nearest_by_footrule(order, reranked), query, own, k)
             for own, query, order in zip(query_ids, asked, orders, strict=True)
@@ -212,8 +221,23 @@ class _Segment:
         self._first_ids, bounds = offsets_of(self._copies), offsets_of(self._list_sizes)[1:-1]
         self._members, self._leads = np.split(members, bounds), np.split(prefix - positions, bounds)
 
+    def depth_for(self, recall: float, orders: np.ndarray, queries: np.ndarray, k: int) -> int:
+        """How far down the footrule ranking the share `recall` of the true neighbours lies."""
+        if recall >= 1:
+            return len(self._vectors)
+        depths = []
+        for trial in np.unique(np.linspace(0, len(queries) - 1, TRIAL_QUERIES, dtype=int)):
+            footrule, scores = self._footrule(orders[trial]), self._vectors @ queries[trial]
+            depths += list(np.sort(footrule).searchsorted(footrule[scores.argsort()[-k - 1 :]]) + 1)
+        return int(np.quantile(depths, recall, method="higher"))
+
     def nearest_by_footrule(self, order: np.ndarray, count: int) -> np.ndarray:
-        """The `count` vectors whose pivot order is nearest to this one, and all that tie.
+        """The `count` vectors whose pivot order is nearest to this one, and all that tie."""
+        footrule, last = self._footrule(order), min(count, len(self._vectors)) - 1
+        return np.flatnonzero(footrule <= np.partition(footrule, last)[last])
+
+    def _footrule(self, order: np.ndarray) -> np.ndarray:
+        """The distance from each vector's pivot order to this one.
 
         A pivot that an order lacks stands just behind its end. One that both orders hold takes
         twice the smaller of its two leads over that place off the distance of disjoint orders.
@@ -223,8 +247,7 @@ class _Segment:
         leads = np.concatenate([self._leads[pivot] for pivot in pivots])
         own_leads = np.repeat(np.arange(prefix, 0, -1, leads.dtype), self._list_sizes[order])
         shared = np.bincount(members, np.minimum(leads, own_leads), len(self._vectors))
-        footrule, last = prefix * (prefix + 1) - 2 * shared, min(count, len(shared)) - 1
-        return np.flatnonzero(footrule <= np.partition(footrule, last)[last])
+        return prefix * (prefix + 1) - 2 * shared
 
     def rerank(self, near: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple:
         """The ids and exact scores of the best `k` among some vectors, leaving out the id `own`."""

@@ -43,9 +43,18 @@ def test_recall_on_vectors_without_any_structure(spark, shape):
     assert recall(found, matrix) >= 0.97
 
 
-def test_the_job_answers_every_twentieth_vector(spark, sample_dir):
-    table = sample_table(sample_dir, "embeddings").sort_by("vec_id")
-    found = pandas_rows(jobs.nearest_vectors(spark, sample_dir))
+def test_wide_vectors_are_reranked_as_deep_as_the_recall_asked_for_needs(spark):
+    matrix = np.random.default_rng(4).normal(size=(9000, 384))
+    rows = vectors(spark, enumerate(matrix))
+    index, queries = PermutationIndex.build(rows, segment_rows=4096), rows.where("vec_id % 100 = 0")
+    assert index.segments.count() > 2
+    assert 0.95 <= recall(pandas_rows(index.search(queries)), matrix) < 1
+    assert recall(pandas_rows(index.search(queries, recall=1)), matrix) == 1
+
+
+def test_the_job_answers_every_twentieth_vector(spark, large_dir):
+    table = sample_table(large_dir, "embeddings").sort_by("vec_id")
+    found = pandas_rows(jobs.nearest_vectors(spark, large_dir))
     assert set(found["query_id"]) == set(range(0, len(table), 20))
     assert recall(found, np.array(table["embedding"].to_pylist())) >= 0.97
 
