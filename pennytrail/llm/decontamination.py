@@ -11,27 +11,37 @@ to its upper bound:
    so it grows with the document, and misses no signature hash that the document has.
 3. Pairs with enough equal hashes are verified on the shingles themselves.
 
-The first two steps lose no pair, so the result is exact.
+The first two steps lose no pair, so the result is exact. Signatures that are too many to broadcast
+are represented by a screen, so that of the corpus's hashes only the likely hits are shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import splittable_join
+from pennytrail.functions.screens import screen_of, screened
 from pennytrail.llm.frames import (
     broadcast_if_small,
     checkpoint,
     distil,
     document_key,
+    is_small,
     unused_name,
     whole_text,
 )
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
+# The scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
+UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
+LETTER = r"\p{L}\p{N}\p{M}"
+WORD = rf"[a-z[{LETTER}&&[^{UNSPACED}]]]+|[{UNSPACED}&&[{LETTER}]]"
 
 # Signatures are this much longer than they need be, so that one chance hit makes no candidate.
 SPARE_HASHES = 1
@@ -45,8 +55,9 @@ class ContainmentSearch:
     """A leak is a document with `threshold` or more of an item's shingles of `shingle_words` words.
 
     Words are runs of letters and digits in lower case, so case, spacing and punctuation hide
-    nothing. Null, empty and other texts too short for one shingle match nothing. Items are rows of
-    `item_id` and `text`.
+    nothing. In scripts without spaces, every character is a word. An item with fewer words than a
+    shingle is one shingle of its own length, so even a single word is found. Null, empty and other
+    texts without words match nothing. Items are rows of `item_id` and `text`.
     """
 
     threshold: float = 0.8
@@ -81,12 +92,18 @@ class ContainmentSearch:
         sets = checkpoint(self._item_sets(items), "items")
         signatures = checkpoint(self._signatures(sets), "signatures")
         docs = docs.select(document_key().alias("document"), whole_text().alias("text"))
-        candidates = checkpoint(self._candidates(docs, signatures), "candidates")
+        # One row per size partition and shingle width, of which there are some dozens at most.
+        partitions = signatures.groupBy("width", "upper").agg(F.min("fits_into"), F.max("hash"))
+        partitions = partitions.drop("upper").collect()
+        widths = sorted({width for width, _, _ in partitions}) or [self.shingle_words]
+        candidates = self._candidates(docs, signatures, partitions, widths)
+        candidates = checkpoint(candidates, "candidates")
+        held = F.concat(*(_shingles(F.col("words"), width) for width in widths)).alias("held")
         suspects = docs.join(broadcast_if_small(candidates.select("document")), "document", "semi")
         suspects = suspects.distinct().select("document", _words().alias("words"))
         shared = F.size(F.array_intersect("held", "shingles")).alias("n_shared")
         return (
-            suspects.select("document", self._shingles(F.col("words")).alias("held"))
+            suspects.select("document", held)
             .join(candidates, "document")
             .join(sets, "item")
             .select("document", "words", "n_shingles", shared)
@@ -100,17 +117,18 @@ class ContainmentSearch:
         size = F.size("shingles")
         return (
             items.select("words")
-            .where(F.size("words") >= self.shingle_words)
+            .where(F.size("words") > 0)
             .distinct()
-            .withColumn("shingles", F.array_distinct(self._shingles(F.col("words"))))
+            .withColumn("shingles", F.array_distinct(_shingles(F.col("words"), self.shingle_words)))
             .withColumns({"n_shingles": size, "upper": _partition_bound(size)})
             .withColumn("item", F.monotonically_increasing_id())
         )
 
     def _signatures(self, sets: DataFrame) -> DataFrame:
         """One row per `item` and `hash` of its signature, with how many hits a leak `needs`."""
-        hashes = F.explode(F.array_distinct(self._shingle_hashes(F.col("words"))))
-        uses = sets.select("item", "n_shingles", "upper", hashes.alias("hash"))
+        hashes = F.explode(F.array_distinct(_shingle_hashes(F.col("words"), self.shingle_words)))
+        width = F.least(F.size("words"), F.lit(self.shingle_words)).alias("width")
+        uses = sets.select("item", "n_shingles", "upper", width, hashes.alias("hash"))
         is_stock = (F.count("*") > STOCK_PHRASE_ITEMS).alias("is_stock")
         uses = splittable_join(uses, uses.groupBy("hash").agg(is_stock), ["hash"], "inner")
         ranked = F.sort_array(F.collect_list(F.struct("is_stock", "hash")))["hash"]
@@ -118,24 +136,34 @@ class ContainmentSearch:
         needs = F.size("signature") - self._dispensable(F.col("n_shingles"))
         fits_into = F.col("n_shingles") - self._dispensable(F.col("n_shingles"))
         return (
-            uses.groupBy("item", "n_shingles", "upper")
+            uses.groupBy("item", "n_shingles", "upper", "width")
             .agg(F.slice(ranked, 1, length).alias("signature"))
             .withColumns({"needs": needs, "fits_into": fits_into})
-            .select("item", "upper", "needs", "fits_into", F.explode("signature").alias("hash"))
+            .withColumn("hash", F.explode("signature"))
+            .drop("signature")
         )
 
-    def _candidates(self, docs: DataFrame, signatures: DataFrame) -> DataFrame:
+    def _candidates(
+        self, docs: DataFrame, signatures: DataFrame, partitions: list[Row], widths: list[int]
+    ) -> DataFrame:
         """The pairs of `document` and `item` whose sketch and signature agree enough."""
-        # One row per size partition, of which there are at most 32.
-        partitions = signatures.groupBy("upper").agg(F.min("fits_into"), F.max("hash")).collect()
-        size, none = F.size("words") - self.shingle_words + 1, F.lit(None).cast("bigint")
-        reach = (F.when(size >= smallest, largest) for _, smallest, largest in partitions)
-        sketch = F.filter(self._shingle_hashes(F.col("words")), lambda h: h <= F.col("ceiling"))
-        return (
+        size, none = F.size("words"), F.lit(None).cast("bigint")
+        reach = (F.when(size - width + 1 >= least, largest) for width, least, largest in partitions)
+        hashes = reduce(F.concat, (_shingle_hashes(F.col("words"), width) for width in widths))
+        sketches = (
             docs.select("document", _words().alias("words"))
             .withColumn("ceiling", F.greatest(none, none, *reach))
-            .select("document", F.explode(sketch).alias("hash"))
-            .join(broadcast_if_small(signatures.select("hash", "item", "needs")), "hash")
+            .withColumn("hash", F.explode(F.filter(hashes, lambda h: h <= F.col("ceiling"))))
+            .select("document", "hash")
+        )
+        wanted = signatures.select("hash", "item", "needs")
+        if is_small(wanted):
+            wanted = F.broadcast(wanted)
+        else:
+            # Signatures hold the smallest hashes, so these are hashed again to spread their bits.
+            sketches = screened(sketches, F.xxhash64("hash"), screen_of(wanted, F.xxhash64("hash")))
+        return (
+            sketches.join(wanted, "hash")
             .groupBy("document", "item", "needs")
             .agg(F.size(F.collect_set("hash")).alias("hits"))
             .where(F.col("hits") >= F.col("needs"))
@@ -146,18 +174,22 @@ class ContainmentSearch:
         """How many of so many shingles a leak may lack. Rounding errs towards more."""
         return F.floor(size * (1 - self.threshold) + 1e-9).cast("int")
 
-    def _starts(self, words: Column) -> Column:
-        last = F.size(words) - self.shingle_words
-        return F.when(last >= 0, F.sequence(F.lit(0), last))
 
-    def _shingles(self, words: Column) -> Column:
-        return F.transform(self._starts(words), lambda i: F.concat_ws(" ", *self._at(words, i)))
+def _starts(words: Column, width: int) -> Column:
+    """Where the shingles begin. Fewer words than `width` make one shingle, for gaps are skipped."""
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+
+
+def _shingles(words: Column, width: int) -> Column:
+    return F.transform(_starts(words, width), lambda i: F.concat_ws(" ", *_at(words, i, width)))
+
+
+def _shingle_hashes(words: Column, width: int) -> Column:
+    return F.transform(_starts(words, width), lambda i: F.xxhash64(*_at(words, i, width)))
 
-    def _shingle_hashes(self, words: Column) -> Column:
-        return F.transform(self._starts(words), lambda i: F.xxhash64(*self._at(words, i)))
 
-    def _at(self, words: Column, start: Column) -> list[Column]:
-        return [F.get(words, start + offset) for offset in range(self.shingle_words)]
+def _at(words: Column, start: Column, width: int) -> list[Column]:
+    return [F.get(words, start + offset) for offset in range(width)]
 
 
 def _words() -> Column:

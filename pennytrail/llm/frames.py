@@ -120,15 +120,20 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_small(table: DataFrame, payload: Column | int = 0) -> DataFrame:
-    """Mark a stored table for broadcast if it is measured to be small; else the join shuffles.
+def is_small(table: DataFrame, payload: Column | int = 0) -> bool:
+    """Whether a stored table is measured to be small enough to broadcast.
 
     `payload` is the size in bytes of a row's values of variable length.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     fixed = _ROW_OVERHEAD + _FIELD_OVERHEAD * len(table.columns)
     size = table.agg(F.sum(F.coalesce(F.lit(payload), F.lit(0)) + fixed)).first()[0]
-    return F.broadcast(table) if (size or 0) <= limit else table
+    return (size or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame, payload: Column | int = 0) -> DataFrame:
+    """Mark a table for broadcast if it `is_small`; else the join shuffles."""
+    return F.broadcast(table) if is_small(table, payload) else table
 
 
 def attach(

@@ -1,15 +1,21 @@
 """The results of `llm.jobs` that DuckDB SQL can state."""
 
-BENCHMARK_LEAKS = r"""
+from pennytrail.llm.decontamination import LETTER, UNSPACED
+
+BENCHMARK_LEAKS = rf"""
 WITH texts AS (
     SELECT DISTINCT true AS is_item, item_id AS id, text FROM benchmark
     UNION ALL SELECT DISTINCT false, doc_id, text FROM documents),
 split AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+') AS words FROM texts),
+    SELECT is_item, id, regexp_extract_all(
+        regexp_replace(lower(text), '([{UNSPACED}])', ' \1 ', 'g'), '[{LETTER}]+') AS words
+    FROM texts),
+widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0),
 shingles AS (
-    SELECT DISTINCT is_item, id, unnest(list_transform(range(1, len(words) - 3),
-        lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
-    FROM split),
+    SELECT DISTINCT is_item, id, unnest(list_transform(range(1, len(words) - width + 2),
+        lambda i: array_to_string(words[i:i + width - 1], ' '))) AS shingle
+    FROM split, widths WHERE NOT is_item OR width = least(len(words), 5)),
 items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n FROM shingles WHERE is_item)
 SELECT id AS doc_id, item_id, n::INT AS n_shingles, count(*)::INT AS n_shared,

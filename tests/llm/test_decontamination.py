@@ -46,13 +46,33 @@ def test_no_pair_is_lost_around_the_threshold_at_any_size(spark, no_broadcasts):
     assert_same_rows(ContainmentSearch().leaks(docs, items), expected)
 
 
+def test_short_and_unspaced_items_are_found_as_by_a_plain_search(spark):
+    generator, units = random.Random(5), [*"日本語の文章", *(f" {word} " for word in "abcdef")]
+    items = [generator.choices(units, k=1 + n % 7) for n in range(40)]
+    texts = [generator.choices(units, k=n) + generator.choice(items) for n in range(60)]
+
+    def shingles(words, width):
+        return set(zip(*(words[offset:] for offset in range(width))))
+
+    expected = {
+        (doc_id, item_id)
+        for item_id, item in enumerate(items)
+        for own in [shingles(item, min(len(item), 5))]
+        for doc_id, text in enumerate(texts)
+        if len(own & shingles(text, min(len(item), 5))) >= 0.8 * len(own)
+    }
+    docs, asked = (enumerate(map("".join, rows)) for rows in (texts, items))
+    found = ContainmentSearch().leaks(documents(spark, docs), benchmark(spark, asked))
+    assert set(found.select("doc_id", "item_id").collect()) == expected
+
+
 def test_odd_rows(spark):
     item = "What is seven times six, minus two?"
     hidden = f"{prose(1, 100_000)}\nWHAT  is seven-times six minus\ttwo"
     clean = [*enumerate(AWKWARD_TEXTS), (20, "too short"), (20, "too short")]
     docs = documents(spark, [*clean, (20, hidden), (None, item), (None, item)])
     items = benchmark(
-        spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
+        spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "short too"), (5, "?!")]
     )
     found = ContainmentSearch().leaks(docs, items).select(
         "doc_id", "item_id", "containment"
