@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import reduce
 from html import unescape
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,9 @@ import numpy as np
 # What a tag name, or a word of its class, id or role, says about an element. Each role is one bit.
 ROLES = {
     "landmark": "",
+    # No word says this. It marks an element that only an id of several words, such as the anchor of
+    # a heading, gives any role.
+    "slug": "",
     "content": "article articlebody body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toolbar",
     "header": "banner header logo masthead topbar",
@@ -36,7 +41,8 @@ SHAPES = {
     "item": "li dt dd td th",
     "list": "ul ol dl menu table thead tbody tfoot tr",
     "box": "address article aside center details dialog div fieldset figure footer form header "
-    "hgroup main nav search section summary",
+    "hgroup main nav search summary",
+    "section": "section",
 }
 SHAPE = {shape: number for number, shape in enumerate(SHAPES)}
 _TAG_SHAPES = {tag: SHAPE[shape] for shape, tags in SHAPES.items() for tag in tags.split()}
@@ -176,13 +182,16 @@ class _Reader:
 def _describe(tag: str, attributes: str) -> tuple[int, bool]:
     """The role bits of an element, and whether it is hidden from readers."""
     roles = _WORD_BITS.get(tag, 0) | (BIT["landmark"] if tag in ("article", "main") else 0)
-    is_hidden = False
+    by_slug, is_hidden = 0, False
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role", "itemprop"):
-            for word in _WORD.findall(_MODIFIER.sub("", value)):
-                roles |= _WORD_BITS.get(word.lower(), 0)
+            bits = [_WORD_BITS.get(w.lower(), 0) for w in _WORD.findall(_MODIFIER.sub("", value))]
+            if name == "id" and not all(bits):
+                by_slug = reduce(or_, bits)
+            else:
+                roles = reduce(or_, bits, roles)
             roles |= BIT["landmark"] if name == "role" and value in ("article", "main") else 0
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             is_hidden = True
-    return roles, is_hidden
+    return roles | by_slug | (BIT["slug"] if by_slug and not roles else 0), is_hidden

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pennytrail.llm.arrays import python_values
 from pennytrail.llm.extraction.boosting import Tree, fit_trees, log_odds
 from pennytrail.llm.extraction.dom import BIT, SHAPE, Dom
-from pennytrail.llm.extraction.features import CLUTTER, inherited_roles, node_features, subtree_sums
+from pennytrail.llm.extraction.features import (
+    CLUTTER,
+    inherited_roles,
+    node_features,
+    subtree_sums,
+    trusted_roles,
+)
 from pennytrail.llm.extraction.layouts import PageMaker
 from pennytrail.llm.frames import hash_sample, over_texts
 
@@ -31,6 +37,7 @@ class Extractor:
 
         The text is the kept blocks in page order, a blank line apart. It is empty for a null page
         or one without main text. Broken markup is read as far as it goes, and repeated rows stay.
+        The two columns replace any of their names, and an empty table stays empty.
         """
         extracted = pages.withColumn("text", over_texts(self.main_texts, "string", "html"))
         return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
@@ -111,9 +118,11 @@ def _by_main_text(pages: Sequence[tuple[str, str]]) -> tuple[np.ndarray, np.ndar
 
 
 def _by_landmarks(pages: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of those pages that mark their main text themselves."""
+    """Features and labels of those pages that mark their main text themselves, beyond any doubt."""
     dom = Dom.of(pages)
-    roles = inherited_roles(dom) & (BIT["landmark"] | BIT["form"] | CLUTTER)
+    trusted = trusted_roles(dom)
+    roles = inherited_roles(dom, trusted) & (BIT["landmark"] | BIT["form"] | CLUTTER)
     labels = subtree_sums(dom, (dom.shape == SHAPE["text"]) & (roles == BIT["landmark"])) > 0
-    is_marked = labels[dom.parent < 0][dom.page]
+    is_clear = subtree_sums(dom, trusted != dom.roles) == 0
+    is_marked = (labels & is_clear)[dom.parent < 0][dom.page]
     return node_features(dom)[:, is_marked], labels[is_marked]

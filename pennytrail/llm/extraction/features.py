@@ -11,12 +11,33 @@ from pennytrail.llm.extraction.dom import BIT, SHAPE, Dom
 CONTENT = BIT["landmark"] | BIT["content"]
 
 # Headers and forms are left out: an article may have a header, and a form may wrap a whole page.
-CLUTTER = sum(BIT.values()) & ~(CONTENT | BIT["header"] | BIT["form"])
+CLUTTER = sum(BIT.values()) & ~(CONTENT | BIT["header"] | BIT["form"] | BIT["slug"])
 
 
-def inherited_roles(dom: Dom) -> np.ndarray:
+def trusted_roles(dom: Dom) -> np.ndarray:
+    """The roles of each node, without the clutter words that may not mean the element itself.
+
+    Wrappers and articles are often named after what lies beside them (`content-sidebar-wrap`,
+    `comments-open`). They give themselves away by holding the page's title and much of its
+    text, or its first landmark while next to no text lies outside such names. A slug may just
+    repeat the words of a heading.
+    """
+    root = np.flatnonzero(dom.parent < 0)[dom.page]
+    is_landmark = dom.roles & BIT["landmark"] > 0
+    is_first = is_landmark & (is_landmark.cumsum() - is_landmark.cumsum()[root] == 1)
+    own_prose = np.array(list(map(len, dom.text))) - dom.link_chars
+    unmarked = own_prose * (inherited_roles(dom, dom.roles) & (CLUTTER | BIT["header"]) == 0)
+    own = own_prose, unmarked, dom.shape == SHAPE["title"], is_first
+    prose, spare, titles, firsts = subtree_sums(dom, np.column_stack(own)).T
+    holds_article = (titles > 0) | (firsts > 0) & (spare[root] < np.minimum(0.2 * prose, 200))
+    is_large = (prose > 0.3 * prose[root]) | (titles > 0) & (firsts > 0)
+    is_doubtful = holds_article & is_large | (dom.roles & BIT["slug"] > 0)
+    return np.where(is_doubtful, dom.roles & (CONTENT | BIT["header"] | BIT["slug"]), dom.roles)
+
+
+def inherited_roles(dom: Dom, roles: np.ndarray) -> np.ndarray:
     """The roles of each node and all its ancestors together."""
-    return _from_above(dom, dom.roles, np.bitwise_or)
+    return _from_above(dom, roles, np.bitwise_or)
 
 
 def subtree_sums(dom: Dom, values: np.ndarray) -> np.ndarray:
@@ -32,8 +53,9 @@ def node_features(dom: Dom) -> np.ndarray:
     nodes = np.arange(len(dom.parent))
     parent = np.where(dom.parent < 0, nodes, dom.parent)
     root = np.flatnonzero(dom.parent < 0)[dom.page]
-    inherited = inherited_roles(dom)
-    nearest = _from_above(dom, dom.roles, lambda own, above: np.where(own > 0, own, above))
+    trusted = trusted_roles(dom)
+    inherited = inherited_roles(dom, trusted)
+    nearest = _from_above(dom, trusted, lambda own, above: np.where(own > 0, own, above))
 
     own_chars = np.array(list(map(len, dom.text)))
     own_marks = np.array([text.count(".") + text.count(",") for text in dom.text])
@@ -56,7 +78,16 @@ def node_features(dom: Dom) -> np.ndarray:
     subtree += [landmarks, contents, titles, landmarks[root], contents[root]]
 
     attributes = [roles & bit > 0 for roles in (nearest, inherited) for bit in BIT.values()]
-    attributes += [roles & CLUTTER > 0 for roles in (dom.roles, nearest, inherited)]
+    attributes += [roles & CLUTTER > 0 for roles in (trusted, nearest, inherited)]
+
+    # The nearest element whose clutter words are in doubt, for the trees to judge.
+    marked = _from_above(dom, np.where(dom.roles & CLUTTER, nodes, 0), np.maximum)
+    marked = np.maximum(marked * is_clean, root)
+    has_heading = dom.shape[np.minimum(marked + 1, nodes[-1])] == SHAPE["heading"]
+    about_mark = [dom.depth - dom.depth[marked], _ratio(chars, chars[root])[marked], has_heading]
+    about_mark += [link_density[marked], (chars / size)[marked], dom.shape[marked]]
+    about_mark += [has_heading & (dom.shape[marked] == SHAPE["section"]), titles[parent[marked]]]
+    attributes += [np.where(marked > root, figure, -1) for figure in about_mark]
 
     # The container whose own paragraphs hold the most prose is usually the article.
     is_block = (dom.shape[parent] == SHAPE["paragraph"]) | (size[parent] == 2)

@@ -2,7 +2,8 @@
 
 A crawl seldom comes with labels, and its landmarks teach only the layouts that have landmarks.
 These pages supply the rest: no semantic tags, meaningless class names, tables, clutter inside the
-article, and comments that only their structure gives away.
+article, comments that only their structure gives away, and clutter words in the names of what is
+not clutter.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ class PageMaker:
             self._some(("comment", *_AROUND), 0.35, outside=True),
         ]
         body = "".join(columns)
+        if self._maybe(0.15):
+            body = columns[0] + _wrap(f'div class="{self._misleading()}"', "".join(columns[1:]))
         if self._maybe(0.12):
             body = _wrap("table", _wrap("tr", "".join(_wrap("td", cell) for cell in columns)))
         body += self._some(("footer",), 0.85, outside=True)
@@ -63,13 +66,16 @@ class PageMaker:
         body = _wrap(self._named("content"), body) if self._maybe(0.25) else body
         body += self._some(("footer", "comment"), 0.15) if self._style != "nameless" else ""
         if self._style == "semantic":
-            return _wrap(self._pick(*_LANDMARKS), title + body)
+            name = f' class="{self._misleading()}"' if self._maybe(0.2) else ""
+            return _wrap(self._pick(*_LANDMARKS) + name, title + body)
+        if self._style == "named" and self._maybe(0.15):
+            return _wrap(f'div class="{self._misleading()}"', title + body)
         return _wrap(_NAMELESS if self._maybe(0.3) else self._named("content"), title + body)
 
     def _passage(self) -> str:
         match self._pick(*["text"] * 9, "heading", "list", "table", "quote", "section", "clutter"):
             case "heading":
-                return self._kept("h2", 6)
+                return self._kept(self._anchored("h2"), 6)
             case "list":
                 return _wrap("ul", self._several(lambda: self._kept("li", 14), 4))
             case "table":
@@ -77,8 +83,8 @@ class PageMaker:
             case "quote":
                 return self._kept(self._pick("blockquote", "pre", "div", "figcaption"), 40)
             case "section":
-                heading = self._kept("h2", 6)
-                return _wrap("section", heading + self._several(lambda: self._kept("p", 80), 4))
+                inner = self._kept("h2", 6) + self._several(lambda: self._kept("p", 80), 4)
+                return _wrap(self._anchored("section"), inner)
             case "clutter":
                 return self._clutter("menu" if self._style == "nameless" else self._pick(*_AROUND))
         return self._kept(self._paragraph, self._pick(3, 40, 150))
@@ -100,6 +106,9 @@ class PageMaker:
             inner = heading + inner if self._maybe(0.3) else inner
         if is_nameless:
             return _wrap(_NAMELESS, inner)
+        if self._maybe(0.12):
+            tag = self._pick("div", "section") if outside else "div"
+            return _wrap(f'{tag} id="{self._pick(*ROLES[role].split())}-box"', inner)
         is_semantic = self._style == "semantic" and role in _SEMANTIC_TAGS
         return _wrap(_SEMANTIC_TAGS[role] if is_semantic else self._named(role), inner)
 
@@ -135,6 +144,14 @@ class PageMaker:
             return _NAMELESS
         return f'div class="{self._pick(*ROLES[role].split())}"'
 
+    def _misleading(self) -> str:
+        """A name with a clutter word, for something that is no clutter."""
+        word = self._pick(*ROLES[self._pick("comment", "footer", *_AROUND)].split())
+        return self._pick(f"{word}-x", f"content-{word}-x")
+
+    def _anchored(self, tag: str) -> str:
+        return f'{tag} id="{self._misleading()}"' if self._maybe(0.5) else tag
+
     def _some(self, roles: tuple[str, ...], chance: float, outside: bool = False) -> str:
         chosen = (role for role in roles if self._maybe(chance))
         return "".join(self._nested(self._clutter(role, outside)) for role in chosen)
