@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,9 +18,13 @@ from pennytrail.llm.words import PUNCTUATION, Words, bare_form, word_hashes
 # The kind of a mention of a listed name.
 NAME = "name"
 
-# A term that the taxonomy lacks generalises to this many of its first characters and a star.
+# A term that the taxonomy lacks generalises to this many of its first characters and a star,
+# provided that this hides some of it.
 STEM_CHARACTERS = 3
 
+# A name usually stands within this many words of its address or number.
+LABEL_WORDS = 3
+
 _EDGE = rf"[^\s{re.escape(PUNCTUATION)}]"
 _TERM = re.compile(rf"{_EDGE}(?:\S*{_EDGE})?")
 
@@ -34,7 +38,8 @@ OCCURRENCES = pa.list_(pa.struct({**_PLACE, "broader": pa.string()}))
 class MentionReader:
     """The entities are all direct identifiers, and the `names`, words or phrases in any case.
 
-    Every word of a text is a term. `taxonomy` maps terms, in lower case, to broader ones.
+    Every word of a text is a term, and ends where a mention begins. `taxonomy` maps terms, in lower
+    case, to broader ones.
     """
 
     names: tuple[str, ...] = ()
@@ -59,9 +64,16 @@ class MentionReader:
                     found[row].append(Identifier(NAME, *match.span(), match[0].lower()))
         return {row: mentions for row, mentions in found.items() if mentions}
 
+    def blanked(self, texts: pa.Array) -> pa.Array:
+        """The texts with spaces in place of their mentions."""
+        blanked = [None] * len(texts)
+        for row, mentions in self._mentions(texts).items():
+            blanked[row] = _blank(texts[row].as_py(), ((m.start, m.end) for m in mentions))
+        return pc.coalesce(pa.array(blanked, texts.type), texts)
+
     def terms(self, texts: pa.Array) -> pa.Array:
         """The ids of each text's terms and broader terms, once each."""
-        terms = Words.of(texts).bare()
+        terms = Words.of(self.blanked(texts)).bare()
         broader = terms.renamed(self._generalised(terms.vocabulary))
         rows, ids = [], []
         for words, identify in ((terms, _term_ids), (broader, _broader_ids)):
@@ -72,33 +84,40 @@ class MentionReader:
         counts = np.bincount(rows, minlength=len(texts))
         return list_array(ids[np.argsort(rows, kind="stable")], offsets_of(counts))
 
-    def occurrences(self, texts: pa.Array, mentions: pa.Array, ids: pa.Array) -> pa.Array:
-        """Every place where a text has a term among its `ids`, unless it touches a mention.
+    def occurrences(
+        self, texts: pa.Array, mentions: pa.Array, risky: pa.Array, doubtful: pa.Array
+    ) -> pa.Array:
+        """Every place where a text has a `risky` term, or a `doubtful` one that labels a mention.
 
-        Each comes with the `broader` term, which is null if that is among the `ids` as well.
+        A term labels a mention if it stands capitalised among the `LABEL_WORDS` on either side of
+        it. Each place comes with the `broader` term, which is null if that discloses as much.
         """
         found = [[] for _ in range(len(texts))]
-        for row in pc.indices_nonzero(ids.is_valid()).to_pylist():
-            text, wanted = texts[row].as_py(), ids[row].values.to_numpy()
-            is_masked = bytearray(len(text))
-            for mention in mentions[row].as_py():
-                start, end = mention["start"], mention["end"]
-                is_masked[start:end] = b"\1" * (end - start)
-            matches = list(_TERM.finditer(text))
+        for row in pc.indices_nonzero(risky.is_valid()).to_pylist():
+            spans = [(mention["start"], mention["end"]) for mention in mentions[row].as_py()]
+            matches = list(_TERM.finditer(_blank(texts[row].as_py(), spans)))
             terms = bare_form(pa.array([match[0] for match in matches], pa.string()))
-            hits = np.flatnonzero(np.isin(_term_ids(terms), wanted))
+            ids, starts = _term_ids(terms), [match.start() for match in matches]
+            beside = (
+                place
+                for after in np.searchsorted(starts, [start for start, _ in spans])
+                for place in range(max(after - LABEL_WORDS, 0), min(after + LABEL_WORDS, len(ids)))
+            )
+            labels = ids[[place for place in beside if matches[place][0][0].isupper()]]
+            firm, weak = (listed[row].values.to_numpy() for listed in (risky, doubtful))
+            hits = np.flatnonzero(np.isin(ids, firm) | np.isin(ids, np.intersect1d(weak, labels)))
             broader = self._generalised(terms.take(hits))
-            broader = pc.if_else(np.isin(_broader_ids(broader), wanted), None, broader)
-            for hit, general in zip(hits, broader.to_pylist(), strict=True):
-                start, end = matches[hit].span()
-                if is_masked.find(1, start, end) < 0:
-                    found[row].append((start, end, general))
+            general = _broader_ids(broader)
+            discloses = np.isin(general, firm) | np.isin(general, weak) & ~np.isin(ids[hits], firm)
+            forms = pc.if_else(discloses, None, broader).to_pylist()
+            for hit, form in zip(hits, forms, strict=True):
+                found[row].append((*matches[hit].span(), form or None))
         return pa.array(found, OCCURRENCES)
 
     def count_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many texts of each slice each term, and each broader term, occurs."""
         for texts in (texts for batch in batches for texts in text_slices(batch["text"])):
-            terms = Words.of(texts).bare()
+            terms = Words.of(self.blanked(texts)).bare()
             broader = terms.renamed(self._generalised(terms.vocabulary))
             for words, identify in ((terms, _term_ids), (broader, _broader_ids)):
                 documents = np.bincount(words.once_per_text()[1], minlength=len(words.vocabulary))
@@ -109,7 +128,16 @@ class MentionReader:
         narrow = pa.array(self.taxonomy.keys(), pa.string())
         broad = pa.array(self.taxonomy.values(), pa.string()).take(pc.index_in(terms, narrow))
         stems = pc.utf8_slice_codeunits(terms, 0, STEM_CHARACTERS)
-        return pc.coalesce(broad, pc.binary_join_element_wise(stems, "*", ""))
+        starred = pc.binary_join_element_wise(stems, "*", "")
+        return pc.coalesce(broad, pc.if_else(pc.equal(stems, terms), "", starred))
+
+
+def _blank(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    parts, done = [], 0
+    for start, end in sorted(spans):
+        parts += [text[done:start], " " * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def _term_ids(terms: pa.Array) -> np.ndarray:

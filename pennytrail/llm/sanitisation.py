@@ -47,12 +47,14 @@ class Sanitiser:
     through every text that mentions the entity. A text that mentions no entity is never changed.
 
     With `alpha` 1 only terms that never occur apart from the entity are risky; larger values are
-    stricter. By default one text is support enough, so a rare surname goes with an address that is
-    seen once, and so does any other word of that text that is as rare. `min_support` 2 keeps both.
+    stricter. One text cannot tell a surname from any other rare word, so a term with less support
+    is only doubtful. It stays, unless it also labels a mention, as a name beside its address does.
+
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
 
     alpha: float = 1.25
-    min_support: int = 1
+    min_support: int = 2
     reader: MentionReader = field(default_factory=MentionReader)
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -111,12 +113,12 @@ class Sanitiser:
         )
         return (
             texts.join(risky, "key", "left")
-            .withColumn("terms", locate("text", "mentions", "risky"))
+            .withColumn("terms", locate("text", "mentions", "risky", "doubtful"))
             .select("key", F.sort_array(F.concat(masks, terms))["span"].alias("value"))
         )
 
     def _risky_terms(self, docs: DataFrame, n_docs: int, texts: DataFrame) -> DataFrame:
-        """Per `key`, the terms and broader terms that are `risky` for an entity of that text."""
+        """Per `key`, the terms and broader terms that are `risky` or `doubtful` in that text."""
         ids = F.transform("mentions", lambda m: F.xxhash64(m["kind"], m["value"]))
         mentioned = texts.select("key", "copies", F.explode(F.array_distinct(ids)).alias("entity"))
         # Entities found in exactly the same texts have the same counts. Taking them as one cohort
@@ -156,12 +158,14 @@ class Sanitiser:
         pairs = (
             candidates.groupBy("cohort", "term", "with_entity", "with_term")
             .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
-            .where(F.col("support") >= self.min_support)
             .where((disclosed > 0) & (disclosed >= information / self.alpha))
-            .select("cohort", "term")
+            .select("cohort", "term", (F.col("support") >= self.min_support).alias("is_firm"))
+        )
+        found = splittable_join(candidates, pairs, ["cohort", "term"], "inner")
+        return found.groupBy("key").agg(
+            F.collect_set(F.when(F.col("is_firm"), F.col("term"))).alias("risky"),
+            F.collect_set(F.when(~F.col("is_firm"), F.col("term"))).alias("doubtful"),
         )
-        risky = splittable_join(candidates, pairs, ["cohort", "term"], "semi")
-        return risky.groupBy("key").agg(F.collect_set("term").alias("risky"))
 
 
 def _size() -> Column:

@@ -102,6 +102,20 @@ def test_a_risky_term_goes_wherever_it_stands_in_a_text_with_the_entity(spark):
     ]
 
 
+def test_a_name_beside_its_address_goes_and_an_unrelated_rare_word_stays(spark):
+    texts = [
+        "Zyxwell<ann@example.org> and so on and so on, a quokka and zyxwell",
+        "bob@example.org has HIV",
+        "and so on, bob@example.org has HIV",
+    ]
+    docs = documents(spark, enumerate([*texts, *["and so on has a"] * 200]))
+    assert values(Sanitiser().sanitise(docs), "text", "doc_id")[:3] == [
+        "[REMOVED]<[EMAIL]> and so on and so on, a quokka and [REMOVED]",
+        "[EMAIL] has [REMOVED]",
+        "and so on, [EMAIL] has [REMOVED]",
+    ]
+
+
 def test_a_term_that_is_never_near_the_entity_still_discloses_it(spark):
     filler = "and so on " * 20
     texts = [f"Zyxwell {filler} ann@example.org", f"ann@example.org {filler} Zyxwell"]
@@ -161,11 +175,11 @@ def test_odd_rows(spark):
     both = "call +378 282246310005 now"
     rows = [*enumerate(AWKWARD_TEXTS), (None, long), (20, both), (20, both), (20, "1.2.3.4")]
     docs = documents(spark, rows)
-    found = records(Sanitiser(min_support=2).sanitise(docs))
+    found = records(Sanitiser().sanitise(docs))
     masked = [long.replace("x@example.org", "[EMAIL]"), *["call [PHONE] now"] * 2, "[IP]"]
     assert sorted(repr(row["text"]) for row in found) == sorted(map(repr, AWKWARD_TEXTS + masked))
     assert_clashes_survive(found)
-    counts = sorted(len(row["spans"]) for row in Sanitiser(min_support=2).find(docs).collect())
+    counts = sorted(len(row["spans"]) for row in Sanitiser().find(docs).collect())
     assert counts == [0] * len(AWKWARD_TEXTS) + [1, 1, 2, 2]
 
 
