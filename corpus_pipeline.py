@@ -49,9 +49,14 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add `token_ids` and `n_tokens`, and `decoded_sha256`, a digest of what the ids decode to."""
-    encoded = bpe.encode(docs, WORD_TOKENIZER, decoded=True)
-    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    """Add `token_ids` and `n_tokens`, and `decoded_sha256`, a digest of what the ids decode to.
+
+    These three replace any columns of their names. All others pass through.
+    """
+    own = {name: unused_name(docs, "decoded") for name in docs.columns if name.lower() == "decoded"}
+    encoded = bpe.encode(docs.withColumnsRenamed(own), WORD_TOKENIZER, decoded=True)
+    digested = encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return digested.withColumnsRenamed({hidden: name for name, hidden in own.items()})
 
 
 STAGES = [
