@@ -56,17 +56,18 @@ class PhraseMiner:
         """Rows of `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`.
 
         Words lie between spaces and tabs, and have A to Z in lower case. A phrase occurs `a` times,
-        overlaps included, among its language's `n` words. It is scored at its weakest cut, the first
-        among equals, whose two parts occur `l` and `r` times. Equal scores rank by `a`, and then by
-        the phrase's bytes.
+        overlaps included, among its language's `n` words. It is scored at its weakest cut, the
+        first among equals, whose two parts occur `l` and `r` times. Equal scores rank by `a`, and
+        then by the phrase's bytes.
 
-        Texts of any length count whole, and a repeated row counts again. A null text is empty, and a
-        null language is `und`. Other columns are ignored, and an empty table gives an empty result.
+        Texts of any length count whole, and a repeated row counts again. A null text is empty, and
+        a null language is `und`. Other columns are ignored, and an empty table gives an empty
+        result.
         """
         return distil(docs.sparkSession, "collocations", lambda: self._mine(docs))
 
     def rank(self, counts: DataFrame, totals: DataFrame) -> DataFrame:
-        """`collocations` from the `count` of every frequent `phrase` and word, and the totals `n`."""
+        """`collocations` from the `count` of each frequent `phrase` or word, and the totals `n`."""
         candidates = counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
         longer = F.coalesce("longer", F.lit(0))
         kept = (

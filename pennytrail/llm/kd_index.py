@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over integer vectors, in one KD-tree per shard.
 
-Median splits cut the space into regions, and a region with too many vectors is dealt out by hash, so
-shards are compact and of bounded size. A query first searches the shard whose box promises most. Its
-k-th score from there is its *floor*: it travels only to the shards whose box can reach that floor,
-and prunes their trees with it from the first node on.
+Median splits cut the space into regions, and a region with too many vectors is dealt out by hash,
+so shards are compact and of bounded size. A query first searches the shard whose box promises most.
+Its k-th score from there is its *floor*: it travels only to the shards whose box can reach that
+floor, and prunes their trees with it from the first node on.
 
 Boxes prune well in few dimensions or on clustered vectors. On wide, evenly spread ones they prune
 little, and the search approaches a matrix product in blocks. The result is exact either way.
@@ -49,7 +49,7 @@ def quantised(rows: DataFrame, steps: int = 64) -> DataFrame:
 
 @dataclass(frozen=True)
 class KDIndex:
-    """The stored `nodes` of all trees by `shard`, the number of `shards`, and the vectors' `width`."""
+    """The stored `nodes` of all trees by `shard`, how many `shards` there are, and the `width`."""
 
     nodes: DataFrame
     shards: int
@@ -110,19 +110,22 @@ class KDIndex:
     def _candidates(self, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
         """The best `k` of every shard that a query has to visit."""
         query = F.monotonically_increasing_id().alias("query")
-        asked = checkpoint(queries.select(query, F.col("vec_id").alias("query_id"), "vector"), "asked")
+        asked = queries.select(query, F.col("vec_id").alias("query_id"), "vector")
+        asked = checkpoint(asked, "asked")
         boxes = self.nodes.where(F.col("node") == 0).select("shard", "low", "high")
         boxes = broadcast_if_small(boxes, 16 * self.width)
 
         def with_bounds(rows: DataFrame) -> DataFrame:
             shards = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1).cast("bigint")))
-            return rows.withColumn("shard", shards).join(boxes, "shard").withColumn("bound", _bound())
+            routes = rows.withColumn("shard", shards).join(boxes, "shard")
+            return routes.withColumn("bound", _bound())
 
         homes = with_bounds(asked).groupBy("query").agg(F.max_by("shard", "bound").alias("home"))
         asked = checkpoint(asked.join(homes, "query"), "homes")
         at_home = asked.withColumns({"shard": F.col("home"), "floor": F.lit(kd_tree.LOWEST)})
         first = checkpoint(self._visit(at_home, k, block_rows), "found")
-        floors = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+        last_score = F.when(F.count("*") == k, F.min("score"))
+        floors = first.groupBy("query").agg(last_score.alias("floor"))
         floored = asked.join(floors, "query", "left")
         floored = floored.withColumn("floor", F.coalesce("floor", F.lit(kd_tree.LOWEST)))
         further = with_bounds(floored).where("shard <> home AND bound >= floor").drop("low", "high")
@@ -133,7 +136,8 @@ class KDIndex:
         tile, tasks = ["shard", "block"], task_count(visits.sparkSession)
         blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
         blocks = checkpoint(blocks, "blocks")
-        dealt = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("query"), "blocks"))
+        block = F.pmod(F.xxhash64("query"), "blocks")
+        dealt = visits.join(blocks, "shard").withColumn("block", block)
         copies = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         trees = self.nodes.join(blocks, "shard").withColumn("block", copies)
         dealt, trees = (side.drop("blocks").repartition(tasks, *tile) for side in (dealt, trees))
@@ -146,7 +150,7 @@ def _search_tile(visits: pa.Table, nodes: pa.Table, width: int, k: int) -> pa.Ta
     found = [np.empty((4, 0), np.int64)]
     for start in range(0, len(visits), _QUERIES_AT_ONCE):
         part = visits.slice(start, _QUERIES_AT_ONCE)
-        queries, own_ids, floors = (part[name].to_numpy() for name in ("query", "query_id", "floor"))
+        queries, own_ids, floors = (part[c].to_numpy() for c in ("query", "query_id", "floor"))
         vectors = padded_matrix(part["vector"], width)
         places, ids, scores = kd_tree.Search(nodes, vectors, own_ids, floors, k).run()
         found.append(np.stack([queries[places], own_ids[places], ids, scores]))

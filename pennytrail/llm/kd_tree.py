@@ -1,8 +1,8 @@
 """The KD-tree of one shard (Friedman, Bentley and Finkel, 1977), searched by inner product.
 
-The tree is complete: node `i` has the children `2i + 1` and `2i + 2`, and the later half of the nodes
-are its leaves. Each node has the tight box around its vectors. No vector in a box scores higher than
-the corner that the query points to, which bounds the node.
+The tree is complete: node `i` has the children `2i + 1` and `2i + 2`, and the later half of the
+nodes are its leaves. Each node has the tight box around its vectors. No vector in a box scores
+higher than the corner that the query points to, which bounds the node.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from pennytrail.llm.arrays import padded_matrix
 
-NODE_SCHEMA = "node int, low array<bigint>, high array<bigint>, ids array<bigint>, points array<bigint>"
+NODE_SCHEMA = "node int, low array<long>, high array<long>, ids array<long>, points array<long>"
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -51,8 +51,8 @@ def build(ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> pa.Table:
 class Search:
     """A best-first search of one tree for a block of queries, which advance in step.
 
-    Each query has a queue of nodes by bound, and its `k` best so far. These start as placeholders at
-    its floor, a score that it has reached `k` times elsewhere.
+    Each query has a queue of nodes by bound, and its `k` best so far. These start as placeholders
+    at its floor, a score that it has reached `k` times elsewhere.
     """
 
     def __init__(
@@ -66,7 +66,8 @@ class Search:
         # Doubles are exact up to 2^53, and Python's integers beyond.
         reach = np.abs(queries, dtype=float).max() * np.abs(boxes, dtype=float).max() * width
         exact = float if reach < 2**52 else object
-        self._queries, self._boxes, self._points = (a.astype(exact) for a in (queries, boxes, points))
+        self._queries = queries.astype(exact)
+        self._boxes, self._points = boxes.astype(exact), points.astype(exact)
         self._by_sign = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)]).astype(exact)
         self._leaf_ids, self._own_ids = padded_matrix(leaves["ids"], sizes.max()), own_ids
         self._is_filled = np.arange(sizes.max()) < sizes[:, None]

@@ -3,8 +3,8 @@
 The letters of a word form a binary vector, with a dimension for the first, second and further
 occurrences of each letter. One edit flips at most two dimensions. The dimensions are *partitioned*
 into groups and each group into parts. Some group has few of the flips, so that leaving out as many
-of its parts makes two near words agree on the rest. A word's signatures *enumerate* all such choices.
-Words with a common signature are joined and verified, and no near pair is lost.
+of its parts makes two near words agree on the rest. A word's signatures *enumerate* all such
+choices. Words with a common signature are joined and verified, and no near pair is lost.
 
 Letters alone cannot tell anagrams apart, so some signatures are crowded. Their words are dealt out
 by where in the word the edit would lie, again and again until every bucket is small.
@@ -87,7 +87,7 @@ class PartEnum:
             unsettled = _cut(unsettled.join(crowded, "bucket")).where(can_be_cut)
 
     def near_pairs(self, words: DataFrame) -> DataFrame:
-        """Each pair of a `word` and an `other` that one inserted or replaced code point turns it into.
+        """Each `word` with every `other` that one inserted or replaced code point turns it into.
 
         The words must be distinct and not null. Of two with equal length, the smaller is `word`.
         """

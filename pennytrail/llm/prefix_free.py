@@ -1,12 +1,13 @@
 """Counting phrases on the dictionary of a prefix-free parse (Boucher et al., 2019).
 
-A window of words whose hash is divisible by a modulus is a *trigger*. A *chunk* runs from the start of
-one trigger to the end of the next, and the two ends of a piece of text trigger as well. Because the
-words alone decide the cuts, a passage falls into the same chunks wherever it recurs. The dictionary
-holds each chunk once, with how often the parse uses it.
-
-Neighbouring chunks overlap by one window, so a phrase of up to a window and a word lies whole in the
-chunk in which it starts. A start in the overlap belongs to the later chunk, and thus counts once.
+A window of words whose hash is divisible by a modulus is a *trigger*. A *chunk* runs from the start
+of one trigger to the end of the next, and the two ends of a piece of text trigger as well. Because
+the words alone decide the cuts, a passage falls into the same chunks wherever it recurs. The
+dictionary holds each chunk once, with how often the parse uses it.
+
+Neighbouring chunks overlap by one window, so a phrase of up to a window and a word lies whole in
+the chunk in which it starts. A start in the overlap belongs to the later chunk, and thus counts
+once.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ def frequent_phrases(
 ) -> DataFrame:
     """Per language, each `phrase` of `length` words whose `count` is at least `min_count`.
 
-    `shorter` is the result for one word less. A phrase is no commoner than its parts, so a screen of
-    those spares shuffling most of the rare phrases, and drops none of the frequent ones.
+    `shorter` is the result for one word less. A phrase is no commoner than its parts, so a screen
+    of those spares shuffling most of the rare phrases, and drops none of the frequent ones.
     """
     last = F.least(F.col("owns") - 1, F.size("words") - length)
     words = [F.get("words", F.col("start") + offset) for offset in range(length)]

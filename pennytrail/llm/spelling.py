@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import splittable_join
-from pennytrail.llm.frames import checkpoint, distil, document_id, lower_ascii, task_count, whole_text
+from pennytrail.llm.frames import (
+    checkpoint,
+    distil,
+    document_id,
+    lower_ascii,
+    task_count,
+    whole_text,
+)
 from pennytrail.llm.partenum import PartEnum
 from pennytrail.sources.scratch import release
 
@@ -31,8 +38,8 @@ class VariantGrouper:
     """Groups the words that have `min_length` code points and `min_count` occurrences or more.
 
     Two words are *near* if they differ by one inserted, deleted or replaced code point. A word's
-    *form* is its commonest near word, the smallest among equals, if that occurs at least `dominance`
-    times as often. Following forms leads to the word's *root*, which names its group.
+    *form* is its commonest near word, the smallest among equals, if that occurs at least
+    `dominance` times as often. Following forms leads to the word's *root*, which names its group.
     """
 
     min_length: int = 5
@@ -83,7 +90,7 @@ class VariantGrouper:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """Follow the links from `word` to `root` to their ends. Each pass doubles the distance covered."""
+    """Follow the links from `word` to `root` to their ends. Each pass doubles their reach."""
     links = checkpoint(links.withColumn("has_moved", F.lit(True)), "links")
     while not links.where("has_moved").isEmpty():
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("beyond"))

@@ -24,7 +24,7 @@ def plain_search(rows, every, k):
     ]
     found = defaultdict(list)
     for own, query in (row for row in vectors if row[0] % every == 0):
-        scores = ((sum(a * b for a, b in zip(query, vector)), n) for n, vector in vectors if n != own)
+        scores = ((sum(a * b for a, b in zip(query, v)), n) for n, v in vectors if n != own)
         found[own] += [(-as_long(score), n) for score, n in scores]
     return sorted(
         (own, rank, vec_id, -score)

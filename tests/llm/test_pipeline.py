@@ -11,6 +11,7 @@ from tests.support import arrow_table, records
 
 def corpus_folder(spark, folder, rows, labels=(), items=()):
     docs = documents(spark, rows).selectExpr("*", "bigint(char_length(text)) AS n_chars")
+    docs = docs.selectExpr("*", "'our own' AS decoded")
     tables = {
         "documents": docs.toArrow(),
         "labels": arrow_table("doc_id BIGINT, toxic INT", labels),
@@ -38,6 +39,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert_clashes_survive(found)
     library = library_tokenizer(WORD_TOKENIZER)
     for row in found:
+        assert row["decoded"] == "our own"
         assert row["n_chars"] == (row["text"] and len(row["text"]))
         assert row["token_ids"] == library.encode(row["text"] or "").ids
 
