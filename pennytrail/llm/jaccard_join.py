@@ -3,6 +3,9 @@
 Documents with the same shingles are one set, however many they are. An `LshForest` proposes
 candidates among the sets, and they are verified exactly in tiles of bounded size. A tile reports
 each member's number of links and a spanning forest, so rows stay linear in the size of a group.
+
+Counting links takes every tile of a group. Classes alone do not: a crowded group is first verified
+along a chain of its blocks, and then only between sets that this has left in different classes.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ from pennytrail.llm.frames import (
 from pennytrail.llm.lsh_forest import RECALL, LshForest, forest_labels
 from pennytrail.llm.shingles import overlaps, shingle_sets
 
+# A group of more blocks than this is crowded.
+CROWDED_BLOCKS = 4
+
+_TALLIES = "set_id bigint, root bigint, links bigint"
+
 
 class _Tile(NamedTuple):
     """Some sets, their copies, and the similarity of each link that this tile reports, else 0."""
@@ -50,6 +58,7 @@ class JaccardJoin:
     See `shingle_sets` for the words. Short texts are linked only to equal ones, and all null and
     blank texts to each other. No link is false, and one at the threshold is found with probability
     `recall`. A group is verified in blocks of about `block_sets` sets or `block_bytes` of text.
+    Texts of any length are compared whole, and an empty table gives an empty result.
     """
 
     threshold: float = 0.8
@@ -73,7 +82,7 @@ class JaccardJoin:
 
         def linked() -> DataFrame:
             stays = F.col("document") == F.col("first")
-            found = self._classify(docs).where(F.col("n_links") > 0)
+            found = self._classify(docs, every_link=False).where(F.col("n_links") > 0)
             return found.select(F.col("document").alias(key), stays.alias("stays")).distinct()
 
         verdicts = distil(docs.sparkSession, "linked", linked)
@@ -95,7 +104,8 @@ class JaccardJoin:
 
         def listed() -> DataFrame:
             sets = self._distinct_sets(self._sign(docs))
-            found = self._verify(docs, sets, _list_links, "a bigint, b bigint, similarity double")
+            tiles = _all_tiles(docs, *self._groups(sets))
+            found = self._verify(tiles, _list_links, "a bigint, b bigint, similarity double")
             for side in "ab":
                 names = sets.select("set_id", "first.doc_id").toDF(side, f"{side}_id")
                 found = found.join(names, side)
@@ -108,13 +118,22 @@ class JaccardJoin:
     def _forest(self) -> LshForest:
         return LshForest(self.threshold, self.recall)
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
-        """Per row: the keys of the `document` and of the `first` of its class, and `n_links`."""
+    def _classify(self, docs: DataFrame, every_link: bool = True) -> DataFrame:
+        """Per row: the keys of the `document` and of the `first` of its class, and `n_links`.
+
+        Without `every_link`, that is only known to be positive for a row with any link.
+        """
         signed = self._sign(docs)
         sets = self._distinct_sets(signed)
-        tallies = self._verify(docs, sets, _tally_links, "set_id bigint, root bigint, links bigint")
-        tallies = checkpoint(tallies, "tallies")
-        roots = component_roots(tallies.select("set_id", "root")).toDF("set_id", "root")
+        members, large = self._groups(sets)
+        tiles = _all_tiles(docs, members, large, chained=not every_link)
+        tallies = checkpoint(self._verify(tiles, _tally_links, _TALLIES), "tallies")
+        roots, crowded = _roots(tallies), large.where(F.col("blocks") > CROWDED_BLOCKS)
+        if not (every_link or crowded.isEmpty()):
+            tiles = _tiles_between_classes(docs, members, crowded, roots)
+            further = checkpoint(self._verify(tiles, _tally_links, _TALLIES), "tallies")
+            tallies = tallies.union(further)
+            roots = _roots(tallies)
         links = tallies.groupBy("set_id").agg(F.sum("links").alias("links"))
         sets = sets.join(links, "set_id", "left").join(roots, "set_id", "left")
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -151,9 +170,7 @@ class JaccardJoin:
         )
         return checkpoint(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-    def _verify(
-        self, docs: DataFrame, sets: DataFrame, report: Callable[[_Tile], dict], schema: str
-    ) -> DataFrame:
+    def _verify(self, tiles: DataFrame, report: Callable[[_Tile], dict], schema: str) -> DataFrame:
         """What `report` makes of the links in each tile. Every link lies in exactly one."""
         trees, width, threshold = self._forest.trees, self.shingle_words, self.threshold
 
@@ -165,40 +182,78 @@ class JaccardJoin:
                         {name: np.concatenate([tile[name] for tile in found]) for name in found[0]}
                     )
 
-        return self._tiles(docs, sets).mapInArrow(run, schema)
+        return tiles.mapInArrow(run, schema)
 
-    def _tiles(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
-        """One row per tile. All sets under one `leader` are dealt into blocks, and each two of
-        those, `low` and `high`, meet in a tile as its `members`.
-        """
-        spark = docs.sparkSession
+    def _groups(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sets that have candidates, and the `blocks` of each `leader` that needs several."""
 
         def candidates() -> DataFrame:
             known = sets.select("set_id", "copies", "bytes", F.col("first").alias("document"))
             return self._forest.neighbourhoods(sets).join(known, "set_id")
 
-        members = distil(spark, "candidates", candidates)
-        leader = F.explode(F.array_distinct(F.map_values("leaders")))
+        members = distil(sets.sparkSession, "candidates", candidates)
         blocks = F.greatest(F.count("*") / self.block_sets, F.sum("bytes") / self.block_bytes)
-        large = members.withColumn("leader", leader).groupBy("leader")
+        large = _by_leader(members).groupBy("leader")
         large = large.agg(F.least(F.ceil(blocks), F.count("*")).alias("blocks")).where("blocks > 1")
-        large = broadcast_if_small(checkpoint(large, "large-groups"))
-
-        texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-        texts = texts.join(broadcast_if_small(members.select("document")), "document", "semi")
-        members = texts.distinct().join(members, "document").withColumn("leader", leader)
-        blocks = F.coalesce("blocks", F.lit(1))
-        member = F.struct("set_id", "copies", "block", F.map_entries("leaders"), "text")
-        tile = ("leader", "low", "high")
-        return (
-            splittable_join(members, large, ["leader"], "left")
-            .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .repartition(task_count(spark), *tile)
-            .groupBy(*tile)
-            .agg(F.collect_list(member).alias("members"), F.sum("bytes").alias("bytes"))
-        )
+        return members, broadcast_if_small(checkpoint(large, "large-groups"))
+
+
+def _all_tiles(
+    docs: DataFrame, members: DataFrame, large: DataFrame, chained: bool = False
+) -> DataFrame:
+    """Each two blocks of a group meet. If `chained`, only adjacent ones do in a crowded group."""
+    blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
+    reach = F.when((blocks > CROWDED_BLOCKS) & chained, 1).otherwise(blocks)
+    dealt = splittable_join(_by_leader(_with_texts(members, docs)), large, ["leader"], "left")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    return _tiles(dealt, F.greatest(block - reach, F.lit(0)), F.least(block + reach, blocks - 1))
+
+
+def _tiles_between_classes(
+    docs: DataFrame, members: DataFrame, crowded: DataFrame, roots: DataFrame
+) -> DataFrame:
+    """The tiles in which the strays, the sets outside a group's largest class, meet all of it."""
+    rooted = members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    crowd = checkpoint(splittable_join(_by_leader(rooted), crowded, ["leader"], "inner"), "crowd")
+    stray_blocks = F.ceil(F.col("blocks") * (1 - F.max("count") / F.sum("count")))
+    classes = crowd.groupBy("leader", "blocks", "root").count().groupBy("leader", "blocks")
+    split = classes.agg(F.max_by("root", "count").alias("main"), stray_blocks.alias("strays"))
+    split = checkpoint(split.where("strays > 0").drop("blocks"), "split-groups")
+    crowd = checkpoint(splittable_join(crowd, split, ["leader"], "inner"), "crowd")
+    is_stray, draw, strays = F.col("root") != F.col("main"), F.xxhash64("set_id"), F.col("strays")
+    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "blocks"))
+    last = strays - 1 + F.when(is_stray, F.col("blocks")).otherwise(0)
+    return _tiles(_with_texts(crowd, docs).withColumn("block", block), F.lit(0), last)
+
+
+def _tiles(dealt: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row per tile, in which the blocks `low` and `high` of a `leader` meet as its `members`.
+
+    Each set's `block` meets those from `first` to `last`.
+    """
+    member = F.struct("set_id", "copies", "block", F.map_entries("leaders"), "text")
+    tile = ("leader", "low", "high")
+    return (
+        dealt.withColumn("other", F.explode(F.sequence(first, last)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition(task_count(dealt.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list(member).alias("members"), F.sum("bytes").alias("bytes"))
+    )
+
+
+def _by_leader(members: DataFrame) -> DataFrame:
+    return members.withColumn("leader", F.explode(F.array_distinct(F.map_values("leaders"))))
+
+
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    texts = texts.join(broadcast_if_small(members.select("document")), "document", "semi")
+    return texts.distinct().join(members, "document")
+
+
+def _roots(tallies: DataFrame) -> DataFrame:
+    return component_roots(tallies.select("set_id", "root")).toDF("set_id", "root")
 
 
 def _first_of(key: str) -> Column:

@@ -53,6 +53,26 @@ def test_classes_and_link_counts_when_groups_span_many_tiles(spark, no_broadcast
     assert sorted(map(tuple, found.collect())) == plain_classes(texts)
 
 
+def test_deduplicating_crowded_groups_keeps_one_of_each_class(spark, no_broadcasts):
+    texts = families()
+    kept = JaccardJoin(block_sets=6).deduplicate(documents(spark, enumerate(texts))).collect()
+    assert sorted(row["doc_id"] for row in kept) == sorted({c for _, c, _ in plain_classes(texts)})
+
+
+def test_deduplicating_moves_each_near_copy_a_few_times_however_many_blocks(spark, monkeypatch):
+    moved, verify = [], JaccardJoin._verify
+
+    def counting(join, tiles, *others):
+        moved.append(tiles.selectExpr("sum(size(members))").first()[0] or 0)
+        return verify(join, tiles, *others)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    docs = documents(spark, ((n, f"{prose(1, 300)} copy{n}") for n in range(640)))
+    assert JaccardJoin(block_sets=16).deduplicate(docs).count() == 1
+    # A set lies under about two leaders. All tiles of 40 blocks would move it 40 times for each.
+    assert sum(moved) <= 2 * 3 * 640
+
+
 def test_pairs_list_each_link_between_different_texts_once(spark):
     texts = list(dict.fromkeys(families()))
     found = JaccardJoin(block_bytes=20_000).pairs(documents(spark, enumerate(texts))).collect()
