@@ -71,6 +71,7 @@ def encode(
     No special tokens are added, but those written in a text are recognized. Null and empty texts
     have no ids, and repeated rows stay. With `packed`, the ids are the bytes of little-endian
     uint32 instead of an array. With `decoded`, a column of that name holds what the ids decode to.
+    These replace any columns of their names, and an empty table stays empty.
     """
     codec = per_worker(docs.sparkSession, Codec, read_tokenizer(tokenizer))
     fields = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "bigint"}

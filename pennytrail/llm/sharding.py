@@ -54,7 +54,8 @@ def write_shards(
     Balanced by `rows`, the shards' counts are at most one apart; by `bytes`, a shard's `row_size`
     total is within the largest row of the mean. Ties on the curve go by id and text, and a cut may
     fall anywhere, also between repeated rows, so a hot value cannot swell a shard. With fewer rows
-    than shards, or none, some shards stay empty.
+    than shards, or none, some shards stay empty. A text of any length stays whole in one shard, and
+    `shard` and `slot` replace any columns of those names.
     """
     if shards < 1 or balance not in ("rows", "bytes"):
         raise ValueError("There must be at least one shard, balanced by rows or bytes")

@@ -166,7 +166,11 @@ class ToxicityTrainer:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM
 ) -> DataFrame:
-    """Add `score` and `predicted`, 1 from `threshold` on, to every row, repeated or not."""
+    """Add `score` and `predicted`, 1 from `threshold` on, to every row, repeated or not.
+
+    Texts of any length are scored whole, and null ones as empty. The two columns replace any of
+    their names, and an empty table stays empty.
+    """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -72,3 +72,15 @@ def test_the_job_lists_every_document_as_written(spark, sample_dir):
     assert list(found["size"]) == [len(text.encode()) + 8 for text in texts]
     assert np.ptp(np.bincount(found["shard"], minlength=24)) <= 1
     assert_gapless(found)
+
+
+def test_shards_and_slots_equal_a_plain_sort_by_quantile_cells(spark, tmp_path):
+    draws = np.random.default_rng(6).geometric(0.1, (500, 2))
+    given = [(n, "é" * 10**6 * (n == 0), float(x), f"{y:03}") for n, (x, y) in enumerate(draws)]
+    middles = ((draws[:, None] > draws).mean(axis=1) + (draws[:, None] >= draws).mean(axis=1)) / 2
+    curve = hilbert_index((16 * middles).astype(int), 4)
+    sharded = write_shards(frame(spark, SCHEMA, given), f"{tmp_path}/out", ["x", "name"], 5, bits=4)
+    found = pandas_rows(sharded).sort_values(["shard", "slot"])
+    assert list(curve[found["doc_id"]]) == sorted(curve)
+    assert list(100 * found["shard"] + found["slot"]) == list(range(500))
+    assert found["text"].str.len().max() == 10**6
