@@ -21,10 +21,14 @@ def screen_of(members: DataFrame, hashed: Column) -> DataFrame:
 
 def screened(rows: DataFrame, hashed: Column, screen: DataFrame) -> DataFrame:
     """The rows whose hash may be a member of the screen. They stay where they are."""
-    bits = _bits(hashed)
-    has_bits = F.col("_screen_bits").bitwiseAND(bits) == bits
-    is_own_word = _word(hashed) == F.col("_screen_word")
-    return rows.join(F.broadcast(screen), is_own_word & has_bits, "semi")
+    # A semi join would move below the projection, and compute the hash at each mention.
+    own = F.col("_screen_hash")
+    has_bits = F.bitwise_not("_screen_bits").bitwiseAND(_bits(own)) == 0
+    return (
+        rows.withColumn("_screen_hash", hashed)
+        .join(F.broadcast(screen), (_word(own) == F.col("_screen_word")) & has_bits)
+        .drop("_screen_hash", *screen.columns)
+    )
 
 
 def _word(hashed: Column) -> Column:
