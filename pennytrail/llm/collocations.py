@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import splittable_join
 from pennytrail.llm import prefix_free
-from pennytrail.llm.frames import checkpoint, distil, lower_ascii, task_count, whole_text
-
-# No phrase runs across one of these.
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
+from pennytrail.llm.frames import checkpoint, distil, task_count
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -47,10 +44,7 @@ class PhraseMiner:
     def dictionary(self, docs: DataFrame) -> DataFrame:
         """The distinct chunks of rows of `lang` and `text`; see `prefix_free.parse`."""
         lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-        spaced = F.replace(whole_text(), F.lit("\t"), F.lit(" "))
-        pieces = docs.select(lang, F.explode(F.split(spaced, PIECE_END)).alias("piece"))
-        words = F.array_remove(F.split(lower_ascii(F.col("piece")), " "), "").alias("words")
-        return prefix_free.parse(pieces.select("lang", words), self.longest - 1, self.chunk_words)
+        return prefix_free.parse(docs.select(lang, "text"), self.longest - 1, self.chunk_words)
 
     def collocations(self, docs: DataFrame) -> DataFrame:
         """Rows of `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`.

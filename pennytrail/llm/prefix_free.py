@@ -12,33 +12,33 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.functions.screens import screen_of, screened
+from pennytrail.llm.arrays import binary_array, bytes_of, list_array, offsets_of, ranges, scramble
+from pennytrail.llm.frames import over_texts
+
+# What lies between words, and what no phrase runs across.
+SPACES, PIECE_ENDS = " \t", ".,;:!?\n\v\f\r"
 
 
-def parse(pieces: DataFrame, window: int, modulus: int) -> DataFrame:
-    """The dictionary of rows of `lang` and `words`.
+def parse(docs: DataFrame, window: int, modulus: int) -> DataFrame:
+    """The dictionary of rows of `lang` and `text`, with A to Z in lower case.
 
     Per language and distinct `chunk`, with its words joined by spaces: its `uses`, and how many of
     its first words it `owns` as starts of phrases.
     """
-    words, size = F.col("words"), F.size("words")
-
-    def is_trigger(start: Column) -> Column:
-        return F.hash(*(F.get(words, start + offset) for offset in range(window))) % modulus == 0
-
-    def chunk(start: Column, place: Column) -> Column:
-        owns = F.coalesce(F.get("starts", place + 1), size) - start
-        text = F.concat_ws(" ", F.slice(words, start + 1, owns + window))
-        return F.struct(text.alias("chunk"), owns.alias("owns"))
-
-    windows = F.sequence(F.lit(0), F.greatest(size - window, F.lit(0)))
-    starts = F.when(size > 0, F.filter(windows, lambda start: (start == 0) | is_trigger(start)))
+    cut = partial(_chunks, window=window, modulus=modulus)
+    chunks = over_texts(cut, "array<struct<chunk: string, owns: bigint>>", "text")
     return (
-        pieces.withColumn("starts", starts)
-        .select("lang", F.inline(F.transform("starts", chunk)))
+        docs.select("lang", chunks.alias("chunks"))
+        .select("lang", F.inline("chunks"))
         .groupBy("lang", "chunk", "owns")
         .agg(F.count("*").alias("uses"))
     )
@@ -73,3 +73,28 @@ def frequent_phrases(
         .agg(F.sum("uses").alias("count"))
         .where(F.col("count") >= min_count)
     )
+
+
+def _chunks(texts: pa.Array, window: int, modulus: int) -> pa.Array:
+    """The parse of each text."""
+    lowered = pc.ascii_lower(texts.cast(pa.string()))
+    data, offsets = bytes_of(pc.binary_join_element_wise(lowered, PIECE_ENDS[0], ""))
+    ends_piece = np.isin(np.arange(256), list(PIECE_ENDS.encode()))[data]
+    is_kept = ~ends_piece & ~np.isin(np.arange(256), list(SPACES.encode()))[data]
+    starts, ends = np.flatnonzero(np.diff(is_kept, prepend=False)).reshape(-1, 2).T
+    piece = np.flatnonzero(ends_piece).searchsorted(starts)
+    piece_end = np.bincount(piece).cumsum()[piece]
+
+    is_kept[ends] = True
+    spaced, bounds = data[is_kept], offsets_of(ends - starts + 1)
+    spaced[bounds[1:] - 1] = ord(" ")
+    words = np.add.reduceat(scramble(np.arange(256, dtype=np.uint64))[spaced], bounds[:-1])
+    windows = scramble(sum(np.roll(words, -shift) << shift for shift in range(window)))
+    is_trigger = (windows % modulus == 0) & (np.arange(len(words)) + window <= piece_end)
+
+    first = np.flatnonzero(is_trigger | (np.diff(piece, prepend=-1) > 0))
+    owns = np.diff(first, append=len(words))
+    lengths = bounds[np.minimum(first + owns + window, piece_end[first])] - bounds[first] - 1
+    chunk = binary_array(spaced[ranges(bounds[first], lengths)], offsets_of(lengths))
+    chunks = pa.StructArray.from_arrays([chunk.cast(pa.string()), owns], ["chunk", "owns"])
+    return list_array(chunks, starts[first].searchsorted(offsets))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from pennytrail.llm import jobs, jobs_sql
-from pennytrail.llm.collocations import PIECE_END, PhraseMiner
+from pennytrail.llm.collocations import PhraseMiner
 from tests.llm.corpus import AWKWARD_TEXTS, prose, run_corpus_sql, with_clashes
 from tests.support import assert_same_rows, frame, settings
 
@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, frame, settings
 def plain_collocations(rows, miner):
     by_language, ranked = defaultdict(Counter), []
     for lang, text in rows:
-        for piece in re.split(PIECE_END, (text or "").encode().lower().decode()):
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
             words = re.findall("[^ \t]+", piece)
             for length in range(1, miner.longest + 1):
                 phrases = zip(*(words[offset:] for offset in range(length)))
@@ -85,5 +85,6 @@ def test_scores_are_exact_beyond_64_bits_and_ranked_over_many_lanes(spark):
         assert sorted(map(tuple, ranked.collect())) == [(1, "p q", 499_999), (2, "q p", 499_999)]
 
 
-def test_an_empty_table_has_no_phrases(spark):
-    assert mined(spark, [], PhraseMiner()) == []
+@pytest.mark.parametrize("rows", [[], [(None, None), ("en", " ,. ")]])
+def test_a_table_without_words_has_no_phrases(spark, rows):
+    assert mined(spark, rows, PhraseMiner()) == []
