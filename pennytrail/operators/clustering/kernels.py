@@ -159,7 +159,7 @@ def bracket(points: np.ndarray, scale: np.ndarray, label: int, cells: np.ndarray
         summed[2, :, here] += masses[:, there] @ np.sqrt(squares + variances[there, None])
     summed[1] = (summed[0] + summed[2]) / 2
     scores = _scores(names == label, masses.sum(axis=1, keepdims=True), summed[::-1], summed)
-    return int(points[:, -1].sum()), *(scores @ points[:, -1])
+    return int(points[:, -1].sum()), *(scores @ points[:, -1] if len(names) > 1 else [None] * 3)
 
 
 def _scores(

@@ -134,7 +134,8 @@ def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20)
     def across_tasks(rows: DataFrame) -> DataFrame:
         points = space.scatter(materialize(rows, "ledgers"))
         runs = points.ledgers.join(starts, keys)
-        fitted = rules.run(points, runs.withColumns({"k": F.size("centres"), "start": F.lit(0)}))
+        numbered = runs.withColumns({"k": F.size("centres"), "start": F.lit(0)})
+        fitted = iterate(points, numbered, rules)
         fitted = fitted.join(runs.select("ledger", *keys, "n_features"), "ledger")
         return fitted.select(*keys, "n_features", "centroids", "sizes")
 

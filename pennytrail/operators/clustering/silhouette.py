@@ -88,7 +88,7 @@ def bracketed_scores(points: Points, labelled: DataFrame, error: float) -> DataF
     excess, together = doubt - error * F.col("n_rows"), Window.partitionBy(*CLUSTERING)
     of_a_cluster = F.max(excess - error * F.col("n_rows")).over(together)
     worst = F.greatest(F.sum(excess).over(together), of_a_cluster)
-    in_doubt = F.coalesce(worst > 0, F.lit(False))
+    in_doubt = F.coalesce(~F.isnan(worst) & (worst > 0), F.lit(False))
     pending, settled = sizes, []
     while True:
         grids = cells.finest_grids(pending, CLUSTER, budget * _REFINEMENT ** len(settled))

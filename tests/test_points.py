@@ -97,6 +97,11 @@ def test_the_silhouette_in_one_task_is_exact(shape):
     assert np.allclose(sums, np.bincount(labels, brute_force.silhouettes(values, labels)))
 
 
+def test_a_single_label_has_no_silhouette(spark, layout):
+    ledger = as_ledger(spark, np.eye(5), [7, 7, 7, 7, None])
+    assert silhouette_by_label(ledger, F.col("label")).collect() == [(1, 7, 4, None)]
+
+
 def test_a_large_ledger_gets_the_same_fits_in_one_task_as_in_many(spark):
     values, labels = shapes()["overlapping"]
     in_one_task = KMeans().fit(as_ledger(spark, values, labels)).candidates().sort("k")
