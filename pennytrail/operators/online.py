@@ -17,7 +17,7 @@ from pennytrail.functions.relational import splittable_join, where_derived
 from pennytrail.operators.cleaning import HABIT, habit_columns
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, FEATURES
-from pennytrail.sources.scratch import materialize
+from pennytrail.sources.scratch import materialize, release
 
 # Distances this close to the smallest tie with it.
 TIE = 1e-9
@@ -102,6 +102,7 @@ def _aggregate_days(models: DataFrame, rows: DataFrame) -> DataFrame:
     models = materialize(models.join(last_days, list(ACCOUNT)), "models")
     gain = F.struct(F.count("*").alias("n"), F.array(*map(F.sum, FEATURES)).alias("sums"))
     after = _moved(F.col("after"), lambda cluster: F.try_element_at("gains", cluster))
+    moves = {"before": F.nvl2("gains", "after", "before"), "after": after}
     for (day,) in sorted(rows.select("day").distinct().collect()):
         gains = (
             splittable_join(rows.where(F.col("day") == day), models.drop("day"), ACCOUNT, "inner")
@@ -111,10 +112,9 @@ def _aggregate_days(models: DataFrame, rows: DataFrame) -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "gain"))).alias("gains"))
         )
         stepped = models.join(gains, list(ACCOUNT), "left")
-        stepped = stepped.withColumns(
-            {"before": F.nvl2("gains", "after", "before"), "after": after}
-        )
-        models = materialize(stepped.drop("gains"), "models")
+        stepped = stepped.withColumns(moves)
+        previous, models = models, materialize(stepped.drop("gains"), "models")
+        release(previous)
     return models
 
 

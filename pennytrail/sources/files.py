@@ -44,11 +44,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in listed if status.isDirectory())
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """A small UTF-8 file, or None if it is missing."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
     with closing(system.open(location)) as stream:
         return stream.readAllBytes().decode()
 

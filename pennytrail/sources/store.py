@@ -17,6 +17,7 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -225,10 +226,16 @@ class Store:
 
     def _contents(self) -> _Contents:
         for write in reversed(self._writes()):
-            if text := files.read_text(self.spark, f"{self.path}/{write}/{_CONTENTS}"):
-                return _Contents(**json.loads(text))
+            if files.exists(self.spark, path := f"{self.path}/{write}/{_CONTENTS}"):
+                return _read_contents(self.spark, path)
         return _Contents()
 
 
+@lru_cache(maxsize=64)
+def _read_contents(spark: SparkSession, path: str) -> _Contents:
+    """A list of contents never changes, and its path is never used again."""
+    return _Contents(**json.loads(files.read_text(spark, path)))
+
+
 def _number(write: str) -> int:
     return int(write.removeprefix("write=").partition("-")[0] or 0)
