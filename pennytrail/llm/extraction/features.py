@@ -32,7 +32,7 @@ def trusted_roles(dom: Dom) -> np.ndarray:
     holds_article = (titles > 0) | (firsts > 0) & (spare[root] < np.minimum(0.2 * prose, 200))
     is_large = (prose > 0.3 * prose[root]) | (titles > 0) & (firsts > 0)
     is_doubtful = holds_article & is_large | (dom.roles & BIT["slug"] > 0)
-    return np.where(is_doubtful, dom.roles & (CONTENT | BIT["header"] | BIT["slug"]), dom.roles)
+    return np.where(is_doubtful, dom.roles & (CONTENT | BIT["header"]), dom.roles)
 
 
 def inherited_roles(dom: Dom, roles: np.ndarray) -> np.ndarray:
@@ -80,13 +80,18 @@ def node_features(dom: Dom) -> np.ndarray:
     attributes = [roles & bit > 0 for roles in (nearest, inherited) for bit in BIT.values()]
     attributes += [roles & CLUTTER > 0 for roles in (trusted, nearest, inherited)]
 
-    # The nearest element whose clutter words are in doubt, for the trees to judge.
-    marked = _from_above(dom, np.where(dom.roles & CLUTTER, nodes, 0), np.maximum)
+    # The nearest element whose clutter words are in doubt, for the trees to judge. The slug of a
+    # heading, or of a headed section among paragraphs, is a mere anchor.
+    is_heading = dom.shape == SHAPE["heading"]
+    is_headed = (dom.shape == SHAPE["section"]) & np.roll(is_heading, -1)
+    is_among_prose = np.bincount(parent, dom.shape == SHAPE["paragraph"])[parent] > 0
+    is_anchor = (dom.roles & BIT["slug"] > 0) & (is_heading | is_headed & is_among_prose)
+    marked = _from_above(dom, nodes * ((dom.roles & CLUTTER > 0) & ~is_anchor), np.maximum)
     marked = np.maximum(marked * is_clean, root)
-    has_heading = dom.shape[np.minimum(marked + 1, nodes[-1])] == SHAPE["heading"]
+    has_heading = np.roll(is_heading, -1)[marked]
     about_mark = [dom.depth - dom.depth[marked], _ratio(chars, chars[root])[marked], has_heading]
     about_mark += [link_density[marked], (chars / size)[marked], dom.shape[marked]]
-    about_mark += [has_heading & (dom.shape[marked] == SHAPE["section"]), titles[parent[marked]]]
+    about_mark += [is_headed[marked], titles[parent[marked]]]
     attributes += [np.where(marked > root, figure, -1) for figure in about_mark]
 
     # The container whose own paragraphs hold the most prose is usually the article.
