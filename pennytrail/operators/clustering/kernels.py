@@ -152,11 +152,14 @@ def bracket(points: np.ndarray, scale: np.ndarray, label: int, cells: np.ndarray
     *means, weights, variances, labels = cells.reshape(-1, len(scale) + 3).T
     scaled, names = points[:, :-1] * scale, np.unique(labels)[:, None]
     left, right = _factors(scaled, np.column_stack(means))
-    masses, summed = (labels == names) * weights, np.zeros((3, len(names), len(points)))
+    summed = np.zeros((3, len(names), len(points)))
+    # Beside the width of a bracket, the error of single precision is nothing.
+    precision = np.float32 if variances.max() > 1e-12 else np.float64
+    masses, variances = ((labels == names) * weights).astype(precision), variances.astype(precision)
     for here, there in product(_tiles(len(left)), _tiles(len(right))):
-        squares = _product(left[here], right[there]).T
-        summed[0, :, here] += masses[:, there] @ np.sqrt(squares)
-        summed[2, :, here] += masses[:, there] @ np.sqrt(squares + variances[there, None])
+        squares = _product(left[here], right[there]).astype(precision)
+        summed[0, :, here] += masses[:, there] @ np.sqrt(squares).T
+        summed[2, :, here] += masses[:, there] @ np.sqrt(squares + variances[there]).T
     summed[1] = (summed[0] + summed[2]) / 2
     scores = _scores(names == label, masses.sum(axis=1, keepdims=True), summed[::-1], summed)
     return int(points[:, -1].sum()), *(scores @ points[:, -1] if len(names) > 1 else [None] * 3)
