@@ -62,13 +62,12 @@ class ToxicityTrainer:
     """How to fit a `ToxicityModel`.
 
     The fit runs in NumPy on a sample chosen by hash: at most `examples_per_class` documents with
-    each label, thinned to about `sample_bytes` of text. Up to `subwords` n-gram buckets get a
-    vector, those most clearly tied to the toxic label. `sparsity` pulls needless vectors to zero.
+    each label, thinned to about `sample_bytes` of text. Every n-gram bucket that the sample clearly
+    ties to the toxic label gets a vector. `sparsity` pulls needless vectors to zero.
     """
 
     examples_per_class: int = 8000
     sample_bytes: int = 48 << 20
-    subwords: int = 20_000
     dimensions: int = 16
     steps: int = 400
     learning_rate: float = 0.05
@@ -130,8 +129,7 @@ class ToxicityTrainer:
         evidence = toxic * np.log(toxic / expected)
         evidence += clean * np.log(np.maximum(clean, 1) * odds / expected)
         evidence[toxic <= expected] = 0
-        best = np.argsort(-evidence, kind="stable")[: self.subwords]
-        return np.sort(buckets[best[evidence[best] > 4]])
+        return buckets[evidence > 4]
 
     def _descend(
         self, text: np.ndarray, row: np.ndarray, share: np.ndarray, toxic: np.ndarray, rows: int
