@@ -4,14 +4,16 @@ Documents with the same shingles are one set, however many they are. An `LshFore
 candidates among the sets, and they are verified exactly in tiles of bounded size. A tile reports
 each member's number of links and a spanning forest, so rows stay linear in the size of a group.
 
-Counting links takes every tile of a group. Classes alone do not: a crowded group is first verified
-along a chain of its blocks, and then only between sets that this has left in different classes.
+A crowded group would have quadratically many tiles, so most of it is settled first. To count links,
+its `cores` are found, within which all sets are linked. For classes alone, it is verified along a
+chain of its blocks. Either way only the strays, the sets left outside, then meet the whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pennytrail.functions.relational import splittable_join
 from pennytrail.llm.arrays import SLICE_BYTES, list_array, offsets_of, owners, runs
 from pennytrail.llm.components import component_roots
+from pennytrail.llm.cores import core_links
 from pennytrail.llm.frames import (
     broadcast_if_small,
     checkpoint,
@@ -104,7 +107,7 @@ class JaccardJoin:
 
         def listed() -> DataFrame:
             sets = self._distinct_sets(self._sign(docs))
-            tiles = _all_tiles(docs, *self._groups(sets))
+            tiles = _all_tiles(_dealt(docs, *self._groups(sets)))
             found = self._verify(tiles, _list_links, "a bigint, b bigint, similarity double")
             for side in "ab":
                 names = sets.select("set_id", "first.doc_id").toDF(side, f"{side}_id")
@@ -125,17 +128,9 @@ class JaccardJoin:
         """
         signed = self._sign(docs)
         sets = self._distinct_sets(signed)
-        members, large = self._groups(sets)
-        tiles = _all_tiles(docs, members, large, chained=not every_link)
-        tallies = checkpoint(self._verify(tiles, _tally_links, _TALLIES), "tallies")
-        roots, crowded = _roots(tallies), large.where(F.col("blocks") > CROWDED_BLOCKS)
-        if not (every_link or crowded.isEmpty()):
-            tiles = _tiles_between_classes(docs, members, crowded, roots)
-            further = checkpoint(self._verify(tiles, _tally_links, _TALLIES), "tallies")
-            tallies = tallies.union(further)
-            roots = _roots(tallies)
+        tallies = self._tallies(docs, *self._groups(sets), every_link)
         links = tallies.groupBy("set_id").agg(F.sum("links").alias("links"))
-        sets = sets.join(links, "set_id", "left").join(roots, "set_id", "left")
+        sets = sets.join(links, "set_id", "left").join(_roots(tallies), "set_id", "left")
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
         sets = sets.withColumns({"root": F.coalesce("root", "set_id"), "n_links": n_links})
         sets = checkpoint(sets.select("fingerprint", "first", "root", "n_links"), "rooted")
@@ -145,6 +140,37 @@ class JaccardJoin:
             signed.select("document", "fingerprint"), sets, ["fingerprint"], "inner"
         )
 
+    def _tallies(
+        self, docs: DataFrame, members: DataFrame, large: DataFrame, every_link: bool
+    ) -> DataFrame:
+        """Rows of a `set_id`, a `root` that it is connected with, and some of its `links`."""
+
+        def tally(tiles: DataFrame) -> DataFrame:
+            return checkpoint(self._verify(tiles, _tally_links, _TALLIES), "tallies")
+
+        crowded = large.where(_is_crowded())
+        if crowded.isEmpty():
+            return tally(_all_tiles(_dealt(docs, members, large)))
+        if every_link:
+            cores = distil(docs.sparkSession, "cores", lambda: self._cores(docs, members, crowded))
+            roots, core = cores.drop("links"), F.coalesce("root", "core")
+            members = members.join(roots, "set_id", "left").withColumn("core", core).drop("root")
+            uncrowded = _dealt(docs, members, large).where(~_is_crowded())
+            settled = cores.union(tally(_all_tiles(uncrowded)))
+        else:
+            settled = tally(_all_tiles(_dealt(docs, members, large), chained=True))
+            roots = _roots(settled)
+        return settled.union(tally(_stray_tiles(docs, members, crowded, roots)))
+
+    def _cores(self, docs: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The `core_links` of the crowded groups. A set in several is measured in the largest."""
+        own, largest = ("set_id", "copies", "document"), F.max(F.struct("blocks", "leader"))
+        crowd = splittable_join(_by_leader(members), crowded, ["leader"], "inner")
+        crowd = crowd.groupBy(*own).agg(largest.alias("home")).select(*own, "home.*")
+        crowd = checkpoint(_in_blocks(crowd), "crowd")
+        with_texts = partial(_with_texts, docs=docs)
+        return core_links(crowd, with_texts, self.shingle_words, self.threshold)
+
     def _sign(self, docs: DataFrame) -> DataFrame:
         """Per row: the `document` key, its size, and its set's `fingerprint` and `labels`."""
         trees, width = self._forest.trees, self.shingle_words
@@ -171,7 +197,7 @@ class JaccardJoin:
         return checkpoint(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
     def _verify(self, tiles: DataFrame, report: Callable[[_Tile], dict], schema: str) -> DataFrame:
-        """What `report` makes of the links in each tile. Every link lies in exactly one."""
+        """What `report` makes of each tile's links. Any outside a core lies in exactly one tile."""
         trees, width, threshold = self._forest.trees, self.shingle_words, self.threshold
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +211,10 @@ class JaccardJoin:
         return tiles.mapInArrow(run, schema)
 
     def _groups(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The sets that have candidates, and the `blocks` of each `leader` that needs several."""
+        """The sets that have candidates, and the `blocks` of each `leader` that needs several.
+
+        Each set starts as a `core` of its own.
+        """
 
         def candidates() -> DataFrame:
             known = sets.select("set_id", "copies", "bytes", F.col("first").alias("document"))
@@ -195,34 +224,49 @@ class JaccardJoin:
         blocks = F.greatest(F.count("*") / self.block_sets, F.sum("bytes") / self.block_bytes)
         large = _by_leader(members).groupBy("leader")
         large = large.agg(F.least(F.ceil(blocks), F.count("*")).alias("blocks")).where("blocks > 1")
-        return members, broadcast_if_small(checkpoint(large, "large-groups"))
+        large = broadcast_if_small(checkpoint(large, "large-groups"))
+        return members.withColumn("core", F.col("set_id")), large
 
 
-def _all_tiles(
-    docs: DataFrame, members: DataFrame, large: DataFrame, chained: bool = False
-) -> DataFrame:
-    """Each two blocks of a group meet. If `chained`, only adjacent ones do in a crowded group."""
-    blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
-    reach = F.when((blocks > CROWDED_BLOCKS) & chained, 1).otherwise(blocks)
+def _is_crowded() -> Column:
+    return F.col("blocks") > CROWDED_BLOCKS
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    return members.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+
+
+def _dealt(docs: DataFrame, members: DataFrame, large: DataFrame) -> DataFrame:
+    """Each set with its text, once per `leader`, in one `block` of that group's `blocks`."""
     dealt = splittable_join(_by_leader(_with_texts(members, docs)), large, ["leader"], "left")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    return _in_blocks(dealt.fillna(1, ["blocks"]))
+
+
+def _all_tiles(dealt: DataFrame, chained: bool = False) -> DataFrame:
+    """Each two blocks of a group meet. If `chained`, only adjacent ones do in a crowded group."""
+    blocks, block = F.col("blocks"), F.col("block")
+    reach = F.when(_is_crowded() & chained, 1).otherwise(blocks)
     return _tiles(dealt, F.greatest(block - reach, F.lit(0)), F.least(block + reach, blocks - 1))
 
 
-def _tiles_between_classes(
+def _stray_tiles(
     docs: DataFrame, members: DataFrame, crowded: DataFrame, roots: DataFrame
 ) -> DataFrame:
-    """The tiles in which the strays, the sets outside a group's largest class, meet all of it."""
+    """The tiles in which the strays, the sets without a group's commonest root, meet all of it."""
     rooted = members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     crowd = checkpoint(splittable_join(_by_leader(rooted), crowded, ["leader"], "inner"), "crowd")
-    stray_blocks = F.ceil(F.col("blocks") * (1 - F.max("count") / F.sum("count")))
+    share = F.max("count") / F.sum("count")
     classes = crowd.groupBy("leader", "blocks", "root").count().groupBy("leader", "blocks")
-    split = classes.agg(F.max_by("root", "count").alias("main"), stray_blocks.alias("strays"))
+    split = classes.agg(
+        F.max_by("root", "count").alias("main"),
+        F.ceil(F.col("blocks") * share).alias("mains"),
+        F.ceil(F.col("blocks") * (1 - share)).alias("strays"),
+    )
     split = checkpoint(split.where("strays > 0").drop("blocks"), "split-groups")
     crowd = checkpoint(splittable_join(crowd, split, ["leader"], "inner"), "crowd")
     is_stray, draw, strays = F.col("root") != F.col("main"), F.xxhash64("set_id"), F.col("strays")
-    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "blocks"))
-    last = strays - 1 + F.when(is_stray, F.col("blocks")).otherwise(0)
+    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "mains"))
+    last = strays - 1 + F.when(is_stray, F.col("mains")).otherwise(0)
     return _tiles(_with_texts(crowd, docs).withColumn("block", block), F.lit(0), last)
 
 
@@ -231,7 +275,7 @@ def _tiles(dealt: DataFrame, first: Column, last: Column) -> DataFrame:
 
     Each set's `block` meets those from `first` to `last`.
     """
-    member = F.struct("set_id", "copies", "block", F.map_entries("leaders"), "text")
+    member = F.struct("set_id", "copies", "block", "core", F.map_entries("leaders"), "text")
     tile = ("leader", "low", "high")
     return (
         dealt.withColumn("other", F.explode(F.sequence(first, last)))
@@ -262,8 +306,8 @@ def _first_of(key: str) -> Column:
 
 
 def _verified(tiles: pa.RecordBatch, trees: int, width: int, threshold: float) -> Iterator[_Tile]:
-    ids, copies, blocks, entries, texts = tiles["members"].flatten().flatten()
-    ids, copies, blocks = ids.to_numpy(), copies.to_numpy(), blocks.to_numpy()
+    *numbers, entries, texts = tiles["members"].flatten().flatten()
+    ids, copies, blocks, cores = (column.to_numpy() for column in numbers)
     tree, leader = entries.flatten().flatten()
     leaders = np.full((len(ids), trees), -1)
     leaders[owners(pc.list_value_length(entries).to_numpy()), tree.to_numpy()] = leader.to_numpy()
@@ -274,7 +318,8 @@ def _verified(tiles: pa.RecordBatch, trees: int, width: int, threshold: float) -
         shared, sizes = overlaps(sets[own]), np.array(list(map(len, sets[own])))
         similarity = shared / (sizes + sizes[:, None] - shared)
         apart = ids[own] if tile["low"] == tile["high"] else blocks[own]
-        a, b = np.nonzero((similarity >= threshold) & (apart[:, None] < apart))
+        is_open = (apart[:, None] < apart) & (cores[own, None] != cores[own])
+        a, b = np.nonzero((similarity >= threshold) & is_open)
         is_ours = _first_common_leader(leaders[own], a, b) == tile["leader"]
         a, b, links = a[is_ours], b[is_ours], np.zeros_like(similarity)
         links[a, b] = links[b, a] = similarity[a, b]

@@ -9,6 +9,7 @@ import pytest
 
 from pennytrail.llm import jobs
 from pennytrail.llm.components import component_roots
+from pennytrail.llm.cores import consensus, in_core
 from pennytrail.llm.jaccard_join import JaccardJoin
 from pennytrail.llm.lsh_forest import LshForest, forest_labels
 from pennytrail.llm.shingles import shingle_sets
@@ -59,14 +60,50 @@ def test_deduplicating_crowded_groups_keeps_one_of_each_class(spark, no_broadcas
     assert sorted(row["doc_id"] for row in kept) == sorted({c for _, c, _ in plain_classes(texts)})
 
 
-def test_deduplicating_moves_each_near_copy_a_few_times_however_many_blocks(spark, monkeypatch):
-    moved, verify = [], JaccardJoin._verify
+@pytest.fixture
+def moved(monkeypatch):
+    """For each verification, how many texts were sent to its tiles."""
+    counts, verify = [], JaccardJoin._verify
 
     def counting(join, tiles, *others):
-        moved.append(tiles.selectExpr("sum(size(members))").first()[0] or 0)
+        counts.append(tiles.selectExpr("sum(size(members))").first()[0] or 0)
         return verify(join, tiles, *others)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_links_among_many_near_copies_are_counted_without_their_tiles(spark, moved):
+    base = prose(1, 300)
+    texts = [f"{base} copy{n % 600}" for n in range(640)]
+    texts += [f"{base} {prose(n, n)}" for n in (45, 50, 55, 90)]
+    found = JaccardJoin(block_sets=16).classes(documents(spark, enumerate(texts)))
+    assert sorted(map(tuple, found.collect())) == plain_classes(texts)
+    # Under each of its few leaders, a copy meets the one block of strays instead of 38 blocks.
+    assert sum(moved) <= 4 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_any_two_sets_of_a_core_are_linked(threshold):
+    generator = random.Random(4)
+    sets = [
+        set(generator.sample(range(100), 100 - generator.randrange(14)))
+        | set(generator.sample(range(100, 9000), generator.randrange(60)))
+        for _ in range(600)
+    ]
+    arrays = [np.array(sorted(values), np.uint64) for values in sets]
+    core = list(itertools.compress(sets, in_core(arrays, consensus(arrays), threshold)))
+    assert 1 < len(core) < len(sets)
+    least = min(len(a & b) / len(a | b) for a, b in itertools.combinations(core, 2))
+    assert threshold <= least < threshold + 0.02
+
+
+def test_sets_without_a_consensus_have_no_core():
+    sets = [np.array([n], np.uint64) for n in range(3)]
+    assert not in_core(sets, consensus(sets), 0.8).any()
+
+
+def test_deduplicating_moves_each_near_copy_a_few_times_however_many_blocks(spark, moved):
     docs = documents(spark, ((n, f"{prose(1, 300)} copy{n}") for n in range(640)))
     assert JaccardJoin(block_sets=16).deduplicate(docs).count() == 1
     # A set lies under about two leaders. All tiles of 40 blocks would move it 40 times for each.
