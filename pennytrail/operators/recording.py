@@ -133,12 +133,22 @@ def issued_after(commands: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def last_wipes(commands: DataFrame) -> DataFrame:
-    """Each account's last command that discards its ledger."""
-    return last_command(commands, RESET, LOAD_STARTER)
+    """Each account's last command that discards its ledger, with an `id_shift` of 0."""
+    return last_command(commands, RESET, LOAD_STARTER).selectExpr("*", "0L AS id_shift")
+
+
+def with_id_shifts(wipes: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Give each wipe the `id_shift` of the row of `shifts`, if any, that matches it otherwise."""
+    known = shifts.withColumnRenamed("id_shift", "_shift")
+    joined = wipes.join(known, known.drop("_shift").columns, "left")
+    return joined.withColumn("id_shift", F.coalesce("_shift", "id_shift")).select(*wipes.columns)
 
 
 def apply_wipes(stored: DataFrame, wipes: DataFrame, starter: DataFrame) -> DataFrame:
-    """Drop the wiped accounts' rows, and copy the raw `starter` rows to those that loaded them."""
+    """Drop the wiped accounts' rows, and copy the raw `starter` rows to those that loaded them.
+
+    A copy's `origin_id` is its line in the example plus the wipe's `id_shift`.
+    """
     # Every lane of accounts gets its own copy of the example, so all tasks share the work.
     lanes = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = as_stored(starter, STARTER).withColumn(
@@ -146,8 +156,9 @@ def apply_wipes(stored: DataFrame, wipes: DataFrame, starter: DataFrame) -> Data
     )
     loaded = (
         wipes.where(F.col("command") == LOAD_STARTER)
-        .select(*ACCOUNT, F.pmod(F.hash(*ACCOUNT), F.lit(lanes)).alias("_lane"))
+        .select(*ACCOUNT, "id_shift", F.pmod(F.hash(*ACCOUNT), F.lit(lanes)).alias("_lane"))
         .join(copies, "_lane")
+        .withColumn("origin_id", F.col("origin_id") + F.col("id_shift"))
     )
     kept = splittable_join(stored, wipes.select(*ACCOUNT), ACCOUNT, "anti")
     return kept.select(*STORED_COLUMNS).unionByName(loaded.select(*STORED_COLUMNS))

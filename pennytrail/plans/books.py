@@ -13,6 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennytrail.functions.relational import per_account
 from pennytrail.operators import cleaning, recording
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
@@ -164,6 +165,18 @@ class Books:
             gone.append(self.wiped_rows.read(accounts))
         return reduce(lambda left, right: left.join(right, list(ROW_KEY), "anti"), gone, rows)
 
+    def past_archived_examples(self, wipes: DataFrame) -> DataFrame:
+        """The wipes, set to number their example rows after those that the account has archived.
+
+        Otherwise a second load would repeat the keys of the first, and pass for archived itself.
+        """
+        if not self.archive.exists():
+            return wipes
+        first = self.workspace.table("starter_expenses").agg(F.min("line_id")).first()[0] or 0
+        examples = self._archived(wipes).where(F.col("origin") == recording.STARTER)
+        shifts = per_account(examples, id_shift=F.max("origin_id") + 1 - first)
+        return recording.with_id_shifts(wipes, shifts)
+
     def enlarged_history(self, closing: DataFrame) -> DataFrame:
         """What `archived_history` holds once the open rows `closing` have joined it."""
         moved = closing

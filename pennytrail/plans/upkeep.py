@@ -75,8 +75,8 @@ def wipe(books: Books, commands: DataFrame, tag: str, sent: Store | None = None)
     applied, wipes = books.workspace.store("applied_wipes", ACCOUNT), recording.last_wipes(commands)
     if applied.exists():
         wipes = recording.issued_after(wipes, applied.read(wipes))
-    wipes, is_in_step = materialize(wipes, "wipes"), books.is_ledger_in_step()
-    is_news = not (applied.exists() and wipes.isEmpty())
+    wipes = materialize(books.past_archived_examples(wipes), "wipes")
+    is_in_step, is_news = books.is_ledger_in_step(), not (applied.exists() and wipes.isEmpty())
     if is_news and not books.ledger.holds(tag):
         rows = books.ledger.read(wipes) if is_in_step else books.open_ledger()
         entered = rows.where(F.col("origin") == recording.LEDGER).select(*ROW_KEY)
@@ -160,8 +160,12 @@ def replay_ledger_log(
     Only an account's last wipe matters, so the log is folded by a join instead of step by step.
     """
     books = Books.at(spark, data_dir, output_dir)
-    workspace = books.workspace
-    wipes = recording.last_wipes(workspace.table("account_commands"))
+    workspace, applied = books.workspace, books.workspace.store("applied_wipes", ACCOUNT)
+    wipes = books.past_archived_examples(recording.last_wipes(workspace.table("account_commands")))
+    if applied.exists():
+        # A load that was applied before keeps its keys, so that its archived rows stay out.
+        earlier = applied.read().select(*ACCOUNT, "command_id", "id_shift")
+        wipes = recording.with_id_shifts(wipes, earlier)
     start = recording.apply_wipes(books.entered(), wipes, workspace.table("starter_expenses"))
     validated = recording.validate_distinct(workspace.table("expense_submissions"))
     new = recording.sent_since(recording.accepted(validated), wipes)
@@ -172,7 +176,7 @@ def replay_ledger_log(
         discarded = of_accounts(books.entered().select(*ROW_KEY), wipes)
         books.wiped_rows.upsert(books.without_retired(discarded))
         books.write_ledger(rebuilt)
-    workspace.store("applied_wipes", ACCOUNT).replace(wipes)
+    applied.replace(wipes)
     return books.ledger.read()
 
 

@@ -80,6 +80,27 @@ def test_wiped_rows_stay_out_while_later_ones_come_in(spark, tmp_path):
     assert picked(upkeep.replace_ledger(spark, data_dir, tmp_path), "origin_id") == [(2,)]
 
 
+def test_an_example_loaded_again_is_not_taken_for_its_archived_rows(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path / "in",
+        starter_expenses=numbered([expense("closed", date="2025-02-01"), expense("open")]),
+        account_commands=[command(1, "load_starter")],
+    )
+    folders = spark, data_dir, tmp_path
+    upkeep.replace_ledger(*folders)
+    upkeep.archive_closed_months(*folders)
+    deliver(data_dir, account_commands=[command(2, "load_starter", day=2)])
+    upkeep.replace_ledger(*folders)
+    deliver(data_dir, current_expenses=[expense("other", line_id=1, account_id=2)])
+    for job in (ledgers.load_ledger, upkeep.replay_ledger_log):
+        assert picked(job(*folders), "expense_name") == [("closed",), ("open",), ("other",)]
+
+    history = upkeep.archive_closed_months(*folders).where("target = 0")
+    assert picked(history, "expense_name", "frequency") == [("closed", 2)] * 2
+    assert len(set(picked(history, "line_id"))) == 2
+    assert picked(upkeep.replay_ledger_log(*folders), "expense_name") == [("open",), ("other",)]
+
+
 def test_archiving_takes_in_new_and_changed_rows_of_both_ledgers(spark, tmp_path):
     closed = expense(date="2025-02-01")
     tables = {"history_expenses": numbered([closed]), "current_expenses": numbered([closed])}
