@@ -7,8 +7,11 @@ further columns and empty tables pass through every stage as its operator descri
 
 from __future__ import annotations
 
-from functools import partial
+import gc
+from collections.abc import Callable
+from functools import partial, wraps
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from pennytrail.llm.sanitisation import Sanitiser
 from pennytrail.llm.toxicity import ToxicityTrainer, drop_toxic
 from pennytrail.sources.scratch import release
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model trained on `labels` scores as toxic. Without labels, all documents stay."""
@@ -59,12 +64,35 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return digested.withColumnsRenamed({hidden: name for name, hidden in own.items()})
 
 
+def _freeing_driver_memory(stage: Stage) -> Stage:
+    """Keep what the stages leave on Spark's driver from adding up.
+
+    Spark drops a broadcast table only after a garbage collection has found it unused, and by itself
+    asks for one every half hour. One collection after a stage starts that, and one before the next
+    stage frees the space.
+    """
+
+    def collect(spark: SparkSession) -> None:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        spark._jvm.System.gc()
+
+    @wraps(stage)
+    def tidy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        collect(spark)
+        kept = stage(spark, docs, data_dir)
+        collect(spark)
+        return kept
+
+    return tidy
+
+
 STAGES = [
-    ("toxicity", remove_toxic),
-    ("near_duplicates", remove_near_duplicates),
-    ("decontamination", remove_benchmark_leaks),
-    ("personal_data", sanitise_personal_data),
-    ("tokens", encode_tokens),
+    ("toxicity", _freeing_driver_memory(remove_toxic)),
+    ("near_duplicates", _freeing_driver_memory(remove_near_duplicates)),
+    ("decontamination", _freeing_driver_memory(remove_benchmark_leaks)),
+    ("personal_data", _freeing_driver_memory(sanitise_personal_data)),
+    ("tokens", _freeing_driver_memory(encode_tokens)),
 ]
 
 
