@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, compress, product, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,12 @@ ROUNDING, NO_INERTIA = 1e-13, 1e-18
 # So many points are worked on at a time, which keeps their distances in the processor's cache.
 _TILE = 256
 
+# Ledgers of equal size are fitted as one stack of up to this many points, or else singly.
+_STACK_POINTS = 1024
+
+# Up to this many points, a ledger's distances are quicker to take directly than in tiles.
+_FEW_POINTS = 96
+
 # Keeps the spare centres of a run with fewer clusters from attracting anything.
 _FAR = 1e300
 
@@ -57,17 +64,22 @@ class Fit(NamedTuple):
 
 def per_ledger(function: Callable, result_type: str, *columns: str) -> Column:
     """Call `function(points, scale, *columns)` on each row, with one more column than `scale`."""
+    return per_batch(lambda rows: enumerate(starmap(function, rows)), result_type, *columns)
+
+
+def per_batch(function: Callable, result_type: str, *columns: str) -> Column:
+    """`per_ledger` for a function of many rows' arguments that yields `(place, result)` pairs."""
 
     def unpacked(column: pa.Array) -> Iterable:
         is_numbers = pa.types.is_list(column.type) and pa.types.is_floating(column.type.value_type)
         return (row.values.to_numpy() for row in column) if is_numbers else column.to_pylist()
 
     def run(ledgers: pa.Array) -> pa.Array:
-        results = [
-            function(points.reshape(-1, len(scale) + 1), scale, *others)
+        rows = [
+            (points.reshape(-1, len(scale) + 1), scale, *others)
             for points, scale, *others in zip(*map(unpacked, ledgers.flatten()))
         ]
-        return pa.array(results, arrow_type)
+        return pa.array([result for _, result in sorted(function(rows))], arrow_type)
 
     udf = F.arrow_udf(run, result_type).asNondeterministic()
     arrow_type = to_arrow_type(udf.returnType)
@@ -81,6 +93,22 @@ def counted(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return points[firsts, :-1], points[firsts, -1], np.diff(firsts, append=float(len(points)))
 
 
+def stacks(ledgers: Sequence[tuple]) -> Iterator[tuple]:
+    """Stack the ledgers of `(points, scale, ks)` with the same `ks` and as many distinct points.
+
+    Yields their `ks`, and arrays of their places in `ledgers`, values, weights and scales. For a
+    few dozen points, calling NumPy costs more than its arithmetic, so a stack shares the calls.
+    """
+    alike = defaultdict(list)
+    for place, (points, scale, ks) in enumerate(ledgers):
+        if ks:
+            values, _, weights = counted(points)
+            alike[len(values), *ks].append((place, values, weights, scale))
+    for (size, *ks), members in alike.items():
+        for part in _tiles(len(members), max(_STACK_POINTS // size, 1)):
+            yield ks, *map(np.array, zip(*members[part]))
+
+
 def seed(
     values: np.ndarray,
     weights: np.ndarray,
@@ -89,51 +117,82 @@ def seed(
     starts: int,
     random_seed: int,
     iterations: int,
-) -> list[np.ndarray]:
-    """For each k, the different centres that its starts lead to: best first, each sorted by value.
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each k, by ledger of a stack and start: the centres, sorted by value, and their cost.
 
     There are never more centres than points.
     """
-    origin, sizes = _middle(values), np.minimum(ks, len(values))
-    scaled = (values - origin) * scale
+    origin, sizes = _middle(values), np.minimum(ks, values.shape[1])
+    scaled = (values - origin) * scale[:, None]
     draws = np.random.default_rng(random_seed).random((max(ks), starts, 2 + int(np.log(max(ks)))))
     seeds, potential = _spread_seeds(scaled, weights, draws[: sizes.max()])
     unused = np.where(np.arange(sizes.max()) < sizes.repeat(starts)[:, None], 0.0, _FAR)
-    centres = np.tile(seeds, (len(ks), 1, 1))
+    centres = np.tile(seeds, (1, len(ks), 1, 1))
     inertia = _advance(scaled, weights, centres, unused, iterations, 1e-6 * potential + NO_INERTIA)
     # Rounding keeps noise in the last bits from deciding either order.
-    order = np.lexsort([*centres.round(9).transpose(2, 0, 1)[::-1], unused])
-    costs = np.log(inertia + NO_INERTIA).round(8).reshape(len(ks), -1)
-    found = np.take_along_axis(centres, order[..., None], 1) / np.where(scale, scale, 1) + origin
-    return [
-        own[np.unique(cost, return_index=True)[1], :size]
-        for own, cost, size in zip(found.reshape(-1, *seeds.shape), costs, sizes, strict=True)
-    ]
+    spare = np.broadcast_to(unused, centres.shape[:-1])
+    order = np.lexsort([*np.moveaxis(centres.round(9), -1, 0)[::-1], spare])
+    costs = np.log(inertia + NO_INERTIA).round(8)
+    ledgers, runs, _ = np.indices(order.shape, sparse=True)
+    found = centres[ledgers, runs, order] / np.where(scale, scale, 1)[:, None, None]
+    found += origin[:, None]
+    by_k = zip(_tiles(len(unused), starts), sizes, strict=True)
+    return [(found[:, own, :size], costs[:, own]) for own, size in by_k]
 
 
 def settle(
     values: np.ndarray, weights: np.ndarray, scale: np.ndarray, centres: np.ndarray, rules: Rules
 ) -> tuple[Fit, np.ndarray]:
     """The iterations that `rules` describe, and each point's last cluster."""
+    (fit,), (labels,) = settle_stack(values[None], weights[None], scale[None], centres[None], rules)
+    return fit, labels
+
+
+def settle_stack(
+    values: np.ndarray, weights: np.ndarray, scale: np.ndarray, centres: np.ndarray, rules: Rules
+) -> tuple[list[Fit], np.ndarray]:
+    """`settle` each ledger of a stack. One that has converged takes no further part."""
+    fits, labellings = [None] * len(values), np.empty(weights.shape, int)
+    places, scale, clusters = np.arange(len(values)), scale[:, None], np.arange(centres.shape[1])
     for remaining in reversed(range(rules.iterations)):
-        squares = _squares(values * scale, centres * scale)
-        least = squares.min(axis=0)
+        squares = _squares((values * scale)[:, None], centres * scale)
+        least = squares.min(axis=1, keepdims=True)
         reach = (np.sqrt(least) + rules.tie) ** 2 if rules.tie else least
-        labels = (squares <= reach).argmax(axis=0)
-        members = (labels == np.arange(len(centres))[:, None]) * weights
-        sizes, inertias = members.sum(axis=1), members @ least
-        means = np.divide(members @ values, sizes[:, None], centres + 0, where=sizes[:, None] > 0)
-        shifts = (((means - centres) * scale) ** 2 - (ROUNDING * means * scale) ** 2).sum(axis=1)
-        needs_seed = rules.reseed and not sizes.all() and inertias.sum() > NO_INERTIA
-        converged = not (needs_seed or (sizes * shifts > rules.tolerance**2 * inertias).any())
-        if converged or not remaining:
+        labellings[places] = labels = (squares <= reach).argmax(axis=1)
+        members = (labels[:, None] == clusters[:, None]) * weights[:, None]
+        sizes, inertias = members.sum(axis=2), (members @ least.mT)[..., 0]
+        mass, inertia = sizes[..., None], inertias.sum(axis=1)
+        means = np.divide(members @ values, mass, centres + 0, where=mass > 0)
+        shifts = (((means - centres) * scale) ** 2 - (ROUNDING * means * scale) ** 2).sum(axis=2)
+        needs_seed = ~sizes.all(axis=1) & (inertia > NO_INERTIA) & rules.reseed
+        moving = needs_seed | (sizes * shifts > rules.tolerance**2 * inertias).any(axis=1)
+        ended = ~moving | (not remaining)
+        outcome = places, centres, means, sizes.astype(int), inertia, ~moving
+        for place, *lists, total, converged in zip(*(part[ended].tolist() for part in outcome)):
+            if rules.reseed and not all(lists[-1]):
+                lists = [list(compress(own, lists[-1])) for own in lists]
+            fits[place] = Fit(*lists, total, converged)
+        if ended.all():
             break
-        if needs_seed:
-            means[sizes.argmin()] = values[least.astype(np.float32).argmax()]
-        centres = means
-    kept = (sizes > 0) | (not rules.reseed)
-    lists = (array[kept].tolist() for array in (centres, means, sizes.astype(int)))
-    return Fit(*lists, inertias.sum(), converged), labels
+        for ledger in np.flatnonzero(needs_seed):
+            worst = least[ledger].astype(np.float32).argmax()
+            means[ledger, sizes[ledger].argmin()] = values[ledger, worst]
+        stack = places, values, weights, scale, means
+        places, values, weights, scale, centres = (part[moving] for part in stack)
+    return fits, labellings
+
+
+def stack_scores(scaled: np.ndarray, weights: np.ndarray, labellings: np.ndarray) -> np.ndarray:
+    """The exact mean silhouette by ledger of a stack and labelling."""
+    if scaled.shape[1] > _FEW_POINTS:
+        sums = [silhouettes(*own).sum(axis=1) for own in zip(scaled, weights, labellings)]
+    else:
+        is_own = labellings[:, :, None] == np.arange(labellings.max() + 1)[:, None]
+        masses = is_own * weights[:, None, None]
+        summed = masses @ np.sqrt(_squares(scaled[:, None], scaled))[:, None]
+        scores = _scores(is_own, masses.sum(axis=3, keepdims=True), summed, summed)
+        sums = (scores * weights[:, None]).sum(axis=2)
+    return sums / weights.sum(axis=1, keepdims=True)
 
 
 def silhouettes(scaled: np.ndarray, weights: np.ndarray, labellings: Sequence) -> np.ndarray:
@@ -177,17 +236,18 @@ def _scores(
 
 def _spread_seeds(scaled: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> tuple:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007), and the least mean square it leaves."""
-    seeds, starts = [], np.arange(draws.shape[1])
-    chances, closest = weights[None], np.full((1, len(weights)), np.inf)
+    seeds, (ledgers, starts) = [], np.indices((len(scaled), draws.shape[1]), sparse=True)
+    chances, closest = weights[:, None], np.full(weights[:, None].shape, np.inf)
     for drawn in [draws[0, :, :1], *draws[1:]]:
-        totals = chances.cumsum(axis=1)[:, None]
-        trials = scaled[(totals > drawn[..., None] * totals[..., -1:]).argmax(axis=2)]
-        squares = np.minimum(_squares(scaled, trials), closest[:, None])
-        best = (squares @ weights).argmin(axis=1)
-        closest = squares[starts, best]
-        chances = closest * weights
-        seeds.append(trials[starts, best])
-    return np.stack(seeds, axis=1), chances.sum(axis=1).min() / weights.sum()
+        totals = chances.cumsum(axis=2)[:, :, None]
+        picked = (totals > drawn[..., None] * totals[..., -1:]).argmax(axis=3)
+        trials = scaled[ledgers[..., None], picked]
+        squares = np.minimum(_squares(scaled[:, None, None], trials), closest[:, :, None])
+        best = (squares @ weights[:, None, :, None])[..., 0].argmin(axis=2)
+        closest = squares[ledgers, starts, best]
+        chances = closest * weights[:, None]
+        seeds.append(trials[ledgers, starts, best])
+    return np.stack(seeds, axis=2), chances.sum(axis=2).min(axis=1) / weights.sum(axis=1)
 
 
 def _advance(
@@ -196,37 +256,48 @@ def _advance(
     centres: np.ndarray,
     unused: np.ndarray,
     iterations: int,
-    negligible: float,
+    negligible: np.ndarray,
 ) -> np.ndarray:
     """Move the centres of all runs in place, as one matrix product, and return their inertia."""
-    extended = np.vstack([scaled.T, np.ones(len(scaled))])
-    weighted, tiles = np.ascontiguousarray((extended * weights).T), _tiles(len(scaled))
-
-    def scores(runs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Squared distances by centre, run and point, less the point's own squared length."""
-        own = centres[runs].swapaxes(0, 1)
-        lengths = np.einsum("crf,crf->cr", own, own) + unused[runs].T
-        terms = np.concatenate([-2 * own, lengths[..., None]], axis=2).reshape(lengths.size, -1)
+    extended = np.concatenate([scaled.mT, np.ones_like(weights)[:, None]], axis=1)
+    weighted, tiles = extended * weights[:, None], _tiles(scaled.shape[1])
+
+    def scores(ledgers: np.ndarray, own: np.ndarray, spare: np.ndarray) -> Iterator[tuple]:
+        """Squared distances by ledger, centre, run and point, less the point's squared length.
+
+        `own` holds the centres by ledger, feature, centre and run.
+        """
+        lengths = (own * own).sum(axis=1) + spare.mT
+        terms = np.concatenate([-2 * own, lengths[:, None]], axis=1)
+        terms = terms.reshape(*terms.shape[:2], -1).mT
         for tile in tiles:
-            yield tile, (terms @ extended[:, tile]).reshape(*lengths.shape, -1)
+            yield tile, (terms @ extended[ledgers, :, tile]).reshape(*lengths.shape, -1)
 
-    everything = running = np.arange(len(centres))
+    running = np.ones(centres.shape[:2], bool)
     for _ in range(iterations):
-        sums = 0
-        for tile, found in scores(running):
-            members = np.equal(found, found.min(axis=0), out=found)
-            sums += members.reshape(-1, found.shape[2]) @ weighted[tile]
-        sums = sums.reshape(-1, len(running), len(extended)).swapaxes(0, 1)
-        mass, before = sums[..., -1:], centres[running]
-        centres[running] = moved = np.divide(sums[..., :-1], mass, before.copy(), where=mass > 0)
-        running = running[((moved - before) ** 2).max(axis=(1, 2)) > negligible]
-        if not len(running):
+        counts = running.sum(axis=1)
+        if not len(ledgers := np.flatnonzero(counts)):
             break
-    inertia = 0
-    for tile, found in scores(everything):
-        gaps = centres[everything[:, None], found.argmin(axis=0)] - scaled[tile]
-        inertia += np.einsum("rnf,rnf->rn", gaps, gaps) @ weights[tile]
-    return inertia
+        # A ledger with fewer running starts than another fills up with some that stay as they are.
+        runs = np.argsort(~running[ledgers], stable=True)[:, : counts.max()]
+        place, sums = (ledgers[:, None], runs), 0
+        before = centres[place].swapaxes(1, 3).copy()
+        for tile, found in scores(ledgers, before, unused[runs]):
+            members = np.equal(found, found.min(axis=1, keepdims=True)).astype(float)
+            sums += weighted[ledgers, :, tile] @ members.reshape(len(found), -1, found.shape[3]).mT
+        sums = sums.reshape(len(ledgers), -1, *before.shape[2:])
+        moves = (sums[:, -1:] > 0) & running[place][:, None, None]
+        moved = np.where(moves, sums[:, :-1] / np.where(moves, sums[:, -1:], 1), before)
+        centres[place] = moved.swapaxes(1, 3)
+        running[place] = ((moved - before) ** 2).max(axis=(1, 2)) > negligible[ledgers, None]
+    inertia, listed = 0, centres.reshape(-1, centres.shape[3])
+    firsts = np.arange(0, len(listed), centres.shape[2]).reshape(*running.shape, 1)
+    for tile, found in scores(np.arange(len(scaled)), centres.swapaxes(1, 3).copy(), unused):
+        gaps = listed.take(firsts + found.argmin(axis=1), axis=0)
+        gaps -= scaled[:, None, tile]
+        squares = np.square(gaps, out=gaps).reshape(*running.shape, -1)
+        inertia += squares @ weights[:, tile, None].repeat(gaps.shape[3], axis=1)
+    return inertia[..., 0]
 
 
 def _summed_distances(points: np.ndarray, masses: np.ndarray) -> np.ndarray:
@@ -258,14 +329,14 @@ def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    gaps = np.ascontiguousarray(points.T) - centres[..., None]
+    gaps = np.ascontiguousarray(points.mT) - centres[..., None]
     return np.einsum("...fn,...fn->...n", gaps, gaps)
 
 
 def _middle(points: np.ndarray) -> np.ndarray:
     """An origin among the bulk of the points, so that an outlier costs them no precision."""
-    return np.sort(points, axis=0)[len(points) // 2]
+    return np.sort(points, axis=-2)[..., points.shape[-2] // 2, None, :]
 
 
-def _tiles(count: int) -> list[slice]:
-    return [slice(start, start + _TILE) for start in range(0, count, _TILE)]
+def _tiles(count: int, size: int = _TILE) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pennytrail.functions import vectors
 from pennytrail.functions.relational import spread
 from pennytrail.operators.clustering import cells, kernels, lloyd
-from pennytrail.operators.clustering.kernels import Rules, counted, settle, silhouettes
+from pennytrail.operators.clustering.kernels import Rules, settle_stack, stack_scores, stacks
 from pennytrail.operators.clustering.points import Points, Space, axes
 from pennytrail.operators.clustering.silhouette import (
     CLUSTERING,
@@ -206,8 +206,8 @@ class KMeans:
 
         def in_one_task(rows: DataFrame) -> DataFrame:
             tasks = space.gather(rows, *gathered).withColumns(self._task())
-            fit = partial(_short_fit, self._seeding, self._rules, isinstance(self.k, range))
-            return tasks.withColumn("fits", kernels.per_ledger(fit, _FITS, "ks"))
+            fit = partial(_short_fits, self._seeding, self._rules, isinstance(self.k, range))
+            return tasks.withColumn("fits", kernels.per_batch(fit, _FITS, "ks"))
 
         def across_tasks(rows: DataFrame) -> DataFrame:
             points = space.scatter(materialize(rows, "ledgers"))
@@ -300,19 +300,18 @@ def _best_fit() -> Column:
     return F.get(F.filter("fits", lambda fit: fit["silhouette"].eqNullSafe(top)), 0)
 
 
-def _short_fit(
-    seeding: Callable, rules: Rules, scored: bool, points: np.ndarray, scale: np.ndarray, ks: list
-) -> list[tuple]:
-    """The fits of a regular ledger."""
-    if not ks:
-        return []
-    values, _, weights = counted(points)
-    winners = (ranked[0] for ranked in seeding(values, weights, scale, ks))
-    fits, labellings = zip(*(settle(values, weights, scale, c, rules) for c in winners))
-    scores = [None] * len(ks)
-    if scored:
-        scores = silhouettes(values * scale, weights, labellings).sum(axis=1) / len(points)
-    return [(k, *fit, score) for k, fit, score in zip(ks, fits, scores, strict=True)]
+def _short_fits(seeding: Callable, rules: Rules, scored: bool, ledgers: list[tuple]) -> Iterator:
+    """The place and the fits of each regular ledger of `(points, scale, ks)`, in any order."""
+    yield from ((place, []) for place, (_, _, ks) in enumerate(ledgers) if not ks)
+    for ks, places, *stack in stacks(ledgers):
+        (values, weights, scale), each = stack, np.arange(len(places))
+        winners = (found[each, costs.argmin(axis=1)] for found, costs in seeding(*stack, ks))
+        fits, labellings = zip(*(settle_stack(*stack, own, rules) for own in winners))
+        scores = np.full((len(places), len(ks)), None)
+        if scored:
+            scores = stack_scores(values * scale[:, None], weights, np.stack(labellings, 1))
+        for place, *own in zip(places.tolist(), zip(*fits), scores.tolist(), strict=True):
+            yield place, [(k, *fit, score) for k, fit, score in zip(ks, *own, strict=True)]
 
 
 def _seeded_runs(
@@ -322,8 +321,10 @@ def _seeded_runs(
 
     Too few cells are made up for by twin centres, which the iterations then reseed.
     """
+    seeded = seeding(summary[None, :, :-1], summary[None, :, -1], scale[None], ks)
+    rankings = (found[np.unique(costs, return_index=True)[1]] for (found,), (costs,) in seeded)
     return [
         (k, start, (centres if is_exact else np.resize(centres, (k, len(scale)))).tolist())
-        for k, ranked in zip(ks, seeding(summary[:, :-1], summary[:, -1], scale, ks), strict=True)
+        for k, ranked in zip(ks, rankings, strict=True)
         for start, centres in enumerate(ranked[: 1 if is_exact else None])
     ]

@@ -1,6 +1,7 @@
 """Cells, iterations and silhouettes as Spark tables, against one task and against the textbook."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -151,3 +152,32 @@ def test_k_is_chosen_on_the_basic_features_if_a_table_has_no_others(spark):
 def test_an_empty_range_of_k_has_a_message_of_its_own(spark, ks):
     unfitted = KMeans(k=ks).fit(as_ledger(spark, np.eye(5), [0] * 5)).unfitted()
     assert unfitted.first()["message"] == kmeans.EMPTY_K_RANGE
+
+
+def small_ledgers(count):
+    """Ledgers of 12, 40 and 120 distinct points, a few of them repeated."""
+    random, ledgers = np.random.default_rng(7), []
+    for size in np.resize([12, 40, 120], count):
+        values = np.exp(random.normal(size=(size, 5)))[np.arange(size + 3) % size]
+        points = np.column_stack([values, np.zeros(len(values))])
+        ledgers.append((points, 1 / values.std(axis=0), [2, 3, 4, 5]))
+    return ledgers
+
+
+@pytest.mark.parametrize("model", [KMeans(), KMeans(max_iterations=2)])
+def test_ledgers_of_equal_size_share_their_passes_and_keep_their_own_fits(model):
+    ledgers, seeding = small_ledgers(24), mock.Mock(wraps=model._seeding)
+
+    def fits_of(some):
+        return dict(kmeans._short_fits(seeding, model._rules, True, some))
+
+    together = fits_of(ledgers)
+    assert seeding.call_count == 3
+    for place, (points, scale, ks) in enumerate(ledgers):
+        alone = fits_of([(points, scale, ks)])[0]
+        assert is_close(list(map(list, together[place])), list(map(list, alone)))
+        for _, centres, _, sizes, _, _, score in together[place]:
+            scaled = points[:, :-1] * scale
+            labels = brute_force.squared_distances(scaled, centres * scale).argmin(axis=1)
+            assert sizes == list(np.bincount(labels))
+            assert score == pytest.approx(brute_force.silhouettes(scaled, labels).mean())
