@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement, compress, product, starmap
 from typing import NamedTuple
 
@@ -207,21 +208,65 @@ def silhouettes(scaled: np.ndarray, weights: np.ndarray, labellings: Sequence) -
 
 
 def bracket(points: np.ndarray, scale: np.ndarray, label: int, cells: np.ndarray) -> tuple:
-    """The weight of some points of one cluster, and their least, likeliest and most total score."""
-    *means, weights, variances, labels = cells.reshape(-1, len(scale) + 3).T
-    scaled, names = points[:, :-1] * scale, np.unique(labels)[:, None]
-    left, right = _factors(scaled, np.column_stack(means))
-    summed = np.zeros((3, len(names), len(points)))
-    # Beside the width of a bracket, the error of single precision is nothing.
-    precision = np.float32 if variances.max() > 1e-12 else np.float64
-    masses, variances = ((labels == names) * weights).astype(precision), variances.astype(precision)
-    for here, there in product(_tiles(len(left)), _tiles(len(right))):
-        squares = _product(left[here], right[there]).astype(precision)
-        summed[0, :, here] += masses[:, there] @ np.sqrt(squares).T
-        summed[2, :, here] += masses[:, there] @ np.sqrt(squares + variances[there]).T
-    summed[1] = (summed[0] + summed[2]) / 2
-    scores = _scores(names == label, masses.sum(axis=1, keepdims=True), summed[::-1], summed)
-    return int(points[:, -1].sum()), *(scores @ points[:, -1] if len(names) > 1 else [None] * 3)
+    """The weight of some points of one cluster, and their least, likeliest and most total score.
+
+    A point meets the cells of another cluster only if that can be its nearest. This is known from
+    the bracket of the cluster as a single cell, which encloses that of its cells.
+    """
+    cells = cells.reshape(-1, len(scale) + 3)
+    cells = cells[np.lexsort(cells.T)]
+    names, firsts = np.unique(cells[:, -1], return_index=True)
+    others = dict(zip(names, np.split(cells[:, :-1], firsts[1:]), strict=True))
+    scaled, weights, own = points[:, :-1] * scale, points[:, -1], others.pop(label)
+    if not others:
+        return int(weights.sum()), None, None, None
+    scaled, wholes = np.asfortranarray(scaled), [_merged(other) for other in others.values()]
+    reach = reduce(np.minimum, (_squares(scaled, mean) + variance for mean, variance in wholes))
+    outside = np.full((3, len(points)), _FAR)
+    for other, (mean, _) in zip(others.values(), wholes, strict=True):
+        if len(near := np.flatnonzero(~(_squares(scaled, mean) > reach))):
+            found = _distance_bounds(scaled[near], other) / other[:, -2].sum()
+            outside[:, near] = np.minimum(outside[:, near], found)
+    peers = own[:, -2].sum() - 1
+    inside = _distance_bounds(scaled, own)[::-1] / max(peers, 1)
+    return int(weights.sum()), *(_score(peers, inside, outside) @ weights)
+
+
+def _merged(cells: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mean and variance of all rows of some cells, given as means, weight and variance."""
+    means, shares = cells[:, :-2], cells[:, -2] / cells[:, -2].sum()
+    mean = shares @ means
+    return mean, shares @ (_squares(means, mean) + cells[:, -1])
+
+
+def _distance_bounds(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each point's least, likeliest and most summed distance to the rows of some cells."""
+    (left, right), (weights, variances) = _factors(points, cells[:, :-2]), cells[:, -2:].T
+    pairs = product(_tiles(len(left)), _tiles(len(right)))
+    least, most = np.zeros((2, len(points)))
+    if variances.max() <= 1e-12:
+        for here, there in pairs:
+            squares = _product(left[here], right[there])
+            least[here] += (summed := np.sqrt(squares) @ weights[there])
+            if variances[there].any():
+                summed = np.sqrt(squares + variances[there]) @ weights[there]
+            most[here] += summed
+    else:
+        # Inexact cells allow for single precision, if each bound gives way by its rounding error.
+        slack = (left.shape[1] + 2) * float(np.finfo(np.float32).eps) * right
+        slack[:, :-2] = 0
+        below, above = (right - slack).T, (right + slack).T
+        above[-2] += variances
+        factors = left, below, above, weights
+        left, below, above, weights = (part.astype(np.float32, order="C") for part in factors)
+        zeros = np.zeros(_TILE**2, np.float32)
+        for here, there in pairs:
+            squares = left[here] @ below[:, there]
+            np.maximum(squares, zeros[: squares.size].reshape(squares.shape), out=squares)
+            least[here] += np.sqrt(squares, out=squares) @ weights[there]
+            np.matmul(left[here], above[:, there], out=squares)
+            most[here] += np.sqrt(squares, out=squares) @ weights[there]
+    return np.array([least, (least + most) / 2, most])
 
 
 def _scores(
@@ -231,6 +276,11 @@ def _scores(
     peers = (is_own * sizes).sum(axis=-2) - 1
     inside = (is_own * own).sum(axis=-2) / np.maximum(peers, 1)
     outside = np.where(is_own | (sizes == 0), _FAR, other / np.maximum(sizes, 1)).min(axis=-2)
+    return _score(peers, inside, outside)
+
+
+def _score(peers: np.ndarray | float, inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """The silhouette from the mean distances to a point's peers and to its nearest neighbours."""
     return (peers > 0) * (outside - inside) / (np.maximum(inside, outside) + 1 / _FAR)
 
 

@@ -81,7 +81,9 @@ class PooledTraining:
 
 
 def _classified(history: Ledgers, budget: features.Budget) -> Ledgers:
-    return patterns.classify(features.from_conformed(history.transform(cleaning.conform), budget))
+    rows = features.from_conformed(history.transform(cleaning.conform), budget)
+    # Classifying stores an oversized ledger's rows, so the columns that no model needs go first.
+    return patterns.classify(rows.select("budget", *FEATURES))
 
 
 def _tallies(clustered: Ledgers, within: Sequence[str], *others: Column) -> Ledgers:

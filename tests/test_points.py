@@ -181,3 +181,18 @@ def test_ledgers_of_equal_size_share_their_passes_and_keep_their_own_fits(model)
             labels = brute_force.squared_distances(scaled, centres * scale).argmin(axis=1)
             assert sizes == list(np.bincount(labels))
             assert score == pytest.approx(brute_force.silhouettes(scaled, labels).mean())
+
+
+def test_a_point_meets_only_the_cells_of_clusters_that_can_be_its_nearest():
+    random, labels = np.random.default_rng(5), np.arange(400) // 100
+    means = random.normal(size=(400, 5)) + 20 * labels[:, None]
+    offsets = 0.05 * random.normal(size=means.shape)
+    summary = np.column_stack([means, np.full(400, 2), (offsets**2).sum(axis=1), labels])
+    values, labels = np.vstack([means - offsets, means + offsets]), np.tile(labels, 2)
+    points = np.column_stack([values[labels == 0], np.ones(200)])
+    with mock.patch.object(kernels, "_factors", wraps=kernels._factors) as paired:
+        n_rows, least, likeliest, most = kernels.bracket(points, np.ones(5), 0, summary.ravel())
+    assert sum(len(ours) * len(theirs) for (ours, theirs), _ in paired.call_args_list) == 200 * 200
+    exact = brute_force.silhouettes(values, labels)[labels == 0].sum()
+    assert n_rows == 200
+    assert least <= min(exact, likeliest) <= max(exact, likeliest) <= most <= least + 0.1
