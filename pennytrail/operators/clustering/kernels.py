@@ -207,6 +207,19 @@ def silhouettes(scaled: np.ndarray, weights: np.ndarray, labellings: Sequence) -
     return (masses * _scores(is_own, sizes, summed, summed)[:, None]).sum(axis=2)
 
 
+def brackets(
+    points: np.ndarray, scale: np.ndarray, label: int, centres: np.ndarray, cells: np.ndarray
+) -> list[tuple]:
+    """Each cluster among some points with its `bracket`. Without `centres`, all have `label`."""
+    labels = np.full(len(points), label)
+    if len(centres):
+        # Adding up feature by feature rounds exactly as `Points.assigned` does.
+        features = zip((points[:, :-1] * scale).T, (centres.reshape(-1, len(scale)) * scale).T)
+        labels = sum((ours[:, None] - theirs) ** 2 for ours, theirs in features).argmin(axis=1)
+    names = np.unique(labels).tolist()
+    return [(name, *bracket(points[labels == name], scale, name, cells)) for name in names]
+
+
 def bracket(points: np.ndarray, scale: np.ndarray, label: int, cells: np.ndarray) -> tuple:
     """The weight of some points of one cluster, and their least, likeliest and most total score.
 

@@ -247,9 +247,9 @@ class KMeans:
         if isinstance(self.k, range):
             fits = materialize(fits, "winners")
             labelled = points.assigned(fits, max([*self.k, 1]))
-            scores = bracketed_scores(points, labelled, self.silhouette_error).groupBy(*CLUSTERING)
+            scores = bracketed_scores(points, labelled, self.silhouette_error, fits)
             mean = (F.sum("score_sum") / F.sum("n_rows")).alias("silhouette")
-            fits = fits.join(scores.agg(mean), CLUSTERING)
+            fits = fits.join(scores.groupBy(*CLUSTERING).agg(mean), CLUSTERING)
         else:
             fits = fits.withColumn("silhouette", F.lit(None).cast("double"))
         listed = vectors.collect_sorted("k", *kernels.Fit._fields, "silhouette")

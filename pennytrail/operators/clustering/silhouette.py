@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import splittable_join, spread
 from pennytrail.operators.clustering import cells
-from pennytrail.operators.clustering.kernels import bracket, counted, per_ledger, silhouettes
+from pennytrail.operators.clustering.kernels import brackets, counted, per_ledger, silhouettes
 from pennytrail.operators.clustering.points import Points, Space, axes
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
@@ -35,8 +35,11 @@ _FIRST_DISTANCES = 2048**2
 _FEWEST_CELLS = 512
 _REFINEMENT = 4
 
-# The points of a cluster meet the cells in blocks of about this many.
-_BLOCK_POINTS = 4096
+# Points meet the cells in blocks of about this many, which the clusters of a fit divide up.
+_BLOCK_POINTS = 16384
+
+# Up to this many numbers, the cells travel to the blocks, so that all tasks share one ledger.
+_BROADCAST_NUMBERS = 1 << 22
 
 
 def silhouette_by_label(
@@ -75,14 +78,24 @@ def silhouette_by_label(
     return ledgers.branch(in_one_task, across_tasks).rows
 
 
-def bracketed_scores(points: Points, labelled: DataFrame, error: float) -> DataFrame:
+def bracketed_scores(
+    points: Points, labelled: DataFrame, error: float, fits: DataFrame | None = None
+) -> DataFrame:
     """Per `CLUSTER` of the points, `labelled` once for each k: its `n_rows` and `score_sum`.
 
+    The labels are the points' own, or else those of the nearest `centres` in each of the `fits`.
     All clusterings share each attempt, and only those still in doubt take part in the next.
     """
     sizes = cells.grid_sizes(labelled, CLUSTER, points.width, _FEWEST_CELLS)
     sizes = materialize(sizes.join(points.ledgers.select("ledger", "n_rows"), "ledger"), "grids")
-    blocks = materialize(_blocks(labelled, sizes, points.width), "blocks", **LONG_ROWS)
+    if fits is None:
+        counts = sizes.select("ledger", "label", "n_points")
+        no_centres = F.array().cast("array<double>").alias("centres")
+        fits = points.ledgers.select("ledger", F.lit(0).alias("k"), "scale", no_centres)
+    else:
+        counts = points.ledgers.select("ledger", F.col("n_rows").alias("n_points"))
+        fits = fits.select(*CLUSTERING, "scale", F.flatten("centres").alias("centres"))
+    blocks = materialize(_blocks(points, counts), "blocks", **LONG_ROWS)
     budget = F.greatest(_FIRST_DISTANCES / F.col("n_rows"), F.lit(_FEWEST_CELLS))
     doubt = F.greatest(F.col("score_sum") - F.col("least"), F.col("most") - F.col("score_sum"))
     excess, together = doubt - error * F.col("n_rows"), Window.partitionBy(*CLUSTERING)
@@ -93,7 +106,7 @@ def bracketed_scores(points: Points, labelled: DataFrame, error: float) -> DataF
     while True:
         grids = cells.finest_grids(pending, CLUSTER, budget * _REFINEMENT ** len(settled))
         summary = cells.cells_of(labelled, materialize(grids, "grids"), CLUSTER, points.width)
-        found, seen = _brackets(blocks, summary, points), Observation()
+        found, seen = _brackets(blocks, summary, fits, points.width), Observation()
         found = found.withColumn("in_doubt", in_doubt).observe(seen, F.max("in_doubt").alias("any"))
         found = materialize(found, "brackets")
         settled.append(found.where("NOT in_doubt").select(*CLUSTER, "n_rows", "score_sum"))
@@ -102,25 +115,30 @@ def bracketed_scores(points: Points, labelled: DataFrame, error: float) -> DataF
         pending = sizes.join(found.where("in_doubt"), CLUSTER, "semi")
 
 
-def _blocks(labelled: DataFrame, sizes: DataFrame, width: int) -> DataFrame:
-    """Each cluster's distinct `points` with their weights, dealt into blocks by hash."""
-    values = axes("x{0}", width)
-    block = F.pmod(F.xxhash64(*values), F.ceil(F.col("n_points") / _BLOCK_POINTS)).alias("block")
-    sized = splittable_join(labelled, sizes.select(*CLUSTER, "n_points"), CLUSTER, "inner")
-    distinct = spread(sized.groupBy(*CLUSTER, block, *values).count(), [*CLUSTER, "block"])
-    points = F.flatten(F.collect_list(F.array(*values, "count"))).alias("points")
-    return distinct.groupBy(*CLUSTER, "block").agg(points)
+def _blocks(points: Points, counts: DataFrame) -> DataFrame:
+    """The distinct `points` with their weights, dealt by hash into blocks that serve every k."""
+    values, group = axes("x{0}", points.width), ["ledger", "label", "block"]
+    block = F.pmod(F.xxhash64(*values), F.ceil(F.col("n_points") / _BLOCK_POINTS))
+    sized = splittable_join(points.table, counts, counts.drop("n_points").columns, "inner")
+    distinct = spread(sized.withColumn("block", block).groupBy(*group, *values).count(), group)
+    listed = F.flatten(F.collect_list(F.array(*values, "count"))).alias("points")
+    return distinct.groupBy(*group).agg(listed)
 
 
-def _brackets(blocks: DataFrame, summary: DataFrame, points: Points) -> DataFrame:
+def _brackets(blocks: DataFrame, summary: DataFrame, fits: DataFrame, width: int) -> DataFrame:
     """Per `CLUSTER`: `n_rows`, and the `least`, likeliest (`score_sum`) and `most` total score."""
-    cell = F.array(*axes("z{0}", points.width), "weight", "variance", "label")
+    cell, seen = F.array(*axes("z{0}", width), "weight", "variance", "label"), Observation()
     listed = summary.groupBy(*CLUSTERING).agg(F.flatten(F.collect_list(cell)).alias("cells"))
-    listed = listed.join(points.ledgers.select("ledger", "scale"), "ledger")
-    bounds = "struct<n_rows: bigint, least: double, score_sum: double, most: double>"
+    listed = listed.join(fits, CLUSTERING).observe(seen, F.sum(F.size("cells")).alias("numbers"))
+    listed = materialize(listed, "cells", **LONG_ROWS)
+    if (seen.get["numbers"] or 0) <= _BROADCAST_NUMBERS:
+        listed = F.broadcast(listed)
+    bounds = "label: int, n_rows: bigint, least: double, score_sum: double, most: double"
+    found = per_ledger(brackets, f"array<struct<{bounds}>>", "label", "centres", "cells")
     return (
-        splittable_join(blocks, materialize(listed, "cells", **LONG_ROWS), CLUSTERING, "inner")
-        .select(*CLUSTER, F.inline(F.array(per_ledger(bracket, bounds, "label", "cells"))))
+        splittable_join(blocks, listed, ["ledger"], "inner")
+        .select(*CLUSTERING, found.alias("found"))
+        .select(*CLUSTERING, F.inline("found"))
         .groupBy(*CLUSTER)
         .agg(*(F.sum(name).alias(name) for name in ("n_rows", "least", "score_sum", "most")))
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering import KMeans, cells, kernels, kmeans, lloyd
+from pennytrail.operators.clustering import KMeans, cells, kernels, kmeans, lloyd, silhouette
 from pennytrail.operators.clustering.kernels import Rules
 from pennytrail.operators.clustering.points import Space, axes
 from pennytrail.operators.clustering.silhouette import silhouette_by_label
@@ -196,3 +196,23 @@ def test_a_point_meets_only_the_cells_of_clusters_that_can_be_its_nearest():
     exact = brute_force.silhouettes(values, labels)[labels == 0].sum()
     assert n_rows == 200
     assert least <= min(exact, likeliest) <= max(exact, likeliest) <= most <= least + 0.1
+
+
+def test_the_points_are_stored_once_for_the_silhouettes_of_every_k(spark):
+    values, store, numbers = shapes()["overlapping"][0][:300], silhouette.materialize, []
+
+    def measured(rows, label, **options):
+        rows = store(rows, label, **options)
+        if label == "blocks":
+            numbers.append(rows.agg(F.sum(F.size("points"))).first()[0])
+        return rows
+
+    with mock.patch.object(silhouette, "materialize", measured):
+        pooled = KMeans().fit(Ledgers.of(as_ledger(spark, values, [0] * 300).rows, keys=()))
+    assert numbers == [300 * 6]
+    fits = records(pooled.candidates().sort("k"))
+    assert [fit["k"] for fit in fits] == [2, 3, 4, 5]
+    for fit in fits:
+        scaled, centres = values * fit["scale"], np.array(fit["centres"]) * fit["scale"]
+        labels = brute_force.squared_distances(scaled, centres).argmin(axis=1)
+        assert fit["silhouette"] == pytest.approx(brute_force.silhouettes(scaled, labels).mean())
