@@ -7,9 +7,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from pennytrail.schema import ACCOUNT
 
+# A set of whole numbers is broadcast while its bitmap has at most this many rows of two longs.
+BITMAP_WORDS = 1 << 20
+
+# No number shifted by six bits reaches this word, so it can stand for null.
+_NULL_WORD = 1 << 60
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its name."""
@@ -49,6 +56,26 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     )
 
 
+def filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A `semi` or `anti` join on all columns of `keys`. Null keys match.
+
+    Spark cannot tell how few distinct keys there are until it has shuffled the rows as well. A
+    single column of whole numbers is therefore sized up at once, as an exact bitmap. If that is
+    small enough to broadcast, the rows stay where they are.
+    """
+    name, *others = keys.columns
+    is_whole = (isinstance(side.schema[name].dataType, IntegralType) for side in (rows, keys))
+    if not others and all(is_whole):
+        key, one = F.col(name).cast("bigint"), F.lit(1).cast("bigint")
+        word = F.coalesce(F.shiftright(key, 6), F.lit(_NULL_WORD))
+        bit = F.coalesce(F.call_function("shiftleft", one, key.bitwiseAND(63).cast("int")), one)
+        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        if bitmap.count() <= BITMAP_WORDS:
+            is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+            return rows.join(F.broadcast(bitmap), is_set, how)
+    return splittable_join(rows, keys.distinct(), keys.columns, how)
+
+
 def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose account occurs in `others`."""
     return splittable_join(rows, others.select(*ACCOUNT).distinct(), ACCOUNT, "semi")

@@ -57,7 +57,9 @@ def record(books: Books, submissions: DataFrame, tag: str) -> DataFrame:
             return
         touched = validated if is_in_step else None
         stored = materialize(ledger.read(touched), "touched") if is_in_step else books.open_ledger()
-        new = accepted.join(stored, list(ROW_KEY), "anti") if ledger.exists() else accepted
+        new = accepted
+        if ledger.exists():
+            new = materialize(accepted.join(stored, list(ROW_KEY), "anti"), "new")
         books.write_ledger(recording.append(stored, new), tag, accounts=touched)
 
     workspace.together(lambda: rejects.upsert(recording.rejected(validated), tag), append_accepted)

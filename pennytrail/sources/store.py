@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennytrail.functions.relational import splittable_join
+from pennytrail.functions.relational import filtering_join, splittable_join
 from pennytrail.schema import empty_table
 from pennytrail.sources import files
 from pennytrail.sources.scratch import materialize, scratch_scope
@@ -32,6 +32,9 @@ BUCKET_BYTES_SETTING = "spark.pennytrail.bucketBytes"
 DEFAULT_BUCKET_BYTES = 128 << 20
 MOST_BUCKETS = 1 << 16
 
+# A table below this share of a bucket is shuffled sooner than the keys to filter it by are sized.
+_SMALL_SHARE = 1 / 64
+
 _CONTENTS = "_contents.json"
 
 # The folders that this process has written, whole or in part. No others are ever removed.
@@ -86,9 +89,9 @@ class Store:
         contents = self._contents()
         if among is None:
             return self._scan(contents)
-        wanted = among.select(self.key[0]).distinct()
+        wanted = among.select(self.key[0])
         rows = self._scan(contents, self._buckets_of(wanted, contents))
-        return splittable_join(rows, wanted, wanted.columns, "semi")
+        return self._filtered(rows, wanted, "semi", contents)
 
     def replace(self, rows: DataFrame, *tags: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -125,7 +128,7 @@ class Store:
             is_laid_out = self._fitting_buckets(contents) == contents.buckets
             touched = self._buckets_of(gone, contents) if is_laid_out else None
             stored = self._scan(contents, touched)
-            others = splittable_join(stored, gone.distinct(), gone.columns, "anti")
+            others = self._filtered(stored, gone, "anti", contents)
             merged = others.unionByName(rows)
             if touched is None:
                 self.replace(merged, *tags)
@@ -178,6 +181,15 @@ class Store:
             rows = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
         return rows.select(*(f"`{name}`" for name in schema.names))
 
+    def _filtered(self, rows: DataFrame, keys: DataFrame, how: str, of: _Contents) -> DataFrame:
+        """The stored rows with (`semi`) or without (`anti`) one of the keys."""
+        if sum(of.folders.values()) < _SMALL_SHARE * self._bucket_bytes():
+            return splittable_join(rows, keys.distinct(), keys.columns, how)
+        return filtering_join(rows, keys, how)
+
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(count)).alias("bucket")
 
@@ -189,7 +201,7 @@ class Store:
 
     def _fitting_buckets(self, contents: _Contents) -> int:
         """The number of buckets for a table of this size. It stays until it is threefold off."""
-        target = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        target = self._bucket_bytes()
         wanted = min(math.ceil(sum(contents.folders.values()) / target) or 1, MOST_BUCKETS)
         is_close = contents.buckets / 3 < wanted < contents.buckets * 3
         return 1 if not self.key else contents.buckets if is_close else wanted

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pennytrail.operators import recording
 from pennytrail.plans import upkeep
 from pennytrail.schema import ACCOUNT
+from pennytrail.sources.scratch import materialize
 from pennytrail.streaming.runner import run_stream, stream_books
 
 __all__ = ["stream_month_rollover"]
@@ -41,6 +42,7 @@ def stream_month_rollover(
     def record_after_close(batch: DataFrame, tag: str) -> None:
         record(batch, tag)
         late = recording.accepted(recording.validate_distinct(batch.where(in_time)))
+        late = materialize(late.select(*recording.ROW_KEY), "late")
         upkeep.archive(books, upkeep.dated_before(cutoff), among=late)
 
     upkeep.store_both_ledgers(books)
