@@ -78,7 +78,7 @@ def filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose account occurs in `others`."""
-    return splittable_join(rows, others.select(*ACCOUNT).distinct(), ACCOUNT, "semi")
+    return filtering_join(rows, others.select(*ACCOUNT), "semi")
 
 
 def per_account(rows: DataFrame, **aggregates: Column) -> DataFrame:

@@ -37,3 +37,11 @@ def test_reading_some_accounts_of_a_store_shuffles_none_of_its_rows(spark, tmp_p
         rows = store.read(spark.range(5).toDF("account_id"))
         assert shuffles_of(rows, "line_id") == 0 < shuffles_of(rows.repartition(2), "line_id")
         assert values(rows, "line_id") == [line for line in range(600) if line % 200 < 5]
+
+
+def test_picking_the_history_of_some_accounts_shuffles_none_of_its_rows(spark):
+    history = spark.range(600).selectExpr("id % 200 AS account_id", "id AS line_id")
+    with settings(spark, NO_BROADCASTS):
+        rows = relational.of_accounts(history, spark.range(9).selectExpr("id % 3 AS account_id"))
+        assert shuffles_of(rows, "line_id") == 0
+        assert values(rows, "line_id") == [line for line in range(600) if line % 200 < 3]
