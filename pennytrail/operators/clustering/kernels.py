@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations_with_replacement, compress, product, starmap
+from itertools import batched, combinations_with_replacement, compress, product, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,9 @@ _STACK_POINTS = 1024
 # Up to this many points, a ledger's distances are quicker to take directly than in tiles.
 _FEW_POINTS = 96
 
+# Results take many times their size as Python objects, so only this many wait to be packed.
+_HELD_RESULTS = 128
+
 # Keeps the spare centres of a run with fewer clusters from attracting anything.
 _FAR = 1e300
 
@@ -80,7 +83,11 @@ def per_batch(function: Callable, result_type: str, *columns: str) -> Column:
             (points.reshape(-1, len(scale) + 1), scale, *others)
             for points, scale, *others in zip(*map(unpacked, ledgers.flatten()))
         ]
-        return pa.array([result for _, result in sorted(function(rows))], arrow_type)
+        places, parts = [], [pa.array([], arrow_type)]
+        for some in batched(function(rows), _HELD_RESULTS):
+            places += [place for place, _ in some]
+            parts.append(pa.array([result for _, result in some], arrow_type))
+        return pa.concat_arrays(parts).take(np.argsort(places))
 
     udf = F.arrow_udf(run, result_type).asNondeterministic()
     arrow_type = to_arrow_type(udf.returnType)

@@ -1,9 +1,11 @@
 """Cells, iterations and silhouettes as Spark tables, against one task and against the textbook."""
 
 import re
+import tracemalloc
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +218,21 @@ def test_the_points_are_stored_once_for_the_silhouettes_of_every_k(spark):
         scaled, centres = values * fit["scale"], np.array(fit["centres"]) * fit["scale"]
         labels = brute_force.squared_distances(scaled, centres).argmin(axis=1)
         assert fit["silhouette"] == pytest.approx(brute_force.silhouettes(scaled, labels).mean())
+
+
+def test_a_task_holds_few_results_of_a_batch_as_python_objects(spark):
+    def fit(points, _):
+        return np.full(100, points[0, 0]).tolist()
+
+    with mock.patch.object(F, "arrow_udf", wraps=F.arrow_udf) as registered:
+        kernels.per_ledger(fit, "array<double>")
+    batch = pa.array([{"points": [float(n), 0.0], "scale": [1.0]} for n in range(5000)])
+    tracemalloc.start()
+    try:
+        results = registered.call_args.args[0](batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert results.to_pylist() == [[n] * 100 for n in range(5000)]
+    # All results at once would take 16 MB.
+    assert peak < 8e6
