@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -11,6 +12,9 @@ from pyspark.sql.types import IntegralType
 
 from pennytrail.schema import ACCOUNT
 
+PARTITION_ROWS_SETTING = "spark.pennytrail.partitionRows"
+DEFAULT_PARTITION_ROWS = 400_000
+
 # A set of whole numbers is broadcast while its bitmap has at most this many rows of two longs.
 BITMAP_WORDS = 1 << 20
 
@@ -23,11 +27,18 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by key onto all cores, ahead of work that costs more than its bytes suggest."""
-    spark = rows.sparkSession
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Shuffle by key onto all cores, ahead of work that costs more than its bytes suggest.
+
+    Where `n_rows` is known, the partitions grow in number with it, and not in size.
+    """
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if partitions <= spark.sparkContext.defaultParallelism:
+    needed = n_rows / int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+    if needed > min(partitions, cores):
+        # With fewer partitions than the session's, a later join would shuffle the rows again.
+        return rows.repartition(max(partitions, cores * math.ceil(needed / cores)), *keys)
+    if partitions <= cores:
         # An explicit number keeps adaptive execution from merging partitions and idling cores.
         return rows.repartition(partitions, *keys)
     return rows.repartition(*keys)

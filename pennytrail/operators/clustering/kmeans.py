@@ -202,7 +202,9 @@ class KMeans:
         features = self._features_of(ledgers)
         ledgers.require(*features)
         carry = [self.k] if isinstance(self.k, str) else []
-        space = Space(ledgers.keys, features, self.standardize, carry=carry)
+        space = Space(
+            ledgers.keys, features, self.standardize, carry=carry, n_regular=ledgers.n_regular
+        )
 
         def in_one_task(rows: DataFrame) -> DataFrame:
             tasks = space.gather(rows, *gathered).withColumns(self._task())

@@ -111,7 +111,7 @@ def refine_centroids(assigned: Ledgers, models: DataFrame, iterations: int = 20)
     """
     keys, rules = list(assigned.keys), Rules(iterations, reseed=False, tie=REFINE_TIE)
     width = models.where("usable").agg(F.max(F.size("slots"))).first()[0] or 1
-    space = Space(keys, axes("feature{0}", width))
+    space = Space(keys, axes("feature{0}", width), n_regular=assigned.n_regular)
 
     def padded(vector: Column | str) -> list[Column]:
         """Models list different features, so shorter vectors are filled up with a constant."""

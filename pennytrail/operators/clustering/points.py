@@ -24,6 +24,7 @@ class Space:
     """How rows become points. Complete rows shape the scale; those with a `label` are the points.
 
     `carry` names columns that are the same throughout a ledger, and stay with its figures.
+    `n_regular` is that of the `Ledgers`, so that gathering keeps their partitions.
     """
 
     keys: Sequence[str]
@@ -31,6 +32,7 @@ class Space:
     standardize: bool = True
     label: Column | int = 0
     carry: Sequence[str] = ()
+    n_regular: int = 0
 
     def gather(self, rows: DataFrame, *others: Column) -> DataFrame:
         """Per regular ledger: `n_rows`, `scale`, other aggregates, and `points` as one flat array.
@@ -39,8 +41,8 @@ class Space:
         """
         point = F.array(*self.features, "_label").cast("array<double>")
         points = F.flatten(F.collect_list(F.when(F.isnotnull("_label"), point))).alias("points")
-        ledgers = self._labelled(spread(rows, self.keys)).groupBy(*self.keys, *self.carry)
-        return ledgers.agg(*self._figures(), points, *others)
+        rows = self._labelled(spread(rows, self.keys, self.n_regular))
+        return rows.groupBy(*self.keys, *self.carry).agg(*self._figures(), points, *others)
 
     def scatter(self, rows: DataFrame) -> Points:
         """The points of oversized ledgers, from stored rows. They stay where they lie."""

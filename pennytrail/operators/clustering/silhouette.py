@@ -54,7 +54,7 @@ def silhouette_by_label(
     `error` of the true one, and a label's within twice that. `score_sum` is null where there is
     only one label.
     """
-    space = Space(ledgers.keys, features, label=label)
+    space = Space(ledgers.keys, features, label=label, n_regular=ledgers.n_regular)
 
     def exact(points: np.ndarray, scale: np.ndarray) -> list[tuple]:
         values, labels, weights = counted(points)

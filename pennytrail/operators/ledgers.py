@@ -47,6 +47,8 @@ class Ledgers:
     oversized: DataFrame | None = None
     # Which ledgers are oversized: a test that lists their keys if they are few, else a table.
     oversized_keys: Column | DataFrame | None = None
+    # How many rows the regular ledgers had when they were sized, which decides their partitions.
+    n_regular: int = 0
 
     @classmethod
     def of(
@@ -62,17 +64,23 @@ class Ledgers:
         spark = rows.sparkSession
         limit = task_rows or task_row_limit(spark)
         most = int(spark.conf.get(LISTED_LEDGERS_SETTING, str(DEFAULT_LISTED_LEDGERS)))
-        large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-        listed = large.limit(most + 1).collect()
+        sizes, exceeds = rows.groupBy(*keys).count(), F.col("count") > limit
+        large = sizes.where(exceeds).drop("count")
+        # The regular ledgers are totalled under a null key, which sorts first.
+        totals = sizes.groupBy(F.when(exceeds, F.struct(*keys)).alias("_key")).sum("count")
+        totals = totals.orderBy("_key").limit(most + 2).collect()
+        listed = [key for key, _ in totals if key is not None]
+        n_regular = sum(count for key, count in totals if key is None)
         if not listed:
-            return cls(tuple(keys), spread(rows, keys))
+            return cls(tuple(keys), spread(rows, keys, n_regular), n_regular=n_regular)
         if len(listed) <= most:
             is_large = _is_among(listed, large.schema)
-            regular = spread(rows.where(~F.coalesce(is_large, F.lit(False))), keys)
-            return cls(tuple(keys), regular, rows.where(is_large), is_large)
+            regular = spread(rows.where(~F.coalesce(is_large, F.lit(False))), keys, n_regular)
+            return cls(tuple(keys), regular, rows.where(is_large), is_large, n_regular)
         large = materialize(large, "oversized-keys")
-        regular = spread(splittable_join(rows, large, keys, "anti"), keys)
-        return cls(tuple(keys), regular, splittable_join(rows, large, keys, "semi"), large)
+        regular = spread(splittable_join(rows, large, keys, "anti"), keys, n_regular)
+        oversized = splittable_join(rows, large, keys, "semi")
+        return cls(tuple(keys), regular, oversized, large, n_regular)
 
     @classmethod
     def scattered(cls, rows: DataFrame, keys: Sequence[str] = ACCOUNT) -> Ledgers:
@@ -135,7 +143,10 @@ class Ledgers:
         def store(rows: DataFrame) -> DataFrame:
             return materialize(rows, "ledgers")
 
-        return self.branch((lambda rows: rows) if oversized_only else store, store)
+        def store_by_key(rows: DataFrame) -> DataFrame:
+            return rows if oversized_only else spread(store(rows), self.keys, self.n_regular)
+
+        return self.branch(store_by_key, store)
 
     def pooled(self, *columns: str) -> Ledgers:
         """Some columns of all ledgers' rows as one single ledger, stored for the passes to come."""

@@ -4,8 +4,11 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from pennytrail.functions import relational
+from pennytrail.operators.clustering import KMeans
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.sources.store import Store
 from tests.support import SMALL_BUCKETS, frame, settings, values
 
@@ -45,3 +48,14 @@ def test_picking_the_history_of_some_accounts_shuffles_none_of_its_rows(spark):
         rows = relational.of_accounts(history, spark.range(9).selectExpr("id % 3 AS account_id"))
         assert shuffles_of(rows, "line_id") == 0
         assert values(rows, "line_id") == [line for line in range(600) if line % 200 < 3]
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 60_000])
+def test_the_partitions_of_regular_ledgers_do_not_grow_with_the_table(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id DIV 4 AS account_id", "double(id) AS amount")
+    with settings(spark, {relational.PARTITION_ROWS_SETTING: 1000}):
+        ledgers = Ledgers.of(rows)
+        assert shuffles_of(KMeans(("amount",), k=2).plan(ledgers), "amount") == 1
+    sizes = values(ledgers.rows.groupBy(F.spark_partition_id()).count(), "count", "count")
+    assert sum(sizes) == n_rows
+    assert max(sizes) < 1500
