@@ -19,8 +19,11 @@ from pennytrail.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Writer options for rows of up to megabytes. Small row groups keep a reader's batches small.
-LONG_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+# A row group is read by one task. Small ones let all cores share a table that few tasks wrote.
+ROW_GROUP_BYTES = 2 << 20
+
+# Writer options for rows of up to megabytes. Sizing each keeps a reader's batches small.
+LONG_ROWS = {"parquet.page.size.row.check.min": "1"}
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
@@ -89,6 +92,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def _write(
     rows: DataFrame, spark: SparkSession, folder: OwnFolder, options: dict[str, str]
 ) -> DataFrame:
+    options = {"parquet.block.size": str(ROW_GROUP_BYTES), **options}
     rows.write.options(**options).mode("append").parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _materialized[stored] = folder
