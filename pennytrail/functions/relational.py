@@ -53,13 +53,16 @@ def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
 
 
-def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def splittable_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, key: Column | None = None
+) -> DataFrame:
     """Join in a form whose hot keys adaptive execution can always split. Null keys match.
 
     Spark splits a skewed join only if both sides are shuffled for it and nothing later relies on
-    its partitioning. Joining on a key that exists for this join alone guarantees both.
+    its partitioning. Joining on a key that exists for this join alone guarantees both. `key` may
+    give a cheaper one than the struct of the `keys`, if it tells them apart as well.
     """
-    key = F.struct(*keys)
+    key = F.struct(*keys) if key is None else key
     return (
         rows.withColumn("_join_key", key)
         .join(table.withColumn("_join_key", key).drop(*keys), "_join_key", how)

@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pennytrail.functions.relational import splittable_join
 from pennytrail.operators.clustering.points import axes
+from pennytrail.sources.scratch import materialize
 
 # The lines per unit of each grid. The first is a single cell, and in the last every point has its
 # own.
@@ -24,6 +25,10 @@ RESOLUTIONS = (
     math.inf,
 )
 
+# The levels of the grids that most groups choose from. The others are sized only on demand.
+LEVELS = range(len(RESOLUTIONS))
+COARSE_LEVELS, _FINE_LEVELS = LEVELS[:17], LEVELS[17:]
+
 # Cells start to widen about so many deviations from the mean.
 _CORE = 0.5
 
@@ -31,16 +36,19 @@ _CORE = 0.5
 _SHIFT = 1 / math.pi
 
 
-def grid_sizes(points: DataFrame, group: Sequence[str], width: int, budget: int) -> DataFrame:
+def grid_sizes(
+    points: DataFrame, group: Sequence[str], width: int, budget: int, levels: Sequence[int] = LEVELS
+) -> DataFrame:
     """Per group: its `n_points`, and its `grids` by `level` with about their `n_cells`.
 
     Cells are counted one in so many by hash, which is precise enough from `budget` cells on.
     """
     every, level = max(budget // 64, 1), F.col("level")
     grid = F.struct(level, (every * F.approx_count_distinct("cell", 0.1)).alias("n_cells"))
+    sized = ", ".join(f"({own}, double('{RESOLUTIONS[own]!r}'))" for own in levels)
     return (
         _warped(points, width)
-        .select("*", F.posexplode(F.lit(list(RESOLUTIONS))).alias("level", "resolution"))
+        .selectExpr("*", f"inline(array({sized})) AS (level, resolution)")
         .select(*group, level, _cell(width).alias("cell"))
         .where((level == 0) | (F.col("cell") % every == 0))
         .groupBy(*group, level)
@@ -57,6 +65,26 @@ def finest_grids(sizes: DataFrame, group: Sequence[str], budget: Column | int) -
     return sizes.select(*group, F.lit(list(RESOLUTIONS))[level].alias("resolution"))
 
 
+def chosen_grids(
+    points: DataFrame, coarse: DataFrame, group: Sequence[str], width: int, sized_for: int
+) -> DataFrame:
+    """The `finest_grids` of groups that have a `budget` and their `COARSE_LEVELS` sized.
+
+    Only the groups that all of those leave within their budget are sized on the finer grids, as
+    precisely as for a budget of `sized_for`.
+    """
+    budget, seen = F.col("budget"), Observation()
+    goes_finer = (F.col("n_points") > budget) & (F.array_max("grids.n_cells") <= budget)
+    coarse = materialize(coarse.observe(seen, F.count_if(goes_finer).alias("undecided")), "grids")
+    if not seen.get["undecided"]:
+        return finest_grids(coarse, group, budget)
+    undecided = coarse.where(goes_finer).select(*group, budget)
+    points = splittable_join(points, undecided, group, "inner")
+    fine = grid_sizes(points, undecided.columns, width, sized_for, [0, *_FINE_LEVELS])
+    sizes = coarse.where(~goes_finer).select(fine.columns).union(fine)
+    return materialize(finest_grids(sizes, group, budget), "grids")
+
+
 def cells_of(points: DataFrame, grids: DataFrame, group: Sequence[str], width: int) -> DataFrame:
     """One row per occupied `cell` of the groups in `grids`, with its `resolution` and `weight`.
 

@@ -224,9 +224,11 @@ class KMeans:
 
     def seeds(self, points: Points, tasks: DataFrame) -> DataFrame:
         """The runs to iterate: for each ledger and each of its `ks`, the starts that differ."""
-        sizes = cells.grid_sizes(points.table, ["ledger"], points.width, self.summary_cells)
-        grids = cells.finest_grids(sizes, ["ledger"], self.summary_cells)
-        grids = materialize(grids.join(tasks.where(F.isnotnull("ks")), "ledger", "semi"), "grids")
+        table, budget = points.table, self.summary_cells
+        sizes = cells.grid_sizes(table, ["ledger"], points.width, budget, cells.COARSE_LEVELS)
+        sizes = sizes.join(tasks.where(F.isnotnull("ks")), "ledger", "semi")
+        sizes = sizes.withColumn("budget", F.lit(budget))
+        grids = cells.chosen_grids(table, sizes, ["ledger"], points.width, budget)
         cell = F.array(*axes("x{0}", points.width), "weight").cast("array<double>").alias("values")
         summaries = (
             spread(cells.cells_of(points.table, grids, ["ledger"], points.width), ["ledger"])

@@ -109,8 +109,9 @@ class Points:
         reach = f"pow(sqrt(square) + {tie}D, 2)" if tie else "square"
         nearest = " ".join(f"WHEN square{i} <= {reach} THEN {i}" for i in clusters)
         runs = runs.selectExpr("ledger", "k", "start", *centres)
+        # Spark looks a number up in an array, but has to build and hash a struct for each point.
         return (
-            splittable_join(self.table, runs, ["ledger"], "inner")
+            splittable_join(self.table, runs, ["ledger"], "inner", F.bitwise_not("ledger"))
             .selectExpr(*self.table.columns, "k", "start", *squares)
             .selectExpr("*", f"least({least}, double('inf')) AS square")
             .withColumn("label", F.expr(f"CASE {nearest} ELSE 0 END"))

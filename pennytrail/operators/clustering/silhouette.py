@@ -86,7 +86,7 @@ def bracketed_scores(
     The labels are the points' own, or else those of the nearest `centres` in each of the `fits`.
     All clusterings share each attempt, and only those still in doubt take part in the next.
     """
-    sizes = cells.grid_sizes(labelled, CLUSTER, points.width, _FEWEST_CELLS)
+    sizes = cells.grid_sizes(labelled, CLUSTER, points.width, _FEWEST_CELLS, cells.COARSE_LEVELS)
     sizes = materialize(sizes.join(points.ledgers.select("ledger", "n_rows"), "ledger"), "grids")
     if fits is None:
         counts = sizes.select("ledger", "label", "n_points")
@@ -104,8 +104,9 @@ def bracketed_scores(
     in_doubt = F.coalesce(~F.isnan(worst) & (worst > 0), F.lit(False))
     pending, settled = sizes, []
     while True:
-        grids = cells.finest_grids(pending, CLUSTER, budget * _REFINEMENT ** len(settled))
-        summary = cells.cells_of(labelled, materialize(grids, "grids"), CLUSTER, points.width)
+        pending = pending.withColumn("budget", budget * _REFINEMENT ** len(settled))
+        grids = cells.chosen_grids(labelled, pending, CLUSTER, points.width, _FEWEST_CELLS)
+        summary = cells.cells_of(labelled, grids, CLUSTER, points.width)
         found, seen = _brackets(blocks, summary, fits, points.width), Observation()
         found = found.withColumn("in_doubt", in_doubt).observe(seen, F.max("in_doubt").alias("any"))
         found = materialize(found, "brackets")

@@ -1,9 +1,13 @@
 """Fitting does no work twice, shares it among the tasks, and holds little at a time."""
 
+from unittest import mock
+
 from pyspark.sql import functions as F
 
+from pennytrail.operators.clustering import cells
+from pennytrail.operators.clustering.points import Space
 from pennytrail.sources.scratch import materialize
-from tests.support import settings, values
+from tests.support import assert_same_rows, settings, values
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2m"}
 
@@ -22,3 +26,15 @@ def largest_task(rows):
 def test_a_table_that_one_task_wrote_is_read_by_many(spark):
     with settings(spark, SMALL_SPLITS):
         assert largest_task(materialize(scattered(spark, 300_000), "ledgers")) < 100_000
+
+
+def test_fine_grids_are_sized_only_for_the_groups_that_can_use_them(spark):
+    # Account 1 lies on a line, and so fills few cells of any coarse grid.
+    on_a_line = {name: F.expr(f"IF(account_id = 1, amount, {name})") for name in FEATURES}
+    rows = scattered(spark, 6000, 2).withColumns(on_a_line)
+    table, group = Space(["account_id"], FEATURES).scatter(rows).table, ["ledger"]
+    coarse = cells.grid_sizes(table, group, 5, 500, cells.COARSE_LEVELS)
+    with mock.patch.object(cells, "grid_sizes", wraps=cells.grid_sizes) as sized:
+        chosen = cells.chosen_grids(table, coarse.withColumn("budget", F.lit(500)), group, 5, 500)
+    assert [call.args[0].count() for call in sized.call_args_list] == [3000]
+    assert_same_rows(chosen, cells.finest_grids(cells.grid_sizes(table, group, 5, 500), group, 500))
