@@ -6,7 +6,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, combinations_with_replacement, compress, product, starmap
+from itertools import batched, combinations_with_replacement, compress, groupby, product, starmap
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,11 @@ ROUNDING, NO_INERTIA = 1e-13, 1e-18
 # So many points are worked on at a time, which keeps their distances in the processor's cache.
 _TILE = 256
 
-# Ledgers of equal size are fitted as one stack of up to this many points, or else singly.
-_STACK_POINTS = 1024
+# Ledgers of like size are fitted as one stack of up to this many points, or else singly.
+_STACK_POINTS = 8192
+
+# Seeding holds the distances to all its trials, so it takes only this many points of a stack.
+_SEEDED_POINTS = 1024
 
 # Up to this many points, a ledger's distances are quicker to take directly than in tiles.
 _FEW_POINTS = 96
@@ -36,7 +40,7 @@ _FEW_POINTS = 96
 # Results take many times their size as Python objects, so only this many wait to be packed.
 _HELD_RESULTS = 128
 
-# Keeps the spare centres of a run with fewer clusters from attracting anything.
+# Further than any cluster can be.
 _FAR = 1e300
 
 
@@ -96,25 +100,34 @@ def per_batch(function: Callable, result_type: str, *columns: str) -> Column:
 
 def counted(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The values, labels and weights of the distinct points, sorted so that row order is moot."""
-    points = points[np.lexsort(points.T[::-1])]
-    (firsts,) = np.append(True, (points[1:] != points[:-1]).any(axis=1)).nonzero()
-    return points[firsts, :-1], points[firsts, -1], np.diff(firsts, append=float(len(points)))
+    points, is_edge = points[np.lexsort(points.T[::-1])], np.ones(len(points) + 1, bool)
+    (points[1:] != points[:-1]).any(axis=1, out=is_edge[1:-1])
+    (edges,) = is_edge.nonzero()
+    distinct = points[edges[:-1]]
+    return distinct[:, :-1], distinct[:, -1], (edges[1:] - edges[:-1]).astype(float)
 
 
 def stacks(ledgers: Sequence[tuple]) -> Iterator[tuple]:
-    """Stack the ledgers of `(points, scale, ks)` with the same `ks` and as many distinct points.
+    """Stack the ledgers of `(points, scale, ks)` with the same `ks` and about as many points.
 
     Yields their `ks`, and arrays of their places in `ledgers`, values, weights and scales. For a
     few dozen points, calling NumPy costs more than its arithmetic, so a stack shares the calls.
+    A ledger is filled up by under an eighth, with weightless copies of its last point.
     """
     alike = defaultdict(list)
     for place, (points, scale, ks) in enumerate(ledgers):
         if ks:
             values, _, weights = counted(points)
-            alike[len(values), *ks].append((place, values, weights, scale))
+            step = 1 << max(len(values).bit_length() - 4, 0) if len(values) > max(ks) else 1
+            alike[len(values) + -len(values) % step, *ks].append((place, values, weights, scale))
     for (size, *ks), members in alike.items():
-        for part in _tiles(len(members), max(_STACK_POINTS // size, 1)):
-            yield ks, *map(np.array, zip(*members[part]))
+        members.sort(key=lambda member: len(member[1]))
+        for part in _tiles(len(members), _STACK_POINTS // size):
+            places, values, weights, scales = zip(*members[part])
+            counts, slots = np.array([[len(own)] for own in values]), np.arange(size)
+            rows = counts.cumsum(axis=0) - counts + np.minimum(slots, counts - 1)
+            values, weights = np.concatenate(values)[rows], np.concatenate(weights)[rows]
+            yield ks, np.array(places), values, weights * (slots < counts), np.array(scales)
 
 
 def seed(
@@ -130,22 +143,25 @@ def seed(
 
     There are never more centres than points.
     """
-    origin, sizes = _middle(values), np.minimum(ks, values.shape[1])
-    scaled = (values - origin) * scale[:, None]
     draws = np.random.default_rng(random_seed).random((max(ks), starts, 2 + int(np.log(max(ks)))))
-    seeds, potential = _spread_seeds(scaled, weights, draws[: sizes.max()])
-    unused = np.where(np.arange(sizes.max()) < sizes.repeat(starts)[:, None], 0.0, _FAR)
-    centres = np.tile(seeds, (1, len(ks), 1, 1))
-    inertia = _advance(scaled, weights, centres, unused, iterations, 1e-6 * potential + NO_INERTIA)
-    # Rounding keeps noise in the last bits from deciding either order.
-    spare = np.broadcast_to(unused, centres.shape[:-1])
-    order = np.lexsort([*np.moveaxis(centres.round(9), -1, 0)[::-1], spare])
-    costs = np.log(inertia + NO_INERTIA).round(8)
-    ledgers, runs, _ = np.indices(order.shape, sparse=True)
-    found = centres[ledgers, runs, order] / np.where(scale, scale, 1)[:, None, None]
-    found += origin[:, None]
-    by_k = zip(_tiles(len(unused), starts), sizes, strict=True)
-    return [(found[:, own, :size], costs[:, own]) for own, size in by_k]
+    drawn = []
+    for own, count in _unfilled(weights):
+        origin = _middle(values[own, :count])
+        scaled = (values[own] - origin) * scale[own, None]
+        seeded = _spread_seeds(scaled[:, :count], weights[own, :count], draws[:count])
+        drawn.append((origin, scaled, *seeded))
+    origin, scaled, seeds, potential = map(np.concatenate, zip(*drawn))
+
+    def advanced(k: int) -> tuple[np.ndarray, np.ndarray]:
+        negligible = 1e-6 * potential + NO_INERTIA
+        centres, inertia = _advance(scaled, weights, seeds[:, :, :k], iterations, negligible)
+        # Rounding keeps noise in the last bits from deciding either order.
+        order = np.lexsort(np.moveaxis(centres.round(9), -1, 0)[::-1])
+        ledgers, runs, _ = np.indices(order.shape, sparse=True)
+        found = centres[ledgers, runs, order] / np.where(scale, scale, 1)[:, None, None]
+        return found + origin[:, None], np.log(inertia + NO_INERTIA).round(8)
+
+    return [advanced(k) for k in ks]
 
 
 def settle(
@@ -192,12 +208,14 @@ def settle_stack(
 
 def stack_scores(scaled: np.ndarray, weights: np.ndarray, labellings: np.ndarray) -> np.ndarray:
     """The exact mean silhouette by ledger of a stack and labelling."""
-    if scaled.shape[1] > _FEW_POINTS:
+    if (size := scaled.shape[1]) > _FEW_POINTS:
         sums = [silhouettes(*own).sum(axis=1) for own in zip(scaled, weights, labellings)]
     else:
         is_own = labellings[:, :, None] == np.arange(labellings.max() + 1)[:, None]
         masses = is_own * weights[:, None, None]
-        summed = masses @ np.sqrt(_squares(scaled[:, None], scaled))[:, None]
+        summed = np.empty(masses.shape)
+        for own in _tiles(len(scaled), _TILE**2 // (size * scaled[0].size)):
+            summed[own] = masses[own] @ np.sqrt(_squares(scaled[own, None], scaled[own]))[:, None]
         scores = _scores(is_own, masses.sum(axis=3, keepdims=True), summed, summed)
         sums = (scores * weights[:, None]).sum(axis=2)
     return sums / weights.sum(axis=1, keepdims=True)
@@ -308,66 +326,91 @@ def _spread_seeds(scaled: np.ndarray, weights: np.ndarray, draws: np.ndarray) ->
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007), and the least mean square it leaves."""
     seeds, (ledgers, starts) = [], np.indices((len(scaled), draws.shape[1]), sparse=True)
     chances, closest = weights[:, None], np.full(weights[:, None].shape, np.inf)
+    # With fewer points than trials, it is quicker to measure each pair once.
+    pairs = _squares(scaled[:, None], scaled) if scaled.shape[1] < draws[1:].size else None
     for drawn in [draws[0, :, :1], *draws[1:]]:
         totals = chances.cumsum(axis=2)[:, :, None]
         picked = (totals > drawn[..., None] * totals[..., -1:]).argmax(axis=3)
-        trials = scaled[ledgers[..., None], picked]
-        squares = np.minimum(_squares(scaled[:, None, None], trials), closest[:, :, None])
+        if pairs is None:
+            squares = _squares(scaled[:, None, None], scaled[ledgers[..., None], picked])
+        else:
+            squares = pairs[ledgers[..., None], picked]
+        np.minimum(squares, closest[:, :, None], out=squares)
         best = (squares @ weights[:, None, :, None])[..., 0].argmin(axis=2)
         closest = squares[ledgers, starts, best]
         chances = closest * weights[:, None]
-        seeds.append(trials[ledgers, starts, best])
+        seeds.append(scaled[ledgers, picked[ledgers, starts, best]])
     return np.stack(seeds, axis=2), chances.sum(axis=2).min(axis=1) / weights.sum(axis=1)
 
 
+def _unfilled(weights: np.ndarray) -> Iterator[tuple[slice, int]]:
+    """A few ledgers of a stack at a time, with the number of weighted points that each has."""
+    for count, run in groupby(enumerate(np.count_nonzero(weights, axis=1)), itemgetter(1)):
+        for some in batched(run, max(_SEEDED_POINTS // count, 1)):
+            yield slice(some[0][0], some[-1][0] + 1), count
+
+
 def _advance(
     scaled: np.ndarray,
     weights: np.ndarray,
-    centres: np.ndarray,
-    unused: np.ndarray,
+    seeds: np.ndarray,
     iterations: int,
     negligible: np.ndarray,
-) -> np.ndarray:
-    """Move the centres of all runs in place, as one matrix product, and return their inertia."""
-    extended = np.concatenate([scaled.mT, np.ones_like(weights)[:, None]], axis=1)
-    weighted, tiles = extended * weights[:, None], _tiles(scaled.shape[1])
-
-    def scores(ledgers: np.ndarray, own: np.ndarray, spare: np.ndarray) -> Iterator[tuple]:
-        """Squared distances by ledger, centre, run and point, less the point's squared length.
-
-        `own` holds the centres by ledger, feature, centre and run.
-        """
-        lengths = (own * own).sum(axis=1) + spare.mT
-        terms = np.concatenate([-2 * own, lengths[:, None]], axis=1)
-        terms = terms.reshape(*terms.shape[:2], -1).mT
-        for tile in tiles:
-            yield tile, (terms @ extended[ledgers, :, tile]).reshape(*lengths.shape, -1)
-
-    running = np.ones(centres.shape[:2], bool)
-    for _ in range(iterations):
-        counts = running.sum(axis=1)
-        if not len(ledgers := np.flatnonzero(counts)):
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and the inertia at which the `seeds` of each ledger and start come to rest."""
+    _, starts, k, width = seeds.shape
+    extended = np.ones((len(scaled), width + 1, scaled.shape[1]))
+    extended[:, :-1] = scaled.mT
+    weighted, centres = extended * weights[:, None], seeds.reshape(-1, k, width).copy()
+    running, before = np.arange(len(centres)), centres.T.copy()
+    inertia, served = np.zeros((2, len(centres)))
+    for remaining in reversed(range(iterations)):
+        # Runs are the last axis here, so that each call to NumPy makes few and long loops.
+        ledgers = running // starts
+        terms = np.concatenate([-2 * before, (before * before).sum(axis=0, keepdims=True)])
+        sums = _assigned_sums(extended, weighted, terms.T, ledgers).T.copy()
+        moved = np.divide(sums[:-1], sums[-1], before.copy(), where=sums[-1] > 0)
+        shifts = ((moved - before) ** 2).max(axis=(0, 1))
+        goes_on = (shifts > negligible[ledgers]) & bool(remaining)
+        inertia[running] = (terms * sums).sum(axis=(0, 1))
+        served[running] = sums[-1].sum(axis=0) * (shifts == 0)
+        centres[running[~goes_on]] = moved.T[~goes_on]
+        running, before = running[goes_on], moved.compress(goes_on, axis=2)
+        if not len(running):
             break
-        # A ledger with fewer running starts than another fills up with some that stay as they are.
-        runs = np.argsort(~running[ledgers], stable=True)[:, : counts.max()]
-        place, sums = (ledgers[:, None], runs), 0
-        before = centres[place].swapaxes(1, 3).copy()
-        for tile, found in scores(ledgers, before, unused[runs]):
-            members = np.equal(found, found.min(axis=1, keepdims=True)).astype(float)
-            sums += weighted[ledgers, :, tile] @ members.reshape(len(found), -1, found.shape[3]).mT
-        sums = sums.reshape(len(ledgers), -1, *before.shape[2:])
-        moves = (sums[:, -1:] > 0) & running[place][:, None, None]
-        moved = np.where(moves, sums[:, :-1] / np.where(moves, sums[:, -1:], 1), before)
-        centres[place] = moved.swapaxes(1, 3)
-        running[place] = ((moved - before) ** 2).max(axis=(1, 2)) > negligible[ledgers, None]
-    inertia, listed = 0, centres.reshape(-1, centres.shape[3])
-    firsts = np.arange(0, len(listed), centres.shape[2]).reshape(*running.shape, 1)
-    for tile, found in scores(np.arange(len(scaled)), centres.swapaxes(1, 3).copy(), unused):
-        gaps = listed.take(firsts + found.argmin(axis=1), axis=0)
-        gaps -= scaled[:, None, tile]
-        squares = np.square(gaps, out=gaps).reshape(*running.shape, -1)
-        inertia += squares @ weights[:, tile, None].repeat(gaps.shape[3], axis=1)
-    return inertia[..., 0]
+    lengths = np.einsum("lfn,lfn->l", extended[:, :-1], weighted[:, :-1]).repeat(starts)
+    inertia += lengths
+    # The last sums give the inertia, unless centres moved, a point tied, or rounding would show.
+    is_known = (served == weights.sum(axis=1).repeat(starts)) & (inertia > 1e-3 * lengths)
+    (unknown,) = (~is_known).nonzero()
+    for part in _tiles(len(unknown), _TILE**2 // (k * scaled[0].size)):
+        own, ledgers = unknown[part], unknown[part] // starts
+        squares = _squares(extended[ledgers, None, :-1].mT, centres[own])
+        inertia[own] = (squares.min(axis=1) * weights[ledgers]).sum(axis=1)
+    return centres.reshape(seeds.shape), inertia.reshape(-1, starts)
+
+
+def _assigned_sums(
+    extended: np.ndarray, weighted: np.ndarray, terms: np.ndarray, ledgers: np.ndarray
+) -> np.ndarray:
+    """By run and centre: the sum of its `weighted` points. Runs are in the order of `ledgers`.
+
+    A centre's `terms` times an `extended` point is their squared distance, less the point's squared
+    length. Ledgers with equally many runs share each call.
+    """
+    k, size, listed = terms.shape[1], extended.shape[2], terms.reshape(-1, terms.shape[2])
+    sums, peers = np.empty(listed.shape), np.bincount(ledgers)[ledgers]
+    clusters = np.arange(k)[:, None]
+    for n_runs in np.bincount(peers).nonzero()[0].tolist():
+        (runs,) = (peers == n_runs).nonzero()
+        rows = (runs.reshape(-1, 1, n_runs) * k + clusters).reshape(-1, k * n_runs)
+        owners = ledgers[runs[::n_runs]]
+        for part in _tiles(len(rows), _TILE**2 // (k * n_runs * size)):
+            found = listed.take(rows[part], axis=0) @ extended.take(owners[part], axis=0)
+            members = found.reshape(len(found), k, -1)
+            np.equal(members, members.min(axis=1, keepdims=True), out=members)
+            sums[rows[part]] = members.reshape(found.shape) @ weighted.take(owners[part], axis=0).mT
+    return sums.reshape(terms.shape)
 
 
 def _summed_distances(points: np.ndarray, masses: np.ndarray) -> np.ndarray:
@@ -409,4 +452,5 @@ def _middle(points: np.ndarray) -> np.ndarray:
 
 
 def _tiles(count: int, size: int = _TILE) -> list[slice]:
+    size = max(size, 1)
     return [slice(start, start + size) for start in range(0, count, size)]

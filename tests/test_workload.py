@@ -2,12 +2,13 @@
 
 from unittest import mock
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering import cells
+from pennytrail.operators.clustering import KMeans, cells, kmeans
 from pennytrail.operators.clustering.points import Space
 from pennytrail.sources.scratch import materialize
-from tests.support import assert_same_rows, settings, values
+from tests.support import assert_same_rows, is_close, settings, values
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2m"}
 
@@ -38,3 +39,19 @@ def test_fine_grids_are_sized_only_for_the_groups_that_can_use_them(spark):
         chosen = cells.chosen_grids(table, coarse.withColumn("budget", F.lit(500)), group, 5, 500)
     assert [call.args[0].count() for call in sized.call_args_list] == [3000]
     assert_same_rows(chosen, cells.finest_grids(cells.grid_sizes(table, group, 5, 500), group, 500))
+
+
+def test_ledgers_of_like_size_share_their_passes_and_keep_their_own_fits():
+    random, model, ledgers = np.random.default_rng(3), KMeans(), []
+    for size in range(65, 73):
+        own = np.exp(random.normal(size=(size, 5)))
+        ledgers.append((np.column_stack([own, np.zeros(size)]), 1 / own.std(axis=0), [2, 3, 4, 5]))
+    seeding = mock.Mock(wraps=model._seeding)
+    together = dict(kmeans._short_fits(seeding, model._rules, True, ledgers))
+    assert seeding.call_count == 1
+    for place, (points, scale, ks) in enumerate(ledgers):
+        own = np.unique(points[:, :-1], axis=0)
+        unfilled = ks, np.array([0]), own[None], np.ones((1, len(own))), scale[None]
+        with mock.patch.object(kmeans, "stacks", return_value=[unfilled]):
+            ((_, alone),) = kmeans._short_fits(seeding, model._rules, True, [])
+        assert is_close(list(map(list, together[place])), list(map(list, alone)))
