@@ -38,6 +38,10 @@ _REFINEMENT = 4
 # Points meet the cells in blocks of about this many, which the clusters of a fit divide up.
 _BLOCK_POINTS = 16384
 
+# From this many rows on, an attempt begins with one block. If that leaves this multiple of the
+# error in doubt, the other blocks wait for the next, finer cells.
+_TRIAL_ROWS, _HOPELESS = 1 << 21, 1.1
+
 # Up to this many numbers, the cells travel to the blocks, so that all tasks share one ledger.
 _BROADCAST_NUMBERS = 1 << 22
 
@@ -87,7 +91,8 @@ def bracketed_scores(
     All clusterings share each attempt, and only those still in doubt take part in the next.
     """
     sizes = cells.grid_sizes(labelled, CLUSTER, points.width, _FEWEST_CELLS, cells.COARSE_LEVELS)
-    sizes = materialize(sizes.join(points.ledgers.select("ledger", "n_rows"), "ledger"), "grids")
+    sizes, largest = sizes.join(points.ledgers.select("ledger", "n_rows"), "ledger"), Observation()
+    sizes = materialize(sizes.observe(largest, F.max("n_rows").alias("n_rows")), "grids")
     if fits is None:
         counts = sizes.select("ledger", "label", "n_points")
         no_centres = F.array().cast("array<double>").alias("centres")
@@ -97,8 +102,7 @@ def bracketed_scores(
         fits = fits.select(*CLUSTERING, "scale", F.flatten("centres").alias("centres"))
     blocks = materialize(_blocks(points, counts), "blocks", **LONG_ROWS)
     budget = F.greatest(_FIRST_DISTANCES / F.col("n_rows"), F.lit(_FEWEST_CELLS))
-    doubt = F.greatest(F.col("score_sum") - F.col("least"), F.col("most") - F.col("score_sum"))
-    excess, together = doubt - error * F.col("n_rows"), Window.partitionBy(*CLUSTERING)
+    excess, together = _doubt() - error * F.col("n_rows"), Window.partitionBy(*CLUSTERING)
     of_a_cluster = F.max(excess - error * F.col("n_rows")).over(together)
     worst = F.greatest(F.sum(excess).over(together), of_a_cluster)
     in_doubt = F.coalesce(~F.isnan(worst) & (worst > 0), F.lit(False))
@@ -107,13 +111,41 @@ def bracketed_scores(
         pending = pending.withColumn("budget", budget * _REFINEMENT ** len(settled))
         grids = cells.chosen_grids(labelled, pending, CLUSTER, points.width, _FEWEST_CELLS)
         summary = cells.cells_of(labelled, grids, CLUSTER, points.width)
-        found, seen = _brackets(blocks, summary, fits, points.width), Observation()
-        found = found.withColumn("in_doubt", in_doubt).observe(seen, F.max("in_doubt").alias("any"))
+        listed, put_off = _listed(summary, fits, points.width), sizes.select(CLUSTERING).limit(0)
+        if (largest.get["n_rows"] or 0) >= _TRIAL_ROWS:
+            put_off = _too_coarse(blocks, listed, sizes, error)
+            # These are a few per million rows at most. A join would lose the hint to broadcast.
+            names = [f"{ledger} {k}" for ledger, k in put_off.collect()]
+            listed = listed.where(~F.concat_ws(" ", *CLUSTERING).isin(names))
+        found, seen = _brackets(blocks, listed).withColumn("in_doubt", in_doubt), Observation()
+        put_off = put_off.withColumn("in_doubt", F.lit(True))
+        found = found.unionByName(put_off, allowMissingColumns=True)
+        found = found.observe(seen, F.max("in_doubt").alias("any"))
         found = materialize(found, "brackets")
         settled.append(found.where("NOT in_doubt").select(*CLUSTER, "n_rows", "score_sum"))
         if not seen.get["any"]:
             return reduce(DataFrame.union, settled)
-        pending = sizes.join(found.where("in_doubt"), CLUSTER, "semi")
+        pending = sizes.join(found.where("in_doubt"), CLUSTERING, "semi")
+
+
+def _doubt() -> Column:
+    return F.greatest(F.col("score_sum") - F.col("least"), F.col("most") - F.col("score_sum"))
+
+
+def _too_coarse(blocks: DataFrame, listed: DataFrame, sizes: DataFrame, error: float) -> DataFrame:
+    """Each `CLUSTERING` of a very large ledger whose first blocks show that its cells won't do.
+
+    This only spares an attempt. Every score still comes from an attempt over all blocks.
+    """
+    sizes = sizes.where(F.col("n_rows") >= _TRIAL_ROWS)
+    trial = _brackets(blocks.where("block = 0").join(sizes, "ledger", "semi"), listed)
+    doubts = (
+        trial.select(*CLUSTER, (_doubt() / F.col("n_rows")).alias("doubt"))
+        .join(sizes, CLUSTER)
+        .groupBy(*CLUSTERING)
+        .agg(F.expr("nanvl(sum(doubt * n_points / n_rows), 0D) AS doubt"))
+    )
+    return materialize(doubts.where(F.col("doubt") > _HOPELESS * error).drop("doubt"), "trials")
 
 
 def _blocks(points: Points, counts: DataFrame) -> DataFrame:
@@ -126,14 +158,17 @@ def _blocks(points: Points, counts: DataFrame) -> DataFrame:
     return distinct.groupBy(*group).agg(listed)
 
 
-def _brackets(blocks: DataFrame, summary: DataFrame, fits: DataFrame, width: int) -> DataFrame:
-    """Per `CLUSTER`: `n_rows`, and the `least`, likeliest (`score_sum`) and `most` total score."""
+def _listed(summary: DataFrame, fits: DataFrame, width: int) -> DataFrame:
+    """Each of the `fits` with its `cells` as one flat array, stored for joining to the blocks."""
     cell, seen = F.array(*axes("z{0}", width), "weight", "variance", "label"), Observation()
     listed = summary.groupBy(*CLUSTERING).agg(F.flatten(F.collect_list(cell)).alias("cells"))
     listed = listed.join(fits, CLUSTERING).observe(seen, F.sum(F.size("cells")).alias("numbers"))
     listed = materialize(listed, "cells", **LONG_ROWS)
-    if (seen.get["numbers"] or 0) <= _BROADCAST_NUMBERS:
-        listed = F.broadcast(listed)
+    return F.broadcast(listed) if (seen.get["numbers"] or 0) <= _BROADCAST_NUMBERS else listed
+
+
+def _brackets(blocks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per `CLUSTER`: `n_rows`, and the `least`, likeliest (`score_sum`) and `most` total score."""
     bounds = "label: int, n_rows: bigint, least: double, score_sum: double, most: double"
     found = per_ledger(brackets, f"array<struct<{bounds}>>", "label", "centres", "cells")
     return (

@@ -5,8 +5,9 @@ from unittest import mock
 import numpy as np
 from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering import KMeans, cells, kmeans
+from pennytrail.operators.clustering import KMeans, cells, kmeans, silhouette
 from pennytrail.operators.clustering.points import Space
+from pennytrail.operators.ledgers import Ledgers
 from pennytrail.sources.scratch import materialize
 from tests.support import assert_same_rows, is_close, settings, values
 
@@ -55,3 +56,25 @@ def test_ledgers_of_like_size_share_their_passes_and_keep_their_own_fits():
         with mock.patch.object(kmeans, "stacks", return_value=[unfilled]):
             ((_, alone),) = kmeans._short_fits(seeding, model._rules, True, [])
         assert is_close(list(map(list, together[place])), list(map(list, alone)))
+
+
+def test_cells_that_are_plainly_too_coarse_meet_only_the_first_blocks(spark):
+    ledger, label = Ledgers.of(scattered(spark, 6000), keys=()), (F.col("amount") > 0).cast("int")
+
+    def scores_and_attempts(trial_rows):
+        attempts = []
+
+        def counted(rows, label, **options):
+            rows = materialize(rows, label, **options)
+            if label == "brackets":
+                attempts.append(rows.agg(F.sum("n_rows")).first()[0])
+            return rows
+
+        patches = {"materialize": counted, "_TRIAL_ROWS": trial_rows, "_BLOCK_POINTS": 500}
+        with mock.patch.multiple(silhouette, **patches):
+            return silhouette.silhouette_by_label(ledger, label, error=0.003), attempts
+
+    (plain, whole), (tried, spared) = scores_and_attempts(6001), scores_and_attempts(6000)
+    assert whole == [6000] * len(spared)
+    assert (spared[0], spared[-1]) == (None, 6000)
+    assert_same_rows(tried, plain)
