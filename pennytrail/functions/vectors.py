@@ -64,6 +64,26 @@ def nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def nearest_of(features: Sequence[str], centroids: str, scale: str, most: int) -> Column:
+    """`nearest` of `distances_to` up to `most` centroids, for columns; null if incomplete.
+
+    Without a lambda to fall back on, this is compiled together with the steps around it, so the
+    centroids are never copied into each row.
+    """
+
+    def distance(cluster: int) -> str:
+        squares = (
+            f"pow((`{name}` - get(get({centroids}, {cluster}), {axis})) * get({scale}, {axis}), 2D)"
+            for axis, name in enumerate(features)
+        )
+        return f"sqrt({' + '.join(squares)})"
+
+    # A distance that is named twice gets a method of its own, which is short enough for the JIT.
+    distances = ", ".join(map(distance, range(max(most, 2))))
+    place = F.expr(f"int(array_position(array({distances}), least({distances})))")
+    return place - F.when(is_complete(features), 1)
+
+
 def ranked(distances: Column) -> Column:
     """(distance, cluster) pairs, nearest first; ties go to the lowest cluster."""
     return F.sort_array(

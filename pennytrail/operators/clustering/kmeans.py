@@ -38,6 +38,9 @@ _FITS = (
 # What a row needs of its ledger's best fit.
 _MODEL = ("k", "silhouette", "centres", "centroids", "scale")
 
+# Up to this many clusters times features, a row's distances are spelled out as generated code.
+_SPELLED_TERMS = 64
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -47,12 +50,13 @@ class Segmentation:
     fitted) and `fits`. Each fit has its `k`, the `centres` whose nearness decides a row's cluster,
     the clusters' means as `centroids`, their `sizes`, its `inertia` and `silhouette`, and whether
     it `converged`. Centres and centroids are in original units, and equal once no row changes
-    cluster.
+    cluster. Rows are assigned faster if `largest_k`, which no fit exceeds, is known.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     features: tuple[str, ...] = FEATURES
+    largest_k: int | None = None
 
     def without_short_fits(self) -> Segmentation:
         """Leave out the fits that have fewer clusters than their k, for lack of distinct rows."""
@@ -128,6 +132,9 @@ class Segmentation:
 
     def with_cluster(self, rows: DataFrame) -> DataFrame:
         """Add `cluster` to rows that carry a fit's `centres` and `scale`; null if incomplete."""
+        if self.largest_k and self.largest_k * len(self.features) <= _SPELLED_TERMS:
+            cluster = vectors.nearest_of(self.features, "centres", "scale", self.largest_k)
+            return rows.withColumn("cluster", cluster)
         vector = F.when(vectors.is_complete(self.features), F.array(*self.features))
         distances = vectors.distances_to("_vector", "centres", "scale")
         return (
@@ -177,8 +184,7 @@ class KMeans:
 
     def fit(self, ledgers: Ledgers) -> Segmentation:
         """Fit every ledger on its rows that have all the features, and store the models."""
-        table = distil(ledgers.rows.sparkSession, "fits", lambda: self.plan(ledgers))
-        return Segmentation(table, ledgers.keys, self._features_of(ledgers))
+        return self._stored(ledgers)
 
     def cluster(self, ledgers: Ledgers) -> tuple[Segmentation, Ledgers]:
         """`fit`, and `Segmentation.assign` of the same rows, which are computed only once.
@@ -187,10 +193,8 @@ class KMeans:
         """
         keys, ledgers = ledgers.keys, ledgers.stored(oversized_only=True)
         own = F.collect_list(F.struct(*ledgers.parts[0].drop(*keys).columns)).alias("members")
-        spark = ledgers.rows.sparkSession
-        table = distil(spark, "fits", lambda: self.plan(ledgers, own), **LONG_ROWS)
-        whole = Segmentation(table, keys, self._features_of(ledgers))
-        models = replace(whole, table=table.drop("members"))
+        whole = self._stored(ledgers, own, **LONG_ROWS)
+        models = replace(whole, table=whole.table.drop("members"))
         clustered = models.assign(replace(ledgers, regular=None))
         if ledgers.regular is None:
             return models, clustered
@@ -241,6 +245,16 @@ class KMeans:
         seeded = summaries.join(tasks, "ledger").withColumn("runs", runs)
         return seeded.select("ledger", "scale", F.inline("runs"))
 
+    def _stored(self, ledgers: Ledgers, *gathered: Column, **options: str) -> Segmentation:
+        """Compute `plan` now. `options` go to the Parquet writer."""
+        spark = ledgers.rows.sparkSession
+        table = distil(spark, "fits", lambda: self.plan(ledgers, *gathered), **options)
+        if isinstance(self.k, str):
+            largest_k = None
+        else:
+            largest_k = max(self.k, default=None) if isinstance(self.k, range) else self.k
+        return Segmentation(table, ledgers.keys, self._features_of(ledgers), largest_k)
+
     def _long_fit(self, points: Points, tasks: DataFrame) -> DataFrame:
         """Each oversized `ledger` with its `fits`. Every k and start is a row of the same plans."""
         runs = lloyd.iterate(points, self.seeds(points, tasks), self._rules)

@@ -1,11 +1,13 @@
 """Fitting does no work twice, shares it among the tasks, and holds little at a time."""
 
+import re
 from unittest import mock
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pennytrail.operators.clustering import KMeans, cells, kmeans, silhouette
+from pennytrail.operators.clustering import KMeans, Segmentation, cells, kmeans, silhouette
 from pennytrail.operators.clustering.points import Space
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.sources.scratch import materialize
@@ -25,6 +27,10 @@ def largest_task(rows):
     return max(values(rows.groupBy(F.spark_partition_id()).count(), "count", "count"))
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_table_that_one_task_wrote_is_read_by_many(spark):
     with settings(spark, SMALL_SPLITS):
         assert largest_task(materialize(scattered(spark, 300_000), "ledgers")) < 100_000
@@ -58,6 +64,20 @@ def test_ledgers_of_like_size_share_their_passes_and_keep_their_own_fits():
         assert is_close(list(map(list, together[place])), list(map(list, alone)))
 
 
+def assert_assigned_in_generated_code(model, rows):
+    rows = rows.withColumn("amount", F.expr("IF(line_id % 9 = 0, NULL, amount)"))
+    segmentation, clustered = model.cluster(Ledgers.of(rows))
+    assert not re.search(r"lambdafunction\(SQRT", plan_of(clustered.rows))
+    general = Segmentation(segmentation.table, segmentation.keys).assign(Ledgers.of(rows)).rows
+    assert re.search(r"lambdafunction\(SQRT", plan_of(general))
+    assert values(clustered.rows, "cluster") == values(general, "cluster")
+
+
+@pytest.mark.parametrize("k", [1, 7, range(2, 6)])
+def test_rows_get_their_cluster_in_generated_code(spark, k):
+    assert_assigned_in_generated_code(KMeans(k=k), scattered(spark, 200, 25))
+
+
 def test_cells_that_are_plainly_too_coarse_meet_only_the_first_blocks(spark):
     ledger, label = Ledgers.of(scattered(spark, 6000), keys=()), (F.col("amount") > 0).cast("int")
 
