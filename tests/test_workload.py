@@ -11,6 +11,7 @@ from pennytrail.operators.clustering import KMeans, Segmentation, cells, kmeans,
 from pennytrail.operators.clustering.points import Space
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.sources.scratch import materialize
+from pennytrail.sources.store import Store
 from tests.support import assert_same_rows, is_close, settings, values
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2m"}
@@ -78,6 +79,13 @@ def test_rows_get_their_cluster_in_generated_code(spark, k):
     assert_assigned_in_generated_code(KMeans(k=k), scattered(spark, 200, 25))
 
 
+def test_all_tasks_share_a_large_ledger_that_lies_in_one_file_of_a_store(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "history"), ["account_id"])
+    history = Ledgers.of(store.replace(scattered(spark, 300_000)))
+    with settings(spark, SMALL_SPLITS):
+        assert largest_task(history.stored(oversized_only=True).oversized) < 100_000
+
+
 def test_cells_that_are_plainly_too_coarse_meet_only_the_first_blocks(spark):
     ledger, label = Ledgers.of(scattered(spark, 6000), keys=()), (F.col("amount") > 0).cast("int")
 
