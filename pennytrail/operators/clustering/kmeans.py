@@ -250,7 +250,7 @@ class KMeans:
         spark = ledgers.rows.sparkSession
         table = distil(spark, "fits", lambda: self.plan(ledgers, *gathered), **options)
         if isinstance(self.k, str):
-            largest_k = None
+            largest_k = table.agg(F.max(F.array_max("fits.k"))).first()[0]
         else:
             largest_k = max(self.k, default=None) if isinstance(self.k, range) else self.k
         return Segmentation(table, ledgers.keys, self._features_of(ledgers), largest_k)

@@ -106,3 +106,8 @@ def test_cells_that_are_plainly_too_coarse_meet_only_the_first_blocks(spark):
     assert whole == [6000] * len(spared)
     assert (spared[0], spared[-1]) == (None, 6000)
     assert_same_rows(tried, plain)
+
+
+def test_rows_get_their_cluster_in_generated_code_where_each_ledger_has_its_own_k(spark):
+    rows = scattered(spark, 200, 8).withColumn("own_k", F.expr("int(nullif(account_id, 0))"))
+    assert_assigned_in_generated_code(KMeans(k="own_k"), rows)
