@@ -13,7 +13,7 @@ from pennytrail.plans.books import Books
 from pennytrail.plans.workspace import Stage
 from pennytrail.schema import ACCOUNT, DEFAULT_BUDGET, FEATURES, SPEND_COLUMNS
 from pennytrail.sources.model_json import parse_models
-from pennytrail.sources.scratch import distil, scratch_scope
+from pennytrail.sources.scratch import distil, materialize, scratch_scope
 from pennytrail.sources.tables import read_table
 
 __all__ = [
@@ -200,7 +200,8 @@ def explain_assignment(
 def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save `models`, then classify new expenses with the models as loaded back."""
     books = Books.at(spark, data_dir, output_dir)
-    models = trained_models(books)
+    # Scoring and the result both look the models up, and would each parse the JSON again.
+    models = materialize(scoring.model_parts(trained_models(books)), "models")
     scores = publish_scores(books.stage(*TRAINING_INPUTS, "score_requests"), models)
     centroids = F.when(F.col("status") == scoring.SCORED, F.col("centroids")).alias("centroids")
     outcome = ("cluster", "distance", "category", "model_budget")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pennytrail.operators.clustering import KMeans, Segmentation, cells, kmeans, silhouette
 from pennytrail.operators.clustering.points import Space
 from pennytrail.operators.ledgers import Ledgers
+from pennytrail.plans import models
 from pennytrail.sources.scratch import materialize
 from pennytrail.sources.store import Store
-from tests.support import assert_same_rows, is_close, settings, values
+from tests.support import assert_same_rows, deliver, is_close, settings, values
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2m"}
 
@@ -111,3 +112,16 @@ def test_cells_that_are_plainly_too_coarse_meet_only_the_first_blocks(spark):
 def test_rows_get_their_cluster_in_generated_code_where_each_ledger_has_its_own_k(spark):
     rows = scattered(spark, 200, 8).withColumn("own_k", F.expr("int(nullif(account_id, 0))"))
     assert_assigned_in_generated_code(KMeans(k="own_k"), rows)
+
+
+def test_fresh_models_are_parsed_once_for_scoring_and_for_the_result(spark, tmp_path):
+    # Expenses made up for the test.
+    expense = {"account_id": 1, "expense_name": "tea", "txn_time": "10:00"}
+    data_dir = deliver(
+        tmp_path,
+        history_expenses=[expense | {"line_id": n, "amount": str(n * n)} for n in range(1, 7)],
+        score_requests=[expense | {"request_id": 1, "amount": "4"}],
+    )
+    result = models.train_and_score(spark, data_dir)
+    assert "model_json" not in plan_of(result)
+    assert values(result, "status", "request_id") == ["scored"]
