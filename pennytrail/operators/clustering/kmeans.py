@@ -23,6 +23,7 @@ from pennytrail.operators.clustering.silhouette import (
 from pennytrail.operators.features import available_features
 from pennytrail.operators.ledgers import DEFAULT_TASK_ROWS, Ledgers
 from pennytrail.schema import FEATURES
+from pennytrail.session import small_batches
 from pennytrail.sources.scratch import LONG_ROWS, distil, materialize
 
 TOO_FEW_ROWS = "Too few complete rows to cluster."
@@ -248,7 +249,8 @@ class KMeans:
     def _stored(self, ledgers: Ledgers, *gathered: Column, **options: str) -> Segmentation:
         """Compute `plan` now. `options` go to the Parquet writer."""
         spark = ledgers.rows.sparkSession
-        table = distil(spark, "fits", lambda: self.plan(ledgers, *gathered), **options)
+        with small_batches(spark):
+            table = distil(spark, "fits", lambda: self.plan(ledgers, *gathered), **options)
         if isinstance(self.k, str):
             largest_k = table.agg(F.max(F.array_max("fits.k"))).first()[0]
         else:

@@ -23,6 +23,7 @@ from pennytrail.operators.clustering.kernels import brackets, counted, per_ledge
 from pennytrail.operators.clustering.points import Points, Space, axes
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import FEATURES
+from pennytrail.session import small_batches
 from pennytrail.sources.scratch import LONG_ROWS, materialize
 
 SILHOUETTE_ERROR = 0.01
@@ -121,7 +122,8 @@ def bracketed_scores(
         put_off = put_off.withColumn("in_doubt", F.lit(True))
         found = found.unionByName(put_off, allowMissingColumns=True)
         found = found.observe(seen, F.max("in_doubt").alias("any"))
-        found = materialize(found, "brackets")
+        with small_batches(found.sparkSession):
+            found = materialize(found, "brackets")
         settled.append(found.where("NOT in_doubt").select(*CLUSTER, "n_rows", "score_sum"))
         if not seen.get["any"]:
             return reduce(DataFrame.union, settled)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,15 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A Python worker holds about three batches at its peak, and Spark's own limit is 64 MB for each.
+SMALL_BATCH_BYTES = 8 << 20
+
+_lock = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_limits: dict[SparkSession, str | None] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,3 +39,26 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python in batches of at most `SMALL_BATCH_BYTES` while the block runs.
+
+    Blocks may overlap, also in threads. The session has its own limit back when the last one ends.
+    """
+    with _lock:
+        if not _open_blocks[spark]:
+            _own_limits[spark] = spark.conf.get(ARROW_BATCH_SETTING, None)
+            spark.conf.set(ARROW_BATCH_SETTING, SMALL_BATCH_BYTES)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            if others := _open_blocks.pop(spark) - 1:
+                _open_blocks[spark] = others
+            elif (limit := _own_limits.pop(spark)) is None:
+                spark.conf.unset(ARROW_BATCH_SETTING)
+            else:
+                spark.conf.set(ARROW_BATCH_SETTING, limit)

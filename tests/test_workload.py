@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pennytrail import session
 from pennytrail.operators.clustering import KMeans, Segmentation, cells, kmeans, silhouette
 from pennytrail.operators.clustering.points import Space
 from pennytrail.operators.ledgers import Ledgers
@@ -125,3 +126,39 @@ def test_fresh_models_are_parsed_once_for_scoring_and_for_the_result(spark, tmp_
     result = models.train_and_score(spark, data_dir)
     assert "model_json" not in plan_of(result)
     assert values(result, "status", "request_id") == ["scored"]
+
+
+def largest_batch(spark, fit):
+    """The most points that a worker is given at once while `fit` runs, with batches of 50 kB."""
+    store, sizes = kmeans.distil, []
+
+    def report_points(_seeding, _rules, _scored, ledgers):
+        n_points = sum(len(points) for points, _, _ in ledgers)
+        return enumerate([[(n_points, [], [], [], 0.0, True, 0.0)]] * len(ledgers))
+
+    def measured(*arguments, **options):
+        table = store(*arguments, **options)
+        sizes.append(table.agg(F.max(F.array_max("fits.k"))).first()[0])
+        return table
+
+    with (
+        mock.patch.multiple(kmeans, _short_fits=report_points, distil=measured),
+        mock.patch.object(session, "SMALL_BATCH_BYTES", 50_000),
+    ):
+        fit(Ledgers.of(scattered(spark, 40_000, 400).withColumn("txn_time", F.lit("10:00"))))
+    return max(sizes)
+
+
+def test_a_worker_gets_a_bounded_batch_of_ledgers_to_fit(spark):
+    # A point takes 48 bytes, and a batch ends with the ledger that fills it.
+    assert 100 <= largest_batch(spark, KMeans().fit) <= 1200
+
+
+def test_the_session_has_its_own_batch_limit_back_after_overlapping_fits(spark):
+    first, second = session.small_batches(spark), session.small_batches(spark)
+    with settings(spark, {session.ARROW_BATCH_SETTING: 123_456_789}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(session.ARROW_BATCH_SETTING) == str(session.SMALL_BATCH_BYTES)
+        assert spark.conf.get(session.ARROW_BATCH_SETTING) == "123456789"
