@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pennytrail import session
+from pennytrail.operators import training
 from pennytrail.operators.clustering import KMeans, Segmentation, cells, kmeans, silhouette
 from pennytrail.operators.clustering.points import Space
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.plans import models
+from pennytrail.schema import FEATURES
 from pennytrail.sources.scratch import materialize
 from pennytrail.sources.store import Store
 from tests.support import assert_same_rows, deliver, is_close, settings, values
@@ -162,3 +164,7 @@ def test_the_session_has_its_own_batch_limit_back_after_overlapping_fits(spark):
             first.__exit__(None, None, None)
             assert spark.conf.get(session.ARROW_BATCH_SETTING) == str(session.SMALL_BATCH_BYTES)
         assert spark.conf.get(session.ARROW_BATCH_SETTING) == "123456789"
+
+
+def test_a_worker_gets_a_bounded_batch_of_ledgers_to_train(spark):
+    assert 100 <= largest_batch(spark, training.train) <= 1200
