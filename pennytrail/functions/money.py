@@ -6,7 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pennytrail.functions.text import number
-from pennytrail.schema import DEFAULT_BUDGET, EXTRAORDINARY, MICRO, PRIMARY, SPEND_COLUMNS
+from pennytrail.schema import (
+    CATEGORIES,
+    DEFAULT_BUDGET,
+    EXTRAORDINARY,
+    MICRO,
+    PRIMARY,
+    SPEND_COLUMNS,
+)
 
 
 def usable_budget(
@@ -36,9 +43,11 @@ def spend_totals(amount: str = "amount", category: str = "category") -> list[Col
     too. Unknown labels count in the total only.
     """
     value, label = F.col(amount), F.col(category)
+    # Lower-casing is slow, and the rules' own categories have no need of it.
+    lowered = F.when(label.isin(*CATEGORIES), label).otherwise(F.lower(label))
     parts = (
         value,
-        F.when(F.lower(label).contains(MICRO), value),
+        F.when(lowered.contains(MICRO), value),
         F.when(label == PRIMARY, value),
         F.when(label == EXTRAORDINARY, value),
     )

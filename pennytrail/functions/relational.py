@@ -77,6 +77,13 @@ def filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     single column of whole numbers is therefore sized up at once, as an exact bitmap. If that is
     small enough to broadcast, the rows stay where they are.
     """
+    if (filtered := bitmap_join(rows, keys, how)) is not None:
+        return filtered
+    return splittable_join(rows, keys.distinct(), keys.columns, how)
+
+
+def bitmap_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame | None:
+    """`filtering_join` if that needs no shuffle of the rows, else None."""
     name, *others = keys.columns
     is_whole = (isinstance(side.schema[name].dataType, IntegralType) for side in (rows, keys))
     if not others and all(is_whole):
@@ -87,7 +94,7 @@ def filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if bitmap.count() <= BITMAP_WORDS:
             is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
             return rows.join(F.broadcast(bitmap), is_set, how)
-    return splittable_join(rows, keys.distinct(), keys.columns, how)
+    return None
 
 
 def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:

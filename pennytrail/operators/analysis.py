@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennytrail.functions.relational import bitmap_join
 from pennytrail.functions.screens import screen_of, screened
 from pennytrail.operators import cleaning, features, patterns, summaries
 from pennytrail.operators.ledgers import Ledgers
@@ -24,15 +25,9 @@ def classify_jointly(
 ) -> Ledgers:
     """Conform the rows of `cleaning.stack`, and add their features and category.
 
-    With `only_open`, accounts without open rows are dropped. A screen of the open accounts catches
-    them at the scan, before any shuffle, and the few that slip through go before any other work.
+    With `only_open`, accounts without open rows are dropped.
     """
-    if only_open:
-        ledger = F.xxhash64(*keys)
-        is_open = screen_of(stacked.where(F.col("source") == CURRENT), ledger)
-        stacked = screened(stacked, ledger, is_open)
-    ledgers = Ledgers.of(stacked, keys)
-    ledgers = _with_open_rows(ledgers) if only_open else ledgers
+    ledgers = _with_open_rows(stacked, keys) if only_open else Ledgers.of(stacked, keys)
     return patterns.classify(features.from_conformed(ledgers.transform(cleaning.conform), budget))
 
 
@@ -41,10 +36,18 @@ def open_rows(rows: Ledgers) -> Ledgers:
     return rows.where(F.col("source") == CURRENT)
 
 
-def _with_open_rows(rows: Ledgers) -> Ledgers:
-    """All rows of the accounts whose open ledger is not empty."""
+def _with_open_rows(stacked: DataFrame, keys: Sequence[str]) -> Ledgers:
+    """All rows of the accounts whose open ledger is not empty.
+
+    The others go at the scan, before any shuffle. If the open accounts fit no exact bitmap, a
+    screen takes its place, and the few that slip through go before any other work.
+    """
+    entered, ledger = stacked.where(F.col("source") == CURRENT), F.xxhash64(*keys)
+    if (exact := bitmap_join(stacked, entered.select(*keys), "semi")) is not None:
+        return Ledgers.of(exact, keys)
     return (
-        rows.annotate([], _last_source=F.max("source"))
+        Ledgers.of(screened(stacked, ledger, screen_of(entered, ledger)), keys)
+        .annotate([], _last_source=F.max("source"))
         .where(F.col("_last_source") == CURRENT)
         .drop("_last_source")
     )

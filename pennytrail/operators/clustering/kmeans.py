@@ -23,8 +23,8 @@ from pennytrail.operators.clustering.silhouette import (
 from pennytrail.operators.features import available_features
 from pennytrail.operators.ledgers import DEFAULT_TASK_ROWS, Ledgers
 from pennytrail.schema import FEATURES
-from pennytrail.session import small_batches
-from pennytrail.sources.scratch import LONG_ROWS, distil, materialize
+from pennytrail.session import grouping_in_order, small_batches
+from pennytrail.sources.scratch import LONG_ROWS, PLAIN_VALUES, distil, materialize
 
 TOO_FEW_ROWS = "Too few complete rows to cluster."
 EMPTY_K_RANGE = "No k in the range is at least 2 and below the number of complete rows."
@@ -194,7 +194,7 @@ class KMeans:
         """
         keys, ledgers = ledgers.keys, ledgers.stored(oversized_only=True)
         own = F.collect_list(F.struct(*ledgers.parts[0].drop(*keys).columns)).alias("members")
-        whole = self._stored(ledgers, own, **LONG_ROWS)
+        whole = self._stored(ledgers, own, **LONG_ROWS, **PLAIN_VALUES)
         models = replace(whole, table=whole.table.drop("members"))
         clustered = models.assign(replace(ledgers, regular=None))
         if ledgers.regular is None:
@@ -249,7 +249,7 @@ class KMeans:
     def _stored(self, ledgers: Ledgers, *gathered: Column, **options: str) -> Segmentation:
         """Compute `plan` now. `options` go to the Parquet writer."""
         spark = ledgers.rows.sparkSession
-        with small_batches(spark):
+        with small_batches(spark), grouping_in_order(spark):
             table = distil(spark, "fits", lambda: self.plan(ledgers, *gathered), **options)
         if isinstance(self.k, str):
             largest_k = table.agg(F.max(F.array_max("fits.k"))).first()[0]

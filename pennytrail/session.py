@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -22,13 +22,14 @@ DEFAULT_SETTINGS = {
 }
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SORTED_GROUPS_SETTING = "spark.sql.execution.replaceHashWithSortAgg"
 
 # A Python worker holds about three batches at its peak, and Spark's own limit is 64 MB for each.
 SMALL_BATCH_BYTES = 8 << 20
 
 _lock = Lock()
-_open_blocks: Counter[SparkSession] = Counter()
-_own_limits: dict[SparkSession, str | None] = {}
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def build_session(
@@ -41,24 +42,35 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send rows to Python in batches of at most `SMALL_BATCH_BYTES` while the block runs.
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send rows to Python in batches of at most `SMALL_BATCH_BYTES` while the block runs."""
+    return _setting(spark, ARROW_BATCH_SETTING, SMALL_BATCH_BYTES)
+
+
+def grouping_in_order(spark: SparkSession) -> AbstractContextManager[None]:
+    """Aggregate rows that are sorted by their groups in one pass while the block runs.
 
-    Blocks may overlap, also in threads. The session has its own limit back when the last one ends.
+    To collect them into lists, Spark would otherwise sort them twice more.
     """
+    return _setting(spark, SORTED_GROUPS_SETTING, True)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Blocks may overlap, also in threads. The session has its own value back after the last."""
+    key = spark, name
     with _lock:
-        if not _open_blocks[spark]:
-            _own_limits[spark] = spark.conf.get(ARROW_BATCH_SETTING, None)
-            spark.conf.set(ARROW_BATCH_SETTING, SMALL_BATCH_BYTES)
-        _open_blocks[spark] += 1
+        if not _open_blocks[key]:
+            _own_values[key] = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+        _open_blocks[key] += 1
     try:
         yield
     finally:
         with _lock:
-            if others := _open_blocks.pop(spark) - 1:
-                _open_blocks[spark] = others
-            elif (limit := _own_limits.pop(spark)) is None:
-                spark.conf.unset(ARROW_BATCH_SETTING)
+            if others := _open_blocks.pop(key) - 1:
+                _open_blocks[key] = others
+            elif (own := _own_values.pop(key)) is None:
+                spark.conf.unset(name)
             else:
-                spark.conf.set(ARROW_BATCH_SETTING, limit)
+                spark.conf.set(name, own)

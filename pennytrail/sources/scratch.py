@@ -25,6 +25,13 @@ ROW_GROUP_BYTES = 2 << 20
 # Writer options for rows of up to megabytes. Sizing each keeps a reader's batches small.
 LONG_ROWS = {"parquet.page.size.row.check.min": "1"}
 
+# Writer options for a table that is read once and whole, and so never repays these costs.
+PLAIN_VALUES = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
