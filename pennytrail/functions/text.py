@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
@@ -44,6 +44,14 @@ def number(value: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(parsed) < LARGEST_MAGNITUDE), parsed)
 
 
+def number_in(rows: DataFrame, name: str) -> Column:
+    """The `number` of a column. One that holds numbers already is not spelled out and read back."""
+    if dict(rows.dtypes).get(name) not in ("int", "bigint", "double"):
+        return number(name)
+    value = F.col(name).cast("double")
+    return F.when(F.abs(value) < LARGEST_MAGNITUDE, value)
+
+
 def whole_number(value: Column | str) -> Column:
     """`number`, truncated toward zero."""
     return number(value).cast("bigint")

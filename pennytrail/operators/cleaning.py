@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pennytrail.functions.clock import decimal_hour, month_start
 from pennytrail.functions.relational import named
-from pennytrail.functions.text import as_text, clean_name, number, or_empty, whole_number
+from pennytrail.functions.text import as_text, clean_name, number, number_in, or_empty, whole_number
 from pennytrail.operators.ledgers import Ledgers
 from pennytrail.schema import ACCOUNT, CURRENT, HISTORY, LEDGER_COLUMNS, ensure_columns
 
@@ -29,14 +29,15 @@ def habit_columns() -> dict[str, Column]:
 
 def conform(rows: DataFrame) -> DataFrame:
     """Force the six ledger columns into their storage types. Only `expense_id` can stay null."""
-    return ensure_columns(rows, LEDGER_COLUMNS).withColumns(
+    rows = ensure_columns(rows, LEDGER_COLUMNS)
+    return rows.withColumns(
         {
-            "expense_id": whole_number("expense_id"),
+            "expense_id": number_in(rows, "expense_id").cast("bigint"),
             "expense_name": clean_name("expense_name"),
-            "amount": F.coalesce(number("amount"), F.lit(0.0)),
+            "amount": F.coalesce(number_in(rows, "amount"), F.lit(0.0)),
             "txn_date": or_empty("txn_date"),
             "txn_time": or_empty("txn_time"),
-            "frequency": F.coalesce(whole_number("frequency"), F.lit(0)),
+            "frequency": F.coalesce(number_in(rows, "frequency").cast("bigint"), F.lit(0)),
         }
     )
 

@@ -20,7 +20,7 @@ from pennytrail.operators.recording import ROW_KEY, STORED_COLUMNS
 from pennytrail.plans.figures import LiveFigures
 from pennytrail.plans.workspace import Stage, Workspace
 from pennytrail.schema import ACCOUNT, CURRENT, LINE
-from pennytrail.sources import ledger_csv
+from pennytrail.sources import files, ledger_csv, tables
 from pennytrail.sources.store import Store
 
 # For each input table, the stores that amend it.
@@ -57,6 +57,13 @@ class Books:
         versions = [self.workspace.store(name).version() for name in stores]
         return self.workspace.stage(*inputs, versions=versions, **settings)
 
+    def size(self, table: str) -> int:
+        """About how many bytes a table has as amended. A store may repeat its input's rows."""
+        spark = self.workspace.spark
+        path = tables.locate(spark, self.workspace.data_dir, table)
+        stored = (self.workspace.store(name).size() for name in AMENDED_BY.get(table, ()))
+        return max([files.size(spark, path) if path else 0, *stored])
+
     def source_tag(self, table: str) -> str:
         """The tag for a write that takes in the whole of an input table as it is now."""
         return self.workspace.stage(table).tag()

@@ -84,6 +84,14 @@ class Store:
         """The folders that make up the table now."""
         return [f"{self.path}/{name}" for name in self._contents().folders]
 
+    def size(self) -> int:
+        """The bytes that make up the table now."""
+        return sum(self._contents().folders.values())
+
+    def buckets_for(self, n_bytes: int | None) -> int:
+        """The number of buckets that the table would get at this size, by default its own."""
+        return self._fitting_buckets(self._contents(), n_bytes)
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """A Parquet table, or its rows that share their first key column with a row of `among`."""
         contents = self._contents()
@@ -93,9 +101,18 @@ class Store:
         rows = self._scan(contents, self._buckets_of(wanted, contents))
         return self._filtered(rows, wanted, "semi", contents)
 
-    def replace(self, rows: DataFrame, *tags: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
-        buckets = self._fitting_buckets(self._contents())
+    def replace(
+        self,
+        rows: DataFrame,
+        *tags: str,
+        partition_by: Sequence[str] = (),
+        expected_bytes: int | None = None,
+    ) -> DataFrame:
+        """Make `rows` the whole table, and return them as read back.
+
+        Its buckets suit the `expected_bytes`, or else its size so far.
+        """
+        buckets = self.buckets_for(expected_bytes)
         writer = self._writer(rows, buckets, partition_by)
         self._write(writer, _Contents(schema=rows.schema.jsonValue(), buckets=buckets), tags)
         return self.read()
@@ -199,10 +216,10 @@ class Store:
             return None
         return [row[0] for row in rows.select(self._bucket(contents.buckets)).distinct().collect()]
 
-    def _fitting_buckets(self, contents: _Contents) -> int:
+    def _fitting_buckets(self, contents: _Contents, n_bytes: int | None = None) -> int:
         """The number of buckets for a table of this size. It stays until it is threefold off."""
-        target = self._bucket_bytes()
-        wanted = min(math.ceil(sum(contents.folders.values()) / target) or 1, MOST_BUCKETS)
+        n_bytes = sum(contents.folders.values()) if n_bytes is None else n_bytes
+        wanted = min(math.ceil(n_bytes / self._bucket_bytes()) or 1, MOST_BUCKETS)
         is_close = contents.buckets / 3 < wanted < contents.buckets * 3
         return 1 if not self.key else contents.buckets if is_close else wanted
 

@@ -22,7 +22,8 @@ from pennytrail.sources.scratch import materialize
 from pennytrail.streaming.runner import (
     budgets_by_account,
     by_account,
-    history_by_account,
+    history_reader,
+    models_by_account,
     run_stream,
 )
 
@@ -85,10 +86,10 @@ def stream_retrain_and_score(
     workspace = books.workspace
     versions = workspace.store("live_models", (*ACCOUNT, "trained_by"))
     results = workspace.store("retrained_scores")
-    history, budgets, saved = workspace.together(
-        lambda: history_by_account(books),
+    history_of, budgets, saved = workspace.together(
+        lambda: history_reader(books, interval),
         lambda: budgets_by_account(books),
-        lambda: by_account(books.stage("saved_models"), "saved_models", books.models),
+        lambda: models_by_account(books),
     )
 
     def handle(batch: DataFrame, tag: str) -> None:
@@ -97,7 +98,7 @@ def stream_retrain_and_score(
         )
         if not (versions.holds(tag) or versions.exists() and orders.isEmpty()):
             expected = orders.select(*ACCOUNT).distinct()
-            fresh = fresh_models(history.read(orders), budgets.read(orders), expected)
+            fresh = fresh_models(history_of(orders), budgets.read(orders), expected)
             versions.upsert(splittable_join(orders, fresh, ACCOUNT, "inner"), tag)
         requests = batch.where(F.isnotnull("request_id"))
         results.append(_score_in_turn(requests, saved.read(requests), versions.read(requests)), tag)

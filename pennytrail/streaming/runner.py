@@ -8,6 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pennytrail.functions.relational import of_accounts
 from pennytrail.operators import cleaning
 from pennytrail.plans.books import Books
 from pennytrail.plans.workspace import CHECKPOINTS, Workspace
@@ -16,6 +17,8 @@ from pennytrail.sources import files
 from pennytrail.sources.scratch import materialize, scratch_scope
 from pennytrail.sources.store import Store
 
+_HISTORY = "history_expenses"
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,24 +30,58 @@ def stream_books(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return books
 
 
-def by_account(stage: Stage, name: str, rows: Callable[[], DataFrame]) -> Store:
-    """A copy of `rows()` in buckets, made again at a stream's start if its stage has changed."""
-    store = stage.workspace.store(f"by_account/{name}", ACCOUNT)
+def by_account(
+    stage: Stage, name: str, rows: Callable[[], DataFrame], expected_bytes: int | None = None
+) -> Store:
+    """A copy of `rows()` in buckets, made again at a stream's start if its stage has changed.
+
+    Without `expected_bytes`, a large copy is written a second time once its size is known.
+    """
+    store = _copy_of(stage, name)
     if not store.holds(stage.tag()):
-        store.replace(rows(), stage.tag())
+        store.replace(rows(), stage.tag(), expected_bytes=expected_bytes)
     store.lay_out()
     return store
 
 
 def budgets_by_account(books: Books) -> Store:
     """The budgets, `by_account`."""
-    return by_account(books.stage("accounts"), "accounts", books.budgets)
+    return by_account(books.stage("accounts"), "accounts", books.budgets, books.size("accounts"))
+
+
+def models_by_account(books: Books) -> Store:
+    """The saved models, `by_account`."""
+    name = "saved_models"
+    return by_account(books.stage(name), name, books.models, books.size(name))
 
 
 def history_by_account(books: Books) -> Store:
     """The conformed history, `by_account`."""
-    stage = books.stage("history_expenses")
-    return by_account(stage, "history_expenses", lambda: cleaning.conform(books.history()))
+    stage, size = books.stage(_HISTORY), books.size(_HISTORY)
+    return by_account(stage, _HISTORY, lambda: cleaning.conform(books.history()), size)
+
+
+def history_reader(books: Books, interval: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """`history_by_account(books).read`, which puts off the copy until a batch gains from it.
+
+    A batch with as many accounts as the copy has buckets, such as a backlog, would open most of
+    them. It takes the same rows from the history itself. A stream with an `interval` may outlive
+    the history's files, and so gets its copy at once.
+    """
+    stage = books.stage(_HISTORY)
+    copy = _copy_of(stage, _HISTORY)
+    if interval or copy.holds(stage.tag()):
+        return history_by_account(books).read
+    history, size = books.history(), books.size(_HISTORY)
+    buckets = copy.buckets_for(size)
+
+    def read(among: DataFrame) -> DataFrame:
+        accounts = among.select(*ACCOUNT).distinct()
+        if copy.holds(stage.tag()) or 0 < accounts.count() < buckets:
+            return by_account(stage, _HISTORY, lambda: cleaning.conform(history), size).read(among)
+        return cleaning.conform(of_accounts(history, among))
+
+    return read
 
 
 def run_stream(
@@ -87,6 +124,10 @@ def run_stream(
         process(empty_table(spark, stream.schema), "empty")
 
 
+def _copy_of(stage: Stage, name: str) -> Store:
+    return stage.workspace.store(f"by_account/{name}", ACCOUNT)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep state in RocksDB unless the session says otherwise, since it can outgrow the heap."""
