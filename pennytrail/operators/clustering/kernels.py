@@ -34,6 +34,9 @@ _STACK_POINTS = 8192
 # Seeding holds the distances to all its trials, so it takes only this many points of a stack.
 _SEEDED_POINTS = 1024
 
+# For the same reason, the starts of a larger ledger take turns.
+_SEEDED_POINTS_IN_ALL_STARTS = 16 * _SEEDED_POINTS
+
 # Up to this many points, a ledger's distances are quicker to take directly than in tiles.
 _FEW_POINTS = 96
 
@@ -324,6 +327,9 @@ def _score(peers: np.ndarray | float, inside: np.ndarray, outside: np.ndarray) -
 
 def _spread_seeds(scaled: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> tuple:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007), and the least mean square it leaves."""
+    if len(parts := _tiles(draws.shape[1], _SEEDED_POINTS_IN_ALL_STARTS // scaled.shape[1])) > 1:
+        seeds, left = zip(*(_spread_seeds(scaled, weights, draws[:, part]) for part in parts))
+        return np.concatenate(seeds, axis=1), np.min(left, axis=0)
     seeds, (ledgers, starts) = [], np.indices((len(scaled), draws.shape[1]), sparse=True)
     chances, closest = weights[:, None], np.full(weights[:, None].shape, np.inf)
     # With fewer points than trials, it is quicker to measure each pair once.
@@ -396,8 +402,11 @@ def _assigned_sums(
     """By run and centre: the sum of its `weighted` points. Runs are in the order of `ledgers`.
 
     A centre's `terms` times an `extended` point is their squared distance, less the point's squared
-    length. Ledgers with equally many runs share each call.
+    length. Ledgers with equally many runs share each call, and a large one is taken in spans.
     """
+    if len(spans := _tiles(extended.shape[2], _STACK_POINTS)) > 1:
+        pieces = ((extended[..., span], weighted[..., span]) for span in spans)
+        return sum(_assigned_sums(*piece, terms, ledgers) for piece in pieces)
     k, size, listed = terms.shape[1], extended.shape[2], terms.reshape(-1, terms.shape[2])
     sums, peers = np.empty(listed.shape), np.bincount(ledgers)[ledgers]
     clusters = np.arange(k)[:, None]
@@ -442,6 +451,9 @@ def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    if points.shape[-2] > _STACK_POINTS:
+        spans = _tiles(points.shape[-2], _STACK_POINTS)
+        return np.concatenate([_squares(points[..., span, :], centres) for span in spans], axis=-1)
     gaps = np.ascontiguousarray(points.mT) - centres[..., None]
     return np.einsum("...fn,...fn->...n", gaps, gaps)
 
