@@ -38,6 +38,15 @@ def task_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def accounts_of(rows: DataFrame) -> DataFrame:
+    """The distinct accounts of these rows, stored.
+
+    Each read or write of some accounts of a store goes over their list up to three times. Given
+    the rows themselves for that list, it would scan all of them as often.
+    """
+    return materialize(rows.select(*ACCOUNT).distinct(), "accounts")
+
+
 @dataclass(frozen=True)
 class Ledgers:
     """A table whose rows belong to ledgers named by the non-null `keys`. Build it with `of`."""

@@ -192,12 +192,13 @@ class Books:
             corrected = self.entered().join(before, list(ROW_KEY), "semi")
             moved = moved.unionByName(overlay(before, corrected, ROW_KEY))
         rows = cleaning.stack(self.workspace.table("history_expenses"), _with_line_id(moved))
-        return cleaning.refresh(Ledgers.of(rows)).rows.select("source", "line_id", *STORED_COLUMNS)
+        ledgers = Ledgers.of(rows).stored(oversized_only=True)
+        return cleaning.refresh(ledgers).rows.select("source", "line_id", *STORED_COLUMNS)
 
-    def enlarged_accounts(self, closing: DataFrame) -> DataFrame:
-        """`enlarged_history` of the accounts in `closing` alone, if the archive is in step."""
+    def enlarged_accounts(self, closing: DataFrame, accounts: DataFrame) -> DataFrame:
+        """`enlarged_history` of the `accounts` of `closing` alone, if the archive is in step."""
         moved = _with_line_id(closing).withColumn("source", F.lit(CURRENT))
-        return cleaning.recount(Ledgers.of(self.archive.read(closing).unionByName(moved))).rows
+        return cleaning.recount(Ledgers.of(self.archive.read(accounts).unionByName(moved))).rows
 
     @cached_property
     def _entries(self) -> Stage:

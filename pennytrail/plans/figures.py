@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennytrail.operators import cleaning, recording, summaries
+from pennytrail.operators.ledgers import accounts_of
 from pennytrail.plans.workspace import Workspace
 from pennytrail.schema import ACCOUNT
 from pennytrail.sources.scratch import materialize, scratch_scope
@@ -39,7 +40,8 @@ class LiveFigures:
         for table in tables[1:]:
             accounts = accounts.union(table.select(*ACCOUNT))
         with scratch_scope(self.workspace.spark):
-            unknown = accounts.distinct().join(self.totals.read(accounts), list(ACCOUNT), "anti")
+            accounts = accounts_of(accounts)
+            unknown = accounts.join(self.totals.read(accounts), list(ACCOUNT), "anti")
             unknown = materialize(unknown, "accounts")
             if not unknown.isEmpty():
                 nothing = F.lit(None).cast("double")

@@ -15,7 +15,7 @@ from pennytrail.functions.clock import valid_date
 from pennytrail.functions.money import usable_budget
 from pennytrail.functions.relational import of_accounts
 from pennytrail.operators import analysis, cleaning, recording, summaries
-from pennytrail.operators.ledgers import Ledgers
+from pennytrail.operators.ledgers import Ledgers, accounts_of
 from pennytrail.operators.recording import ROW_KEY
 from pennytrail.plans.books import Books, overlay, read_history_csv
 from pennytrail.plans.workspace import Workspace
@@ -47,15 +47,16 @@ def record(books: Books, submissions: DataFrame, tag: str) -> DataFrame:
     workspace, ledger, is_in_step = books.workspace, books.ledger, books.is_ledger_in_step()
     rejects = workspace.store("rejected_submissions", (*ACCOUNT, "submission_id"))
     validated = materialize(recording.validate_distinct(submissions), "submissions")
-    accepted = books.without_retired(recording.accepted(validated), validated)
+    senders = accounts_of(validated) if is_in_step else validated
+    accepted = books.without_retired(recording.accepted(validated), senders)
     if (wipes := workspace.store("applied_wipes", ACCOUNT)).exists():
-        accepted = recording.sent_since(accepted, wipes.read(validated))
+        accepted = recording.sent_since(accepted, wipes.read(senders))
 
     def append_accepted() -> None:
         if is_in_step and ledger.holds(tag):
             books.figures.follow()
             return
-        touched = validated if is_in_step else None
+        touched = senders if is_in_step else None
         stored = materialize(ledger.read(touched), "touched") if is_in_step else books.open_ledger()
         new = accepted
         if ledger.exists():
@@ -106,16 +107,24 @@ def archive(books: Books, is_closed: Column, among: DataFrame | None = None) ->
     closing = rows.where(is_closed)
     closing = closing if among is None else closing.join(among, list(ROW_KEY), "semi")
     with scratch_scope(rows.sparkSession):
-        closing = materialize(closing, "closing")
+        closing, touched = materialize(closing, "closing"), None
         if not books.archive.holds(inputs):
             whole = books.enlarged_history(closing)
             books.archive.replace(whole, inputs, books.source_tag("history_expenses"))
         elif not closing.isEmpty():
-            books.archive.upsert(books.enlarged_accounts(closing), replacing=closing)
+            touched = accounts_of(closing)
+            books.archive.upsert(books.enlarged_accounts(closing, touched), replacing=touched)
         if not books.is_ledger_in_step():
-            rows = books.ledger.read(closing) if is_in_step else rows
-            staying = _recounted(rows.join(closing, list(ROW_KEY), "anti"))
-            books.write_ledger(staying, accounts=closing if is_in_step else None)
+            rows = books.ledger.read(touched) if is_in_step else rows
+            if among is None:
+                # Every closed row is in `closing`. Those that the join would match need no shuffle.
+                has_key = F.isnotnull("account_id") & F.isnotnull("origin_id")
+                rows = rows.where(~(is_closed & has_key).eqNullSafe(True))
+            staying = rows.join(closing, list(ROW_KEY), "anti")
+            if is_in_step:
+                books.write_ledger(_recounted(materialize(staying, "staying")), accounts=touched)
+            else:
+                books.write_ledger(_recounted(staying))
     books.figures.follow()
 
 
@@ -320,4 +329,4 @@ def _record_submitted(books: Books) -> DataFrame:
 
 
 def _recounted(rows: DataFrame) -> DataFrame:
-    return cleaning.recount(Ledgers.of(rows)).rows
+    return cleaning.recount(Ledgers.of(rows).stored(oversized_only=True)).rows
