@@ -11,6 +11,8 @@ from pennytrail.functions.relational import per_account, side_by_side
 from pennytrail.plans import upkeep
 from pennytrail.plans.books import Books
 from pennytrail.schema import ACCOUNT, CURRENT
+from pennytrail.sources.scratch import materialize
+from pennytrail.sources.store import Store
 
 __all__ = ["purge_replaced_data"]
 
@@ -49,12 +51,25 @@ def purge_replaced_data(
     held = side_by_side(
         *(workspace.table(name).select(*ACCOUNT).distinct() for name in announced),
         per_account(books.wiped_rows.read(), n_discarded=rows),
-        per_account(books.archive.read(), n_archived=F.count_if(F.col("source") == CURRENT)),
         per_account(books.ledger.read_all_files(), n_open=rows, open_spend=spend),
-        per_account(books.archive.read_all_files(), n_history=rows, history_spend=spend),
+        *_history_figures(books.archive),
         per_account(workspace.store("budgets").read_all_files(), n_budgets=rows),
         budgets.select(*ACCOUNT, "budget"),
     )
     counts = ("n_discarded", "n_archived", "n_open", "n_history", "n_budgets")
     figures = [*counts, "open_spend", "history_spend"]
     return held.fillna(0, figures).select(*ACCOUNT, *figures, "budget")
+
+
+def _history_figures(archive: Store) -> tuple[DataFrame, DataFrame]:
+    """Per account: the archived rows of the current history, and count and sum of all its files.
+
+    Unless the purge had to leave some files, these are the same, and one scan serves both.
+    """
+    current, held = archive.read(), archive.read_all_files()
+    moved = {"n_archived": F.count_if(F.col("source") == CURRENT)}
+    totals = {"n_history": F.count("*"), "history_spend": F.sum("amount")}
+    if set(held.inputFiles()) != set(current.inputFiles()):
+        return per_account(current, **moved), per_account(held, **totals)
+    figures = materialize(per_account(held, **moved, **totals), "figures")
+    return figures.drop(*totals), figures.drop(*moved)

@@ -84,7 +84,9 @@ def wipe(books: Books, commands: DataFrame, tag: str, sent: Store | None = None)
         rows = books.ledger.read(wipes) if is_in_step else books.open_ledger()
         entered = rows.where(F.col("origin") == recording.LEDGER).select(*ROW_KEY)
         books.wiped_rows.upsert(of_accounts(entered, wipes), tag)
-        kept = recording.apply_wipes(rows, wipes, books.workspace.table("starter_expenses"))
+        # A ledger that is in step was read for the wiped accounts alone, so no row of it is left.
+        others = rows.limit(0) if is_in_step else rows
+        kept = recording.apply_wipes(others, wipes, books.workspace.table("starter_expenses"))
         if sent:
             spared = recording.sent_since(sent.read(wipes), wipes)
             kept = kept.unionByName(rows.join(spared, list(ROW_KEY), "semi"))

@@ -8,10 +8,11 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
-from pennytrail.plans import upkeep
+from pennytrail.plans import retention, upkeep
 from pennytrail.plans.workspace import Workspace
+from pennytrail.sources.store import Store
 from pennytrail.streaming.rollover import stream_month_rollover
-from tests.examples import expense, numbered, submission
+from tests.examples import command, expense, numbered, submission
 from tests.support import LAYOUTS, deliver, settings, stored
 
 FEBRUARY, APRIL = "2025-02-20", "2025-04-02"
@@ -19,16 +20,20 @@ FEBRUARY, APRIL = "2025-02-20", "2025-04-02"
 
 @contextmanager
 def rows_read(spark, *names):
-    """Count the rows that are read from the input and intermediate tables of these names."""
+    """Count the rows that are read from the inputs, stores and intermediate tables of these names."""
     counts = {name: spark.sparkContext.accumulator(0) for name in names}
-    table, materialize = Workspace.table, upkeep.materialize
+    table, scan, materialize = Workspace.table, Store._scan, upkeep.materialize
 
     def counted(rows, name):
         if (count := counts.get(name)) is None:
             return rows
         return rows.where(F.udf(lambda: count.add(1) or True, "boolean").asNondeterministic()())
 
+    def counted_scan(store, *arguments):
+        return counted(scan(store, *arguments), store.path.rpartition("/")[2])
+
     with (
+        mock.patch.object(Store, "_scan", counted_scan),
         mock.patch.object(Workspace, "table", lambda own, name: counted(table(own, name), name)),
         mock.patch.object(
             upkeep, "materialize", lambda rows, name: counted(materialize(rows, name), name)
@@ -87,3 +92,63 @@ def test_a_rollover_with_null_keys_and_repeated_ids(spark, layout, tmp_path):
     assert picked(archived, "expense_name", "frequency") == [
         ("gum", 1), ("pen", 1), ("tea", 2), ("tea", 2)
     ]
+
+
+def test_a_wipe_reads_the_stored_ledger_only_to_note_what_goes_and_keep_the_rest(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path / "in",
+        current_expenses=four_expenses(),
+        starter_expenses=numbered([expense("bus")]),
+        account_commands=[command(1, "load_starter")],
+    )
+    upkeep.record_expenses(spark, data_dir, tmp_path)
+    with rows_read(spark, "ledger") as read:
+        ledger = upkeep.replace_ledger(spark, data_dir, tmp_path)
+    assert read["ledger"].value <= 2 * 4
+    assert picked(ledger, "account_id", "expense_name") == [(1, "bus"), (2, "tea")]
+
+
+def test_a_purged_history_is_scanned_once_for_all_its_figures(spark, tmp_path):
+    data_dir = deliver(tmp_path, history_expenses=four_expenses(), current_expenses=four_expenses())
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": 2000}),
+        mock.patch.object(retention, "materialize", wraps=upkeep.materialize, create=True) as store,
+    ):
+        held = retention.purge_replaced_data(spark, data_dir)
+        queries = held, *(call.args[0] for call in store.call_args_list)
+        plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in queries)
+    assert plans.count("/archived_history") == 1
+    assert picked(held, "account_id", "n_archived", "n_history") == [(1, 3, 6), (2, 1, 2)]
+
+
+def test_files_that_a_purge_must_leave_count_as_held_but_not_as_archived(spark, tmp_path):
+    rows = numbered([expense(date="2025-01-05"), expense(date=FEBRUARY)])
+    folders = spark, deliver(tmp_path / "in", current_expenses=rows), tmp_path / "out"
+    with mock.patch.dict("pennytrail.sources.store._own_writes"):
+        upkeep.archive_closed_months(*folders, "2025-02-01")
+    held = retention.purge_replaced_data(*folders)
+    assert picked(held, "n_archived", "n_history", "history_spend") == [(2, 3, 6)]
+
+
+def test_a_purge_with_null_keys_and_repeated_ids(spark, layout, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        history_expenses=[expense(None, None, None, line_id=1, account_id=None)],
+        current_expenses=[
+            *[expense(line_id=1)] * 2,
+            *[expense(date=FEBRUARY, line_id=2, account_id=2)] * 2,
+            expense(date=FEBRUARY, line_id=3, account_id=None),
+        ],
+        starter_expenses=numbered([expense(None)]),
+        account_commands=[command(1, "load_starter")] * 2,
+    )
+    held = retention.purge_replaced_data(spark, data_dir)
+    # A null account matches no other, so each of its figures has a row of its own.
+    assert picked(held, "account_id", "n_discarded", "n_archived", "n_open", "n_history") == [
+        (1, 2, 0, 1, 0),
+        (2, 0, 2, 0, 2),
+        (None, 0, 0, 0, 0),
+        (None, 0, 0, 0, 2),
+        (None, 0, 0, 1, 0),
+        (None, 0, 1, 0, 0),
+    ]
