reclassify_after_append: group the rows once for both reports

Symptom: The reports before and after the append each sized the ledgers and picked out the oversized ones anew, so the history was scanned four times for each.
Evidence: On 0.06 GB the job read 45,142,509 rows, 24,359,688 of them in 8 scans of the history. The open ledger was scanned 8 times and the validated submissions 14 times.
Fix: Both reports start from one grouping of the columns they need, with the new rows marked and the rows of oversized ledgers stored once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1996 -> 1959 s, shuffle 6.93 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.98 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8510 -> 7892 s, shuffle 46.01 -> 41.91 GB, spill 2.04 -> 2.10 GB, read 26.50 -> 17.61 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 965 -> 965 MB; with hot keys, at 1 GB of input CPU 2222 -> 1906 s, shuffle 6.46 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.47 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -18,16 +18,20 @@ from pennytrail.schema import ACCOUNT, CURRENT, DEFAULT_BUDGET, SPEND_COLUMNS
 
 
 def classify_jointly(
-    stacked: DataFrame,
+    stacked: DataFrame | Ledgers,
     budget: features.Budget = DEFAULT_BUDGET,
     keys: Sequence[str] = ACCOUNT,
     only_open: bool = False,
 ) -> Ledgers:
     """Conform the rows of `cleaning.stack`, and add their features and category.
 
-    With `only_open`, accounts without open rows are dropped.
+    A table is grouped by `keys`, and with `only_open` loses the accounts without open rows.
+    `Ledgers` are taken as they are, so that several classifications can share one grouping.
     """
-    ledgers = _with_open_rows(stacked, keys) if only_open else Ledgers.of(stacked, keys)
+    if isinstance(stacked, Ledgers):
+        ledgers = stacked
+    else:
+        ledgers = _with_open_rows(stacked, keys) if only_open else Ledgers.of(stacked, keys)
     return patterns.classify(features.from_conformed(ledgers.transform(cleaning.conform), budget))
 
 

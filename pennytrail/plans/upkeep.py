@@ -209,15 +209,19 @@ def reclassify_after_append(
         )
         history, ledger = books.history(), books.open_ledger()
 
-        def classify(past: DataFrame, current: DataFrame) -> DataFrame:
-            rows = analysis.classify_jointly(cleaning.stack(past, current), books.budgets())
+        def classify(ledgers: Ledgers) -> DataFrame:
+            rows = analysis.classify_jointly(ledgers, books.budgets())
             return summaries.report(analysis.open_rows(rows).rows, ROW_KEY)
 
         def changed_rows() -> DataFrame:
             figures = F.struct("frequency", "category")
-            without = classify(history, ledger.join(accepted, list(ROW_KEY), "anti"))
+            marked = _with_new_marked(ledger, accepted)
+            # The report shows no ids of lines or expenses, and times of day only for open rows.
+            stacked = cleaning.stack(history.drop("txn_time"), marked).drop("line_id", "expense_id")
+            ledgers = Ledgers.of(stacked).stored(oversized_only=True)
+            without = classify(ledgers.where(F.isnull("_is_new")))
             without = report.replace(without, "changes.none")
-            after = classify(of_accounts(history, accepted), of_accounts(ledger, accepted))
+            after = classify(ledgers.transform(of_accounts, accounts_of(accepted)))
             paired = after.join(
                 without.select(*ROW_KEY, figures.alias("before")), list(ROW_KEY), "left"
             )
@@ -330,5 +334,15 @@ def _record_submitted(books: Books) -> DataFrame:
     return record(books, workspace.table("expense_submissions"), tag)
 
 
+def _with_new_marked(ledger: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add `_is_new`, which is null except on the rows of the accepted submissions.
+
+    Knowing their ids to be distinct, Spark leaves the join out of passes that ignore the mark.
+    """
+    new = accepted.select(*ACCOUNT, "origin_id").distinct()
+    new = new.withColumns({"origin": F.lit(recording.SUBMISSION), "_is_new": F.lit(True)})
+    return ledger.join(new, list(ROW_KEY), "left")
+
+
 def _recounted(rows: DataFrame) -> DataFrame:
     return cleaning.recount(Ledgers.of(rows).stored(oversized_only=True)).rows

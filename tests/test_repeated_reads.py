@@ -20,7 +20,7 @@ FEBRUARY, APRIL = "2025-02-20", "2025-04-02"
 
 @contextmanager
 def rows_read(spark, *names):
-    """Count the rows that are read from the inputs, stores and intermediate tables of these names."""
+    """Count the rows read from the inputs, stores and intermediate tables of these names."""
     counts = {name: spark.sparkContext.accumulator(0) for name in names}
     table, scan, materialize = Workspace.table, Store._scan, upkeep.materialize
 
@@ -94,6 +94,45 @@ def test_a_rollover_with_null_keys_and_repeated_ids(spark, layout, tmp_path):
     ]
 
 
+def test_the_reports_before_and_after_an_append_share_one_grouping(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        history_expenses=four_expenses(),
+        current_expenses=four_expenses(),
+        expense_submissions=[submission(9, date=FEBRUARY)],
+    )
+    with (
+        settings(spark, LAYOUTS["oversized"]),
+        rows_read(spark, "history_expenses", "submissions") as read,
+    ):
+        changes = upkeep.reclassify_after_append(spark, data_dir)
+    assert picked(changes, "origin_id", "old_frequency", "new_frequency") == [
+        (1, 6, 7), (2, 6, 7), (3, 6, 7), (9, None, 7)
+    ]
+    assert read["history_expenses"].value <= 4 * 4
+    # Four passes record the submission, two mark it as new and one lists its account.
+    assert read["submissions"].value <= 7
+
+
+def test_reclassifying_with_null_keys_and_repeated_ids(spark, layout, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        history_expenses=[expense(line_id=1, time=None)],
+        current_expenses=[
+            *[expense(line_id=1)] * 2,
+            expense(None, None, None, None, line_id=2),
+            expense(line_id=3, account_id=None),
+            expense(line_id=None, account_id=2),
+        ],
+        expense_submissions=[submission(8), submission(8), submission(9, account_id=None)],
+    )
+    changes = upkeep.reclassify_after_append(spark, data_dir)
+    # Rows with the same key all pair up, and one without a whole key has no earlier figures.
+    assert picked(changes, "origin_id", "old_frequency", "new_frequency") == [
+        *[(1, 3, 4)] * 4, (3, None, 2), (8, None, 4), (9, None, 2)
+    ]
+
+
 def test_a_wipe_reads_the_stored_ledger_only_to_note_what_goes_and_keep_the_rest(spark, tmp_path):
     data_dir = deliver(
         tmp_path / "in",
